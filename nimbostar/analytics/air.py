@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nimbostar.operators.lookup import lookup_optional, lookup_required
 from nimbostar.operators.timeseries import asof_join, trailing_statistics
-from nimbostar.schema import DEFAULT_ZONE
+from nimbostar.schema import DEFAULT_ZONE, POLLUTANTS
 
 # IANA names that Spark understands although the JVM's list of zones leaves them out.
 _UNLISTED_ZONES = ("EST", "HST", "MST", "GMT+0", "GMT-0")
@@ -74,3 +74,13 @@ def most_polluted(air: DataFrame, locations: DataFrame, places: int = 3) -> Data
         .where(F.col("rank_no") <= places)
         .select("region", "fact_day", "rank_no", "location_id", "peak_pm2_5", "peak_at")
     )
+
+
+def daily_summary(air: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each location's air for a day: the mean of every pollutant, and the worst value of both indices."""
+    days = air.groupBy("location_sk", F.to_date("observation_time").alias("fact_day")).agg(
+        F.count("*").alias("readings"),
+        *(F.avg(name).alias(f"mean_{name}") for name in POLLUTANTS),
+        *(F.max(name).alias(f"max_{name}") for name in ("us_epa_index", "gb_defra_index")),
+    )
+    return lookup_required(days, locations, "location_sk", "location_id").select("location_id", *days.columns[1:])

@@ -37,4 +37,5 @@ def any_changed(old: Column, new: Column, names: Iterable[str]) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, sorted and joined by commas; null if there are none."""
     names = (F.when(conditions[name], name) for name in sorted(conditions))
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+    # nullif would repeat all conditions wherever the result is used inside another condition.
+    return F.get(F.array_remove(F.array(F.concat_ws(",", *names)), ""), 0)

@@ -28,14 +28,12 @@ def format_fixed(number: ColumnOrName, places: int) -> Column:
     return F.coalesce(number.try_cast(f"decimal(38,{places})").cast("string"), beyond_decimal)
 
 
-def format_whole(number_text: ColumnOrName) -> Column:
-    """Numeric text without its fraction, cut toward zero."""
+def without_fraction(number_text: ColumnOrName) -> Column:
+    """Numeric text cut toward zero. Plain digits are cut as text, so that no precision is lost."""
     text = as_column(number_text)
-    number = text.cast("double")
-    whole = F.when(text.contains("E"), (number - number % 1).cast("string")).otherwise(
-        F.concat(F.substring_index(text, ".", 1), F.lit(".0"))
-    )
-    return format_fixed(whole, 0)
+    whole = F.substring_index(text, ".", 1)
+    from_exponent = F.format_string("%.0f", text.cast("double") - text.cast("double") % 1)
+    return F.when(text.contains("E"), from_exponent).when(whole.isin("", "+", "-"), "0").otherwise(whole)
 
 
 def csv_line(*values: ColumnOrName) -> Column:

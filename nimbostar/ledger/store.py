@@ -7,7 +7,7 @@ point therefore leaves the history intact, and recording a run never rewrites it
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +62,7 @@ class Ledger:
         self.clock = clock
         self.configs = Table(spark, f"{folder}/run_configs", RUN_CONFIGS)
         self.log = Table(spark, f"{folder}/run_log", _LOG)
+        self.log.recover()
 
     def adopt_runs(self, log: DataFrame) -> None:
         """Take over the log of another ledger, whose runs worked on the day they started."""
@@ -71,6 +72,10 @@ class Ledger:
         """One row per run, in its latest state. Filters on id, config and run date reach the scan."""
         return latest_per_key(self.log.read(), ["execution_id", "config_id", "run_date"], ["revision"])
 
+    def row_counts(self) -> DataFrame:
+        """What each run for all sites wrote: one row per ``execution_id`` and table."""
+        return self.runs().select("execution_id", F.inline("row_counts"))
+
     def finished_sites(self, stage: Stage, run_date: date) -> DataFrame:
         """The sites for which a stage has succeeded on a day."""
         successes = self.runs().where((F.col("run_date") == run_date) & succeeded())
@@ -113,6 +118,16 @@ class Ledger:
             self.close(runs.select("execution_id").withColumns(_literals(_failure(error))))
             raise
 
+    def expire(self, patience: timedelta) -> DataFrame:
+        """Close as failed the runs that began more than ``patience`` ago and never ended, and return their ids.
+
+        A job that is killed cannot close its own run, which would then look alive for good.
+        """
+        overdue = (F.col("status") == RUNNING) & (F.col("start_time") < clock_time(self.clock() - patience))
+        abandoned = materialize(self.runs().where(overdue).select("execution_id"), "abandoned")
+        self.close(abandoned.withColumns(_literals(_failure("abandoned"))))
+        return abandoned
+
     def compact(self) -> None:
         """Rewrite the log with one row per run, which also merges its small files."""
         self.log.recover()
@@ -123,7 +138,7 @@ class Ledger:
     ) -> SomeOutcome | None:
         """Run a stage for all sites as one logged attempt; ``work`` is given the execution id.
 
-        If the stage has succeeded for the day and ``again`` is off, nothing is written and None is returned.
+        If the day's last attempt succeeded and ``again`` is off, nothing is written and None is returned.
         """
         name = f"{stage.prefix}_{ALL_SITES}_{run_date:%Y%m%d}"
         config_id, highest_id = (
@@ -137,7 +152,8 @@ class Ledger:
             self._append_row(self.configs, config | {"config_id": config_id})
         else:
             attempts = self.runs().where(F.col("config_id") == config_id)
-            last_number, done = attempts.agg(F.max(run_number("execution_id")), F.bool_or(succeeded())).first()
+            number = run_number("execution_id")
+            last_number, done = attempts.agg(F.max(number), F.max_by(succeeded(), number)).first()
             if done and not again:
                 return None
 
@@ -164,8 +180,8 @@ def _literals(values: dict) -> dict[str, Column]:
     return {name: clock_time(value) if isinstance(value, datetime) else F.lit(value) for name, value in values.items()}
 
 
-def _failure(error: Exception) -> dict:
-    message = f"{type(error).__name__}: {error}"
+def _failure(cause: Exception | str) -> dict:
+    message = cause if isinstance(cause, str) else f"{type(cause).__name__}: {cause}"
     return {"status": FAILED, "records_inserted": 0, "records_failed": 0, "error_message": message}
 
 

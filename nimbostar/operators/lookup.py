@@ -23,10 +23,8 @@ def lookup_optional(rows: DataFrame, dimension: DataFrame, key: str, *wanted: st
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key. Null keys match each other.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate on
-    the join's own keys does not. Shuffling the small side once more makes the split possible.
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate on the
+    join's own keys does not. Joining on a struct of the keys gives the aggregate a shuffle of its own.
     """
-    renamed = {key: f"_summary_{key}" for key in keys}
-    summary = summary.withColumnsRenamed(renamed).hint("rebalance")
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary, same_key, how).drop(*renamed.values())
+    keyed = summary.withColumn("_summary_key", F.struct(*keys)).drop(*keys)
+    return rows.join(keyed, F.struct(*keys) == F.col("_summary_key"), how).drop("_summary_key")

@@ -1,23 +1,19 @@
 """Setting bad rows aside so that the rest can go on."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbostar.functions.changes import names_where
-
 
 class Split(NamedTuple):
     passed: DataFrame
     rejected: DataFrame
 
 
-def split_rejects(rows: DataFrame, faults: Mapping[str, Column], reason: str) -> Split:
-    """Split rows by named fault conditions; a null condition is no fault.
+def split_rejects(judged: DataFrame, reason: str) -> Split:
+    """Split rows by a column that says what is wrong with each, such as one built by ``names_where``.
 
-    Every row is on exactly one side. Rejected rows gain the column ``reason``, which lists their faults.
+    Every row is on exactly one side, and only the rejected ones keep that column.
     """
-    judged = rows.withColumn(reason, names_where(faults))
     return Split(judged.where(F.isnull(reason)).drop(reason), judged.where(F.isnotnull(reason)))

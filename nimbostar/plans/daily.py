@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from nimbostar.operators.calendar import Calendar
 from nimbostar.ledger import Stage
+from nimbostar.operators.calendar import Calendar
 from nimbostar.plans.extract import extract
 from nimbostar.plans.land import land
 from nimbostar.plans.publish import publish
@@ -20,10 +20,13 @@ from nimbostar.workspace import Workspace
 
 
 def load_day(space: Workspace, run_date: date, before_facts: BeforeFacts | None = None, again: bool = False) -> None:
-    """Land, transform and publish the day's waiting files. ``again`` loads latecomers of a finished day."""
-    land(space, run_date, again=again)
-    transform(space, run_date, before_facts=before_facts, again=again)
-    publish(space, run_date, again=again)
+    """Land, transform and publish the day's waiting files. ``again`` loads latecomers of a finished day.
+
+    A stage that has just run makes the next one run too, whatever the ledger says of that.
+    """
+    landed = land(space, run_date, again=again and _files_are_waiting(space, run_date))
+    transformed = transform(space, run_date, before_facts=before_facts, again=landed is not None)
+    publish(space, run_date, again=transformed is not None)
 
 
 def run_day(
@@ -42,9 +45,12 @@ def backfill(space: Workspace, first_day: date, last_day: date) -> list[date]:
     """Load a range of days, oldest first, and return the days for which no file ever came."""
     missing = []
     for day in Calendar(first_day, last_day):
-        waiting = exists(space.spark, feed_pattern(space.folders.inbox, day))
-        if waiting or not space.ledger.finished_sites(Stage.LAND, day).isEmpty():
+        if _files_are_waiting(space, day) or not space.ledger.finished_sites(Stage.LAND, day).isEmpty():
             load_day(space, day)
         else:
             missing.append(day)
     return missing
+
+
+def _files_are_waiting(space: Workspace, day: date) -> bool:
+    return exists(space.spark, feed_pattern(space.folders.inbox, day))

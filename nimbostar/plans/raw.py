@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbostar.functions import evaluated_once
 from nimbostar.functions.cells import (
     DECIMAL,
     INTEGER,
@@ -24,7 +25,7 @@ from nimbostar.functions.cells import (
     trimmed,
 )
 from nimbostar.functions.changes import names_where
-from nimbostar.functions.times import SHORTEST_TIME_TEXT, parse_time
+from nimbostar.functions.times import SHORTEST_TIME_TEXT, TIME, parse_time
 from nimbostar.operators.rejects import Split, split_rejects
 from nimbostar.schema import FEED_COLUMNS, MEASURES, POLLUTANTS, SOURCE_SYSTEM, ddl
 
@@ -69,13 +70,34 @@ def soundness_faults() -> dict[str, Column]:
 
 @cache
 def bad_columns() -> Column:
-    """The names of a feed row's faulty columns; null for a sound row."""
-    return names_where(soundness_faults())
+    """The names of a feed row's faulty columns; null for a sound row.
+
+    Nearly all rows are plainly sound, and one match over their joined values shows that in a fraction of
+    the time that the rules take.
+    """
+    plain_values = {
+        **dict.fromkeys(("humidity", "cloud", "wind_degree", "condition_code", "aqi_us", "aqi_gb"), "[0-9]{1,4}+"),
+        **dict.fromkeys(POLLUTANTS, r"[0-9]++\.[0-9]++"),
+        "last_updated": TIME,
+    }
+    joined = F.concat_ws(";", *plain_values)
+    plainly_sound = (
+        F.concat(*plain_values).isNotNull()
+        & joined.rlike(rf"\A{';'.join(plain_values.values())}\z")
+        & F.col("last_updated").try_cast("timestamp_ntz").isNotNull()
+        & (trimmed("location_name") != "")
+    )
+    return F.when(plainly_sound, None).otherwise(names_where(soundness_faults()))
+
+
+def with_verdict(feed: DataFrame) -> DataFrame:
+    """The feed with each row's ``bad_columns``."""
+    return feed.withColumn("bad_columns", evaluated_once(bad_columns()))
 
 
 def split_unsound(feed: DataFrame) -> Split:
     """The feed's sound rows, and its others with ``bad_columns``. Values are not changed."""
-    return split_rejects(feed, soundness_faults(), "bad_columns")
+    return split_rejects(with_verdict(feed), "bad_columns")
 
 
 @cache
@@ -89,7 +111,7 @@ def as_cells(feed: DataFrame) -> DataFrame:
 
 
 def sound_cells(feed: DataFrame) -> DataFrame:
-    return as_cells(feed.where(bad_columns().isNull()))
+    return as_cells(split_unsound(feed).passed)
 
 
 class RawTables(NamedTuple):
@@ -120,9 +142,8 @@ class RawTables(NamedTuple):
             "site": F.lit(None).cast("string"),
             "arrival": F.col("row_id"),
             "raw_payload": F.to_json(F.struct(*FEED_COLUMNS)),
-            "bad_columns": bad_columns(),
         }
-        return cls.split(as_cells(feed.withColumns(lineage)))
+        return cls.split(as_cells(with_verdict(feed).withColumns(lineage)))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> RawTables:

@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nimbostar.functions import evaluated_once
 from nimbostar.functions.cells import EPOCH, flag_to_boolean, guarded_decimal, guarded_integer, strict_cast
 from nimbostar.functions.changes import change_hash, hash_id
 from nimbostar.functions.naming import recency
@@ -79,7 +80,7 @@ def _weather_readings() -> list[Column]:
 def conform_observations(raw: DataFrame) -> DataFrame:
     """One row per location and time text. ``recency`` later decides between two spellings of one time."""
     newest = _newest(raw, ["location_name", "last_updated"])
-    return newest.withColumn("observation_time", time_or_sentinel("last_updated")).select(
+    return newest.withColumn("observation_time", evaluated_once(time_or_sentinel("last_updated"))).select(
         hash_id("location_name", "last_updated").alias("observation_id"),
         F.col("location_name").alias("location_id"),
         "last_updated",

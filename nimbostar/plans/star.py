@@ -13,7 +13,7 @@ from nimbostar.operators.lookup import lookup_optional, lookup_required
 from nimbostar.operators.merge import MergeRule
 from nimbostar.operators.numbering import assign_surrogate_keys
 from nimbostar.plans.raw import sound_cells
-from nimbostar.schema import AIR_READINGS, FACT_KEY, WEATHER_READINGS
+from nimbostar.schema import AIR_READINGS, FACT_KEY, SURROGATE_KEYS, WEATHER_READINGS
 from nimbostar.sources.tables import Merge, Table
 
 
@@ -49,7 +49,8 @@ class StarRules:
 
 def merge_dimension(dimension: Table, staged: DataFrame, rule: MergeRule, now: datetime) -> Merge:
     """Upsert staged members in place. New ones get the next surrogate keys; stored keys never change."""
-    (key,), surrogate = rule.keys, dimension.schema.names[0]
+    (key,) = rule.keys
+    surrogate = SURROGATE_KEYS[key]
     dimension.recover()
     new_keys = assign_surrogate_keys(staged.select(key), dimension.read(), key, surrogate)
     members = lookup_optional(staged, new_keys, key, surrogate).withColumn("updated_at", clock_time(now))

@@ -7,16 +7,16 @@ from nimbostar.functions import evaluated_once
 from nimbostar.functions.cells import blank_to_null, guarded_decimal, trimmed
 from nimbostar.functions.changes import any_changed
 from nimbostar.functions.naming import recency, run_day
-from nimbostar.functions.times import parse_time
+from nimbostar.functions.times import SENTINEL_TIME, clock_time, epoch_to_timestamp, parse_time
 from nimbostar.ledger import Stage
 from nimbostar.ledger.runs import succeeded
 from nimbostar.operators.calendar import Calendar
 from nimbostar.operators.latest import latest_per_key
 from nimbostar.operators.lookup import lookup_optional, lookup_required
 from nimbostar.plans.raw import RawTables, as_cells, sound_cells
-from nimbostar.plans.staging import OBSERVATION_HASH, conform_observations
+from nimbostar.plans.staging import OBSERVATION_HASH, conform_air_quality, conform_observations
 from nimbostar.plans.star import StarRules
-from nimbostar.schema import FACT_KEY, FEED_COLUMNS, NUMERIC_WEATHER_READINGS
+from nimbostar.schema import DEFAULT_ZONE, FACT_KEY, FEED_COLUMNS, NUMERIC_WEATHER_READINGS
 
 
 def column_profile(feed: DataFrame) -> DataFrame:
@@ -110,6 +110,23 @@ def ignored_corrections(
     )
 
 
+def calendar_losses(feed: DataFrame, calendar: Calendar, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How many staged readings of each batch never become facts because the calendar lacks their date, and why."""
+    raw = RawTables.of_feed(feed)
+    staged = {"weather": conform_observations(raw.observation), "air": conform_air_quality(raw.air, zone)}
+    weather, air = (
+        rows.select(F.lit(kind).alias("fact_kind"), "batch_id", "observation_time") for kind, rows in staged.items()
+    )
+    time = F.col("observation_time")
+    cause = (
+        F.when(time.isNull() | ((F.col("fact_kind") == "air") & (time == epoch_to_timestamp(F.lit(0), zone))), "no_time")
+        .when(time == clock_time(SENTINEL_TIME), "unreadable_time")
+        .otherwise("far_off_time")
+    )
+    lost = weather.unionByName(air).where(~calendar.holds(time))
+    return lost.groupBy("fact_kind", "batch_id", cause.alias("cause")).agg(F.count("*").alias("readings"))
+
+
 def reconcile_batches(
     configs: DataFrame, log: DataFrame, feed: DataFrame, weather: DataFrame, air: DataFrame
 ) -> DataFrame:

@@ -38,10 +38,15 @@ def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return feed.ignored_corrections(*tables)
 
 
+def readings_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, the staged readings that the calendar keeps out of the facts, by cause."""
+    return feed.calendar_losses(Snapshot(spark, folder).table("raw_feed"), CALENDAR)
+
+
 def reconcile_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each extract batch's row counts in the ledger, the feed and the facts."""
-    tables = Snapshot(spark, folder).tables(*LEDGER, "raw_feed", "fact_weather_daily", "fact_air_quality_daily")
-    return feed.reconcile_batches(*tables)
+    names = (*LEDGER, "raw_feed", "fact_weather_daily", "fact_air_quality_daily")
+    return feed.reconcile_batches(*map(Snapshot(spark, folder).scan, names))
 
 
 def misresolved_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +61,7 @@ def location_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The names that stand for one place."""
-    return locations.alias_groups(Snapshot(spark, folder).table("raw_feed"))
+    return locations.alias_groups(Snapshot(spark, folder).scan("raw_feed"))
 
 
 def unit_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:

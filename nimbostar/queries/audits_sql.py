@@ -65,6 +65,18 @@ SELECT * FROM (
 WHERE stored_value IS DISTINCT FROM feed_value
 """
 
+READINGS_OUTSIDE_CALENDAR = f"""
+WITH {SOUND}, {STAGED}
+SELECT fact_kind, batch_id,
+       CASE WHEN moment IS NULL THEN 'no_time' WHEN moment = TIMESTAMP '1900-01-01' THEN 'unreadable_time'
+            ELSE 'far_off_time' END AS cause, count(*) AS readings
+FROM (
+    SELECT 'weather' AS fact_kind, batch_id, observation_time AS moment FROM stg_weather_observation
+    UNION ALL SELECT 'air', batch_id, nullif(observation_time, TIMESTAMP '1970-01-01 07:00:00') FROM stg_air_quality
+)
+WHERE moment IS NULL OR NOT {in_calendar("moment")} GROUP BY ALL
+"""
+
 RECONCILE_BATCH_COUNTS = f"""
 WITH {SOUND},
 logged AS (

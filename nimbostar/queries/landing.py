@@ -40,13 +40,13 @@ def read_drifting_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The header versions in the inbox, and the ragged lines below each."""
-    return inbox.header_drift(Snapshot(spark, folder).lines())
+    return inbox.header_drift(Snapshot(spark, folder).table("feed_lines"))
 
 
 def daily_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each site delivered each day's file with all its locations."""
     snapshot = Snapshot(spark, folder)
-    return inbox.daily_file_check(snapshot.lines(), snapshot.catalog())
+    return inbox.daily_file_check(snapshot.table("feed_lines"), snapshot.catalog())
 
 
 def recover_payload_fields(
@@ -55,7 +55,7 @@ def recover_payload_fields(
     """Store every line as the payload of its file's first landing, and read some fields back from there."""
     snapshot = Snapshot(spark, folder)
     config_name = dated_name(Stage.LAND.prefix, feed.file_site("file_path"), feed.file_day("file_path"))
-    lines = snapshot.lines().withColumn(LOAD_ID_FIELD, run_id(config_name, F.lit(1)))
+    lines = snapshot.table("feed_lines").withColumn(LOAD_ID_FIELD, run_id(config_name, F.lit(1)))
     payloads = with_payload(lines).select("file_path", "line_no", "raw_payload")
     stored = save(payloads, f"{snapshot.workspace().folders.raw}/payloads")
     return stored.withColumn("fields", payload_fields("raw_payload")).select(

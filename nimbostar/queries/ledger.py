@@ -1,6 +1,6 @@
 """Bookkeeping and reports on a snapshot's run ledger."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,14 @@ def close_extract_runs(spark: SparkSession, folder: str, now: datetime = BOOKING
     return log.to(StructType.fromDDL(f"{LAYOUTS['run_log']}, closed_now boolean"))
 
 
+def expire_abandoned_runs(spark: SparkSession, folder: str, now: datetime = BOOKING_TIME) -> DataFrame:
+    """Close the runs that have been running for over a day, and return them as they are afterwards."""
+    ledger = Snapshot(spark, folder).workspace("run_log", load_time=now).ledger
+    expired = ledger.expire(timedelta(days=1))
+    closed = ledger.runs().join(expired, "execution_id", "left_semi")
+    return closed.select("execution_id", "config_id", "status", "start_time", "end_time", "error_message")
+
+
 def completed_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which each site's load stages count as done."""
     return reports.completed_days(*Snapshot(spark, folder).tables(*LEDGER))

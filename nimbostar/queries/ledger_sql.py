@@ -51,6 +51,12 @@ SELECT execution_id, config_id, CASE WHEN bad = 0 THEN 'success' ELSE 'failed' E
 FROM run_log JOIN outcomes USING (execution_id)
 """
 
+EXPIRE_ABANDONED_RUNS = """
+SELECT execution_id, config_id, 'failed' AS status, start_time, TIMESTAMP '2025-04-02 06:00:00' AS end_time,
+       'abandoned' AS error_message
+FROM run_log WHERE run_log.status = 'running' AND start_time < TIMESTAMP '2025-04-01 06:00:00'
+"""
+
 COMPLETED_DAYS = f"""
 WITH {_RUNS}
 SELECT name_prefix, site, run_date, min(start_time) AS first_start

@@ -55,6 +55,13 @@ def publish_warehouse(spark: SparkSession, folder: str, run_date: date = date(20
     )
 
 
+def publish_row_counts(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 5)) -> DataFrame:
+    """Publish one day, refreshing changed members too, and return the ledger's count of rows per table."""
+    space = Snapshot(spark, folder).workspace(*STAR, *WAREHOUSE)
+    publish.publish(space, run_date, refresh=True)
+    return space.ledger.row_counts()
+
+
 def replace_fact_days(
     spark: SparkSession, folder: str, reloaded: date = date(2025, 3, 4), withdrawn: date = date(2025, 2, 20)
 ) -> DataFrame:
@@ -85,9 +92,10 @@ def refresh_warehouse_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def copy_by_column_name(spark: SparkSession, folder: str, layout: str = _REORDERED_AIR) -> DataFrame:
     """Copy the air facts into an empty table of another layout, and return that table."""
-    target = Table(spark, f"{Snapshot(spark, folder).workspace().folders.warehouse}/air_quality", layout)
+    snapshot = Snapshot(spark, folder)
+    target = Table(spark, f"{snapshot.workspace().folders.warehouse}/air_quality", layout)
     target.create()
-    target.as_stored().append(spark.read.parquet(f"{folder}/fact_air_quality_daily.parquet"))
+    target.as_stored().append(spark.read.parquet(snapshot.path("fact_air_quality_daily")))
     return target.read()
 
 

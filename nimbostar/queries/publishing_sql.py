@@ -56,6 +56,19 @@ UNION ALL SELECT *, 'keep' FROM dw_dim_location ANTI JOIN updated USING (locatio
 UNION ALL SELECT *, 'insert' FROM dim_location ANTI JOIN dw_dim_location USING (location_id)
 """
 
+PUBLISH_ROW_COUNTS = f"""
+SELECT 'LOD_DW_ALL_20250305_001' AS execution_id, * FROM (
+    SELECT 'dim_location' AS table_name, count(*) FILTER (merge_action = 'insert') AS inserted,
+           count(*) FILTER (merge_action = 'update') AS updated
+    FROM ({REFRESH_WAREHOUSE_LOCATIONS})
+    UNION ALL SELECT 'dim_weather_condition', count(*), 0 FROM dim_weather_condition
+    UNION ALL SELECT 'fact_weather_daily', count(*), 0 FROM fact_weather_daily
+              WHERE observation_date = DATE '2025-03-05'
+    UNION ALL SELECT 'fact_air_quality_daily', count(*), 0 FROM fact_air_quality_daily
+              WHERE CAST(observation_time AS date) = DATE '2025-03-05'
+)
+"""
+
 COPY_BY_COLUMN_NAME = """
 SELECT observation_time, date_sk, location_sk, source_system, batch_id, co, no2, o3, so2, pm10, pm2_5,
        CAST(gb_defra_index AS bigint) AS gb_defra_index, CAST(us_epa_index AS bigint) AS us_epa_index,

@@ -19,6 +19,11 @@ def daily_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
     return weather.daily_summary(*Snapshot(spark, folder).tables(*_WEATHER_STAR))
 
 
+def daily_air_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's air quality per day."""
+    return air.daily_summary(*Snapshot(spark, folder).tables("fact_air_quality_daily", "dim_location"))
+
+
 def region_weather_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's weather by region, by country and overall."""
     return weather.region_rollup(*Snapshot(spark, folder).tables("fact_weather_daily", "dim_location"))
@@ -53,13 +58,13 @@ def approx_pollutant_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_feed_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per run day, and estimate distinct locations and readings from the stored sketches."""
     snapshot = Snapshot(spark, folder)
-    daily = sketches.daily_sketches(snapshot.table("raw_feed"))
+    daily = sketches.daily_sketches(snapshot.scan("raw_feed"))
     return sketches.cardinalities(save(daily, f"{snapshot.workspace().folders.raw}/daily_sketches"))
 
 
 def approx_heavy_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The locations that are fetched far more often than others."""
-    return sketches.heavy_locations(Snapshot(spark, folder).table("raw_feed"))
+    return sketches.heavy_locations(Snapshot(spark, folder).scan("raw_feed"))
 
 
 def climate_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,13 @@ FROM (SELECT *, count(condition_id) OVER (PARTITION BY location_id, observation_
 GROUP BY location_id, observation_date
 """
 
+DAILY_AIR_SUMMARY = """
+SELECT location_id, CAST(observation_time AS date) AS fact_day, count(*) AS readings, avg(pm2_5) AS mean_pm2_5,
+       avg(pm10) AS mean_pm10, avg(co) AS mean_co, avg(no2) AS mean_no2, avg(o3) AS mean_o3, avg(so2) AS mean_so2,
+       max(us_epa_index) AS max_us_epa_index, max(gb_defra_index) AS max_gb_defra_index
+FROM fact_air_quality_daily JOIN dim_location USING (location_sk) GROUP BY ALL
+"""
+
 REGION_WEATHER_ROLLUP = f"""
 SELECT observation_date,
        CASE grouping(country, region) WHEN 0 THEN 'region' WHEN 1 THEN 'country' ELSE 'all' END AS scope_name,

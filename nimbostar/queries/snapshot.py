@@ -14,6 +14,7 @@ from nimbostar import schema
 from nimbostar.session import map_in_parallel
 from nimbostar.sources.catalog import parse_entries, write_catalog
 from nimbostar.sources.feed import write_lines
+from nimbostar.sources.files import row_groups
 from nimbostar.sources.scratch import new_scratch
 from nimbostar.sources.transport import RecordedTransport
 from nimbostar.streaming import drain
@@ -40,6 +41,8 @@ LAYOUTS = {
     ),
 }
 
+_TEXT_TABLE_KEYS = {"api_responses": ["response_id"], "feed_lines": ["file_path", "line_no"], "raw_feed": ["row_id"]}
+
 STAR = ("dim_location", "dim_weather_condition", "fact_weather_daily", "fact_air_quality_daily")
 WAREHOUSE = ("dw_dim_location", "dw_fact_weather_daily")
 LEDGER = ("run_configs", "run_log")
@@ -50,8 +53,23 @@ class Snapshot:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def scan(self, name: str) -> DataFrame:
+        """A table as it is stored, for work that costs little per row."""
+        return self.spark.read.schema(LAYOUTS[name]).parquet(self.path(name))
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(LAYOUTS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A table, ready to be worked on by all cores.
+
+        Parsing text costs far more than moving it. So a text table that was captured as one file of too few
+        row groups is spread out first. Any table of real size splits by itself and is not shuffled.
+        """
+        rows, cores = self.scan(name), self.spark.sparkContext.defaultParallelism
+        if name in _TEXT_TABLE_KEYS and (row_groups(self.spark, self.path(name)) or cores) * 2 < cores:
+            return rows.repartition(cores, *_TEXT_TABLE_KEYS[name])
+        return rows
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
@@ -61,12 +79,12 @@ class Snapshot:
 
     def lines(self, day: date | None = None) -> DataFrame:
         """The lines of the feed files of one day, or of all days."""
-        lines = self.table("feed_lines")
+        lines = self.scan("feed_lines")
         return lines.where(F.col("file_path").endswith(f"_{day:%Y%m%d}.csv")) if day else lines
 
     def transport(self, day: date | None = None) -> RecordedTransport:
         """The service as it answered on one run date, or on all."""
-        responses = self.table("api_responses")
+        responses = self.scan("api_responses")
         return RecordedTransport(responses.where(F.col("run_date") == day) if day else responses)
 
     def workspace(self, *names: str, load_time: datetime | None = None, file_day: date | None = None) -> Workspace:
@@ -104,4 +122,4 @@ def replay_as_stream(
     for after, until in pairwise([None, *sorted(set(cuts)), None]):
         batch = rows if after is None else rows.where(order > after)
         (batch if until is None else batch.where(order <= until)).write.mode("append").parquet(arrivals)
-        drain(job(space.spark.readStream.schema(rows.schema).parquet(arrivals)))
+        drain(space.spark, job(space.spark.readStream.schema(rows.schema).parquet(arrivals)))

@@ -53,6 +53,9 @@ AIR_READINGS = (*POLLUTANTS, "us_epa_index", "gb_defra_index")
 
 FACT_KEY = ("location_sk", "observation_time")
 
+# Each dimension's natural key, and its surrogate key.
+SURROGATE_KEYS = {"location_id": "location_sk", "condition_id": "condition_sk"}
+
 
 def ddl(names, data_type: str) -> str:
     """Declare several columns of one type."""

@@ -16,12 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One location can hold a third of the rows: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Feed rows are wide, and the JVM never compiles a generated method above this size.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A backfill runs the same plans for every day; keep their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # An inbox has a folder per site; list many folders per task.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

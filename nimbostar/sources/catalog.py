@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nimbostar.functions.cells import trimmed
 from nimbostar.schema import ddl
-from nimbostar.sources.files import decode_path, exists, write_files
+from nimbostar.sources.files import batched_listing, decode_path, exists, write_files
 
 # The child elements of an entry, and the columns that they become.
 FIELDS = {"name": "location_name", "apiName": "api_name", "code": "location_code", "region": "region"}
@@ -34,7 +34,8 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """
     pattern = f"{folder}/*.xml"
     if exists(spark, pattern):
-        entries = spark.read.schema(_ENTRY).options(rowTag="location", mode="FAILFAST").format("xml").load(pattern)
+        with batched_listing(spark):
+            entries = spark.read.load(pattern, "xml", _ENTRY, rowTag="location", mode="FAILFAST")
         site = F.url_decode(F.regexp_replace(decode_path("_metadata.file_name"), r"\.xml\z", ""))
         catalog = entries.select(site.alias("site"), F.monotonically_increasing_id().alias("entry_id"), *_fields())
         if not catalog.isEmpty():

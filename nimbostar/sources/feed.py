@@ -14,13 +14,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbostar.functions import ColumnOrName
+from nimbostar.functions import ColumnOrName, evaluated_once
 from nimbostar.functions.cells import column_fallback, trimmed
 from nimbostar.functions.formatting import CSV_OPTIONS, csv_line, split_csv_line
 from nimbostar.functions.naming import dated_file
 from nimbostar.operators.lookup import join_summary
 from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, ddl
-from nimbostar.sources.files import decode_path, exists, write_files
+from nimbostar.sources.files import batched_listing, decode_path, exists, write_files
 from nimbostar.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -84,12 +84,16 @@ def read_lines(spark: SparkSession, inbox: str, day: date | None = None) -> Data
     """The lines of the inbox's files of one day, or of all days. Having no such file is an error."""
     if not exists(spark, feed_pattern(inbox, day)):
         raise FileNotFoundError(f"no feed file matches {feed_pattern(inbox, day)}")
-    return number_lines(_located(spark.read.options(**_scan_options(day)).format("text").load(inbox)))
+    with batched_listing(spark):
+        text = spark.read.options(**_scan_options(day)).format("text").load(inbox)
+    return number_lines(_located(text))
 
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """A stream of the inbox's new files, however old. ``number_lines`` makes lines of each batch."""
-    return _located(spark.readStream.options(**_scan_options(None), maxFileAge="36500d").format("text").load(inbox))
+    reader = spark.readStream.schema("value string").options(**_scan_options(None), maxFileAge="36500d")
+    with batched_listing(spark):
+        return _located(reader.format("text").load(inbox))
 
 
 def write_lines(lines: DataFrame, inbox: str) -> int:
@@ -104,35 +108,33 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_path``, the ``header_no`` of its first line and that line's ``names``."""
     first = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
     names = split_csv_line(F.regexp_replace("first.line_text", rf"\A{_BYTE_ORDER_MARK}", ""))
-    return first.select("file_path", F.col("first.line_no").alias("header_no"), names.alias("names"))
+    return first.select("file_path", F.col("first.line_no").alias("header_no"), evaluated_once(names).alias("names"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line below a header, split into ``values``, with its file's ``names``."""
     wanted = F.split(F.lit(",".join((*FEED_HEADER, _ICON_ALIAS))), ",")
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    headers = file_headers(lines).hint("rebalance").withColumn("_places", places)
+    headers = file_headers(lines).withColumn("_places", places)
     return (
         join_summary(lines.where(trimmed("line_text") != ""), headers, ["file_path"])
         .where(F.col("line_no") != F.col("header_no"))
-        .withColumn("values", split_csv_line("line_text"))
+        .withColumn("values", evaluated_once(split_csv_line("line_text")))
         .drop("header_no", "line_text")
     )
 
 
 @cache
 def _picked_cells() -> dict[str, Column]:
-    return {
-        name: F.nullif(F.get("values", F.get("_places", index)), F.lit(""))
-        for index, name in enumerate((*FEED_COLUMNS, _ICON_ALIAS))
-    }
+    return {name: F.get("_cells", index) for index, name in enumerate((*FEED_COLUMNS, _ICON_ALIAS))}
 
 
 def align_by_name(split_lines: DataFrame) -> DataFrame:
     """Add the feed columns to ``data_lines``. What a header lacks or a line does not reach is null."""
-    picked = split_lines.withColumns(_picked_cells())
+    cells = F.transform("_places", lambda place: F.nullif(F.get("values", place), F.lit("")))
+    picked = split_lines.withColumn("_cells", cells).withColumns(_picked_cells())
     icon = column_fallback(picked, "condition_icon", _ICON_ALIAS)
-    return picked.withColumn("condition_icon", icon).drop(_ICON_ALIAS, "_places")
+    return picked.withColumn("condition_icon", icon).drop(_ICON_ALIAS, "_places", "_cells")
 
 
 def feed_rows(lines: DataFrame) -> DataFrame:
@@ -154,5 +156,6 @@ def read_daily_feeds(spark: SparkSession, inbox: str, day: date) -> DataFrame:
     if not exists(spark, feed_pattern(inbox, day)):
         return spark.createDataFrame([], ddl(("site", *FEED_COLUMNS), "string"))
     reader = spark.read.schema(ddl(FEED_HEADER, "string")).options(**CSV_OPTIONS, **_scan_options(day))
-    files = reader.csv(inbox, header=True, enforceSchema=False, multiLine=True, lineSep="\n")
+    with batched_listing(spark):
+        files = reader.csv(inbox, header=True, enforceSchema=False, multiLine=True, lineSep="\n")
     return files.select(file_site(_scanned_path()), *FEED_HEADER).toDF("site", *FEED_COLUMNS)

@@ -7,6 +7,7 @@ Single paths go through the session's Hadoop file system. Work that grows with t
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from nimbostar.functions import ColumnOrName
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as its object."""
@@ -37,6 +40,31 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(located) or []]
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists many paths with one task per core instead of one task per path.
+
+    A session that has its own setting for this keeps it.
+    """
+    if spark.conf.get(_LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
+def row_groups(spark: SparkSession, path: str) -> int | None:
+    """How many tasks can share the scan of a single Parquet file; None for a folder."""
+    file_system, located = hadoop_path(spark, path)
+    if not file_system.isFile(located):
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(file_system.getConf(), located).getBlocks().size()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small marker file; empty if there is none."""
     file_system, located = hadoop_path(spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nimbostar.operators.merge import ACTION, INSERT, KEEP, UPDATE, MergeRule, conditional_upsert, copy_by_name
-from nimbostar.sources.files import exists, names_matching, read_note, write_note
+from nimbostar.sources.files import batched_listing, exists, names_matching, read_note, write_note
 from nimbostar.sources.scratch import new_scratch, save
 
 Days = Collection[date | None]
@@ -176,7 +176,8 @@ class Table:
     def _scan(self, pattern: str) -> DataFrame:
         if not exists(self.spark, pattern):
             return self._empty()
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
+        with batched_listing(self.spark):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
         return rows.drop(*(set(rows.columns) - set(self.schema.names)))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:

@@ -7,21 +7,34 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nimbostar.functions.times import epoch_to_timestamp
-from nimbostar.operators.latest import latest_per_key
 from nimbostar.operators.lookup import join_summary, lookup_optional
 from nimbostar.schema import DEFAULT_ZONE
 from nimbostar.sources.scratch import materialize
 
 ANSWER_COLUMNS = ("fetched_at", "http_status", "body", "error_message")
 
+# Takes a URL and a timeout in seconds, and returns the status and the body.
+Send = Callable[[str, float], tuple[int, str]]
+
+_ANSWER = pa.schema(
+    {
+        "request_url": pa.string(),
+        "sent_at": pa.int64(),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "error_message": pa.string(),
+    }
+)
+
 
 class Transport(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
@@ -43,10 +56,11 @@ class RecordedTransport:
         return self.responses.groupBy("site", "execution_id").agg(F.min("response_id").alias("attempt"))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """A request that was sent twice gets its later response."""
+        """A request that was sent twice gets its later response. Ids are matched first, so bodies move once."""
         key = ["site", "execution_id", "api_name"]
-        last = latest_per_key(self.responses.select(*key, "response_id", *ANSWER_COLUMNS), key, ["response_id"])
-        return join_summary(requests, last.drop("response_id"), key, "left")
+        last = self.responses.groupBy(*key).agg(F.max("response_id").alias("response_id"))
+        matched = join_summary(requests, last, key, "left")
+        return lookup_optional(matched, self.responses, "response_id", *ANSWER_COLUMNS).drop("response_id")
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -78,29 +92,40 @@ class HttpTransport:
     pause: float = 0.1
     connections: int = 8
     zone: str = DEFAULT_ZONE
-    send: Callable[[str, float], tuple[int, str]] = http_get
+    send: Send = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         urls = requests.select("request_url").dropna().distinct().repartition(self.connections, "request_url")
-        layout = "request_url string, sent_at bigint, http_status int, body string, error_message string"
+        caller = _PacedCaller(self.send, self.key_variable, self.timeout, self.pause, self.connections)
         # Stored at once, so that a lost executor does not make later stages fetch again.
-        answers = materialize(urls.mapInArrow(self._ask_all, layout), "answers")
+        answers = materialize(urls.mapInArrow(caller.ask_all, from_arrow_schema(_ANSWER)), "answers")
         timed = answers.withColumn("fetched_at", epoch_to_timestamp("sent_at", self.zone))
         return lookup_optional(requests, timed, "request_url", *ANSWER_COLUMNS)
 
-    def _ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = os.environ[self.key_variable] if self.key_variable else ""
-        fields = {"sent_at": pa.int64(), "http_status": pa.int32(), "body": pa.string(), "error_message": pa.string()}
+
+class _PacedCaller(NamedTuple):
+    """The part of ``HttpTransport`` that runs in each task."""
+
+    send: Send
+    key_variable: str | None
+    timeout: float
+    pause: float
+    connections: int
+
+    def ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = os.environ.get(self.key_variable) if self.key_variable else ""
+        if key is None:
+            raise RuntimeError(f"the executors have no access key in {self.key_variable}")
         next_turn = time.monotonic() + self.pause * TaskContext.get().partitionId()
         for batch in batches:
             answers = []
             for url in batch["request_url"].to_pylist():
                 time.sleep(max(next_turn - time.monotonic(), 0))
                 next_turn = time.monotonic() + self.pause * self.connections
-                answers.append({"request_url": url, "sent_at": int(time.time()), **self._ask(url, key)})
-            yield pa.RecordBatch.from_pylist(answers, pa.schema({"request_url": pa.string(), **fields}))
+                answers.append({"request_url": url, "sent_at": int(time.time()), **self.ask(url, key)})
+            yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
-    def _ask(self, url: str, key: str) -> dict:
+    def ask(self, url: str, key: str) -> dict:
         escaped = urllib.parse.quote(key, safe="")
 
         def blanked(text: str) -> str:

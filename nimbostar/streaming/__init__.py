@@ -6,9 +6,10 @@ scheduled catch-up, or ``start`` to run on. A batch that is replayed after a sto
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from nimbostar.sources.files import batched_listing
 from nimbostar.sources.scratch import scratch_scope
 
 
@@ -22,6 +23,7 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(scoped)
 
 
-def drain(writer: DataStreamWriter) -> None:
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume from the checkpoint, process everything that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with batched_listing(spark):
+        writer.trigger(availableNow=True).start().awaitTermination()

@@ -46,7 +46,7 @@ def ingest_files(space: Workspace) -> int:
         consumed.append(files)
 
     stream = feed.stream_lines(space.spark, space.folders.inbox)
-    drain(for_each_batch(stream, space.checkpoint("ingest_files"), append))
+    drain(space.spark, for_each_batch(stream, space.checkpoint("ingest_files"), append))
     return sum(archive(space, files) for files in consumed)
 
 

@@ -2,9 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nimbostar.queries.snapshot import LAYOUTS
 
@@ -20,10 +24,40 @@ def sql_rows(folder: str, statement: str) -> list[Row]:
         return [dict(zip(result.columns, values)) for values in result.fetchall()]
 
 
+def table(spark: SparkSession, layout: str, rows: Sequence[tuple | Row]) -> DataFrame:
+    """A DataFrame of literal rows; a row given as a dict may leave columns out."""
+    schema = StructType.fromDDL(layout)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def rows_of(frame: DataFrame) -> list[Row]:
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns, sorted with nulls first."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns or frame.columns))]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluate(spark: SparkSession, expression: Column, inputs: Sequence, data_type: str = "string") -> dict:
+    """What an expression over the column ``x`` gives for each input."""
+    rows = table(spark, f"x {data_type}", [(value,) for value in inputs]).withColumn("result", expression)
+    return {row["x"]: row["result"] for row in rows_of(rows)}
+
+
+def files_in(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder with the time of its last change, to show that nothing was written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it is after running."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: Row) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row.values()]
