@@ -15,6 +15,8 @@ from nimbostar.sources.scratch import materialize
 
 CLIMATE_READINGS = ("temp_c", "humidity_pct", "wind_kph", "precip_mm")
 
+# Means of equal values differ by about this much through floating-point error alone.
+_NO_DEVIATION = 1e-12
 _CLUSTERING_STARTS = 5
 _GOOD_ENOUGH_SPREAD = 0.55
 
@@ -29,7 +31,7 @@ def climate_clusters(weather: DataFrame, clusters: int = 5) -> DataFrame:
         weather.groupBy("location_sk").agg(*(mean.alias(name) for name, mean in means.items())).dropna(), "profiles"
     )
     count, *scales = profiles.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in means)).first()
-    varying = {name: scale for name, scale in zip(means, scales) if scale[1]}
+    varying = {name: scale for name, scale in zip(means, scales) if (scale[1] or 0) > _NO_DEVIATION}
     if not varying:
         return profiles.withColumn("cluster_no", F.lit(0))
 

@@ -30,6 +30,6 @@ def payload_field(payload: ColumnOrName, name: str) -> Column:
     return F.get_json_object(payload, f"$['{name}']")
 
 
-def payload_fields(payload: ColumnOrName) -> Column:
-    """All fields of a payload as a map, which is cheaper than reading several one by one."""
-    return F.from_json(payload, "map<string,string>")
+def payload_size(payload: ColumnOrName) -> Column:
+    """The number of fields in a payload."""
+    return F.size(F.json_object_keys(payload))

@@ -74,7 +74,8 @@ def pending_stage_plan(configs: DataFrame, log: DataFrame) -> DataFrame:
         )
     )
     period = _dated(log).agg(F.sequence(F.min("run_date"), F.max("run_date"))).scalar()
-    site_days = configs.select("site").distinct().withColumn("days", period).select("site", F.explode("days").alias("run_date"))
+    sites = configs.select("site").distinct().withColumn("days", period)
+    site_days = sites.select("site", F.explode("days").alias("run_date"))
     next_index = F.col("next_index")
     later = F.slice("done", next_index + 1, len(Stage))
     return (
@@ -96,7 +97,8 @@ def pending_stage_plan(configs: DataFrame, log: DataFrame) -> DataFrame:
 def stage_run_statistics(configs: DataFrame, log: DataFrame) -> DataFrame:
     """Per stage and day: runs by status, rows moved, and exact percentiles of the successes' durations."""
     keys = ["process_type", "run_date"]
-    seconds = F.when(succeeded() & (F.col("end_time") >= F.col("start_time")), seconds_between("start_time", "end_time"))
+    timed = succeeded() & (F.col("end_time") >= F.col("start_time"))
+    seconds = F.when(timed, seconds_between("start_time", "end_time"))
     runs = lookup_optional(_dated(log), configs, "config_id", "process_type").withColumn("seconds", seconds)
     totals = runs.groupBy(*keys).agg(
         F.count_if(succeeded()).alias("successes"),

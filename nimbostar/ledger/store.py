@@ -27,11 +27,13 @@ from nimbostar.sources.tables import Table
 # The site of a run that covers all sites together.
 ALL_SITES = "ALL"
 
+_ROW_COUNTS = "struct<table_name: string, inserted: bigint, updated: bigint>"
+
 # run_date is the day that a run works on; in a backfill that is not the day on which it starts.
 _LOG = (
     "execution_id string, config_id bigint, status string, start_time timestamp_ntz, end_time timestamp_ntz, "
     "records_inserted bigint, records_failed bigint, error_message string, run_date date, "
-    "row_counts array<struct<table_name: string, inserted: bigint, updated: bigint>>, revision int"
+    f"row_counts array<{_ROW_COUNTS}>, revision int"
 )
 
 
@@ -186,7 +188,7 @@ def _failure(cause: Exception | str) -> dict:
 
 
 def _success(outcome: Outcome) -> dict:
-    counts = [F.struct(*(F.lit(value).alias(name) for name, value in table._asdict().items())) for table in outcome.tables]
+    counts = [F.struct(*map(F.lit, table)).cast(_ROW_COUNTS) for table in outcome.tables]
     return {
         "status": SUCCESS,
         "records_inserted": outcome.written,

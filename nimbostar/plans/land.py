@@ -1,7 +1,6 @@
 """Land: from one day's feed files, of any header version, to the four raw tables."""
 
 from datetime import date
-from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from nimbostar.ledger.runs import config_requests
 from nimbostar.ledger.store import Outcome, RowCounts
 from nimbostar.operators.lookup import lookup_required
 from nimbostar.plans.raw import ENTITY_COLUMNS, RawTables, bad_columns
-from nimbostar.session import in_parallel
+from nimbostar.session import map_in_parallel
 from nimbostar.sources import feed
 from nimbostar.sources.files import exists, move_files, read_note, write_note
 from nimbostar.sources.scratch import materialize, save, scratch_scope
@@ -87,7 +86,7 @@ def land_lines(space: Workspace, lines: DataFrame, run_date: date) -> int:
         count = rows.count()
         write_note(space.spark, _day_marker(space), "")
         tables = RawTables.split(rows).by_name()
-        in_parallel(space.spark, *(partial(save, table, f"{space.folders.raw}/{name}") for name, table in tables.items()))
+        map_in_parallel(space.spark, lambda name: save(tables[name], f"{space.folders.raw}/{name}"), tables)
         write_note(space.spark, _day_marker(space), run_date.isoformat())
         return count
     finally:

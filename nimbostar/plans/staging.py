@@ -31,7 +31,8 @@ def _newest(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _lineage(hashed: Sequence[str]) -> list[Column | str]:
-    return [change_hash(*hashed).alias("hash_key"), "batch_id", F.lit("pending").alias("record_status"), "source_system"]
+    status = F.lit("pending").alias("record_status")
+    return [change_hash(*hashed).alias("hash_key"), "batch_id", status, "source_system"]
 
 
 def _epoch() -> Column:

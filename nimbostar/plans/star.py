@@ -16,6 +16,8 @@ from nimbostar.plans.raw import sound_cells
 from nimbostar.schema import AIR_READINGS, FACT_KEY, SURROGATE_KEYS, WEATHER_READINGS
 from nimbostar.sources.tables import Merge, Table
 
+_STAGING_ONLY = ("observation_id", "aq_id", "location_id", "condition_id", "last_updated", "hash_key", "record_status")
+
 
 @dataclass(frozen=True)
 class StarRules:
@@ -68,8 +70,7 @@ def keyed_facts(
     keyed = lookup_required(staged.where(calendar.holds("observation_time")), locations, "location_id", "location_sk")
     if "condition_id" in staged.columns:
         keyed = lookup_optional(keyed, conditions, "condition_id", "condition_sk")
-    staging_only = ("observation_id", "aq_id", "location_id", "condition_id", "last_updated", "hash_key", "record_status")
-    newest = latest_per_key(keyed.drop(*staging_only), FACT_KEY, ["recency"]).drop("recency")
+    newest = latest_per_key(keyed.drop(*_STAGING_ONLY), FACT_KEY, ["recency"]).drop("recency")
     return newest.withColumns({"date_sk": calendar.key("observation_time"), "loaded_at": clock_time(now)})
 
 

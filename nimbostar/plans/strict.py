@@ -1,6 +1,7 @@
 """The transform in strict mode: one bad value fails its whole batch, which then leaves no trace in the star."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +61,11 @@ def transform_strictly(space: Workspace, run_date: date, feed: DataFrame, again:
             batches = materialize(judge_batches(feed), "batches")
             failed = batches.where(F.col("status") == FAILED).select("batch_id")
             in_failed_batch = blank_to_null("execution_id").eqNullSafe(F.col("batch_id"))
+            passing, held = (feed.join(failed, in_failed_batch, how) for how in ("left_anti", "left_semi"))
             passing, held = in_parallel(
                 space.spark,
-                lambda: materialize(feed.join(failed, in_failed_batch, "left_anti"), "passing"),
-                lambda: save(feed.join(failed, in_failed_batch, "left_semi"), space.quarantine(FAILED_BATCHES, execution_id)),
+                partial(materialize, passing, "passing"),
+                partial(save, held, space.quarantine(FAILED_BATCHES, execution_id)),
             )
             outcome = StarLoad(space, RawTables.of_feed(passing), execution_id).run()
             verdicts = _with_facts_written(batches, outcome.merges)

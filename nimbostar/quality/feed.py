@@ -118,8 +118,9 @@ def calendar_losses(feed: DataFrame, calendar: Calendar, zone: str = DEFAULT_ZON
         rows.select(F.lit(kind).alias("fact_kind"), "batch_id", "observation_time") for kind, rows in staged.items()
     )
     time = F.col("observation_time")
+    no_epoch = (F.col("fact_kind") == "air") & (time == epoch_to_timestamp(F.lit(0), zone))
     cause = (
-        F.when(time.isNull() | ((F.col("fact_kind") == "air") & (time == epoch_to_timestamp(F.lit(0), zone))), "no_time")
+        F.when(time.isNull() | no_epoch, "no_time")
         .when(time == clock_time(SENTINEL_TIME), "unreadable_time")
         .otherwise("far_off_time")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.functions.naming import dated_name, run_id
-from nimbostar.functions.payload import LOAD_ID_FIELD, payload_fields
+from nimbostar.functions.payload import LOAD_ID_FIELD, payload_field, payload_size
 from nimbostar.ledger import Stage
 from nimbostar.plans.land import land_by_site, landed, with_payload
 from nimbostar.plans.raw import ENTITY_COLUMNS
@@ -58,8 +58,5 @@ def recover_payload_fields(
     lines = snapshot.table("feed_lines").withColumn(LOAD_ID_FIELD, run_id(config_name, F.lit(1)))
     payloads = with_payload(lines).select("file_path", "line_no", "raw_payload")
     stored = save(payloads, f"{snapshot.workspace().folders.raw}/payloads")
-    return stored.withColumn("fields", payload_fields("raw_payload")).select(
-        *stored.columns,
-        F.size("fields").alias("field_count"),
-        *(F.col("fields")[name].alias(name) for name in (LOAD_ID_FIELD, *fields)),
-    )
+    recovered = {name: payload_field("raw_payload", name) for name in (LOAD_ID_FIELD, *fields)}
+    return stored.withColumn("field_count", payload_size("raw_payload")).withColumns(recovered)

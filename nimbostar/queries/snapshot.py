@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from nimbostar import schema
 from nimbostar.session import map_in_parallel
 from nimbostar.sources.catalog import parse_entries, write_catalog
 from nimbostar.sources.feed import write_lines
-from nimbostar.sources.files import row_groups
+from nimbostar.sources.files import exists, hadoop_path, row_groups
 from nimbostar.sources.scratch import new_scratch
 from nimbostar.sources.transport import RecordedTransport
 from nimbostar.streaming import drain
@@ -118,8 +117,15 @@ def replay_as_stream(
     """
     shares = F.lit([number / batches for number in range(1, batches)])
     cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    arrivals = f"{space.folders.streams}/arrivals"
-    for after, until in pairwise([None, *sorted(set(cuts)), None]):
-        batch = rows if after is None else rows.where(order > after)
-        (batch if until is None else batch.where(order <= until)).write.mode("append").parquet(arrivals)
-        drain(space.spark, job(space.spark.readStream.schema(rows.schema).parquet(arrivals)))
+    number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    waiting, arrived = f"{space.folders.streams}/waiting", f"{space.folders.streams}/arrived"
+    rows.withColumn("batch", number).write.partitionBy("batch").parquet(waiting)
+
+    file_system, arrived_folder = hadoop_path(space.spark, arrived)
+    file_system.mkdirs(arrived_folder)
+    for batch in (f"{waiting}/batch={index}" for index in range(batches)):
+        if exists(space.spark, batch):
+            if not file_system.rename(hadoop_path(space.spark, batch)[1], arrived_folder):
+                raise OSError(f"cannot deliver {batch}")
+            stream = space.spark.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)
+            drain(space.spark, job(stream))

@@ -258,7 +258,9 @@ stg_air_quality AS (
 )"""
 
 
-def _merged_facts(name: str, stored: str, staged: str, watched: str, updated: Iterable[str], kept: Iterable[str]) -> str:
+def _merged_facts(
+    name: str, stored: str, staged: str, watched: str, updated: Iterable[str], kept: Iterable[str]
+) -> str:
     """A fact is the last of its versions whose watched values differ from those of the version before."""
     return f"""
 {name}_versions AS (

@@ -132,8 +132,7 @@ class Table:
 
     def overwrite_from(self, copy: str, filled: Days = (), emptied: Days = ()) -> None:
         """Overwrite the table, or the given days, from a complete redo copy."""
-        pending = {"copy": copy, "filled": list(filled), "emptied": list(emptied)}
-        write_note(self.spark, self._marker, json.dumps(pending, default=str))
+        write_note(self.spark, self._marker, json.dumps([copy, list(filled), list(emptied)], default=str))
         rows = self.spark.read.schema(self.schema).parquet(copy)
         if self.day:
             self._overwrite_days(rows, filled, emptied)
@@ -144,9 +143,8 @@ class Table:
     def recover(self) -> None:
         """Finish the overwrite that an earlier job was stopped in, if there is one."""
         if note := read_note(self.spark, self._marker):
-            pending = json.loads(note)
-            filled, emptied = ([day and date.fromisoformat(day) for day in pending[key]] for key in ("filled", "emptied"))
-            self.overwrite_from(pending["copy"], filled, emptied)
+            copy, *day_lists = json.loads(note)
+            self.overwrite_from(copy, *([day and date.fromisoformat(day) for day in days] for days in day_lists))
 
     @property
     def _redo_folder(self) -> str:

@@ -47,8 +47,9 @@ def test_cardinalities_are_within_five_percent(spark, snapshot_folder):
 
 
 def test_heavy_locations_are_found_among_far_more_names_than_the_sketch_holds(spark):
-    name = F.when(F.col("id") % 3 == 0, " hot ").when(F.col("id") % 999 == 1, "just in").when(F.col("id") % 2100 == 2, "just out")
-    feed = spark.range(210_000).withColumns(dict.fromkeys(schema.FEED_COLUMNS, name.otherwise(F.col("id").cast("string"))))
+    row = F.col("id")
+    name = F.when(row % 3 == 0, " hot ").when(row % 999 == 1, "just in").when(row % 2100 == 2, "just out")
+    feed = spark.range(210_000).withColumns(dict.fromkeys(schema.FEED_COLUMNS, name.otherwise(row.cast("string"))))
     assert tuples_of(sketches.heavy_locations(feed)) == [
         ("hot", pytest.approx(70_000, abs=105), 210_000),
         ("just in", pytest.approx(211, abs=105), 210_000),
@@ -69,7 +70,9 @@ def test_climate_clusters_are_tight_and_settled(spark, snapshot_folder):
     assert ((points - centers[clusters]) ** 2).sum() <= 0.6 * (points**2).sum()
 
 
-@pytest.mark.parametrize("temperatures, clusters", [([1.0] * 3, 1), ([1.0, 2.0], 2), ([1.0] * 40 + [2.0, 3.0, 4.0, 90.0], 5)])
+@pytest.mark.parametrize(
+    "temperatures, clusters", [([1.0] * 3, 1), ([1.0, 2.0], 2), ([1.0] * 40 + [2.0, 3.0, 4.0, 90.0], 5)]
+)
 def test_few_distinct_climates_each_get_a_cluster(spark, temperatures, clusters):
     usual = {"humidity_pct": 50, "wind_kph": 0.1, "precip_mm": 0.0}
     facts = [usual | {"location_sk": key, "temp_c": temp} for key, temp in enumerate([*temperatures, None])]
@@ -85,7 +88,10 @@ def test_the_forecast_beats_yesterday_without_seeing_the_future(spark, snapshot_
     assert abs(predicted - actual).mean() < abs(previous - actual).mean()
 
     factor = F.when(F.to_date("observation_time") >= CUTOFF, 10).otherwise(1)
-    altered = readings.withColumn("pm2_5", F.col("pm2_5") * factor), weather.withColumn("wind_kph", F.col("wind_kph") * factor)
+    altered = (
+        readings.withColumn("pm2_5", F.col("pm2_5") * factor),
+        weather.withColumn("wind_kph", F.col("wind_kph") * factor),
+    )
     first_day, first_day_altered = (
         dict(tuples_of(rows.where(F.col("forecast_day") == CUTOFF), "location_sk", "predicted_pm2_5"))
         for rows in (forecast, models.forecast_pm25(*altered, CUTOFF))
@@ -106,13 +112,15 @@ def test_conditions_are_imputed_well_and_without_the_tested_labels(spark, snapsh
 
 
 def test_station_clocks_follow_their_zone_through_gaps_and_overlaps(spark):
+    unusable_zones = (None, "+01:00", "PST", "asia/tokyo")
     # Each weather time is one minute before its air time, which is on the clock at UTC+7.
     cases = [
         ("America/New_York", datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 14, 31)),
         ("America/New_York", datetime(2025, 11, 2, 1, 30), datetime(2025, 11, 2, 12, 31)),
-        *((zone, datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 31)) for zone in (None, "+01:00", "PST", "asia/tokyo")),
+        *((zone, datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 31)) for zone in unusable_zones),
     ]
-    locations = table(spark, schema.DIM_LOCATION, [{"location_sk": key, "tz_id": case[0]} for key, case in enumerate(cases)])
+    zones = [{"location_sk": key, "tz_id": case[0]} for key, case in enumerate(cases)]
+    locations = table(spark, schema.DIM_LOCATION, zones)
     weather, readings = (
         table(spark, layout, [{"location_sk": key, "observation_time": case[place]} for key, case in enumerate(cases)])
         for place, layout in ((1, schema.FACT_WEATHER), (2, schema.FACT_AIR))

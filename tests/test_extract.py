@@ -43,7 +43,8 @@ def test_only_one_strict_json_object_is_readable(spark):
     broken = [None, "", "null", "<html>", good[:-1], f"[{good}]", f"{good} x", f"{good},{good}", good.replace('"', "'")]
     broken += [body(uv="NaN"), body(uv="01"), body(country='"raw\ttab"')]
     rejected = responses.rejected_responses(answers(spark, [*broken, f" \n{good}\t"]))
-    assert tuples_of(rejected, "response_id", "reason", "bad_leaves") == [(n, "not_json", None) for n in range(len(broken))]
+    expected = [(number, "not_json", None) for number in range(len(broken))]
+    assert tuples_of(rejected, "response_id", "reason", "bad_leaves") == expected
 
 
 def test_bad_leaves_are_named(spark):
@@ -63,7 +64,12 @@ def test_bad_leaves_are_named(spark):
 
 def test_leaves_are_typed_however_they_are_spelled(spark):
     text = body(
-        temp_c='"-.5"', uv="1e-5", humidity="-7.9", cloud="3000000000", lat='"n/a", "lat": 2.5', country='" \\u00e9,\\"]"'
+        temp_c='"-.5"',
+        uv="1e-5",
+        humidity="-7.9",
+        cloud="3000000000",
+        lat='"n/a", "lat": 2.5',
+        country='" \\u00e9,\\"]"',
     )
     (row,) = rows_of(responses.flatten_responses(answers(spark, [text])))
     expected = {"temp_c": -0.5, "uv": 1e-5, "humidity": -7, "cloud": None, "lat": 2.5, "country": ' é,"]'}
@@ -106,7 +112,8 @@ def test_a_refusal_is_an_answer_and_only_web_addresses_are_opened(monkeypatch):
         raise urllib.error.HTTPError(url, 429, "slow down", {}, BytesIO(url.encode()))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http_get("https://service.example/?q=Hà%20Bắc", 1) == (429, "https://service.example/?q=H%C3%A0%20B%E1%BA%AFc")
+    asked = "https://service.example/?q="
+    assert http_get(f"{asked}Mưa%20Bé", 1) == (429, f"{asked}M%C6%B0a%20B%C3%A9")
     with pytest.raises(ValueError, match="http or https"):
         http_get("file:///etc/hostname", 1)
 
@@ -119,7 +126,8 @@ def test_one_failure_withholds_its_site_until_a_retry_passes(space):
     assert extract(space, DAY, service_failing_for("Cedar"), SERVICE) == 1
     assert not stale.exists()
     written = read_daily_feeds(space.spark, space.folders.inbox, DAY)
-    assert [tuple(row) for row in written.select("location_name", "temp_c", "humidity", "condition_icon").collect()] == [
+    in_file_order = written.select("location_name", "temp_c", "humidity", "condition_icon").collect()
+    assert [tuple(row) for row in in_file_order] == [
         (name, "21.3", "70", "https://icons.example/a.png") for name in ("Alder", "Birch", "Alder")
     ]
     failed = space.spark.read.parquet(f"{space.folders.quarantine}/failed_requests")
@@ -158,7 +166,10 @@ def test_a_replay_writes_the_first_passing_run_and_never_borrows(space):
         ("S1", "run-3", "Unlisted", 500),
         ("S9", "run-5", "Alder", 200),
     ]
-    rows = [(n, site, DAY, run, place, datetime(2025, 3, 9), status, body(), None) for n, (site, run, place, status) in enumerate(requests)]
+    rows = [
+        (number, site, DAY, run, place, datetime(2025, 3, 9), status, body(), None)
+        for number, (site, run, place, status) in enumerate(requests)
+    ]
     transport = RecordedTransport(table(space.spark, LAYOUTS["api_responses"], rows))
     extract(space, DAY, transport, recorded_runs=transport.runs())
     assert tuples_of(read_daily_feeds(space.spark, space.folders.inbox, DAY), "execution_id") == [("run-3",)] * 2

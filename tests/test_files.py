@@ -24,7 +24,7 @@ def test_each_file_is_read_by_its_own_header(space):
     inbox = space.folders.inbox
     write_text(
         f"{inbox}/S 1/feed_20250309.csv",
-        '﻿location_name, temp_c ,localtime,icon\r\n"Elm, Upper",1.5,noon,e.png,surplus\r\n\t \r\nNA\r\n',
+        '\ufefflocation_name, temp_c ,localtime,icon\r\n"Elm, Upper",1.5,noon,e.png,surplus\r\n\t \r\nNA\r\n',
     )
     write_text(
         f"{inbox}/S2/feed_20250310.csv",
@@ -80,14 +80,15 @@ def test_moving_replaces_namesakes_and_can_be_repeated(spark, tmp_path):
 
 def test_catalog_fields_are_decoded_trimmed_and_never_null(space):
     entries = {
-        "<location><code>NA</code><name>\n A &amp; B&#233; </name><name>2nd</name></location>": ("A & Bé", "", "NA", ""),
-        "<location><!-- <code>OLD</code> --><apiName>010.50,1.0</apiName><code/></location>": ("", "010.50,1.0", "", ""),
-        "<location><name><![CDATA[</location>]]></name><x><region>no</region></x></location>": ("</location>", "", "", ""),
-        "<location><name>sp<!-- c -->lit</name><region>\xa0null</region></location>": ("split", "", "", "\xa0null"),
-        "<location/>": ("", "", "", ""),
+        "<code>NA</code><name>\n A &amp; B&#233; </name><name>2nd</name>": ("A & Bé", "", "NA", ""),
+        "<!-- <code>OLD</code> --><apiName>010.50,1.0</apiName><code/>": ("", "010.50,1.0", "", ""),
+        "<name><![CDATA[</location>]]></name><x><region>no</region></x>": ("</location>", "", "", ""),
+        "<name>sp<!-- c -->lit</name><region>\xa0null</region>": ("split", "", "", "\xa0null"),
+        "": ("", "", "", ""),
     }
     site = "S/1 +é"
-    stored = table(space.spark, LAYOUTS["location_catalog"], [(n, site, xml) for n, xml in enumerate(entries)][::-1])
+    rows = [(number, site, f"<location>{children}</location>") for number, children in enumerate(entries)]
+    stored = table(space.spark, LAYOUTS["location_catalog"], rows[::-1])
     catalog.write_catalog(stored, space.folders.catalog)
     for parsed in (catalog.parse_entries(stored), catalog.read_catalog(space.spark, space.folders.catalog)):
         in_order = parsed.orderBy("entry_id").drop("entry_id").collect()
@@ -109,7 +110,8 @@ def test_a_cut_off_catalog_is_an_error(space):
 
 
 def test_export_keeps_text_and_replaces_only_its_own_days(spark, tmp_path):
-    locations = table(spark, schema.DIM_LOCATION, [{"location_sk": n, "location_id": t} for n, t in enumerate(AWKWARD_TEXTS)])
+    members = [{"location_sk": key, "location_id": text} for key, text in enumerate(AWKWARD_TEXTS)]
+    locations = table(spark, schema.DIM_LOCATION, members)
     conditions = table(spark, schema.DIM_CONDITION, [])
 
     def export(day: date, keys: range) -> None:

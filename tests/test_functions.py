@@ -36,7 +36,10 @@ TEXT_CASES = {
         {None: "0", "x": None, "-5": "-5", "01": "01"},
     ),
     "strict_cast": (lambda: cells.strict_cast("x", "smallint"), {"82": 82, None: None}),
-    "flag_to_boolean": (lambda: cells.flag_to_boolean("x"), {"1": True, "0": False, "2": None, "01": None, "yes": None}),
+    "flag_to_boolean": (
+        lambda: cells.flag_to_boolean("x"),
+        {"1": True, "0": False, "2": None, "01": None, "yes": None},
+    ),
     "parse_time": (
         lambda: times.parse_time("x"),
         {"2025-03-09 02:30": datetime(2025, 3, 9, 2, 30), " 2024-02-29 23:59:59\t": datetime(2024, 2, 29, 23, 59, 59)}
@@ -78,7 +81,8 @@ TEXT_CASES = {
     ),
     "dated_file": (
         lambda: naming.dated_file("x", date(2025, 4, 2)),
-        {"out/": "out/feed_20250402.csv", "a\\b\\x.csv": "a/b/feed_20250402.csv", "out": "feed_20250402.csv", None: None},
+        {"out/": "out/feed_20250402.csv", "a\\b\\x.csv": "a/b/feed_20250402.csv"}
+        | {"out": "feed_20250402.csv", None: None},
     ),
     "run_number": (
         lambda: naming.run_number("x"),
@@ -130,7 +134,13 @@ def test_run_numbers_are_padded_but_never_cut(spark):
 
 
 def test_recency_orders_by_day_then_number_then_arrival(spark):
-    oldest_first = [("manual", 9), ("A_20250301_999", 8), ("A-20250301-1000", 1), ("A_20250301_1000", 2), ("A_20250302_1", 0)]
+    oldest_first = [
+        ("manual", 9),
+        ("A_20250301_999", 8),
+        ("A-20250301-1000", 1),
+        ("A_20250301_1000", 2),
+        ("A_20250302_1", 0),
+    ]
     rows = table(spark, "id string, arrival int", oldest_first[::-1]).orderBy(naming.recency("id", "arrival"))
     assert [tuple(row) for row in rows.collect()] == oldest_first
 

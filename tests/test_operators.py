@@ -41,8 +41,9 @@ def test_latest_row_is_whole_and_independent_of_partitioning(spark, partitions):
 
 
 def test_upsert_inserts_updates_and_keeps(spark):
-    target = table(spark, MERGED, [(1, "a", "old", "old"), (2, "a", "old", "old"), (3, None, "old", "old"), (4, "a", "old", "old")])
-    source = table(spark, MERGED, [(1, "a", "new", "new"), (2, None, None, "new"), (3, None, "new", "new"), (5, None, None, None)])
+    stored = [(1, "a", "old", "old"), (2, "a", "old", "old"), (3, None, "old", "old"), (4, "a", "old", "old")]
+    offered = [(1, "a", "new", "new"), (2, None, None, "new"), (3, None, "new", "new"), (5, None, None, None)]
+    target, source = table(spark, MERGED, stored), table(spark, MERGED, offered)
     merged = conditional_upsert(target, source, RULE)
     assert tuples_of(merged) == [
         (1, "a", "old", "old", "keep"),
@@ -80,11 +81,13 @@ def test_summary_join_matches_null_keys(spark):
 
 @pytest.mark.parametrize("stored, first_key", [([], 1), ([("m7", 3), ("gone", 1 << 40)], (1 << 40) + 1)])
 def test_surrogate_keys_are_gapless_in_code_point_order(spark, stored, first_key):
-    names = [f"m{number}" for number in range(500)] + ["Z", "é", "￿", "\U0001f327"]
+    names = [f"m{number}" for number in range(500)] + ["Z", "é", "\uffff", "\U0001f327"]
     random.Random(1).shuffle(names)
-    members, dimension = table(spark, "id string", [(name,) for name in names]), table(spark, "id string, sk bigint", stored)
+    members = table(spark, "id string", [(name,) for name in names])
+    dimension = table(spark, "id string, sk bigint", stored)
     new = assign_surrogate_keys(members, dimension, "id", "sk")
-    assert tuples_of(new) == [(name, key) for key, name in enumerate(sorted(set(names) - dict(stored).keys()), first_key)]
+    unknown = sorted(set(names) - dict(stored).keys())
+    assert tuples_of(new) == [(name, key) for key, name in enumerate(unknown, first_key)]
     assert assign_surrogate_keys(members, dimension.unionByName(new), "id", "sk").isEmpty()
 
 
@@ -98,11 +101,13 @@ def test_calendar_keys_only_its_own_days(spark):
 
 def test_exact_percentiles(spark):
     rng = random.Random(2)
-    groups = {"hot": [rng.choice([0.0, 1.0, rng.uniform(-50, 5000)]) for _ in range(400)], None: [3.0, 1.0], "one": [7.0]}
+    many = [rng.choice([0.0, 1.0, rng.uniform(-50, 5000)]) for _ in range(400)]
+    groups = {"hot": many, None: [3.0, 1.0], "one": [7.0]}
     rows = [(key, value) for key, values in groups.items() for value in values] + [("hot", None), ("empty", None)]
     found = exact_percentiles(table(spark, "k string, v double", rows), ["k"], "v", {"p50": 50, "p95": 95})
     assert {key: picks for key, *picks in tuples_of(found)} == {
-        key: [sorted(values)[-(-len(values) * percent // 100) - 1] for percent in (50, 95)] for key, values in groups.items()
+        key: [sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in (50, 95)]
+        for key, values in groups.items()
     }
 
 
@@ -118,7 +123,8 @@ def test_stretches_do_not_depend_on_chunks(spark, chunk_size):
             (key, number, run[0][2], len(run), run[0][1], run[-1][1], after)
             for number, (run, after) in enumerate(zip(runs, following), 1)
         ]
-    found = equal_stretches(table(spark, "k string, n int, v string", rows), ["k"], ["n"], ["v"], F.floor(F.col("n") / chunk_size))
+    chunk = F.floor(F.col("n") / chunk_size)
+    found = equal_stretches(table(spark, "k string, n int, v string", rows), ["k"], ["n"], ["v"], chunk)
     shown = found.selectExpr("k", "stretch_no", "v", "length", "first.n as a", "last.n as b", "following.n as c")
     assert tuples_of(shown) == expected
 
@@ -134,7 +140,8 @@ def test_asof_join(spark):
     right = [(key, at, number) for number, (key, at) in enumerate(_moments(rng, 60) + [(None, START), (1, None)])]
     expected = []
     for key, at in left:
-        near = [(then, n) for other, then, n in right if key and at and then and other == key and at - tolerance <= then <= at]
+        own = [(then, number) for other, then, number in right if key and then and other == key]
+        near = [(then, number) for then, number in own if at and at - tolerance <= then <= at]
         then, number = max(near, default=(None, None))
         age = (at - then) // timedelta(microseconds=1) if then else None
         expected.append({"k": key, "at": at, "then": then, "n": number, "age_micros": age})
@@ -190,7 +197,9 @@ def _awkward_positions() -> list[tuple[float, float]]:
     ]
 
 
-@pytest.mark.parametrize("positions", [_awkward_positions(), [(0.0, 0.0), (0.0, 180.0), (45.0, 9.0)], [(1.0, 1.0)], []], ids=len)
+@pytest.mark.parametrize(
+    "positions", [_awkward_positions(), [(0.0, 0.0), (0.0, 180.0), (45.0, 9.0)], [(1.0, 1.0)], []], ids=len
+)
 def test_nearest_neighbors(spark, positions):
     expected = []
     for key, position in enumerate(positions):

@@ -48,7 +48,8 @@ def test_files_are_ingested_once_although_a_batch_is_replayed(space, monkeypatch
 
 
 def test_a_replayed_upsert_batch_changes_nothing(space, monkeypatch):
-    job, batch = partial(loads.upsert_star, space), feed_table(space.spark, [feed_row(), feed_row(location_name="Birch")])
+    job = partial(loads.upsert_star, space)
+    batch = feed_table(space.spark, [feed_row(), feed_row(location_name="Birch")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StarLoad, "run", stopping_after(StarLoad.run))
         feed_batches(space, job, [batch])
@@ -73,7 +74,11 @@ def test_a_batch_stopped_before_publishing_is_still_published(space, monkeypatch
 def test_late_rows_never_set_the_current_conditions_back(space):
     view = views.CurrentConditions(space)
     newest = feed_row(row_id=1, execution_id="EXT_S1_20250309_002", temp_c="n/a")
-    losers = [feed_row(row_id=2), feed_row(row_id=3, last_updated="2025-03-09 02:15"), feed_row(row_id=4, last_updated="2099-01-01 00:00")]
+    losers = [
+        feed_row(row_id=2),
+        feed_row(row_id=3, last_updated="2025-03-09 02:15"),
+        feed_row(row_id=4, last_updated="2099-01-01 00:00"),
+    ]
     feed_batches(space, view.writer, (feed_table(space.spark, rows) for rows in ([newest], losers, [newest])))
     assert tuples_of(view.table.read(), "row_id", "temp_c") == [(1, None)]
 
@@ -89,7 +94,8 @@ def test_copies_are_dropped_after_a_restart_but_shifted_cells_are_not(space):
 def test_fetch_windows_include_their_start_and_span_batches(space):
     view, start = views.FetchHealth(space), datetime(2025, 3, 9, 2)
     batches = ([(start, 200), (start, 429)], [(start + timedelta(minutes=59), None), (start + timedelta(hours=1), 500)])
-    feed_batches(space, view.writer, (table(space.spark, "fetched_at timestamp_ntz, http_status int", rows) for rows in batches))
+    layout = "fetched_at timestamp_ntz, http_status int"
+    feed_batches(space, view.writer, (table(space.spark, layout, rows) for rows in batches))
     windows = tuples_of(view.table.read())
     assert [window[1] for window in windows] == [2, 2, 2, 3, 2, 2, 2, 1]
     assert windows[3] == (start, 3, 1, 1, 0, 1, 2 / 3)
@@ -97,14 +103,16 @@ def test_fetch_windows_include_their_start_and_span_batches(space):
 
 def test_episodes_do_not_depend_on_the_order_of_arrival(space):
     rng, readings, expected = random.Random(8), [], []
+    pauses = [timedelta(hours=2), timedelta(hours=30), timedelta(hours=30, seconds=1)]
     for location in (1, 2):
         at, episode = datetime(DAY.year, DAY.month, 1), []
-        for pause in [*rng.choices([timedelta(hours=2), timedelta(hours=30), timedelta(hours=30, seconds=1)], k=14), None]:
+        for pause in [*rng.choices(pauses, k=14), None]:
             episode.append((location, at, rng.choice([4, 6]), rng.choice([None, rng.uniform(50, 300)])))
             readings.append((location, at + timedelta(hours=1), rng.choice([3, None]), 999.0))
             if pause is None or pause > timedelta(hours=30):
                 _, times, indices, levels = zip(*episode)
-                expected.append((location, times[0], at, len(times), max(indices), max(filter(None, levels), default=None)))
+                peak = max(filter(None, levels), default=None)
+                expected.append((location, times[0], at, len(times), max(indices), peak))
                 readings, episode = readings + episode, []
             at += pause or timedelta()
     rng.shuffle(readings)
