@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
+ROWS_PER_PARTITION = 1 << 33
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -17,3 +20,8 @@ def evaluated_once(value: Column) -> Column:
     uses it, which would parse a document once per field. It pushes nothing through a generator.
     """
     return F.explode(F.array(value))
+
+
+def row_in_partition() -> Column:
+    """A row's place within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(ROWS_PER_PARTITION - 1)

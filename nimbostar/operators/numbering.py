@@ -6,14 +6,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbostar.functions import row_in_partition
 from nimbostar.operators.lookup import join_summary
 from nimbostar.operators.merge import missing_rows
 from nimbostar.session import in_parallel
 from nimbostar.sources.scratch import materialize
 
-# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
-_ROWS_PER_PARTITION = 1 << 33
-
 
 def assign_surrogate_keys(members: DataFrame, dimension: DataFrame, key: str, surrogate: str) -> DataFrame:
     """The members that the dimension lacks, numbered in key order after its highest surrogate key.
@@ -26,7 +24,7 @@ def assign_surrogate_keys(members: DataFrame, dimension: DataFrame, key: str, su
         missing_rows(dimension, members, [key])
         .repartitionByRange(key)
         .sortWithinPartitions(key)
-        .withColumns({"_range": F.spark_partition_id(), "_rank": F.monotonically_increasing_id() % _ROWS_PER_PARTITION})
+        .withColumns({"_range": F.spark_partition_id(), "_rank": row_in_partition()})
     )
 
     def store_ranges() -> tuple[DataFrame, dict[int, int]]:

@@ -100,15 +100,15 @@ class StarLoad:
     def prepare_facts(self, part: str, staged: DataFrame) -> Merge:
         """Compute the merge of staged readings. Those that the calendar drops are reported to quarantine."""
         space, star, calendar = self.space, self.space.star, self.space.calendar
-        facts = getattr(star, part)
-        staged_days = facts.count_by_day(staged)
-        days = [day for day in staged_days if day in calendar]
+        facts, dated = getattr(star, part), calendar.holds("observation_time")
         keyed = keyed_facts(staged, star.locations.read(), star.conditions.read(), calendar, space.now())
-        steps = [partial(facts.prepare_merge, keyed, getattr(self.rules, part), days)]
-        if len(days) < len(staged_days):
-            dropped = staged.where(~calendar.holds("observation_time")).drop("recency")
-            steps.append(partial(save, dropped, space.quarantine(f"{part}_outside_calendar", self.load_id)))
-        return in_parallel(space.spark, *steps)[0]
+        report = space.quarantine(f"{part}_outside_calendar", self.load_id)
+        merge, _ = in_parallel(
+            space.spark,
+            lambda: facts.prepare_merge(keyed, getattr(self.rules, part), facts.count_by_day(staged.where(dated))),
+            lambda: save(staged.where(~dated).drop("recency"), report),
+        )
+        return merge
 
 
 def transform(

@@ -69,7 +69,7 @@ def replace_fact_days(
     snapshot = Snapshot(spark, folder)
     facts, star = snapshot.workspace("dw_fact_weather_daily").warehouse.weather, snapshot.table("fact_weather_daily")
     facts.replace_days(star, [reloaded])
-    facts.replace_days(star.limit(0), [withdrawn])
+    facts.replace_days(facts.empty(), [withdrawn])
     return facts.read()
 
 

@@ -73,7 +73,7 @@ def stream_hourly_region_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly weather figures per region after streaming the raw feed."""
     snapshot = Snapshot(spark, folder)
     view = views.HourlyRegionWeather(snapshot.workspace(), snapshot.scan("dim_location"))
-    return _replayed(view, snapshot.table("raw_feed"), F.col("row_id"))
+    return _replayed(view, snapshot.table("raw_feed"), F.col("row_id")).drop("temp_rows", "last_batch")
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""The location catalog: one XML file per site, ``<site>.xml``, with a ``<location>`` per entry."""
+"""The location catalog: one XML file per site, ``<site>.xml``, with a ``<location>`` per entry.
+
+One task reads each file, so a very long list should be continued in ``<site>@1.xml``, ``<site>@2.xml`` and so on.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbostar.functions import ROWS_PER_PARTITION, row_in_partition
 from nimbostar.functions.cells import trimmed
 from nimbostar.schema import ddl
 from nimbostar.sources.files import batched_listing, decode_path, exists, write_files
@@ -13,6 +17,8 @@ FIELDS = {"name": "location_name", "apiName": "api_name", "code": "location_code
 # Declared as arrays because a child may be repeated; the first one counts.
 _ENTRY = ddl(FIELDS, "array<string>")
 
+_ENTRY_IDS_PER_FILE = 100_000
+
 
 def _fields(prefix: str = "") -> list[Column]:
     return [
@@ -36,8 +42,10 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     if exists(spark, pattern):
         with batched_listing(spark):
             entries = spark.read.load(pattern, "xml", _ENTRY, rowTag="location", mode="FAILFAST")
-        site = F.url_decode(F.regexp_replace(decode_path("_metadata.file_name"), r"\.xml\z", ""))
-        catalog = entries.select(site.alias("site"), F.monotonically_increasing_id().alias("entry_id"), *_fields())
+        name = F.split(F.regexp_replace(decode_path("_metadata.file_name"), r"\.xml\z", ""), "@")
+        part = F.coalesce(F.get(name, 1), F.lit("0")).cast("decimal(19,0)")
+        entry_id = part * ROWS_PER_PARTITION + row_in_partition()
+        catalog = entries.select(F.url_decode(name[0]).alias("site"), entry_id.alias("entry_id"), *_fields())
         if not catalog.isEmpty():
             return catalog
     raise ValueError(f"the catalog in {folder} lists no locations")
@@ -45,9 +53,7 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_catalog(entries: DataFrame, folder: str) -> int:
     """Write a table of ``site``, ``entry_id`` and ``entry_xml`` as catalog files, and count them."""
-    path = F.concat(F.url_encode("site"), F.lit(".xml")).alias("path")
-    tags = F.stack(*map(F.lit, (2, 0, "<locations>", 2, "</locations>"))).alias("part", "text")
-    frame = entries.select(path).distinct().select("path", tags)
-    body = entries.select(path, F.lit(1).alias("part"), "entry_id", F.col("entry_xml").alias("text"))
-    lines = body.unionByName(frame, allowMissingColumns=True)
-    return write_files(lines.withColumn("position", F.struct("part", "entry_id")), folder)
+    part = F.nullif(F.expr(f"entry_id div {_ENTRY_IDS_PER_FILE}"), F.lit(0))
+    path = F.concat(F.concat_ws("@", F.url_encode("site"), part), F.lit(".xml"))
+    lines = entries.select(path, "entry_id", "entry_xml").toDF("path", "position", "text")
+    return write_files(lines, folder, opening="<locations>\n", closing="</locations>\n")

@@ -29,9 +29,13 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ICON_ALIAS = "icon"
 
 
+def _name_pattern(day: date | None) -> str:
+    return f"feed_{day:%Y%m%d}.csv" if day else f"feed_{'[0-9]' * 8}.csv"
+
+
 def feed_pattern(inbox: str, day: date | None = None) -> str:
     """The glob for all sites' files of one day, or of all days."""
-    return f"{inbox}/*/feed_{day:%Y%m%d}.csv" if day else f"{inbox}/*/feed_*.csv"
+    return f"{inbox}/*/{_name_pattern(day)}"
 
 
 def feed_file(site: ColumnOrName, day: date) -> Column:
@@ -62,7 +66,7 @@ def _scanned_path() -> Column:
 
 def _scan_options(day: date | None) -> dict[str, str]:
     """List the inbox as a tree, which Spark does in parallel; it would expand a glob on one thread."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": feed_pattern("", day).rpartition("/")[2]}
+    return {"recursiveFileLookup": "true", "pathGlobFilter": _name_pattern(day)}
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -98,9 +102,7 @@ def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, inbox: str) -> int:
     """Write a table of lines as feed files, and count them."""
-    named = lines.select(
-        within_inbox("file_path").alias("path"), F.col("line_no").alias("position"), F.col("line_text").alias("text")
-    )
+    named = lines.select(within_inbox("file_path"), "line_no", "line_text").toDF("path", "position", "text")
     return write_files(named, inbox)
 
 
@@ -144,11 +146,8 @@ def feed_rows(lines: DataFrame) -> DataFrame:
 
 def write_daily_feeds(rows: DataFrame, inbox: str, day: date, order: str) -> int:
     """Replace the day's file of every ``site`` in ``rows``, and count the files."""
-    path = feed_file("site", day).alias("path")
-    body = rows.select(path, F.col(order).alias("position"), csv_line(*FEED_COLUMNS).alias("text"))
-    headers = rows.select(path).distinct().withColumn("text", F.lit(",".join(FEED_HEADER)))
-    # A header has no position, and null sorts first.
-    return write_files(body.unionByName(headers, allowMissingColumns=True), inbox)
+    lines = rows.select(feed_file("site", day), order, csv_line(*FEED_COLUMNS)).toDF("path", "position", "text")
+    return write_files(lines, inbox, opening=",".join(FEED_HEADER) + "\n")
 
 
 def read_daily_feeds(spark: SparkSession, inbox: str, day: date) -> DataFrame:

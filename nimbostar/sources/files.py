@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nimbostar.functions import ColumnOrName
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LINES_PER_BLOCK = 1024
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -91,31 +92,41 @@ def decode_path(path: ColumnOrName) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def write_files(lines: DataFrame, folder: str) -> int:
+def write_files(lines: DataFrame, folder: str, opening: str = "", closing: str = "") -> int:
     """Write rows of ``path``, ``position`` and ``text`` as UTF-8 files below ``folder``; count the files.
 
-    A file's lines are streamed in order of position, never held in memory. It appears under its name
-    only when complete and replaces a namesake, so a retried task does no harm.
+    Positions are whole numbers, unique within a file. All tasks share in sorting and joining the lines into
+    blocks, however long a file is; the task that owns the file only copies those blocks to it. A file appears
+    under its name when it is complete and replaces a namesake, so a retried task does no harm.
     """
     uri = _arrow_uri(lines.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"]))
         written = 0
-        for path, file_lines in groupby(rows, key=itemgetter(0)):
+        for path, file_blocks in groupby(rows, key=itemgetter(0)):
             target = _below(root, path)
             hidden = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.part")
             file_system.create_dir(posixpath.dirname(target))
             with file_system.open_output_stream(hidden, compression=None, buffer_size=1 << 16) as stream:
-                for _, text in file_lines:
-                    stream.write(text.encode() + b"\n")
+                stream.write(opening.encode())
+                for _, text in file_blocks:
+                    stream.write(text.as_buffer())
+                    stream.write(b"\n")
+                stream.write(closing.encode())
             file_system.move(hidden, target)
             written += 1
         yield pa.record_batch({"files": [written]})
 
-    ordered = lines.repartition("path").sortWithinPartitions("path", "position").select("path", "text")
-    return _total_files(ordered.mapInArrow(write, "files bigint"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    blocks = (
+        lines.groupBy("path", F.floor(F.col("position") / _LINES_PER_BLOCK).alias("block"))
+        .agg(F.array_join(in_order, "\n").alias("text"))
+        .repartition("path")
+        .sortWithinPartitions("path", "block")
+    )
+    return _total_files(blocks.mapInArrow(write, "files bigint"))
 
 
 def move_files(paths: DataFrame, source: str, target: str) -> int:

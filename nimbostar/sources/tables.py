@@ -49,6 +49,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.layout)
 
+    def empty(self) -> DataFrame:
+        """No rows, in this table's layout."""
+        return self.spark.sql(f"select inline(cast(null as array<struct<{self.layout}>>)) where false")
+
     def read(self) -> DataFrame:
         return self._scan(self.path)
 
@@ -61,6 +65,14 @@ class Table:
         names = names_matching(self.spark, f"{self.path}/{_DAY}=[0-9]*")
         return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
 
+    def falls_on(self, days: Days) -> Column:
+        """Whether a row belongs to one of the given days of this table."""
+        listed = ", ".join(f"date'{day}'" for day in days if day)
+        tests = [f"({self.day}) in ({listed})"] if listed else []
+        if None in days:
+            tests.append(f"({self.day}) is null")
+        return F.expr(" or ".join(tests) or "false")
+
     def count_by_day(self, rows: DataFrame) -> dict[date | None, int]:
         """How many of ``rows`` belong to each day of this table."""
         return dict(rows.groupBy(F.expr(self.day)).count().collect())
@@ -75,7 +87,7 @@ class Table:
 
     def create(self) -> None:
         """Store the table's layout without adding rows, so that others can discover it."""
-        self.append(self._empty())
+        self.append(self.empty())
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -161,19 +173,9 @@ class Table:
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{_DAY}={_folder_value(day)}"
 
-    def falls_on(self, days: Days) -> Column:
-        listed = ", ".join(f"date'{day}'" for day in days if day)
-        tests = [f"({self.day}) in ({listed})"] if listed else []
-        if None in days:
-            tests.append(f"({self.day}) is null")
-        return F.expr(" or ".join(tests) or "false")
-
-    def _empty(self) -> DataFrame:
-        return self.spark.sql(f"select inline(cast(null as array<struct<{self.layout}>>)) limit 0")
-
     def _scan(self, pattern: str) -> DataFrame:
         if not exists(self.spark, pattern):
-            return self._empty()
+            return self.empty()
         with batched_listing(self.spark):
             rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
         return rows.drop(*(set(rows.columns) - set(self.schema.names)))
@@ -193,7 +195,7 @@ class Table:
         # A dynamic overwrite leaves a day without rows as it is.
         for day in emptied:
             if exists(self.spark, self._folder(day)):
-                self._empty().write.mode("overwrite").parquet(self._folder(day))
+                self.empty().write.mode("overwrite").parquet(self._folder(day))
 
 
 @dataclass(frozen=True)

@@ -46,9 +46,6 @@ class View(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job over an input stream, ready to start."""
 
-    def _upserting(self, updates: DataFrame, keys: list[str]) -> DataStreamWriter:
-        return for_each_batch(updates, self.checkpoint, lambda batch, _: _overwrite_keys(self.table, batch, keys))
-
 
 def _overwrite_keys(table: Table, batch: DataFrame, keys: list[str]) -> Days:
     """Put a batch's rows in place of the stored rows with the same keys; return the days that it touches."""
@@ -100,8 +97,8 @@ class CurrentConditions(View):
 class FirstDeliveries(View):
     """Every distinct feed row once, however late its copies come.
 
-    That rules out a watermark, so the state keeps a 32-byte digest per row for good. On a cluster, use the
-    RocksDB state store, which holds it on disk.
+    That rules out a watermark, so the state keeps a 32-byte digest per row for good. The RocksDB state
+    store, which ``build_session`` selects, holds it on disk.
     """
 
     name = "first_deliveries"
@@ -115,31 +112,60 @@ class FirstDeliveries(View):
 
 @dataclass(frozen=True)
 class HourlyRegionWeather(View):
-    """Weather figures per region and hour. No row is too late; the state is one row per region and hour."""
+    """Weather figures per region and hour. No row is too late.
+
+    A stateful query would have to join every row to its location first, with no way to split a busy one.
+    So each batch is summed per location before that join and then added to the stored figures, which
+    remember the last batch that they hold.
+    """
 
     name = "hourly_region_weather"
     layout = (
         "region string, hour_start timestamp_ntz, feed_rows bigint, min_temp_c double, max_temp_c double, "
-        "mean_temp_c double, wet_rows bigint"
+        "mean_temp_c double, wet_rows bigint, temp_rows bigint, last_batch bigint"
     )
     day = "to_date(hour_start)"
 
     locations: DataFrame
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hours = (
-            lookup_optional(_timed_readings(self.space, stream).drop("region"), self.locations, "location_id", "region")
-            .withColumn("temp_c", guarded_decimal("temp_c"))
-            .groupBy("region", hour_start("observation_time").alias("hour_start"))
-            .agg(
-                F.count("*").alias("feed_rows"),
-                F.min("temp_c").alias("min_temp_c"),
-                F.max("temp_c").alias("max_temp_c"),
-                F.avg("temp_c").alias("mean_temp_c"),
-                F.count_if(guarded_decimal("precip_mm") > 0).alias("wet_rows"),
-            )
+        readings = _timed_readings(self.space, stream).select(
+            "location_id",
+            hour_start("observation_time").alias("hour_start"),
+            guarded_decimal("temp_c").alias("temp_c"),
+            (guarded_decimal("precip_mm") > 0).alias("is_wet"),
+        )
+        return for_each_batch(readings, self.checkpoint, self._add)
+
+    def _add(self, readings: DataFrame, batch_id: int) -> None:
+        table = self.table
+        per_location = readings.groupBy("location_id", "hour_start").agg(
+            F.count("*").alias("feed_rows"),
+            F.min("temp_c").alias("min_temp_c"),
+            F.max("temp_c").alias("max_temp_c"),
+            F.avg("temp_c").alias("mean_temp_c"),
+            F.count_if("is_wet").alias("wet_rows"),
+            F.count("temp_c").alias("temp_rows"),
+            F.lit(batch_id).alias("last_batch"),
+        )
+        placed = lookup_optional(per_location, self.locations, "location_id", "region")
+        fresh = materialize(self._total(placed), "batch")
+        table.recover()
+        stored = table.read_days(table.count_by_day(fresh))
+        if stored.where(F.col("last_batch") >= batch_id).isEmpty():
+            table.rewrite(self._total(stored.unionByName(fresh)))
+
+    @staticmethod
+    def _total(figures: DataFrame) -> DataFrame:
+        return figures.groupBy("region", "hour_start").agg(
+            F.sum("feed_rows").alias("feed_rows"),
+            F.min("min_temp_c").alias("min_temp_c"),
+            F.max("max_temp_c").alias("max_temp_c"),
+            F.try_divide(F.sum(F.col("mean_temp_c") * F.col("temp_rows")), F.sum("temp_rows")).alias("mean_temp_c"),
+            F.sum("wet_rows").alias("wet_rows"),
+            F.sum("temp_rows").alias("temp_rows"),
+            F.max("last_batch").alias("last_batch"),
         )
-        return self._upserting(hours, ["region", "hour_start"])
 
 
 @dataclass(frozen=True)
@@ -180,7 +206,10 @@ class FetchHealth(View):
                 "failure_share": unanswered / F.col("requests"),
             }
         )
-        return self._upserting(windows.drop("window"), ["window_start"])
+        return for_each_batch(windows.drop("window"), self.checkpoint, self._store)
+
+    def _store(self, windows: DataFrame, _: int) -> None:
+        _overwrite_keys(self.table, windows, ["window_start"])
 
 
 @dataclass(frozen=True)

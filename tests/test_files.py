@@ -13,7 +13,7 @@ from nimbostar.plans.export import export_weather, read_export
 from nimbostar.queries.publishing import session_database
 from nimbostar.queries.snapshot import LAYOUTS
 from nimbostar.sources import catalog, feed
-from nimbostar.sources.files import move_files, write_files
+from nimbostar.sources.files import batched_listing, move_files, write_files
 from tests.samples import DAY, feed_row, write_text
 from tests.support import final_plan, rows_of, table, tuples_of
 
@@ -64,6 +64,19 @@ def test_written_feeds_come_back_exactly(space):
     assert back == [{"site": "S1"} | feed_row(location_name=text, region=None) for text in AWKWARD_TEXTS]
 
 
+def test_a_long_file_is_assembled_in_order(spark, tmp_path):
+    lines = spark.range(-3000, 3000).selectExpr("'long.txt' as path", "id as position", "string(id) as text")
+    assert write_files(lines.repartition(7), str(tmp_path), opening="first\n", closing="last") == 1
+    assert (tmp_path / "long.txt").read_text().split("\n") == ["first", *map(str, range(-3000, 3000)), "last"]
+
+
+def test_listing_leaves_the_session_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    with batched_listing(spark):
+        assert spark.conf.getAll != before
+    assert spark.conf.getAll == before
+
+
 def test_a_path_from_the_data_cannot_leave_its_folder(spark, tmp_path):
     lines = table(spark, "path string, position int, text string", [("../outside.csv", 1, "x")])
     with pytest.raises(PySparkException, match="not a plain relative path"):
@@ -86,8 +99,9 @@ def test_catalog_fields_are_decoded_trimmed_and_never_null(space):
         "<name>sp<!-- c -->lit</name><region>\xa0null</region>": ("split", "", "", "\xa0null"),
         "": ("", "", "", ""),
     }
-    site = "S/1 +é"
-    rows = [(number, site, f"<location>{children}</location>") for number, children in enumerate(entries)]
+    site = "S/1 +é@"
+    ids_in_several_files = [-(2**62), 1, 2, 900_000, 2**62]
+    rows = [(key, site, f"<location>{children}</location>") for key, children in zip(ids_in_several_files, entries)]
     stored = table(space.spark, LAYOUTS["location_catalog"], rows[::-1])
     catalog.write_catalog(stored, space.folders.catalog)
     for parsed in (catalog.parse_entries(stored), catalog.read_catalog(space.spark, space.folders.catalog)):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from nimbostar.plans.transform import StarLoad
+from nimbostar.sources.tables import Table
 from nimbostar.streaming import drain, loads, views
 from nimbostar.workspace import Workspace
 from tests.samples import DAY, deliver, feed_row, feed_table
@@ -91,6 +92,20 @@ def test_copies_are_dropped_after_a_restart_but_shifted_cells_are_not(space):
     assert tuples_of(view.table.read(), "region", "country") == [(None, "a"), ("a", None)]
 
 
+def test_a_replayed_batch_is_not_added_to_the_hourly_figures_twice(space, monkeypatch):
+    locations = table(space.spark, "location_id string, region string", [("Alder", "East")])
+    view = views.HourlyRegionWeather(space, locations)
+    first = [feed_row(temp_c="1.0"), feed_row(temp_c="2.0", precip_mm="0"), feed_row(location_name="?", temp_c="n/a")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "rewrite", stopping_after(Table.rewrite))
+        feed_batches(space, view.writer, [feed_table(space.spark, first)])
+    feed_batches(space, view.writer, [feed_table(space.spark, [feed_row(temp_c="6.0")])])
+    assert tuples_of(view.table.read(), "region", "hour_start", "feed_rows", "mean_temp_c", "wet_rows") == [
+        (None, datetime(2025, 3, 9, 2), 1, None, 1),
+        ("East", datetime(2025, 3, 9, 2), 3, 3.0, 2),
+    ]
+
+
 def test_fetch_windows_include_their_start_and_span_batches(space):
     view, start = views.FetchHealth(space), datetime(2025, 3, 9, 2)
     batches = ([(start, 200), (start, 429)], [(start + timedelta(minutes=59), None), (start + timedelta(hours=1), 500)])
