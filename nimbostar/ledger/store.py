@@ -27,13 +27,11 @@ from nimbostar.sources.tables import Table
 # The site of a run that covers all sites together.
 ALL_SITES = "ALL"
 
-_ROW_COUNTS = "struct<table_name: string, inserted: bigint, updated: bigint>"
-
 # run_date is the day that a run works on; in a backfill that is not the day on which it starts.
 _LOG = (
     "execution_id string, config_id bigint, status string, start_time timestamp_ntz, end_time timestamp_ntz, "
     "records_inserted bigint, records_failed bigint, error_message string, run_date date, "
-    f"row_counts array<{_ROW_COUNTS}>, revision int"
+    "row_counts array<struct<table_name: string, inserted: bigint, updated: bigint>>, revision int"
 )
 
 
@@ -117,7 +115,7 @@ class Ledger:
         try:
             yield
         except Exception as error:
-            self.close(runs.select("execution_id").withColumns(_literals(_failure(error))))
+            self._fail(runs, error)
             raise
 
     def expire(self, patience: timedelta) -> DataFrame:
@@ -127,12 +125,11 @@ class Ledger:
         """
         overdue = (F.col("status") == RUNNING) & (F.col("start_time") < clock_time(self.clock() - patience))
         abandoned = materialize(self.runs().where(overdue).select("execution_id"), "abandoned")
-        self.close(abandoned.withColumns(_literals(_failure("abandoned"))))
+        self._fail(abandoned, "abandoned")
         return abandoned
 
     def compact(self) -> None:
         """Rewrite the log with one row per run, which also merges its small files."""
-        self.log.recover()
         self.log.rewrite(self.runs())
 
     def run_once(
@@ -151,7 +148,7 @@ class Ledger:
         if config_id is None:
             config_id, last_number = (highest_id or 0) + 1, 0
             config = {"config_name": name, "site": ALL_SITES, "process_type": stage.process_type, "is_active": True}
-            self._append_row(self.configs, config | {"config_id": config_id})
+            self.configs.append_row(config | {"config_id": config_id})
         else:
             attempts = self.runs().where(F.col("config_id") == config_id)
             number = run_number("execution_id")
@@ -161,25 +158,22 @@ class Ledger:
 
         execution_id = f"{name}_{(last_number or 0) + 1:03d}"
         run = {"execution_id": execution_id, "config_id": config_id, "run_date": run_date, "start_time": self.clock()}
-        self._append_row(self.log, run | {"status": RUNNING, "revision": 0})
+        self.log.append_row(run | {"status": RUNNING, "revision": 0})
         try:
             outcome = work(execution_id)
         except Exception as error:
-            self._append_row(self.log, run | _failure(error) | {"end_time": self.clock(), "revision": 1})
+            self.log.append_row(run | _failure(error) | {"end_time": self.clock(), "revision": 1})
             raise
-        self._append_row(self.log, run | _success(outcome) | {"end_time": self.clock(), "revision": 1})
+        self.log.append_row(run | _success(outcome) | {"end_time": self.clock(), "revision": 1})
         return outcome
 
     def _append_started(self, runs: DataFrame, run_date: date | Column) -> None:
         started = runs.withColumns({"run_date": F.lit(run_date), "revision": F.lit(0)})
         self.log.append(started.select("execution_id", "config_id", "status", "start_time", "run_date", "revision"))
 
-    def _append_row(self, table: Table, values: dict) -> None:
-        table.append(self.spark.range(1, numPartitions=1).withColumns(_literals(values)).drop("id"))
-
-
-def _literals(values: dict) -> dict[str, Column]:
-    return {name: clock_time(value) if isinstance(value, datetime) else F.lit(value) for name, value in values.items()}
+    def _fail(self, runs: DataFrame, cause: Exception | str) -> None:
+        outcome = {name: F.lit(value) for name, value in _failure(cause).items()}
+        self.close(runs.select("execution_id").withColumns(outcome))
 
 
 def _failure(cause: Exception | str) -> dict:
@@ -188,10 +182,9 @@ def _failure(cause: Exception | str) -> dict:
 
 
 def _success(outcome: Outcome) -> dict:
-    counts = [F.struct(*map(F.lit, table)).cast(_ROW_COUNTS) for table in outcome.tables]
     return {
         "status": SUCCESS,
         "records_inserted": outcome.written,
         "records_failed": outcome.rejected,
-        "row_counts": F.array(*counts),
+        "row_counts": [table._asdict() for table in outcome.tables],
     }

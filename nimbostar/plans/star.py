@@ -14,7 +14,6 @@ from nimbostar.operators.merge import MergeRule
 from nimbostar.operators.numbering import assign_surrogate_keys
 from nimbostar.plans.raw import sound_cells
 from nimbostar.schema import AIR_READINGS, FACT_KEY, SURROGATE_KEYS, WEATHER_READINGS
-from nimbostar.sources.tables import Merge, Table
 
 _STAGING_ONLY = ("observation_id", "aq_id", "location_id", "condition_id", "last_updated", "hash_key", "record_status")
 
@@ -49,18 +48,24 @@ class StarRules:
     )
 
 
-def merge_dimension(dimension: Table, staged: DataFrame, rule: MergeRule, now: datetime) -> Merge:
-    """Upsert staged members in place. New ones get the next surrogate keys; stored keys never change."""
-    (key,) = rule.keys
+def member_keys(members: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The natural and surrogate key of all stored and all new members, and which each ``is_new``.
+
+    Stored keys never change. New members get the next ones in the order of their names.
+    """
     surrogate = SURROGATE_KEYS[key]
-    dimension.recover()
-    new_keys = assign_surrogate_keys(staged.select(key), dimension.read(), key, surrogate)
-    members = lookup_optional(staged, new_keys, key, surrogate).withColumn("updated_at", clock_time(now))
-    return dimension.merge(members, rule)
+    new = assign_surrogate_keys(members.select(key), dimension, key, surrogate).withColumn("is_new", F.lit(True))
+    return dimension.select(key, surrogate, F.lit(False).alias("is_new")).unionByName(new)
+
+
+def keyed_members(staged: DataFrame, keys: DataFrame, now: datetime) -> DataFrame:
+    """Staged members as dimension rows, given their ``member_keys``."""
+    key, surrogate, _ = keys.columns
+    return lookup_optional(staged, keys, key, surrogate).withColumn("updated_at", clock_time(now))
 
 
 def keyed_facts(
-    staged: DataFrame, locations: DataFrame, conditions: DataFrame, calendar: Calendar, now: datetime
+    staged: DataFrame, calendar: Calendar, now: datetime, locations: DataFrame, conditions: DataFrame | None = None
 ) -> DataFrame:
     """Staged readings with their surrogate keys: the newest one per location and time.
 
@@ -77,8 +82,7 @@ def keyed_facts(
 def location_keys(feed: DataFrame, locations: DataFrame) -> DataFrame:
     """The surrogate key of every stored location and of every new name among the feed's sound rows."""
     names = sound_cells(feed).select(F.col("location_name").alias("location_id")).distinct()
-    new = assign_surrogate_keys(names, locations, "location_id", "location_sk").withColumn("is_new", F.lit(True))
-    return locations.select("location_id", "location_sk", F.lit(False).alias("is_new")).unionByName(new)
+    return member_keys(names, locations, "location_id")
 
 
 def resolve_keys(feed: DataFrame, locations: DataFrame, conditions: DataFrame, calendar: Calendar) -> DataFrame:

@@ -1,9 +1,11 @@
 """Transform: from the raw tables through staging into the star.
 
-Dimensions are written before the facts that point at them. Every step gives the same tables when it is
-repeated, so a stopped load is completed by starting it again.
+All merges are computed before the first is applied, and dimensions are written before the facts that point
+at them. Every step gives the same tables when it is repeated, so a stopped load is completed by starting it
+again.
 """
 
+import dataclasses
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,10 +18,10 @@ from nimbostar.ledger.store import Outcome, RowCounts
 from nimbostar.plans import staging
 from nimbostar.plans.land import landed
 from nimbostar.plans.raw import RawTables
-from nimbostar.plans.star import StarRules, keyed_facts, merge_dimension
+from nimbostar.plans.star import StarRules, keyed_facts, keyed_members, member_keys
 from nimbostar.session import in_parallel, map_in_parallel
 from nimbostar.sources.scratch import save, scratch_scope
-from nimbostar.sources.tables import Merge
+from nimbostar.sources.tables import Days, Merge
 from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
 
 UNSOUND_ROWS = "unsound_rows"
@@ -54,30 +56,46 @@ class StarLoad:
     rules: StarRules = StarRules()
 
     def run(self, parts: Sequence[str] = DIMENSIONS + FACTS, before_facts: BeforeFacts | None = None) -> LoadOutcome:
-        """Quarantine the unsound rows, replace the staging tables, then merge dimensions and facts."""
-        spark = self.space.spark
-        merges: dict[str, Merge] = {}
-
-        def begin(part: str) -> DataFrame:
-            rows = self.stage(part)
+        """Quarantine the unsound rows and merge the sound ones."""
+        outcome, unsound = in_parallel(self.space.spark, partial(self.merge, parts, before_facts), self.quarantine)
+        return dataclasses.replace(outcome, rejected=unsound)
+
+    def merge(self, parts: Sequence[str], before_facts: BeforeFacts | None = None) -> LoadOutcome:
+        """Replace the parts' staging tables and merge them. A fact's dimensions must be among the parts."""
+        spark, star = self.space.spark, self.space.star
+        star.recover()
+        keys: dict[str, DataFrame] = {}
+        days: dict[str, Days] = {}
+
+        def stage_and_inspect(part: str) -> DataFrame:
+            rows, table = self.stage(part), getattr(star, part)
             if part in DIMENSIONS:
-                merges[part] = self.merge_members(part, rows)
+                keys[part] = member_keys(rows, table.read(), *getattr(self.rules, part).keys)
+            else:
+                days[part] = table.count_by_day(rows.where(self.space.calendar.holds("observation_time")))
             return rows
 
-        staged, unsound = in_parallel(spark, partial(map_in_parallel, spark, begin, parts), self.quarantine)
-        fact_parts = [part for part in parts if part in FACTS]
-        facts, counts = in_parallel(
+        def prepare(part: str) -> Merge:
+            if part in DIMENSIONS:
+                source = keyed_members(staged[part], keys[part], self.space.now())
+            else:
+                source = keyed_facts(staged[part], self.space.calendar, self.space.now(), **keys)
+            return getattr(star, part).prepare_merge(source, getattr(self.rules, part), days.get(part))
+
+        staged = map_in_parallel(spark, stage_and_inspect, parts)
+        merges, *counts = in_parallel(
             spark,
-            lambda: map_in_parallel(spark, lambda part: self.prepare_facts(part, staged[part]), fact_parts),
-            lambda: [RowCounts(STAGING_TABLES[part], rows.count()) for part, rows in staged.items()],
+            partial(map_in_parallel, spark, prepare, parts),
+            *(partial(self._account_for, part, staged[part]) for part in parts),
         )
+        facts = {part: merge for part, merge in merges.items() if part in FACTS}
+        in_parallel(spark, *(merge.apply for part, merge in merges.items() if part in DIMENSIONS))
         if before_facts:
             before_facts(facts)
         in_parallel(spark, *(merge.apply for merge in facts.values()))
 
-        merges |= facts
-        counts += [RowCounts(merges[part].table.name, merges[part].inserted, merges[part].updated) for part in parts]
-        return LoadOutcome(counts, unsound, merges)
+        counts += [RowCounts(merge.table.name, merge.inserted, merge.updated) for merge in merges.values()]
+        return LoadOutcome(counts, rejected=0, merges=merges)
 
     def quarantine(self) -> int:
         """Set the unsound rows aside with their reasons, and count them."""
@@ -94,21 +112,12 @@ class StarLoad:
         }
         return save(conform[part](), f"{self.space.folders.staging}/{STAGING_TABLES[part]}")
 
-    def merge_members(self, part: str, staged: DataFrame) -> Merge:
-        return merge_dimension(getattr(self.space.star, part), staged, getattr(self.rules, part), self.space.now())
-
-    def prepare_facts(self, part: str, staged: DataFrame) -> Merge:
-        """Compute the merge of staged readings. Those that the calendar drops are reported to quarantine."""
-        space, star, calendar = self.space, self.space.star, self.space.calendar
-        facts, dated = getattr(star, part), calendar.holds("observation_time")
-        keyed = keyed_facts(staged, star.locations.read(), star.conditions.read(), calendar, space.now())
-        report = space.quarantine(f"{part}_outside_calendar", self.load_id)
-        merge, _ = in_parallel(
-            space.spark,
-            lambda: facts.prepare_merge(keyed, getattr(self.rules, part), facts.count_by_day(staged.where(dated))),
-            lambda: save(staged.where(~dated).drop("recency"), report),
-        )
-        return merge
+    def _account_for(self, part: str, staged: DataFrame) -> RowCounts:
+        """Count a staging table, and report the readings in it that the calendar drops."""
+        if part in FACTS:
+            dropped = staged.where(~self.space.calendar.holds("observation_time")).drop("recency")
+            save(dropped, self.space.quarantine(f"{part}_outside_calendar", self.load_id))
+        return RowCounts(STAGING_TABLES[part], staged.count())
 
 
 def transform(

@@ -13,7 +13,7 @@ from nimbostar import schema
 from nimbostar.session import map_in_parallel
 from nimbostar.sources.catalog import parse_entries, write_catalog
 from nimbostar.sources.feed import write_lines
-from nimbostar.sources.files import exists, hadoop_path, row_groups
+from nimbostar.sources.files import names_matching, rename, row_groups
 from nimbostar.sources.scratch import new_scratch
 from nimbostar.sources.transport import RecordedTransport
 from nimbostar.streaming import drain
@@ -120,12 +120,6 @@ def replay_as_stream(
     number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
     waiting, arrived = f"{space.folders.streams}/waiting", f"{space.folders.streams}/arrived"
     rows.withColumn("batch", number).write.partitionBy("batch").parquet(waiting)
-
-    file_system, arrived_folder = hadoop_path(space.spark, arrived)
-    file_system.mkdirs(arrived_folder)
-    for batch in (f"{waiting}/batch={index}" for index in range(batches)):
-        if exists(space.spark, batch):
-            if not file_system.rename(hadoop_path(space.spark, batch)[1], arrived_folder):
-                raise OSError(f"cannot deliver {batch}")
-            stream = space.spark.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)
-            drain(space.spark, job(stream))
+    for batch in sorted(names_matching(space.spark, f"{waiting}/batch=*"), key=lambda name: (len(name), name)):
+        rename(space.spark, f"{waiting}/{batch}", f"{arrived}/{batch}")
+        drain(space.spark, job(space.spark.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)))

@@ -134,24 +134,24 @@ def lookup_star_keys(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_dim_location(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The location dimension after merging the feed into it, with what happened to each member."""
     load = _load(spark, folder, "dim_location", load_time=load_time)
-    return load.merge_members("locations", load.stage("locations")).whole_table()
+    return load.merge(["locations"]).merges["locations"].whole_table()
 
 
 def upsert_dim_condition(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The condition dimension after merging the feed into it, with what happened to each member."""
     load = _load(spark, folder, "dim_weather_condition", load_time=load_time)
-    return load.merge_members("conditions", load.stage("conditions")).whole_table()
+    return load.merge(["conditions"]).merges["conditions"].whole_table()
 
 
 def upsert_fact_weather(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """All weather facts after merging the feed into them, under their natural keys."""
     load = _load(spark, folder, "dim_location", "dim_weather_condition", "fact_weather_daily", load_time=load_time)
-    merge = load.run(("locations", "conditions", "weather")).merges["weather"]
+    merge = load.merge(["locations", "conditions", "weather"]).merges["weather"]
     return load.space.star.with_natural_keys(merge.whole_table())
 
 
 def upsert_fact_air_quality(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """All air facts after merging the feed into them, under their natural keys."""
     load = _load(spark, folder, "dim_location", "fact_air_quality_daily", load_time=load_time)
-    merge = load.run(("locations", "air")).merges["air"]
+    merge = load.merge(["locations", "air"]).merges["air"]
     return load.space.star.with_natural_keys(merge.whole_table())

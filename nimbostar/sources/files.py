@@ -78,15 +78,24 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Create or overwrite a small file."""
     file_system, located = hadoop_path(spark, path)
     stream = file_system.create(located, True)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use, so that it appears there complete."""
+    file_system, target = hadoop_path(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(hadoop_path(spark, path)[1], target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def decode_path(path: ColumnOrName) -> Column:
     """Undo the percent-encoding of the paths in a file scan's ``_metadata``."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

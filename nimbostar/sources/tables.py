@@ -8,19 +8,24 @@ job stops halfway, ``recover`` repeats the overwrite. Each table must have one w
 from __future__ import annotations
 
 import dataclasses
+import io
 import json
 import posixpath
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nimbostar.operators.merge import ACTION, INSERT, KEEP, UPDATE, MergeRule, conditional_upsert, copy_by_name
-from nimbostar.sources.files import batched_listing, exists, names_matching, read_note, write_note
+from nimbostar.sources.files import batched_listing, exists, names_matching, read_note, rename, write_note
 from nimbostar.sources.scratch import new_scratch, save
 
 Days = Collection[date | None]
@@ -92,6 +97,14 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
+    def append_row(self, values: dict) -> None:
+        """Append one row to a table without days. It takes no Spark job, so it works when no executor is left."""
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([values], to_arrow_schema(self.schema)), content)
+        name = f"part-{uuid.uuid4().hex}.parquet"
+        write_note(self.spark, f"{self.path}/_{name}", content.getvalue())
+        rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
+
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the whole table with rows that were not computed from it."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
