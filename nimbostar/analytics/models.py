@@ -63,7 +63,8 @@ def forecast_pm25(air: DataFrame, weather: DataFrame, first_forecast_day: date)
 
     One linear model for all locations is fitted on the days before ``first_forecast_day``. It works on
     logarithms, so that a few smoggy days do not dominate it, and sees the previous day's level, the
-    location's recent and usual level, and the previous day's wind, rain and humidity.
+    location's recent and usual level, and the previous day's wind, rain and humidity. With nothing to learn
+    from, the recent level is the forecast.
     """
     examples = materialize(_forecast_examples(air, weather), "examples").withColumns(
         {"features": array_to_vector(F.col("inputs")), "label": _log_scale("actual_pm2_5")}
@@ -71,8 +72,9 @@ def forecast_pm25(air: DataFrame, weather: DataFrame, first_forecast_day: date)
     history = examples.where(F.col("forecast_day") < first_forecast_day)
     future = examples.where(F.col("forecast_day") >= first_forecast_day)
     if history.isEmpty():
-        raise ValueError(f"no location has readings on two consecutive days before {first_forecast_day}")
-    predicted = LinearRegression(regParam=1e-3, solver="normal").fit(history).transform(future)
+        predicted = future.withColumn("prediction", F.col("recent_level"))
+    else:
+        predicted = LinearRegression(regParam=1e-3, solver="normal").fit(history).transform(future)
     level = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_pm2_5")
     return predicted.select("location_sk", "forecast_day", "previous_pm2_5", "actual_pm2_5", level)
 
@@ -90,9 +92,10 @@ def _forecast_examples(air: DataFrame, weather: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("location_sk").orderBy("day")
     level = _log_scale("level")
+    recent_level = F.avg(level).over(by_day.rowsBetween(-2, 0))
     inputs = F.array(
         level,
-        F.avg(level).over(by_day.rowsBetween(-2, 0)),
+        recent_level,
         F.avg(level).over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
         *(_log_scale(name) for name in influences),
         *(F.isnull(name).cast("double") for name in influences),
@@ -105,6 +108,7 @@ def _forecast_examples(air: DataFrame, weather: DataFrame) -> DataFrame:
             F.lead("day").over(by_day).alias("forecast_day"),
             F.col("level").alias("previous_pm2_5"),
             F.lead("level").over(by_day).alias("actual_pm2_5"),
+            recent_level.alias("recent_level"),
             inputs.alias("inputs"),
         )
         .where(F.col("forecast_day") == F.date_add("day", 1))
@@ -125,6 +129,8 @@ def impute_conditions(weather: DataFrame, first_test_day: date) -> DataFrame:
 
     labels = StringIndexer(inputCol="condition_sk", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     if not labels.labels:
+        if weather.isEmpty():
+            return weather.select(*FACT_KEY, "condition_sk", F.col("condition_sk").alias("predicted_sk"))
         raise ValueError(f"no fact before {first_test_day} has a condition to learn from")
     tree = DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=3, seed=0).fit(labels.transform(training))
     named = IndexToString(inputCol="prediction", outputCol="predicted_sk", labels=labels.labels)

@@ -106,7 +106,7 @@ class Ledger:
 
     def close(self, outcomes: DataFrame) -> None:
         """Record the status, counts and message of finished runs."""
-        closed = closed_runs(self.runs(), outcomes, self.clock())
+        closed = latest_per_key(closed_runs(self.log.read(), outcomes, self.clock()), ["execution_id"], ["revision"])
         self.log.append(closed.withColumn("revision", F.col("revision") + 1))
 
     @contextmanager

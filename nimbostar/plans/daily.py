@@ -13,8 +13,7 @@ from nimbostar.plans.extract import extract
 from nimbostar.plans.land import land
 from nimbostar.plans.publish import publish
 from nimbostar.plans.transform import BeforeFacts, transform
-from nimbostar.sources.feed import feed_pattern
-from nimbostar.sources.files import exists
+from nimbostar.sources.feed import has_files
 from nimbostar.sources.transport import Transport
 from nimbostar.workspace import Workspace
 
@@ -24,7 +23,7 @@ def load_day(space: Workspace, run_date: date, before_facts: BeforeFacts | None
 
     A stage that has just run makes the next one run too, whatever the ledger says of that.
     """
-    landed = land(space, run_date, again=again and _files_are_waiting(space, run_date))
+    landed = land(space, run_date, again=again and has_files(space.spark, space.folders.inbox, run_date))
     transformed = transform(space, run_date, before_facts=before_facts, again=landed is not None)
     publish(space, run_date, again=transformed is not None)
 
@@ -45,12 +44,9 @@ def backfill(space: Workspace, first_day: date, last_day: date) -> list[date]:
     """Load a range of days, oldest first, and return the days for which no file ever came."""
     missing = []
     for day in Calendar(first_day, last_day):
-        if _files_are_waiting(space, day) or not space.ledger.finished_sites(Stage.LAND, day).isEmpty():
+        waiting = has_files(space.spark, space.folders.inbox, day)
+        if waiting or not space.ledger.finished_sites(Stage.LAND, day).isEmpty():
             load_day(space, day)
         else:
             missing.append(day)
     return missing
-
-
-def _files_are_waiting(space: Workspace, day: date) -> bool:
-    return exists(space.spark, feed_pattern(space.folders.inbox, day))

@@ -14,7 +14,7 @@ from nimbostar.operators.lookup import lookup_required
 from nimbostar.plans.raw import ENTITY_COLUMNS, RawTables, bad_columns
 from nimbostar.session import map_in_parallel
 from nimbostar.sources import feed
-from nimbostar.sources.files import exists, move_files, read_note, write_note
+from nimbostar.sources.files import move_files, read_note, write_note
 from nimbostar.sources.scratch import materialize, save, scratch_scope
 from nimbostar.workspace import Workspace
 
@@ -46,7 +46,7 @@ def land_by_site(space: Workspace, run_date: date) -> int:
     """
     spark, ledger = space.spark, space.ledger
     finished = ledger.finished_sites(Stage.LAND, run_date)
-    if not exists(spark, feed.feed_pattern(space.folders.inbox, run_date)) and not finished.isEmpty():
+    if not feed.has_files(spark, space.folders.inbox, run_date) and not finished.isEmpty():
         return 0
     with scratch_scope(spark):
         lines = feed.read_lines(spark, space.folders.inbox, run_date).withColumn("site", feed.file_site("file_path"))

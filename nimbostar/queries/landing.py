@@ -16,6 +16,7 @@ from nimbostar.queries.snapshot import LEDGER, Snapshot
 from nimbostar.schema import FEED_COLUMNS, ddl
 from nimbostar.sources import feed
 from nimbostar.sources.scratch import save
+from nimbostar.sources.tables import no_rows
 
 
 def land_daily_feed(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 28)) -> DataFrame:
@@ -24,7 +25,7 @@ def land_daily_feed(spark: SparkSession, folder: str, run_date: date = date(2025
     cells = [name for name in FEED_COLUMNS if any(name in own for own in ENTITY_COLUMNS.values())]
     columns = ["raw_table", "site", "batch_id", *cells]
     if not land_by_site(space, run_date):
-        return spark.createDataFrame([], ddl(columns, "string"))
+        return no_rows(spark, ddl(columns, "string"))
     tables = [
         rows.select(F.lit(name).alias("raw_table"), "site", "batch_id", *ENTITY_COLUMNS[name])
         for name, rows in landed(space, run_date).by_name().items()

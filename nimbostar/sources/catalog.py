@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nimbostar.functions import ROWS_PER_PARTITION, row_in_partition
 from nimbostar.functions.cells import trimmed
 from nimbostar.schema import ddl
-from nimbostar.sources.files import batched_listing, decode_path, exists, write_files
+from nimbostar.sources.files import decode_path, exists, write_files
 
 # The child elements of an entry, and the columns that they become.
 FIELDS = {"name": "location_name", "apiName": "api_name", "code": "location_code", "region": "region"}
@@ -38,10 +38,8 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     A missing field is empty, never null. A broken file or a catalog without entries is an error, since
     an extract over a shortened list would pass for complete.
     """
-    pattern = f"{folder}/*.xml"
-    if exists(spark, pattern):
-        with batched_listing(spark):
-            entries = spark.read.load(pattern, "xml", _ENTRY, rowTag="location", mode="FAILFAST")
+    if exists(spark, folder):
+        entries = spark.read.load(folder, "xml", _ENTRY, pathGlobFilter="*.xml", rowTag="location", mode="FAILFAST")
         name = F.split(F.regexp_replace(decode_path("_metadata.file_name"), r"\.xml\z", ""), "@")
         part = F.coalesce(F.get(name, 1), F.lit("0")).cast("decimal(19,0)")
         entry_id = part * ROWS_PER_PARTITION + row_in_partition()

@@ -22,6 +22,7 @@ from nimbostar.operators.lookup import join_summary
 from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, ddl
 from nimbostar.sources.files import batched_listing, decode_path, exists, write_files
 from nimbostar.sources.scratch import materialize
+from nimbostar.sources.tables import no_rows
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -29,15 +30,6 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ICON_ALIAS = "icon"
 
 
-def _name_pattern(day: date | None) -> str:
-    return f"feed_{day:%Y%m%d}.csv" if day else f"feed_{'[0-9]' * 8}.csv"
-
-
-def feed_pattern(inbox: str, day: date | None = None) -> str:
-    """The glob for all sites' files of one day, or of all days."""
-    return f"{inbox}/*/{_name_pattern(day)}"
-
-
 def feed_file(site: ColumnOrName, day: date) -> Column:
     """The path of a site's file within the inbox."""
     return dated_file(F.concat(site, F.lit("/")), day)
@@ -66,7 +58,8 @@ def _scanned_path() -> Column:
 
 def _scan_options(day: date | None) -> dict[str, str]:
     """List the inbox as a tree, which Spark does in parallel; it would expand a glob on one thread."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": _name_pattern(day)}
+    digits = f"{day:%Y%m%d}" if day else "[0-9]" * 8
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"feed_{digits}.csv"}
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -84,13 +77,24 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return materialize(scanned.select("file_path", place.alias("line_no"), "line_text"), "lines")
 
 
-def read_lines(spark: SparkSession, inbox: str, day: date | None = None) -> DataFrame:
-    """The lines of the inbox's files of one day, or of all days. Having no such file is an error."""
-    if not exists(spark, feed_pattern(inbox, day)):
-        raise FileNotFoundError(f"no feed file matches {feed_pattern(inbox, day)}")
+def _scan(spark: SparkSession, inbox: str, day: date | None) -> DataFrame:
+    if not exists(spark, inbox):
+        return no_rows(spark, "file_path string, split bigint, line_text string")
     with batched_listing(spark):
-        text = spark.read.options(**_scan_options(day)).format("text").load(inbox)
-    return number_lines(_located(text))
+        return _located(spark.read.load(inbox, "text", **_scan_options(day)))
+
+
+def has_files(spark: SparkSession, inbox: str, day: date) -> bool:
+    """Whether any site's file of the day is waiting."""
+    return not _scan(spark, inbox, day).isEmpty()
+
+
+def read_lines(spark: SparkSession, inbox: str, day: date | None = None) -> DataFrame:
+    """The lines of all the inbox's files, or of one day's. Having no file for that day is an error."""
+    scanned = _scan(spark, inbox, day)
+    if day and scanned.isEmpty():
+        raise FileNotFoundError(f"{inbox} has no feed file for {day}")
+    return number_lines(scanned)
 
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
@@ -152,8 +156,8 @@ def write_daily_feeds(rows: DataFrame, inbox: str, day: date, order: str) -> int
 
 def read_daily_feeds(spark: SparkSession, inbox: str, day: date) -> DataFrame:
     """The exact, untrimmed values of the files that ``write_daily_feeds`` wrote, with their ``site``."""
-    if not exists(spark, feed_pattern(inbox, day)):
-        return spark.createDataFrame([], ddl(("site", *FEED_COLUMNS), "string"))
+    if not exists(spark, inbox):
+        return no_rows(spark, ddl(("site", *FEED_COLUMNS), "string"))
     reader = spark.read.schema(ddl(FEED_HEADER, "string")).options(**CSV_OPTIONS, **_scan_options(day))
     with batched_listing(spark):
         files = reader.csv(inbox, header=True, enforceSchema=False, multiLine=True, lineSep="\n")

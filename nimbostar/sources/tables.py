@@ -34,6 +34,11 @@ _DAY = "day"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+def no_rows(spark: SparkSession, layout: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and removes from any plan."""
+    return spark.sql(f"select inline(cast(null as array<struct<{layout}>>)) where false")
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared layout. It reads as empty until it is first written.
@@ -55,8 +60,7 @@ class Table:
         return StructType.fromDDL(self.layout)
 
     def empty(self) -> DataFrame:
-        """No rows, in this table's layout."""
-        return self.spark.sql(f"select inline(cast(null as array<struct<{self.layout}>>)) where false")
+        return no_rows(self.spark, self.layout)
 
     def read(self) -> DataFrame:
         return self._scan(self.path)
