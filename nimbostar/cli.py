@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nimbostar.ledger.store import Outcome
 from nimbostar.plans.daily import backfill, load_day, run_day
 from nimbostar.plans.export import export_weather
-from nimbostar.plans.extract import extract
+from nimbostar.plans.extract import Extracted, extract
 from nimbostar.plans.land import land, land_by_site
 from nimbostar.plans.publish import publish, publish_days, republish_changed_days
 from nimbostar.plans.transform import transform
@@ -47,13 +47,21 @@ def _describe(outcome: Outcome | None) -> str:
     return "\n".join([*lines, f"{outcome.rejected} rows rejected"])
 
 
+def _require_all_sites(extracted: Extracted) -> str:
+    """End with a failure status if a site is missing, so that a scheduler raises the alarm and retries."""
+    summary = f"{extracted.files_written} feed files written, {extracted.failed_sites} sites failed"
+    if extracted.failed_sites:
+        raise SystemExit(summary)
+    return summary
+
+
 def _transport(space: Workspace, options: Options) -> HttpTransport:
     return HttpTransport(timeout=options.timeout, pause=options.pause, connections=options.connections, zone=space.zone)
 
 
 def _extract(space: Workspace, options: Options) -> str:
     """Fetch every unfinished site's locations and write its feed file."""
-    return f"{extract(space, options.date, _transport(space, options), options.service_url)} feed files written"
+    return _require_all_sites(extract(space, options.date, _transport(space, options), options.service_url))
 
 
 def _land(space: Workspace, options: Options) -> str:
@@ -81,8 +89,7 @@ def _load(space: Workspace, options: Options) -> str:
 
 def _day(space: Workspace, options: Options) -> str:
     """Run all four stages."""
-    run_day(space, options.date, _transport(space, options), options.service_url)
-    return f"{options.date} is loaded"
+    return _require_all_sites(run_day(space, options.date, _transport(space, options), options.service_url))
 
 
 def _backfill(space: Workspace, options: Options) -> str:

@@ -28,9 +28,9 @@ def blank_to_null(value: ColumnOrName) -> Column:
     return F.nullif(trimmed(value), F.lit(""))
 
 
-def cells(*names: str) -> list[Column]:
-    """The named columns as cells, under their own names."""
-    return [blank_to_null(name).alias(name) for name in names]
+def has_content(value: ColumnOrName) -> Column:
+    """Whether trimming would leave anything. Null stays null."""
+    return F.regexp_like(value, F.lit(r"[^\x00-\x20]"))
 
 
 def column_fallback(rows: DataFrame, *names: str) -> Column:

@@ -56,6 +56,14 @@ class Outcome:
 SomeOutcome = TypeVar("SomeOutcome", bound=Outcome)
 
 
+class _History(NamedTuple):
+    """One config's attempts. If it is not registered yet, it has the next free id and no last number."""
+
+    config_id: int
+    last_number: int | None
+    done: bool
+
+
 class Ledger:
     def __init__(self, spark: SparkSession, folder: str, clock: Callable[[], datetime]) -> None:
         self.spark = spark
@@ -132,6 +140,10 @@ class Ledger:
         """Rewrite the log with one row per run, which also merges its small files."""
         self.log.rewrite(self.runs())
 
+    def is_done(self, stage: Stage, run_date: date) -> bool:
+        """Whether the day's last attempt of a stage for all sites succeeded."""
+        return self._history(_all_sites_config(stage, run_date)).done
+
     def run_once(
         self, stage: Stage, run_date: date, work: Callable[[str], SomeOutcome], again: bool = False
     ) -> SomeOutcome | None:
@@ -139,22 +151,13 @@ class Ledger:
 
         If the day's last attempt succeeded and ``again`` is off, nothing is written and None is returned.
         """
-        name = f"{stage.prefix}_{ALL_SITES}_{run_date:%Y%m%d}"
-        config_id, highest_id = (
-            self.configs.read()
-            .agg(F.max(F.when(F.col("config_name") == name, F.col("config_id"))), F.max("config_id"))
-            .first()
-        )
-        if config_id is None:
-            config_id, last_number = (highest_id or 0) + 1, 0
+        name = _all_sites_config(stage, run_date)
+        config_id, last_number, done = self._history(name)
+        if done and not again:
+            return None
+        if last_number is None:
             config = {"config_name": name, "site": ALL_SITES, "process_type": stage.process_type, "is_active": True}
             self.configs.append_row(config | {"config_id": config_id})
-        else:
-            attempts = self.runs().where(F.col("config_id") == config_id)
-            number = run_number("execution_id")
-            last_number, done = attempts.agg(F.max(number), F.max_by(succeeded(), number)).first()
-            if done and not again:
-                return None
 
         execution_id = f"{name}_{(last_number or 0) + 1:03d}"
         run = {"execution_id": execution_id, "config_id": config_id, "run_date": run_date, "start_time": self.clock()}
@@ -167,6 +170,15 @@ class Ledger:
         self.log.append_row(run | _success(outcome) | {"end_time": self.clock(), "revision": 1})
         return outcome
 
+    def _history(self, config_name: str) -> _History:
+        own_id = F.max(F.when(F.col("config_name") == config_name, F.col("config_id")))
+        config_id, highest_id = self.configs.read().agg(own_id, F.max("config_id")).first()
+        if config_id is None:
+            return _History((highest_id or 0) + 1, last_number=None, done=False)
+        attempts, number = self.runs().where(F.col("config_id") == config_id), run_number("execution_id")
+        last_number, done = attempts.agg(F.max(number), F.max_by(succeeded(), number)).first()
+        return _History(config_id, last_number or 0, bool(done))
+
     def _append_started(self, runs: DataFrame, run_date: date | Column) -> None:
         started = runs.withColumns({"run_date": F.lit(run_date), "revision": F.lit(0)})
         self.log.append(started.select("execution_id", "config_id", "status", "start_time", "run_date", "revision"))
@@ -176,6 +188,10 @@ class Ledger:
         self.close(runs.select("execution_id").withColumns(outcome))
 
 
+def _all_sites_config(stage: Stage, run_date: date) -> str:
+    return f"{stage.prefix}_{ALL_SITES}_{run_date:%Y%m%d}"
+
+
 def _failure(cause: Exception | str) -> dict:
     message = cause if isinstance(cause, str) else f"{type(cause).__name__}: {cause}"
     return {"status": FAILED, "records_inserted": 0, "records_failed": 0, "error_message": message}

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from nimbostar.ledger import Stage
 from nimbostar.operators.calendar import Calendar
-from nimbostar.plans.extract import extract
-from nimbostar.plans.land import land
+from nimbostar.plans.extract import Extracted, extract
+from nimbostar.plans.land import land, raw_holds
 from nimbostar.plans.publish import publish
 from nimbostar.plans.transform import BeforeFacts, transform
 from nimbostar.sources.feed import has_files
@@ -19,11 +19,18 @@ from nimbostar.workspace import Workspace
 
 
 def load_day(space: Workspace, run_date: date, before_facts: BeforeFacts | None = None, again: bool = False) -> None:
-    """Land, transform and publish the day's waiting files. ``again`` loads latecomers of a finished day.
+    """Land, transform and publish the day's waiting files. ``again`` reloads a finished day with its latecomers.
 
-    A stage that has just run makes the next one run too, whatever the ledger says of that.
+    A stage that has just run makes the next one run too, whatever the ledger says of that. A day whose raw
+    rows gave way to another day's before they were transformed is landed anew from the archive.
     """
-    landed = land(space, run_date, again=again and has_files(space.spark, space.folders.inbox, run_date))
+    ledger = space.ledger
+    displaced = (
+        not raw_holds(space, run_date)
+        and ledger.is_done(Stage.LAND, run_date)
+        and not ledger.is_done(Stage.TRANSFORM, run_date)
+    )
+    landed = land(space, run_date, again=again or displaced)
     transformed = transform(space, run_date, before_facts=before_facts, again=landed is not None)
     publish(space, run_date, again=transformed is not None)
 
@@ -34,18 +41,18 @@ def run_day(
     transport: Transport,
     service_url: str | None = None,
     recorded_runs: DataFrame | None = None,
-) -> None:
+) -> Extracted:
     """Run all four stages. A later start retries the sites that failed, and loads those that now pass."""
-    new_files = extract(space, run_date, transport, service_url, recorded_runs)
-    load_day(space, run_date, again=new_files > 0)
+    extracted = extract(space, run_date, transport, service_url, recorded_runs)
+    load_day(space, run_date, again=extracted.files_written > 0)
+    return extracted
 
 
 def backfill(space: Workspace, first_day: date, last_day: date) -> list[date]:
     """Load a range of days, oldest first, and return the days for which no file ever came."""
     missing = []
     for day in Calendar(first_day, last_day):
-        waiting = has_files(space.spark, space.folders.inbox, day)
-        if waiting or not space.ledger.finished_sites(Stage.LAND, day).isEmpty():
+        if has_files(space.spark, space.folders.inbox, day) or space.ledger.is_done(Stage.LAND, day):
             load_day(space, day)
         else:
             missing.append(day)

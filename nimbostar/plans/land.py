@@ -22,13 +22,16 @@ from nimbostar.workspace import Workspace
 def land(space: Workspace, run_date: date, again: bool = False) -> Outcome | None:
     """Land the day's files of all sites as one logged run, then archive them.
 
-    Having no file for the day is an error. If the day has been landed before, None is returned.
+    Having no file for the day is an error. If the day has been landed before, None is returned, unless
+    ``again`` is on: that lands the whole day anew, its archived files together with any latecomers.
     """
     with scratch_scope(space.spark):
         lines = None
 
         def work(execution_id: str) -> Outcome:
             nonlocal lines
+            if again:
+                _unarchive(space, run_date)
             lines = feed.read_lines(space.spark, space.folders.inbox, run_date)
             rows = land_lines(space, lines.withColumn(LOAD_ID_FIELD, F.lit(execution_id)), run_date)
             return Outcome([RowCounts(table, rows) for table in ENTITY_COLUMNS], rejected=0)
@@ -42,7 +45,8 @@ def land(space: Workspace, run_date: date, again: bool = False) -> Outcome | Non
 def land_by_site(space: Workspace, run_date: date) -> int:
     """Land the day's files with one logged run per site, then archive them; return the number of rows.
 
-    Sites that have landed the day before are skipped, and their files stay. If all have, nothing changes.
+    Sites that have already landed the day are skipped, and their files stay. If all have, nothing changes.
+    Otherwise the raw tables hold only the newly landed sites, so transform between two landings.
     """
     spark, ledger = space.spark, space.ledger
     finished = ledger.finished_sites(Stage.LAND, run_date)
@@ -93,9 +97,14 @@ def land_lines(space: Workspace, lines: DataFrame, run_date: date) -> int:
         rows.unpersist()
 
 
+def raw_holds(space: Workspace, run_date: date) -> bool:
+    """Whether all four raw tables hold a finished landing of the day."""
+    return read_note(space.spark, _day_marker(space)) == run_date.isoformat()
+
+
 def landed(space: Workspace, run_date: date) -> RawTables:
-    """The raw tables, provided that all four hold a finished landing of the day."""
-    if read_note(space.spark, _day_marker(space)) != run_date.isoformat():
+    """The raw tables, which must hold the day."""
+    if not raw_holds(space, run_date):
         raise ValueError(f"the raw tables do not hold {run_date}; land that day first")
     return RawTables.read(space.spark, space.folders.raw)
 
@@ -106,6 +115,16 @@ def archive(space: Workspace, files: DataFrame) -> int:
     return move_files(paths, space.folders.inbox, space.folders.archive)
 
 
+def _unarchive(space: Workspace, run_date: date) -> None:
+    """Bring the day's archived files back to the inbox, except where a newer namesake waits there."""
+    spark, folders = space.spark, space.folders
+    archived = feed.list_files(spark, folders.archive, run_date)
+    if not archived.isEmpty():
+        waiting = feed.list_files(spark, folders.inbox, run_date)
+        # Stored, because a retried task could no longer list the files that have moved.
+        move_files(materialize(archived.join(waiting, "path", "left_anti"), "files"), folders.archive, folders.inbox)
+
+
 def _day_marker(space: Workspace) -> str:
     return f"{space.folders.raw}/_landed_day"
 

@@ -19,6 +19,7 @@ from nimbostar.functions.cells import (
     INTEGER,
     blank_to_null,
     guarded_integer,
+    has_content,
     matches,
     parse_or_default,
     text_matching,
@@ -55,7 +56,7 @@ def soundness_faults() -> dict[str, Column]:
     """For each strictly typed feed column, when its value would abort the transform. Padding is allowed."""
 
     def no_integer(name: str, data_type: str) -> Column:
-        return guarded_integer(name, data_type).isNull() & (trimmed(name) != "")
+        return guarded_integer(name, data_type).isNull() & has_content(name)
 
     return {
         "location_name": blank_to_null("location_name").isNull(),

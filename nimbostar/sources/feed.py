@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.functions import ColumnOrName, evaluated_once
-from nimbostar.functions.cells import column_fallback, trimmed
+from nimbostar.functions.cells import column_fallback, has_content
 from nimbostar.functions.formatting import CSV_OPTIONS, csv_line, split_csv_line
 from nimbostar.functions.naming import dated_file
 from nimbostar.operators.lookup import join_summary
@@ -84,9 +84,17 @@ def _scan(spark: SparkSession, inbox: str, day: date | None) -> DataFrame:
         return _located(spark.read.load(inbox, "text", **_scan_options(day)))
 
 
+def list_files(spark: SparkSession, inbox: str, day: date) -> DataFrame:
+    """The ``path`` within the inbox of each of the day's files. No file is opened."""
+    if not exists(spark, inbox):
+        return no_rows(spark, "path string")
+    with batched_listing(spark):
+        files = spark.read.load(inbox, "binaryFile", **_scan_options(day))
+    return files.select(within_inbox(_scanned_path()).alias("path"))
+
+
 def has_files(spark: SparkSession, inbox: str, day: date) -> bool:
-    """Whether any site's file of the day is waiting."""
-    return not _scan(spark, inbox, day).isEmpty()
+    return not list_files(spark, inbox, day).isEmpty()
 
 
 def read_lines(spark: SparkSession, inbox: str, day: date | None = None) -> DataFrame:
@@ -123,7 +131,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     headers = file_headers(lines).withColumn("_places", places)
     return (
-        join_summary(lines.where(trimmed("line_text") != ""), headers, ["file_path"])
+        join_summary(lines.where(has_content("line_text")), headers, ["file_path"])
         .where(F.col("line_no") != F.col("header_no"))
         .withColumn("values", evaluated_once(split_csv_line("line_text")))
         .drop("header_no", "line_text")

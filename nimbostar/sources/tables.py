@@ -63,11 +63,13 @@ class Table:
         return no_rows(self.spark, self.layout)
 
     def read(self) -> DataFrame:
-        return self._scan(self.path)
+        return self._scan([self.path] if exists(self.spark, self.path) else [])
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days and those without a day. No other folder is listed or opened."""
-        return self._scan(f"{self.path}/{_DAY}={{{','.join(sorted(map(_folder_value, {*days, None})))}}}")
+        wanted = ",".join(map(_folder_value, {*days, None}))
+        stored = names_matching(self.spark, f"{self.path}/{_DAY}={{{wanted}}}")
+        return self._scan([f"{self.path}/{name}" for name in stored])
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
@@ -190,11 +192,11 @@ class Table:
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{_DAY}={_folder_value(day)}"
 
-    def _scan(self, pattern: str) -> DataFrame:
-        if not exists(self.spark, pattern):
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.empty()
         with batched_listing(self.spark):
-            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.drop(*(set(rows.columns) - set(self.schema.names)))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:

@@ -123,7 +123,7 @@ def test_one_failure_withholds_its_site_until_a_retry_passes(space):
     list_places(space, "S2", ["Alder", "Cedar"])
     stale = deliver(space, "S2", [feed_row()])
 
-    assert extract(space, DAY, service_failing_for("Cedar"), SERVICE) == 1
+    assert extract(space, DAY, service_failing_for("Cedar"), SERVICE) == (1, 1)
     assert not stale.exists()
     written = read_daily_feeds(space.spark, space.folders.inbox, DAY)
     in_file_order = written.select("location_name", "temp_c", "humidity", "condition_icon").collect()
@@ -133,7 +133,7 @@ def test_one_failure_withholds_its_site_until_a_retry_passes(space):
     failed = space.spark.read.parquet(f"{space.folders.quarantine}/failed_requests")
     assert tuples_of(failed, "site", "location_name", "failure") == [("S2", "Cedar", "HTTP 503")]
 
-    assert extract(space, DAY, service_failing_for("Birch"), SERVICE) == 1
+    assert extract(space, DAY, service_failing_for("Birch"), SERVICE) == (1, 0)
     assert tuples_of(space.ledger.runs(), "execution_id", "status", "records_inserted", "error_message") == [
         ("EXT_S1_20250309_001", "success", 3, None),
         ("EXT_S2_20250309_001", "failed", 0, "1/2 locations failed"),
@@ -142,7 +142,7 @@ def test_one_failure_withholds_its_site_until_a_retry_passes(space):
 
     root = Path(space.folders.inbox).parent
     before = files_in(root)
-    assert extract(space, DAY, service_failing_for(), SERVICE) == 0
+    assert extract(space, DAY, service_failing_for(), SERVICE) == (0, 0)
     assert files_in(root) == before
 
 

@@ -196,6 +196,18 @@ def test_a_stopped_load_resumes_and_a_finished_one_writes_nothing(space):
     assert files_in(Path(space.folders.star).parent) == before
 
 
+def test_a_stopped_day_is_completed_even_after_another_day_was_landed(space):
+    deliver(space, "S1", [feed_row()])
+    deliver(space, "S2", [feed_row(location_name="Birch", temp_c="1.0")])
+    deliver(space, "S1", [feed_row(location_name="Cedar")], NEXT_DAY)
+    land(space, DAY)
+    land(space, NEXT_DAY)
+    deliver(space, "S2", [feed_row(location_name="Birch", temp_c="2.0")])
+    load_day(space, DAY)
+    assert facts(space.warehouse, "weather", "temp_c") == [("Alder", 1.0), ("Birch", 2.0)]
+    assert not files_in(space.folders.inbox)
+
+
 def test_a_backfill_continues_with_the_first_unfinished_day(space, monkeypatch):
     last_day = DAY + timedelta(days=2)
     deliver(space, "S1", [feed_row()])
