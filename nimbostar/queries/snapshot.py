@@ -40,7 +40,12 @@ LAYOUTS = {
     ),
 }
 
-_TEXT_TABLE_KEYS = {"api_responses": ["response_id"], "feed_lines": ["file_path", "line_no"], "raw_feed": ["row_id"]}
+_TEXT_TABLE_KEYS = {
+    "location_catalog": ["entry_id"],
+    "api_responses": ["response_id"],
+    "feed_lines": ["file_path", "line_no"],
+    "raw_feed": ["row_id"],
+}
 
 STAR = ("dim_location", "dim_weather_condition", "fact_weather_daily", "fact_air_quality_daily")
 WAREHOUSE = ("dw_dim_location", "dw_fact_weather_daily")
@@ -102,7 +107,7 @@ class Snapshot:
         }
 
         def restore(name: str) -> None:
-            writers[name](self.lines(file_day) if name == "feed_lines" else self.table(name))
+            writers[name](self.lines(file_day) if name == "feed_lines" else self.scan(name))
 
         map_in_parallel(self.spark, restore, names)
         return space

@@ -6,6 +6,7 @@ from datetime import timedelta
 from http import HTTPStatus
 from typing import ClassVar
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -93,6 +94,10 @@ class CurrentConditions(View):
         return for_each_batch(readings.select(*table.schema.names), self.checkpoint, advance)
 
 
+def _not_repeated(values: pd.Series) -> pd.Series:
+    return ~values.duplicated()
+
+
 @dataclass(frozen=True)
 class FirstDeliveries(View):
     """Every distinct feed row once, however late its copies come.
@@ -106,7 +111,16 @@ class FirstDeliveries(View):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256))
-        first = as_cells(stream).withColumn("digest", digest).dropDuplicates(["digest"]).select(*FEED_COLUMNS)
+        # Streaming deduplication shuffles every copy of a row to one task, so thin the copies out before.
+        # Only the digests go to Python.
+        first_in_chunk = F.pandas_udf(_not_repeated, "boolean").asNondeterministic()
+        first = (
+            as_cells(stream)
+            .withColumn("digest", evaluated_once(digest))
+            .where(first_in_chunk("digest"))
+            .dropDuplicates(["digest"])
+            .select(*FEED_COLUMNS)
+        )
         return first.writeStream.format("parquet").options(path=self.table.path, checkpointLocation=self.checkpoint)
 
 
