@@ -16,12 +16,13 @@ def equal_stretches(
     values: Sequence[str],
     chunk: Column,
     carry: Sequence[str] = (),
+    min_length: int = 1,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows that are equal in ``values``.
 
     Beside keys and values, a stretch has its ``stretch_no`` within the key (from 1), its ``length``,
     and three structs of the ``order`` and ``carry`` columns: its ``first`` row, its ``last`` row and
-    the row ``following`` it, if any.
+    the row ``following`` it, if any. Stretches below ``min_length`` are numbered but not returned.
 
     ``order`` must be unique within a key, and ``chunk`` must never fall as ``order`` rises. Chunks are
     scanned apart and then stitched together from one summary row each, so a hot key is spread over as
@@ -30,7 +31,10 @@ def equal_stretches(
     marked = rows.select(
         *keys, chunk.alias("_chunk"), F.struct(*order, *carry).alias("_row"), F.struct(*values).alias("_value")
     )
-    pieces = materialize(_pieces(marked, keys, order), "stretch-pieces")
+    # Only the pieces at the ends of a chunk can still grow.
+    long_enough = F.col("length") >= min_length
+    at_an_end = (F.col("_piece") == 1) | F.isnull("following")
+    pieces = materialize(_pieces(marked, keys, order).where(long_enough | at_an_end), "stretch-pieces")
     stitched = join_summary(pieces, _chunk_links(pieces, keys), [*keys, "_chunk"])
     following = F.coalesce("following", "_next_chunk_first")
     return (
@@ -41,6 +45,7 @@ def equal_stretches(
             F.max("last").alias("last"),
             F.max_by(following, "last").alias("following"),
         )
+        .where(long_enough)
         .select(*keys, "stretch_no", "_value.*", "length", "first", "last", "following")
     )
 

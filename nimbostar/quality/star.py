@@ -140,6 +140,7 @@ def stuck_sensor_runs(weather: DataFrame, min_readings: int = 4, min_span: timed
         order=["observation_time"],
         values=FROZEN_READINGS,
         chunk=F.to_date("observation_time"),
+        min_length=min_readings,
     )
     return runs.select(
         "location_sk",
@@ -147,7 +148,7 @@ def stuck_sensor_runs(weather: DataFrame, min_readings: int = 4, min_span: timed
         F.col("last.observation_time").alias("last_at"),
         F.col("length").alias("readings"),
         "temp_c",
-    ).where((F.col("readings") >= min_readings) & (seconds_between("first_at", "last_at") >= min_span.total_seconds()))
+    ).where(seconds_between("first_at", "last_at") >= min_span.total_seconds())
 
 
 def neighbor_temperatures(weather: DataFrame, locations: DataFrame, count: int = 5) -> DataFrame:

@@ -1,7 +1,7 @@
 """Estimates against exact answers, models against held-out days, and clocks against each other."""
 
 import bisect
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from nimbostar.quality import star
 from nimbostar.queries import reports
 from nimbostar.queries.snapshot import Snapshot
 from nimbostar.queries.sql_parts import SOUND, each
+from tests.samples import feed_row, feed_table
 from tests.support import rows_of, sql_rows, table, tuples_of
 
 CUTOFF = reports.FIRST_HELD_OUT_DAY
@@ -46,6 +47,19 @@ def test_cardinalities_are_within_five_percent(spark, snapshot_folder):
         assert estimate[2:] == pytest.approx((row["locations"], row["readings"]), rel=0.05, abs=2)
 
 
+def test_sketches_skip_incomplete_rows_and_count_a_reading_of_two_days_once(spark):
+    rows = [feed_row(), feed_row(location_name=" Alder "), feed_row(execution_id="X-20250310-1")]
+    rows += [feed_row(execution_id="manual"), feed_row(last_updated=" "), feed_row(location_name=None)]
+    estimates = sketches.cardinalities(sketches.daily_sketches(feed_table(spark, rows)))
+    assert tuples_of(estimates) == [("20250309", 2, 1, 1), ("20250310", 1, 1, 1), ("all", 3, 1, 1)]
+
+
+def test_quantiles_keep_a_null_region_and_omit_pollutants_without_values(spark):
+    readings = table(spark, schema.FACT_AIR, [{"location_sk": 1, "co": 4.0}, {"location_sk": 1}])
+    locations = table(spark, schema.DIM_LOCATION, [{"location_sk": 1}])
+    assert tuples_of(sketches.pollutant_quantiles(readings, locations)) == [(None, "co", 1, 4.0, 4.0, 4.0)]
+
+
 def test_heavy_locations_are_found_among_far_more_names_than_the_sketch_holds(spark):
     row = F.col("id")
     name = F.when(row % 3 == 0, " hot ").when(row % 999 == 1, "just in").when(row % 2100 == 2, "just out")
@@ -99,6 +113,23 @@ def test_the_forecast_beats_yesterday_without_seeing_the_future(spark, snapshot_
     assert first_day_altered == pytest.approx(first_day)
 
 
+def test_without_history_the_forecast_is_the_recent_level(spark):
+    levels = {1: 3.0, 2: 15.0, 3: 9.0, 4: None, 5: 1.0}
+    rows = [{"location_sk": 1, "observation_time": datetime(2025, 3, day), "pm2_5": pm} for day, pm in levels.items()]
+    forecast = models.forecast_pm25(table(spark, schema.FACT_AIR, rows), table(spark, schema.FACT_WEATHER, []), CUTOFF)
+    assert [row[2:] for row in tuples_of(forecast)] == [(3.0, 15.0, pytest.approx(3)), (15.0, 9.0, pytest.approx(7))]
+
+
+def test_a_fact_without_any_reading_still_gets_a_known_condition(spark):
+    dry, wet = 1 << 60, 7
+    facts = [{"condition_sk": dry, "precip_mm": 0.0}, {"condition_sk": wet, "precip_mm": 9.0}] * 5
+    facts += [{"precip_mm": 0.1}, {"precip_mm": 8.0}, {}]
+    dated = [fact | {"location_sk": key, "observation_date": date(2025, 1, 1)} for key, fact in enumerate(facts)]
+    rows = tuples_of(models.impute_conditions(table(spark, schema.FACT_WEATHER, dated), CUTOFF))
+    *with_readings, without = [row[-1] for row in rows]
+    assert with_readings == [dry, wet] and without in (dry, wet)
+
+
 def test_conditions_are_imputed_well_and_without_the_tested_labels(spark, snapshot_folder):
     weather = Snapshot(spark, snapshot_folder).table("fact_weather_daily")
     rows = tuples_of(models.impute_conditions(weather, CUTOFF))

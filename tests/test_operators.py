@@ -111,8 +111,8 @@ def test_exact_percentiles(spark):
     }
 
 
-@pytest.mark.parametrize("chunk_size", [1, 7, 1000])
-def test_stretches_do_not_depend_on_chunks(spark, chunk_size):
+@pytest.mark.parametrize("chunk_size, min_length", [(1, 1), (7, 1), (1000, 1), (7, 5)])
+def test_stretches_do_not_depend_on_chunks(spark, chunk_size, min_length):
     rng = random.Random(3)
     rows = [(rng.choice(["hot", "hot", None]), place, rng.choice(["a"] * 8 + ["b", None])) for place in range(300)]
     expected = []
@@ -124,9 +124,10 @@ def test_stretches_do_not_depend_on_chunks(spark, chunk_size):
             for number, (run, after) in enumerate(zip(runs, following), 1)
         ]
     chunk = F.floor(F.col("n") / chunk_size)
-    found = equal_stretches(table(spark, "k string, n int, v string", rows), ["k"], ["n"], ["v"], chunk)
+    frame = table(spark, "k string, n int, v string", rows)
+    found = equal_stretches(frame, ["k"], ["n"], ["v"], chunk, min_length=min_length)
     shown = found.selectExpr("k", "stretch_no", "v", "length", "first.n as a", "last.n as b", "following.n as c")
-    assert tuples_of(shown) == expected
+    assert tuples_of(shown) == [stretch for stretch in expected if stretch[3] >= min_length]
 
 
 def _moments(rng: random.Random, count: int) -> list[tuple[int, datetime]]:
