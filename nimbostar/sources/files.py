@@ -108,7 +108,7 @@ def write_files(lines: DataFrame, folder: str, opening: str = "", closing: str =
     blocks, however long a file is; the task that owns the file only copies those blocks to it. A file appears
     under its name when it is complete and replaces a namesake, so a retried task does no harm.
     """
-    uri = _arrow_uri(lines.sparkSession, folder)
+    uri = arrow_uri(lines.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
@@ -143,7 +143,7 @@ def move_files(paths: DataFrame, source: str, target: str) -> int:
 
     Files that are not in ``source`` are passed over, so the move can be repeated.
     """
-    source_uri, target_uri = (_arrow_uri(paths.sparkSession, folder) for folder in (source, target))
+    source_uri, target_uri = (arrow_uri(paths.sparkSession, folder) for folder in (source, target))
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, source_root = arrow_fs.FileSystem.from_uri(source_uri)
@@ -164,7 +164,8 @@ def _total_files(counts: DataFrame) -> int:
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The address under which Arrow, in a Python worker, finds a folder of the session."""
     file_system, located = hadoop_path(spark, folder)
     scheme, rest = file_system.makeQualified(located).toUri().toASCIIString().split(":", 1)
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
