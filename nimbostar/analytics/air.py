@@ -11,6 +11,8 @@ from nimbostar.schema import DEFAULT_ZONE, POLLUTANTS
 
 # IANA names that Spark understands although the JVM's list of zones leaves them out.
 _UNLISTED_ZONES = ("EST", "HST", "MST", "GMT+0", "GMT-0")
+# IANA names that the JVM knows only under another.
+_ZONE_ALIASES = {"ROC": "Asia/Taipei"}
 
 
 def _is_zone_name(spark: SparkSession, name: str) -> Column:
@@ -32,7 +34,7 @@ def with_latest_weather(
     Air times show the clock in ``zone`` and weather times the station's own, so both are compared in UTC.
     A station without a usable zone is taken to be in ``zone``.
     """
-    zones = locations.where(_is_zone_name(air.sparkSession, "tz_id"))
+    zones = locations.replace(_ZONE_ALIASES, subset="tz_id").where(_is_zone_name(air.sparkSession, "tz_id"))
     readings = ["temp_c", "wind_kph", "precip_mm"]
     weather_utc = F.convert_timezone(F.coalesce("tz_id", F.lit(zone)), F.lit("UTC"), "observation_time")
     matched = asof_join(

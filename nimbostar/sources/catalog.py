@@ -3,33 +3,43 @@
 One task reads each file, so a very long list should be continued in ``<site>@1.xml``, ``<site>@2.xml`` and so on.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbostar.functions import ROWS_PER_PARTITION, row_in_partition
+from nimbostar.functions import ROWS_PER_PARTITION, evaluated_once
 from nimbostar.functions.cells import trimmed
-from nimbostar.schema import ddl
 from nimbostar.sources.files import decode_path, exists, write_files
 
 # The child elements of an entry, and the columns that they become.
 FIELDS = {"name": "location_name", "apiName": "api_name", "code": "location_code", "region": "region"}
 
-# Declared as arrays because a child may be repeated; the first one counts.
-_ENTRY = ddl(FIELDS, "array<string>")
+# No XML document can hold this character. With it, one XPath expression gives all fields in one parse.
+_SEPARATOR = "\x01"
+_ALL_FIELDS = f"""concat({f", '{_SEPARATOR}', ".join(f"/location/{element}" for element in FIELDS)})"""
+
+_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>"
+_OPENING = r"""<location(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^>"']++)*+>"""
 
 _ENTRY_IDS_PER_FILE = 100_000
 
 
-def _fields(prefix: str = "") -> list[Column]:
-    return [
-        F.coalesce(trimmed(F.get(f"{prefix}{element}", 0)), F.lit("")).alias(name) for element, name in FIELDS.items()
-    ]
+def _element(opaque: str) -> str:
+    return rf"{_OPENING}(?:(?<=/>)|(?:[^<]++|{opaque}|<(?!/location\s*>))*+</location\s*>)"
+
+
+# An entry in a file's text, as group 1. It may have a child of its own name.
+_ENTRY = f"(?s){_OPAQUE}|({_element(f'{_OPAQUE}|{_element(_OPAQUE)}')})"
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
-    """Turn a table of ``site``, ``entry_id`` and ``entry_xml`` into catalog rows."""
-    parsed = entries.withColumn("entry", F.from_xml("entry_xml", _ENTRY, {"mode": "FAILFAST"}))
-    return parsed.select("site", "entry_id", *_fields("entry."))
+    """Turn a table of ``site``, ``entry_id`` and ``entry_xml`` into catalog rows with the declared ``FIELDS``.
+
+    A field is the text content of the first child with exactly its name. Spark's XML source cannot say that:
+    it ignores case, and keeps nested markup as text.
+    """
+    fields = evaluated_once(F.split(F.xpath_string("entry_xml", F.lit(_ALL_FIELDS)), _SEPARATOR))
+    named = (trimmed(F.get("fields", place)).alias(name) for place, name in enumerate(FIELDS.values()))
+    return entries.withColumn("fields", fields).select("site", "entry_id", *named)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,11 +49,14 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     an extract over a shortened list would pass for complete.
     """
     if exists(spark, folder):
-        entries = spark.read.load(folder, "xml", _ENTRY, pathGlobFilter="*.xml", rowTag="location", mode="FAILFAST")
+        files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.xml")
         name = F.split(F.regexp_replace(decode_path("_metadata.file_name"), r"\.xml\z", ""), "@")
         part = F.coalesce(F.get(name, 1), F.lit("0")).cast("decimal(19,0)")
-        entry_id = part * ROWS_PER_PARTITION + row_in_partition()
-        catalog = entries.select(F.url_decode(name[0]).alias("site"), entry_id.alias("entry_id"), *_fields())
+        well_formed = F.xpath_boolean(F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")), F.lit("true()"))
+        found = F.posexplode(F.when(well_formed, F.regexp_extract_all("value", F.lit(_ENTRY), 1)))
+        entries = files.select(F.url_decode(name[0]).alias("site"), part.alias("part"), found.alias("place", "entry_xml"))
+        entry_id = F.col("part") * ROWS_PER_PARTITION + F.col("place")
+        catalog = parse_entries(entries.where("entry_xml <> ''").withColumn("entry_id", entry_id))
         if not catalog.isEmpty():
             return catalog
     raise ValueError(f"the catalog in {folder} lists no locations")
