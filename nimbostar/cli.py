@@ -3,21 +3,26 @@
 import argparse
 import importlib
 import inspect
+import os
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbostar.ledger.store import Outcome
+from nimbostar.plans.aliases import merge_aliases, merged_locations
 from nimbostar.plans.daily import backfill, load_day, run_day
 from nimbostar.plans.export import export_weather
 from nimbostar.plans.extract import Extracted, extract
-from nimbostar.plans.land import land, land_by_site
+from nimbostar.plans.land import land
 from nimbostar.plans.publish import publish, publish_days, republish_changed_days
+from nimbostar.plans.strict import retry_batches, transform_strictly
 from nimbostar.plans.transform import transform
+from nimbostar.quality.locations import alias_groups
 from nimbostar.queries import TOPICS
 from nimbostar.schema import DEFAULT_ZONE
 from nimbostar.session import build_session
+from nimbostar.sources.jdbc import Database
 from nimbostar.sources.scratch import scratch_scope
 from nimbostar.sources.transport import HttpTransport
 from nimbostar.streaming import drain
@@ -26,6 +31,9 @@ from nimbostar.workspace import FACTS, Folders, Workspace
 
 Options = argparse.Namespace
 
+# A JDBC URL may hold a password, so it is not given as an argument.
+DATABASE_VARIABLE = "NIMBOSTAR_DATABASE_URL"
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of a session and a snapshot folder, by its name."""
@@ -59,42 +67,70 @@ def _transport(space: Workspace, options: Options) -> HttpTransport:
     return HttpTransport(timeout=options.timeout, pause=options.pause, connections=options.connections, zone=space.zone)
 
 
+def _database(space: Workspace, options: Options) -> Database | None:
+    if options.database and DATABASE_VARIABLE not in os.environ:
+        raise SystemExit(f"--database needs a JDBC URL in {DATABASE_VARIABLE}")
+    return Database(space.spark, os.environ[DATABASE_VARIABLE]) if options.database else None
+
+
 def _extract(space: Workspace, options: Options) -> str:
     """Fetch every unfinished site's locations and write its feed file."""
-    return _require_all_sites(extract(space, options.date, _transport(space, options), options.service_url))
+    transport, target = _transport(space, options), options.stored_paths
+    return _require_all_sites(extract(space, options.date, transport, options.service_url, default_target=target))
 
 
 def _land(space: Workspace, options: Options) -> str:
     """Load the day's feed files into the raw tables and archive them."""
-    if options.by_site:
-        return f"{land_by_site(space, options.date)} rows landed"
-    return _describe(land(space, options.date, again=options.again))
+    return _describe(land(space, options.date, again=options.again, log_sites=options.by_site))
 
 
 def _transform(space: Workspace, options: Options) -> str:
     """Merge the landed rows into the star."""
-    return _describe(transform(space, options.date, again=options.again))
+    return _describe((transform_strictly if options.strict else transform)(space, options.date, again=options.again))
+
+
+def _retry(space: Workspace, options: Options) -> str:
+    """Load the repairs of batches that strict mode held back."""
+    return _describe(retry_batches(space, options.date, space.spark.read.parquet(options.repairs)))
 
 
 def _publish(space: Workspace, options: Options) -> str:
     """Copy new members and the day's facts to the warehouse."""
-    return _describe(publish(space, options.date, refresh=options.refresh, again=options.again))
+    return _describe(publish(space, options.date, options.refresh, options.again, _database(space, options)))
 
 
 def _load(space: Workspace, options: Options) -> str:
     """Land, transform and publish the day's waiting files."""
-    load_day(space, options.date, again=options.again)
+    load_day(space, options.date, again=options.again, strict=options.strict, database=_database(space, options))
     return f"{options.date} is loaded"
 
 
 def _day(space: Workspace, options: Options) -> str:
     """Run all four stages."""
-    return _require_all_sites(run_day(space, options.date, _transport(space, options), options.service_url))
+    extracted = run_day(
+        space,
+        options.date,
+        _transport(space, options),
+        options.service_url,
+        default_target=options.stored_paths,
+        strict=options.strict,
+        database=_database(space, options),
+        progress=lambda stage: print(f"{stage.name.lower()} is done"),
+    )
+    return _require_all_sites(extracted)
 
 
 def _backfill(space: Workspace, options: Options) -> str:
     """Load all days from --since to --date in order."""
-    return f"days without files: {', '.join(map(str, backfill(space, options.since, options.date))) or 'none'}"
+    missing = backfill(space, options.since, options.date, options.strict, _database(space, options))
+    return f"days without files: {', '.join(map(str, missing)) or 'none'}"
+
+
+def _merge_aliases(space: Workspace, options: Options) -> str:
+    """Fold the star's locations that a table of feed rows shows to be one place."""
+    with scratch_scope(space.spark):
+        merge_aliases(space, alias_groups(space.spark.read.parquet(options.feed)))
+    return f"{merged_locations(space).read().count()} locations are merged into others"
 
 
 def _watch(space: Workspace, options: Options) -> str:
@@ -103,7 +139,9 @@ def _watch(space: Workspace, options: Options) -> str:
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
-        drain(space.spark, writer)
+        # A start that finds a stopped batch only finishes that one.
+        for _ in range(2):
+            drain(space.spark, writer)
     return "the inbox is drained"
 
 
@@ -144,6 +182,17 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--timeout", type=float, default=HttpTransport.timeout, help="seconds per request")
     service.add_argument("--pause", type=float, default=HttpTransport.pause, help="seconds between two requests")
     service.add_argument("--connections", type=int, default=HttpTransport.connections)
+    service.add_argument(
+        "--stored-paths",
+        nargs="?",
+        const="",
+        metavar="DEFAULT/",
+        help="write each feed to its config's target path, below the site's folder; new configs get DEFAULT/",
+    )
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="hold back a whole batch for one bad value")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--database", action="store_true", help=f"publish to the JDBC URL in {DATABASE_VARIABLE}")
     repeatable = argparse.ArgumentParser(add_help=False)
     repeatable.add_argument("--again", action="store_true", help="run although the ledger shows the day done")
 
@@ -157,12 +206,14 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     job(_extract, service)
-    job(_land, repeatable).add_argument("--by-site", action="store_true", help="log and skip each site separately")
-    job(_transform, repeatable)
-    job(_publish, repeatable).add_argument("--refresh", action="store_true", help="also update changed members")
-    job(_load, repeatable)
-    job(_day, service)
-    job(_backfill).add_argument("--since", type=date.fromisoformat, required=True)
+    job(_land, repeatable).add_argument("--by-site", action="store_true", help="also log a run for each site")
+    job(_transform, repeatable, strict)
+    job(_retry).add_argument("--repairs", required=True, help="a Parquet table of feed rows with a row_id")
+    job(_publish, repeatable, database).add_argument("--refresh", action="store_true", help="update changed members")
+    job(_load, repeatable, strict, database)
+    job(_day, service, strict, database)
+    job(_backfill, strict, database).add_argument("--since", type=date.fromisoformat, required=True)
+    job(_merge_aliases).add_argument("--feed", required=True, help="a Parquet table of feed rows")
     job(_watch).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     job(_republish)
     job(_export).add_argument("--to", required=True, help="the folder for the CSV files")

@@ -8,12 +8,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import takewhile
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from nimbostar.functions.naming import run_number
 from nimbostar.functions.times import clock_time
 from nimbostar.ledger import FAILED, RUNNING, SUCCESS, Stage
 from nimbostar.ledger.runs import as_started, closed_runs, succeeded, with_next_run
@@ -28,10 +28,11 @@ from nimbostar.sources.tables import Table
 ALL_SITES = "ALL"
 
 # run_date is the day that a run works on; in a backfill that is not the day on which it starts.
+# consumed is the run of the stage before whose output it read.
 _LOG = (
     "execution_id string, config_id bigint, status string, start_time timestamp_ntz, end_time timestamp_ntz, "
     "records_inserted bigint, records_failed bigint, error_message string, run_date date, "
-    "row_counts array<struct<table_name: string, inserted: bigint, updated: bigint>>, revision int"
+    "row_counts array<struct<table_name: string, inserted: bigint, updated: bigint>>, consumed string, revision int"
 )
 
 
@@ -56,12 +57,23 @@ class Outcome:
 SomeOutcome = TypeVar("SomeOutcome", bound=Outcome)
 
 
-class _History(NamedTuple):
-    """One config's attempts. If it is not registered yet, it has the next free id and no last number."""
+@dataclass(frozen=True)
+class DayHistory:
+    """One day's attempts for all sites: for each stage, oldest first and each in its latest state."""
+
+    attempts: dict[Stage, list[Row]]
+
+    def last_success(self, stage: Stage) -> str | None:
+        return next((run.execution_id for run in reversed(self.attempts[stage]) if run.status == SUCCESS), None)
+
+    def since_last_success(self, stage: Stage) -> list[str]:
+        return [run.execution_id for run in takewhile(lambda run: run.status != SUCCESS, self.attempts[stage][::-1])]
 
-    config_id: int
-    last_number: int | None
-    done: bool
+    def is_done(self, stage: Stage, after: Stage | None = None) -> bool:
+        """Whether the stage's last attempt succeeded, and a success has read the latest output of ``after``."""
+        wanted = after and self.last_success(after)
+        read = (run.status == SUCCESS and wanted in (None, run.consumed) for run in self.attempts[stage])
+        return any(read) and not self.since_last_success(stage)
 
 
 class Ledger:
@@ -71,14 +83,15 @@ class Ledger:
         self.configs = Table(spark, f"{folder}/run_configs", RUN_CONFIGS)
         self.log = Table(spark, f"{folder}/run_log", _LOG)
         self.log.recover()
+        self.configs.recover()
 
     def adopt_runs(self, log: DataFrame) -> None:
         """Take over the log of another ledger, whose runs worked on the day they started."""
         self.log.append(log.withColumns({"run_date": F.to_date("start_time"), "revision": F.lit(0)}))
 
     def runs(self) -> DataFrame:
-        """One row per run, in its latest state. Filters on id, config and run date reach the scan."""
-        return latest_per_key(self.log.read(), ["execution_id", "config_id", "run_date"], ["revision"])
+        """One row per run, in its latest state. Filters on id and config reach the scan."""
+        return _latest_states(self.log.read())
 
     def row_counts(self) -> DataFrame:
         """What each run for all sites wrote: one row per ``execution_id`` and table."""
@@ -86,7 +99,10 @@ class Ledger:
 
     def finished_sites(self, stage: Stage, run_date: date) -> DataFrame:
         """The sites for which a stage has succeeded on a day."""
-        successes = self.runs().where((F.col("run_date") == run_date) & succeeded())
+        log, on_day = self.log.read(), F.col("run_date") == run_date
+        revisions = log.select("execution_id", "config_id", "revision", "run_date", "status")
+        ever_on_day = revisions.join(log.where(on_day), "execution_id", "left_semi")
+        successes = _latest_states(ever_on_day).where(on_day & succeeded())
         configs = self.configs.read().where(F.col("process_type") == stage.process_type)
         return configs.join(successes, "config_id", "left_semi").select("site").distinct()
 
@@ -112,10 +128,11 @@ class Ledger:
         """Open runs under given ids (``execution_id``, ``config_id``), unless the log has them already."""
         self._append_started(as_started(missing_rows(self.log.read(), runs, ["execution_id"]), self.clock()), run_date)
 
-    def close(self, outcomes: DataFrame) -> None:
-        """Record the status, counts and message of finished runs."""
+    def close(self, outcomes: DataFrame, run_date: date | None = None) -> None:
+        """Record the status, counts and message of finished runs and, if given, the day that they worked on."""
         closed = latest_per_key(closed_runs(self.log.read(), outcomes, self.clock()), ["execution_id"], ["revision"])
-        self.log.append(closed.withColumn("revision", F.col("revision") + 1))
+        worked_on = F.lit(run_date) if run_date else F.col("run_date")
+        self.log.append(closed.withColumns({"revision": F.col("revision") + 1, "run_date": worked_on}))
 
     @contextmanager
     def failing_on_error(self, runs: DataFrame) -> Iterator[None]:
@@ -137,30 +154,46 @@ class Ledger:
         return abandoned
 
     def compact(self) -> None:
-        """Rewrite the log with one row per run, which also merges its small files."""
-        self.log.rewrite(self.runs())
-
-    def is_done(self, stage: Stage, run_date: date) -> bool:
-        """Whether the day's last attempt of a stage for all sites succeeded."""
-        return self._history(_all_sites_config(stage, run_date)).done
+        """Merge both tables' small files. The log keeps one row per run, by date, so that a day is found quickly."""
+        self.log.rewrite(self.runs().orderBy("run_date", "execution_id"))
+        self.configs.rewrite(self.configs.read().orderBy("config_id"))
+
+    def history(self, run_date: date) -> DayHistory:
+        """The day's attempts for all sites, from one filtered scan of the log."""
+        prefixes = {stage: f"{_all_sites_config(stage, run_date)}_" for stage in Stage}
+        own = F.col("execution_id").rlike(rf"\A(?:{'|'.join(prefixes.values())})[0-9]+\z")
+        revisions = self.log.read().where((F.col("run_date") == run_date) & own)
+        revisions = revisions.select("execution_id", "revision", "config_id", "status", "consumed").collect()
+        in_order = sorted(revisions, key=lambda run: (len(run.execution_id), run.execution_id, run.revision))
+        runs = {run.execution_id: run for run in in_order}
+        return DayHistory(
+            {stage: [run for name, run in runs.items() if name.startswith(prefix)] for stage, prefix in prefixes.items()}
+        )
 
     def run_once(
-        self, stage: Stage, run_date: date, work: Callable[[str], SomeOutcome], again: bool = False
+        self,
+        stage: Stage,
+        run_date: date,
+        work: Callable[[str], SomeOutcome],
+        again: bool = False,
+        after: Stage | None = None,
     ) -> SomeOutcome | None:
         """Run a stage for all sites as one logged attempt; ``work`` is given the execution id.
 
-        If the day's last attempt succeeded and ``again`` is off, nothing is written and None is returned.
+        If the stage is done and ``again`` is off, nothing is written and None is returned. A stage that reads the
+        output of another is due anew ``after`` each further success of that one.
         """
-        name = _all_sites_config(stage, run_date)
-        config_id, last_number, done = self._history(name)
-        if done and not again:
+        history, name = self.history(run_date), _all_sites_config(stage, run_date)
+        if history.is_done(stage, after) and not again:
             return None
-        if last_number is None:
-            config = {"config_name": name, "site": ALL_SITES, "process_type": stage.process_type, "is_active": True}
-            self.configs.append_row(config | {"config_id": config_id})
+        if attempts := history.attempts[stage]:
+            config_id, number = attempts[-1].config_id, int(attempts[-1].execution_id.rpartition("_")[2]) + 1
+        else:
+            config_id, number = self._register_one(name, stage), 1
 
-        execution_id = f"{name}_{(last_number or 0) + 1:03d}"
+        execution_id = f"{name}_{number:03d}"
         run = {"execution_id": execution_id, "config_id": config_id, "run_date": run_date, "start_time": self.clock()}
+        run["consumed"] = after and history.last_success(after)
         self.log.append_row(run | {"status": RUNNING, "revision": 0})
         try:
             outcome = work(execution_id)
@@ -170,14 +203,15 @@ class Ledger:
         self.log.append_row(run | _success(outcome) | {"end_time": self.clock(), "revision": 1})
         return outcome
 
-    def _history(self, config_name: str) -> _History:
-        own_id = F.max(F.when(F.col("config_name") == config_name, F.col("config_id")))
-        config_id, highest_id = self.configs.read().agg(own_id, F.max("config_id")).first()
-        if config_id is None:
-            return _History((highest_id or 0) + 1, last_number=None, done=False)
-        attempts, number = self.runs().where(F.col("config_id") == config_id), run_number("execution_id")
-        last_number, done = attempts.agg(F.max(number), F.max_by(succeeded(), number)).first()
-        return _History(config_id, last_number or 0, bool(done))
+    def _register_one(self, name: str, stage: Stage) -> int:
+        """The id of a config for all sites, which gets the next free one if it is new."""
+        ids = self.configs.read().select((F.col("config_name") == name).alias("is_own"), "config_id")
+        is_own, config_id = ids.orderBy(F.desc("is_own"), F.desc("config_id")).first() or (False, 0)
+        if is_own:
+            return config_id
+        config = {"config_name": name, "site": ALL_SITES, "process_type": stage.process_type, "is_active": True}
+        self.configs.append_row(config | {"config_id": config_id + 1})
+        return config_id + 1
 
     def _append_started(self, runs: DataFrame, run_date: date | Column) -> None:
         started = runs.withColumns({"run_date": F.lit(run_date), "revision": F.lit(0)})
@@ -188,6 +222,10 @@ class Ledger:
         self.close(runs.select("execution_id").withColumns(outcome))
 
 
+def _latest_states(revisions: DataFrame) -> DataFrame:
+    return latest_per_key(revisions, ["execution_id", "config_id"], ["revision"])
+
+
 def _all_sites_config(stage: Stage, run_date: date) -> str:
     return f"{stage.prefix}_{ALL_SITES}_{run_date:%Y%m%d}"
 

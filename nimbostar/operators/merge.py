@@ -29,6 +29,15 @@ def conditional_upsert(target: DataFrame, source: DataFrame, rule: MergeRule) ->
     stays as it is, audit columns included, so merging the same source again changes nothing. Nothing is
     deleted. A null or repeated key in the source fails the job.
     """
+    return _merged(target, source, rule, "full_outer")
+
+
+def upsert_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """Only the rows that ``conditional_upsert`` inserts or updates."""
+    return _merged(target, source, rule, "right_outer").where(F.col(ACTION) != KEEP)
+
+
+def _merged(target: DataFrame, source: DataFrame, rule: MergeRule, join_type: str) -> DataFrame:
     keys = list(rule.keys)
     values = [name for name in target.columns if name not in keys]
     stored = target.select(*keys, F.struct(*values).alias("_old"))
@@ -40,7 +49,7 @@ def conditional_upsert(target: DataFrame, source: DataFrame, rule: MergeRule) ->
         .when(new.isNotNull() & any_changed(old, new, rule.compare), UPDATE)
         .otherwise(KEEP)
     )
-    merged = stored.join(offered, keys, "full_outer").withColumn(ACTION, action)
+    merged = stored.join(offered, keys, join_type).withColumn(ACTION, action)
     sides = merged.withColumns(
         {
             "_updated": F.when(F.col(ACTION) == KEEP, old).otherwise(new),

@@ -1,8 +1,10 @@
-"""Whole days. Each stage reads what the one before wrote, and skips itself if the ledger shows it done.
+"""Whole days. Each stage reads what the one before wrote, and decides from stored state whether it is due.
 
-So any of these jobs can simply be started again after a failure, and a failed stage stops the later ones.
+Landing is due while files wait. A later stage is due until it has read the latest success of the one before.
+So any of these jobs can simply be started again after a stop, and a failed stage stops the later ones.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,29 +12,42 @@ from pyspark.sql import DataFrame
 from nimbostar.ledger import Stage
 from nimbostar.operators.calendar import Calendar
 from nimbostar.plans.extract import Extracted, extract
-from nimbostar.plans.land import land, raw_holds
+from nimbostar.plans.land import land
 from nimbostar.plans.publish import publish
+from nimbostar.plans.strict import transform_strictly
 from nimbostar.plans.transform import BeforeFacts, transform
 from nimbostar.sources.feed import has_files
+from nimbostar.sources.jdbc import Database
 from nimbostar.sources.transport import Transport
 from nimbostar.workspace import Workspace
 
+# Told of each stage when it is over, whether or not it had anything to do.
+Progress = Callable[[Stage], None]
 
-def load_day(space: Workspace, run_date: date, before_facts: BeforeFacts | None = None, again: bool = False) -> None:
-    """Land, transform and publish the day's waiting files. ``again`` reloads a finished day with its latecomers.
 
-    A stage that has just run makes the next one run too, whatever the ledger says of that. A day whose raw
-    rows gave way to another day's before they were transformed is landed anew from the archive.
+def _unheeded(_: Stage) -> None:
+    pass
+
+
+def load_day(
+    space: Workspace,
+    run_date: date,
+    before_facts: BeforeFacts | None = None,
+    again: bool = False,
+    strict: bool = False,
+    database: Database | None = None,
+    progress: Progress = _unheeded,
+) -> None:
+    """Land, transform and publish the day's waiting files. ``again`` reloads its archived files with them.
+
+    With ``strict``, one bad value holds back its whole batch. With a ``database``, the warehouse is there.
     """
-    ledger = space.ledger
-    displaced = (
-        not raw_holds(space, run_date)
-        and ledger.is_done(Stage.LAND, run_date)
-        and not ledger.is_done(Stage.TRANSFORM, run_date)
-    )
-    landed = land(space, run_date, again=again or displaced)
-    transformed = transform(space, run_date, before_facts=before_facts, again=landed is not None)
-    publish(space, run_date, again=transformed is not None)
+    land(space, run_date, again=again)
+    progress(Stage.LAND)
+    (transform_strictly if strict else transform)(space, run_date, before_facts=before_facts)
+    progress(Stage.TRANSFORM)
+    publish(space, run_date, database=database)
+    progress(Stage.PUBLISH)
 
 
 def run_day(
@@ -41,19 +56,26 @@ def run_day(
     transport: Transport,
     service_url: str | None = None,
     recorded_runs: DataFrame | None = None,
+    default_target: str | None = None,
+    strict: bool = False,
+    database: Database | None = None,
+    progress: Progress = _unheeded,
 ) -> Extracted:
-    """Run all four stages. A later start retries the sites that failed, and loads those that now pass."""
-    extracted = extract(space, run_date, transport, service_url, recorded_runs)
-    load_day(space, run_date, again=extracted.files_written > 0)
+    """Run all four stages. A later start retries the sites that failed, and loads only those that now pass."""
+    extracted = extract(space, run_date, transport, service_url, recorded_runs, default_target)
+    progress(Stage.EXTRACT)
+    load_day(space, run_date, strict=strict, database=database, progress=progress)
     return extracted
 
 
-def backfill(space: Workspace, first_day: date, last_day: date) -> list[date]:
+def backfill(
+    space: Workspace, first_day: date, last_day: date, strict: bool = False, database: Database | None = None
+) -> list[date]:
     """Load a range of days, oldest first, and return the days for which no file ever came."""
     missing = []
     for day in Calendar(first_day, last_day):
-        if has_files(space.spark, space.folders.inbox, day) or space.ledger.is_done(Stage.LAND, day):
-            load_day(space, day)
+        if has_files(space.spark, space.folders.inbox, day) or space.ledger.history(day).last_success(Stage.LAND):
+            load_day(space, day, strict=strict, database=database)
         else:
             missing.append(day)
     return missing

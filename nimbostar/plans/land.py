@@ -1,100 +1,129 @@
-"""Land: from one day's feed files, of any header version, to the four raw tables."""
+"""Land: from one day's feed files, of any header version, to the four raw tables.
+
+A landing replaces the raw tables, and stores the list of its files. Until a transform has read it, the next
+landing of its day takes those files along from the archive, so replacing never loses a row.
+"""
 
 from datetime import date
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbostar.functions.payload import LOAD_ID_FIELD, row_payload
+from nimbostar.functions.payload import row_payload
 from nimbostar.ledger import SUCCESS, Stage
 from nimbostar.ledger.runs import config_requests
 from nimbostar.ledger.store import Outcome, RowCounts
-from nimbostar.operators.lookup import lookup_required
-from nimbostar.plans.raw import ENTITY_COLUMNS, RawTables, bad_columns
-from nimbostar.session import map_in_parallel
+from nimbostar.operators.merge import missing_rows
+from nimbostar.plans.raw import ENTITY_COLUMNS, RawTables, as_raw, bad_columns
+from nimbostar.session import in_parallel, map_in_parallel
 from nimbostar.sources import feed
 from nimbostar.sources.files import move_files, read_note, write_note
-from nimbostar.sources.scratch import materialize, save, scratch_scope
+from nimbostar.sources.scratch import materialize, new_scratch, save, save_measured, scratch_scope
+from nimbostar.sources.tables import Table
 from nimbostar.workspace import Workspace
 
+UNCLOSED_RECORDS = "unclosed_records"
 
-def land(space: Workspace, run_date: date, again: bool = False) -> Outcome | None:
-    """Land the day's files of all sites as one logged run, then archive them.
-
-    Having no file for the day is an error. If the day has been landed before, None is returned, unless
-    ``again`` is on: that lands the whole day anew, its archived files together with any latecomers.
-    """
-    with scratch_scope(space.spark):
-        lines = None
-
-        def work(execution_id: str) -> Outcome:
-            nonlocal lines
-            if again:
-                _unarchive(space, run_date)
-            lines = feed.read_lines(space.spark, space.folders.inbox, run_date)
-            rows = land_lines(space, lines.withColumn(LOAD_ID_FIELD, F.lit(execution_id)), run_date)
-            return Outcome([RowCounts(table, rows) for table in ENTITY_COLUMNS], rejected=0)
-
-        outcome = space.ledger.run_once(Stage.LAND, run_date, work, again)
-        if outcome:
-            archive(space, lines)
-        return outcome
 
+def land(
+    space: Workspace, run_date: date, again: bool = False, skip_finished: bool = True, log_sites: bool = False
+) -> Outcome | None:
+    """Land the day's waiting files as one logged run, then archive them; None if nothing is left to land.
 
-def land_by_site(space: Workspace, run_date: date) -> int:
-    """Land the day's files with one logged run per site, then archive them; return the number of rows.
-
-    Sites that have already landed the day are skipped, and their files stay. If all have, nothing changes.
-    Otherwise the raw tables hold only the newly landed sites, so transform between two landings.
+    A day for which no file ever came is an error. A site whose own run in the ledger has landed the day is
+    skipped and its file stays, unless ``skip_finished`` is off. ``log_sites`` records such a run for each site.
+    ``again`` lands the whole day anew: all its archived files, and all that wait.
     """
     spark, ledger = space.spark, space.ledger
-    finished = ledger.finished_sites(Stage.LAND, run_date)
-    if not feed.has_files(spark, space.folders.inbox, run_date) and not finished.isEmpty():
-        return 0
+    history = ledger.history(run_date)
+    previous = history.last_success(Stage.LAND)
+    untransformed = previous and not history.is_done(Stage.TRANSFORM, after=Stage.LAND)
     with scratch_scope(spark):
-        lines = feed.read_lines(spark, space.folders.inbox, run_date).withColumn("site", feed.file_site("file_path"))
-        files = materialize(lines.select("site", "file_path").distinct().join(finished, "site", "left_anti"), "files")
-        if files.isEmpty():
-            return 0
-        runs = ledger.open_next(ledger.register(landing_configs(files)), run_date)
-        with ledger.failing_on_error(runs):
-            load_ids = runs.withColumnRenamed("execution_id", LOAD_ID_FIELD)
-            rows = land_lines(space, lookup_required(lines, load_ids, "site", LOAD_ID_FIELD), run_date)
-        ledger.close(_site_outcomes(runs, landed(space, run_date).location))
-        archive(space, files)
-        return rows
-
+        if previous:
+            _finish_archiving(space, previous)
+        files = feed.list_files(spark, space.folders.inbox, run_date)
+        finished = ledger.finished_sites(Stage.LAND, run_date)
+        if skip_finished and not again:
+            files = files.join(finished, _site() == finished["site"], "left_anti")
+        if again or untransformed:
+            archived = feed.list_files(spark, space.folders.archive, run_date)
+            carried = archived if again else archived.join(_files_of(space, previous).read(), "path", "left_semi")
+            if not again and raw_holds(space, run_date) and files.isEmpty():
+                return None
+            files = files.unionByName(missing_rows(files, carried, ["path"]))
+        files, found = save_measured(files, new_scratch(spark, "files"), size=F.count("*"))
+        if not found["size"] and (previous or not finished.isEmpty()):
+            return None
+
+        landing = _Landing(space, run_date, files, found["size"], log_sites)
+        outcome = ledger.run_once(Stage.LAND, run_date, landing.write, again=True)
+        landing.finish()
+        return outcome
 
-def landing_configs(files: DataFrame) -> DataFrame:
-    """The config that each distinct ``file_path`` asks the ledger for."""
-    sites = files.select("file_path").distinct().withColumn("site", feed.file_site("file_path"))
-    return config_requests(sites, Stage.LAND, feed.file_day("file_path"), "file_path", F.lit("raw"))
 
+class _Landing:
+    """One attempt: what must be written before it is logged as a success, and what follows that."""
 
-def with_payload(lines: DataFrame) -> DataFrame:
-    """The data lines with their ``raw_payload``. Each line names the load that it belongs to."""
-    return feed.data_lines(lines).withColumn("raw_payload", row_payload("names", "values", LOAD_ID_FIELD))
+    def __init__(self, space: Workspace, run_date: date, files: DataFrame, file_count: int, log_sites: bool) -> None:
+        self.space, self.run_date, self.files, self.file_count = space, run_date, files, file_count
+        self.log_sites = log_sites
 
+    def write(self, execution_id: str) -> Outcome:
+        if not self.file_count:
+            raise FileNotFoundError(f"{self.space.folders.inbox} has no feed file for {self.run_date}")
+        self.execution_id = execution_id
+        outcome, self.site_runs, _ = in_parallel(
+            self.space.spark,
+            self._replace_raw_tables,
+            self._open_site_runs,
+            partial(_files_of(self.space, execution_id).replace, self.files),
+        )
+        return outcome
 
-def land_lines(space: Workspace, lines: DataFrame, run_date: date) -> int:
-    """Replace the raw tables with one day's lines, and return the number of rows in each."""
-    rows = (
-        feed.align_by_name(with_payload(lines))
-        .withColumns({"site": feed.file_site("file_path"), "bad_columns": bad_columns()})
-        .withColumn("arrival", F.struct("site", "line_no"))
-        .drop("file_path", "line_no", "names", "values", LOAD_ID_FIELD)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        count = rows.count()
+    def finish(self) -> None:
+        if self.log_sites:
+            self.space.ledger.close(_site_outcomes(self.site_runs, landed(self.space, self.run_date).location))
+        _finish_archiving(self.space, self.execution_id)
+
+    def _open_site_runs(self) -> DataFrame | None:
+        if not self.log_sites:
+            return None
+        ledger, per_site = self.space.ledger, self.files.groupBy(_site()).agg(F.min("path").alias("path"))
+        configs = landing_configs(per_site.select(F.concat(F.lit("inbox/"), "path").alias("file_path")))
+        return ledger.open_next(ledger.register(configs), self.run_date)
+
+    def _replace_raw_tables(self) -> Outcome:
+        space = self.space
+        lineage = {
+            "site": feed.file_site("file_path"),
+            "arrival": F.col("line_no"),
+            "raw_payload": row_payload("names", "values", F.lit(self.execution_id)),
+            "bad_columns": bad_columns(),
+        }
+        rows = feed.align_by_name(feed.read_records(self.files)).withColumns(lineage).drop("names", "values")
+        rows, counts = store_records(space, as_raw(rows), self.execution_id)
         write_note(space.spark, _day_marker(space), "")
         tables = RawTables.split(rows).by_name()
         map_in_parallel(space.spark, lambda name: save(tables[name], f"{space.folders.raw}/{name}"), tables)
-        write_note(space.spark, _day_marker(space), run_date.isoformat())
-        return count
-    finally:
-        rows.unpersist()
+        write_note(space.spark, _day_marker(space), self.run_date.isoformat())
+        return Outcome([RowCounts(table, counts["whole"]) for table in ENTITY_COLUMNS], rejected=counts["unclosed"])
+
+
+def store_records(space: Workspace, records: DataFrame, load_id: str) -> tuple[DataFrame, dict[str, int]]:
+    """Read records once and quarantine those whose quote never closes. Returns the others, and both counts."""
+    whole, path = F.isnull("unclosed_text"), new_scratch(space.spark, "records")
+    records, counts = save_measured(records, path, whole=F.count_if(whole), unclosed=F.count_if(~whole))
+    if counts["unclosed"]:
+        unclosed = records.where(~whole).select("file_path", "line_no", "unclosed_text")
+        save(unclosed, space.quarantine(UNCLOSED_RECORDS, load_id))
+    return records.where(whole), counts
+
+
+def landing_configs(files: DataFrame) -> DataFrame:
+    """The config that each distinct ``file_path`` asks the ledger for."""
+    sites = files.select("file_path").distinct().withColumn("site", feed.file_site("file_path"))
+    return config_requests(sites, Stage.LAND, feed.file_day("file_path"), "file_path", F.lit("raw"))
 
 
 def raw_holds(space: Workspace, run_date: date) -> bool:
@@ -110,19 +139,23 @@ def landed(space: Workspace, run_date: date) -> RawTables:
 
 
 def archive(space: Workspace, files: DataFrame) -> int:
-    """Move each ``file_path`` from the inbox to the archive, replacing a namesake."""
-    paths = files.select(feed.within_inbox("file_path").alias("path")).distinct()
-    return move_files(paths, space.folders.inbox, space.folders.archive)
-
-
-def _unarchive(space: Workspace, run_date: date) -> None:
-    """Bring the day's archived files back to the inbox, except where a newer namesake waits there."""
-    spark, folders = space.spark, space.folders
-    archived = feed.list_files(spark, folders.archive, run_date)
-    if not archived.isEmpty():
-        waiting = feed.list_files(spark, folders.inbox, run_date)
-        # Stored, because a retried task could no longer list the files that have moved.
-        move_files(materialize(archived.join(waiting, "path", "left_anti"), "files"), folders.archive, folders.inbox)
+    """Move files from the inbox to the archive, replacing namesakes. One that has been replaced itself stays."""
+    return move_files(files, space.folders.inbox, space.folders.archive)
+
+
+def _files_of(space: Workspace, execution_id: str) -> Table:
+    return Table(space.spark, f"{space.folders.ledger}/landed_files/{execution_id}", feed.FILES)
+
+
+def _finish_archiving(space: Workspace, execution_id: str) -> None:
+    files = _files_of(space, execution_id)
+    if not read_note(space.spark, marker := f"{files.path}/_archived"):
+        archive(space, files.read())
+        write_note(space.spark, marker, "yes")
+
+
+def _site() -> Column:
+    return F.substring_index("path", "/", 1)
 
 
 def _day_marker(space: Workspace) -> str:

@@ -2,7 +2,7 @@
 
 Each raw row also carries what the transform would otherwise have to join back together: the location's
 name, the epoch that times its air readings, the condition of its weather readings, and the verdict on the
-whole feed row.
+whole feed row. Within a run, rows are ordered by ``site`` and then by ``arrival``, their line number or row id.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from nimbostar.functions.cells import (
 from nimbostar.functions.changes import names_where
 from nimbostar.functions.times import SHORTEST_TIME_TEXT, parse_time
 from nimbostar.operators.rejects import Split, split_rejects
-from nimbostar.schema import FEED_COLUMNS, MEASURES, POLLUTANTS, SOURCE_SYSTEM, ddl
+from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, MEASURES, POLLUTANTS, SOURCE_SYSTEM, ddl
+from nimbostar.sources.scratch import materialize
 
 # The feed cells that each raw table is about.
 ENTITY_COLUMNS = {
@@ -44,9 +45,6 @@ ENTITY_COLUMNS = {
 _LINK_COLUMNS = {"raw_weather_observation": ("condition_code",), "raw_air_quality": ("localtime_epoch",)}
 _LINEAGE_COLUMNS = ("site", "batch_id", "source_system", "raw_payload", "bad_columns")
 
-# How landed rows are ordered within a run.
-_LANDED_ARRIVAL = "arrival struct<site: string, line_no: struct<split: bigint, row: bigint>>"
-
 
 def _text_columns(table: str) -> tuple[str, ...]:
     return (*ENTITY_COLUMNS[table], *_LINK_COLUMNS.get(table, ()), *_LINEAGE_COLUMNS)
@@ -98,6 +96,30 @@ def sound_cells(feed: DataFrame) -> DataFrame:
     return as_cells(split_unsound(feed).passed)
 
 
+def as_raw(rows: DataFrame) -> DataFrame:
+    """The columns of all raw tables, from the feed's cells, ``site``, ``arrival``, ``raw_payload`` and ``bad_columns``."""
+    return rows.withColumns(
+        {
+            "batch_id": F.col("execution_id"),
+            "source_system": F.lit(SOURCE_SYSTEM),
+            "lat": text_matching("lat", DECIMAL),
+            "lon": text_matching("lon", DECIMAL),
+            "localtime_epoch": parse_or_default("localtime_epoch", INTEGER, missing="0"),
+            "is_day": parse_or_default("is_day", INTEGER, missing="0"),
+        }
+    ).drop("execution_id", "location_code", "extract_time")
+
+
+def _feed_as_raw(feed: DataFrame, all_payloads: bool) -> DataFrame:
+    fields = ", ".join(f"'{header}', {name}" for name, header in zip(FEED_COLUMNS, FEED_HEADER))
+    lineage = {
+        "site": F.lit(None).cast("string"),
+        "arrival": F.col("row_id"),
+        "raw_payload": F.when(F.isnotnull("bad_columns") | all_payloads, F.expr(f"to_json(named_struct({fields}))")),
+    }
+    return as_raw(as_cells(with_verdict(feed.select("row_id", *FEED_COLUMNS)).withColumns(lineage))).drop("row_id")
+
+
 class RawTables(NamedTuple):
     location: DataFrame
     condition: DataFrame
@@ -106,32 +128,22 @@ class RawTables(NamedTuple):
 
     @classmethod
     def split(cls, rows: DataFrame) -> RawTables:
-        """Fan out rows that have the feed's cells, ``site``, ``arrival``, ``raw_payload`` and ``bad_columns``."""
-        rows = rows.withColumns(
-            {
-                "batch_id": F.col("execution_id"),
-                "source_system": F.lit(SOURCE_SYSTEM),
-                "lat": text_matching("lat", DECIMAL),
-                "lon": text_matching("lon", DECIMAL),
-                "localtime_epoch": parse_or_default("localtime_epoch", INTEGER, missing="0"),
-                "is_day": parse_or_default("is_day", INTEGER, missing="0"),
-            }
-        )
-        return cls(*(rows.select(*_text_columns(table), "arrival") for table in ENTITY_COLUMNS))
+        """Fan out rows that ``as_raw`` made."""
+        return cls(*(rows.selectExpr(*_text_columns(table), "arrival") for table in ENTITY_COLUMNS))
 
     @classmethod
-    def of_feed(cls, feed: DataFrame) -> RawTables:
-        """View a table of uncleaned feed rows, ordered by ``row_id``, as raw tables without storing them."""
-        lineage = {
-            "site": F.lit(None).cast("string"),
-            "arrival": F.col("row_id"),
-            "raw_payload": F.to_json(F.struct(*FEED_COLUMNS)),
-        }
-        return cls.split(as_cells(with_verdict(feed).withColumns(lineage)))
+    def view_of_feed(cls, feed: DataFrame) -> RawTables:
+        """A table of uncleaned feed rows with a ``row_id``, unstored. For a job that reads one raw table once."""
+        return cls.split(_feed_as_raw(feed, all_payloads=True))
+
+    @classmethod
+    def of_feed(cls, feed: DataFrame, all_payloads: bool = False) -> RawTables:
+        """The same, read, judged and trimmed once into a scratch table. By default only unsound rows get a payload."""
+        return cls.split(materialize(_feed_as_raw(feed, all_payloads), "raw"))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> RawTables:
-        layouts = {table: f"{ddl(_text_columns(table), 'string')}, {_LANDED_ARRIVAL}" for table in ENTITY_COLUMNS}
+        layouts = {table: f"{ddl(_text_columns(table), 'string')}, arrival bigint" for table in ENTITY_COLUMNS}
         return cls(*(spark.read.schema(layout).parquet(f"{folder}/{table}") for table, layout in layouts.items()))
 
     def by_name(self) -> dict[str, DataFrame]:

@@ -26,7 +26,7 @@ AIR_QUALITY_HASH = ("co", "no2", "pm2_5", "pm10", "aqi_us")
 
 
 def _newest(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sound = raw.where(F.isnull("bad_columns")).withColumn("recency", recency("batch_id", "arrival"))
+    sound = raw.where(F.isnull("bad_columns")).withColumn("recency", recency("batch_id", F.struct("site", "arrival")))
     return latest_per_key(sound.drop("site", "arrival", "raw_payload", "bad_columns"), keys, ["recency"])
 
 

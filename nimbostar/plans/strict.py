@@ -1,82 +1,219 @@
-"""The transform in strict mode: one bad value fails its whole batch, which then leaves no trace in the star."""
+"""The transform in strict mode: one bad value fails its whole batch, which then leaves no trace in the star.
 
+A batch is all rows with one execution id; rows without an id form one batch. Failed batches are held until a
+repair is retried. By then newer batches may have been loaded, so every strict load records what it *offered* to
+the star, and a repair gives way wherever a newer batch has offered or written the same fact or member.
+"""
+
+from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbostar.functions.cells import blank_to_null
+from nimbostar.functions.naming import run_day, run_number
 from nimbostar.ledger import FAILED, SUCCESS, Stage
+from nimbostar.ledger.runs import succeeded
 from nimbostar.ledger.store import Outcome
 from nimbostar.operators.lookup import join_summary
-from nimbostar.plans.raw import RawTables, bad_columns
-from nimbostar.plans.transform import StarLoad
+from nimbostar.operators.merge import ACTION, INSERT, KEEP, UPDATE
+from nimbostar.plans.land import landed
+from nimbostar.plans.raw import RawTables
+from nimbostar.plans.transform import BeforeFacts, StarLoad
 from nimbostar.session import in_parallel
-from nimbostar.sources.scratch import materialize, save, scratch_scope
-from nimbostar.sources.tables import Merge, Table
-from nimbostar.workspace import FACTS, Workspace
+from nimbostar.sources.feed import cells_of_payloads
+from nimbostar.sources.scratch import materialize, save_measured, scratch_scope
+from nimbostar.sources.tables import Days, Merge, Table
+from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
 
 FAILED_BATCHES = "failed_batches"
+SUPERSEDED = "superseded"
 
 _BATCH_LOG = (
-    "execution_id string, batch_id string, status string, feed_rows bigint, unsound_rows bigint, "
-    "first_bad_row_id bigint, weather_written bigint, air_written bigint, error_message string"
+    "execution_id string, batch_id string, attempt bigint, is_retry boolean, status string, feed_rows bigint, "
+    "unsound_rows bigint, first_bad_row_id bigint, bad_columns string, weather_written bigint, air_written bigint, "
+    "error_message string"
 )
+_HELD_ROWS = "held_by string, batch_id string, site string, row_id bigint, bad_columns string, raw_payload string"
+_OFFERS = "execution_id string, part string, sk bigint, observation_time timestamp_ntz, batch_id string, action string"
+_OFFER_KEY = ["sk", "observation_time"]
 
 
-def batch_log(space: Workspace) -> Table:
-    """The verdict on every batch of every strict run."""
+def _batch_log(space: Workspace) -> Table:
     return Table(space.spark, f"{space.folders.ledger}/batch_log", _BATCH_LOG)
 
 
-def judge_batches(feed: DataFrame) -> DataFrame:
-    """One row per batch with its counts, status and error. Rows without an id form one batch."""
-    judged = feed.select(blank_to_null("execution_id").alias("batch_id"), "row_id", bad_columns().alias("faults"))
-    kinds = judged.groupBy("batch_id", "faults").agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
+def offers(space: Workspace) -> Table:
+    """Every fact and member that a strict load offered to the star, with its batch and what became of it."""
+    return Table(space.spark, f"{space.folders.ledger}/offers", _OFFERS, "to_date(observation_time)")
+
+
+def batch_verdicts(space: Workspace) -> DataFrame:
+    """The verdict on every attempt to load a batch, in the strict runs that came to their end."""
+    return _batch_log(space).read().join(space.ledger.runs().where(succeeded()), "execution_id", "left_semi")
+
+
+def held_batches(space: Workspace) -> DataFrame:
+    """The failed attempts whose place no retry has taken."""
+    verdicts = batch_verdicts(space)
+    retried = verdicts.where("is_retry").groupBy("batch_id").agg(F.max("attempt").alias("last_retry"))
+    failed = join_summary(verdicts.where(F.col("status") == FAILED), retried, ["batch_id"], "left")
+    return failed.where("last_retry is null or attempt >= last_retry").drop("last_retry")
+
+
+def held_rows(space: Workspace) -> DataFrame:
+    """All rows of the held batches, in the feed's own columns. A landed row's ``row_id`` is its line number."""
+    stored = Table(space.spark, f"{space.folders.quarantine}/{FAILED_BATCHES}", _HELD_ROWS).read()
+    held = held_batches(space).select(F.col("execution_id").alias("held_by"), "batch_id")
+    return cells_of_payloads(join_summary(stored, held, ["held_by", "batch_id"], "left_semi"))
+
+
+def judge_batches(raw: RawTables) -> DataFrame:
+    """One row per batch with its counts, status, faulty columns and error."""
+    kinds = raw.observation.groupBy("batch_id", F.col("bad_columns").alias("faults")).agg(
+        F.count("*").alias("rows"), F.min(F.struct("site", "arrival")).alias("place")
+    )
     unsound = F.isnotnull("faults")
+    columns = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.split("faults", ",")))))
     batches = kinds.groupBy("batch_id").agg(
         F.sum("rows").alias("feed_rows"),
         F.sum(F.when(unsound, F.col("rows")).otherwise(0)).alias("unsound_rows"),
-        F.min(F.when(unsound, F.struct("row_id", "faults"))).alias("first_bad"),
+        F.min(F.when(unsound, F.struct("place", "faults"))).alias("first_bad"),
+        F.nullif(F.array_join(columns, ","), F.lit("")).alias("bad_columns"),
     )
+    place = F.concat_ws(" of ", "first_bad.place.arrival", "first_bad.place.site")
     return batches.withColumns(
         {
             "status": F.when(F.isnull("first_bad"), SUCCESS).otherwise(FAILED),
-            "first_bad_row_id": F.col("first_bad.row_id"),
-            "error_message": F.concat(F.lit("row "), "first_bad.row_id", F.lit(" has a bad "), "first_bad.faults"),
+            "first_bad_row_id": F.col("first_bad.place.arrival"),
+            "error_message": F.concat(F.lit("row "), place, F.lit(" has a bad "), "first_bad.faults"),
         }
     ).drop("first_bad")
 
 
-def transform_strictly(space: Workspace, run_date: date, feed: DataFrame, again: bool = False) -> Outcome | None:
-    """Load the batches of ``feed`` that are sound throughout, as one logged run.
+def transform_strictly(
+    space: Workspace,
+    run_date: date,
+    feed: DataFrame | None = None,
+    before_facts: BeforeFacts | None = None,
+    again: bool = False,
+) -> Outcome | None:
+    """Load the batches that are sound throughout, as one logged run: the day's landed ones, or those of ``feed``.
+
+    All batches are judged before the star is touched. Failed ones are kept whole; see ``held_rows``.
+    """
+
+    def work(execution_id: str) -> Outcome:
+        with scratch_scope(space.spark):
+            raw = landed(space, run_date) if feed is None else RawTables.of_feed(feed, all_payloads=True)
+            return _StrictLoad(space, run_date, execution_id, is_retry=False, before_facts=before_facts).run(raw)
+
+    return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again, after=Stage.LAND if feed is None else None)
+
+
+def retry_batches(space: Workspace, run_date: date, repairs: DataFrame) -> Outcome:
+    """Try again the held batches that ``repairs`` has rows for, as one logged run. Its other rows are ignored.
 
-    All batches are judged before the star is touched. Failed ones are kept whole in the quarantine, in the
-    feed's own columns, so that they can be repaired and passed to this job again.
+    A batch's repaired rows replace all its held ones. If they are sound it is released, and otherwise it stays held.
+    Newer means a later run day, then a higher run number; a batch without either is oldest.
     """
 
     def work(execution_id: str) -> Outcome:
         with scratch_scope(space.spark):
-            batches = materialize(judge_batches(feed), "batches")
-            failed = batches.where(F.col("status") == FAILED).select("batch_id")
-            in_failed_batch = blank_to_null("execution_id").eqNullSafe(F.col("batch_id"))
-            passing, held = (feed.join(failed, in_failed_batch, how) for how in ("left_anti", "left_semi"))
-            passing, held = in_parallel(
-                space.spark,
-                partial(materialize, passing, "passing"),
-                partial(save, held, space.quarantine(FAILED_BATCHES, execution_id)),
-            )
-            outcome = StarLoad(space, RawTables.of_feed(passing), execution_id).run()
-            verdicts = _with_facts_written(batches, outcome.merges)
-            batch_log(space).append(verdicts.withColumn("execution_id", F.lit(execution_id)))
-            return Outcome(outcome.tables, rejected=held.count())
-
-    return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again)
-
-
-def _with_facts_written(batches: DataFrame, merges: dict[str, Merge]) -> DataFrame:
-    for kind in FACTS:
-        written = merges[kind].changed_rows.groupBy("batch_id").agg(F.count("*").alias(f"{kind}_written"))
-        batches = join_summary(batches, written, ["batch_id"], "left").fillna(0, [f"{kind}_written"])
-    return batches
+            held = materialize(held_batches(space).select("batch_id"), "held")
+            raw = _only(RawTables.of_feed(repairs, all_payloads=True), held, "left_semi")
+            return _StrictLoad(space, run_date, execution_id, is_retry=True).run(raw)
+
+    return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again=True)
+
+
+def _only(raw: RawTables, batches: DataFrame, how: str) -> RawTables:
+    return RawTables(*(join_summary(rows, batches, ["batch_id"], how) for rows in raw))
+
+
+def _batch_order() -> Column:
+    return F.struct(run_day("batch_id").alias("day"), run_number("batch_id").alias("number"))
+
+
+def _with_offer_key(part: str, rows: DataFrame) -> DataFrame:
+    keyed = rows.withColumn("sk", F.col("condition_sk" if part == "conditions" else "location_sk"))
+    return keyed if part in FACTS else keyed.withColumn("observation_time", F.lit(None).cast("timestamp_ntz"))
+
+
+@dataclass(frozen=True)
+class _StrictLoad:
+    space: Workspace
+    run_date: date
+    execution_id: str
+    is_retry: bool
+    before_facts: BeforeFacts | None = None
+    _offered: dict[str, DataFrame] = field(default_factory=dict)
+
+    def run(self, raw: RawTables) -> Outcome:
+        batches = materialize(judge_batches(raw), "batches")
+        failed = batches.where(F.col("status") == FAILED).select("batch_id")
+        load = StarLoad(self.space, _only(raw, failed, "left_anti"), self.execution_id, screen=self._screen)
+        outcome, held = in_parallel(
+            self.space.spark,
+            partial(load.merge, DIMENSIONS + FACTS, self._record_offers),
+            partial(self._hold, _only(raw, failed, "left_semi")),
+        )
+        self._record_verdicts(batches)
+        return Outcome(outcome.tables, rejected=held)
+
+    def _hold(self, failed: RawTables) -> int:
+        rows = failed.observation.select(
+            F.lit(self.execution_id).alias("held_by"),
+            "batch_id",
+            "site",
+            F.col("arrival").alias("row_id"),
+            "bad_columns",
+            "raw_payload",
+        )
+        path = self.space.quarantine(FAILED_BATCHES, self.execution_id)
+        return save_measured(rows, path, size=F.count("*"))[1]["size"]
+
+    def _screen(self, part: str, rows: DataFrame, days: Days) -> DataFrame:
+        """Remember a part's offered rows and, in a retry, keep back those that a newer batch supersedes."""
+        offered, superseded = _with_offer_key(part, rows), F.lit(False)
+        if self.is_retry:
+            rivals = offers(self.space).read_days(days).where(F.col("part") == part).select(*_OFFER_KEY, "batch_id")
+            if part in FACTS:
+                stored = _with_offer_key(part, getattr(self.space.star, part).read_days(days))
+                rivals = rivals.unionByName(stored.select(*rivals.columns))
+            newest = rivals.groupBy(*_OFFER_KEY).agg(F.max(_batch_order()).alias("newest"))
+            offered = join_summary(offered, newest, _OFFER_KEY, "left")
+            superseded = (F.col("newest") > _batch_order()).eqNullSafe(True)
+        self._offered[part] = materialize(offered.withColumn(SUPERSEDED, superseded), "offered")
+        return self._offered[part].where(~F.col(SUPERSEDED)).select(*rows.columns)
+
+    def _record_offers(self, merges: dict[str, Merge]) -> None:
+        """This precedes the facts' writes. After those, a restart could no longer tell what the load has changed."""
+
+        def with_action(part: str) -> DataFrame:
+            offered, merged = self._offered[part], F.lit(None).cast("string")
+            if part in FACTS:
+                changes = _with_offer_key(part, merges[part].changed_rows).select(*_OFFER_KEY, ACTION)
+                offered, merged = offered.join(changes, _OFFER_KEY, "left"), F.coalesce(ACTION, F.lit(KEEP))
+            action = F.when(F.col(SUPERSEDED), SUPERSEDED).otherwise(merged)
+            return offered.select(F.lit(part).alias("part"), *_OFFER_KEY, "batch_id", action.alias("action"))
+
+        rows = reduce(DataFrame.unionByName, map(with_action, self._offered))
+        offers(self.space).append(rows.withColumn("execution_id", F.lit(self.execution_id)))
+        if self.before_facts:
+            self.before_facts(merges)
+
+    def _record_verdicts(self, batches: DataFrame) -> None:
+        """Count the facts that this attempt wrote, together with the stopped ones that it completes."""
+        attempts = self.space.ledger.history(self.run_date).since_last_success(Stage.TRANSFORM)
+        changed = F.col("execution_id").isin(attempts) & F.col("action").isin(INSERT, UPDATE)
+        facts = offers(self.space).read().where(changed).select("part", *_OFFER_KEY, "batch_id").distinct()
+        counts = {f"{part}_written": F.count_if(F.col("part") == part) for part in FACTS}
+        written = facts.groupBy("batch_id").agg(*(count.alias(name) for name, count in counts.items()))
+        log = _batch_log(self.space)
+        earlier = log.read().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        for known in (written, earlier):
+            batches = join_summary(batches, known, ["batch_id"], "left")
+        own = {"execution_id": F.lit(self.execution_id), "is_retry": F.lit(self.is_retry)}
+        log.append(batches.fillna(0, [*counts, "attempt"]).withColumns(own | {"attempt": F.col("attempt") + 1}))

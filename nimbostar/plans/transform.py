@@ -10,8 +10,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nimbostar.ledger import Stage
 from nimbostar.ledger.store import Outcome, RowCounts
@@ -20,8 +22,8 @@ from nimbostar.plans.land import landed
 from nimbostar.plans.raw import RawTables
 from nimbostar.plans.star import StarRules, keyed_facts, keyed_members, member_keys
 from nimbostar.session import in_parallel, map_in_parallel
-from nimbostar.sources.scratch import save, scratch_scope
-from nimbostar.sources.tables import Days, Merge
+from nimbostar.sources.scratch import save, save_measured, scratch_scope
+from nimbostar.sources.tables import Days, Merge, parse_days
 from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
 
 UNSOUND_ROWS = "unsound_rows"
@@ -37,6 +39,18 @@ STAGING_TABLES = {
 # Called when the dimensions are written, with the fact merges that are computed but not yet applied.
 BeforeFacts = Callable[[dict[str, Merge]], None]
 
+# Given a part, the keyed rows that are offered to it and their days, returns those that may be merged.
+Screen = Callable[[str, DataFrame, Days], DataFrame]
+
+
+class Staged(NamedTuple):
+    """A staging table, its size and, for a fact, how its readings lie in the calendar."""
+
+    rows: DataFrame
+    size: int
+    outside_calendar: int
+    days: Days
+
 
 @dataclass(frozen=True)
 class LoadOutcome(Outcome):
@@ -54,6 +68,7 @@ class StarLoad:
     raw: RawTables
     load_id: str
     rules: StarRules = StarRules()
+    screen: Screen | None = None
 
     def run(self, parts: Sequence[str] = DIMENSIONS + FACTS, before_facts: BeforeFacts | None = None) -> LoadOutcome:
         """Quarantine the unsound rows and merge the sound ones."""
@@ -65,43 +80,44 @@ class StarLoad:
         spark, star = self.space.spark, self.space.star
         star.recover()
         keys: dict[str, DataFrame] = {}
-        days: dict[str, Days] = {}
 
-        def stage_and_inspect(part: str) -> DataFrame:
-            rows, table = self.stage(part), getattr(star, part)
+        def stage_and_number(part: str) -> Staged:
+            result = self.stage(part)
             if part in DIMENSIONS:
-                keys[part] = member_keys(rows, table.read(), *getattr(self.rules, part).keys)
-            else:
-                days[part] = table.count_by_day(rows.where(self.space.calendar.holds("observation_time")))
-            return rows
+                keys[part] = member_keys(result.rows, getattr(star, part).read(), *getattr(self.rules, part).keys)
+            elif result.outside_calendar:
+                dropped = result.rows.where(~self.space.calendar.holds("observation_time")).drop("recency")
+                save(dropped, self.space.quarantine(f"{part}_outside_calendar", self.load_id))
+            return result
 
         def prepare(part: str) -> Merge:
+            rows, days = staged[part].rows, staged[part].days
             if part in DIMENSIONS:
-                source = keyed_members(staged[part], keys[part], self.space.now())
+                source = keyed_members(rows, keys[part], self.space.now())
             else:
-                source = keyed_facts(staged[part], self.space.calendar, self.space.now(), **keys)
-            return getattr(star, part).prepare_merge(source, getattr(self.rules, part), days.get(part))
-
-        staged = map_in_parallel(spark, stage_and_inspect, parts)
-        merges, *counts = in_parallel(
-            spark,
-            partial(map_in_parallel, spark, prepare, parts),
-            *(partial(self._account_for, part, staged[part]) for part in parts),
-        )
+                source = keyed_facts(rows, self.space.calendar, self.space.now(), **keys)
+            if self.screen:
+                source = self.screen(part, source, days)
+            return getattr(star, part).prepare_merge(source, getattr(self.rules, part), days)
+
+        staged = map_in_parallel(spark, stage_and_number, parts)
+        merges = map_in_parallel(spark, prepare, parts)
         facts = {part: merge for part, merge in merges.items() if part in FACTS}
         in_parallel(spark, *(merge.apply for part, merge in merges.items() if part in DIMENSIONS))
         if before_facts:
             before_facts(facts)
         in_parallel(spark, *(merge.apply for merge in facts.values()))
 
+        counts = [RowCounts(STAGING_TABLES[part], staged[part].size) for part in parts]
         counts += [RowCounts(merge.table.name, merge.inserted, merge.updated) for merge in merges.values()]
         return LoadOutcome(counts, rejected=0, merges=merges)
 
     def quarantine(self) -> int:
         """Set the unsound rows aside with their reasons, and count them."""
-        return save(self.raw.unsound(), self.space.quarantine(UNSOUND_ROWS, self.load_id)).count()
+        path = self.space.quarantine(UNSOUND_ROWS, self.load_id)
+        return save_measured(self.raw.unsound(), path, size=F.count("*"))[1]["size"]
 
-    def stage(self, part: str) -> DataFrame:
+    def stage(self, part: str) -> Staged:
         """Replace a part's staging table, and return it as read back."""
         raw, zone = self.raw, self.space.zone
         conform = {
@@ -110,14 +126,15 @@ class StarLoad:
             "weather": partial(staging.conform_observations, raw.observation),
             "air": partial(staging.conform_air_quality, raw.air, zone),
         }
-        return save(conform[part](), f"{self.space.folders.staging}/{STAGING_TABLES[part]}")
-
-    def _account_for(self, part: str, staged: DataFrame) -> RowCounts:
-        """Count a staging table, and report the readings in it that the calendar drops."""
-        if part in FACTS:
-            dropped = staged.where(~self.space.calendar.holds("observation_time")).drop("recency")
-            save(dropped, self.space.quarantine(f"{part}_outside_calendar", self.load_id))
-        return RowCounts(STAGING_TABLES[part], staged.count())
+        loadable = self.space.calendar.holds("observation_time") if part in FACTS else F.lit(True)
+        rows, found = save_measured(
+            conform[part](),
+            f"{self.space.folders.staging}/{STAGING_TABLES[part]}",
+            size=F.count("*"),
+            outside=F.count_if(~loadable),
+            days=getattr(self.space.star, part).days_among(loadable),
+        )
+        return Staged(rows, found["size"], found["outside"], parse_days(found["days"]))
 
 
 def transform(
@@ -128,14 +145,14 @@ def transform(
     before_facts: BeforeFacts | None = None,
     again: bool = False,
 ) -> LoadOutcome | None:
-    """Load the day's landed rows into the star as one logged run; None if the day is done already.
+    """Load the day's landed rows into the star as one logged run; None if its last landing is loaded already.
 
     ``feed`` takes the place of the raw tables for rows that come as a table with a ``row_id``.
     """
 
     def work(execution_id: str) -> LoadOutcome:
-        raw = landed(space, run_date) if feed is None else RawTables.of_feed(feed)
         with scratch_scope(space.spark):
+            raw = landed(space, run_date) if feed is None else RawTables.of_feed(feed)
             return StarLoad(space, raw, execution_id, rules).run(before_facts=before_facts)
 
-    return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again)
+    return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again, after=Stage.LAND if feed is None else None)

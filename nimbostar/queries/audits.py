@@ -46,7 +46,7 @@ def readings_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each extract batch's row counts in the ledger, the feed and the facts."""
     names = (*LEDGER, "raw_feed", "fact_weather_daily", "fact_air_quality_daily")
-    return feed.reconcile_batches(*map(Snapshot(spark, folder).scan, names))
+    return feed.reconcile_batches(*map(Snapshot(spark, folder).table, names))
 
 
 def misresolved_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def location_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The names that stand for one place."""
-    return locations.alias_groups(Snapshot(spark, folder).scan("raw_feed"))
+    return locations.alias_groups(Snapshot(spark, folder).table("raw_feed"))
 
 
 def unit_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:

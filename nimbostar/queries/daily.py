@@ -1,17 +1,24 @@
 """Whole days through all stages, starting from a snapshot's star and warehouse and an empty ledger."""
 
 from contextlib import suppress
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.ledger import Stage
 from nimbostar.operators.lookup import lookup_required
+from nimbostar.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from nimbostar.plans.daily import backfill, load_day, run_day
+from nimbostar.plans.strict import held_batches
 from nimbostar.queries.snapshot import STAR, WAREHOUSE, Snapshot
 from nimbostar.schema import AIR_READINGS, FACT_KEY
 from nimbostar.sources.feed import file_days
+from nimbostar.sources.scratch import materialize
+
+_FACT = ["fact_kind", "location_id", "observation_time"]
+_SHOWN = ("condition_id", "temp_c", "humidity_pct", "pressure_in", "pm2_5", "us_epa_index", "batch_id")
 
 
 class PlannedStop(Exception):
@@ -23,13 +30,41 @@ def daily_run_end_to_end(spark: SparkSession, folder: str, run_date: date = date
     snapshot = Snapshot(spark, folder)
     space, transport = snapshot.workspace("location_catalog", *STAR, *WAREHOUSE), snapshot.transport(run_date)
     run_day(space, run_date, transport, recorded_runs=transport.runs())
+    return space.warehouse.all_facts([run_date]).select(*_FACT, *_SHOWN)
+
+
+def late_site_reload(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 31)) -> DataFrame:
+    """Run a day with each site's first run only, then twice with all runs, stopping once before landing.
+
+    Returns the warehouse's facts of that day, with what the load of the late sites did to each.
+    """
+    snapshot = Snapshot(spark, folder)
+    space = snapshot.workspace("location_catalog", *STAR, *WAREHOUSE, load_time=datetime.combine(run_date, time(20)))
+    later, transport = replace(space, load_time=datetime.combine(run_date, time(23))), snapshot.transport(run_date)
+    first_runs = transport.runs().groupBy("site").agg(F.min(F.struct("attempt", "execution_id")).alias("first"))
+    run_day(space, run_date, transport, recorded_runs=first_runs.select("site", "first.*"))
+    early = materialize(space.warehouse.all_facts([run_date]).select(*_FACT, F.col("loaded_at").alias("early")), "early")
 
-    warehouse = space.warehouse
-    weather = warehouse.weather.read_days([run_date]).withColumn("fact_kind", F.lit("weather"))
-    air = warehouse.air.read_days([run_date]).withColumn("fact_kind", F.lit("air"))
-    readings = ("condition_id", "temp_c", "humidity_pct", "pressure_in", "pm2_5", "us_epa_index")
-    facts = warehouse.with_natural_keys(weather.unionByName(air, allowMissingColumns=True))
-    return facts.select("fact_kind", "location_id", "observation_time", *readings, "batch_id")
+    def stop(stage: Stage) -> None:
+        raise PlannedStop(f"stopped after the stage {stage.process_type}")
+
+    with suppress(PlannedStop):
+        run_day(later, run_date, transport, recorded_runs=transport.runs(), progress=stop)
+    run_day(later, run_date, transport, recorded_runs=transport.runs())
+
+    action = F.when(F.isnull("early"), INSERT).when(F.col("early") != F.col("loaded_at"), UPDATE).otherwise(KEEP)
+    return space.warehouse.all_facts([run_date]).join(early, _FACT, "left").select(*_FACT, *_SHOWN, action.alias(ACTION))
+
+
+def strict_daily_load(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 29)) -> DataFrame:
+    """Load one day's files in strict mode; return the warehouse's facts of that day and the batches held back."""
+    space = Snapshot(spark, folder).workspace("feed_lines", *STAR, *WAREHOUSE)
+    load_day(space, run_date, strict=True)
+    facts = space.warehouse.all_facts([run_date]).selectExpr(
+        "fact_kind as row_kind", "batch_id", "location_id", "observation_time", "coalesce(temp_c, pm2_5) as reading"
+    )
+    held = held_batches(space).selectExpr("'failed_batch' as row_kind", "batch_id", "feed_rows as held_rows", "bad_columns")
+    return facts.unionByName(held, allowMissingColumns=True)
 
 
 def backfill_feed_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +85,7 @@ def resume_stopped_run(spark: SparkSession, folder: str, run_date: date = date(2
 
     Each row also shows how many attempts the ledger has for each stage.
     """
-    space = Snapshot(spark, folder).workspace("feed_lines", *STAR, *WAREHOUSE, file_day=run_date)
+    space = Snapshot(spark, folder).workspace("feed_lines", *STAR, *WAREHOUSE)
 
     def stop(_) -> None:
         raise PlannedStop("stopped after the dimensions were written")

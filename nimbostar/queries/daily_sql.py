@@ -1,6 +1,15 @@
 """What the whole-day queries return, in DuckDB SQL."""
 
-from nimbostar.queries.sql_parts import FILE_ROWS, MERGED_AIR, MERGED_WEATHER, STAGED, each, extracted, feed_cells
+from nimbostar.queries.sql_parts import (
+    FILE_ROWS,
+    IN_SOUND_BATCH,
+    MERGED_AIR,
+    MERGED_WEATHER,
+    STAGED,
+    each,
+    extracted,
+    feed_cells,
+)
 from nimbostar.schema import AIR_READINGS
 
 _LINE_ORDER = "row_number() OVER (ORDER BY file_path, line_no)"
@@ -38,3 +47,38 @@ SELECT location_id, observation_time, {each(AIR_READINGS)}, batch_id, CAST(1 AS
        CAST(2 AS bigint) AS transform_runs, CAST(1 AS bigint) AS publish_runs
 FROM air WHERE CAST(observation_time AS date) = DATE '2025-03-27'
 """
+
+_FIRST_RUNS = "SELECT arg_min(execution_id, first_response) FROM runs WHERE run_date = DATE '2025-03-31' GROUP BY site"
+_ENTRY_ORDER = "row_number() OVER (ORDER BY site, entry_id)"
+
+
+def _with_late_action(kind: str) -> str:
+    return f"""SELECT '{kind}' AS fact_kind, * FROM {kind} JOIN (
+        SELECT location_id, observation_time,
+               CASE 2 WHEN min(load_no) THEN 'insert' WHEN max(load_no) THEN 'update' ELSE 'keep' END AS late_action
+        FROM {kind}_changes GROUP BY ALL
+    ) USING (location_id, observation_time)"""
+
+
+LATE_SITE_RELOAD = f"""
+WITH {extracted("2025-03-31")}, {feed_cells("extracted", _ENTRY_ORDER, f"if(execution_id IN ({_FIRST_RUNS}), 1, 2)")},
+{STAGED}, {MERGED_WEATHER}, {MERGED_AIR}
+SELECT fact_kind, location_id, observation_time, condition_id, temp_c, humidity_pct, pressure_in, pm2_5,
+       us_epa_index, batch_id, late_action AS merge_action
+FROM ({_with_late_action("weather")} UNION ALL BY NAME {_with_late_action("air")})
+WHERE coalesce(observation_date, CAST(observation_time AS date)) = DATE '2025-03-31'
+"""
+
+STRICT_DAILY_LOAD = f"""
+WITH {FILE_ROWS}, {feed_cells("file_rows WHERE file_day = DATE '2025-03-29'", _LINE_ORDER, passes=IN_SOUND_BATCH)},
+{STAGED}, {MERGED_WEATHER}, {MERGED_AIR}
+SELECT 'weather' AS row_kind, batch_id, location_id, observation_time, temp_c AS reading
+FROM weather WHERE observation_date = DATE '2025-03-29'
+UNION ALL
+SELECT 'air', batch_id, location_id, observation_time, pm2_5
+FROM air WHERE CAST(observation_time AS date) = DATE '2025-03-29'
+UNION ALL BY NAME
+SELECT 'failed_batch' AS row_kind, execution_id AS batch_id, count(*) AS held_rows,
+       array_to_string(list_sort(list_distinct(string_split(string_agg(bad_columns, ','), ','))), ',') AS bad_columns
+FROM cells GROUP BY execution_id HAVING count(cells.bad_columns) > 0
+"""

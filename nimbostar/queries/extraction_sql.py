@@ -86,3 +86,24 @@ SELECT run_date, path AS leaf_path,
 FROM nodes JOIN (SELECT run_date, count(*) AS day_responses FROM taken GROUP BY ALL) USING (run_date)
 WHERE json_type(node) <> 'OBJECT' GROUP BY ALL
 """
+
+EXTRACT_TO_STORED_PATHS = rf"""
+WITH {extracted("2025-03-30")},
+sites AS (
+    SELECT listed.site, config_id IS NULL AS config_created,
+           regexp_extract(replace(if(config_created, 'data/', target_path), '\', '/'), '(?s)^.*/')
+               || 'feed_20250330.csv' AS output_file,
+           string_split(regexp_replace(output_file, '^[A-Za-z]:', ''), '/') AS parts
+    FROM (SELECT DISTINCT site FROM location_catalog) listed
+    LEFT JOIN run_configs ON config_name = 'EXT_' || listed.site || '_20250330'
+    QUALIFY row_number() OVER (PARTITION BY listed.site ORDER BY config_id DESC) = 1
+),
+feeds AS (
+    SELECT site, array_to_string([part FOR part IN parts IF part NOT IN ('', '.')], '/') AS found_at, execution_id,
+           count(*) AS file_rows
+    FROM extracted JOIN sites USING (site) WHERE NOT list_contains(parts, '..') GROUP BY ALL
+)
+SELECT site, config_created, output_file, if(found_at IS NULL, 'failed', 'success') AS status, found_at, execution_id,
+       coalesce(file_rows, 0) AS file_rows
+FROM sites LEFT JOIN feeds USING (site)
+"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.functions.naming import dated_name, run_id
-from nimbostar.functions.payload import LOAD_ID_FIELD, payload_field, payload_size
+from nimbostar.functions.payload import LOAD_ID_FIELD, payload_field, payload_size, row_payload
 from nimbostar.ledger import Stage
-from nimbostar.plans.land import land_by_site, landed, with_payload
+from nimbostar.plans.land import land, landed
 from nimbostar.plans.raw import ENTITY_COLUMNS
 from nimbostar.quality import inbox
 from nimbostar.queries.snapshot import LEDGER, Snapshot
@@ -21,10 +21,10 @@ from nimbostar.sources.tables import no_rows
 
 def land_daily_feed(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 28)) -> DataFrame:
     """Land one day for the sites that the ledger shows unfinished, and return all four raw tables' rows."""
-    space = Snapshot(spark, folder).workspace("feed_lines", *LEDGER, file_day=run_date)
+    space = Snapshot(spark, folder).workspace("feed_lines", *LEDGER)
     cells = [name for name in FEED_COLUMNS if any(name in own for own in ENTITY_COLUMNS.values())]
     columns = ["raw_table", "site", "batch_id", *cells]
-    if not land_by_site(space, run_date):
+    if not land(space, run_date, log_sites=True):
         return no_rows(spark, ddl(columns, "string"))
     tables = [
         rows.select(F.lit(name).alias("raw_table"), "site", "batch_id", *ENTITY_COLUMNS[name])
@@ -36,7 +36,8 @@ def land_daily_feed(spark: SparkSession, folder: str, run_date: date = date(2025
 def read_drifting_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All files of the inbox as one table, each read by its own header."""
     space = Snapshot(spark, folder).workspace("feed_lines")
-    return feed.feed_rows(feed.read_lines(spark, space.folders.inbox))
+    records = feed.read_records(feed.list_files(spark, space.folders.inbox))
+    return feed.align_by_name(records).select("file_path", *FEED_COLUMNS)
 
 
 def feed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +57,8 @@ def recover_payload_fields(
     """Store every line as the payload of its file's first landing, and read some fields back from there."""
     snapshot = Snapshot(spark, folder)
     config_name = dated_name(Stage.LAND.prefix, feed.file_site("file_path"), feed.file_day("file_path"))
-    lines = snapshot.table("feed_lines").withColumn(LOAD_ID_FIELD, run_id(config_name, F.lit(1)))
-    payloads = with_payload(lines).select("file_path", "line_no", "raw_payload")
+    payload = row_payload("names", "values", run_id(config_name, F.lit(1))).alias("raw_payload")
+    payloads = feed.data_lines(snapshot.table("feed_lines")).select("file_path", "line_no", payload)
     stored = save(payloads, f"{snapshot.workspace().folders.raw}/payloads")
     recovered = {name: payload_field("raw_payload", name) for name in (LOAD_ID_FIELD, *fields)}
     return stored.withColumn("field_count", payload_size("raw_payload")).withColumns(recovered)

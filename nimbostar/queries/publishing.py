@@ -1,9 +1,9 @@
 """The publish stage and the other ways of handing on a snapshot's star."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nimbostar.plans import publish
 from nimbostar.plans.export import export_weather, read_export
 from nimbostar.queries.snapshot import STAR, WAREHOUSE, Snapshot
-from nimbostar.session import in_parallel, is_single_machine
+from nimbostar.session import in_parallel, is_single_machine, map_in_parallel
 from nimbostar.sources.jdbc import Database
 from nimbostar.sources.scratch import materialize
 from nimbostar.sources.tables import Table
@@ -34,27 +34,43 @@ _REORDERED_AIR = (
 )
 
 
-def publish_warehouse(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 5)) -> DataFrame:
-    """Publish one day, and return the key and one check value of every warehouse row."""
-    space = Snapshot(spark, folder).workspace(*STAR, *WAREHOUSE)
-    publish.publish(space, run_date)
-
-    def listed(table: Table, *columns: str) -> DataFrame:
-        return table.read().selectExpr(*columns).withColumn("table_name", F.lit(table.name))
-
+def _listed(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The key and one check value of every row of a warehouse, whose tables ``read`` gives by name."""
     member = ("hash_key", "updated_at as stamped_at")
     fact = ("location_sk as sk", "observation_time", "batch_id", "loaded_at as stamped_at")
-    tables = [
-        listed(space.warehouse.locations, "location_sk as sk", "location_id as member_id", *member),
-        listed(space.warehouse.conditions, "condition_sk as sk", "condition_id as member_id", *member),
-        listed(space.warehouse.weather, "temp_c as reading", *fact),
-        listed(space.warehouse.air, "pm2_5 as reading", *fact),
+    shown = [
+        ("location_sk as sk", "location_id as member_id", *member),
+        ("condition_sk as sk", "condition_id as member_id", *member),
+        ("temp_c as reading", *fact),
+        ("pm2_5 as reading", *fact),
     ]
+    tables = (read(name).selectExpr(*columns, f"'{name}' as table_name") for name, columns in zip(STAR, shown))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
         "table_name", "sk", "member_id", "hash_key", "observation_time", "batch_id", "reading", "stamped_at"
     )
 
 
+def publish_warehouse(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 5)) -> DataFrame:
+    """Publish one day, and return the key and one check value of every warehouse row."""
+    space = Snapshot(spark, folder).workspace(*STAR, *WAREHOUSE)
+    publish.publish(space, run_date)
+    return _listed({table.name: table.read() for table in space.warehouse}.get)
+
+
+def publish_to_database(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 5)) -> DataFrame:
+    """Publish the day before and then a day twice to a warehouse in a database, and list that warehouse's rows."""
+    snapshot = Snapshot(spark, folder)
+    space = snapshot.workspace(*STAR)
+    stored = {table.name: table.empty() for table in space.star}
+    stored |= {name.removeprefix("dw_"): snapshot.table(name) for name in WAREHOUSE}
+    with session_database(spark) as shared, shared.temporary(*STAR) as database:
+        map_in_parallel(spark, lambda name: database.load(stored[name], name), STAR)
+        publish.publish(space, run_date - timedelta(days=1), database=database)
+        publish.publish(space, run_date, database=database)
+        publish.publish(space, run_date, again=True, database=database)
+        return materialize(_listed(lambda name: database.read(name, stored[name].columns[0])), "database-tables")
+
+
 def publish_row_counts(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 5)) -> DataFrame:
     """Publish one day, refreshing changed members too, and return the ledger's count of rows per table."""
     space = Snapshot(spark, folder).workspace(*STAR, *WAREHOUSE)
@@ -129,11 +145,11 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
 
 def database_day_copy(spark: SparkSession, folder: str, day: date = date(2025, 3, 5)) -> DataFrame:
     """Load star and warehouse facts into two database tables, copy one day over, and return the second table."""
-    snapshot, suffix = Snapshot(spark, folder), uuid.uuid4().hex[:8]
+    snapshot = Snapshot(spark, folder)
     star = snapshot.table("fact_weather_daily").select(*DATABASE_COLUMNS)
     warehouse = snapshot.table("dw_fact_weather_daily").select(*DATABASE_COLUMNS)
-    source, target = f"star_weather_{suffix}", f"warehouse_weather_{suffix}"
-    with session_database(spark) as database:
+    source, target = "star_weather", "warehouse_weather"
+    with session_database(spark) as shared, shared.temporary(source, target) as database:
         in_parallel(spark, partial(database.load, star, source), partial(database.load, warehouse, target))
         database.replace_day(target, database.read(source, split_by="location_sk"), "observation_date", day)
         return materialize(database.read(target, split_by="location_sk").to(warehouse.schema), "database-table")

@@ -4,12 +4,14 @@ from nimbostar.queries.publishing import DATABASE_COLUMNS
 from nimbostar.queries.sql_parts import each, fixed
 
 
-def _with_day_replaced(day: str) -> str:
-    return f"""SELECT * FROM dw_fact_weather_daily WHERE observation_date <> DATE '{day}'
-    UNION ALL SELECT * FROM fact_weather_daily WHERE observation_date = DATE '{day}'"""
+def _with_day_replaced(*days: str) -> str:
+    listed = each(days, "DATE '{0}'")
+    return f"""SELECT * FROM dw_fact_weather_daily WHERE observation_date NOT IN ({listed})
+    UNION ALL SELECT * FROM fact_weather_daily WHERE observation_date IN ({listed})"""
 
 
-PUBLISH_WAREHOUSE = f"""
+def _published(*days: str) -> str:
+    return f"""
 SELECT table_name, sk, member_id, hash_key, observation_time, batch_id, reading, stamped_at FROM (
     SELECT 'dim_location' AS table_name, location_sk AS sk, location_id AS member_id, hash_key, updated_at AS stamped_at
     FROM (FROM dw_dim_location UNION ALL FROM dim_location ANTI JOIN dw_dim_location USING (location_id))
@@ -20,14 +22,19 @@ SELECT table_name, sk, member_id, hash_key, observation_time, batch_id, reading,
     UNION ALL BY NAME
     SELECT 'fact_weather_daily' AS table_name, location_sk AS sk, observation_time, batch_id, temp_c AS reading,
            loaded_at AS stamped_at
-    FROM ({_with_day_replaced("2025-03-05")})
+    FROM ({_with_day_replaced(*days)})
     UNION ALL BY NAME
     SELECT 'fact_air_quality_daily' AS table_name, location_sk AS sk, observation_time, batch_id, pm2_5 AS reading,
            loaded_at AS stamped_at
-    FROM fact_air_quality_daily WHERE CAST(observation_time AS date) = DATE '2025-03-05'
+    FROM fact_air_quality_daily WHERE CAST(observation_time AS date) IN ({each(days, "DATE '{0}'")})
 )
 """
 
+
+PUBLISH_WAREHOUSE = _published("2025-03-05")
+
+PUBLISH_TO_DATABASE = _published("2025-03-04", "2025-03-05")
+
 REPLACE_FACT_DAYS = f"SELECT * FROM ({_with_day_replaced('2025-03-04')}) WHERE observation_date <> DATE '2025-02-20'"
 
 REPUBLISH_CHANGED_DAYS = """

@@ -13,7 +13,7 @@ from nimbostar import schema
 from nimbostar.session import map_in_parallel
 from nimbostar.sources.catalog import parse_entries, write_catalog
 from nimbostar.sources.feed import write_lines
-from nimbostar.sources.files import names_matching, rename, row_groups
+from nimbostar.sources.files import names_matching, rename
 from nimbostar.sources.scratch import new_scratch
 from nimbostar.sources.transport import RecordedTransport
 from nimbostar.streaming import drain
@@ -27,6 +27,7 @@ LAYOUTS = {
     ),
     "feed_lines": "file_path string, line_no bigint, line_text string",
     "raw_feed": f"row_id bigint, {schema.ddl(schema.FEED_COLUMNS, 'string')}",
+    "repaired_feed": f"row_id bigint, {schema.ddl(schema.FEED_COLUMNS, 'string')}",
     "dim_location": schema.DIM_LOCATION,
     "dim_weather_condition": schema.DIM_CONDITION,
     "fact_weather_daily": schema.FACT_WEATHER,
@@ -40,13 +41,6 @@ LAYOUTS = {
     ),
 }
 
-_TEXT_TABLE_KEYS = {
-    "location_catalog": ["entry_id"],
-    "api_responses": ["response_id"],
-    "feed_lines": ["file_path", "line_no"],
-    "raw_feed": ["row_id"],
-}
-
 STAR = ("dim_location", "dim_weather_condition", "fact_weather_daily", "fact_air_quality_daily")
 WAREHOUSE = ("dw_dim_location", "dw_fact_weather_daily")
 LEDGER = ("run_configs", "run_log")
@@ -60,20 +54,8 @@ class Snapshot:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def scan(self, name: str) -> DataFrame:
-        """A table as it is stored, for work that costs little per row."""
-        return self.spark.read.schema(LAYOUTS[name]).parquet(self.path(name))
-
     def table(self, name: str) -> DataFrame:
-        """A table, ready to be worked on by all cores.
-
-        Parsing text costs far more than moving it. So a text table that was captured as one file of too few
-        row groups is spread out first. Any table of real size splits by itself and is not shuffled.
-        """
-        rows, cores = self.scan(name), self.spark.sparkContext.defaultParallelism
-        if name in _TEXT_TABLE_KEYS and (row_groups(self.spark, self.path(name)) or cores) * 2 < cores:
-            return rows.repartition(cores, *_TEXT_TABLE_KEYS[name])
-        return rows
+        return self.spark.read.schema(LAYOUTS[name]).parquet(self.path(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
@@ -83,18 +65,18 @@ class Snapshot:
 
     def lines(self, day: date | None = None) -> DataFrame:
         """The lines of the feed files of one day, or of all days."""
-        lines = self.scan("feed_lines")
+        lines = self.table("feed_lines")
         return lines.where(F.col("file_path").endswith(f"_{day:%Y%m%d}.csv")) if day else lines
 
     def transport(self, day: date | None = None) -> RecordedTransport:
         """The service as it answered on one run date, or on all."""
-        responses = self.scan("api_responses")
+        responses = self.table("api_responses")
         return RecordedTransport(responses.where(F.col("run_date") == day) if day else responses)
 
-    def workspace(self, *names: str, load_time: datetime | None = None, file_day: date | None = None) -> Workspace:
+    def workspace(self, *names: str, load_time: datetime | None = None) -> Workspace:
         """A new workspace in the shared folder that holds the named tables in the form that jobs expect.
 
-        The catalog becomes XML files, and the feed lines (of ``file_day``, if given) become CSV files.
+        The catalog becomes XML files, and all feed lines become CSV files.
         """
         space = Workspace(self.spark, Folders.under(new_scratch(self.spark, "workspace")), load_time=load_time)
         writers = {
@@ -105,11 +87,7 @@ class Snapshot:
             **{table.name: table.replace for table in space.star},
             **{f"dw_{table.name}": table.replace for table in space.warehouse},
         }
-
-        def restore(name: str) -> None:
-            writers[name](self.lines(file_day) if name == "feed_lines" else self.scan(name))
-
-        map_in_parallel(self.spark, restore, names)
+        map_in_parallel(self.spark, lambda name: writers[name](self.table(name)), names)
         return space
 
 

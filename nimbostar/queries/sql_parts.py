@@ -212,6 +212,10 @@ sound AS (FROM cells WHERE bad_columns IS NULL AND {passes})"""
 
 SOUND = feed_cells()
 
+IN_SOUND_BATCH = """NOT EXISTS (
+    FROM cells other WHERE other.bad_columns IS NOT NULL AND other.load_no = cells.load_no
+                       AND other.execution_id IS NOT DISTINCT FROM cells.execution_id)"""
+
 _EPOCH = """CASE WHEN localtime_epoch IS NULL THEN 0
     WHEN regexp_full_match(localtime_epoch, '[0-9]{1,10}') THEN try_cast(localtime_epoch AS bigint) END"""
 _EPOCH_CLOCK = f"TIMESTAMP '1970-01-01 07:00:00' + to_seconds({_EPOCH})"

@@ -72,19 +72,19 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_region_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly weather figures per region after streaming the raw feed."""
     snapshot = Snapshot(spark, folder)
-    view = views.HourlyRegionWeather(snapshot.workspace(), snapshot.scan("dim_location"))
+    view = views.HourlyRegionWeather(snapshot.workspace(), snapshot.table("dim_location"))
     return _replayed(view, snapshot.table("raw_feed"), F.col("row_id")).drop("temp_rows", "last_batch")
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """The service's errors in sliding windows after streaming the responses in time order."""
     snapshot = Snapshot(spark, folder)
-    statuses = snapshot.scan("api_responses").select("fetched_at", "http_status")
-    return _replayed(views.FetchHealth(snapshot.workspace()), statuses, clock_micros("fetched_at"))
+    statuses = snapshot.table("api_responses").select("fetched_at", "http_status")
+    return _replayed(views.FetchHealth(snapshot.workspace()), statuses, clock_micros("fetched_at")).drop("last_batch")
 
 
 def stream_pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The episodes of unhealthy air after streaming the air facts in time order."""
     snapshot = Snapshot(spark, folder)
-    readings = snapshot.scan("fact_air_quality_daily").select(*FACT_KEY, "us_epa_index", "pm2_5")
+    readings = snapshot.table("fact_air_quality_daily").select(*FACT_KEY, "us_epa_index", "pm2_5")
     return _replayed(views.PollutionEpisodes(snapshot.workspace()), readings, clock_micros("observation_time"))

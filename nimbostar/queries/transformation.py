@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from nimbostar.analytics.weather import facts_per_day
 from nimbostar.functions.cells import blank_to_null
+from nimbostar.ledger import Stage
 from nimbostar.ledger.store import RowCounts
 from nimbostar.operators.calendar import Calendar
+from nimbostar.operators.lookup import lookup_optional
+from nimbostar.plans.aliases import merge_aliases
 from nimbostar.plans.raw import RawTables, split_unsound
 from nimbostar.plans.star import location_keys, resolve_keys
-from nimbostar.plans.strict import batch_log, transform_strictly
+from nimbostar.plans.strict import batch_verdicts, offers, retry_batches, transform_strictly
 from nimbostar.plans.transform import STAGING_TABLES, UNSOUND_ROWS, StarLoad, transform
+from nimbostar.quality.locations import alias_groups
 from nimbostar.queries.snapshot import STAR, Snapshot
-from nimbostar.schema import CALENDAR_END, CALENDAR_START
+from nimbostar.schema import CALENDAR_END, CALENDAR_START, FACT_KEY
 from nimbostar.session import in_parallel
 from nimbostar.sources.scratch import save
 from nimbostar.workspace import CALENDAR
@@ -32,10 +36,11 @@ _CHECK_COLUMNS = {
 
 
 def _load(spark: SparkSession, folder: str, *stored: str, load_time: datetime = LOAD_TIME) -> StarLoad:
-    """A load of the whole raw feed into a star that starts with the named tables."""
+    """A load of the whole raw feed into the named tables of a star. If they are several, the feed is stored first."""
     snapshot = Snapshot(spark, folder)
     space = snapshot.workspace(*stored, load_time=load_time)
-    return StarLoad(space, RawTables.of_feed(snapshot.table("raw_feed")), "snapshot")
+    as_raw = RawTables.of_feed if len(stored) > 1 else RawTables.view_of_feed
+    return StarLoad(space, as_raw(snapshot.table("raw_feed")), "snapshot")
 
 
 def transform_to_star(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -70,7 +75,44 @@ def transform_strict_batches(spark: SparkSession, folder: str, load_time: dateti
     snapshot = Snapshot(spark, folder)
     space = snapshot.workspace(*STAR, load_time=load_time)
     transform_strictly(space, load_time.date(), snapshot.table("raw_feed"))
-    return batch_log(space).read().drop("execution_id", "error_message")
+    counts = ("feed_rows", "unsound_rows", "first_bad_row_id", "weather_written", "air_written")
+    return batch_verdicts(space).select("batch_id", "status", *counts)
+
+
+def retry_failed_batches(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """Load the feed strictly, retry the failed batches from their repairs, and return all facts with what that did."""
+    snapshot = Snapshot(spark, folder)
+    space = snapshot.workspace(*STAR, load_time=load_time)
+    transform_strictly(space, load_time.date(), snapshot.table("raw_feed"))
+    retry_batches(space, load_time.date(), snapshot.table("repaired_feed"))
+
+    retry = space.ledger.history(load_time.date()).last_success(Stage.TRANSFORM)
+    offered = offers(space).read().where(F.col("execution_id") == retry)
+    offered = offered.selectExpr("part as fact_kind", "sk as location_sk", "observation_time", "action as retry_action")
+    fact = ["fact_kind", "location_id", "observation_time"]
+    facts = space.star.all_facts().select(*fact, F.coalesce("temp_c", "pm2_5").alias("reading"), "batch_id")
+    return facts.join(space.star.with_natural_keys(offered), fact, "left")
+
+
+def merge_alias_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the members that the feed shows to be one place, and return all facts with where each came from."""
+    snapshot = Snapshot(spark, folder)
+    space = snapshot.workspace("dim_location", "fact_weather_daily", "fact_air_quality_daily")
+    origins = merge_aliases(space, alias_groups(snapshot.table("raw_feed")))
+
+    def listed(part: str, reading: str) -> DataFrame:
+        facts = getattr(space.star, part).read().join(origins[part], list(FACT_KEY), "left")
+        return lookup_optional(facts, space.star.locations.read(), "location_sk", "location_id").select(
+            F.lit(part).alias("fact_kind"),
+            *FACT_KEY,
+            "location_id",
+            F.coalesce("former_sk", "location_sk").alias("former_sk"),
+            F.col(reading).alias("reading"),
+            "batch_id",
+            F.coalesce("source_facts", F.lit(1)).alias("source_facts"),
+        )
+
+    return listed("weather", "temp_c").unionByName(listed("air", "pm2_5"))
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,22 +134,22 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The location staging table: the newest row per name, typed and hashed."""
-    return _load(spark, folder).stage("locations")
+    return _load(spark, folder).stage("locations").rows
 
 
 def stage_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The condition staging table: the newest text and icon per code."""
-    return _load(spark, folder).stage("conditions")
+    return _load(spark, folder).stage("conditions").rows
 
 
 def stage_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The weather staging table: the newest row per location and time text."""
-    return _load(spark, folder).stage("weather").drop("recency")
+    return _load(spark, folder).stage("weather").rows.drop("recency")
 
 
 def stage_air_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The air-quality staging table: one row per location and batch."""
-    return _load(spark, folder).stage("air").drop("recency")
+    return _load(spark, folder).stage("air").rows.drop("recency")
 
 
 def assign_location_keys(spark: SparkSession, folder: str) -> DataFrame:

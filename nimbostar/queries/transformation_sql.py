@@ -1,6 +1,8 @@
 """What the transformation queries return, in DuckDB SQL."""
 
+from nimbostar.queries.audits_sql import LOCATION_ALIAS_GROUPS
 from nimbostar.queries.sql_parts import (
+    IN_SOUND_BATCH,
     MERGED_AIR,
     MERGED_WEATHER,
     SOUND,
@@ -9,6 +11,7 @@ from nimbostar.queries.sql_parts import (
     each,
     feed_cells,
     in_calendar,
+    run_part,
     time,
 )
 from nimbostar.schema import AIR_READINGS, WEATHER_READINGS
@@ -73,13 +76,11 @@ SELECT '{name}' AS table_name, count(*) FILTER ({action} = 'insert') AS inserted
     )
 )
 
-_IN_PASSING_BATCH = """NOT EXISTS (
-    FROM cells bad WHERE bad.bad_columns IS NOT NULL AND bad.execution_id IS NOT DISTINCT FROM cells.execution_id)"""
 _WRITTEN = """(SELECT count(*) FROM {0} WHERE merge_action <> 'keep'
     AND {0}.batch_id IS NOT DISTINCT FROM execution_id) AS {0}_written"""
 
 TRANSFORM_STRICT_BATCHES = f"""
-WITH {feed_cells(passes=_IN_PASSING_BATCH)}, {STAGED}, {MERGED_WEATHER}, {MERGED_AIR}
+WITH {feed_cells(passes=IN_SOUND_BATCH)}, {STAGED}, {MERGED_WEATHER}, {MERGED_AIR}
 SELECT execution_id AS batch_id, CASE WHEN count(bad_columns) > 0 THEN 'failed' ELSE 'success' END AS status,
        count(*) AS feed_rows, count(bad_columns) AS unsound_rows,
        min(row_id) FILTER (bad_columns IS NOT NULL) AS first_bad_row_id, {each(("weather", "air"), _WRITTEN)}
@@ -137,3 +138,47 @@ WITH {SOUND}, {STAGED}, {MERGED_AIR}
 SELECT location_id, date_sk, observation_time, {each(AIR_READINGS)}, batch_id, source_system, loaded_at, merge_action
 FROM air
 """
+
+_FEED_AND_REPAIRS = "(SELECT *, 1 AS start FROM raw_feed UNION ALL SELECT *, 2 FROM repaired_feed)"
+_PASSES_ON_ITS_START = f"""{IN_SOUND_BATCH} AND (load_no = 1 OR EXISTS (
+    FROM cells held WHERE held.load_no = 1 AND held.bad_columns IS NOT NULL
+                      AND held.execution_id IS NOT DISTINCT FROM cells.execution_id))"""
+_BATCH_RANK = f"""coalesce(CAST({run_part("batch_id", 1)} AS bigint) * 1000000000
+    + CAST({run_part("batch_id", 2)} AS bigint), -1)"""
+
+
+def _retried(kind: str, reading: str) -> str:
+    return f"""
+SELECT '{kind}' AS fact_kind, location_id, observation_time, {reading} AS reading, batch_id,
+       CASE WHEN repair IS NULL THEN NULL WHEN rival IS NULL THEN 'insert' WHEN rival > repair THEN 'superseded'
+            WHEN load_no = 2 THEN 'update' ELSE 'keep' END AS retry_action
+FROM {kind}_changes JOIN (
+    SELECT location_id, observation_time, max({_BATCH_RANK}) FILTER (load_no < 2) AS rival,
+           max({_BATCH_RANK}) FILTER (load_no = 2) AS repair
+    FROM {kind}_versions GROUP BY ALL
+) USING (location_id, observation_time)
+WHERE load_no < 2 OR coalesce(rival <= repair, true)
+QUALIFY load_no = max(load_no) OVER (PARTITION BY location_id, observation_time)"""
+
+
+RETRY_FAILED_BATCHES = f"""
+WITH {feed_cells(_FEED_AND_REPAIRS, load="start", passes=_PASSES_ON_ITS_START)},
+{STAGED}, {MERGED_WEATHER}, {MERGED_AIR}
+{_retried("weather", "temp_c")} UNION ALL {_retried("air", "pm2_5")}
+"""
+
+MERGE_ALIAS_LOCATIONS = f"""
+WITH survivors AS (
+    SELECT location_sk AS former_sk, first_value(location_sk) OVER place AS survivor_sk,
+           first_value(location_id) OVER place AS location_id
+    FROM dim_location LEFT JOIN ({LOCATION_ALIAS_GROUPS}) ON location_name = location_id
+    WINDOW place AS (PARTITION BY group_name, if(group_name IS NULL, location_sk, NULL) ORDER BY location_sk)
+)
+SELECT fact_kind, survivor_sk AS location_sk, observation_time, location_id, former_sk,
+       coalesce(temp_c, pm2_5) AS reading, batch_id, count(*) OVER fact AS source_facts
+FROM (SELECT 'weather' AS fact_kind, * FROM fact_weather_daily
+      UNION ALL BY NAME SELECT 'air' AS fact_kind, * FROM fact_air_quality_daily)
+JOIN survivors ON former_sk = location_sk
+WINDOW fact AS (PARTITION BY fact_kind, survivor_sk, observation_time)
+QUALIFY row_number() OVER (fact ORDER BY loaded_at DESC, former_sk) = 1
+"""

@@ -1,18 +1,19 @@
-"""Daily CSV feeds: ``<inbox>/<site>/feed_<yyyyMMdd>.csv``.
+"""Daily CSV feeds: ``<inbox>/<site>/feed_<yyyyMMdd>.csv``, perhaps in a folder below the site's.
 
 Headers drift between feed versions, and Spark's CSV reader binds all files of a scan by position, which
-would put values under the wrong names. So files are read as lines, each line is joined to its own file's
-header, and cells are picked by name. The plan is the same for any number of files and versions.
+would put values under the wrong names. So a task streams the records of whole files, each with its own file's
+header, and cells are picked by name. No text is shuffled, for any number of files and versions.
 
-A table of *lines* has ``file_path`` (starting with the inbox's own name), a ``line_no`` that orders a
-file's lines, and ``line_text``.
+A table of *lines* holds files that were captured: ``file_path`` (starting with ``inbox/``), a ``line_no`` that
+orders a file's lines, and ``line_text``.
 """
 
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nimbostar.functions import ColumnOrName, evaluated_once
 from nimbostar.functions.cells import column_fallback, has_content
@@ -20,14 +21,18 @@ from nimbostar.functions.formatting import CSV_OPTIONS, csv_line, split_csv_line
 from nimbostar.functions.naming import dated_file
 from nimbostar.operators.lookup import join_summary
 from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, ddl
-from nimbostar.sources.files import batched_listing, decode_path, exists, write_files
-from nimbostar.sources.scratch import materialize
+from nimbostar.sources import records
+from nimbostar.sources.files import arrow_uri, batched_listing, exists, scanned_path, write_files
 from nimbostar.sources.tables import no_rows
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # What some feed versions call condition_icon.
 _ICON_ALIAS = "icon"
+_KNOWN_NAMES = (*FEED_HEADER, _ICON_ALIAS)
+
+# A file's folder, as the tasks address it, its path there, and what tells it from a namesake.
+FILES = "folder string, path string, version struct<bytes: bigint, changed_millis: bigint>"
 
 
 def feed_file(site: ColumnOrName, day: date) -> Column:
@@ -36,7 +41,7 @@ def feed_file(site: ColumnOrName, day: date) -> Column:
 
 
 def within_inbox(file_path: ColumnOrName) -> Column:
-    return F.substring_index(file_path, "/", -2)
+    return F.regexp_replace(file_path, r"\A[^/]*/", "")
 
 
 def file_site(file_path: ColumnOrName) -> Column:
@@ -52,64 +57,59 @@ def file_days(lines: DataFrame) -> list[date]:
     return sorted(row.day for row in lines.select(file_day("file_path").alias("day")).distinct().collect())
 
 
-def _scanned_path() -> Column:
-    return decode_path(F.substring_index("_metadata.file_path", "/", -3))
-
-
 def _scan_options(day: date | None) -> dict[str, str]:
     """List the inbox as a tree, which Spark does in parallel; it would expand a glob on one thread."""
     digits = f"{day:%Y%m%d}" if day else "[0-9]" * 8
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"feed_{digits}.csv"}
 
 
-def _located(text: DataFrame) -> DataFrame:
-    split = F.col("_metadata.file_block_start")
-    return text.select(_scanned_path().alias("file_path"), split.alias("split"), F.col("value").alias("line_text"))
-
-
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn a text scan into a table of lines.
-
-    A line's place is known only during the scan, so the lines are stored once. That also packs many small
-    files into a few, and keeps the rows readable after the files have been archived.
-    """
-    place = F.struct("split", F.monotonically_increasing_id().alias("row"))
-    return materialize(scanned.select("file_path", place.alias("line_no"), "line_text"), "lines")
-
-
-def _scan(spark: SparkSession, inbox: str, day: date | None) -> DataFrame:
-    if not exists(spark, inbox):
-        return no_rows(spark, "file_path string, split bigint, line_text string")
-    with batched_listing(spark):
-        return _located(spark.read.load(inbox, "text", **_scan_options(day)))
+def _described(scan: DataFrame, folder: str) -> DataFrame:
+    spark = scan.sparkSession
+    return scan.select(
+        F.lit(arrow_uri(spark, folder)).alias("folder"),
+        scanned_path(spark, folder).alias("path"),
+        F.expr("struct(length as bytes, unix_millis(modificationTime) as changed_millis)").alias("version"),
+    )
 
 
-def list_files(spark: SparkSession, inbox: str, day: date) -> DataFrame:
-    """The ``path`` within the inbox of each of the day's files. No file is opened."""
-    if not exists(spark, inbox):
-        return no_rows(spark, "path string")
+def list_files(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The ``FILES`` of one day, or of all days, in an inbox or archive. No file is opened."""
+    if not exists(spark, folder):
+        return no_rows(spark, FILES)
     with batched_listing(spark):
-        files = spark.read.load(inbox, "binaryFile", **_scan_options(day))
-    return files.select(within_inbox(_scanned_path()).alias("path"))
+        return _described(spark.read.load(folder, "binaryFile", **_scan_options(day)), folder)
 
 
-def has_files(spark: SparkSession, inbox: str, day: date) -> bool:
+def has_files(spark: SparkSession, inbox: str, day: date | None = None) -> bool:
     return not list_files(spark, inbox, day).isEmpty()
 
 
-def read_lines(spark: SparkSession, inbox: str, day: date | None = None) -> DataFrame:
-    """The lines of all the inbox's files, or of one day's. Having no file for that day is an error."""
-    scanned = _scan(spark, inbox, day)
-    if day and scanned.isEmpty():
-        raise FileNotFoundError(f"{inbox} has no feed file for {day}")
-    return number_lines(scanned)
+def stream_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the inbox's ``FILES``, however old. Each path is given once."""
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.schema(layout).options(**_scan_options(None), maxFileAge="36500d")
+    with batched_listing(spark):
+        return _described(reader.format("binaryFile").load(inbox), inbox)
 
 
-def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the inbox's new files, however old. ``number_lines`` makes lines of each batch."""
-    reader = spark.readStream.schema("value string").options(**_scan_options(None), maxFileAge="36500d")
-    with batched_listing(spark):
-        return _located(reader.format("text").load(inbox))
+def read_records(files: DataFrame) -> DataFrame:
+    """The records of ``FILES``, shaped like ``data_lines``. Quoted cells may hold line breaks.
+
+    A record whose quote never closes has no ``values``, and its text in ``unclosed_text``.
+    """
+    # A list of files is so small that Spark would give all of it, and so all the reading, to one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = files.repartition(tasks, "path")
+    read = files.mapInArrow(partial(records.read_files, _KNOWN_NAMES), from_arrow_schema(records.LAYOUT))
+    unclosed, text = F.col("unclosed"), F.col("line_text")
+    return read.select(
+        F.concat(F.lit("inbox/"), "path").alias("file_path"),
+        "line_no",
+        "names",
+        "_places",
+        F.when(unclosed, text).alias("unclosed_text"),
+        evaluated_once(F.when(~unclosed, split_csv_line(text))).alias("values"),
+    )
 
 
 def write_lines(lines: DataFrame, inbox: str) -> int:
@@ -127,7 +127,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line below a header, split into ``values``, with its file's ``names``."""
-    wanted = F.split(F.lit(",".join((*FEED_HEADER, _ICON_ALIAS))), ",")
+    wanted = F.split(F.lit(",".join(_KNOWN_NAMES)), ",")
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     headers = file_headers(lines).withColumn("_places", places)
     return (
@@ -156,9 +156,18 @@ def feed_rows(lines: DataFrame) -> DataFrame:
     return align_by_name(data_lines(lines)).select("file_path", *FEED_COLUMNS)
 
 
+def cells_of_payloads(rows: DataFrame) -> DataFrame:
+    """Add the feed columns to rows that have them in a ``raw_payload``."""
+    fields = F.col("_fields")
+    cells = {name: fields[header] for name, header in zip(FEED_COLUMNS, FEED_HEADER)}
+    cells["condition_icon"] = F.coalesce(fields["condition_icon"], fields[_ICON_ALIAS])
+    return rows.withColumn("_fields", F.from_json("raw_payload", "map<string, string>")).withColumns(cells).drop("_fields")
+
+
 def write_daily_feeds(rows: DataFrame, inbox: str, day: date, order: str) -> int:
-    """Replace the day's file of every ``site`` in ``rows``, and count the files."""
-    lines = rows.select(feed_file("site", day), order, csv_line(*FEED_COLUMNS)).toDF("path", "position", "text")
+    """Replace the day's file of every ``site`` in ``rows``, at their ``path`` if they have one; count the files."""
+    path = "path" if "path" in rows.columns else feed_file("site", day)
+    lines = rows.select(path, order, csv_line(*FEED_COLUMNS)).toDF("path", "position", "text")
     return write_files(lines, inbox, opening=",".join(FEED_HEADER) + "\n")
 
 
@@ -169,4 +178,5 @@ def read_daily_feeds(spark: SparkSession, inbox: str, day: date) -> DataFrame:
     reader = spark.read.schema(ddl(FEED_HEADER, "string")).options(**CSV_OPTIONS, **_scan_options(day))
     with batched_listing(spark):
         files = reader.csv(inbox, header=True, enforceSchema=False, multiLine=True, lineSep="\n")
-    return files.select(file_site(_scanned_path()), *FEED_HEADER).toDF("site", *FEED_COLUMNS)
+    site = F.substring_index(scanned_path(spark, inbox), "/", 1)
+    return files.select(site, *FEED_HEADER).toDF("site", *FEED_COLUMNS)

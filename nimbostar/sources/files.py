@@ -57,15 +57,6 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
-def row_groups(spark: SparkSession, path: str) -> int | None:
-    """How many tasks can share the scan of a single Parquet file; None for a folder."""
-    file_system, located = hadoop_path(spark, path)
-    if not file_system.isFile(located):
-        return None
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(file_system.getConf(), located).getBlocks().size()
-
-
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small marker file; empty if there is none."""
     file_system, located = hadoop_path(spark, path)
@@ -101,6 +92,13 @@ def decode_path(path: ColumnOrName) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def scanned_path(spark: SparkSession, folder: str) -> Column:
+    """In a scan of ``folder``, the path of a row's file below it."""
+    file_system, located = hadoop_path(spark, folder)
+    depth = file_system.makeQualified(located).depth()
+    return decode_path(F.regexp_replace("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", ""))
+
+
 def write_files(lines: DataFrame, folder: str, opening: str = "", closing: str = "") -> int:
     """Write rows of ``path``, ``position`` and ``text`` as UTF-8 files below ``folder``; count the files.
 
@@ -141,7 +139,8 @@ def write_files(lines: DataFrame, folder: str, opening: str = "", closing: str =
 def move_files(paths: DataFrame, source: str, target: str) -> int:
     """Move the files named by ``path`` from one folder to another, replacing namesakes; count them.
 
-    Files that are not in ``source`` are passed over, so the move can be repeated.
+    Files that are not in ``source`` are passed over, so the move can be repeated. If the rows have a
+    ``version``, so are the files that no longer have it.
     """
     source_uri, target_uri = (arrow_uri(paths.sparkSession, folder) for folder in (source, target))
 
@@ -149,15 +148,20 @@ def move_files(paths: DataFrame, source: str, target: str) -> int:
         file_system, source_root = arrow_fs.FileSystem.from_uri(source_uri)
         _, target_root = arrow_fs.FileSystem.from_uri(target_uri)
         moved = 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            old, new = _below(source_root, path), _below(target_root, path)
-            if file_system.get_file_info(old).is_file:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            old, new = _below(source_root, file["path"]), _below(target_root, file["path"])
+            if (found := file_system.get_file_info(old)).is_file and _is_version(found, file.get("version")):
                 file_system.create_dir(posixpath.dirname(new))
                 file_system.move(old, new)
                 moved += 1
         yield pa.record_batch({"files": [moved]})
 
-    return _total_files(paths.select("path").mapInArrow(move, "files bigint"))
+    return _total_files(paths.select(*{"path", "version"} & {*paths.columns}).mapInArrow(move, "files bigint"))
+
+
+def _is_version(file: arrow_fs.FileInfo, version: dict | None) -> bool:
+    """Some stores show Arrow a coarser time than Hadoop, so only a later time means that the file has changed."""
+    return not version or (file.size == version["bytes"] and file.mtime_ns // 10**6 <= version["changed_millis"])
 
 
 def _total_files(counts: DataFrame) -> int:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from nimbostar.session import is_single_machine
 from nimbostar.sources.files import hadoop_path
@@ -63,6 +63,13 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_measured(rows: DataFrame, path: str, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like ``save``, and also return some aggregates of the rows. They are taken while writing, without a job."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), path)
+    return saved, observation.get
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and tells Spark their size."""
     return save(rows, new_scratch(rows.sparkSession, label))

@@ -24,9 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nimbostar.operators.merge import ACTION, INSERT, KEEP, UPDATE, MergeRule, conditional_upsert, copy_by_name
+from nimbostar.operators.merge import (
+    ACTION,
+    INSERT,
+    KEEP,
+    UPDATE,
+    MergeRule,
+    conditional_upsert,
+    copy_by_name,
+    missing_rows,
+    upsert_changes,
+)
 from nimbostar.sources.files import batched_listing, exists, names_matching, read_note, rename, write_note
-from nimbostar.sources.scratch import new_scratch, save
+from nimbostar.sources.scratch import new_scratch, save, save_measured
 
 Days = Collection[date | None]
 
@@ -88,6 +98,11 @@ class Table:
         """How many of ``rows`` belong to each day of this table."""
         return dict(rows.groupBy(F.expr(self.day)).count().collect())
 
+    def days_among(self, chosen: Column) -> Column:
+        """An aggregate that lists, for ``parse_days``, the days of this table that the chosen rows belong to."""
+        day = F.coalesce(F.expr(self.day or "null").cast("string"), F.lit(_NO_DAY))
+        return F.concat_ws(" ", F.collect_set(F.when(chosen, day)))
+
     def as_stored(self) -> Table:
         """This table with the layout of its newest files; as declared if it has none."""
         newest = self.days()[-1:] if self.day else []
@@ -129,7 +144,7 @@ class Table:
 
         In a table with days, only the days of ``rows`` change, and those of ``days`` that it lacks are emptied.
         """
-        copy, saved = self._redo_copy(rows)
+        saved = save(rows, copy := self.new_redo_copy())
         filled = list(self.count_by_day(saved)) if self.day else []
         self.overwrite_from(copy, filled, emptied=[day for day in days if day not in filled])
 
@@ -140,20 +155,17 @@ class Table:
         """
         self.recover()
         if self.day:
-            stored = self.read_days(self.count_by_day(source) if days is None else days)
+            rows = upsert_changes(self.read_days(self.count_by_day(source) if days is None else days), source, rule)
         else:
-            stored = self.read()
-        copy, rows = self._redo_copy(conditional_upsert(stored, source, rule))
-        day = F.expr(self.day or "cast(null as date)").alias(_DAY)
-        changes = rows.where(F.col(ACTION) != KEEP).groupBy(day, ACTION).count().collect()
-        return Merge(
-            table=self,
-            copy=copy,
-            rows=rows,
-            inserted=sum(count for _, action, count in changes if action == INSERT),
-            updated=sum(count for _, action, count in changes if action == UPDATE),
-            changed_days=frozenset(change[_DAY] for change in changes if self.day),
+            rows = conditional_upsert(self.read(), source, rule)
+        rows, found = save_measured(
+            rows,
+            copy := self.new_redo_copy(),
+            inserted=F.count_if(F.col(ACTION) == INSERT),
+            updated=F.count_if(F.col(ACTION) == UPDATE),
+            days=self.days_among(F.lit(bool(self.day))),
         )
+        return Merge(self, rule.keys, copy, rows, found["inserted"], found["updated"], parse_days(found["days"]))
 
     def merge(self, source: DataFrame, rule: MergeRule) -> Merge:
         """Apply a conditional upsert. Days in which nothing changes are not rewritten."""
@@ -161,6 +173,9 @@ class Table:
         merge.apply()
         return merge
 
+    def new_redo_copy(self) -> str:
+        return new_scratch(self.spark, self.name, parent=self._redo_folder)
+
     def overwrite_from(self, copy: str, filled: Days = (), emptied: Days = ()) -> None:
         """Overwrite the table, or the given days, from a complete redo copy."""
         write_note(self.spark, self._marker, json.dumps([copy, list(filled), list(emptied)], default=str))
@@ -185,10 +200,6 @@ class Table:
     def _marker(self) -> str:
         return f"{self._redo_folder}/{self.name}.pending"
 
-    def _redo_copy(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        copy = new_scratch(self.spark, self.name, parent=self._redo_folder)
-        return copy, save(rows, copy)
-
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{_DAY}={_folder_value(day)}"
 
@@ -219,9 +230,10 @@ class Table:
 
 @dataclass(frozen=True)
 class Merge:
-    """A computed upsert. ``rows`` is the part of the table that it looked at, with ``merge_action``."""
+    """A computed upsert. ``rows`` have a ``merge_action``: all of a table without days, else the changed ones."""
 
     table: Table
+    keys: tuple[str, ...]
     copy: str
     rows: DataFrame
     inserted: int
@@ -233,16 +245,24 @@ class Merge:
         return self.rows.where(F.col(ACTION) != KEEP)
 
     def apply(self) -> None:
-        if self.inserted or self.updated:
-            self.table.overwrite_from(self.copy, self.changed_days)
+        """Write the changes. Only the days that hold one are copied."""
+        if not (self.inserted or self.updated):
+            return
+        table, copy = self.table, self.copy
+        if table.day and (stored := table.read_days(self.changed_days)).inputFiles():
+            save(self._beside(stored.where(table.falls_on(self.changed_days))), copy := table.new_redo_copy())
+        table.overwrite_from(copy, self.changed_days)
 
     def whole_table(self) -> DataFrame:
         """Every row of the table after the merge, with its ``merge_action``."""
-        if not self.table.day:
-            return self.rows
-        changed = self.table.falls_on(self.changed_days)
-        untouched = self.table.read_days(set(self.table.days()) - self.changed_days).where(~changed.eqNullSafe(True))
-        return self.rows.where(changed).unionByName(untouched.withColumn(ACTION, F.lit(KEEP)))
+        return self._beside(self.table.read()) if self.table.day else self.rows
+
+    def _beside(self, stored: DataFrame) -> DataFrame:
+        return self.rows.unionByName(missing_rows(self.rows, stored, self.keys).withColumn(ACTION, F.lit(KEEP)))
+
+
+def parse_days(listed: str) -> frozenset[date | None]:
+    return frozenset(None if day == _NO_DAY else date.fromisoformat(day) for day in listed.split())
 
 
 def _folder_value(day: date | None) -> str:

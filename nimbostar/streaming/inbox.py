@@ -1,0 +1,63 @@
+"""A stream of the feed files that wait in an inbox, for jobs that take each file away once it is loaded.
+
+Spark's file source remembers every path for good and never gives one twice, so it would miss a corrected file.
+Here the inbox itself is the queue. A checkpoint holds only the days of the batch in progress.
+"""
+
+import posixpath
+import re
+import time
+from collections.abc import Iterator
+from contextlib import suppress
+from datetime import date
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from nimbostar.sources.files import arrow_uri
+
+# As in Spark's own listings, what starts with a dot or an underscore is hidden.
+_FEED_FILE = re.compile(r"(?:[^._/][^/]*/)*feed_([0-9]{8})\.csv")
+
+
+class _WaitingFilesReader(DataSourceStreamReader):
+    def __init__(self, uri: str) -> None:
+        self.uri = uri
+
+    def initialOffset(self) -> dict:
+        return {"days": [], "listed_at": 0}
+
+    def latestOffset(self) -> dict:
+        days = sorted({day.isoformat() for day, _ in self._waiting()})
+        return {"days": days, "listed_at": time.time_ns() if days else 0}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(end["days"])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[date, str | None]]:
+        days = set(map(date.fromisoformat, partition.value))
+        files = [(day, path) for day, path in self._waiting() if day in days]
+        yield from files
+        yield from ((day, None) for day in days - {day for day, _ in files})
+
+    def _waiting(self) -> Iterator[tuple[date, str]]:
+        file_system, inbox = arrow_fs.FileSystem.from_uri(self.uri)
+        for file in file_system.get_file_info(arrow_fs.FileSelector(inbox, allow_not_found=True, recursive=True)):
+            if file.is_file and file.size and (named := _FEED_FILE.fullmatch(posixpath.relpath(file.path, inbox))):
+                with suppress(ValueError):
+                    yield date.fromisoformat(named[1]), named[0]
+
+
+class WaitingFeedFiles(DataSource):
+    def schema(self) -> str:
+        return "file_day date, path string"
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _WaitingFilesReader(self.options["inbox"])
+
+
+def stream_waiting_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """Batches of ``file_day`` and ``path``. In a replay, a day whose files have gone still has a row, without a path."""
+    spark.dataSource.register(WaitingFeedFiles)
+    return spark.readStream.format(WaitingFeedFiles.name()).option("inbox", arrow_uri(spark, inbox)).load()

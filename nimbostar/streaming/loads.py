@@ -4,21 +4,21 @@ import json
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nimbostar.functions.payload import LOAD_ID_FIELD
-from nimbostar.plans.land import archive, land_lines, landed
+from nimbostar.ledger import Stage
+from nimbostar.ledger.store import Outcome
+from nimbostar.plans.land import archive, land, store_records
 from nimbostar.plans.publish import publish_days
 from nimbostar.plans.raw import RawTables
-from nimbostar.plans.transform import StarLoad
+from nimbostar.plans.transform import StarLoad, transform
 from nimbostar.schema import FEED_COLUMNS, ddl
-from nimbostar.session import in_parallel
 from nimbostar.sources import feed
 from nimbostar.sources.files import read_note, write_note
-from nimbostar.sources.scratch import materialize, save
+from nimbostar.sources.scratch import save
 from nimbostar.sources.tables import Merge, Table
 from nimbostar.streaming import drain, for_each_batch
+from nimbostar.streaming.inbox import stream_waiting_files
 from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
 
 
@@ -37,15 +37,13 @@ def ingest_files(space: Workspace) -> int:
     consumed: list[DataFrame] = []
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        lines = feed.number_lines(batch)
-        _, files = in_parallel(
-            space.spark,
-            lambda: save(feed.feed_rows(lines), f"{ingested_rows(space).path}/batch={batch_id}"),
-            lambda: save(lines.select("file_path").distinct(), f"{space.folders.streams}/feed_files/batch={batch_id}"),
-        )
+        files = save(batch, f"{space.folders.streams}/feed_files/batch={batch_id}")
+        rows = feed.align_by_name(feed.read_records(files)).drop("names", "values")
+        rows, _ = store_records(space, rows, f"STREAM_FILES_{batch_id}")
+        save(rows.select("file_path", *FEED_COLUMNS), f"{ingested_rows(space).path}/batch={batch_id}")
         consumed.append(files)
 
-    stream = feed.stream_lines(space.spark, space.folders.inbox)
+    stream = feed.stream_files(space.spark, space.folders.inbox)
     drain(space.spark, for_each_batch(stream, space.checkpoint("ingest_files"), append))
     return sum(archive(space, files) for files in consumed)
 
@@ -54,9 +52,7 @@ def upsert_star(space: Workspace, feed_stream: DataFrame, facts: tuple[str, ...]
     """Merge each batch of uncleaned feed rows into the star's dimensions and then into the given facts."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # A batch is opaque to the optimizer; once it is stored, each staging table reads only its own columns.
-        raw = RawTables.of_feed(materialize(batch, "batch"))
-        StarLoad(space, raw, f"STREAM_ROWS_{batch_id}").run(DIMENSIONS + facts)
+        StarLoad(space, RawTables.of_feed(batch), f"STREAM_ROWS_{batch_id}").run(DIMENSIONS + facts)
 
     return for_each_batch(feed_stream, space.checkpoint("upsert_star"), merge)
 
@@ -86,27 +82,27 @@ class UnpublishedDays:
             days[part].update(changed)
         write_note(self.space.spark, self.path, json.dumps({part: sorted(days[part]) for part in FACTS}, default=str))
 
-    def publish(self) -> None:
+    def publish(self, _: str) -> Outcome:
         days = self.read()
-        publish_days(self.space, days["weather"], days["air"])
+        outcome = publish_days(self.space, days["weather"], days["air"])
         write_note(self.space.spark, self.path, "")
+        return outcome
 
 
 def feed_to_warehouse(space: Workspace) -> DataStreamWriter:
     """Land, transform and publish the inbox's files as they arrive, a file day at a time, oldest first.
 
-    Every day that a batch changes is published, however old, so late readings reach the warehouse too.
+    The stages are the daily ones: they log their runs, archive the files and resume from stored state. No site is
+    skipped, so a corrected file under an old name is loaded too. Every day that a batch changes is published,
+    however old, so late readings reach the warehouse.
     """
     unpublished = UnpublishedDays(space)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        lines = feed.number_lines(batch)
-        for day in feed.file_days(lines):
-            load_id = f"STREAM_FILES_{day:%Y%m%d}_{batch_id:03d}"
-            of_day = lines.where(feed.file_day("file_path") == day)
-            land_lines(space, of_day.withColumn(LOAD_ID_FIELD, F.lit(load_id)), day)
-            StarLoad(space, landed(space, day), load_id).run(before_facts=unpublished.add)
-        unpublished.publish()
+    def load(files: DataFrame, _: int) -> None:
+        for (day,) in sorted(files.select("file_day").distinct().collect()):
+            land(space, day, skip_finished=False)
+            transform(space, day, before_facts=unpublished.add)
+            space.ledger.run_once(Stage.PUBLISH, day, unpublished.publish, after=Stage.TRANSFORM)
 
-    stream = feed.stream_lines(space.spark, space.folders.inbox)
+    stream = stream_waiting_files(space.spark, space.folders.inbox)
     return for_each_batch(stream, space.checkpoint("feed_to_warehouse"), load)

@@ -1,12 +1,15 @@
-"""Tables that are kept current from streams of feed rows, responses and air readings."""
+"""Tables that are kept current from streams of feed rows, responses and air readings.
+
+Each folds a batch into its stored table. None keeps stream state or has a watermark, so no row is too late.
+"""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from http import HTTPStatus
 from typing import ClassVar
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,9 +17,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from nimbostar.functions import evaluated_once
 from nimbostar.functions.cells import guarded_decimal, strict_cast
 from nimbostar.functions.naming import recency
-from nimbostar.functions.times import clock_micros, epoch_to_timestamp, hour_start, parse_time, seconds_between
+from nimbostar.functions.times import hour_start, parse_time, seconds_between
 from nimbostar.operators.latest import latest_per_key
 from nimbostar.operators.lookup import lookup_optional
+from nimbostar.operators.merge import missing_rows
 from nimbostar.plans.raw import as_cells, sound_cells
 from nimbostar.schema import FEED_COLUMNS, ddl
 from nimbostar.sources.scratch import materialize
@@ -48,14 +52,17 @@ class View(ABC):
         """The job over an input stream, ready to start."""
 
 
-def _overwrite_keys(table: Table, batch: DataFrame, keys: list[str]) -> Days:
-    """Put a batch's rows in place of the stored rows with the same keys; return the days that it touches."""
+def _add_figures(table: Table, figures: DataFrame, batch_id: int, total: Callable[[DataFrame], DataFrame]) -> Days:
+    """Add a batch's figures to the stored ones by ``total``, and return the days that it touches.
+
+    The rows of those days remember the batch as their ``last_batch``, so a replay adds nothing.
+    """
     table.recover()
-    fresh = materialize(batch, "batch").withColumn("fresh", F.lit(True))
+    fresh = materialize(total(figures), "batch")
     days = list(table.count_by_day(fresh))
-    if days:
-        both = table.read_days(days).withColumn("fresh", F.lit(False)).unionByName(fresh)
-        table.rewrite(latest_per_key(both, keys, ["fresh"]).drop("fresh"))
+    stored = table.read_days(days)
+    if days and stored.where(F.col("last_batch") >= batch_id).isEmpty():
+        table.rewrite(total(stored.drop("last_batch").unionByName(fresh)).withColumn("last_batch", F.lit(batch_id)))
     return days
 
 
@@ -94,34 +101,26 @@ class CurrentConditions(View):
         return for_each_batch(readings.select(*table.schema.names), self.checkpoint, advance)
 
 
-def _not_repeated(values: pd.Series) -> pd.Series:
-    return ~values.duplicated()
-
-
 @dataclass(frozen=True)
 class FirstDeliveries(View):
     """Every distinct feed row once, however late its copies come.
 
-    That rules out a watermark, so the state keeps a 32-byte digest per row for good. The RocksDB state
-    store, which ``build_session`` selects, holds it on disk.
+    A batch appends the rows whose digest is not stored yet, so a replay adds nothing. Copies share their
+    execution id, and rows are filed under its day: a batch reads the digests of its own days only.
     """
 
     name = "first_deliveries"
-    layout = ddl(FEED_COLUMNS, "string")
+    layout = f"{ddl(FEED_COLUMNS, 'string')}, digest binary"
+    day = "try_to_date(regexp_extract(execution_id, '20[0-9]{6}', 0), 'yyyyMMdd')"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256))
-        # Streaming deduplication shuffles every copy of a row to one task, so thin the copies out before.
-        # Only the digests go to Python.
-        first_in_chunk = F.pandas_udf(_not_repeated, "boolean").asNondeterministic()
-        first = (
-            as_cells(stream)
-            .withColumn("digest", evaluated_once(digest))
-            .where(first_in_chunk("digest"))
-            .dropDuplicates(["digest"])
-            .select(*FEED_COLUMNS)
-        )
-        return first.writeStream.format("parquet").options(path=self.table.path, checkpointLocation=self.checkpoint)
+        rows = as_cells(stream).select(*FEED_COLUMNS, evaluated_once(digest).alias("digest"))
+        return for_each_batch(rows, self.checkpoint, self._append_new)
+
+    def _append_new(self, rows: DataFrame, _: int) -> None:
+        table, distinct = self.table, materialize(rows.distinct(), "batch")
+        table.append(missing_rows(table.read_days(table.count_by_day(distinct)), distinct, ["digest"]))
 
 
 @dataclass(frozen=True)
@@ -152,7 +151,6 @@ class HourlyRegionWeather(View):
         return for_each_batch(readings, self.checkpoint, self._add)
 
     def _add(self, readings: DataFrame, batch_id: int) -> None:
-        table = self.table
         per_location = readings.groupBy("location_id", "hour_start").agg(
             F.count("*").alias("feed_rows"),
             F.min("temp_c").alias("min_temp_c"),
@@ -160,14 +158,9 @@ class HourlyRegionWeather(View):
             F.avg("temp_c").alias("mean_temp_c"),
             F.count_if("is_wet").alias("wet_rows"),
             F.count("temp_c").alias("temp_rows"),
-            F.lit(batch_id).alias("last_batch"),
         )
         placed = lookup_optional(per_location, self.locations, "location_id", "region")
-        fresh = materialize(self._total(placed), "batch")
-        table.recover()
-        stored = table.read_days(table.count_by_day(fresh))
-        if stored.where(F.col("last_batch") >= batch_id).isEmpty():
-            table.rewrite(self._total(stored.unionByName(fresh)))
+        _add_figures(self.table, placed, batch_id, self._total)
 
     @staticmethod
     def _total(figures: DataFrame) -> DataFrame:
@@ -178,59 +171,46 @@ class HourlyRegionWeather(View):
             F.try_divide(F.sum(F.col("mean_temp_c") * F.col("temp_rows")), F.sum("temp_rows")).alias("mean_temp_c"),
             F.sum("wet_rows").alias("wet_rows"),
             F.sum("temp_rows").alias("temp_rows"),
-            F.max("last_batch").alias("last_batch"),
         )
 
 
 @dataclass(frozen=True)
 class FetchHealth(View):
-    """The service's errors and throttling in windows of an hour that start every quarter hour.
-
-    Responses are logged as they come, so a window's state is let go ``lateness`` after its end.
-    """
+    """The service's errors and throttling in windows of an hour that start every quarter hour."""
 
     name = "fetch_health"
     layout = (
         "window_start timestamp_ntz, requests bigint, answered bigint, throttled bigint, http_errors bigint, "
-        "transport_errors bigint, failure_share double"
+        "transport_errors bigint, failure_share double, last_batch bigint"
     )
     day = "to_date(window_start)"
 
-    lateness: str = "7 days"
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        status = F.col("http_status")
-        # Watermarks need instants, so the clock is read as UTC on the way in and on the way out.
-        counts = (
-            stream.withColumn("instant", F.timestamp_micros(clock_micros("fetched_at")))
-            .withWatermark("instant", self.lateness)
-            .groupBy(F.window("instant", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(status == HTTPStatus.OK.value).alias("answered"),
-                F.count_if(status == HTTPStatus.TOO_MANY_REQUESTS.value).alias("throttled"),
-                F.count_if(status.isNull()).alias("transport_errors"),
-            )
-        )
-        unanswered = F.col("requests") - F.col("answered")
-        windows = counts.withColumns(
-            {
-                "window_start": epoch_to_timestamp(F.unix_seconds("window.start"), "UTC"),
-                "http_errors": unanswered - F.col("throttled") - F.col("transport_errors"),
-                "failure_share": unanswered / F.col("requests"),
-            }
+        return for_each_batch(stream.select("fetched_at", "http_status"), self.checkpoint, self._add)
+
+    def _add(self, responses: DataFrame, batch_id: int) -> None:
+        status, ok, throttled = F.col("http_status"), HTTPStatus.OK.value, HTTPStatus.TOO_MANY_REQUESTS.value
+        counts = responses.groupBy(F.window("fetched_at", "1 hour", "15 minutes")).agg(
+            F.count("*").alias("requests"),
+            F.count_if(status == ok).alias("answered"),
+            F.count_if(status == throttled).alias("throttled"),
+            F.count_if(~status.isin(ok, throttled)).alias("http_errors"),
+            F.count_if(status.isNull()).alias("transport_errors"),
         )
-        return for_each_batch(windows.drop("window"), self.checkpoint, self._store)
+        _add_figures(self.table, counts.withColumn("window_start", F.col("window.start")), batch_id, self._total)
 
-    def _store(self, windows: DataFrame, _: int) -> None:
-        _overwrite_keys(self.table, windows, ["window_start"])
+    @staticmethod
+    def _total(counts: DataFrame) -> DataFrame:
+        names = ("requests", "answered", "throttled", "http_errors", "transport_errors")
+        totals = counts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in names))
+        return totals.withColumn("failure_share", F.expr("(requests - answered) / requests"))
 
 
 @dataclass(frozen=True)
 class PollutionEpisodes(View):
     """Each location's runs of unhealthy air readings, open ones included.
 
-    Readings of one day are never ``max_gap`` apart, so the stream only sums up each location's days. Episodes
+    Readings of one day are never ``max_gap`` apart, so a batch is only added to each location's days. Episodes
     are chained from those summaries, which keeps a busy location out of any single task and lets readings
     come in any order. Only episodes that a batch can have touched are chained again.
     """
@@ -248,23 +228,21 @@ class PollutionEpisodes(View):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         if self.max_gap < timedelta(days=1):
             raise ValueError("the gap that ends an episode must be at least a day")
-        days = (
-            stream.where(F.col("us_epa_index") >= self.unhealthy_index)
-            .groupBy("location_sk", F.to_date("observation_time").alias("reading_day"))
-            .agg(
-                F.min("observation_time").alias("first_at"),
-                F.max("observation_time").alias("last_at"),
-                F.count("*").alias("readings"),
-                F.max("us_epa_index").alias("peak_index"),
-                F.max("pm2_5").alias("peak_pm2_5"),
-            )
+        readings = stream.where(F.col("us_epa_index") >= self.unhealthy_index).selectExpr(
+            "location_sk",
+            "observation_time as first_at",
+            "observation_time as last_at",
+            "1L as readings",
+            "us_epa_index as peak_index",
+            "pm2_5 as peak_pm2_5",
+            "to_date(observation_time) as reading_day",
         )
-        return for_each_batch(days, self.checkpoint, self._extend)
+        return for_each_batch(readings, self.checkpoint, self._extend)
 
-    def _extend(self, batch: DataFrame, _: int) -> None:
-        episodes = self.table
-        summaries = Table(episodes.spark, f"{episodes.path}_by_day", f"{self.layout}, reading_day date", "reading_day")
-        changed = _overwrite_keys(summaries, batch, ["location_sk", "reading_day"])
+    def _extend(self, readings: DataFrame, batch_id: int) -> None:
+        episodes, layout = self.table, f"{self.layout}, reading_day date, last_batch bigint"
+        summaries = Table(episodes.spark, f"{episodes.path}_by_day", layout, "reading_day")
+        changed = _add_figures(summaries, readings, batch_id, lambda rows: self._total(rows, "reading_day"))
         if not changed:
             return
         episodes.recover()
@@ -277,16 +255,15 @@ class PollutionEpisodes(View):
     def _chain(self, summaries: DataFrame) -> DataFrame:
         by_day = Window.partitionBy("location_sk").orderBy("reading_day")
         pause = seconds_between(F.lag("last_at").over(by_day), "first_at")
-        return (
-            summaries.withColumn("breaks", pause > self.max_gap.total_seconds())
-            .withColumn("episode", F.count_if("breaks").over(by_day))
-            .groupBy("location_sk", "episode")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("readings").alias("readings"),
-                F.max("peak_index").alias("peak_index"),
-                F.max("peak_pm2_5").alias("peak_pm2_5"),
-            )
-            .drop("episode")
+        marked = summaries.withColumn("breaks", pause > self.max_gap.total_seconds())
+        return self._total(marked.withColumn("episode", F.count_if("breaks").over(by_day)), "episode").drop("episode")
+
+    @staticmethod
+    def _total(stretches: DataFrame, by: str) -> DataFrame:
+        return stretches.groupBy("location_sk", by).agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("readings").alias("readings"),
+            F.max("peak_index").alias("peak_index"),
+            F.max("peak_pm2_5").alias("peak_pm2_5"),
         )

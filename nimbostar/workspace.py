@@ -9,13 +9,14 @@ from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nimbostar import schema
 from nimbostar.ledger import Stage
 from nimbostar.ledger.store import Ledger
 from nimbostar.operators.calendar import Calendar
 from nimbostar.operators.lookup import lookup_optional
-from nimbostar.sources.tables import Table
+from nimbostar.sources.tables import Days, Table
 
 CALENDAR = Calendar(schema.CALENDAR_START, schema.CALENDAR_END)
 
@@ -54,6 +55,14 @@ class Star(NamedTuple):
         ids = {"location_sk": "location_id", "condition_sk": "condition_id"}
         return named.select(*(ids.get(name, name) for name in facts.columns))
 
+    def all_facts(self, days: Days | None = None) -> DataFrame:
+        """Both facts in one table, of some days or of all, under their natural keys and with their ``fact_kind``."""
+        weather, air = (
+            (table.read() if days is None else table.read_days(days)).withColumn("fact_kind", F.lit(kind))
+            for kind, table in zip(FACTS, (self.weather, self.air))
+        )
+        return self.with_natural_keys(weather.unionByName(air, allowMissingColumns=True))
+
     def recover(self) -> None:
         """Finish any table that a stopped job left half overwritten."""
         for table in self:

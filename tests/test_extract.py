@@ -10,9 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from nimbostar.ledger import Stage
 from nimbostar.plans import responses
 from nimbostar.plans.daily import run_day
 from nimbostar.plans.extract import extract, fetch_catalog
+from nimbostar.plans.land import land, landed
 from nimbostar.quality.responses import response_schema_drift
 from nimbostar.queries.snapshot import LAYOUTS
 from nimbostar.sources.feed import read_daily_feeds
@@ -41,7 +43,7 @@ def service_failing_for(*places: str) -> HttpTransport:
 def test_only_one_strict_json_object_is_readable(spark):
     good = body()
     broken = [None, "", "null", "<html>", good[:-1], f"[{good}]", f"{good} x", f"{good},{good}", good.replace('"', "'")]
-    broken += [body(uv="NaN"), body(uv="01"), body(country='"raw\ttab"')]
+    broken += [body(uv="NaN"), body(uv="01"), body(country='"raw\ttab"'), f"{good},null]junk", f"{good},{{}}]"]
     rejected = responses.rejected_responses(answers(spark, [*broken, f" \n{good}\t"]))
     expected = [(number, "not_json", None) for number in range(len(broken))]
     assert tuples_of(rejected, "response_id", "reason", "bad_leaves") == expected
@@ -62,6 +64,24 @@ def test_bad_leaves_are_named(spark):
     assert responses.flatten_responses(answers(spark, cases)).isEmpty()
 
 
+def test_the_last_of_two_parents_counts_and_numbers_are_known_by_their_type(spark):
+    good = body()
+    bodies = [
+        f'{good[:-1]},"current":5}}',
+        f'{good[:-2]},"condition":"gone"}}}}',
+        body(humidity='"Infinity"', uv="1e400"),
+        f'{{"current":5,{good[1:]}',
+        body(humidity="1e400", cloud="-1E+999"),
+    ]
+    assert tuples_of(responses.rejected_responses(answers(spark, bodies)), "response_id", "bad_leaves") == [
+        (0, ",".join(sorted(leaf.path for leaf in responses.LEAVES if leaf.path.startswith("current")))),
+        (1, "current.condition.code,current.condition.icon,current.condition.text"),
+        (2, "current.humidity"),
+    ]
+    flat = responses.flatten_responses(answers(spark, bodies), "response_id")
+    assert tuples_of(flat, "response_id", "humidity", "cloud") == [(3, 70, 20), (4, None, None)]
+
+
 def test_leaves_are_typed_however_they_are_spelled(spark):
     text = body(
         temp_c='"-.5"',
@@ -188,3 +208,34 @@ def test_a_site_that_passes_on_the_second_start_still_reaches_the_warehouse(spac
     assert published() == [("Alder", "EXT_S1_20250309_001")]
     run_day(space, DAY, service_failing_for(), SERVICE)
     assert published() == [("Alder", "EXT_S1_20250309_001"), ("Cedar", "EXT_S2_20250309_002")]
+
+
+def test_a_run_that_began_after_midnight_counts_for_the_day_it_worked_on(space):
+    list_places(space, "S1", ["Alder"])
+    began = datetime(2025, 3, 10, 0, 5)
+    config = {"config_id": 1, "config_name": "EXT_S1_20250309", "site": "S1", "process_type": "extract"}
+    space.ledger.configs.append(table(space.spark, LAYOUTS["run_configs"], [config]))
+    run = {"execution_id": "late", "config_id": 1, "status": "running", "start_time": began}
+    space.ledger.adopt_runs(table(space.spark, LAYOUTS["run_log"], [run]))
+    answer = (1, "S1", DAY, "late", "Alder", began, 200, body(), None)
+    transport = RecordedTransport(table(space.spark, LAYOUTS["api_responses"], [answer]))
+    assert [extract(space, DAY, transport, recorded_runs=transport.runs()) for _ in range(2)] == [(1, 0), (0, 0)]
+    assert space.ledger.finished_sites(Stage.EXTRACT, began.date()).isEmpty()
+    assert tuples_of(space.ledger.runs(), "run_date", "status") == [(DAY, "success")]
+
+
+def test_feeds_go_where_their_configs_say_and_are_landed_from_there(space):
+    targets = {"S1": "D:\\out\\.\\old.csv", "S2": "a/../../b.csv", "S3": None}
+    configs = [
+        (number, f"EXT_{site}_20250309", site, "extract", SERVICE, target, False)
+        for number, (site, target) in enumerate(targets.items())
+    ]
+    space.ledger.configs.append(table(space.spark, LAYOUTS["run_configs"], configs))
+    for site in (*targets, "S4"):
+        list_places(space, site, ["Alder"])
+    assert extract(space, DAY, service_failing_for(), SERVICE, default_target="/data/") == (2, 2)
+    written = sorted(path.removeprefix(space.folders.inbox) for path in files_in(space.folders.inbox))
+    assert written == ["/S1/out/feed_20250309.csv", "/S4/data/feed_20250309.csv"]
+    assert space.ledger.runs().where("error_message like '%target path%' and records_inserted = 0").count() == 2
+    land(space, DAY)
+    assert tuples_of(landed(space, DAY).location, "site") == [("S1",), ("S4",)] and not files_in(space.folders.inbox)

@@ -14,6 +14,7 @@ from nimbostar.queries.publishing import session_database
 from nimbostar.queries.snapshot import LAYOUTS
 from nimbostar.sources import catalog, feed
 from nimbostar.sources.files import batched_listing, move_files, write_files
+from nimbostar.sources.records import whole_records
 from tests.samples import DAY, feed_row, write_text
 from tests.support import final_plan, rows_of, table, tuples_of
 
@@ -32,24 +33,37 @@ def test_each_file_is_read_by_its_own_header(space):
     )
     write_text(f"{inbox}/S3/feed_20250309.csv", "location_name\n")
     write_text(f"{inbox}/S3/notes.csv", "location_name\nnot a feed\n")
-    rows = feed.feed_rows(feed.read_lines(space.spark, inbox))
+    rows = feed.align_by_name(feed.read_records(feed.list_files(space.spark, inbox)))
     assert tuples_of(rows, "file_path", "location_name", "temp_c", "local_time", "condition_icon") == [
         ("inbox/S 1/feed_20250309.csv", "Elm, Upper", "1.5", "noon", "e.png"),
         ("inbox/S 1/feed_20250309.csv", "NA", None, None, None),
         ("inbox/S2/feed_20250310.csv", "null", None, None, "old.png"),
         ("inbox/S2/feed_20250310.csv", 'say "null"', None, None, "new.png"),
     ]
-    assert feed.file_days(feed.read_lines(space.spark, inbox, DAY)) == [DAY]
+    assert feed.file_days(feed.read_records(feed.list_files(space.spark, inbox, DAY))) == [DAY]
 
 
-def test_a_file_that_many_tasks_read_keeps_its_header_and_order(space, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
-    names = [f"place {number}" for number in range(400)] + ["location_name"]
+def test_a_long_file_keeps_its_header_and_order_and_no_text_is_shuffled(space, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names = [f"place {number}" for number in range(12_000)] + ["location_name"]
     write_text(f"{space.folders.inbox}/S1/feed_20250309.csv", "\n".join(["location_name", *names]))
-    lines = feed.read_lines(space.spark, space.folders.inbox)
-    assert lines.select("line_no.split").distinct().count() > 3
-    rows = feed.align_by_name(feed.data_lines(lines)).orderBy("line_no")
-    assert [row.location_name for row in rows.select("location_name").collect()] == names
+    rows = feed.align_by_name(feed.read_records(feed.list_files(space.spark, space.folders.inbox)))
+    assert tuples_of(rows, "line_no", "location_name") == [*enumerate(names, 2)]
+    after_reading, _ = final_plan(rows.select("location_name")).split("MapInArrow")
+    assert "Exchange" not in after_reading and "Sort" not in after_reading
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('a,"b\r\n\n""c""",d\r\ne', [(1, 'a,"b\r\n\n""c""",d', False), (4, "e", False)]),
+        ('"a\n","b\n"\n', [(1, '"a\n","b\n"', False)]),
+        ('a,"open\nb\nc,"whole"\n', [(1, 'a,"open', True), (2, "b", False), (3, 'c,"whole"', False)]),
+        ('5" of rain\n"cut off\nb', [(1, '5" of rain', False), (2, '"cut off', True), (3, "b", False)]),
+    ],
+)
+def test_quoted_cells_span_lines_but_an_unclosed_quote_swallows_nothing(text, expected):
+    assert list(whole_records(text.splitlines(keepends=True))) == expected
 
 
 def test_written_feeds_come_back_exactly(space):
@@ -98,9 +112,11 @@ def test_catalog_fields_are_decoded_trimmed_and_never_null(space):
         "<name><![CDATA[</location>]]></name><x><region>no</region></x>": ("</location>", "", "", ""),
         "<name>sp<!-- c -->lit</name><region>\xa0null</region>": ("split", "", "", "\xa0null"),
         "": ("", "", "", ""),
+        "<NAME>wrong</NAME><name>right</name><location><code>no</code></location>": ("right", "", "", ""),
+        "<name a='>'>A<b>x</b>B</name><code>&lt;b></code>": ("AxB", "", "<b>", ""),
     }
     site = "S/1 +é@"
-    ids_in_several_files = [-(2**62), 1, 2, 900_000, 2**62]
+    ids_in_several_files = [-(2**62), 1, 2, 3, 4, 900_000, 2**62]
     rows = [(key, site, f"<location>{children}</location>") for key, children in zip(ids_in_several_files, entries)]
     stored = table(space.spark, LAYOUTS["location_catalog"], rows[::-1])
     catalog.write_catalog(stored, space.folders.catalog)
@@ -119,7 +135,7 @@ def test_an_absent_or_empty_catalog_is_an_error(space):
 
 def test_a_cut_off_catalog_is_an_error(space):
     write_text(f"{space.folders.catalog}/S1.xml", "<locations><location><name>A</name></location><location><name>B")
-    with pytest.raises(Exception, match="(?i)malformed"):
+    with pytest.raises(Exception, match="Invalid XML|Error loading expression"):
         catalog.read_catalog(space.spark, space.folders.catalog).collect()
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from nimbostar import schema
 from nimbostar.plans.daily import backfill, load_day
-from nimbostar.plans.land import land, land_by_site, landed
+from nimbostar.plans.land import land, landed
 from nimbostar.plans.publish import publish, republish_changed_days
 from nimbostar.plans.raw import RawTables, with_verdict
 from nimbostar.plans.star import StarRules
-from nimbostar.plans.strict import FAILED_BATCHES, batch_log, transform_strictly
+from nimbostar.plans.strict import batch_verdicts, held_rows, retry_batches, transform_strictly
 from nimbostar.plans.transform import UNSOUND_ROWS, StarLoad, transform
 from nimbostar.sources.tables import Table
 from nimbostar.workspace import Star, Workspace
@@ -61,14 +61,15 @@ def test_landing_by_site_fills_logs_and_archives(space):
     waiting = deliver(space, "S1", [feed_row()], NEXT_DAY)
     namesake = write_text(f"{space.folders.archive}/S1/feed_20250309.csv", "older")
 
-    assert land_by_site(space, DAY) == 2
+    assert land(space, DAY, log_sites=True).written == 4 * 2
     raw = landed(space, DAY)
     assert [rows.count() for rows in raw] == [2] * 4
     assert tuples_of(raw.location, "lat", "localtime_epoch") == [(None, "1741462260"), ("10.5000", None)]
     payloads = [json.loads(row.raw_payload) for row in raw.air.orderBy("arrival").collect()]
     assert payloads[0]["lat"] == "north" and "is_day" not in payloads[0] and "uv" not in payloads[1]
-    assert {payload["load_execution_id"] for payload in payloads} == {"LOD_STG_S1_20250309_001"}
+    assert {payload["load_execution_id"] for payload in payloads} == {"LOD_STG_ALL_20250309_001"}
     assert tuples_of(space.ledger.runs(), "execution_id", "status", "records_inserted") == [
+        ("LOD_STG_ALL_20250309_001", "success", 8),
         ("LOD_STG_S1_20250309_001", "success", 2),
         ("LOD_STG_S2_20250309_001", "success", 0),
     ]
@@ -76,19 +77,19 @@ def test_landing_by_site_fills_logs_and_archives(space):
     assert namesake.read_text().startswith("execution_id")
 
     before = files_in(Path(space.folders.raw).parent)
-    assert land_by_site(space, DAY) == 0
+    assert land(space, DAY, log_sites=True) is None
     assert files_in(Path(space.folders.raw).parent) == before
 
-    assert land_by_site(space, NEXT_DAY) == 1
+    assert land(space, NEXT_DAY, log_sites=True).written == 4
     assert [rows.count() for rows in landed(space, NEXT_DAY)] == [1] * 4
 
 
 def test_a_day_without_files_fails_and_stops_the_later_stages(space):
     with pytest.raises(FileNotFoundError):
-        land_by_site(space, DAY)
+        land(space, DAY, log_sites=True)
     with pytest.raises(FileNotFoundError):
         load_day(space, DAY)
-    assert attempts(space) == [("LOD_STG_ALL_20250309_001", "failed")]
+    assert attempts(space) == [("LOD_STG_ALL_20250309_001", "failed"), ("LOD_STG_ALL_20250309_002", "failed")]
 
 
 def test_a_transform_refuses_the_raw_rows_of_another_day(space):
@@ -163,13 +164,13 @@ def test_strict_mode_holds_a_bad_batch_back_whole_for_a_retry(space):
     ]
     assert transform_strictly(space, DAY, feed_table(space.spark, rows)).rejected == 2
     assert tuples_of(space.star.locations.read(), "location_id") == [("Alder",), ("Dogwood",)]
-    assert tuples_of(batch_log(space).read(), "batch_id", "weather_written", "air_written", "error_message") == [
+    assert tuples_of(batch_verdicts(space), "batch_id", "weather_written", "air_written", "error_message") == [
         (None, 1, 0, None),
         ("bad", 0, 0, "row 3 has a bad cloud"),
         ("good", 1, 1, None),
     ]
-    repaired = quarantined(space, FAILED_BATCHES).withColumn("cloud", F.lit("50"))
-    assert transform_strictly(space, DAY, repaired, again=True).rejected == 0
+    repaired = held_rows(space).withColumn("cloud", F.lit("50"))
+    assert retry_batches(space, DAY, repaired).rejected == 0
     assert space.star.weather.read().count() == 4
 
 

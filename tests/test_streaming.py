@@ -37,7 +37,8 @@ def test_files_are_ingested_once_although_a_batch_is_replayed(space, monkeypatch
     deliver(space, "S1", [feed_row(), feed_row()])
     deliver(space, "S2", [])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(loads, "save", stopping_after(loads.save))
+        saves = iter([loads.save, stopping_after(loads.save)])
+        patch.setattr(loads, "save", lambda rows, path: next(saves)(rows, path))
         loads.ingest_files(space)
     assert loads.ingested_rows(space).read().count() == 2
 
@@ -72,6 +73,28 @@ def test_a_batch_stopped_before_publishing_is_still_published(space, monkeypatch
         assert tuples_of(target.read()) == tuples_of(source.read()) != []
 
 
+def test_the_warehouse_stream_archives_logs_and_loads_a_replaced_file(space):
+    for temperature in (1.0, 2.0):
+        deliver(space, "S1", [feed_row(temp_c=str(temperature))])
+        drain(space.spark, loads.feed_to_warehouse(space))
+        assert tuples_of(space.warehouse.weather.read(), "temp_c") == [(temperature,)]
+        assert not files_in(space.folders.inbox) and len(files_in(space.folders.archive)) == 1
+    assert tuples_of(space.ledger.runs(), "status") == [("success",)] * 6
+
+
+def test_a_response_nine_days_late_counts_once_in_its_four_windows(space, monkeypatch):
+    view, start = views.FetchHealth(space), datetime(2025, 3, 9, 2)
+    times = (start + timedelta(days=9), start + timedelta(days=10), start, start + timedelta(days=11))
+    batches = [table(space.spark, "fetched_at timestamp_ntz, http_status int", [(at, 200)]) for at in times]
+    feed_batches(space, view.writer, batches[:2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "rewrite", stopping_after(Table.rewrite))
+        feed_batches(space, view.writer, batches[2:3])
+    feed_batches(space, view.writer, batches[3:])
+    assert tuples_of(view.table.read(), "requests") == [(1,)] * 16
+    assert not [path for path in files_in(view.checkpoint) if "/state/" in path]
+
+
 def test_late_rows_never_set_the_current_conditions_back(space):
     view = views.CurrentConditions(space)
     newest = feed_row(row_id=1, execution_id="EXT_S1_20250309_002", temp_c="n/a")
@@ -111,7 +134,7 @@ def test_fetch_windows_include_their_start_and_span_batches(space):
     batches = ([(start, 200), (start, 429)], [(start + timedelta(minutes=59), None), (start + timedelta(hours=1), 500)])
     layout = "fetched_at timestamp_ntz, http_status int"
     feed_batches(space, view.writer, (table(space.spark, layout, rows) for rows in batches))
-    windows = tuples_of(view.table.read())
+    windows = tuples_of(view.table.read().drop("last_batch"))
     assert [window[1] for window in windows] == [2, 2, 2, 3, 2, 2, 2, 1]
     assert windows[3] == (start, 3, 1, 1, 0, 1, 2 / 3)
 
@@ -135,3 +158,4 @@ def test_episodes_do_not_depend_on_the_order_of_arrival(space):
     view = views.PollutionEpisodes(space)
     feed_batches(space, view.writer, (table(space.spark, layout, readings[offset::3]) for offset in range(3)))
     assert tuples_of(view.table.read()) == expected
+    assert not [path for path in files_in(view.checkpoint) if "/state/" in path]

@@ -54,6 +54,8 @@ def test_a_merge_rewrites_only_days_that_change(spark, facts):
     assert (merge.inserted, merge.updated, merge.changed_days) == (1, 1, {TUESDAY, FRIDAY})
     assert tuples_of(facts.read(), "v") == [("a",), ("c",), ("e",), ("new",), ("undated",)]
     assert tuples_of(merge.whole_table().drop("merge_action")) == tuples_of(facts.read())
+    copies = spark.read.schema(LAYOUT).parquet(*map(str, Path(merge.copy).parent.glob("facts-*")))
+    assert (MONDAY,) not in tuples_of(copies, "on_day")
     assert files_in(f"{facts.path}/day={MONDAY}") == monday
 
 
