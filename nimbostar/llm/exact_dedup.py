@@ -68,10 +68,10 @@ def mark_duplicates(
     """
     digest = text_digest(documents[text_column]).alias("digest")
     rows = materialize(documents.select(documents[id_column].alias("id"), digest), "digests")
-    by_text = rows.groupBy("digest")
-    index.add(by_text.agg(F.max("id").alias("keep_id")))
-    sizes = by_text.agg(F.count("*").alias("group_size")).repartition(index.buckets, "digest")
-    groups = sizes.join(index.read().hint("merge"), "digest")
+    # Stored, or Spark may move the anti join below the aggregate and send all copies of a text to one task.
+    texts = materialize(rows.groupBy("digest").agg(F.max("id").alias("id"), F.count("*").alias("group_size")), "texts")
+    index.add(texts.withColumnRenamed("id", "keep_id"))
+    groups = texts.drop("id").repartition(index.buckets, "digest").join(index.read().hint("merge"), "digest")
     return join_summary(rows, groups, ["digest"]).select(
         F.col("id").alias(id_column),
         "keep_id",
