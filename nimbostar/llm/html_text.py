@@ -34,7 +34,7 @@ class ExtractionSettings:
     """Inside the article, it must be on this share of the pages that are compared ..."""
     template_pages: int = 8
     """... and on this many."""
-    group_bytes: int = 4 << 20
+    group_bytes: int = 1 << 20
     """A host with more HTML is split at random into groups of about this size, which share its template."""
 
 
