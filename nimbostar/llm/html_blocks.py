@@ -35,7 +35,7 @@ _FURNITURE_NAMES = set(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A class such as "has-sidebar" or "tag-social" describes the content, not a piece of furniture.
-_DESCRIBING = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
+_DESCRIBING = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
 
 
 @dataclass
@@ -66,7 +66,7 @@ def _zone(tag: str, attribute_text: str, inherited: str) -> str:
         if attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody":
             return ARTICLE
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-        words = {word for name in names if not _DESCRIBING.match(name) for word in re.findall("[a-z]+", name)}
+        words = {word for name in names if not _DESCRIBING.search(name) for word in re.findall("[a-z]+", name)}
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if hidden or words & _FURNITURE_NAMES or attributes.get("role") in _FURNITURE_ROLES:
             return FURNITURE
@@ -98,7 +98,7 @@ class _Page:
 
     def open(self, tag: str, attributes: str, position: int) -> None:
         inline = tag in _INLINE
-        if tag in _VOID or attributes.endswith(("/", "/ ")) and tag not in _INLINE:
+        if tag in _VOID or (attributes.endswith("/") and not inline):
             if not inline:
                 self._parts.append(" ")
             return

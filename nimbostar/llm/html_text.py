@@ -35,7 +35,9 @@ class ExtractionSettings:
     template_pages: int = 8
     """... and on this many."""
     group_bytes: int = 1 << 20
-    """A host with more HTML is split at random into groups of about this size, which share its template."""
+    """A host with more HTML is split at random into groups of about this size, which share its template ..."""
+    group_pages: int = 32
+    """... but of no fewer pages than this on average, so that a template shows even where pages are heavy."""
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +147,8 @@ def extract_main_text(
     rows = pages.select(id_column, url_column, html_column).toDF("id", "url", "html").fillna({"html": ""})
     rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
     # Even a page without HTML takes some room.
-    groups = F.ceil(F.sum(F.octet_length("html") + 200) / settings.group_bytes).alias("groups")
+    by_size = F.ceil(F.sum(F.octet_length("html") + 200) / settings.group_bytes)
+    groups = F.least(by_size, F.floor(F.count("*") / settings.group_pages)).alias("groups")
     large_hosts = materialize(rows.groupBy("host").agg(groups).where("groups > 1"), "large-hosts")
     group = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("groups", F.lit(1)))
     rows = rows.join(broadcast_if_few(large_hosts), "host", "left").withColumn("group", group)

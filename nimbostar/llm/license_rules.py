@@ -23,8 +23,8 @@ class Rule:
 NOT_A_LICENSE = ""
 
 _FALSE_FRIENDS = [
-    ("", "not under", r"not (?:licensed|released|available|distributed) under (?:the |a |an )?(?:\w+ ){1,5}?licen[cs]e"),
-    ("", "longer under", r"no longer (?:licensed|released|available) under (?:the |a |an )?(?:\w+ ){1,5}?licen[cs]e"),
+    ("", "not under", r"not (?:licensed|released|available|distributed) under (?:\w+ ){1,6}?licen[cs]e"),
+    ("", "longer under", r"no longer (?:licensed|released|available) under (?:\w+ ){1,6}?licen[cs]e"),
     ("", "domain not", r"not (?:yet )?(?:in|part of|released into|dedicated to) the public domain"),
     ("", "domain public", r"public domain (?:names?|servers?|controllers?|registry)"),
     ("", "cc by", r"cc by (?:e ?mail|fax|post|mistake|accident|default)"),
@@ -34,23 +34,23 @@ _FALSE_FRIENDS = [
 
 # Sentences from the licenses themselves, and from the notices that they prescribe.
 _WORDING = [
-    ("mit", "hereby charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "hereby charge", r"hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "substantial portions", r"this permission notice shall be included in all copies or substantial portions"),
     ("x11", "consortium advertising", r"the name of the x consortium shall not be used in advertising"),
     ("bsl-1.0", "hereby organization", r"hereby granted free of charge to any person or organization obtaining a copy"),
-    ("isc", "hereby fee", r"distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("isc", "hereby fee", r"this software for any purpose with or without fee is hereby granted provided that"),
     ("0bsd", "hereby fee", r"for any purpose with or without fee is hereby granted the software is provided"),
     ("hpnd", "hereby documentation", r"its documentation for any purpose (?:and without fee is|is) hereby granted"),
     ("bsd", "redistribution binary", r"redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "endorse promote", r"may be used to endorse or promote products derived from this software"),
-    ("bsd-4-clause", "advertising mentioning", r"all advertising materials mentioning features or use of this software"),
-    ("bsd-3-clause-clear", "patent implied", r"no express or implied licenses to any party s patent rights are granted"),
+    ("bsd-4-clause", "advertising mentioning", r"all advertising materials mentioning features or use of this"),
+    ("bsd-3-clause-clear", "patent implied", r"no express or implied licenses to any party s patent rights"),
     ("apache-2.0", "asf contributor", r"licensed to the apache software foundation asf under one or more contributor"),
-    ("apache-2.0", "reproduction definitions", r"terms and conditions for use reproduction and distribution 1 definitions"),
+    ("apache-2.0", "reproduction definitions", r"conditions for use reproduction and distribution 1 definitions"),
     ("apache-1.1", "apache includes", r"this product includes software developed by the apache software foundation"),
     ("gpl-3.0", "copyleft gnu", r"the gnu general public license is a free copyleft license"),
     ("agpl-3.0", "copyleft affero", r"the gnu affero general public license is a free copyleft license"),
-    ("lgpl-3.0", "lesser incorporates", r"this version of the gnu lesser general public license incorporates the terms"),
+    ("lgpl-3.0", "lesser incorporates", r"version of the gnu lesser general public license incorporates the terms"),
     ("gfdl", "invariant sections", r"with no invariant sections (?:with )?no front cover texts"),
     ("mpl-2.0", "mpl distributed", r"if a copy of the mpl was not distributed with this file"),
     ("cddl-1.0", "cddl header", r"include this cddl header in each file|cddl header start"),
@@ -110,7 +110,8 @@ _EXACT_NAMES = [
     ("gfdl-1.2", "documentation free", rf"(?:gnu )?free documentation {_LICENSE}{_VERSION}1 2"),
     ("gfdl-1.1", "documentation free", rf"(?:gnu )?free documentation {_LICENSE}{_VERSION}1 1"),
     ("apache-2.0", "apache", rf"apache (?:software |public )?{_LICENSE}{_VERSION}2(?: 0)?"),
-    ("apache-2.0", "apache", rf"apache v?2(?: 0)? {_LICENSE}d?|(?:{_LICENSE}(?: identifier)?|under(?: the)?) apache v?2(?: 0)?"),
+    ("apache-2.0", "apache", rf"apache v?2(?: 0)? {_LICENSE}d?"),
+    ("apache-2.0", "apache", rf"(?:{_LICENSE}(?: identifier)?|under(?: the)?) apache v?2(?: 0)?"),
     ("apache-2.0", "apache licenses", r"apache org licenses license 2 0"),
     ("apache-1.1", "apache", rf"apache (?:software )?{_LICENSE}{_VERSION}1 1|license identifier apache 1 1"),
     ("mit-0", "mit attribution", r"mit no attribution"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from nimbostar.llm.batches import Words, scramble, starts_run, window_hashes
+from nimbostar.llm.batches import Words, starts_run, window_hashes
 
 _BITS_PER_SHINGLE = 8
 

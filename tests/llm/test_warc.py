@@ -23,7 +23,8 @@ def captures(spark, rows):
 
 
 def foreign_record(kind: str, name: str, body: bytes, extra: str = "") -> bytes:
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:x:{name}>\r\nWARC-Target-URI:\r\n http://x/{name}\r\n"
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:x:{name}>\r\n"
+    head += f"WARC-Target-URI:\r\n http://x/{name}\r\n"
     head += f"WARC-Date: 2020-01-0{name}T00:00:00Z\r\nContent-Type: application/http\r\n{extra}"
     return f"{head}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
 
