@@ -166,9 +166,7 @@ class Ledger:
         revisions = revisions.select("execution_id", "revision", "config_id", "status", "consumed").collect()
         in_order = sorted(revisions, key=lambda run: (len(run.execution_id), run.execution_id, run.revision))
         runs = {run.execution_id: run for run in in_order}
-        return DayHistory(
-            {stage: [run for name, run in runs.items() if name.startswith(prefix)] for stage, prefix in prefixes.items()}
-        )
+        return DayHistory({stage: [runs[name] for name in runs if name.startswith(prefixes[stage])] for stage in Stage})
 
     def run_once(
         self,

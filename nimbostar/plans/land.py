@@ -19,7 +19,7 @@ from nimbostar.plans.raw import ENTITY_COLUMNS, RawTables, as_raw, bad_columns
 from nimbostar.session import in_parallel, map_in_parallel
 from nimbostar.sources import feed
 from nimbostar.sources.files import move_files, read_note, write_note
-from nimbostar.sources.scratch import materialize, new_scratch, save, save_measured, scratch_scope
+from nimbostar.sources.scratch import new_scratch, save, save_measured, scratch_scope
 from nimbostar.sources.tables import Table
 from nimbostar.workspace import Workspace
 

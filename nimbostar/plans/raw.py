@@ -97,7 +97,7 @@ def sound_cells(feed: DataFrame) -> DataFrame:
 
 
 def as_raw(rows: DataFrame) -> DataFrame:
-    """The columns of all raw tables, from the feed's cells, ``site``, ``arrival``, ``raw_payload`` and ``bad_columns``."""
+    """All raw tables' columns, from the feed's cells, ``site``, ``arrival``, ``raw_payload`` and ``bad_columns``."""
     return rows.withColumns(
         {
             "batch_id": F.col("execution_id"),

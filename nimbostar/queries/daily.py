@@ -43,7 +43,7 @@ def late_site_reload(spark: SparkSession, folder: str, run_date: date = date(202
     later, transport = replace(space, load_time=datetime.combine(run_date, time(23))), snapshot.transport(run_date)
     first_runs = transport.runs().groupBy("site").agg(F.min(F.struct("attempt", "execution_id")).alias("first"))
     run_day(space, run_date, transport, recorded_runs=first_runs.select("site", "first.*"))
-    early = materialize(space.warehouse.all_facts([run_date]).select(*_FACT, F.col("loaded_at").alias("early")), "early")
+    early = materialize(space.warehouse.all_facts([run_date]).selectExpr(*_FACT, "loaded_at as early"), "early")
 
     def stop(stage: Stage) -> None:
         raise PlannedStop(f"stopped after the stage {stage.process_type}")
@@ -53,7 +53,8 @@ def late_site_reload(spark: SparkSession, folder: str, run_date: date = date(202
     run_day(later, run_date, transport, recorded_runs=transport.runs())
 
     action = F.when(F.isnull("early"), INSERT).when(F.col("early") != F.col("loaded_at"), UPDATE).otherwise(KEEP)
-    return space.warehouse.all_facts([run_date]).join(early, _FACT, "left").select(*_FACT, *_SHOWN, action.alias(ACTION))
+    facts = space.warehouse.all_facts([run_date]).join(early, _FACT, "left")
+    return facts.select(*_FACT, *_SHOWN, action.alias(ACTION))
 
 
 def strict_daily_load(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 29)) -> DataFrame:
@@ -63,7 +64,9 @@ def strict_daily_load(spark: SparkSession, folder: str, run_date: date = date(20
     facts = space.warehouse.all_facts([run_date]).selectExpr(
         "fact_kind as row_kind", "batch_id", "location_id", "observation_time", "coalesce(temp_c, pm2_5) as reading"
     )
-    held = held_batches(space).selectExpr("'failed_batch' as row_kind", "batch_id", "feed_rows as held_rows", "bad_columns")
+    held = held_batches(space).selectExpr(
+        "'failed_batch' as row_kind", "batch_id", "feed_rows as held_rows", "bad_columns"
+    )
     return facts.unionByName(held, allowMissingColumns=True)
 
 

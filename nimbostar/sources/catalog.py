@@ -54,7 +54,7 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
         part = F.coalesce(F.get(name, 1), F.lit("0")).cast("decimal(19,0)")
         well_formed = F.xpath_boolean(F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")), F.lit("true()"))
         found = F.posexplode(F.when(well_formed, F.regexp_extract_all("value", F.lit(_ENTRY), 1)))
-        entries = files.select(F.url_decode(name[0]).alias("site"), part.alias("part"), found.alias("place", "entry_xml"))
+        entries = files.select(F.url_decode(name[0]), part, found).toDF("site", "part", "place", "entry_xml")
         entry_id = F.col("part") * ROWS_PER_PARTITION + F.col("place")
         catalog = parse_entries(entries.where("entry_xml <> ''").withColumn("entry_id", entry_id))
         if not catalog.isEmpty():

@@ -161,7 +161,8 @@ def cells_of_payloads(rows: DataFrame) -> DataFrame:
     fields = F.col("_fields")
     cells = {name: fields[header] for name, header in zip(FEED_COLUMNS, FEED_HEADER)}
     cells["condition_icon"] = F.coalesce(fields["condition_icon"], fields[_ICON_ALIAS])
-    return rows.withColumn("_fields", F.from_json("raw_payload", "map<string, string>")).withColumns(cells).drop("_fields")
+    parsed = rows.withColumn("_fields", F.from_json("raw_payload", "map<string, string>"))
+    return parsed.withColumns(cells).drop("_fields")
 
 
 def write_daily_feeds(rows: DataFrame, inbox: str, day: date, order: str) -> int:

@@ -58,6 +58,6 @@ class WaitingFeedFiles(DataSource):
 
 
 def stream_waiting_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """Batches of ``file_day`` and ``path``. In a replay, a day whose files have gone still has a row, without a path."""
+    """Batches of ``file_day`` and ``path``. In a replay, a day whose files have gone has a row without a path."""
     spark.dataSource.register(WaitingFeedFiles)
     return spark.readStream.format(WaitingFeedFiles.name()).option("inbox", arrow_uri(spark, inbox)).load()

@@ -98,7 +98,8 @@ def test_a_repair_of_landed_rows_gives_way_to_newer_batches(space):
     deliver(space, "S1", [row(2, location_name="Birch"), row(3), row(4, co="?")])
     deliver(space, "S2", [row(2, cloud="grey")])
     main(["load", space.folders.star.removesuffix("/star"), "--date", str(DAY), "--strict"], space.spark)
-    assert tuples_of(held_rows(space), "site", "row_id", "cloud") == [("S1", 2, "20"), ("S1", 4, "20"), ("S2", 2, "grey")]
+    held = tuples_of(held_rows(space), "site", "row_id", "cloud")
+    assert held == [("S1", 2, "20"), ("S1", 4, "20"), ("S2", 2, "grey")]
 
     repairs = [row(2, location_name=place, temp_c="9.0", region="South") for place in ("Alder", "Birch", "Cedar")]
     repairs = feed_table(space.spark, [*repairs, row(4, co="??"), row(5, location_name="Never held")])
@@ -119,7 +120,8 @@ def test_aliases_are_folded_although_the_job_is_stopped(space, monkeypatch):
     names = {1: "Zeta", 2: "Alder", 3: "ALDER", 4: "Birch"}
     members = [{"location_sk": key, "location_id": name} for key, name in names.items()]
     space.star.locations.replace(table(space.spark, schema.DIM_LOCATION, members))
-    stored = [(1, noon, early, 1.0), (2, noon, late, None), (3, noon, late, 3.0), (3, early, late, 5.0), (4, noon, late, 4.0)]
+    stored = [(1, noon, early, 1.0), (2, noon, late, None), (3, noon, late, 3.0)]
+    stored += [(3, early, late, 5.0), (4, noon, late, 4.0)]
     layout = "location_sk bigint, observation_time timestamp_ntz, loaded_at timestamp_ntz, pm2_5 double"
     space.star.air.replace(table(space.spark, layout, stored))
     groups = table(space.spark, "location_name string, group_name string", [(names[key], "ALDER") for key in (1, 2, 3)])
