@@ -26,7 +26,7 @@ def merge_aliases(space: Workspace, groups: DataFrame) -> dict[str, DataFrame]:
 
     Their facts move to that survivor. Of facts that then share a time, the one loaded last stays whole, and of
     those the one that had the lowest key. Members go only when their facts have moved, so a restart finds the same
-    work. A removed name that a feed brings again is a new member, until this job is run again.
+    work. A removed key is never given out again. A removed name that comes back is a new member until the next run.
 
     Returns, for the rewritten days of each fact, every row's ``former_sk`` and the ``source_facts`` that it stands for.
     """

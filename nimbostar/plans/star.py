@@ -48,13 +48,14 @@ class StarRules:
     )
 
 
-def member_keys(members: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def member_keys(members: DataFrame, dimension: DataFrame, key: str, retired: DataFrame | None = None) -> DataFrame:
     """The natural and surrogate key of all stored and all new members, and which each ``is_new``.
 
-    Stored keys never change. New members get the next ones in the order of their names.
+    Stored keys never change. New members get the next ones in the order of their names, after any ``retired`` ones.
     """
     surrogate = SURROGATE_KEYS[key]
-    new = assign_surrogate_keys(members.select(key), dimension, key, surrogate).withColumn("is_new", F.lit(True))
+    used = dimension if retired is None else dimension.unionByName(retired.select(surrogate), allowMissingColumns=True)
+    new = assign_surrogate_keys(members.select(key), used, key, surrogate).withColumn("is_new", F.lit(True))
     return dimension.select(key, surrogate, F.lit(False).alias("is_new")).unionByName(new)
 
 

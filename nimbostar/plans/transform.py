@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nimbostar.ledger import Stage
 from nimbostar.ledger.store import Outcome, RowCounts
 from nimbostar.plans import staging
+from nimbostar.plans.aliases import merged_locations
 from nimbostar.plans.land import landed
 from nimbostar.plans.raw import RawTables
 from nimbostar.plans.star import StarRules, keyed_facts, keyed_members, member_keys
@@ -84,7 +85,9 @@ class StarLoad:
         def stage_and_number(part: str) -> Staged:
             result = self.stage(part)
             if part in DIMENSIONS:
-                keys[part] = member_keys(result.rows, getattr(star, part).read(), *getattr(self.rules, part).keys)
+                retired = merged_locations(self.space).read() if part == "locations" else None
+                (key,) = getattr(self.rules, part).keys
+                keys[part] = member_keys(result.rows, getattr(star, part).read(), key, retired)
             elif result.outside_calendar:
                 dropped = result.rows.where(~self.space.calendar.holds("observation_time")).drop("recency")
                 save(dropped, self.space.quarantine(f"{part}_outside_calendar", self.load_id))

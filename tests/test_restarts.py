@@ -117,11 +117,11 @@ def test_a_repair_of_landed_rows_gives_way_to_newer_batches(space):
 
 def test_aliases_are_folded_although_the_job_is_stopped(space, monkeypatch):
     noon, early, late = datetime(2025, 3, 9, 12), datetime(2025, 3, 10), datetime(2025, 3, 11)
-    names = {1: "Zeta", 2: "Alder", 3: "ALDER", 4: "Birch"}
+    names = {1: "Zeta", 2: "Alder", 3: "ALDER", 0: "Birch"}
     members = [{"location_sk": key, "location_id": name} for key, name in names.items()]
     space.star.locations.replace(table(space.spark, schema.DIM_LOCATION, members))
     stored = [(1, noon, early, 1.0), (2, noon, late, None), (3, noon, late, 3.0)]
-    stored += [(3, early, late, 5.0), (4, noon, late, 4.0)]
+    stored += [(3, early, late, 5.0), (0, noon, late, 4.0)]
     layout = "location_sk bigint, observation_time timestamp_ntz, loaded_at timestamp_ntz, pm2_5 double"
     space.star.air.replace(table(space.spark, layout, stored))
     groups = table(space.spark, "location_name string, group_name string", [(names[key], "ALDER") for key in (1, 2, 3)])
@@ -136,6 +136,8 @@ def test_aliases_are_folded_although_the_job_is_stopped(space, monkeypatch):
     before = [files_in(part.path) for part in space.star]
     merge_aliases(space, groups)
     assert [files_in(part.path) for part in space.star] == before and space.star.locations.read().count() == 2
+    transform(space, DAY, feed_table(space.spark, [feed_row(location_name="Cedar")]))
+    assert tuples_of(space.star.locations.read(), "location_sk") == [(0,), (1,), (4,)]
 
 
 @pytest.fixture
