@@ -93,7 +93,7 @@ def ignored_corrections(
     unwatched = [name for name in NUMERIC_WEATHER_READINGS if name not in watched]
     readings = F.struct(*watched, F.array(*unwatched).cast("array<double>").alias("others"))
 
-    staged = conform_observations(RawTables.of_feed(feed).observation)
+    staged = conform_observations(RawTables.view_of_feed(feed).observation)
     keyed = lookup_required(staged, locations, "location_id", "location_sk")
     offered = latest_per_key(
         keyed.select(*FACT_KEY, "recency", "location_id", "batch_id", readings.alias("offered")), FACT_KEY, ["recency"]
