@@ -7,37 +7,48 @@ Repetition alone would misjudge two things, so the markup sets how much of it a
 and copy each other: inside the article, only a run on nearly all of the host's pages is template. And adverts,
 comments and the menus of a host with one page are never repeated: what the markup names as such always goes.
 A page that does not mark its article has it where most of its unique text is.
+
+A large host is split at random into groups, each with a suffix array of its own. Their intervals are merged by a
+hash of the run, and the host's totals go back to the groups, so a page is judged against its whole host.
 """
 
 import math
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from nimbostar.llm.batches import Words, run_numbers, starts_run
+from nimbostar.llm.batches import Words, run_numbers, run_positions, starts_run, window_hashes
 from nimbostar.llm.html_blocks import ARTICLE, UNMARKED, Block, page_blocks
 from nimbostar.llm.rows import broadcast_if_few
+from nimbostar.operators.lookup import join_summary
 from nimbostar.sources.scratch import materialize
 
+_REPORT = pa.schema(dict.fromkeys(["host", "group", "run", "pages", "unmarked"], pa.int64()))
+# The chance that a group is dealt so few of the pages with a template run that it does not report the run.
+_MISS_CHANCE = 1e-12
+
 
 @dataclass(frozen=True)
 class ExtractionSettings:
     run_words: int = 8
     """The length from which a repeated run counts."""
     repeated_pages: int = 2
-    """Outside the article, a run on this many pages is boilerplate."""
+    """Outside the article, a run in the unmarked text of this many pages is boilerplate."""
     template_share: float = 0.8
-    """Inside the article, it must be on this share of the pages that are compared ..."""
+    """Inside the article, it must be on this share of the host's pages ..."""
     template_pages: int = 8
     """... and on this many."""
     group_bytes: int = 1 << 20
-    """A host with more HTML is split at random into groups of about this size, which share its template ..."""
+    """A host with more HTML is split at random into groups of about this size ..."""
     group_pages: int = 32
-    """... but of no fewer pages than this on average, so that a template shows even where pages are heavy."""
+    """... but of this many pages on average, so that a group can tell which runs are too rare for a template."""
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,21 +69,30 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = intervals
 
 
-def pages_sharing(tokens: np.ndarray, per_page: np.ndarray, run_words: int) -> np.ndarray:
-    """For each token of some pages, the most pages that have one run of ``run_words`` or more which covers it."""
+def number_runs(tokens: np.ndarray, per_page: np.ndarray, run_words: int) -> np.ndarray:
+    """For each token of some pages, the suffix array's interval for the ``run_words`` tokens that start there."""
     pages = len(per_page)
     # A token of its own ends each page, so that no shared run crosses into the next.
     stream = np.insert(tokens.astype(np.int64) + pages, np.cumsum(per_page), np.arange(pages))
     order, intervals = suffix_array(stream, run_words)
-    repeated = np.bincount(intervals)[intervals] > 1
-    order, intervals = order[repeated], intervals[repeated]
-    on_pages = np.sort(intervals * pages + run_numbers(per_page + 1)[order])
-    from_here = np.ones(len(stream), np.int32)
-    from_here[order] = np.bincount(on_pages[starts_run(on_pages)] // pages)[intervals]
-    covering = from_here.copy()
+    runs = np.empty_like(intervals)
+    runs[order] = intervals
+    return runs[stream >= pages]
+
+
+def pages_sharing(runs: np.ndarray, per_page: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """For each token, the number of pages on which its run starts at a ``counted`` token."""
+    pages = len(per_page)
+    on_pages = np.sort((runs * pages + run_numbers(per_page))[counted])
+    return np.bincount(on_pages[starts_run(on_pages)] // pages, minlength=len(runs) + pages)[runs]
+
+
+def greatest_covering(per_run: np.ndarray, run_words: int) -> np.ndarray:
+    """Given a value for the run that starts at each token, the greatest among the runs that cover each token."""
+    covering = per_run.copy()
     for offset in range(1, run_words):
-        np.maximum(covering[offset:], from_here[:-offset], out=covering[offset:])
-    return covering[stream >= pages]
+        np.maximum(covering[offset:], per_run[:-offset], out=covering[offset:])
+    return covering
 
 
 @dataclass
@@ -87,19 +107,6 @@ class _Measured:
     """Its words, each divided by the number of pages that share it."""
 
 
-def _measure(pages: list[list[Block]], settings: ExtractionSettings) -> list[list[_Measured]]:
-    blocks = [block for page in pages for block in page]
-    words = Words.of(pa.array([block.text for block in blocks], pa.string()))
-    bounds = np.append(0, np.cumsum(words.per_text))
-    first_blocks = np.cumsum([0, *map(len, pages)])
-    sharing = pages_sharing(words.codes, np.diff(bounds[first_blocks]), settings.run_words)
-    template = max(settings.template_pages, math.ceil(settings.template_share * len(pages)))
-    per_word = (sharing >= settings.repeated_pages, sharing >= template, 1 / sharing)
-    sums = (np.add.reduceat(values, bounds[:-1]).tolist() for values in per_word)
-    measured = list(map(_Measured, blocks, words.per_text.tolist(), *sums))
-    return [measured[start:stop] for start, stop in zip(first_blocks, first_blocks[1:])]
-
-
 def _main_text(page: list[_Measured]) -> str:
     if article := [part for part in page if part.block.zone == ARTICLE]:
         eligible, container = article, None
@@ -120,11 +127,65 @@ def _main_text(page: list[_Measured]) -> str:
     return " ".join(part.block.text for part in eligible if stays(part))
 
 
-def _extract_group(markups: list[str], settings: ExtractionSettings) -> list[str]:
-    """The main texts of pages of one host. Pages with the same HTML count as one."""
-    distinct = list(dict.fromkeys(markups))
-    texts = dict(zip(distinct, map(_main_text, _measure([*map(page_blocks, distinct)], settings))))
-    return [texts[markup] for markup in markups]
+class _Group:
+    """The distinct pages among some rows of one host, and how many of them have each run.
+
+    Of a host's rows with the same HTML, only the original counts, whichever groups the others are in.
+    """
+
+    def __init__(self, rows: pa.Table, settings: ExtractionSettings):
+        self._settings, self._markups = settings, rows["html"].to_pylist()
+        self._pages = {markup: page_blocks(markup) for markup in dict.fromkeys(self._markups)}
+        self._originals = set(compress(self._markups, rows["is_original"].to_pylist()))
+        self._host_pages = rows["host_pages"][0].as_py() or len(self._pages)
+        self._blocks = [block for page in self._pages.values() for block in page]
+        self._words = words = Words.of(pa.array([block.text for block in self._blocks], pa.string()))
+        self._first_words = np.append(0, np.cumsum(words.per_text))
+        self._first_blocks = np.cumsum([0, *map(len, self._pages.values())])
+
+        per_page, length = np.diff(self._first_words[self._first_blocks]), settings.run_words
+        self._runs = number_runs(words.codes, per_page, length)
+        self._whole = run_positions(per_page) + length <= np.repeat(per_page, per_page)
+        unmarked = np.array([block.zone == UNMARKED for block in self._blocks], bool).repeat(words.per_text)
+        self._touches_unmarked = greatest_covering(unmarked[::-1], length)[::-1]
+        counted = self._whole & np.repeat([markup in self._originals for markup in self._pages], per_page)
+        self._counts = {
+            "pages": pages_sharing(self._runs, per_page, counted),
+            "unmarked": pages_sharing(self._runs, per_page, counted & self._touches_unmarked),
+        }
+
+    def report(self) -> dict[str, np.ndarray]:
+        """The hashes and counts of the runs whose total can matter: in unmarked text, or possibly template.
+
+        The group is a random sample of its host, so Hoeffding's bound says how rare a template run can be in it.
+        """
+        pages = len(self._originals)
+        fewest = pages * self._settings.template_share - math.sqrt(pages * -math.log(_MISS_CHANCE) / 2)
+        starts = np.flatnonzero(self._whole & (self._touches_unmarked | (self._counts["pages"] >= fewest)))
+        starts = starts[np.unique(self._runs[starts], return_index=True)[1]]
+        return {"run": self._hashes(starts)} | {name: counts[starts] for name, counts in self._counts.items()}
+
+    def adopt(self, totals: pa.Table) -> None:
+        """Replace the counts of some runs by those of the whole host."""
+        starts = np.flatnonzero(self._whole)
+        places = pd.Index(totals["run"].to_numpy()).get_indexer(self._hashes(starts))
+        for name, counts in self._counts.items():
+            counts[starts[places >= 0]] = totals[name].to_numpy()[places[places >= 0]]
+
+    def main_texts(self) -> list[str]:
+        """One text for each row."""
+        settings, counts = self._settings, self._counts
+        template = max(settings.template_pages, math.ceil(settings.template_share * self._host_pages))
+        per_run = np.where(counts["pages"] >= template, counts["pages"], counts["unmarked"].clip(1))
+        sharing = greatest_covering(per_run, settings.run_words)
+        per_word = (sharing >= settings.repeated_pages, sharing >= template, 1 / sharing)
+        sums = (np.add.reduceat(values, self._first_words[:-1]).tolist() for values in per_word)
+        measured = list(map(_Measured, self._blocks, self._words.per_text.tolist(), *sums))
+        texts = (_main_text(measured[start:stop]) for start, stop in pairwise(self._first_blocks))
+        return [*map(dict(zip(self._pages, texts)).get, self._markups)]
+
+    def _hashes(self, starts: np.ndarray) -> np.ndarray:
+        return window_hashes(self._words.hashes(), self._settings.run_words)[starts]
 
 
 def host_of(url: Column) -> Column:
@@ -132,6 +193,41 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/?#]*//(?:[^/?#]*@)?([^/?#:]*)", 1))
 
 
+def _in_groups(rows: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """Add ``host``, ``group``, ``is_original`` and, where a host is split, its number of distinct ``host_pages``."""
+    rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
+    rows = rows.withColumns({"page": F.xxhash64("host", "html"), "row": F.xxhash64("id", "url", "html")})
+    # Even a page without HTML takes some room.
+    size = F.sum(F.octet_length("html") + 200).alias("bytes")
+    pages = rows.groupBy("host", "page").agg(F.min("row").alias("original"), F.count("*").alias("rows"), size)
+    pages = materialize(pages, "distinct-pages")
+    groups = F.least(F.ceil(F.sum("bytes") / settings.group_bytes), F.floor(F.sum("rows") / settings.group_pages))
+    hosts = pages.groupBy("host").agg(groups.alias("groups"), F.count("*").alias("host_pages"))
+    large_hosts = materialize(hosts.where("groups > 1"), "large-hosts")
+    copied = pages.where("rows > 1").join(large_hosts, "host", "left_semi").select("page", "original")
+    return (
+        rows.join(broadcast_if_few(large_hosts), "host", "left")
+        .join(broadcast_if_few(materialize(copied, "copied-pages")), "page", "left")
+        .withColumn("group", F.pmod("row", F.coalesce("groups", F.lit(1))))
+        .withColumn("is_original", F.col("row") == F.coalesce("original", "row"))
+        .select("host", "group", "id", "url", "html", "is_original", "host_pages")
+    )
+
+
+def _host_totals(reports: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """The groups' reports with the counts of the whole host, for the repeated runs where those are higher."""
+    # Both uses below read this one shuffle, so the reports are worked out once.
+    reports = reports.repartition("run", "group")
+    totals = reports.groupBy("host", "run").agg(*(F.sum(name).alias(f"all_{name}") for name in ("pages", "unmarked")))
+    repeated = totals.where((F.col("all_pages") >= settings.template_pages) | (F.col("all_unmarked") > 1))
+    return (
+        join_summary(reports, repeated, ["host", "run"])
+        .where("all_pages > pages or all_unmarked > unmarked")
+        .select("host", "group", "run", "all_pages", "all_unmarked")
+        .toDF(*_REPORT.names)
+    )
+
+
 def extract_main_text(
     pages: DataFrame,
     settings: ExtractionSettings = ExtractionSettings(),
@@ -145,17 +241,23 @@ def extract_main_text(
     No page is cut, however long, and no task holds more than one group of a host at a time.
     """
     rows = pages.select(id_column, url_column, html_column).toDF("id", "url", "html").fillna({"html": ""})
-    rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
-    # Even a page without HTML takes some room.
-    by_size = F.ceil(F.sum(F.octet_length("html") + 200) / settings.group_bytes)
-    groups = F.least(by_size, F.floor(F.count("*") / settings.group_pages)).alias("groups")
-    large_hosts = materialize(rows.groupBy("host").agg(groups).where("groups > 1"), "large-hosts")
-    group = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    rows = rows.join(broadcast_if_few(large_hosts), "host", "left").withColumn("group", group)
+    rows = _in_groups(rows, settings)
+
+    def report(group: pa.Table) -> pa.Table:
+        if not group["host_pages"][0].is_valid:
+            return _REPORT.empty_table()
+        runs = _Group(group, settings).report()
+        keys = {name: pa.repeat(group[name][0], len(runs["run"])) for name in ("host", "group")}
+        return pa.table(keys | runs, _REPORT)
 
-    def extract(of_host: pa.Table) -> pa.Table:
-        texts = _extract_group(of_host["html"].to_pylist(), settings)
-        return of_host.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    def extract(group: pa.Table, totals: pa.Table) -> pa.Table:
+        judged = _Group(group, settings)
+        if len(totals):
+            judged.adopt(totals)
+        return group.select(["id", "url"]).append_column("text", pa.array(judged.main_texts(), pa.string()))
 
+    groups = rows.groupBy("host", "group")
+    totals = _host_totals(groups.applyInArrow(report, from_arrow_schema(_REPORT)), settings)
     layout = rows.select("id", "url", F.col("url").alias("text")).schema
-    return rows.groupBy("host", "group").applyInArrow(extract, layout).toDF(id_column, url_column, "text")
+    texts = groups.cogroup(totals.groupBy("host", "group")).applyInArrow(extract, layout)
+    return texts.toDF(id_column, url_column, "text")

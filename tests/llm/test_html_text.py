@@ -9,9 +9,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nimbostar.llm.html_blocks import FURNITURE, page_blocks
-from nimbostar.llm.html_text import ExtractionSettings, extract_main_text, pages_sharing, suffix_array
+from nimbostar.llm.html_text import (
+    ExtractionSettings,
+    extract_main_text,
+    greatest_covering,
+    number_runs,
+    pages_sharing,
+    suffix_array,
+)
 from tests.llm.corpus import CLASHING_COLUMNS, random_words
-from tests.support import table, tuples_of
+from tests.support import final_plan, table, tuples_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -39,7 +46,8 @@ def test_sharing_equals_a_search_for_every_long_run(pages, run):
         runs = (page[start:stop] for start in range(place + 1) for stop in range(place + 1, len(page) + 1))
         return max((sum(part in other for other in pages) for part in runs if len(part) >= run), default=1)
 
-    found = pages_sharing(np.array([*map(int, "".join(pages))], int), np.array([*map(len, pages)]), run)
+    tokens, per_page = np.array([*map(int, "".join(pages))], int), np.array([*map(len, pages)])
+    found = greatest_covering(pages_sharing(number_runs(tokens, per_page, run), per_page, tokens >= 0), run)
     assert found.tolist() == [most_pages(page, place) for page in pages for place in range(len(page))]
 
 
@@ -77,6 +85,34 @@ def test_an_unmarked_template_is_found_by_its_repetition(spark, group_bytes):
     assert extracted(spark, markups, ExtractionSettings(group_bytes=group_bytes)) == [*map(" ".join, bodies)]
 
 
+def test_a_passage_on_two_pages_of_a_split_host_goes_but_a_copied_page_keeps_its_own(spark):
+    rng = random.Random(4)
+    stories, teasers = [sentence(rng, 60) for _ in range(90)], [sentence(rng) for _ in range(60)]
+    asides = teasers[:30] * 2 + teasers[30:]
+    markups = [f"<div><p>{story}</div><div><p>{aside}</div>" for story, aside in zip(stories, asides)]
+    texts = stories[:60] + [f"{story} {aside}" for story, aside in zip(stories[60:], asides[60:])]
+    settings = ExtractionSettings(group_bytes=1, group_pages=5)
+    assert extracted(spark, markups + markups[60:] * 3, settings) == texts + texts[60:] * 3
+
+
+@pytest.mark.parametrize("group_pages", [1, 7, 60, 1000])
+def test_the_template_share_is_that_of_the_whole_host_however_it_is_split(spark, group_pages):
+    rng = random.Random(5)
+    just_enough, one_short, stories = sentence(rng), sentence(rng), [sentence(rng) for _ in range(200)]
+    bodies = [[just_enough * (n < 160), story, one_short * (n > 40)] for n, story in enumerate(stories)]
+    markups = [f"<article><p>{'<p>'.join(body)}</article>" for body in bodies]
+    texts = [" ".join(body[1:]).strip() for body in bodies]
+    settings = ExtractionSettings(group_bytes=1, group_pages=group_pages)
+    assert extracted(spark, markups + markups[-1:] * 100, settings) == texts + texts[-1:] * 100
+
+
+def test_pages_are_shuffled_once_and_reported_once(spark, tmp_path):
+    rows = [(n, "http://a.example/", f"<p>the same eight words are on every page {n}") for n in range(64)]
+    table(spark, PAGES, rows).write.parquet(path := str(tmp_path / "pages"))
+    plan = final_plan(extract_main_text(spark.read.parquet(path), ExtractionSettings(group_bytes=1)))
+    assert plan.count("FileScan parquet [page_id") == plan.count("FlatMapGroupsInArrow") == 1
+
+
 def test_copies_of_an_article_and_repeats_within_one_page_are_not_boilerplate(spark):
     rng = random.Random(2)
     story, refrain = sentence(rng, 80), sentence(rng)
