@@ -84,14 +84,6 @@ def has_files(spark: SparkSession, inbox: str, day: date | None = None) -> bool:
     return not list_files(spark, inbox, day).isEmpty()
 
 
-def stream_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the inbox's ``FILES``, however old. Each path is given once."""
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.schema(layout).options(**_scan_options(None), maxFileAge="36500d")
-    with batched_listing(spark):
-        return _described(reader.format("binaryFile").load(inbox), inbox)
-
-
 def read_records(files: DataFrame) -> DataFrame:
     """The records of ``FILES``, shaped like ``data_lines``. Quoted cells may hold line breaks.
 

@@ -37,7 +37,8 @@ class _WaitingFilesReader(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[tuple[date, str | None]]:
         days = set(map(date.fromisoformat, partition.value))
-        files = [(day, path) for day, path in self._waiting() if day in days]
+        # A catch-up runs only one batch of this source, so a replay takes along the days that have arrived since.
+        files = list(self._waiting())
         yield from files
         yield from ((day, None) for day in days - {day for day, _ in files})
 

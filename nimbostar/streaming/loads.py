@@ -4,18 +4,20 @@ import json
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nimbostar.ledger import Stage
 from nimbostar.ledger.store import Outcome
+from nimbostar.operators.merge import missing_rows
 from nimbostar.plans.land import archive, land, store_records
 from nimbostar.plans.publish import publish_days
 from nimbostar.plans.raw import RawTables
 from nimbostar.plans.transform import StarLoad, transform
 from nimbostar.schema import FEED_COLUMNS, ddl
 from nimbostar.sources import feed
-from nimbostar.sources.files import read_note, write_note
-from nimbostar.sources.scratch import save
+from nimbostar.sources.files import names_matching, read_note, write_note
+from nimbostar.sources.scratch import materialize, save
 from nimbostar.sources.tables import Merge, Table
 from nimbostar.streaming import drain, for_each_batch
 from nimbostar.streaming.inbox import stream_waiting_files
@@ -30,22 +32,28 @@ def ingested_rows(space: Workspace) -> Table:
 def ingest_files(space: Workspace) -> int:
     """Append the rows of the inbox's new files to ``ingested_rows``; return the number of files archived.
 
-    Each batch owns one folder of the table and a replay overwrites it, so every line is stored exactly
-    once. Files are archived only after their batch is committed. If the job stops in between, they stay
-    in the inbox, where the checkpoint keeps them from being read again.
+    Each load owns one folder of the table, and is done over until that is marked as stored, so every line is stored
+    exactly once. Only then are its files archived; after a stop in between, the next start does that. The paths that
+    were read are kept in a table, not in the checkpoint. A file that comes again under one of them stays in the inbox.
     """
-    consumed: list[DataFrame] = []
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        files = save(batch, f"{space.folders.streams}/feed_files/batch={batch_id}")
-        rows = feed.align_by_name(feed.read_records(files)).drop("names", "values")
-        rows, _ = store_records(space, rows, f"STREAM_FILES_{batch_id}")
-        save(rows.select("file_path", *FEED_COLUMNS), f"{ingested_rows(space).path}/batch={batch_id}")
-        consumed.append(files)
-
-    stream = feed.stream_files(space.spark, space.folders.inbox)
-    drain(space.spark, for_each_batch(stream, space.checkpoint("ingest_files"), append))
-    return sum(archive(space, files) for files in consumed)
+    spark, rows_path = space.spark, ingested_rows(space).path
+    taken = Table(spark, f"{space.folders.streams}/feed_files", f"{feed.FILES}, load bigint")
+    archived: list[int] = []
+
+    def append(batch: DataFrame, _: int) -> None:
+        load = len(names_matching(spark, f"{rows_path}/load=*/_stored"))
+        waiting = materialize(feed.list_files(spark, space.folders.inbox).join(batch, "path", "left_semi"), "waiting")
+        new = missing_rows(taken.read().where(F.col("load") < load), waiting, ["path"])
+        if not new.isEmpty():
+            rows = feed.align_by_name(feed.read_records(save(new, f"{taken.path}/load={load}")))
+            rows, _ = store_records(space, rows.drop("names", "values"), f"STREAM_FILES_{load}")
+            save(rows.select("file_path", *FEED_COLUMNS), f"{rows_path}/load={load}")
+            write_note(spark, f"{rows_path}/load={load}/_stored", "yes")
+        archived.append(archive(space, taken.read().join(waiting, "path", "left_semi")))
+
+    stream = stream_waiting_files(spark, space.folders.inbox)
+    drain(spark, for_each_batch(stream, space.checkpoint("ingest_files"), append))
+    return sum(archived)
 
 
 def upsert_star(space: Workspace, feed_stream: DataFrame, facts: tuple[str, ...] = FACTS) -> DataStreamWriter:

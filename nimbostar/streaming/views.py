@@ -18,7 +18,6 @@ from nimbostar.functions import evaluated_once
 from nimbostar.functions.cells import guarded_decimal, strict_cast
 from nimbostar.functions.naming import recency
 from nimbostar.functions.times import hour_start, parse_time, seconds_between
-from nimbostar.operators.latest import latest_per_key
 from nimbostar.operators.lookup import lookup_optional
 from nimbostar.operators.merge import missing_rows
 from nimbostar.plans.raw import as_cells, sound_cells
@@ -74,16 +73,19 @@ def _timed_readings(space: Workspace, feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CurrentConditions(View):
-    """Each location's latest reading. Late and repeated rows never set it back."""
+    """Each location's latest reading. Late and repeated rows never set it back.
+
+    Rows are filed under their reading's day, and a batch rewrites only the days that a location leaves or reaches.
+    """
 
     name = "current_conditions"
     layout = (
         "location_id string, observation_time timestamp_ntz, row_id bigint, temp_c double, wind_kph double, "
         "humidity_pct smallint, condition_text string, batch_id string"
     )
+    day = "to_date(observation_time)"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        table = self.table
         readings = _timed_readings(self.space, stream).withColumns(
             {
                 "temp_c": guarded_decimal("temp_c"),
@@ -92,13 +94,20 @@ class CurrentConditions(View):
                 "batch_id": F.col("execution_id"),
             }
         )
-
-        def advance(batch: DataFrame, _: int) -> None:
-            table.recover()
-            known = table.read().unionByName(batch).withColumn("recency", recency("batch_id", "row_id"))
-            table.rewrite(latest_per_key(known, ["location_id"], ["observation_time", "recency"]).drop("recency"))
-
-        return for_each_batch(readings.select(*table.schema.names), self.checkpoint, advance)
+        return for_each_batch(readings.select(*self.table.schema.names), self.checkpoint, self._advance)
+
+    def _advance(self, batch: DataFrame, _: int) -> None:
+        table, key = self.table, ["location_id"]
+        table.recover()
+        known = table.read().withColumn("stored_day", F.expr(self.day)).unionByName(batch, allowMissingColumns=True)
+        # On a full tie the stored row wins, because the other has no stored day.
+        rank = F.struct("observation_time", recency("batch_id", "row_id"), F.struct(*known.columns).alias("row"))
+        latest = known.groupBy(*key).agg(F.max(rank)["row"].alias("row"), F.max("stored_day").alias("left_day"))
+        moved = materialize(latest.where("row.stored_day is null").select("row.*", "left_day"), "advanced")
+        touched = moved.select(F.explode(F.array("left_day", F.expr(self.day)))).dropna().distinct()
+        if days := [day for (day,) in touched.collect()]:
+            staying = missing_rows(moved, table.read_days(days), key)
+            table.rewrite(staying.unionByName(moved.select(*table.schema.names)), days)
 
 
 @dataclass(frozen=True)

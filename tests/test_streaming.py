@@ -4,6 +4,7 @@ import random
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -49,6 +50,20 @@ def test_files_are_ingested_once_although_a_batch_is_replayed(space, monkeypatch
     assert not files_in(space.folders.inbox)
 
 
+def test_a_stopped_archiving_is_finished_and_the_checkpoint_remembers_no_path(space, monkeypatch):
+    deliver(space, "S1", [feed_row()])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(loads, "archive", stopping_after(lambda *_: None))
+        loads.ingest_files(space)
+    deliver(space, "S2", [feed_row(location_name="Birch")], day=DAY + timedelta(days=1))
+    assert loads.ingest_files(space) == 2
+
+    deliver(space, "S1", [feed_row(location_name="Sent again")])
+    assert loads.ingest_files(space) == 0
+    assert tuples_of(loads.ingested_rows(space).read(), "location_name") == [("Alder",), ("Birch",)]
+    assert not any(b".csv" in Path(path).read_bytes() for path in files_in(space.checkpoint("ingest_files")))
+
+
 def test_a_replayed_upsert_batch_changes_nothing(space, monkeypatch):
     job = partial(loads.upsert_star, space)
     batch = feed_table(space.spark, [feed_row(), feed_row(location_name="Birch")])
@@ -73,6 +88,16 @@ def test_a_batch_stopped_before_publishing_is_still_published(space, monkeypatch
         assert tuples_of(target.read()) == tuples_of(source.read()) != []
 
 
+def test_one_restart_also_loads_the_days_that_arrived_during_the_stop(space, monkeypatch):
+    deliver(space, "S1", [feed_row()])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(loads, "land", stopping_after(loads.land))
+        drain(space.spark, loads.feed_to_warehouse(space))
+    deliver(space, "S1", [feed_row(location_name="Birch")], day=DAY + timedelta(days=1))
+    drain(space.spark, loads.feed_to_warehouse(space))
+    assert space.warehouse.weather.read().count() == 2 and not files_in(space.folders.inbox)
+
+
 def test_the_warehouse_stream_archives_logs_and_loads_a_replaced_file(space):
     for temperature in (1.0, 2.0):
         deliver(space, "S1", [feed_row(temp_c=str(temperature))])
@@ -107,6 +132,21 @@ def test_late_rows_never_set_the_current_conditions_back(space):
     assert tuples_of(view.table.read(), "row_id", "temp_c") == [(1, None)]
 
 
+def test_current_conditions_are_rewritten_only_for_the_days_that_a_location_leaves_or_reaches(space):
+    view = views.CurrentConditions(space)
+    dormant = feed_row(row_id=1, location_name="Birch", last_updated="2025-01-01 10:00")
+    earlier, later = feed_row(row_id=2, last_updated="2025-03-08 10:00"), feed_row(row_id=3)
+    feed_batches(space, view.writer, [feed_table(space.spark, [dormant, earlier])])
+    untouched = files_in(f"{view.table.path}/day=2025-01-01")
+    feed_batches(space, view.writer, [feed_table(space.spark, [dormant, later])])
+    assert files_in(f"{view.table.path}/day=2025-01-01") == untouched != {}
+
+    stored = files_in(view.table.path)
+    feed_batches(space, view.writer, [feed_table(space.spark, [earlier, later])])
+    assert files_in(view.table.path) == stored
+    assert tuples_of(view.table.read(), "location_id", "row_id") == [("Alder", 3), ("Birch", 1)]
+
+
 def test_copies_are_dropped_after_a_restart_but_shifted_cells_are_not(space):
     view = views.FirstDeliveries(space)
     first, shifted = feed_row(region="a", country=None), feed_row(region=None, country="a")
