@@ -16,11 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One location can hold a third of the rows: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams that accept rows of any age keep more state than fits on a heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A backfill runs the same plans for every day; keep their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide projections slow to build.
