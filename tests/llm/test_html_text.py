@@ -106,6 +106,12 @@ def test_the_template_share_is_that_of_the_whole_host_however_it_is_split(spark,
     assert extracted(spark, markups + markups[-1:] * 100, settings) == texts + texts[-1:] * 100
 
 
+def test_a_split_host_may_have_groups_with_few_or_no_words(spark):
+    markups = [None, "", "<nav>menu</nav>", "<script>x</script>", "one", "<p>one two three"] * 4
+    texts = extracted(spark, markups, ExtractionSettings(group_bytes=1, group_pages=1))
+    assert texts == ["", "", "", "", "one", "one two three"] * 4
+
+
 def test_pages_are_shuffled_once_and_reported_once(spark, tmp_path):
     rows = [(n, "http://a.example/", f"<p>the same eight words are on every page {n}") for n in range(64)]
     table(spark, PAGES, rows).write.parquet(path := str(tmp_path / "pages"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nimbostar.llm import queries, queries_sql
+from nimbostar.llm.html_text import ExtractionSettings, extract_main_text
 from nimbostar.sources.scratch import materialize
 from tests.llm.corpus import assert_columns_survive, documents
 from tests.support import assert_same_rows, rows_of, table, tuples_of
@@ -48,6 +49,13 @@ def test_main_texts_are_the_articles(spark, snapshot_folder):
     assert tuples_of(queries.main_texts(spark, snapshot_folder)) == expected
 
 
+def test_pages_without_hints_give_the_same_texts_however_their_hosts_are_split(spark, snapshot_folder):
+    unmarked = F.regexp_replace("html", r"<(/?)(?:article|aside|div|footer|form|header|main|nav)\b[^>]*>", "<$1div>")
+    pages = queries.read_table(spark, snapshot_folder, "pages").withColumn("html", unmarked)
+    whole, split = ExtractionSettings(group_bytes=1 << 30), ExtractionSettings(group_bytes=1, group_pages=2)
+    assert tuples_of(extract_main_text(pages, split)) == tuples_of(extract_main_text(pages, whole))
+
+
 def test_every_verbatim_leak_is_reported(spark, snapshot_folder):
     items, texts = (queries.read_table(spark, snapshot_folder, name).collect() for name in ("benchmark", "documents"))
     verbatim = {row["doc_id"] for row in texts if any(item["text"] in row["text"] for item in items)}
