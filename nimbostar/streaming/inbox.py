@@ -6,6 +6,7 @@ Here the inbox itself is the queue. A checkpoint holds only the days of the batc
 
 import posixpath
 import re
+import threading
 import time
 from collections.abc import Iterator
 from contextlib import suppress
@@ -19,6 +20,8 @@ from nimbostar.sources.files import arrow_uri
 
 # As in Spark's own listings, what starts with a dot or an underscore is hidden.
 _FEED_FILE = re.compile(r"(?:[^._/][^/]*/)*feed_([0-9]{8})\.csv")
+# Spark lets a source be registered again, but not by two threads at once.
+_REGISTERING = threading.Lock()
 
 
 class _WaitingFilesReader(DataSourceStreamReader):
@@ -60,5 +63,6 @@ class WaitingFeedFiles(DataSource):
 
 def stream_waiting_files(spark: SparkSession, inbox: str) -> DataFrame:
     """Batches of ``file_day`` and ``path``. In a replay, a day whose files have gone has a row without a path."""
-    spark.dataSource.register(WaitingFeedFiles)
+    with _REGISTERING:
+        spark.dataSource.register(WaitingFeedFiles)
     return spark.readStream.format(WaitingFeedFiles.name()).option("inbox", arrow_uri(spark, inbox)).load()
