@@ -15,6 +15,9 @@ from nimbostar.functions import ColumnOrName
 
 SLICE_BYTES = 4 << 20
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, nulls as empty, in even slices of about ``size`` bytes. No text is cut."""
@@ -86,6 +89,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return windows
 
 
+def plain_words(texts: pa.Array) -> pa.Array:
+    """Texts as lower-case runs of letters and digits between spaces.
+
+    In a script that does not mark where words end, such as Chinese or Thai, each character stands alone.
+    """
+    words = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
+    return pc.replace_substring_regex(words, f"[{_UNSPACED}]", r" \0 ")
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, one text after the other. Only ASCII white space separates words."""

@@ -1,7 +1,8 @@
 """Finding the documents that contain a benchmark's test items, word for word or lightly edited.
 
-Texts are compared as sequences of words: runs of letters and digits, in lower case. A document contains an item
-if some stretch of it is within the item's *error budget* of inserted, deleted or replaced words.
+Texts are compared as sequences of words: runs of letters and digits, in lower case, or single characters in
+scripts without spaces. A document contains an item if some stretch of it is within the item's *error budget* of
+inserted, deleted or replaced words.
 
 An item with a budget of k is split into k + 1 pieces. No k edits can touch them all, so every match holds one
 piece intact. The corpus is scanned for those exact pieces, and the text near a hit is checked with the
@@ -14,11 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbostar.llm.batches import Words, lists_of, map_texts, starts_run, struct_of, window_hashes
+from nimbostar.llm.batches import Words, lists_of, map_texts, plain_words, starts_run, struct_of, window_hashes
 from nimbostar.sources.scratch import materialize
 
 
@@ -32,10 +32,6 @@ class MatchSettings:
     """The tasks hold about this much of the benchmark at once. Each further block takes another pass."""
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " "))
-
-
 def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     """The least edit distance from ``pattern`` to a stretch of ``text``, and where the first such stretch stops.
 
@@ -63,7 +59,7 @@ class _ItemIndex:
     """One block of test items, and where each of their pieces belongs."""
 
     def __init__(self, items: pa.Table, settings: MatchSettings):
-        words = _words(items["text"].combine_chunks().cast(pa.string()).fill_null(""))
+        words = Words.of(plain_words(items["text"].combine_chunks().cast(pa.string()).fill_null("")))
         self._ids, self._words, self._lengths = items["id"].combine_chunks(), words.hashes(), words.per_text
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._budgets = self._lengths * settings.error_percent // 100
@@ -100,7 +96,7 @@ class _ItemIndex:
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the best match of every item that it contains."""
-        words = _words(texts)
+        words = Words.of(plain_words(texts))
         hashes, bounds = words.hashes(), np.append(0, np.cumsum(words.per_text))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, start, stop in self._stretches(hashes, bounds):

@@ -8,6 +8,8 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nimbostar.llm.batches import plain_words
+
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs that are written for letters.
 _HOMOGLYPHS = {
     "a": "аАαΑ", "b": "ВΒ", "c": "сСϲ", "d": "ԁ", "e": "еЕεΕ", "h": "һНΗ", "i": "іІιΙı", "j": "јЈ", "k": "кКκΚ",
@@ -36,7 +38,7 @@ def fold(texts: pa.Array) -> pa.Array:
     """Texts as lower-case words in plain letters, with one space before and after each word. Accents stay."""
     plain = (unicodedata.normalize("NFKC", text) for text in texts.to_pylist())
     plain = [_SIGNS.sub(_as_letters, _FOREIGN.sub(lambda glyph: _LATIN[glyph[0]], text)) for text in plain]
-    spaced = pc.replace_substring_regex(pc.utf8_lower(pa.array(plain, pa.string())), r"[^\pL\pN\pM ]+", " ")
+    spaced = plain_words(pa.array(plain, pa.string()))
     return pc.binary_join(pc.ascii_split_whitespace(pc.binary_join_element_wise(" ", spaced, " ", "")), " ")
 
 

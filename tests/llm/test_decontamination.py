@@ -66,6 +66,14 @@ def test_case_punctuation_and_odd_rows_do_not_matter(spark):
     assert_columns_survive(drop_contaminated(documents(spark, rows), items))
 
 
+def test_an_item_is_found_in_a_script_without_spaces(spark):
+    # The made-up question again, in Chinese.
+    items = Benchmark(table(spark, ITEMS, [(1, "春天哪条河流过港口的老城区？")]))
+    texts = ["请问春天哪条河流过港口的老城区呢", "请问春天哪条江流过港口的老城区呢", "港口的老城区在春天很安静"]
+    found = find_contamination(documents(spark, [*enumerate(texts)]), items)
+    assert tuples_of(found, "doc_id", "matches.distance") == [(0, [0]), (1, [1]), (2, [])]
+
+
 def test_empty_tables_give_no_matches(spark):
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), Benchmark(table(spark, ITEMS, []))).count() == 1
     assert find_contamination(documents(spark, []), Benchmark(table(spark, ITEMS, [(1, QUESTION)]))).isEmpty()

@@ -38,6 +38,12 @@ def test_terms_are_found_through_disguises_but_not_inside_words_or_exceptions(te
     assert LEXICON.terms_in(fold(pa.array([text]))[0].as_py()) == terms
 
 
+def test_terms_and_exceptions_are_found_in_a_script_without_spaces():
+    lexicon = Lexicon({"垃圾": 1, "idiot": 1}, ["垃圾桶"])
+    folded = fold(pa.array(["你真是个垃圾啊", "请把纸放进垃圾桶里", "你是idiot吗"])).to_pylist()
+    assert [*map(lexicon.terms_in, folded)] == [["垃圾"], [], ["idiot"]]
+
+
 def test_the_score_falls_with_length_and_odd_rows_get_the_lowest(spark):
     rows = [*enumerate(ODD_TEXTS), (20, "you idiot"), (21, "so " * 50 + "idiot"), (22, "so " * 900_000 + "idiot")]
     scores = score_toxicity(documents(spark, rows), ToxicityModel())
