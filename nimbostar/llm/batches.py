@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,18 @@ SLICE_BYTES = 4 << 20
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 
 
+def even_slices(weights: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive, non-empty slices that cover the weights, each with a total of about ``size`` at most."""
+    ends = np.cumsum(weights)
+    total = weights.sum()
+    shares = np.linspace(0, total, total // size + 2)[1:-1]
+    return starmap(slice, pairwise(np.unique([0, *np.searchsorted(ends, shares), len(weights)])))
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, nulls as empty, in even slices of about ``size`` bytes. No text is cut."""
-    if not len(texts):
-        return
     texts = texts.cast(pa.string()).fill_null("")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    shares = np.linspace(0, ends[-1], ends[-1] // size + 2)[1:-1]
-    for start, stop in pairwise(np.unique([0, *np.searchsorted(ends, shares), len(texts)])):
-        yield texts[start:stop]
+    return (texts[part] for part in even_slices(pc.binary_length(texts).to_numpy(), size))
 
 
 def map_texts(

@@ -18,9 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbostar.llm.batches import Words, lists_of, map_texts, plain_words, starts_run, struct_of, window_hashes
+from nimbostar.llm.batches import (
+    Words,
+    even_slices,
+    lists_of,
+    map_texts,
+    plain_words,
+    run_positions,
+    starts_run,
+    struct_of,
+    window_hashes,
+)
 from nimbostar.sources.scratch import materialize
 
+# Items made from one template share pieces, so one hit can concern thousands. A task pairs this many at a time.
+_PAIRS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -55,6 +68,28 @@ def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
+@dataclass(frozen=True)
+class _Pieces:
+    """The distinct pieces of one width. Each has ``uses`` rows of item and offset in ``owners``, from ``first`` on."""
+
+    hashes: pd.Index
+    first: np.ndarray
+    uses: np.ndarray
+    owners: np.ndarray
+
+    def find(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which a piece stands, and which piece it is."""
+        codes = self.hashes.get_indexer(windows)
+        return np.flatnonzero(codes >= 0), codes[codes >= 0]
+
+    def owners_within(self, part: slice, places: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Rows of place, item and offset for the pieces that were found in a part of the words."""
+        within = slice(*np.searchsorted(places, [part.start, part.stop]))
+        uses = self.uses[codes[within]]
+        owners = self.owners[self.first[codes[within]].repeat(uses) + run_positions(uses)]
+        return np.column_stack([places[within].repeat(uses), owners])
+
+
 class _ItemIndex:
     """One block of test items, and where each of their pieces belongs."""
 
@@ -70,29 +105,35 @@ class _ItemIndex:
             for piece in range(budget + 1)
         ]
         pieces = pd.DataFrame(pieces, columns=["item", "offset", "stop"], dtype=np.int64)
-        self._pieces_by_width = {}
+        self._by_width = {}
         for width, alike in pieces.groupby(pieces["stop"] - pieces["offset"]):
             hashes = window_hashes(self._words, width)[self._starts[alike["item"]] + alike["offset"]]
-            codes, distinct = pd.factorize(hashes)
-            self._pieces_by_width[width] = pd.Index(distinct), alike.assign(piece=codes)
+            distinct, uses = np.unique(hashes, return_counts=True)
+            owners = alike[["item", "offset"]].to_numpy()[np.argsort(hashes)]
+            self._by_width[width] = _Pieces(pd.Index(distinct), np.cumsum(uses) - uses, uses, owners)
 
     def _stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item, start and stop of the stretches that could hold a match. Overlapping ones are joined."""
-        found = []
-        for width, (distinct, pieces) in self._pieces_by_width.items():
-            codes = distinct.get_indexer(window_hashes(hashes, width))
-            places = np.flatnonzero(codes >= 0)
-            found.append(pd.DataFrame({"place": places, "piece": codes[places]}).merge(pieces, on="piece"))
-        if not any(map(len, found)):
-            return
-        place, item, offset = pd.concat(found)[["place", "item", "offset"]].to_numpy().T
+        """Text, item, start and stop of the stretches that could hold a match."""
+        found = [(pieces, *pieces.find(window_hashes(hashes, width))) for width, pieces in self._by_width.items()]
+        pairs = np.zeros(len(hashes), np.int64)
+        for pieces, places, codes in found:
+            pairs[places] += pieces.uses[codes]
+        for part in even_slices(pairs, _PAIRS_AT_ONCE):
+            if pairs[part].any():
+                hits = [pieces.owners_within(part, places, codes) for pieces, places, codes in found]
+                yield from self._around(*np.concatenate(hits).T, bounds)
+
+    def _around(
+        self, place: np.ndarray, item: np.ndarray, offset: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Where each hit's item would lie, widened by its budget. Overlapping stretches are joined."""
         text = np.searchsorted(bounds, place, side="right") - 1
         order = np.lexsort((place - offset, item, text))
         text, item, aligned = text[order], item[order], (place - offset)[order]
         start = np.maximum(aligned - self._budgets[item], bounds[text])
         stop = np.minimum(aligned + self._lengths[item] + self._budgets[item], bounds[text + 1])
         first = np.flatnonzero(starts_run(text, item) | (start > np.roll(stop, 1)))
-        yield from zip(text[first], item[first], start[first], np.maximum.reduceat(stop, first))
+        return zip(text[first], item[first], start[first], np.maximum.reduceat(stop, first))
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the best match of every item that it contains."""
@@ -100,12 +141,17 @@ class _ItemIndex:
         hashes, bounds = words.hashes(), np.append(0, np.cumsum(words.per_text))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, start, stop in self._stretches(hashes, bounds):
-            pattern = self._words[self._starts[item] :][: self._lengths[item]]
-            distance, end = closest_match(pattern.tolist(), hashes[start:stop].tolist())
+            pattern = self._words[self._starts[item] :][: self._lengths[item]].tolist()
+            stretch = hashes[start:stop].tolist()
+            # Each word that the stretch lacks costs an edit, which settles most chance hits cheaply.
+            if len(set(pattern).difference(stretch)) > self._budgets[item]:
+                continue
+            distance, end = closest_match(pattern, stretch)
             if distance <= self._budgets[item]:
                 match = distance, start + end - bounds[text]
                 best[text, item] = min(match, best.get((text, item), match))
-        text, item, distance, end = np.array([key + match for key, match in best.items()], np.int64).reshape(-1, 4).T
+        rows = sorted(key + match for key, match in best.items())
+        text, item, distance, end = np.array(rows, np.int64).reshape(-1, 4).T
         matches = struct_of(
             distance=distance, item_id=self._ids.take(item), item_words=self._lengths[item], end_word=end
         )

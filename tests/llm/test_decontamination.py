@@ -66,6 +66,18 @@ def test_case_punctuation_and_odd_rows_do_not_matter(spark):
     assert_columns_survive(drop_contaminated(documents(spark, rows), items))
 
 
+def test_a_piece_that_all_items_and_texts_share_hides_no_leak(spark):
+    rng = random.Random(2)
+    items, texts = (
+        ["which of the following is " + " ".join(random_words(rng, 15)) for _ in range(count)] for count in (1500, 200)
+    )
+    texts[::50] = items[:4]
+    benchmark = Benchmark(table(spark, ITEMS, [*enumerate(items)]))
+    found = find_contamination(documents(spark, [*enumerate(texts)]).coalesce(1), benchmark)
+    leaks = {row["doc_id"]: [match["item_id"] for match in row["matches"]] for row in rows_of(found) if row["matches"]}
+    assert leaks == {0: [0], 50: [1], 100: [2], 150: [3]}
+
+
 def test_an_item_is_found_in_a_script_without_spaces(spark):
     # The made-up question again, in Chinese.
     items = Benchmark(table(spark, ITEMS, [(1, "春天哪条河流过港口的老城区？")]))
