@@ -7,10 +7,10 @@ the document that brought it.
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbostar.llm.rows import unused_name
+from nimbostar.llm.rows import one_row_per_key
 from nimbostar.operators.lookup import join_summary
 from nimbostar.sources.files import read_note, write_note
 from nimbostar.sources.scratch import materialize
@@ -84,18 +84,14 @@ def mark_duplicates(
 def drop_exact_duplicates(
     documents: DataFrame, index: DigestIndex, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row for each text that this delivery brings to the index, even if that row is repeated."""
+    """One row for each text that this delivery brings to the index, even if that row is repeated.
+
+    Of rows with the same id and equal texts, the one stays whose values come first as text.
+    """
 
     def identity(id_value: Column, digest: Column) -> Column:
         return F.struct(id_value.alias("id"), digest.alias("digest"))
 
-    key, copy = unused_name(documents, "identity"), unused_name(documents, "copy")
     marks = mark_duplicates(documents, index, id_column, text_column)
-    kept = marks.where("kept").select(identity(marks[id_column], marks["digest"]).alias(key))
-    return (
-        documents.withColumn(key, identity(documents[id_column], text_digest(documents[text_column])))
-        .join(kept, key, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .drop(key, copy)
-    )
+    kept = marks.where("kept").select(identity(marks[id_column], marks["digest"]))
+    return one_row_per_key(documents, identity(documents[id_column], text_digest(documents[text_column])), kept)

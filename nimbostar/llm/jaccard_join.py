@@ -14,12 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbostar.llm.batches import lists_of, map_texts, struct_of
 from nimbostar.llm.parity_sketch import Similarity, band_entries, bit_sketch, in_lowest_band, set_digest, shingle_sets
-from nimbostar.llm.rows import broadcast_if_few, row_identity, unused_name
+from nimbostar.llm.rows import broadcast_if_few, one_row_per_key, row_identity
 from nimbostar.llm.sketch_join import neighborhoods
 from nimbostar.operators.components import connected_components
 from nimbostar.operators.lookup import join_summary
@@ -240,13 +240,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The row with the smallest id of each group, once. Every text without words is a group of its own."""
+    """The row with the smallest id of each group, once. Every text without words is a group of its own.
+
+    Of rows with the same id and text, the one stays whose other values come first as text.
+    """
     rows = _grouped_rows(documents, similarity, id_column, text_column)
-    key, copy = unused_name(documents, "identity"), unused_name(documents, "copy")
-    return (
-        documents.withColumn(key, row_identity(documents[id_column], documents[text_column]))
-        .join(rows.where("row <> first").select(F.col("row").alias(key)), key, "left_anti")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .drop(key, copy)
-    )
+    key = row_identity(documents[id_column], documents[text_column])
+    return one_row_per_key(documents, key, rows.where("row = first").select("row"))

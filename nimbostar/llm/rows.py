@@ -1,8 +1,10 @@
 """Telling a corpus's rows apart, and joining small verdicts back to its large texts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbostar.sources.scratch import materialize
+
 # Rows of a few fixed-width keys: at most some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -28,6 +30,30 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def one_row_per_key(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One row for each ``key`` in the only column of ``wanted``, which lists a key once for every row that has it.
+
+    Of several rows, the one stays whose values come first as text, so a task that is run again picks the same.
+    Joins choose the rows, and Spark splits their hot partitions. Only repeated rows are sorted, and each task
+    thins them out to one before they meet.
+    """
+    name, copy = unused_name(documents, "identity"), unused_name(documents, "copy")
+    counts = materialize(wanted.toDF(name).groupBy(name).count(), "kept-rows")
+    keyed, repeated = documents.withColumn(name, key), counts.where("count > 1")
+    chosen = keyed.join(counts.where("count = 1"), name, "left_semi")
+    if not repeated.isEmpty():
+        # A window on the join's own key would reuse its partitions, and so keep Spark from splitting them.
+        copies = Window.partitionBy(F.struct(name)).orderBy(copy)
+        firsts = (
+            keyed.join(repeated, name, "left_semi")
+            .withColumn(copy, F.struct("*").cast("string"))
+            .withColumn(copy, F.row_number().over(copies))
+            .where(F.col(copy) == 1)
+        )
+        chosen = chosen.unionByName(firsts.drop(copy))
+    return chosen.drop(name)
+
+
 def in_fold(id_column: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's id, as text, puts it into a fold. A null id is in none."""
     return (F.crc32(F.col(id_column).cast("string")) % folds).eqNullSafe(fold)

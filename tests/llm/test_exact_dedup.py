@@ -48,5 +48,20 @@ def test_repeated_rows_and_null_ids_leave_one_row_per_text(spark, tmp_path):
     assert_columns_survive(kept)
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_stays_once_with_its_first_values(spark, tmp_path):
+    rows = spark.range(9000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, null, id) as doc_id",
+        "if(id % 3 = 0, 'placeholder', string(id)) as text",
+        "map('seen', 19000 - id) as notes",
+    )
+    kept = tuples_of(drop_exact_duplicates(rows, DigestIndex(spark, str(tmp_path))))
+    assert (len(kept), kept[0]) == (6001, (None, "placeholder", [("seen", 10003)]))
+
+
+def test_texts_are_not_ranked_when_no_row_is_repeated(spark, tmp_path):
+    kept = drop_exact_duplicates(documents(spark, [(1, "a"), (2, "A")]), DigestIndex(spark, str(tmp_path)))
+    assert "Window" not in final_plan(kept)
+
+
 def test_an_empty_delivery_gives_no_rows(spark, tmp_path):
     assert mark_duplicates(documents(spark, []), DigestIndex(spark, str(tmp_path))).isEmpty()
