@@ -193,13 +193,18 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/?#]*//(?:[^/?#]*@)?([^/?#:]*)", 1))
 
 
-def _in_groups(rows: DataFrame, settings: ExtractionSettings) -> DataFrame:
-    """Add ``host``, ``group``, ``is_original`` and, where a host is split, its number of distinct ``host_pages``."""
-    rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
-    rows = rows.withColumns({"page": F.xxhash64("host", "html"), "row": F.xxhash64("id", "url", "html")})
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    """``host``, ``page`` and ``row`` once each, with the row's ``copies`` and the ``bytes`` of one."""
     # Even a page without HTML takes some room.
-    size = F.sum(F.octet_length("html") + 200).alias("bytes")
-    pages = rows.groupBy("host", "page").agg(F.min("row").alias("original"), F.count("*").alias("rows"), size)
+    size = F.max(F.octet_length("html") + 200).alias("bytes")
+    return materialize(rows.groupBy("host", "page", "row").agg(F.count("*").alias("copies"), size), "distinct-rows")
+
+
+def _in_groups(rows: DataFrame, distinct: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """Add ``group``, ``is_original`` and, where a host is split, its number of distinct ``host_pages``."""
+    pages = distinct.groupBy("host", "page").agg(
+        F.min("row").alias("original"), F.sum("copies").alias("rows"), F.expr("sum(copies * bytes)").alias("bytes")
+    )
     pages = materialize(pages, "distinct-pages")
     groups = F.least(F.ceil(F.sum("bytes") / settings.group_bytes), F.floor(F.sum("rows") / settings.group_pages))
     hosts = pages.groupBy("host").agg(groups.alias("groups"), F.count("*").alias("host_pages"))
@@ -210,7 +215,7 @@ def _in_groups(rows: DataFrame, settings: ExtractionSettings) -> DataFrame:
         .join(broadcast_if_few(materialize(copied, "copied-pages")), "page", "left")
         .withColumn("group", F.pmod("row", F.coalesce("groups", F.lit(1))))
         .withColumn("is_original", F.col("row") == F.coalesce("original", "row"))
-        .select("host", "group", "id", "url", "html", "is_original", "host_pages")
+        .select("host", "group", "row", "id", "url", "html", "is_original", "host_pages")
     )
 
 
@@ -228,20 +233,9 @@ def _host_totals(reports: DataFrame, settings: ExtractionSettings) -> DataFrame:
     )
 
 
-def extract_main_text(
-    pages: DataFrame,
-    settings: ExtractionSettings = ExtractionSettings(),
-    id_column: str = "page_id",
-    url_column: str = "url",
-    html_column: str = "html",
-) -> DataFrame:
-    """Per row: the id, the URL and ``text``, the blocks that stay, joined by one space.
-
-    Null HTML, and a page without main text, give an empty text. Pages without a host are compared with each other.
-    No page is cut, however long, and no task holds more than one group of a host at a time.
-    """
-    rows = pages.select(id_column, url_column, html_column).toDF("id", "url", "html").fillna({"html": ""})
-    rows = _in_groups(rows, settings)
+def _main_texts(rows: DataFrame, distinct: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """``row``, ``id``, ``url`` and ``text`` for each of the rows."""
+    rows = _in_groups(rows, distinct, settings)
 
     def report(group: pa.Table) -> pa.Table:
         if not group["host_pages"][0].is_valid:
@@ -254,10 +248,42 @@ def extract_main_text(
         judged = _Group(group, settings)
         if len(totals):
             judged.adopt(totals)
-        return group.select(["id", "url"]).append_column("text", pa.array(judged.main_texts(), pa.string()))
+        return group.select(["row", "id", "url"]).append_column("text", pa.array(judged.main_texts(), pa.string()))
 
     groups = rows.groupBy("host", "group")
     totals = _host_totals(groups.applyInArrow(report, from_arrow_schema(_REPORT)), settings)
-    layout = rows.select("id", "url", F.col("url").alias("text")).schema
-    texts = groups.cogroup(totals.groupBy("host", "group")).applyInArrow(extract, layout)
-    return texts.toDF(id_column, url_column, "text")
+    layout = rows.select("row", "id", "url", F.col("url").alias("text")).schema
+    return groups.cogroup(totals.groupBy("host", "group")).applyInArrow(extract, layout)
+
+
+def extract_main_text(
+    pages: DataFrame,
+    settings: ExtractionSettings = ExtractionSettings(),
+    id_column: str = "page_id",
+    url_column: str = "url",
+    html_column: str = "html",
+) -> DataFrame:
+    """Per row: the id, the URL and ``text``, the blocks that stay, joined by one space.
+
+    Null HTML, and a page without main text, give an empty text. Pages without a host are compared with each other.
+    No page is cut, however long, and no task holds more than one group of a host at a time. A row that is repeated
+    whole more often than a group has pages is extracted once, and its text is joined back to all of its copies.
+    """
+    rows = pages.select(id_column, url_column, html_column).toDF("id", "url", "html").fillna({"html": ""})
+    rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
+    # The hash skips nulls, so it is told which values are missing.
+    row = F.xxhash64(F.isnull("id"), "id", F.isnull("url"), "url", "html")
+    rows = rows.withColumns({"page": F.xxhash64("host", "html"), "row": row})
+    distinct, is_crowd = _distinct_rows(rows), F.col("copies") > settings.group_pages
+    crowds = distinct.where(is_crowd).select("row")
+    if crowds.isEmpty():
+        return _main_texts(rows, distinct, settings).drop("row").toDF(id_column, url_column, "text")
+
+    crowds = broadcast_if_few(crowds)
+    copies = rows.join(crowds, "row", "left_semi")
+    thinned = rows.join(crowds, "row", "left_anti").unionByName(materialize(copies.distinct(), "repeated-rows"))
+    distinct = distinct.withColumn("copies", F.when(is_crowd, 1).otherwise(F.col("copies")))
+    texts = materialize(_main_texts(thinned, distinct, settings), "main-texts")
+    repeated = copies.select("row").join(texts.join(crowds, "row", "left_semi"), "row")
+    texts = texts.join(crowds, "row", "left_anti").unionByName(repeated)
+    return texts.drop("row").toDF(id_column, url_column, "text")

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from nimbostar.llm import html_text
 from nimbostar.llm.html_blocks import FURNITURE, page_blocks
 from nimbostar.llm.html_text import (
     ExtractionSettings,
@@ -119,6 +120,18 @@ def test_pages_are_shuffled_once_and_reported_once(spark, tmp_path):
     assert plan.count("FileScan parquet [page_id") == plan.count("FlatMapGroupsInArrow") == 1
 
 
+def test_a_row_that_is_repeated_whole_is_extracted_once_and_returned_each_time(spark, monkeypatch):
+    class SmallGroup(html_text._Group):
+        def main_texts(self):
+            assert len(texts := super().main_texts()) < 50
+            return texts
+
+    monkeypatch.setattr(html_text, "_Group", SmallGroup)
+    rows = [(None, None, None)] * 200 + [(0, "http://a.example/", "again")] * 300
+    rows += [(n // 2, "http://a.example/", f"page {n // 2}") for n in range(2, 12)]
+    assert tuples_of(extract_main_text(table(spark, PAGES, rows))) == [(*row[:2], row[2] or "") for row in rows]
+
+
 def test_copies_of_an_article_and_repeats_within_one_page_are_not_boilerplate(spark):
     rng = random.Random(2)
     story, refrain = sentence(rng, 80), sentence(rng)
