@@ -32,25 +32,68 @@ _NEWER_RANGES = (
 )
 _NEWER = f"[{regex.sub('([0-9a-f]+) ?', lambda code: chr(int(code[1], 16)), _NEWER_RANGES)}]"
 
+# By a character's first byte in UTF-8. White space beyond ASCII starts with one of the four listed bytes.
+_NEVER_WHITE_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or else in TOKENIZER_DIR. Only the submitting machine reads it."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def split_pieces(texts: pa.Array, pattern: str) -> tuple[pa.BinaryArray, pa.ListArray]:
-    """The distinct pieces of some texts, and each text as a list of places among them."""
-    splitter = regex.compile(pattern)
+def _cut_before_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut before each space that opens a word, and the number of each text's stretches."""
+    _, offsets, content = pa.concat_arrays([texts]).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    octets = np.frombuffer(content, np.uint8, bounds[-1])
+    is_cut = np.zeros(len(octets) + 1, bool)
+    is_cut[:-2] = (octets[:-1] == ord(" ")) & _NEVER_WHITE_SPACE[octets[1:]]
+    # A space that ends a text does not open the next one's first word.
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return stretches, np.diff(np.searchsorted(cuts, bounds))
+
+
+def _interleave(is_second: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put back into one order the values of rows that were worked on in two parts."""
+    return pa.concat_arrays([first, second]).take(
+        np.where(is_second, len(first) + np.cumsum(is_second), np.cumsum(~is_second)) - 1
+    )
+
 
-    def split(text: str, has_newer: bool) -> pa.Array:
-        if not has_newer:
-            return pa.array(splitter.findall(text), pa.string())
-        as_symbols = regex.sub(_NEWER, "\N{REPLACEMENT CHARACTER}", text)
-        return pa.array([text[match.start() : match.end()] for match in splitter.finditer(as_symbols)], pa.string())
+def _matches(texts: pa.Array, pattern: str) -> pa.ListArray:
+    splitter, strings = regex.compile(pattern), texts.to_numpy(zero_copy_only=False)
+    per_text = [*map(splitter.findall, strings)]
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _NEWER)).to_pylist():
+        as_symbols = regex.sub(_NEWER, "\N{REPLACEMENT CHARACTER}", strings[row])
+        per_text[row] = [strings[row][match.start() : match.end()] for match in splitter.finditer(as_symbols)]
+    return pa.array(per_text, pa.list_(pa.string()))
 
-    per_text = [*map(split, texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist())]
-    pieces = pa.concat_arrays(per_text).dictionary_encode()
-    return pieces.dictionary.cast(pa.binary()), lists_of(pieces.indices, np.array([*map(len, per_text)]))
+
+def _numbered(lists: pa.ListArray) -> tuple[pa.BinaryArray, pa.ListArray]:
+    pieces = lists.values.dictionary_encode()
+    return pieces.dictionary.cast(pa.binary()), pa.ListArray.from_arrays(lists.offsets, pieces.indices)
+
+
+def split_pieces(texts: pa.Array, pattern: str) -> tuple[pa.BinaryArray, pa.ListArray]:
+    """The distinct pieces of some texts, and each text as a list of places among them.
+
+    Under ``SPLIT_PATTERN``, a space before a word starts a piece whatever precedes it. The pattern is therefore
+    matched only against the distinct stretches between such spaces, and a stretch that is one plain word is a
+    piece as it stands. Any other pattern sees the whole texts.
+    """
+    if pattern != SPLIT_PATTERN:
+        return _numbered(_matches(texts, pattern))
+    stretches, per_text = _cut_before_words(texts)
+    stretches = stretches.dictionary_encode()
+    distinct = stretches.dictionary
+    mixed = ~pc.ascii_is_alpha(pc.ascii_ltrim(distinct, " ")).to_numpy(zero_copy_only=False)
+    words = lists_of(distinct.filter(~mixed), np.ones(np.count_nonzero(~mixed), int))
+    pieces, per_stretch = _numbered(_interleave(mixed, words, _matches(distinct.filter(mixed), pattern)))
+    lengths = sum_by_text(per_stretch.value_lengths().to_numpy(), lists_of(stretches.indices, per_text))
+    return pieces, lists_of(per_stretch.take(stretches.indices).flatten(), lengths)
 
 
 def sum_by_text(per_piece: np.ndarray, places: pa.ListArray) -> np.ndarray:
@@ -111,8 +154,8 @@ class BytePairCodec:
         # A piece that is in the vocabulary is that token, whether or not merging would arrive there.
         whole = pc.index_in(pieces, self._tokens)
         to_merge, known = whole.is_null().to_numpy(zero_copy_only=False), whole.drop_null()
-        found = [lists_of(known, np.ones(len(known), int)), self._merger.merge(pieces.filter(to_merge))]
-        per_piece = pa.concat_arrays(found).take(np.argsort(np.argsort(to_merge, kind="stable")))
+        merged = self._merger.merge(pieces.filter(to_merge))
+        per_piece = _interleave(to_merge, lists_of(known, np.ones(len(known), int)), merged)
         lengths = sum_by_text(per_piece.value_lengths().to_numpy(), places)
         return lists_of(per_piece.take(places.values).flatten(), lengths)
 

@@ -5,12 +5,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from nimbostar.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, vocabulary_path
+from nimbostar.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, split_pieces, vocabulary_path
 from nimbostar.llm.pair_merging import PairMerger
 from nimbostar.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, random_words
@@ -44,6 +45,18 @@ def test_the_tree_merges_like_a_search_for_the_leftmost_best_pair(texts, copies)
     assert MERGER.merge(pa.array(pieces, pa.binary())).to_pylist() == [*map(merged_by_search, pieces)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text(" \n\x1c\x85\xa0\u1680\u2003\u3000'sя1.", max_size=12), min_size=1, max_size=6),
+    st.sampled_from([SPLIT_PATTERN, r"\S+\s*|\s+"]),
+)
+@example(["a  ", "b", "", " ", "c  d"], SPLIT_PATTERN)
+def test_pieces_are_the_matches_of_the_pattern_in_each_whole_text(texts, pattern):
+    pieces, places = split_pieces(pa.array(["left out", *texts])[1:], pattern)
+    found = [[pieces[place].as_py().decode() for place in text] for text in places.to_pylist()]
+    assert found == [regex.findall(pattern, text) for text in texts]
+
+
 def test_a_vocabulary_string_that_merging_cannot_reach_is_not_proven_whole(spark):
     counter = TokenCounter([b"a", b"bc", b"ab", b"abc"], MERGER)
     assert counter.whole_tokens.to_pylist() == [b"a", b"bc", b"ab"]
