@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,7 +21,10 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", def
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="nimbostar-")
+    """A new folder that lasts as long as this process. Redo copies, which a restart needs, lie beside their tables."""
+    folder = tempfile.mkdtemp(prefix="nimbostar-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
