@@ -3,88 +3,103 @@
 A text's tokens are its words, with A to Z lower-cased, and then one end token; so an empty text has one token.
 Tokens and contexts are known by 64-bit hashes.
 
-The root predicts from the add-one counts of the whole vocabulary, a table that grows with the corpus and stays
-distributed. Every other node is a context of one or more tokens. It has its own probability for the tokens
-that often follow it, and shares the rest out as its parent, the context without its oldest token, does. It is
-retained only if its distribution diverges enough from the parent's. A token is scored in the longest retained
-context that ends before it.
-
-"Often" is a share of all training tokens, so there are at most 1 / ``min_share`` such sequences of each length
-whatever the corpus. That bound is what allows the nodes to travel with the scoring tasks.
+The root predicts from the add-one counts of the whole vocabulary. Every other node is a context of one or more
+tokens. It has its own probability for the tokens that follow it ``min_count`` times, and shares the rest out as its
+parent, the context without its oldest token, does. It is retained only if its distribution diverges enough from the
+parent's. A token is scored in the longest retained context that ends before it.
+
+The tree grows with the corpus, so it is counted, tested and stored as tables, and texts are scored by a join.
+Two shortcuts of bounded size travel with the tasks, and neither changes a result: the most frequent sequences, which
+would be the join's hot keys, and a Bloom filter, which spares the shuffle sequences that cannot match.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from nimbostar.llm.batches import Words, lists_of, map_texts, run_positions, scramble, struct_of, text_slices
-from nimbostar.sources.scratch import materialize
+from pyspark.sql.types import StructType
+
+from nimbostar.llm.batches import (
+    Words,
+    lists_of,
+    map_texts,
+    run_numbers,
+    run_positions,
+    scramble,
+    struct_of,
+    text_slices,
+)
+from nimbostar.operators.lookup import join_summary
+from nimbostar.sources.scratch import materialize, new_scratch, save_measured, scratch_scope
 
 _END, _NO_GRAM = 1, 0
 _COUNTING_BYTES = 8 << 20
+_TOKENS_PER_BUCKET = 1 << 19
+_SEQUENCES_PER_SHARD = 1 << 19
+_FILTER_BLOCKS = 1 << 21
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     max_depth: int = 3
     """Tokens in the longest context."""
-    min_share: float = 5e-6
-    """A token often follows a context if the two make up this share of the training tokens ..."""
     min_count: int = 4
-    """... and occur this many times."""
+    """A context has its own probability for a token that follows it this many times, in a corpus of any size."""
     discount: float = 0.75
     """What is taken off each such count, for the tokens that were not seen; at most 1."""
     smoothing: float = 10.0
     """The weight of the parent's distribution in a context's, in observations; above 0."""
     min_divergence: float = 2.0
     """A context's count times its divergence from its parent must reach this many nats per own probability."""
+    hot_share: float = 5e-6
+    """Sequences that make up this share of the training tokens travel with the tasks. No score depends on it."""
 
 
 @dataclass(frozen=True)
-class _Lookup:
-    """A number for each of some hashes."""
+class _BloomFilter:
+    """Passes every hash of a table, and few others. Beyond its largest size it only passes more of the others."""
 
-    hashes: pd.Index
-    values: np.ndarray
+    blocks: np.ndarray
 
     @classmethod
-    def of(cls, values: pd.Series) -> "_Lookup":
-        return cls(values.index, np.append(values.to_numpy(float), np.nan))
-
-    def get(self, hashes: np.ndarray, default: float | np.ndarray) -> np.ndarray:
-        places = self.hashes.get_indexer(hashes)
-        return np.where(places < 0, default, self.values[places])
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The retained contexts of one length."""
+    def of(cls, grams: DataFrame, rows: int) -> "_BloomFilter":
+        blocks = np.zeros(min(rows // 4 + 1, _FILTER_BLOCKS), np.int64)
+        block = F.pmod(F.shiftright("gram", 12), F.lit(len(blocks))).alias("block")
+        bits = F.expr("shiftleft(1L, int(gram & 63)) | shiftleft(1L, int(shiftright(gram, 6) & 63))")
+        used = grams.groupBy(block).agg(F.bit_or(bits).alias("bits")).toArrow()
+        blocks[used["block"].to_numpy()] = used["bits"].to_numpy()
+        return cls(blocks)
 
-    lifts: _Lookup
-    """By context and frequent next token: log10 of its probability there over its probability at the root."""
-    back_offs: _Lookup
-    """By context: log10 of the factor between any other token's probability there and in the parent."""
+    def passes(self, grams: np.ndarray) -> np.ndarray:
+        bits = (1 << (grams & 63)) | (1 << ((grams >> 6) & 63))
+        return (self.blocks[(grams >> 12) % len(self.blocks)] & bits == bits) & (grams != _NO_GRAM)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    vocabulary: DataFrame
+    sequences: DataFrame
+    """Every word, and every longer sequence that bears on a score: ``gram``, ``count``, ``is_word`` and ``lift``.
+
+    A lift is what one occurrence adds to a text's log10 probability. Each context adds only its difference from its
+    parent, so the lifts at a token add up to the step from the root to the longest retained context.
+    """
     train_tokens: int
     distinct_tokens: int
-    common_words: _Lookup
-    levels: list[_Level]
+    retained: list[int]
+    hot: pd.DataFrame
+    stored: _BloomFilter
+    size: int
 
     def contexts_by_depth(self) -> list[int]:
         """How many contexts of one, two and more tokens were retained."""
-        return [len(level.back_offs.hashes) for level in self.levels]
+        return self.retained
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +107,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), np.cumsum(words.per_text), _END), words.per_text + 1
 
 
+def _gram_of(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """A sequence's hash, from those of it without its newest and without its oldest token."""
+    return scramble(contexts) + shorter
+
+
 def _grams(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For contexts of rising length, at each token: the context, it with the token, and that without its oldest.
 
@@ -100,7 +120,7 @@ def _grams(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[
     positions, shorter = run_positions(lengths), tokens
     for depth in range(1, max_depth + 1):
         contexts = np.roll(shorter, 1)
-        grams = scramble(contexts) + tokens
+        grams = _gram_of(contexts, shorter)
         too_early = positions < depth - 1
         contexts[too_early] = grams[too_early] = _NO_GRAM
         yield contexts, grams, shorter
@@ -112,106 +132,187 @@ def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
         yield from map(_tokens, text_slices(batch["text"], _COUNTING_BYTES))
 
 
-def _count_roughly(settings: TreeSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count every word, and the longer sequences that reach half of the required share within a slice.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens, _ in _token_slices(batches):
+        words, counts = np.unique(tokens, return_counts=True)
+        yield pa.record_batch({"gram": words, "count": counts})
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each hash that equal hashes share, and by that number one place where the hash stands."""
+    codes, distinct = pd.factorize(grams)
+    places = np.empty(len(distinct), np.int64)
+    places[codes] = np.arange(len(grams))
+    return codes, places
 
-    What is left out adds up to less than half of the required count, so a frequent sequence keeps the other half.
+
+def _count_slices(
+    depth: int, frequent: _BloomFilter, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count each slice's sequences of one length, and pack them into one row per bucket of hashes.
+
+    A sequence occurs no more often than its parts, so both of those that are one token shorter must be ``frequent``.
     """
     for tokens, lengths in _token_slices(batches):
-        words, counts = np.unique(tokens, return_counts=True)
-        yield pa.record_batch({"is_word": np.ones(len(words), bool), "gram": words, "count": counts})
-        for _, grams, _ in _grams(tokens, lengths, settings.max_depth):
-            grams, counts = np.unique(grams[grams != _NO_GRAM], return_counts=True)
-            often = counts >= len(tokens) * settings.min_share / 2
-            is_word = np.zeros(often.sum(), bool)
-            yield pa.record_batch({"is_word": is_word, "gram": grams[often], "count": counts[often]})
+        *_, (contexts, grams, shorter) = _grams(tokens, lengths, depth)
+        possible = frequent.passes(shorter)
+        possible = np.flatnonzero(possible & np.roll(possible, 1) & (grams != _NO_GRAM))
+        codes, places = _distinct(grams[possible])
+        places = possible[places]
+        bucket = grams[places] % buckets
+        # Equal contexts lie side by side, where they compress well.
+        order = np.argsort((bucket << 32) | (contexts[places] & 0xFFFFFFFF))
+        used, sizes = np.unique(bucket, return_counts=True)
+        places, counts = places[order], np.bincount(codes)[order].astype(np.int32)
+        packed = {"context": contexts[places], "shorter": shorter[places], "count": counts}
+        yield pa.record_batch({"bucket": used, **{name: lists_of(values, sizes) for name, values in packed.items()}})
+
+
+def _frequent_sequences(texts: DataFrame, depth: int, parts: _BloomFilter, tokens: int, min_count: int) -> DataFrame:
+    """The exact count of every context of one length with a next token, where it reaches ``min_count``."""
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        contexts, shorter, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in bucket.column_names[1:])
+        grams = _gram_of(contexts, shorter)
+        codes, places = _distinct(grams)
+        totals = np.bincount(codes, counts).astype(np.int64)
+        places, totals = places[totals >= min_count], totals[totals >= min_count]
+        found = {"gram": grams[places], "context": contexts[places], "shorter": shorter[places], "count": totals}
+        return pa.table(found)
+
+    buckets = max(tokens // _TOKENS_PER_BUCKET, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = texts.mapInArrow(
+        partial(_count_slices, depth, parts, buckets),
+        "bucket bigint, context array<bigint>, shorter array<bigint>, count array<int>",
+    )
+    return packed.groupBy("bucket").applyInArrow(add_up, "gram bigint, context bigint, shorter bigint, count bigint")
 
 
-def _count_exactly(wanted: pd.Index, max_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the wanted sequences in a whole partition, and note where each belongs in the tree."""
-    found = {name: np.zeros(len(wanted), np.int64) for name in ("depth", "context", "shorter", "count")}
-    for tokens, lengths in _token_slices(batches):
-        for depth, (contexts, grams, shorter) in enumerate(_grams(tokens, lengths, max_depth), start=1):
-            places = wanted.get_indexer(grams)
-            hits = np.flatnonzero(places >= 0)
-            places = places[hits]
-            found["count"] += np.bincount(places, minlength=len(wanted))
-            found["depth"][places] = depth
-            found["context"][places], found["shorter"][places] = contexts[hits], shorter[hits]
-    yield pa.record_batch({"gram": wanted.to_numpy(), **found}).filter(found["count"] > 0)
+def _stored(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    saved, found = save_measured(rows, path, rows_saved=F.count("*"))
+    return saved, found["rows_saved"]
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark frees the disk of a finished shuffle only when its JVM collects garbage, which can take half an hour."""
+    spark._jvm.System.gc()
 
 
-def _grow_level(grams: pd.DataFrame, above: pd.DataFrame, settings: TreeSettings) -> tuple[_Level, pd.DataFrame]:
+def _grow_level(grams: DataFrame, above: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
     """Smooth and test the contexts of one length.
 
-    ``above`` has the count, probability and lift of the frequent sequences that are one token shorter.
-    Returns the level, and the same for ``grams``; where a context fails the test, they keep the parent's.
+    ``above`` has the count and probability of the frequent sequences that are one token shorter. Returns the retained
+    contexts, each with the lift of a token that it has no own probability for, and ``grams`` with their probability
+    and the rest of their lift. Where a context fails the test, they keep the parent's probability.
     """
-    context = grams["context"].to_numpy()
-    parent = above.loc[grams["shorter"]].set_axis(grams.index)
-    inherited, seen = parent["probability"], above["count"].loc[context].to_numpy()
-    borrowed = settings.smoothing + settings.discount * grams.groupby(context)["count"].transform("size")
-    own = (grams["count"] - settings.discount + borrowed * inherited) / (seen + settings.smoothing)
-
-    parts = {"own": own, "inherited": inherited, "divergence": own * np.log(own / inherited), "entries": 1}
-    nodes = pd.DataFrame(parts).groupby(context).sum()
-    back_off = (1 - nodes["own"]) / (1 - nodes["inherited"])
-    divergence = nodes["divergence"] + (1 - nodes["own"]) * np.log(back_off)
-    retained = above["count"].loc[nodes.index] * divergence >= settings.min_divergence * nodes["entries"]
+    count, seen, entries, own, inherited = map(F.col, ("count", "seen", "entries", "own", "inherited"))
+    parents = above.select(F.col("gram").alias("shorter"), F.col("probability").alias("inherited"))
+    contexts = grams.groupBy("context").agg(F.count("*").alias("entries"))
+    contexts = contexts.join(above.select(F.col("gram").alias("context"), count.alias("seen")), "context")
+    borrowed = settings.smoothing + settings.discount * entries
+    smoothed = (count - settings.discount + borrowed * inherited) / (seen + settings.smoothing)
+    grams = join_summary(grams.join(parents, "shorter"), contexts, ["context"])
+    grams = materialize(grams.select("gram", "context", count, seen, inherited, smoothed.alias("own")), "smoothed")
+
+    back_off = (1 - F.sum(own)) / (1 - F.sum(inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + (1 - F.sum(own)) * F.log(back_off)
+    nodes = grams.groupBy("context").agg(
+        F.max(seen).alias("count"),
+        F.log10(back_off).alias("lift"),
+        (F.max(seen) * divergence >= settings.min_divergence * F.count("*")).alias("retained"),
+    )
+    nodes = materialize(nodes.where("retained"), "contexts")
 
-    in_retained = retained.loc[context].to_numpy()
-    probability = own.where(in_retained, inherited)
-    lift = parent["lift"] + np.log10(probability / inherited)
-    level = _Level(_Lookup.of(lift[in_retained]), _Lookup.of(np.log10(back_off[retained])))
-    return level, grams[["count"]].assign(probability=probability, lift=lift)
+    level = grams.join(nodes.drop("count"), "context", "left").select(
+        "gram",
+        count,
+        F.when(F.col("retained"), own).otherwise(inherited).alias("probability"),
+        (F.log10(own / inherited) - F.col("lift")).alias("lift"),
+    )
+    return nodes.withColumnRenamed("context", "gram"), materialize(level, "level")
 
 
 def fit_suffix_tree(
     documents: DataFrame, settings: TreeSettings = TreeSettings(), text_column: str = "text"
 ) -> SuffixTreeModel:
-    """Learn from every token of every row, in two scans. Repeated rows count each time.
+    """Learn from every token of every row, in one scan per length of sequence. Repeated rows count each time.
 
     The counts in the model are exact, so it does not depend on how the rows are partitioned.
     """
-    texts = documents.select(documents[text_column].alias("text"))
-    total = F.sum("count").alias("count")
-    rough = texts.mapInArrow(partial(_count_roughly, settings), "is_word boolean, gram bigint, count bigint")
-    rough = materialize(rough.groupBy("is_word", "gram").agg(total), "word-counts")
-    vocabulary = rough.where("is_word").select("gram", "count")
-    train_tokens, distinct_tokens = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    least = max(settings.min_count, settings.min_share * train_tokens)
-    frequent = F.col("count") >= least
-    possible = rough.where(~F.col("is_word") & (F.col("count") >= least - settings.min_share * train_tokens / 2))
-    wanted = pd.Index(possible.select("gram").toArrow()["gram"].to_numpy())
-    exact = texts.mapInArrow(
-        partial(_count_exactly, wanted, settings.max_depth),
-        "gram bigint, depth bigint, context bigint, shorter bigint, count bigint",
-    )
-    exact = exact.groupBy("gram", "depth", "context", "shorter").agg(total)
-    words, grams = (
-        counts.where(frequent).toArrow().to_pandas().set_index("gram").sort_index() for counts in (vocabulary, exact)
-    )
-
-    above = words.assign(probability=(words["count"] + 1) / (train_tokens + distinct_tokens + 1), lift=0.0)
-    levels = []
-    for _, of_one_length in grams.groupby("depth"):
-        level, above = _grow_level(of_one_length, above, settings)
-        levels.append(level)
-    return SuffixTreeModel(vocabulary, train_tokens, distinct_tokens, _Lookup.of(words["count"]), levels)
-
-
-def _walk(common_words: _Lookup, levels: list[_Level], texts: pa.Array) -> pa.StructArray:
-    """Per text: the sums that need only the tree, and the tokens whose counts have to be looked up."""
+    spark, texts = documents.sparkSession, documents.select(documents[text_column].alias("text"))
+    count, model_path = F.col("count"), new_scratch(spark, "suffix-tree")
+    with scratch_scope(spark):
+        words = texts.mapInArrow(_count_words, "gram bigint, count bigint")
+        words, found = save_measured(
+            words.groupBy("gram").agg(F.sum(count).alias("count")),
+            new_scratch(spark, "word-counts"),
+            tokens=F.coalesce(F.sum(count), F.lit(0)),
+            distinct=F.count("*"),
+        )
+        train_tokens, distinct_tokens = found["tokens"], found["distinct"]
+        above = words.withColumn("probability", (count + 1) / (train_tokens + distinct_tokens + 1))
+        above, rows = above.where(count >= settings.min_count), distinct_tokens
+        parts, retained = [words.select("gram", count, F.lit(True).alias("is_word"), F.lit(0.0).alias("lift"))], []
+        for depth in range(1, settings.max_depth + 1):
+            grams = _frequent_sequences(texts, depth, _BloomFilter.of(above, rows), train_tokens, settings.min_count)
+            grams, rows = _stored(grams, new_scratch(spark, "sequence-counts"))
+            _release_shuffles(spark)
+            if not rows:
+                break
+            nodes, above = _grow_level(grams, above, settings)
+            parts += [part.select("gram", count, F.lit(False), "lift").dropna() for part in (nodes, above)]
+            retained.append(nodes.count())
+            _release_shuffles(spark)
+        totals = F.max(count).alias("count"), F.max("is_word").alias("is_word"), F.sum("lift").alias("lift")
+        sequences, rows = _stored(reduce(DataFrame.union, parts).groupBy("gram").agg(*totals), model_path)
+    hot = _terms(sequences.where(count >= settings.hot_share * train_tokens).toArrow())
+    stored = _BloomFilter.of(sequences, rows)
+    _release_shuffles(spark)
+    return SuffixTreeModel(sequences, train_tokens, distinct_tokens, retained, hot, stored, rows)
+
+
+def _terms(sequences: pa.Table) -> pd.DataFrame:
+    """By hash, what one occurrence of a sequence adds to a text's sums."""
+    gram, count, is_word, lift = (sequences[name].to_numpy() for name in ("gram", "count", "is_word", "lift"))
+    return pd.DataFrame({"known": is_word, "logs": is_word * np.log10(count + 1), "lift": lift}, gram, dtype=float)
+
+
+def _add_terms(terms: pd.DataFrame, grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[dict, np.ndarray]:
+    """Per text, the sums over those of its sequences that ``terms`` has; and which ones those are."""
+    places = terms.index.get_indexer(grams)
+    found = places >= 0
+    text, places = text[found], places[found]
+    return {name: np.bincount(text, terms[name].to_numpy()[places], texts).astype(float) for name in terms}, found
+
+
+def _walk(hot: pd.DataFrame, stored: _BloomFilter, depth: int, shards: int, texts: pa.Array) -> pa.StructArray:
+    """Per text: the sums over its hot sequences, and the others by the shard of the model that may have them."""
     tokens, lengths = _tokens(texts)
-    lift = np.zeros(len(tokens))
-    for level, (contexts, grams, _) in zip(levels, _grams(tokens, lengths, len(levels))):
-        lift = level.lifts.get(grams, lift + level.back_offs.get(contexts, 0.0))
-    counts = common_words.get(tokens, 0.0)
-    per_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
-    known = per_text(counts > 0, dtype=np.int64)
-    sums = struct_of(tokens=lengths, known=known, logs=per_text(np.log10(counts + 1)), lift=per_text(lift))
-    return struct_of(sums=sums, rare=lists_of(tokens[counts == 0], lengths - known))
+    grams = np.column_stack([tokens, *(grams for _, grams, _ in _grams(tokens, lengths, depth))]).ravel()
+    possible = np.flatnonzero(stored.passes(grams))
+    grams, text = grams[possible], run_numbers(lengths * (depth + 1))[possible]
+    sums, is_hot = _add_terms(hot, grams, text, len(lengths))
+    grams = grams[~is_hot]
+    part = text[~is_hot].astype(np.int64) * shards + grams % shards
+    parts, sizes = np.unique(part, return_counts=True)
+    rare = struct_of(shard=parts % shards, grams=lists_of(grams[np.argsort(part)], sizes))
+    rare = lists_of(rare, np.bincount(parts // shards, minlength=len(lengths)))
+    return struct_of(sums=struct_of(tokens=lengths, **sums), rare=rare)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one shard of the model, whose rows come first, and add up the lists of sequences that follow."""
+    shard, terms = [], None
+    for batch in batches:
+        asked = batch.filter(batch["gram"].is_null())
+        if terms is None:
+            shard.append(batch.select(["gram", "count", "is_word", "lift"]).drop_null())
+            if not len(asked):
+                continue
+            terms = _terms(pa.Table.from_batches(shard))
+        text = run_numbers(asked["grams"].value_lengths().fill_null(0).to_numpy())
+        sums, _ = _add_terms(terms, asked["grams"].flatten().to_numpy(), text, len(asked))
+        yield pa.record_batch({name: asked[name] for name in ("id", "text_hash", "sums")} | sums)
 
 
 def score_texts(
@@ -220,36 +321,40 @@ def score_texts(
     """Per row: the id, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     The scores are the text's log10 probability at the root alone and in the whole tree; all unseen words are one
-    symbol. A model that was fitted on no rows gives 0. Frequent words are scored in the scanning task, so
-    the join with the vocabulary has no hot key.
+    symbol. A model that was fitted on no rows gives 0. Frequent sequences are scored in the scanning task, so
+    the join with the model has no hot key. The others travel as one list per text and shard of the model.
     """
-    text = documents[text_column]
-    fields = "sums struct<tokens: bigint, known: bigint, logs: double, lift: double>, rare array<bigint>"
-    walk = map_texts(partial(_walk, model.common_words, model.levels), text, fields)
-    row = ["id", "text_hash"]
+    text, row, terms = documents[text_column], ["id", "text_hash"], "known double, logs double, lift double"
+    shards = max(model.size // _SEQUENCES_PER_SHARD + 1, documents.sparkSession.sparkContext.defaultParallelism)
+    fields = f"sums struct<tokens bigint, {terms}>, rare array<struct<shard bigint, grams array<bigint>>>"
+    walk = map_texts(partial(_walk, model.hot, model.stored, len(model.retained), shards), text, fields)
     walked = documents.select(documents[id_column].alias("id"), F.xxhash64(text).alias("text_hash"), walk.alias("walk"))
-    # A row's sums ride on its first rare token. Without one, they get a key of their own that matches no word.
-    tokens = walked.select(*row, "walk.sums", F.posexplode_outer("walk.rare").alias("place", "gram")).select(
+    # A row's sums ride on its first list. Without one, they go to any shard by themselves.
+    lists = walked.select(*row, "walk.sums", F.posexplode_outer("walk.rare").alias("place", "rare")).select(
         *row,
-        F.coalesce("gram", F.xxhash64(*row)).alias("gram"),
         F.when(F.coalesce("place", F.lit(0)) == 0, F.col("sums")).alias("sums"),
+        F.coalesce("rare.shard", F.pmod(F.xxhash64(*row), F.lit(shards))).alias("shard"),
+        "rare.grams",
     )
+    # The model's lists are empty rather than null, because Spark is slow to turn a run of null lists into Arrow.
+    sequences = model.sequences.withColumns({"shard": F.pmod("gram", F.lit(shards)), "grams": F.array()})
     totals = (
-        tokens.join(model.vocabulary, "gram", "left")
+        lists.unionByName(sequences, allowMissingColumns=True)
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .sortWithinPartitions(F.isnull("gram"))
+        .mapInArrow(_look_up, StructType([*lists.select(*row, "sums").schema, *StructType.fromDDL(terms)]))
         .groupBy(*row)
         .agg(
             F.count("sums").alias("copies"),
-            F.count("count").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("rare_logs"),
-            *(F.max(f"sums.{name}").alias(name) for name in ("tokens", "known", "logs", "lift")),
+            F.max("sums.tokens").alias("tokens"),
+            *((F.max(f"sums.{name}") + F.sum(name) / F.count("sums")).alias(name) for name in model.hot),
         )
     )
-    scale = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    base_score = F.expr("logs + rare_logs / copies") - F.col("tokens") * scale
+    base_score = F.col("logs") - F.col("tokens") * math.log10(model.train_tokens + model.distinct_tokens + 1)
     return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         F.col("id").alias(id_column),
         F.col("tokens").alias("n_tokens"),
-        F.expr("known + rare_known div copies").alias("n_known"),
+        F.col("known").cast("bigint").alias("n_known"),
         base_score.alias("base_score"),
         (base_score + F.col("lift")).alias("score"),
     )

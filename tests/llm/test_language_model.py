@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, random_words, words_of
 from tests.support import rows_of, tuples_of
 
 END, UNSEEN = " end ", " unseen "
-SETTINGS = TreeSettings(min_share=2e-3)
+SETTINGS = TreeSettings(hot_share=2e-3)
 
 
 def made_up_texts(seed: int, count: int) -> list[str]:
@@ -28,9 +29,8 @@ def distributions(texts: list[str | None], settings: TreeSettings) -> dict[tuple
                 following[tuple(tokens[place - depth : place])][tokens[place]] += 1
     words = following.pop(())
     tree = {(): {word: (words[word] + 1) / (words.total() + len(words) + 1) for word in [*words, UNSEEN]}}
-    least = max(settings.min_count, settings.min_share * words.total())
     for context, counts in sorted(following.items(), key=lambda entry: len(entry[0])):
-        parent, often = state_of(tree, context), [word for word in counts if counts[word] >= least]
+        parent, often = state_of(tree, context), [word for word in counts if counts[word] >= settings.min_count]
         borrowed = settings.smoothing + settings.discount * len(often)
         seen = counts.total() + settings.smoothing
         own = {word: (counts[word] - settings.discount + borrowed * parent[word]) / seen for word in often}
@@ -68,6 +68,27 @@ def test_scores_equal_those_of_a_tree_built_by_brute_force(spark):
         assert row["doc_id"] >= 30 or row["score"] > row["base_score"]
 
 
+def test_a_rare_phrase_is_learned_however_large_the_rest_of_the_corpus_is(spark):
+    training = ["filler " * 10_000] * 100 + ["red sky at night"] * 4
+    model = fit_suffix_tree(documents(spark, [*enumerate(training)]))
+    (row,) = rows_of(score_texts(documents(spark, [(1, "red sky at night")]), model))
+    tree, tokens = distributions(training, TreeSettings()), (END, "red", "sky", "at", "night", END)
+    assert {("red",), ("sky",), ("at",)} <= tree.keys()
+    expected = sum(math.log10(state_of(tree, tokens[:place])[tokens[place]]) for place in range(1, len(tokens)))
+    assert row["score"] == pytest.approx(expected)
+
+
+def test_scores_do_not_depend_on_which_sequences_travel_with_the_tasks(spark):
+    texts = documents(spark, [*enumerate(made_up_texts(1, 100) + ODD_TEXTS)])
+    every, none = (fit_suffix_tree(texts, TreeSettings(hot_share=share)) for share in (0, 1))
+    assert len(every.hot) == every.sequences.count() and none.hot.empty
+    full_filter = replace(none, stored=replace(none.stored, blocks=none.stored.blocks | -1))
+    expected, *others = (
+        dict(tuples_of(score_texts(texts, model), "doc_id", "score")) for model in (every, none, full_filter)
+    )
+    assert others == [pytest.approx(expected)] * 2
+
+
 def test_repeated_rows_shared_ids_and_null_ids_are_each_scored_alone(spark):
     model = fit_suffix_tree(documents(spark, [(1, "a b")]))
     scores = score_texts(documents(spark, [(1, "a x"), (1, "a x"), (1, "b"), (None, "a x")]), model)
