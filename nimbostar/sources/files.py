@@ -7,7 +7,7 @@ Single paths go through the session's Hadoop file system. Work that grows with t
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.functions import ColumnOrName
+from nimbostar.session import default_setting
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LINES_PER_BLOCK = 1024
@@ -41,20 +42,9 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(located) or []]
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark lists many paths with one task per core instead of one task per path.
-
-    A session that has its own setting for this keeps it.
-    """
-    if spark.conf.get(_LISTING_TASKS, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark lists many paths with one task per core instead of one task per path."""
+    return default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
