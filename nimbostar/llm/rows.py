@@ -1,5 +1,7 @@
 """Telling a corpus's rows apart, and joining small verdicts back to its large texts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,15 @@ def one_row_per_key(documents: DataFrame, key: Column, wanted: DataFrame) -> Dat
     return chosen.drop(name)
 
 
+def best_hits(hits: DataFrame, query: Sequence[str], count: int) -> DataFrame:
+    """Each query's ``count`` rows with the highest ``score``, and their ``rank`` from 1.
+
+    Equal scores go by ascending ``id``, a null id last. Each task keeps only its own best before the shuffle.
+    """
+    order = Window.partitionBy(*query).orderBy(F.desc("score"), F.asc_nulls_last("id"))
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+
 def in_fold(id_column: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's id, as text, puts it into a fold. A null id is in none."""
     return (F.crc32(F.col(id_column).cast("string")) % folds).eqNullSafe(fold)
