@@ -1,7 +1,8 @@
 """Each operator with production settings, as a function of a session and a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html). Indexes and archives go to new folders in the session's shared folder.
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding). Indexes and archives go to new folders in the session's
+shared folder.
 """
 
 from datetime import UTC, datetime
@@ -14,12 +15,15 @@ from nimbostar.llm.byte_bpe import BytePairCodec, vocabulary_path
 from nimbostar.llm.decontamination import Benchmark, find_contamination
 from nimbostar.llm.exact_dedup import DigestIndex, mark_duplicates
 from nimbostar.llm.html_text import extract_main_text
+from nimbostar.llm.infilling import fill_in_middle, restored_text
 from nimbostar.llm.jaccard_join import near_duplicate_groups
 from nimbostar.llm.language_model import fit_suffix_tree, score_texts
 from nimbostar.llm.licenses import scan_licenses
+from nimbostar.llm.ranked_search import LexicalIndex
 from nimbostar.llm.rows import in_fold
 from nimbostar.llm.token_counts import TokenCounter, count_tokens
 from nimbostar.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from nimbostar.llm.vector_search import MultiIndex
 from nimbostar.sources.scratch import materialize, new_scratch
 
 CONTEXT_TOKENS = 1024
@@ -133,3 +137,23 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that the index finds."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    index = MultiIndex.build(embeddings, new_scratch(spark, "vector-index"))
+    return index.search(embeddings.where(F.col("vec_id") % 20 == 0))
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document is cut for infilling, with digests of the example and of the text restored from it."""
+    examples = fill_in_middle(read_table(spark, sf_dir, "documents"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text("output", "form"), 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every test item, the ten documents that match its terms best."""
+    index = LexicalIndex.build(read_table(spark, sf_dir, "documents"), new_scratch(spark, "lexical-index"))
+    return index.search(read_table(spark, sf_dir, "benchmark"))

@@ -40,3 +40,45 @@ SELECT page_id, payload_bytes, payload_digest, if(original = page_id, 'response'
        nullif(original, page_id) AS refers_to
 FROM originals
 """
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, len(tokens) AS n, tokens,
+           [CAST('0x' || substr(sha256('42:' || doc_id), 8 * i + 1, 8) AS bigint) FOR i IN range(4)] AS h
+    FROM (SELECT *, regexp_extract_all(coalesce(text, ''), '[ \t-\r]*[^ \t-\r]+|[ \t-\r]+') AS tokens FROM documents)),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+pieces AS (
+    SELECT *, coalesce(array_to_string(tokens[1:low], ''), '') AS opening,
+           coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(tokens[high + 1:n], ''), '') AS ending
+    FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(opening)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || opening || '<S>' || ending || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || ending || '<P>' || opening || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM pieces
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+RANKED_DOCUMENTS = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+norms AS (SELECT doc_id, 25 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))) AS bigint) AS w
+    FROM postings GROUP BY term),
+scores AS (
+    SELECT item_id, doc_id, CAST(sum(w * (1000000000 * tf // (1000 * tf + 8 * m))) AS bigint) AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS int) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

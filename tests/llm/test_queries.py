@@ -4,6 +4,7 @@ import html
 import re
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +16,10 @@ from tests.llm.corpus import assert_columns_survive, documents
 from tests.support import assert_same_rows, rows_of, table, tuples_of
 
 
-@pytest.mark.parametrize("name", ["exact_duplicates", "near_duplicates", "archived_pages"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if not name.startswith("_")])
 def test_a_query_equals_its_sql(spark, snapshot_folder, name):
     with duckdb.connect() as connection:
-        for view in ("documents", "pages"):
+        for view in ("documents", "pages", "benchmark"):
             connection.execute(f"CREATE VIEW {view} AS SELECT * FROM '{snapshot_folder}/{view}.parquet'")
         expected = connection.sql(getattr(queries_sql, name.upper()))
         expected = [dict(zip(expected.columns, values)) for values in expected.fetchall()]
@@ -30,6 +31,17 @@ def test_contexts_predict_held_out_texts_better_than_word_counts(spark, snapshot
     assert sum(row["base_score"] < row["score"] < 0 for row in held_out) > 0.85 * len(held_out)
 
 
+def test_nearest_vectors_reach_the_recall_with_exact_scores(spark, snapshot_folder):
+    ids, vectors = map(np.array, zip(*tuples_of(queries.read_table(spark, snapshot_folder, "embeddings").drop("label"))))
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = ((row, column) for row in np.flatnonzero(ids % 20 == 0) for column in np.argsort(-scores[row])[:20])
+    truth = {(ids[row], ids[column]): scores[row, column] for row, column in nearest}
+    hits = tuples_of(queries.nearest_vectors(spark, snapshot_folder), "query_id", "vec_id", "score")
+    assert len(hits) == len(truth)
+    assert sum(truth.get((query, found)) == pytest.approx(score) for query, found, score in hits) >= 0.9 * len(truth)
+
+
 def test_held_out_toxicity_labels_are_predicted(spark, snapshot_folder):
     labels = queries.read_table(spark, snapshot_folder, "labels")
     held_out = queries.toxicity_scores(spark, snapshot_folder).where("held_out").join(labels, "doc_id")
