@@ -10,43 +10,61 @@ import pyarrow.compute as pc
 
 from nimbostar.llm.batches import plain_words
 
-# Cyrillic and Greek letters that look like Latin ones, and digits and signs that are written for letters.
+# Cyrillic and Greek letters that look like a Latin one in either case. Both cases are folded alike.
 _HOMOGLYPHS = {
-    "a": "аАαΑ", "b": "ВΒ", "c": "сСϲ", "d": "ԁ", "e": "еЕεΕ", "h": "һНΗ", "i": "іІιΙı", "j": "јЈ", "k": "кКκΚ",
-    "m": "мМΜ", "n": "Ν", "o": "оОοΟ", "p": "рРρΡ", "s": "ѕЅ", "t": "тТτΤ", "u": "υ", "v": "ν", "w": "ԝ",
-    "x": "хХχΧ", "y": "уУΥ", "z": "Ζ",
+    "a": "аα", "b": "вβ", "c": "сϲ", "d": "ԁ", "e": "еε", "h": "һнη", "i": "іιı", "j": "ј", "k": "кκ", "m": "мμ",
+    "n": "ν", "o": "оο", "p": "рρ", "s": "ѕ", "t": "тτ", "w": "ԝ", "x": "хχ", "y": "уυ", "z": "ζ",
 }
-_SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
-
-_LATIN = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
-# Invisible characters, which can be slipped into a word.
-_LATIN |= dict.fromkeys(map(chr, (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)), "")
+_LATIN = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs + glyphs.upper() if glyph != "I"}
+# Invisible characters, which can be slipped into a word, and the sigma that has no capital of its own.
+_LATIN |= dict.fromkeys(map(chr, (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)), "") | {"ς": "σ"}
+# Two small letters look unlike their capitals, which matters only next to Latin ones.
+_AMONG_LATIN = {"ν": "v", "υ": "u"}
 _FOREIGN = re.compile(f"[{''.join(_LATIN)}]")
+
+# Digits and signs that are written for letters. A 1 can be an i or an l, so it becomes a letter that matches both.
+_I_OR_L = "ı"
+_SUBSTITUTES = str.maketrans("0134578@$!", f"o{_I_OR_L}eastbasi")
 _SIGNS = re.compile("[0-9@$!]+")
 
 
+def _as_latin(glyph: re.Match) -> str:
+    if glyph[0] in _AMONG_LATIN and re.search("[A-Za-z]", glyph.string[max(glyph.start() - 1, 0) : glyph.end() + 1]):
+        return _AMONG_LATIN[glyph[0]]
+    return _LATIN[glyph[0]]
+
+
 def _as_letters(signs: re.Match) -> str:
-    """Signs inside a word are letters. At its edge only digits are, and a leading @ or $; a number stays one."""
+    """Signs that touch a letter are letters, but for exclamation marks at a word's edge. A number stays one."""
     after_letter = signs.string[signs.start() - 1 : signs.start()].isalpha()
     before_letter = signs.string[signs.end() : signs.end() + 1].isalpha()
     if before_letter:
         return (signs[0] if after_letter else signs[0].lstrip("!")).translate(_SUBSTITUTES)
-    return signs[0].rstrip("@$!").translate(_SUBSTITUTES) if after_letter else signs[0]
+    return signs[0].rstrip("!").translate(_SUBSTITUTES) if after_letter else signs[0]
 
 
 def fold(texts: pa.Array) -> pa.Array:
     """Texts as lower-case words in plain letters, with one space before and after each word. Accents stay."""
     plain = (unicodedata.normalize("NFKC", text) for text in texts.to_pylist())
-    plain = [_SIGNS.sub(_as_letters, _FOREIGN.sub(lambda glyph: _LATIN[glyph[0]], text)) for text in plain]
+    plain = [_SIGNS.sub(_as_letters, _FOREIGN.sub(_as_latin, text)) for text in plain]
     spaced = plain_words(pa.array(plain, pa.string()))
     return pc.binary_join(pc.ascii_split_whitespace(pc.binary_join_element_wise(" ", spaced, " ", "")), " ")
 
 
+def _blurred(folded: str) -> str:
+    return folded.replace("l", "i").replace(_I_OR_L, "i")
+
+
+def _spells(found: str, pattern: str) -> bool:
+    return found == pattern or all(one == other or _I_OR_L in (one, other) for one, other in zip(found, pattern))
+
+
 class Lexicon:
     """Weighted terms and exception phrases in one Aho-Corasick automaton.
 
     A term is a word or phrase, or with a final ``*`` any word that starts so. One word can match several
-    terms. A match that lies inside an exception phrase does not count.
+    terms. A match that lies inside an exception phrase does not count. The automaton does not tell i from l;
+    its matches are checked for that afterwards.
     """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = ()):
@@ -57,14 +75,20 @@ class Lexicon:
         for (written, term), pattern in zip(entries, patterns):
             if pattern.strip():
                 pattern = pattern.rstrip() if written.endswith("*") else pattern
-                self._automaton.add_word(pattern, (len(pattern), term))
+                alike = self._automaton.get(_blurred(pattern), {})
+                self._automaton.add_word(_blurred(pattern), alike | {pattern: term})
         self._automaton.make_automaton()
 
     def terms_in(self, folded: str) -> list[str]:
         """The terms that count in a folded text, once for each place."""
         if not len(self._automaton):
             return []
-        spans = [(end - length, end, term) for end, (length, term) in self._automaton.iter(folded)]
+        spans = [
+            (end - len(pattern), end, term)
+            for end, alike in self._automaton.iter(_blurred(folded))
+            for pattern, term in alike.items()
+            if _spells(folded[end + 1 - len(pattern) : end + 1], pattern)
+        ]
         terms, excepted_until = [], -1
         for _, end, term in sorted(spans, key=lambda span: (span[0], -span[1])):
             if term is None:

@@ -76,8 +76,6 @@ class ToxicityModel:
 class TrainingSettings:
     max_rows: int = 30_000
     """The model is fitted on at most this many labelled documents, chosen by a hash of their ids."""
-    max_terms: int = 2000
-    """At most this many new terms are given a weight, those with the strongest evidence."""
     stem_letters: Sequence[int] = (4, 5, 6, 7)
     """Besides whole words, their beginnings of these lengths are tried, so that unseen forms match too."""
     min_ratio: float = 5.0
@@ -117,7 +115,7 @@ def _sum_terms(stem_letters: Sequence[int], batches: Iterator[pa.RecordBatch]) -
 
 
 def _candidate_terms(examples: DataFrame, toxic_share: float, settings: TrainingSettings) -> list[str]:
-    """The terms of two or more toxic documents that a score test ties to the label, the strongest first."""
+    """All terms of two or more toxic documents that a score test ties to the label, the strongest first."""
     layout = "term string, toxic boolean, documents bigint, amount double, squares double"
     totals = (
         examples.select("folded", "toxic")
@@ -133,7 +131,7 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, settings: Training
         .where("term <> '' and toxic_documents > 1")
         .where((F.col("toxic") >= settings.min_ratio * F.col("clean")) & (F.col("evidence") >= settings.min_evidence))
     )
-    return [row["term"] for row in totals.orderBy(F.round("evidence", 6).desc(), "term").take(settings.max_terms)]
+    return [term for _, term in sorted(totals.select(-F.round("evidence", 6), "term").collect())]
 
 
 def _fit_weights(
@@ -151,9 +149,13 @@ def _fit_weights(
         step = (amounts @ (scores - toxic[rows]) + pull) / (amounts**2 @ (scores * (1 - scores)) + stiffness)
         return max(-1.0, min(1.0, float(step)))
 
+    terms, examples = pd.Categorical(matches["term"], list(columns)).codes, matches["example"].to_numpy()
     for _ in range(40):
-        for term, (rows, amounts) in columns.items():
-            weight = weights[term]
+        # A new term stays at zero unless the errors pull on it harder than the penalty, and most never get that far.
+        errors = (toxic - _logistic(intercept + totals))[examples] * matches["amount"].to_numpy()
+        for (term, (rows, amounts)), error in zip(columns.items(), np.bincount(terms, errors).tolist()):
+            if not (weight := weights[term]) and term not in before and error <= settings.sparsity:
+                continue
             pull = settings.inertia * (weight - before.get(term, 0.0)) + (0 if term in before else settings.sparsity)
             weights[term] = max(0.0, weight - newton_step(rows, amounts, pull, settings.inertia))
             totals[rows] += (weights[term] - weight) * amounts

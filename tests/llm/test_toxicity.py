@@ -1,10 +1,12 @@
 """The abusive sentences here are made up for the tests, as is the language with the stem "zorv"."""
 
+import math
 import random
 
 import pyarrow as pa
 import pytest
 
+from nimbostar.llm import toxicity
 from nimbostar.llm.lexicon import Lexicon, fold
 from nimbostar.llm.toxicity import (
     SEED_WEIGHTS,
@@ -38,6 +40,48 @@ def test_terms_are_found_through_disguises_but_not_inside_words_or_exceptions(te
     assert LEXICON.terms_in(fold(pa.array([text]))[0].as_py()) == terms
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("КРЕТИН Кретин кретин БОЛВАН", ["кретин"] * 3 + ["болван"]),
+        ("ΑΝΌΗΤΟΣ ανόητος νile", ["ανόητος"] * 2 + ["vile"]),
+        ("1oser v11e ioser vlie", ["loser", "vile"]),
+        ("a$$ a$$! costs 5$", ["ass"] * 2),
+    ],
+)
+def test_both_cases_fold_alike_a_one_is_an_i_or_an_l_and_signs_may_end_a_word(text, terms):
+    lexicon = Lexicon(dict.fromkeys(["кретин", "болван", "ανόητος", "vile", "loser", "ass"], 1))
+    assert lexicon.terms_in(fold(pa.array([text]))[0].as_py()) == terms
+
+
+def test_scores_of_disguised_texts_equal_a_word_by_word_reading_of_the_plain_ones(spark):
+    rng, words = random.Random(0), "idiot idiots ass class scum scumbag scummy trash can shut up lit river".split()
+    disguises = {"a": "4@аΑ", "c": "сС", "i": "1іΙ", "l": "1", "o": "0оΟ", "s": "5$ѕ", "t": "7Т", "u": "ｕ"}
+
+    def disguised(word: str) -> str:
+        plain = rng.randrange(len(word))
+        forms = (letter + letter.upper() + disguises.get(letter, "") * (n != plain) for n, letter in enumerate(word))
+        return "".join(map(rng.choice, forms)) + rng.choice([" ", ", ", "! ", "\n", "-"])
+
+    def score(text: list[str]) -> float:
+        total = 0
+        for word, following in zip(text, [*text[1:], ""]):
+            total += (word in ("idiot", "ass")) + word.startswith("scum") + 2 * (word == "scumbag")
+            total += (word == "trash" and following != "can") + ((word, following) == ("shut", "up"))
+        return 1 / (1 + math.exp(4 - total * math.sqrt(100 / (len(text) + 50))))
+
+    texts = [rng.choices(words, k=rng.randrange(12)) for _ in range(500)]
+    rows = documents(spark, [(number, "".join(map(disguised, text))) for number, text in enumerate(texts)])
+    found = tuples_of(score_toxicity(rows, ToxicityModel(LEXICON, -4.0)), "doc_id", "score")
+    assert [value for _, value in found] == pytest.approx([*map(score, texts)])
+
+
+def test_every_term_that_passes_the_evidence_test_is_a_candidate(spark):
+    insults = sorted(set(random_words(random.Random(2), 3000, 10**6)))
+    examples = table(spark, "folded string, toxic boolean", [(" ".join(insults), True)] * 4 + [("fine", False)] * 36)
+    assert toxicity._candidate_terms(examples, 0.1, TrainingSettings(stem_letters=())) == insults
+
+
 def test_terms_and_exceptions_are_found_in_a_script_without_spaces():
     lexicon = Lexicon({"垃圾": 1, "idiot": 1}, ["垃圾桶"])
     folded = fold(pa.array(["你真是个垃圾啊", "请把纸放进垃圾桶里", "你是idiot吗"])).to_pylist()
