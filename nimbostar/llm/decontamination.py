@@ -7,10 +7,14 @@ inserted, deleted or replaced words.
 An item with a budget of k is split into k + 1 pieces. No k edits can touch them all, so every match holds one
 piece intact. The corpus is scanned for those exact pieces, and the text near a hit is checked with the
 bit-parallel edit distance of Myers (1999). No match is missed, and the texts are never shuffled.
+
+Any k + 1 pieces will do, as long as they do not overlap. Where an item's pieces are common in a slice of the corpus,
+as the opening of a template is, the item is cut finer for that slice, and only its rarest pieces are followed up.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,23 +28,25 @@ from nimbostar.llm.batches import (
     lists_of,
     map_texts,
     plain_words,
+    run_numbers,
     run_positions,
+    scramble,
     starts_run,
     struct_of,
     window_hashes,
 )
 from nimbostar.sources.scratch import materialize
 
-# Items made from one template share pieces, so one hit can concern thousands. A task pairs this many at a time.
-_PAIRS_AT_ONCE = 1 << 18
+# A task holds this many hits at a time, and this many words of the text around them.
+_HITS_AT_ONCE, _WORDS_AT_ONCE = 1 << 18, 1 << 21
+# The widths of the finer cuts. They are tried once there is a hit for every so many words.
+_FINER_WIDTHS, _WORDS_PER_HIT = (1, 2, 3), 16
 
 
 @dataclass(frozen=True)
 class MatchSettings:
     error_percent: int = 20
-    """An item's error budget, as a whole-number share of its words; below 100."""
-    min_words: int = 5
-    """Items with fewer words match nothing, since any text may hold a short phrase by chance."""
+    """An item's error budget, as a share of its words, rounded down; below 100. Short items must match exactly."""
     block_bytes: int = 16 << 20
     """The tasks hold about this much of the benchmark at once. Each further block takes another pass."""
 
@@ -68,64 +74,89 @@ def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
-@dataclass(frozen=True)
-class _Pieces:
-    """The distinct pieces of one width. Each has ``uses`` rows of item and offset in ``owners``, from ``first`` on."""
+class _Hits(NamedTuple):
+    """Pieces of items, by item. Each stands at ``count`` of the ``places``, from its ``first`` on."""
 
-    hashes: pd.Index
+    places: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
     first: np.ndarray
-    uses: np.ndarray
-    owners: np.ndarray
+    count: np.ndarray
 
-    def find(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places at which a piece stands, and which piece it is."""
-        codes = self.hashes.get_indexer(windows)
-        return np.flatnonzero(codes >= 0), codes[codes >= 0]
+    def of_pieces(self, chosen: np.ndarray | slice) -> "_Hits":
+        return _Hits(self.places, *(values[chosen] for values in self[1:]))
 
-    def owners_within(self, part: slice, places: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Rows of place, item and offset for the pieces that were found in a part of the words."""
-        within = slice(*np.searchsorted(places, [part.start, part.stop]))
-        uses = self.uses[codes[within]]
-        owners = self.owners[self.first[codes[within]].repeat(uses) + run_positions(uses)]
-        return np.column_stack([places[within].repeat(uses), owners])
+    def rarest(self, per_item: np.ndarray) -> "_Hits":
+        order = np.lexsort((self.count, self.item))
+        return self.of_pieces(order[run_positions(np.bincount(self.item)) < per_item[self.item]])
+
+    def spelled_out(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The place, item and offset of every hit, a bounded number at a time."""
+        found = self.of_pieces(self.count > 0)
+        for _, item, offset, first, count in map(found.of_pieces, even_slices(found.count, _HITS_AT_ONCE)):
+            yield self.places[first.repeat(count) + run_positions(count)], item.repeat(count), offset.repeat(count)
+
+
+class _Pieces:
+    """Consecutive pieces of one width from the start of some items, given the hashes of their words."""
+
+    def __init__(self, words: np.ndarray, items: np.ndarray, per_item: np.ndarray, width: int):
+        self._width, self._items, self._offsets = width, items.repeat(per_item), run_positions(per_item) * width
+        self._codes, distinct = pd.factorize(window_hashes(words, width)[::width])
+        self._distinct = pd.Index(distinct)
+
+    def find(self, words: np.ndarray) -> _Hits:
+        codes = self._distinct.get_indexer(window_hashes(words, self._width))
+        places = np.flatnonzero(codes >= 0)
+        counts = np.bincount(codes[places], minlength=len(self._distinct))
+        firsts, places = np.cumsum(counts) - counts, places[np.argsort(codes[places])]
+        return _Hits(places, self._items, self._offsets, firsts[self._codes], counts[self._codes])
 
 
 class _ItemIndex:
-    """One block of test items, and where each of their pieces belongs."""
+    """One block of test items, cut into pieces."""
 
     def __init__(self, items: pa.Table, settings: MatchSettings):
         words = Words.of(plain_words(items["text"].combine_chunks().cast(pa.string()).fill_null("")))
         self._ids, self._words, self._lengths = items["id"].combine_chunks(), words.hashes(), words.per_text
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._budgets = self._lengths * settings.error_percent // 100
-        pieces = [
-            (item, length * piece // (budget + 1), length * (piece + 1) // (budget + 1))
-            for item, (length, budget) in enumerate(zip(self._lengths.tolist(), self._budgets.tolist()))
-            if length >= max(settings.min_words, 1)
-            for piece in range(budget + 1)
-        ]
-        pieces = pd.DataFrame(pieces, columns=["item", "offset", "stop"], dtype=np.int64)
-        self._by_width = {}
-        for width, alike in pieces.groupby(pieces["stop"] - pieces["offset"]):
-            hashes = window_hashes(self._words, width)[self._starts[alike["item"]] + alike["offset"]]
-            distinct, uses = np.unique(hashes, return_counts=True)
-            owners = alike[["item", "offset"]].to_numpy()[np.argsort(hashes)]
-            self._by_width[width] = _Pieces(pd.Index(distinct), np.cumsum(uses) - uses, uses, owners)
-
-    def _stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item, start and stop of the stretches that could hold a match."""
-        found = [(pieces, *pieces.find(window_hashes(hashes, width))) for width, pieces in self._by_width.items()]
-        pairs = np.zeros(len(hashes), np.int64)
-        for pieces, places, codes in found:
-            pairs[places] += pieces.uses[codes]
-        for part in even_slices(pairs, _PAIRS_AT_ONCE):
-            if pairs[part].any():
-                hits = [pieces.owners_within(part, places, codes) for pieces, places, codes in found]
-                yield from self._around(*np.concatenate(hits).T, bounds)
-
-    def _around(
-        self, place: np.ndarray, item: np.ndarray, offset: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, int, int, int]]:
+        self._widths = self._lengths // (self._budgets + 1)
+        self._item_words = pd.Index(np.unique(scramble(self._words) + run_numbers(self._lengths)))
+        by_width = ((np.flatnonzero(self._widths == width), width) for width in np.unique(self._widths) if width)
+        self._widest = [self._cut(alike, self._budgets[alike] + 1, width) for alike, width in by_width]
+
+    def _cut(self, items: np.ndarray, pieces: np.ndarray, width: int) -> _Pieces:
+        places = self._starts[items].repeat(pieces * width) + run_positions(pieces * width)
+        return _Pieces(self._words[places], items, pieces, width)
+
+    def hits(self, words: np.ndarray) -> list[_Hits]:
+        """Where k + 1 pieces of every item stand in some words."""
+        cuts, items = [pieces.find(words) for pieces in self._widest], len(self._lengths)
+        counts = sum((np.bincount(cut.item, cut.count, items) for cut in cuts), np.zeros(items))
+        crowded = counts > self._lengths
+        for width in _FINER_WIDTHS if counts[crowded].sum() * _WORDS_PER_HIT > len(words) else ():
+            tried = crowded & (self._widths >= width)
+            finer = self._cut(np.flatnonzero(tried), self._lengths[tried] // width, width).find(words)
+            finer = finer.rarest(self._budgets + 1)
+            finer_counts = np.bincount(finer.item, finer.count, items)
+            better = tried & (finer_counts < counts)
+            cuts = [*(cut.of_pieces(~better[cut.item]) for cut in cuts), finer.of_pieces(better[finer.item])]
+            counts[better] = finer_counts[better]
+        return cuts
+
+    def _stretches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+        """Text, item, start and stop of the stretches around the hits that have enough of their item's words."""
+        for hits in (hits for cut in self.hits(words) for hits in cut.spelled_out()):
+            stretches = self._around(*hits, bounds)
+            for part in even_slices(stretches[3] - stretches[2], _WORDS_AT_ONCE):
+                _, item, start, stop = stretches[:, part]
+                stretch = run_numbers(stop - start)
+                pairs = scramble(words[start[stretch] + run_positions(stop - start)]) + item[stretch]
+                shared = np.bincount(stretch, self._item_words.get_indexer(pairs) >= 0)
+                yield from stretches[:, part].T[shared >= self._lengths[item] - self._budgets[item]].tolist()
+
+    def _around(self, place: np.ndarray, item: np.ndarray, offset: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Where each hit's item would lie, widened by its budget. Overlapping stretches are joined."""
         text = np.searchsorted(bounds, place, side="right") - 1
         order = np.lexsort((place - offset, item, text))
@@ -133,7 +164,7 @@ class _ItemIndex:
         start = np.maximum(aligned - self._budgets[item], bounds[text])
         stop = np.minimum(aligned + self._lengths[item] + self._budgets[item], bounds[text + 1])
         first = np.flatnonzero(starts_run(text, item) | (start > np.roll(stop, 1)))
-        return zip(text[first], item[first], start[first], np.maximum.reduceat(stop, first))
+        return np.stack([text[first], item[first], start[first], np.maximum.reduceat(stop, first)])
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the best match of every item that it contains."""
@@ -160,7 +191,11 @@ class _ItemIndex:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Test items. A null item matches nothing, and one that is repeated with its id counts once."""
+    """Test items. One without words matches nothing, and one that is repeated with its id counts once.
+
+    Items of any length are searched for. Any text may hold a very short phrase by chance, so leave such items out
+    here, or tell their matches by ``item_words``, if they should not count.
+    """
 
     items: DataFrame
     settings: MatchSettings = MatchSettings()

@@ -1,9 +1,12 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from nimbostar.llm import decontamination
+from nimbostar.llm.batches import Words
 from nimbostar.llm.decontamination import Benchmark, MatchSettings, closest_match, drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_TEXTS, assert_columns_survive, documents, random_words
 from tests.support import final_plan, rows_of, table, tuples_of
@@ -31,7 +34,7 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_exactly_the_items_within_their_budget_are_found(spark, block_bytes):
     rng = random.Random(1)
-    items = [random_words(rng, length, 9) for length in (5, 9, 10, 14, 23, 40, 70)]
+    items = [random_words(rng, length, 9) for length in (3, 4, 5, 9, 10, 14, 23, 40, 70)]
     texts = []
     for item in items * 12:
         edited = list(item)
@@ -61,7 +64,8 @@ def test_case_punctuation_and_odd_rows_do_not_matter(spark):
     rows = [*enumerate(ODD_TEXTS), *halves, (None, leak), (30, leak), (30, leak), (31, "word " * 500_000 + QUESTION)]
     found = find_contamination(documents(spark, rows).coalesce(1), items)
     matched = [(row["doc_id"], [match["item_id"] for match in row["matches"]]) for row in rows_of(found)]
-    assert matched == [(doc_id, [None, 1] if doc_id in (None, 30, 31) else []) for doc_id, _ in rows]
+    leaks = dict.fromkeys((None, 30, 31), [None, 1]) | {ODD_TEXTS.index("One"): [3]}
+    assert matched == [(doc_id, leaks.get(doc_id, [])) for doc_id, _ in rows]
     assert "Exchange" not in final_plan(found)
     assert_columns_survive(drop_contaminated(documents(spark, rows), items))
 
@@ -78,6 +82,30 @@ def test_a_piece_that_all_items_and_texts_share_hides_no_leak(spark):
     assert leaks == {0: [0], 50: [1], 100: [2], 150: [3]}
 
 
+def test_an_opening_that_all_items_and_texts_share_is_not_followed_up_once_per_item():
+    rng = random.Random(3)
+    items, texts = (
+        ["which of the following is " + " ".join(random_words(rng, 15)) for _ in range(count)] for count in (2000, 500)
+    )
+    index = decontamination._ItemIndex(pa.table({"id": range(len(items)), "text": items}), MatchSettings())
+    assert sum(cut.count.sum() for cut in index.hits(Words.of(pa.array(texts)).hashes())) < len(texts)
+
+
+def test_finer_cuts_find_exactly_the_edited_items_of_a_template(spark):
+    rng, opening = random.Random(4), "which of the following is true".split()
+    items = [opening + random_words(rng, length, 40) for length in (0, 1, 2, 4, 9, 14, 30)]
+    texts = [opening + random_words(rng, 8, 40) for _ in range(60)]
+    for item in items * 8:
+        texts.append(list(item))
+        for place in rng.sample(range(len(item)), rng.randrange(2 + len(item) // 4)):
+            texts[-1][place : place + rng.randrange(2)] = random_words(rng, rng.randrange(2), 40)
+    matches = ((n, m, *closest_by_table(item, text)) for n, text in enumerate(texts) for m, item in enumerate(items))
+    benchmark = Benchmark(table(spark, ITEMS, [*enumerate(map(" ".join, items))]))
+    found = find_contamination(documents(spark, [*enumerate(map(" ".join, texts))]).coalesce(1), benchmark)
+    found = tuples_of(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "distance", "end_word")
+    assert found == [match for match in matches if match[2] <= len(items[match[1]]) // 5]
+
+
 def test_an_item_is_found_in_a_script_without_spaces(spark):
     # The made-up question again, in Chinese.
     items = Benchmark(table(spark, ITEMS, [(1, "春天哪条河流过港口的老城区？")]))
