@@ -6,6 +6,8 @@ from collections import Counter
 from dataclasses import dataclass
 
 UNMARKED, ARTICLE, FURNITURE = "unmarked", "article", "furniture"
+# While a page is read: furniture that may only be a wrapper, and an article inside such a wrapper.
+_FORM, _WRAPPER, _WRAPPED = "form", "wrapper", "wrapped"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -26,16 +28,22 @@ _INLINE = set(
 # Elements that the next one of their kind ends.
 _SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "option": "option"}
 # Elements, ARIA roles, and words in class names and ids, that mark what is not a page's main text.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav object select svg template".split())
+_FURNITURE_TAGS = set("aside button dialog footer menu nav object select svg template".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
+_WRAPPER_NAMES = set("banner footer header masthead menu modal nav navbar navigation sidebar toolbar".split())
+_FURNITURE_NAMES = _WRAPPER_NAMES | set(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "newsletter notice pager pagination popup promo related replies reply share sharing signup social sponsor "
+    "sponsored subscribe".split()
+)
+# Words that only say where a piece of furniture is or how it is built. Any other word may change what a name means.
+_LAYOUT_NAMES = set(
+    "area articles bar block body bottom box buttons container form icons item left links list main posts right "
+    "section site slot top unit user widget wrap wrapper".split()
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A class such as "has-sidebar" or "tag-social" describes the content, not a piece of furniture.
-_DESCRIBING = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
+_DESCRIBING = re.compile(r"(?:^|[-_])(?:(?:has|with|without|no|tag|category)[-_]|section[-_]head)")
 
 
 @dataclass
@@ -44,35 +52,55 @@ class Block:
     zone: str
     container: int
     """Tells apart the elements that a page's blocks stand in."""
+    suspect: bool
+    """A name such as "social-impact" hints at furniture, but only repetition can confirm that."""
 
 
 @dataclass
 class _Element:
     tag: str
     zone: str
+    suspect: bool
     box: int
     """Where the nearest block-level element, this one included, begins."""
     container: int
     """The same for the block-level element that holds the box's paragraphs."""
 
 
-def _zone(tag: str, attribute_text: str, inherited: str) -> str:
+def _furniture_words(attributes: dict[str, str]) -> tuple[set[str], bool]:
+    """The words of an element's names that surely mean furniture, and whether a longer name holds such a word."""
+    certain, hinted = set(), False
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        words = set() if _DESCRIBING.search(name) else set(re.findall("[a-z]+", name)) - _LAYOUT_NAMES
+        if words <= _FURNITURE_NAMES:
+            certain |= words
+        elif words & _FURNITURE_NAMES:
+            hinted = True
+    return certain, hinted
+
+
+def _place(tag: str, attribute_text: str, parent: _Element) -> tuple[str, bool]:
+    """An element's zone, and whether it is suspect."""
     if tag in ("html", "body"):
-        return inherited
+        return parent.zone, parent.suspect
     if tag == "main":
-        return ARTICLE
-    if attribute_text and (inherited != FURNITURE or tag not in _INLINE):
+        return ARTICLE, False
+    names, hinted = set(), False
+    if attribute_text and (parent.zone != FURNITURE or tag not in _INLINE):
         attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
         if attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody":
-            return ARTICLE
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-        words = {word for name in names if not _DESCRIBING.search(name) for word in re.findall("[a-z]+", name)}
+            return ARTICLE, False
+        names, hinted = _furniture_words(attributes)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        if hidden or words & _FURNITURE_NAMES or attributes.get("role") in _FURNITURE_ROLES:
-            return FURNITURE
-    if inherited == FURNITURE or tag in _FURNITURE_TAGS:
-        return FURNITURE
-    return ARTICLE if tag == "article" else inherited
+        if hidden or names - _WRAPPER_NAMES or attributes.get("role") in _FURNITURE_ROLES:
+            return FURNITURE, False
+    if parent.zone == FURNITURE or tag in _FURNITURE_TAGS:
+        return FURNITURE, False
+    if tag == "article":
+        return _WRAPPED if names or parent.zone in (_WRAPPER, _WRAPPED) else ARTICLE, False
+    if names or tag == "header" or parent.zone == _WRAPPER:
+        return _WRAPPER, False
+    return _FORM if tag == "form" else parent.zone, parent.suspect or (hinted and tag not in _INLINE)
 
 
 class _Page:
@@ -80,7 +108,7 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack, self._open = [_Element("", UNMARKED, -1, -1)], Counter()
+        self._stack, self._open = [_Element("", UNMARKED, False, -1, -1)], Counter()
         self._parts: list[str] = []
         self._linked = 0
 
@@ -93,7 +121,7 @@ class _Page:
         if text := " ".join("".join(self._parts).split()):
             element = self._stack[-1]
             is_menu = element.zone == UNMARKED and self._linked > len(text) / 2 and not self._open["h1"]
-            self.blocks.append(Block(text, FURNITURE if is_menu else element.zone, element.container))
+            self.blocks.append(Block(text, FURNITURE if is_menu else element.zone, element.container, element.suspect))
         self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str, position: int) -> None:
@@ -107,14 +135,14 @@ class _Page:
             if tag in _SIBLINGS and _SIBLINGS.get(self._stack[-1].tag) == _SIBLINGS[tag]:
                 self.close(self._stack[-1].tag)
         parent = self._stack[-1]
-        is_headline = tag == "h1" and parent.tag == "header" and self._stack[-2].zone == ARTICLE
-        zone = ARTICLE if is_headline else _zone(tag, attributes, parent.zone)
+        is_headline = tag == "h1" and parent.tag == "header" and self._stack[-2].zone in (ARTICLE, _WRAPPED)
+        zone, suspect = (self._stack[-2].zone, False) if is_headline else _place(tag, attributes, parent)
         if inline:
             if zone != parent.zone:
                 self.end_block()
-            self._stack.append(_Element(tag, zone, parent.box, parent.container))
+            self._stack.append(_Element(tag, zone, suspect, parent.box, parent.container))
         else:
-            self._stack.append(_Element(tag, zone, position, parent.box))
+            self._stack.append(_Element(tag, zone, suspect, position, parent.box))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -127,6 +155,16 @@ class _Page:
             while self._pop() != tag:
                 pass
 
+    def settle_wrappers(self) -> None:
+        """A sidebar or the like only wraps the articles in it if they outweigh all the page's other main text."""
+        sizes = Counter()
+        for block in self.blocks:
+            sizes[block.zone] += len(block.text)
+        wrapped = ARTICLE if sizes[_WRAPPED] > sizes[ARTICLE] + sizes[UNMARKED] else FURNITURE
+        settled = {_FORM: FURNITURE, _WRAPPER: FURNITURE, _WRAPPED: wrapped}
+        for block in self.blocks:
+            block.zone = settled.get(block.zone, block.zone)
+
     def _close_inline(self, tag: str) -> None:
         """An inline end tag closes nothing beyond the block that it stands in."""
         while self._open[tag] and self._stack[-1].tag in _INLINE:
@@ -155,4 +193,5 @@ def page_blocks(markup: str) -> list[Block]:
             page.open(tag.lower(), attributes, position)
     page.add_text(markup[position:])
     page.end_block()
+    page.settle_wrappers()
     return page.blocks

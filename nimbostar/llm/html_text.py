@@ -6,7 +6,8 @@ several distinct pages. Blocks that such runs cover are boilerplate and go; the
 Repetition alone would misjudge two things, so the markup sets how much of it a block is allowed. Articles quote
 and copy each other: inside the article, only a run on nearly all of the host's pages is template. And adverts,
 comments and the menus of a host with one page are never repeated: what the markup names as such always goes.
-A page that does not mark its article has it where most of its unique text is.
+A name that only hints at furniture needs a repeat to confirm it. A page that does not mark its article has it in the
+element with the most unique text; of equal ones, in the first.
 
 A large host is split at random into groups, each with a suffix array of its own. Their intervals are merged by a
 hash of the run, and the host's totals go back to the groups, so a page is judged against its whole host.
@@ -118,9 +119,11 @@ def _main_text(page: list[_Measured]) -> str:
         article = [part for part in eligible if part.block.container == container]
     # Where no block of the article is free of template runs, the pages are copies of one article.
     is_copy = all(part.template for part in article)
+    # A hint that covers the whole article is about its wrapper.
+    heeds_hints = not is_copy and not all(part.block.suspect for part in article)
 
     def stays(part: _Measured) -> bool:
-        if container in (None, part.block.container):
+        if container in (None, part.block.container) and not (heeds_hints and part.block.suspect):
             return is_copy or part.template <= part.words / 2
         return part.repeated <= part.words / 2
 
@@ -146,8 +149,8 @@ class _Group:
         per_page, length = np.diff(self._first_words[self._first_blocks]), settings.run_words
         self._runs = number_runs(words.codes, per_page, length)
         self._whole = run_positions(per_page) + length <= np.repeat(per_page, per_page)
-        unmarked = np.array([block.zone == UNMARKED for block in self._blocks], bool).repeat(words.per_text)
-        self._touches_unmarked = greatest_covering(unmarked[::-1], length)[::-1]
+        unmarked = np.array([block.zone == UNMARKED or block.suspect for block in self._blocks], bool)
+        self._touches_unmarked = greatest_covering(unmarked.repeat(words.per_text)[::-1], length)[::-1]
         counted = self._whole & np.repeat([markup in self._originals for markup in self._pages], per_page)
         self._counts = {
             "pages": pages_sharing(self._runs, per_page, counted),

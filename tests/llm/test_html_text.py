@@ -1,6 +1,7 @@
 """All pages and hosts here are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,6 +70,69 @@ def test_markup_becomes_blocks(markup, texts):
     assert [block.text for block in page_blocks(markup) if block.zone != FURNITURE] == texts
 
 
+def test_wrappers_and_longer_names_do_not_condemn_the_article(spark):
+    layouts = {
+        "<form><label>Search</label><article><h1>Title</h1><p>Story</article></form>": "Title Story",
+        "<div class=content-sidebar-wrap><article>Story</article><div class=sidebar>More</div></div>": "Story",
+        "<article class='post comments-open'><p>Story<div class=comments-area>Nice</div></article>": "Story",
+        "<article><p>Story<section id=social-impact><p>Effects</section></article>": "Story Effects",
+        "<article><h2 class=section-header>Part</h2><p>Story</article>": "Part Story",
+        "<div class='page sidebar-right'><article><header><h1>Title</h1></header>Story</article></div>": "Title Story",
+        "<p>The whole story<div class=sidebar><article>Teaser</article></div>": "The whole story",
+        "<aside><article>Teaser</article></aside><div class=cookie-banner>Accept</div><form>Name</form>": "",
+    }
+    assert extracted(spark, [*layouts]) == [*layouts.values()]
+
+
+def test_a_hint_in_a_longer_name_counts_once_repetition_confirms_it(spark):
+    rng = random.Random(6)
+    appeal, quote, stories = sentence(rng), sentence(rng), [sentence(rng) for _ in range(3)]
+    markups = [f"<article><p>{story}<p>{quote}<div class=share-this>{appeal}</div></article>" for story in stories]
+    assert extracted(spark, markups) == [f"{story} {quote}" for story in stories]
+
+
+def test_of_two_equally_large_containers_the_first_is_the_article(spark):
+    rng = random.Random(7)
+    one, other = sentence(rng), sentence(rng)
+    markups = [f"<div><p>{first}</div><div><p>{second}</div>" for first, second in [(one, other), (other, one)]]
+    assert extracted(spark, markups) == [one, other]
+
+
+def cleaned_by_counting(pages: list[list[list[str]]]) -> list[str]:
+    """The main texts of unmarked pages, given as containers of blocks, from a count of every run of eight words."""
+    words = [" ".join(block for container in page for block in container).split() for page in pages]
+    runs = [[tuple(page[start : start + 8]) for start in range(len(page) - 7)] for page in words]
+    counts, texts = Counter(run for page in runs for run in set(page)), []
+    for page, own_words, own_runs in zip(pages, words, runs):
+        covering = (own_runs[max(place - 7, 0) : place + 1] for place in range(len(own_words)))
+        sharing = iter([max(map(counts.get, around), default=1) for around in covering])
+        measured = [[(block, [next(sharing) for _ in block.split()]) for block in container] for container in page]
+        article = max(measured, key=lambda container: sum(1 / count for _, shared in container for count in shared))
+        kept = []
+        for container in measured:
+            limit = 0.8 * len(pages) if container is article else 2
+            kept += [block for block, shared in container if sum(n >= limit for n in shared) <= len(shared) / 2]
+        texts.append(" ".join(kept))
+    return texts
+
+
+@pytest.mark.parametrize("group_bytes", [1 << 20, 1])
+def test_a_host_without_telling_markup_is_cleaned_as_by_counting_every_run(spark, group_bytes):
+    rng = random.Random(8)
+    passages = {sentence(rng, rng.randrange(4, 30)): share for share in (1, 1, 0.9, 0.8, 0.7, 0.3, 0.05, 0.02) * 2}
+    pages = []
+    for _ in range(60):
+        page = [[sentence(rng, 5)], [sentence(rng, 150), sentence(rng, 3)], []]
+        for number, (passage, share) in enumerate(passages.items()):
+            if rng.random() < share:
+                page[number % 3].append(" ".join([passage, *random_words(rng, rng.choice([0, 0, 2, 15]))]))
+        pages.append(page)
+    markups = ["".join(f"<div><p>{'<p>'.join(container)}</div>" for container in page) for page in pages]
+    texts = extracted(spark, markups, ExtractionSettings(group_bytes=group_bytes, group_pages=10))
+    assert texts == cleaned_by_counting(pages)
+    assert sum(map(len, texts)) < 0.75 * sum(len(block) for page in pages for part in page for block in part)
+
+
 @given(st.lists(st.sampled_from("< > / <p <a </a> <b> </p> <nav> <h1> <header> <li> = ' x <!-- &#1 <script".split())))
 def test_any_markup_can_be_read(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in page_blocks("".join(pieces)))
