@@ -5,16 +5,22 @@ texts that arrive together, the one with the largest id stays. A text that the i
 the document that brought it.
 """
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.llm.rows import one_row_per_key
 from nimbostar.operators.lookup import join_summary
+from nimbostar.session import default_setting
 from nimbostar.sources.files import read_note, write_note
-from nimbostar.sources.scratch import materialize
+from nimbostar.sources.scratch import materialize, new_scratch, save, scratch_scope
 
+_LAYOUT = "digest binary, keep_id bigint"
+# Without this, Spark does not look whether a bucket is one sorted file, and sorts it again.
+_USE_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -26,35 +32,84 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """A Parquet table of ``digest`` and ``keep_id``, bucketed and sorted by digest. Ids are integers.
 
-    A delivery is shuffled into the index's buckets and merged with them, so the index itself never moves.
+    A delivery is shuffled into the index's buckets and merged with them, so the index is read once and never moves.
+    Each delivery adds a file to every bucket; ``compact`` joins them, after which the index is not even sorted again.
     The number of buckets is fixed when the folder is first used, by default at the session's number of
-    shuffle partitions. Only one job may add to an index at a time.
+    shuffle partitions. Only one job may write to an index at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        note = f"{folder}/_buckets"
-        if not (stored := read_note(spark, note)):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        stopped_copy = read_note(spark, self._marker)
+        if not (stored := read_note(spark, f"{stopped_copy or self.folder}/_buckets")):
             stored = str(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-            write_note(spark, note, stored)
-        self.spark, self.buckets = spark, int(stored)
-        self.name = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} (digest binary, keep_id bigint) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{folder}}",
-            folder=folder,
-        )
+            write_note(spark, f"{self.folder}/_buckets", stored)
+        self.buckets = int(stored)
+        if stopped_copy:
+            self._overwrite_from(stopped_copy)
 
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def unseen(self, entries: DataFrame) -> DataFrame:
-        """The entries whose digest the index lacks, partitioned like its buckets."""
-        return entries.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", "left_anti")
-
-    def add(self, entries: DataFrame) -> None:
-        """Append the unseen ones of entries with distinct digests. Repeating it after a failure is safe."""
-        self.unseen(entries).select("digest", "keep_id").write.insertInto(self.name)
+        with self._in_catalog() as name:
+            return self.spark.table(name)
+
+    def known(self, entries: DataFrame) -> DataFrame:
+        """The index's rows for the digests of some entries."""
+        return self.read().join(self._bucketed(entries), "digest", "left_semi")
+
+    def unseen(self, entries: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The entries whose digest the index lacks, partitioned like its buckets.
+
+        Given the ``known`` rows for these entries, the rest of the index is not read.
+        """
+        stored = self.read().hint("merge") if known is None else self._bucketed(known)
+        return self._bucketed(entries).join(stored, "digest", "left_anti")
+
+    def add(self, entries: DataFrame) -> DataFrame:
+        """Append the unseen ones of entries with distinct digests, and return the index's rows for the others.
+
+        Repeating it after a failure is safe.
+        """
+        with default_setting(self.spark, _USE_BUCKET_ORDER, "true"):
+            known = materialize(self.known(entries), "known-digests")
+        with self._in_catalog() as name:
+            self.unseen(entries, known).select("digest", "keep_id").write.insertInto(name)
+        return known
+
+    def compact(self) -> None:
+        """Make each bucket one sorted file. If the job is stopped, the next one that opens the index finishes that."""
+        with scratch_scope(self.spark):
+            save(self.read(), copy := new_scratch(self.spark, "digests", f"{self.folder}_redo"))
+            write_note(self.spark, f"{copy}/_buckets", str(self.buckets))
+            self._overwrite_from(copy)
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.folder}_redo/pending"
+
+    def _overwrite_from(self, copy: str) -> None:
+        write_note(self.spark, self._marker, copy)
+        with self._in_catalog() as name:
+            rows = self.spark.read.schema(_LAYOUT).parquet(copy)
+            rows.repartition(self.buckets, "digest").write.insertInto(name, overwrite=True)
+        write_note(self.spark, f"{self.folder}/_buckets", str(self.buckets))
+        write_note(self.spark, self._marker, "")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, "digest").hint("merge")
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+        name = f"digest_index_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({_LAYOUT}) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{folder}}",
+            folder=self.folder,
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def mark_duplicates(
@@ -70,9 +125,9 @@ def mark_duplicates(
     rows = materialize(documents.select(documents[id_column].alias("id"), digest), "digests")
     # Stored, or Spark may move the anti join below the aggregate and send all copies of a text to one task.
     texts = materialize(rows.groupBy("digest").agg(F.max("id").alias("id"), F.count("*").alias("group_size")), "texts")
-    index.add(texts.withColumnRenamed("id", "keep_id"))
-    groups = texts.drop("id").repartition(index.buckets, "digest").join(index.read().hint("merge"), "digest")
-    return join_summary(rows, groups, ["digest"]).select(
+    known = index.add(texts.withColumnRenamed("id", "keep_id")).withColumn("is_known", F.lit(True))
+    groups = texts.join(known, "digest", "left").withColumn("keep_id", F.expr("if(is_known, keep_id, id)"))
+    return join_summary(rows, groups.drop("id"), ["digest"]).select(
         F.col("id").alias(id_column),
         "keep_id",
         "group_size",

@@ -1,4 +1,10 @@
 import hashlib
+import random
+from collections import defaultdict
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from nimbostar.llm.exact_dedup import DigestIndex, drop_exact_duplicates, mark_duplicates
 from tests.llm.corpus import assert_columns_survive, documents
@@ -22,7 +28,7 @@ def test_a_later_delivery_is_checked_against_the_stored_index_and_can_be_repeate
     folder = str(tmp_path / "it's an index")
     first = DigestIndex(spark, folder, buckets=3)
     mark_duplicates(documents(spark, [(1, "old"), (2, "other")]), first)
-    spark.sql(f"DROP TABLE {first.name}")
+    assert not spark.catalog.listTables()
 
     index = DigestIndex(spark, folder, buckets=5)
     later = documents(spark, [(10, "OLD"), (11, "new"), (12, "new")])
@@ -41,6 +47,41 @@ def test_the_index_is_merged_in_place_without_python(spark, tmp_path):
     assert "Python" not in final_plan(marks)
 
 
+def test_ten_random_deliveries_equal_a_dictionary_and_compact_to_one_sorted_file_per_bucket(spark, tmp_path, configure):
+    rng, index, keepers = random.Random(0), DigestIndex(spark, str(tmp_path / "index"), buckets=3), {}
+    for delivery in range(10):
+        rows = [(delivery + 10 * number, "".join(rng.choices("aAbéÉ", k=rng.randrange(5)))) for number in range(60)]
+        groups = defaultdict(list)
+        for doc_id, text in rows:
+            groups[text.encode().lower()].append(doc_id)
+        keepers = {text: max(ids) for text, ids in groups.items()} | keepers
+        expected = [(one, keepers[text], len(ids), one == keepers[text]) for text, ids in groups.items() for one in ids]
+        assert tuples_of(mark_duplicates(documents(spark, rows), index), *VERDICT) == sorted(expected)
+
+    index.compact()
+    buckets = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "index").glob("*.parquet")]
+    assert len(buckets) == 3 and all(digests == sorted(digests) for digests in buckets)
+    assert dict(tuples_of(index.read())) == {hashlib.sha256(text).digest(): kept for text, kept in keepers.items()}
+    configure({"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
+    assert final_plan(index.known(table(spark, "digest binary", [(buckets[0][0],), (b"new",)]))).count("Sort [") == 1
+
+
+def test_a_compaction_that_is_stopped_halfway_loses_no_digest(spark, tmp_path, monkeypatch):
+    index = DigestIndex(spark, folder := str(tmp_path / "index"), buckets=3)
+    mark_duplicates(documents(spark, [(1, "old"), (None, "nameless")]), index)
+
+    def stop_after_clearing(*_, **__):
+        spark.range(0).write.mode("overwrite").parquet(folder)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "insertInto", stop_after_clearing)
+        index.compact()
+    index = DigestIndex(spark, folder)
+    marks = mark_duplicates(documents(spark, [(2, "OLD"), (3, "nameless")]), index)
+    assert (index.buckets, tuples_of(marks, *VERDICT)) == (3, [(2, 1, 1, False), (3, None, 1, False)])
+
+
 def test_repeated_rows_and_null_ids_leave_one_row_per_text(spark, tmp_path):
     rows = [(1, "twice"), (1, "twice"), (1, "same id"), (None, "alone"), (None, "alone"), (None, "b"), (2, "B")]
     kept = drop_exact_duplicates(documents(spark, rows), DigestIndex(spark, str(tmp_path)))
