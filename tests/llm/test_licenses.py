@@ -1,10 +1,11 @@
+import random
 import re
 
 from hypothesis import find, settings
 from hypothesis import strategies as st
 
 from nimbostar.llm.license_rules import RULES, Rule
-from nimbostar.llm.licenses import scan_licenses
+from nimbostar.llm.licenses import BASE_PHRASES, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import rows_of, tuples_of
 
@@ -52,6 +53,37 @@ def test_containment_priority_and_order_settle_overlaps(spark):
     assert (spans, row["score"]) == ([("first", 0, 2), ("outer", 2, 3), ("strong", 6, 1), ("inner", 9, 1)], 0.8)
 
 
+def detected_by_trying_everything(words: list[str], rules: list[Rule]) -> list[tuple]:
+    """Every rule on the whole text, without the prefilter, and every detection against every other."""
+    text, found = f" {' '.join(words)} ", []
+    for order, rule in enumerate(rules):
+        for match in re.finditer(f" (?:{rule.pattern})(?= )", text):
+            first, length = len(text[: match.start()].split()), len(match[0].split())
+            found.append((-rule.priority, -length, first, order, set(range(first, first + length)), rule.label))
+    found.sort()
+    kept = []
+    for rank, (*_, covered, label) in enumerate(found):
+        contained = any(covered <= other for *_, other, _ in found[:rank])
+        if not contained and not any(covered & other for other, _ in kept):
+            kept.append((covered, label))
+    return sorted((min(covered), len(covered), label) for covered, label in kept if label)
+
+
+def test_random_notices_equal_a_scan_without_prefilter(spark):
+    rng, phrases = random.Random(0), [re.findall("[a-z0-9é]+", text.lower()) for text in (*NOTICES, *BASE_PHRASES)]
+    texts = [[word for part in rng.choices(phrases, k=5) for word in part[rng.choice([0, 0, 2]) :]] for _ in range(200)]
+    for row in rows_of(scan_licenses(documents(spark, [*enumerate(map(" ".join, texts))]))):
+        words = texts[row["doc_id"]]
+        detections = [(found["first_word"], found["n_words"], found["label"]) for found in row["detections"]]
+        assert detections == detected_by_trying_everything(words, RULES)
+        assert sorted((found["first_word"], found["label"]) for found in row["base"]) == [
+            (place, label)
+            for place in range(len(words))
+            for phrase, label in BASE_PHRASES.items()
+            if words[place:][: len(phrase.split())] == phrase.split()
+        ]
+
+
 def test_base_phrases_stay_and_odd_rows_are_scanned_whole(spark):
     long = "word " * 400_000 + "ALL rights_reserved"
     rows = [*enumerate(ODD_TEXTS), (20, long), (21, "cc by cc-BY-NC écc by"), (None, "cc by"), (None, "cc by")]

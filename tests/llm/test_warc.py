@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -43,6 +44,18 @@ def test_every_payload_comes_back_and_large_copies_are_stored_once(spark, tmp_pa
     assert all(row["payload_digest"] == hashlib.sha256(row["payload"]).hexdigest() for row in rows_of(resolved))
 
 
+def test_random_pages_revisit_the_first_that_a_search_finds_equal(spark, tmp_path):
+    rng = random.Random(0)
+    htmls = [rng.choice("aé") * rng.choice([49, 50, 99, 100, rng.randrange(300)]) for _ in range(400)]
+    rows = rng.sample([(number, f"http://a.example/{number}", html) for number, html in enumerate(htmls)], len(htmls))
+    warc.write_archives(warc.deduplicate(captures(spark, rows).repartition(3)), str(tmp_path))
+    resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path)))
+    assert tuples_of(resolved, "capture_id", "refers_to", "payload") == [
+        (number, htmls.index(html) if html in htmls[:number] and len(html.encode()) >= 100 else None, html.encode())
+        for number, html in enumerate(htmls)
+    ]
+
+
 def test_a_revisit_names_its_response_and_holds_no_payload(spark, tmp_path):
     records = warc.deduplicate(captures(spark, [(1, "http://a/1", LARGE), (2, "http://a/2", LARGE)]))
     warc.write_archives(records, str(tmp_path))
