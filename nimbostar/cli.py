@@ -6,18 +6,24 @@ import inspect
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbostar.ledger.store import Outcome
-from nimbostar.plans.aliases import merge_aliases, merged_locations
+from nimbostar.operators.calendar import Calendar
+from nimbostar.plans.aliases import merge_aliases, merged_locations, publish_merges
+from nimbostar.plans.archive import index_archive
 from nimbostar.plans.daily import backfill, load_day, run_day
 from nimbostar.plans.export import export_weather
 from nimbostar.plans.extract import Extracted, extract
 from nimbostar.plans.land import land
+from nimbostar.plans.promote import promote_column
 from nimbostar.plans.publish import publish, publish_days, republish_changed_days
 from nimbostar.plans.strict import retry_batches, transform_strictly
+from nimbostar.plans.takeover import import_star
 from nimbostar.plans.transform import transform
+from nimbostar.plans.withdraw import withdraw
 from nimbostar.quality.locations import alias_groups
 from nimbostar.queries import TOPICS
 from nimbostar.schema import DEFAULT_ZONE
@@ -51,7 +57,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _describe(outcome: Outcome | None) -> str:
     if outcome is None:
         return "already done"
-    lines = (f"{table.table_name}: {table.inserted} inserted, {table.updated} updated" for table in outcome.tables)
+    lines = ("{}: {} inserted, {} updated, {} removed".format(*counts) for counts in outcome.tables)
     return "\n".join([*lines, f"{outcome.rejected} rows rejected"])
 
 
@@ -69,7 +75,7 @@ def _transport(space: Workspace, options: Options) -> HttpTransport:
 
 def _database(space: Workspace, options: Options) -> Database | None:
     if options.database and DATABASE_VARIABLE not in os.environ:
-        raise SystemExit(f"--database needs a JDBC URL in {DATABASE_VARIABLE}")
+        raise SystemExit(f"the job needs a JDBC URL in {DATABASE_VARIABLE}")
     return Database(space.spark, os.environ[DATABASE_VARIABLE]) if options.database else None
 
 
@@ -86,7 +92,8 @@ def _land(space: Workspace, options: Options) -> str:
 
 def _transform(space: Workspace, options: Options) -> str:
     """Merge the landed rows into the star."""
-    return _describe((transform_strictly if options.strict else transform)(space, options.date, again=options.again))
+    merge = transform_strictly if options.strict else partial(transform, reversible=options.reversible)
+    return _describe(merge(space, options.date, again=options.again))
 
 
 def _retry(space: Workspace, options: Options) -> str:
@@ -101,7 +108,8 @@ def _publish(space: Workspace, options: Options) -> str:
 
 def _load(space: Workspace, options: Options) -> str:
     """Land, transform and publish the day's waiting files."""
-    load_day(space, options.date, again=options.again, strict=options.strict, database=_database(space, options))
+    modes = {name: getattr(options, name) for name in ("again", "strict", "reversible")}
+    load_day(space, options.date, database=_database(space, options), **modes)
     return f"{options.date} is loaded"
 
 
@@ -133,15 +141,46 @@ def _merge_aliases(space: Workspace, options: Options) -> str:
     return f"{merged_locations(space).read().count()} locations are merged into others"
 
 
+def _publish_merges(space: Workspace, options: Options) -> str:
+    """Carry the star's merged locations into the warehouse."""
+    return _describe(publish_merges(space, options.date, _database(space, options)))
+
+
+def _withdraw(space: Workspace, options: Options) -> str:
+    """Take rows back out of the last load, which must have been reversible."""
+    return _describe(withdraw(space, options.date, space.spark.read.parquet(options.rows), options.reason))
+
+
+def _promote(space: Workspace, options: Options) -> str:
+    """Make a new feed column a weather reading, and fill its history from the archive."""
+    return _describe(promote_column(space, options.date, options.column))
+
+
+def _import(space: Workspace, options: Options) -> str:
+    """Copy the whole star out of the database, or pull one day of it."""
+    return _describe(import_star(space, _database(space, options), options.date if options.pull else None))
+
+
+def _compact(space: Workspace, options: Options) -> str:
+    """Join the small files of the star's dimensions, and of its facts from --since to --date."""
+    with scratch_scope(space.spark):
+        for table in space.star:
+            table.compact([*Calendar(options.since, options.date)])
+    return "the star is compacted"
+
+
+def _index_archive(space: Workspace, _: Options) -> str:
+    """Enter the files that were put into the archive by hand in its index."""
+    return f"{index_archive(space)} files entered"
+
+
 def _watch(space: Workspace, options: Options) -> str:
     """Load new feed files through to the warehouse as a stream."""
     writer = feed_to_warehouse(space)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
-        # A start that finds a stopped batch only finishes that one.
-        for _ in range(2):
-            drain(space.spark, writer)
+        drain(space.spark, writer)
     return "the inbox is drained"
 
 
@@ -190,7 +229,11 @@ def _parser() -> argparse.ArgumentParser:
         help="write each feed to its config's target path, below the site's folder; new configs get DEFAULT/",
     )
     strict = argparse.ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="hold back a whole batch for one bad value")
+    mode = argparse.ArgumentParser(add_help=False)
+    either = mode.add_mutually_exclusive_group()
+    for options in (strict, either):
+        options.add_argument("--strict", action="store_true", help="hold back a whole batch for one bad value")
+    either.add_argument("--reversible", action="store_true", help="keep a journal, so that rows can be withdrawn")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", action="store_true", help=f"publish to the JDBC URL in {DATABASE_VARIABLE}")
     repeatable = argparse.ArgumentParser(add_help=False)
@@ -207,13 +250,23 @@ def _parser() -> argparse.ArgumentParser:
 
     job(_extract, service)
     job(_land, repeatable).add_argument("--by-site", action="store_true", help="also log a run for each site")
-    job(_transform, repeatable, strict)
+    job(_transform, repeatable, mode)
     job(_retry).add_argument("--repairs", required=True, help="a Parquet table of feed rows with a row_id")
     job(_publish, repeatable, database).add_argument("--refresh", action="store_true", help="update changed members")
-    job(_load, repeatable, strict, database)
+    job(_load, repeatable, mode, database)
     job(_day, service, strict, database)
     job(_backfill, strict, database).add_argument("--since", type=date.fromisoformat, required=True)
     job(_merge_aliases).add_argument("--feed", required=True, help="a Parquet table of feed rows")
+    job(_publish_merges, database)
+    withdrawal = job(_withdraw)
+    withdrawal.add_argument("--rows", required=True, help="a Parquet table of row_id (the line number) and site")
+    withdrawal.add_argument("--reason", required=True)
+    job(_promote).add_argument("--column", required=True, help="the name in the feed's header")
+    takeover = job(_import)
+    takeover.add_argument("--pull", action="store_true", help="only add missing members and the facts of --date")
+    takeover.set_defaults(database=True)
+    job(_compact).add_argument("--since", type=date.fromisoformat, required=True)
+    job(_index_archive)
     job(_watch).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     job(_republish)
     job(_export).add_argument("--to", required=True, help="the folder for the CSV files")

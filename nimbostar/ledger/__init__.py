@@ -5,14 +5,27 @@ from enum import Enum
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
 
 
-class Stage(Enum):
-    """The stages of a day in order, each with its process type and the prefix of its config names."""
+class Job(Enum):
+    """A kind of logged work, with its process type and the prefix of its config names."""
+
+    def __init__(self, process_type: str, prefix: str) -> None:
+        self.process_type = process_type
+        self.prefix = prefix
+
+
+class Stage(Job):
+    """The stages of a day, in order."""
 
     EXTRACT = "extract", "EXT"
     LAND = "load_staging", "LOD_STG"
     TRANSFORM = "transform", "TRF_STG"
     PUBLISH = "load_warehouse", "LOD_DW"
 
-    def __init__(self, process_type: str, prefix: str) -> None:
-        self.process_type = process_type
-        self.prefix = prefix
+
+class Upkeep(Job):
+    """The jobs that are started when they are needed."""
+
+    IMPORT = "import_star", "IMP"
+    PUBLISH_MERGES = "publish_merges", "MRG_DW"
+    PROMOTE = "promote_column", "PRM"
+    WITHDRAW = "withdraw_rows", "WDR"

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.functions.times import clock_time
-from nimbostar.ledger import FAILED, RUNNING, SUCCESS, Stage
+from nimbostar.ledger import FAILED, RUNNING, SUCCESS, Job, Stage, Upkeep
 from nimbostar.ledger.runs import as_started, closed_runs, succeeded, with_next_run
 from nimbostar.operators.latest import latest_per_key
 from nimbostar.operators.merge import missing_rows
 from nimbostar.operators.numbering import assign_surrogate_keys
 from nimbostar.schema import RUN_CONFIGS
-from nimbostar.sources.scratch import materialize
-from nimbostar.sources.tables import Table
+from nimbostar.sources.scratch import materialize, new_scratch, save
+from nimbostar.sources.tables import Merge, Table
 
 # The site of a run that covers all sites together.
 ALL_SITES = "ALL"
@@ -32,7 +32,8 @@ ALL_SITES = "ALL"
 _LOG = (
     "execution_id string, config_id bigint, status string, start_time timestamp_ntz, end_time timestamp_ntz, "
     "records_inserted bigint, records_failed bigint, error_message string, run_date date, "
-    "row_counts array<struct<table_name: string, inserted: bigint, updated: bigint>>, consumed string, revision int"
+    "row_counts array<struct<table_name: string, inserted: bigint, updated: bigint, removed: bigint>>, "
+    "consumed string, revision int"
 )
 
 
@@ -40,6 +41,11 @@ class RowCounts(NamedTuple):
     table_name: str
     inserted: int
     updated: int = 0
+    removed: int = 0
+
+    @classmethod
+    def of(cls, merge: Merge) -> "RowCounts":
+        return cls(merge.table.name, merge.inserted, merge.updated, merge.removed)
 
 
 @dataclass(frozen=True)
@@ -61,15 +67,15 @@ SomeOutcome = TypeVar("SomeOutcome", bound=Outcome)
 class DayHistory:
     """One day's attempts for all sites: for each stage, oldest first and each in its latest state."""
 
-    attempts: dict[Stage, list[Row]]
+    attempts: dict[Job, list[Row]]
 
-    def last_success(self, stage: Stage) -> str | None:
+    def last_success(self, stage: Job) -> str | None:
         return next((run.execution_id for run in reversed(self.attempts[stage]) if run.status == SUCCESS), None)
 
-    def since_last_success(self, stage: Stage) -> list[str]:
+    def since_last_success(self, stage: Job) -> list[str]:
         return [run.execution_id for run in takewhile(lambda run: run.status != SUCCESS, self.attempts[stage][::-1])]
 
-    def is_done(self, stage: Stage, after: Stage | None = None) -> bool:
+    def is_done(self, stage: Job, after: Stage | None = None) -> bool:
         """Whether the stage's last attempt succeeded, and a success has read the latest output of ``after``."""
         wanted = after and self.last_success(after)
         read = (run.status == SUCCESS and wanted in (None, run.consumed) for run in self.attempts[stage])
@@ -115,12 +121,17 @@ class Ledger:
         found = latest_per_key(stored.join(requested, "config_name", "left_semi"), ["config_name"], ["config_id"])
         return created.withColumn("created", F.lit(True)).unionByName(found.withColumn("created", F.lit(False)))
 
-    def open_next(self, configs: DataFrame, run_date: date | Column, retries_only: bool = False) -> DataFrame:
-        """Open the next numbered run of each config, or only of those that have never succeeded."""
+    def open_next(
+        self, configs: DataFrame, run_date: date | Column, retries_only: bool = False, keep_at: str | None = None
+    ) -> DataFrame:
+        """Open the next numbered run of each config, or only of those that have never succeeded.
+
+        A job that must find these runs again after a stop names a folder to keep them at.
+        """
         due = with_next_run(configs, self.runs())
         if retries_only:
             due = due.where(~F.col("has_succeeded"))
-        opened = materialize(as_started(due.drop("has_succeeded"), self.clock()), "runs")
+        opened = save(as_started(due.drop("has_succeeded"), self.clock()), keep_at or new_scratch(self.spark, "runs"))
         self._append_started(opened, run_date)
         return opened
 
@@ -134,13 +145,18 @@ class Ledger:
         worked_on = F.lit(run_date) if run_date else F.col("run_date")
         self.log.append(closed.withColumns({"revision": F.col("revision") + 1, "run_date": worked_on}))
 
+    def fail(self, runs: DataFrame, cause: Exception | str) -> None:
+        """Close some runs as failed."""
+        outcome = {name: F.lit(value) for name, value in _failure(cause).items()}
+        self.close(runs.select("execution_id").withColumns(outcome))
+
     @contextmanager
     def failing_on_error(self, runs: DataFrame) -> Iterator[None]:
         """Close the given open runs as failed if the block raises."""
         try:
             yield
         except Exception as error:
-            self._fail(runs, error)
+            self.fail(runs, error)
             raise
 
     def expire(self, patience: timedelta) -> DataFrame:
@@ -150,7 +166,7 @@ class Ledger:
         """
         overdue = (F.col("status") == RUNNING) & (F.col("start_time") < clock_time(self.clock() - patience))
         abandoned = materialize(self.runs().where(overdue).select("execution_id"), "abandoned")
-        self._fail(abandoned, "abandoned")
+        self.fail(abandoned, "abandoned")
         return abandoned
 
     def compact(self) -> None:
@@ -160,28 +176,30 @@ class Ledger:
 
     def history(self, run_date: date) -> DayHistory:
         """The day's attempts for all sites, from one filtered scan of the log."""
-        prefixes = {stage: f"{_all_sites_config(stage, run_date)}_" for stage in Stage}
+        prefixes = {stage: f"{_all_sites_config(stage, run_date)}_" for stage in (*Stage, *Upkeep)}
         own = F.col("execution_id").rlike(rf"\A(?:{'|'.join(prefixes.values())})[0-9]+\z")
         revisions = self.log.read().where((F.col("run_date") == run_date) & own)
         revisions = revisions.select("execution_id", "revision", "config_id", "status", "consumed").collect()
         in_order = sorted(revisions, key=lambda run: (len(run.execution_id), run.execution_id, run.revision))
         runs = {run.execution_id: run for run in in_order}
-        return DayHistory({stage: [runs[name] for name in runs if name.startswith(prefixes[stage])] for stage in Stage})
+        return DayHistory({job: [runs[name] for name in runs if name.startswith(prefixes[job])] for job in prefixes})
 
     def run_once(
         self,
-        stage: Stage,
+        stage: Job,
         run_date: date,
         work: Callable[[str], SomeOutcome],
         again: bool = False,
         after: Stage | None = None,
+        history: DayHistory | None = None,
     ) -> SomeOutcome | None:
         """Run a stage for all sites as one logged attempt; ``work`` is given the execution id.
 
         If the stage is done and ``again`` is off, nothing is written and None is returned. A stage that reads the
-        output of another is due anew ``after`` each further success of that one.
+        output of another is due anew ``after`` each further success of that one. A caller that has just read the
+        day's ``history`` may pass it on.
         """
-        history, name = self.history(run_date), _all_sites_config(stage, run_date)
+        history, name = history or self.history(run_date), _all_sites_config(stage, run_date)
         if history.is_done(stage, after) and not again:
             return None
         if attempts := history.attempts[stage]:
@@ -201,7 +219,7 @@ class Ledger:
         self.log.append_row(run | _success(outcome) | {"end_time": self.clock(), "revision": 1})
         return outcome
 
-    def _register_one(self, name: str, stage: Stage) -> int:
+    def _register_one(self, name: str, stage: Job) -> int:
         """The id of a config for all sites, which gets the next free one if it is new."""
         ids = self.configs.read().select((F.col("config_name") == name).alias("is_own"), "config_id")
         is_own, config_id = ids.orderBy(F.desc("is_own"), F.desc("config_id")).first() or (False, 0)
@@ -215,16 +233,12 @@ class Ledger:
         started = runs.withColumns({"run_date": F.lit(run_date), "revision": F.lit(0)})
         self.log.append(started.select("execution_id", "config_id", "status", "start_time", "run_date", "revision"))
 
-    def _fail(self, runs: DataFrame, cause: Exception | str) -> None:
-        outcome = {name: F.lit(value) for name, value in _failure(cause).items()}
-        self.close(runs.select("execution_id").withColumns(outcome))
-
 
 def _latest_states(revisions: DataFrame) -> DataFrame:
     return latest_per_key(revisions, ["execution_id", "config_id"], ["revision"])
 
 
-def _all_sites_config(stage: Stage, run_date: date) -> str:
+def _all_sites_config(stage: Job, run_date: date) -> str:
     return f"{stage.prefix}_{ALL_SITES}_{run_date:%Y%m%d}"
 
 

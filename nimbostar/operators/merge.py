@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from nimbostar.functions.changes import any_changed
 
 ACTION = "merge_action"
-INSERT, UPDATE, KEEP = "insert", "update", "keep"
+INSERT, UPDATE, KEEP, REMOVE = "insert", "update", "keep", "remove"
 
 
 @dataclass(frozen=True)
@@ -29,15 +29,6 @@ def conditional_upsert(target: DataFrame, source: DataFrame, rule: MergeRule) ->
     stays as it is, audit columns included, so merging the same source again changes nothing. Nothing is
     deleted. A null or repeated key in the source fails the job.
     """
-    return _merged(target, source, rule, "full_outer")
-
-
-def upsert_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Only the rows that ``conditional_upsert`` inserts or updates."""
-    return _merged(target, source, rule, "right_outer").where(F.col(ACTION) != KEEP)
-
-
-def _merged(target: DataFrame, source: DataFrame, rule: MergeRule, join_type: str) -> DataFrame:
     keys = list(rule.keys)
     values = [name for name in target.columns if name not in keys]
     stored = target.select(*keys, F.struct(*values).alias("_old"))
@@ -49,7 +40,7 @@ def _merged(target: DataFrame, source: DataFrame, rule: MergeRule, join_type: st
         .when(new.isNotNull() & any_changed(old, new, rule.compare), UPDATE)
         .otherwise(KEEP)
     )
-    merged = stored.join(offered, keys, join_type).withColumn(ACTION, action)
+    merged = stored.join(offered, keys, "full_outer").withColumn(ACTION, action)
     sides = merged.withColumns(
         {
             "_updated": F.when(F.col(ACTION) == KEEP, old).otherwise(new),
@@ -60,6 +51,48 @@ def _merged(target: DataFrame, source: DataFrame, rule: MergeRule, join_type: st
     return sides.select(*(origin.get(name, name) for name in target.columns), ACTION)
 
 
+def with_actions(target: DataFrame, source: DataFrame, rule: MergeRule, carried: Sequence[str] = ()) -> DataFrame:
+    """The source's rows with the ``merge_action`` of each, and the ``carried`` columns of the stored row that it meets.
+
+    Of the target, only those, the keys and the compared columns are read.
+    """
+    stored = target.select(*rule.keys, F.struct(F.lit(True), *rule.compare).alias("_old"), *carried)
+    old = F.col("_old")
+    action = F.when(old.isNull(), INSERT).when(any_changed(old, F.struct(*rule.compare), rule.compare), UPDATE)
+    return source.join(stored, list(rule.keys), "left").withColumn(ACTION, action.otherwise(KEEP)).drop("_old")
+
+
+def upsert_changes(
+    target: DataFrame,
+    source: DataFrame,
+    rule: MergeRule,
+    removals: DataFrame | None = None,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``with_actions``, but only the rows that insert or update, and those keys of ``removals`` that are stored.
+
+    A null or repeated key among source and removals fails the job.
+    """
+    if removals is not None:
+        marked = removals.select(*rule.keys, F.lit(True).alias("_goes"))
+        source = source.unionByName(marked, allowMissingColumns=True)
+    judged = with_actions(target, _require_unique_keys(source, list(rule.keys)), rule, carried)
+    if removals is not None:
+        removal = F.when(F.col(ACTION) == INSERT, KEEP).otherwise(REMOVE)
+        judged = judged.withColumn(ACTION, F.when(F.col("_goes"), removal).otherwise(F.col(ACTION))).drop("_goes")
+    return judged.where(F.col(ACTION) != KEEP)
+
+
+def updated_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The target's own rows after the upsert. The source's keys must be unique."""
+    watched = ", ".join(f"`{name}`" for name in rule.compare)
+    offered = source.select(*rule.keys, F.expr(f"struct({watched}) as _watched"), F.struct(*rule.update).alias("_new"))
+    differs = F.expr(f"_new is not null and not _watched <=> struct({watched})")
+    met = target.join(offered, list(rule.keys), "left").withColumn("_differs", differs)
+    picked = {name: f"if(_differs, _new.`{name}`, `{name}`) as `{name}`" for name in rule.update}
+    return met.selectExpr(*(picked.get(name, f"`{name}`") for name in target.columns))
+
+
 def _require_unique_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Check the keys inside the plan; the check shares its shuffle and sort with the merge's join."""
     key = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})

@@ -10,33 +10,46 @@ from nimbostar.functions import row_in_partition
 from nimbostar.operators.lookup import join_summary
 from nimbostar.operators.merge import missing_rows
 from nimbostar.session import in_parallel
-from nimbostar.sources.scratch import materialize
+from nimbostar.sources.scratch import new_scratch, save_measured
 
 
 def assign_surrogate_keys(members: DataFrame, dimension: DataFrame, key: str, surrogate: str) -> DataFrame:
     """The members that the dimension lacks, numbered in key order after its highest surrogate key.
 
     ``members`` must hold each key once. The numbers depend only on the two sets of keys, so a retry
-    hands out the same ones. New members are sorted into ranges and stored; then each range is shifted
-    by the sizes of those before it.
+    hands out the same ones.
     """
-    ranked = (
-        missing_rows(dimension, members, [key])
-        .repartitionByRange(key)
-        .sortWithinPartitions(key)
-        .withColumns({"_range": F.spark_partition_id(), "_rank": row_in_partition()})
+    ranged = missing_rows(dimension, members, [key]).repartitionByRange(key).sortWithinPartitions(key)
+    (new, _), highest = in_parallel(
+        members.sparkSession, lambda: _numbered(ranged, F.lit(True)), lambda: dimension.agg(F.max(surrogate)).first()[0]
     )
+    return new.withColumn(surrogate, F.col("_number") + (highest or 0)).drop("_number")
 
-    def store_ranges() -> tuple[DataFrame, dict[int, int]]:
-        stored = materialize(ranked, "new-members")
-        return stored, dict(stored.groupBy("_range").count().collect())
 
-    (new, sizes), highest = in_parallel(
-        members.sparkSession, store_ranges, lambda: dimension.agg(F.max(surrogate)).first()[0]
-    )
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=(highest or 0) + 1)
-    start = F.lit(list(starts)).cast("array<bigint>")[F.col("_range")]
-    return new.withColumn(surrogate, start + F.col("_rank")).drop("_range", "_rank")
+def key_table(members: DataFrame, key: str, surrogate: str) -> DataFrame:
+    """Each key once with its lowest surrogate key, and whether it ``is_new``, as a stored table.
+
+    A key without any is numbered as by ``assign_surrogate_keys``. A row without a key only reserves its number.
+    """
+    lowest, highest = F.min(surrogate).alias(surrogate), F.max(surrogate).alias("_highest")
+    ranged = members.repartitionByRange(key).groupBy(key).agg(lowest, highest).withColumn("is_new", F.isnull(surrogate))
+    rows, found = _numbered(ranged.sortWithinPartitions(F.desc("is_new"), key), F.col("is_new"), top=F.max("_highest"))
+    given = F.coalesce(surrogate, F.col("_number") + (found["top"] or 0)).alias(surrogate)
+    return rows.where(F.isnotnull(key)).select(key, given, "is_new")
+
+
+def _numbered(ranged: DataFrame, counted: Column, **figures: Column) -> tuple[DataFrame, dict]:
+    """Give the ``counted`` rows, which come first in each of some sorted ranges, a ``_number`` from 1.
+
+    The ranges are stored, which fixes them; then each is shifted by the sizes of those before it.
+    """
+    ranked = ranged.withColumns({"_range": F.spark_partition_id(), "_rank": row_in_partition()})
+    path, last = new_scratch(ranged.sparkSession, "numbered"), F.max(F.when(counted, F.col("_range")))
+    stored, found = save_measured(ranked, path, last_range=last, **figures)
+    earlier = range(found["last_range"] or 0)
+    sizes = dict(stored.where(counted).groupBy("_range").count().collect()) if earlier else {}
+    starts = ", ".join(f"{start}L" for start in accumulate((sizes.get(index, 0) for index in earlier), initial=1))
+    return stored.withColumn("_number", F.expr(f"get(array({starts}), _range) + _rank")).drop("_range", "_rank"), found
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, amount: str, name: str) -> DataFrame:

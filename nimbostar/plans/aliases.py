@@ -1,65 +1,183 @@
-"""Mending a star in which renaming has split a place into several members."""
+"""Mending a star in which renaming has split a place into several members, and carrying that into the warehouse.
 
+A merge is recorded in ``merged_locations`` and stays in force: later loads read a removed name as its survivor's, and
+a removed key is never given out again. Members go only when their facts have moved, so a restart finds the same work.
+"""
+
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbostar.operators.lookup import join_summary, lookup_optional
-from nimbostar.operators.merge import missing_rows
+from nimbostar.ledger import Upkeep
+from nimbostar.ledger.store import Outcome, RowCounts
+from nimbostar.operators.lookup import join_summary, lookup_optional, lookup_required
+from nimbostar.operators.merge import MergeRule, missing_rows
+from nimbostar.plans.journal import forget_last_load
+from nimbostar.plans.publish import discover, insert_missing
 from nimbostar.schema import FACT_KEY
-from nimbostar.session import map_in_parallel
-from nimbostar.sources.scratch import materialize
+from nimbostar.session import in_parallel, map_in_parallel
+from nimbostar.sources.jdbc import Change, Database, Removal
+from nimbostar.sources.scratch import materialize, new_scratch, save_measured, scratch_scope
+from nimbostar.sources.staged_files import FILE
 from nimbostar.sources.tables import Table
-from nimbostar.workspace import FACTS, Workspace
+from nimbostar.workspace import FACTS, Star, Workspace
 
 _MERGES = "location_sk bigint, location_id string, survivor_sk bigint, survivor_id string"
+_SURVIVOR = ("survivor_sk", "survivor_id")
+_RECORD = MergeRule(("location_sk",), compare=_SURVIVOR, update=_SURVIVOR)
+_BY_KEY = MergeRule(("location_sk",), compare=(), update=())
+
+
+class Moves(NamedTuple):
+    """What some merges do to one table of facts."""
+
+    involved: DataFrame
+    """The ``survivor_sk`` of every removed ``location_sk``, and of the survivors themselves."""
+    meetings: DataFrame
+    """Where facts arrive (``survivor_sk``, time): the ``former_sk`` of the one that stays, of ``source_facts``."""
+    moved: int
+    removed: int
+
+    @classmethod
+    def of(cls, facts: DataFrame, merges: DataFrame) -> "Moves":
+        """Of facts that come to share a time, the one loaded last stays, and of those the one with the lowest key."""
+        involved, rank = _involved(merges), F.struct("loaded_at", F.bitwise_not("location_sk"))
+        meetings = (
+            lookup_required(facts, involved, "location_sk", "survivor_sk")
+            .groupBy("survivor_sk", "observation_time")
+            .agg(F.max_by("location_sk", rank).alias("former_sk"), F.count("*").alias("source_facts"))
+            .where("former_sk <> survivor_sk or source_facts > 1")
+        )
+        meetings, found = save_measured(
+            meetings,
+            new_scratch(facts.sparkSession, "meetings"),
+            moved=F.count_if(F.expr("former_sk <> survivor_sk")),
+            removed=F.sum(F.col("source_facts") - 1),
+        )
+        return cls(involved, meetings, found["moved"], found["removed"] or 0)
+
+    def changing(self, facts: DataFrame) -> DataFrame:
+        """The facts that move or give way."""
+        return self._with_new_key(facts).where("not new_sk <=> location_sk").drop("new_sk")
+
+    def applied(self, facts: DataFrame) -> DataFrame:
+        staying = self._with_new_key(facts).dropna(subset="new_sk")
+        return staying.withColumn("location_sk", F.col("new_sk")).drop("new_sk")
+
+    def counts(self, table_name: str) -> RowCounts:
+        return RowCounts(table_name, inserted=0, updated=self.moved, removed=self.removed)
+
+    def _with_new_key(self, facts: DataFrame) -> DataFrame:
+        met = lookup_optional(facts, self.involved, "location_sk", "survivor_sk")
+        met = met.join(self.meetings, ["survivor_sk", "observation_time"], "left")
+        new_sk = "case when former_sk is null then location_sk when former_sk = location_sk then survivor_sk end"
+        return met.select(*facts.columns, F.expr(new_sk).alias("new_sk"))
+
+
+def _involved(merges: DataFrame) -> DataFrame:
+    keys = F.explode(F.array("location_sk", "survivor_sk")).alias("location_sk")
+    return merges.select(keys, "survivor_sk").distinct()
 
 
 def merged_locations(space: Workspace) -> Table:
-    """The member that each removed name and key went to."""
+    """The member that each removed name and key now belongs to, even if it went through several merges."""
     return Table(space.spark, f"{space.folders.star}/merged_locations", _MERGES)
 
 
-def merge_aliases(space: Workspace, groups: DataFrame) -> dict[str, DataFrame]:
-    """Fold the members of each group of names (``location_name``, ``group_name``) into the one with the lowest key.
+def resolve_names(space: Workspace, rows: DataFrame) -> DataFrame:
+    """Feed rows in which a ``location_name`` that was merged away, if they have one, is replaced by its survivor's."""
+    if "location_name" not in rows.columns or not (log := merged_locations(space)).is_stored():
+        return rows
+    names = log.read().groupBy(F.col("location_id").alias("location_name")).agg(F.min("survivor_id").alias("_survivor"))
+    named = lookup_optional(rows, names, "location_name", "_survivor")
+    return named.withColumn("location_name", F.coalesce("_survivor", "location_name")).drop("_survivor")
 
-    Their facts move to that survivor. Of facts that then share a time, the one loaded last stays whole, and of
-    those the one that had the lowest key. Members go only when their facts have moved, so a restart finds the same
-    work. A removed key is never given out again. A removed name that comes back is a new member until the next run.
 
-    Returns, for the rewritten days of each fact, every row's ``former_sk`` and the ``source_facts`` that it stands for.
+def merge_aliases(space: Workspace, groups: DataFrame) -> dict[str, Moves]:
+    """Fold the members of each group of names (``location_name``, ``group_name``) into the one with the lowest key.
+
+    Their facts move to that survivor; only the files that hold such a fact, or one that gives way, are rewritten.
     """
     star, log = space.star, merged_locations(space)
     star.recover()
+    log.recover()
     members = star.locations.read().join(groups, F.col("location_id") == F.col("location_name"))
     survivors = members.groupBy("group_name").agg(
         F.min("location_sk").alias("survivor_sk"), F.min_by("location_id", "location_sk").alias("survivor_id")
     )
     removed = join_summary(members, survivors, ["group_name"]).where("location_sk <> survivor_sk")
-    removed = materialize(removed.select(*log.schema.names), "removed")
-    log.append(missing_rows(log.read(), removed, log.schema.names))
-    origins = map_in_parallel(space.spark, partial(_move_facts, space, removed), FACTS)
-    if not removed.isEmpty():
-        star.locations.rewrite(missing_rows(removed, star.locations.read(), ["location_sk"]))
-    return origins
-
-
-def _move_facts(space: Workspace, removed: DataFrame, part: str) -> DataFrame:
-    """Rewrite the days on which a removed member has a fact."""
-    table = getattr(space.star, part)
-    moving = table.read().join(removed, "location_sk", "left_semi")
-    days = [day for (day,) in moving.select(F.to_date("observation_time")).distinct().collect()]
-    facts = lookup_optional(table.read_days(days) if days else table.empty(), removed, "location_sk", "survivor_sk")
-    values = [name for name in table.schema.names if name not in (*FACT_KEY, "loaded_at")]
-    former = F.col("location_sk").alias("former_sk")
-    best = F.max(F.struct("loaded_at", F.bitwise_not("location_sk").alias("seniority"), former, *values))
-    merged = (
-        facts.groupBy(F.coalesce("survivor_sk", "location_sk").alias("location_sk"), "observation_time")
-        .agg(best.alias("best"), F.count("*").alias("source_facts"))
-        .select(*FACT_KEY, "best.*", "source_facts")
-    )
-    merged = materialize(merged, "merged-facts")
-    if days:
-        table.rewrite(merged.select(*table.schema.names), [*days, None])
-    return merged.select(*FACT_KEY, "former_sk", "source_facts")
+    if not (removed := materialize(removed.select(*log.schema.names), "removed")).isEmpty():
+        earlier = log.read().selectExpr("location_sk", "location_id", "survivor_sk as went_to")
+        handed_on = earlier.join(removed.selectExpr("location_sk as went_to", *_SURVIVOR), "went_to").drop("went_to")
+        forget_last_load(space)
+        log.merge(removed.unionByName(missing_rows(removed, handed_on, ["location_sk"])), _RECORD)
+    moves = map_in_parallel(space.spark, lambda part: _move_facts(getattr(star, part), log.read()), FACTS)
+    star.locations.merge(star.locations.empty(), _BY_KEY, removals=log.read())
+    return moves
+
+
+def _move_facts(table: Table, merges: DataFrame) -> Moves:
+    staged, facts = table.stage(), table.read(with_file=True)
+    moves = Moves.of(facts, merges)
+    if moves.moved or moves.removed:
+        files = [file for (file,) in moves.changing(facts).select(FILE).distinct().collect()]
+        staged.rewrite(files, moves.applied(table.read_files(files)))
+        table.commit(staged)
+    return moves
+
+
+def publish_merges(space: Workspace, run_date: date, database: Database | None = None) -> Outcome:
+    """Carry all recorded merges into the warehouse, as a logged run. Doing it again changes nothing.
+
+    Missing members join first, so that every survivor is there. Then the warehouse's own facts move, by the same rule
+    as the star's; no day is copied again. The removed members leave last. In a ``database`` it is all one transaction.
+    """
+
+    def work(_: str) -> Outcome:
+        with scratch_scope(space.spark):
+            (log := merged_locations(space)).recover()
+            carry = partial(_carry_to_database, database) if database else _carry_to_tables
+            return Outcome(carry(space, log.read()), rejected=0)
+
+    return space.ledger.run_once(Upkeep.PUBLISH_MERGES, run_date, work, again=True)
+
+
+def _joining_locations(star: Star, published: DataFrame, merges: DataFrame) -> DataFrame:
+    members, staying = (missing_rows(merges, rows, ["location_sk"]) for rows in (star.locations.read(), published))
+    return missing_rows(staying, members, ["location_id"])
+
+
+def _carry_to_tables(space: Workspace, merges: DataFrame) -> list[RowCounts]:
+    star, warehouse = discover(space)
+    locations, conditions = warehouse.locations, warehouse.conditions
+    if joined := (joining := _joining_locations(star, locations.read(), merges)).count():
+        locations.append(joining)
+    new_conditions = RowCounts(conditions.name, insert_missing(conditions, star.conditions.read(), "condition_id"))
+    facts = [getattr(warehouse, part) for part in FACTS]
+    moves = in_parallel(space.spark, *(partial(_move_facts, table, merges) for table in facts))
+    left = locations.merge(locations.empty(), _BY_KEY, removals=merges).removed
+    moved = (own.counts(table.name) for table, own in zip(facts, moves))
+    return [RowCounts(locations.name, joined, removed=left), new_conditions, *moved]
+
+
+def _carry_to_database(database: Database, space: Workspace, merges: DataFrame) -> list[RowCounts]:
+    space.star.recover()
+    star = space.star.as_stored()
+    published = materialize(database.read(star.locations.name, "location_sk"), "published")
+    leaving = published.join(merges, "location_sk", "left_semi").select("location_sk")
+    changes = [
+        Change(star.locations.name, _joining_locations(star, published, merges)),
+        database.insert_missing(star.conditions.name, star.conditions.read(), "condition_id"),
+    ]
+    moved = []
+    for name in (getattr(star, part).name for part in FACTS):
+        facts = database.read(name, "location_sk").join(_involved(merges), "location_sk", "left_semi")
+        moves = Moves.of(facts := materialize(facts, "facts"), merges)
+        changing = moves.changing(facts)
+        changes += [Removal(name, changing.select(*FACT_KEY)), Change(name, moves.applied(changing))]
+        moved.append(moves.counts(name))
+    joined, conditions, *_, left = database.apply(*changes, Removal(star.locations.name, leaving))
+    return [RowCounts(star.locations.name, joined, removed=left), RowCounts(star.conditions.name, conditions), *moved]

@@ -6,6 +6,7 @@ So any of these jobs can simply be started again after a stop, and a failed stag
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -37,14 +38,19 @@ def load_day(
     strict: bool = False,
     database: Database | None = None,
     progress: Progress = _unheeded,
+    reversible: bool = False,
 ) -> None:
     """Land, transform and publish the day's waiting files. ``again`` reloads its archived files with them.
 
     With ``strict``, one bad value holds back its whole batch. With a ``database``, the warehouse is there.
+    From a ``reversible`` load, rows can be withdrawn until the next one.
     """
+    if strict and reversible:
+        raise ValueError("a strict load cannot be reversible")
     land(space, run_date, again=again)
     progress(Stage.LAND)
-    (transform_strictly if strict else transform)(space, run_date, before_facts=before_facts)
+    merge = transform_strictly if strict else partial(transform, reversible=reversible)
+    merge(space, run_date, before_facts=before_facts)
     progress(Stage.TRANSFORM)
     publish(space, run_date, database=database)
     progress(Stage.PUBLISH)

@@ -1,7 +1,10 @@
 """Land: from one day's feed files, of any header version, to the four raw tables.
 
-A landing replaces the raw tables, and stores the list of its files. Until a transform has read it, the next
+A landing replaces the raw tables, and enters its files in the file index. Until a transform has read it, the next
 landing of its day takes those files along from the archive, so replacing never loses a row.
+
+What follows a landing's success, closing its sites' runs and archiving its files, is stored before that success is
+logged. So after a stop, the next start can finish it.
 """
 
 from datetime import date
@@ -15,108 +18,150 @@ from nimbostar.ledger import SUCCESS, Stage
 from nimbostar.ledger.runs import config_requests
 from nimbostar.ledger.store import Outcome, RowCounts
 from nimbostar.operators.merge import missing_rows
+from nimbostar.plans.archive import archive, archived_files, files_of_load, index_files
 from nimbostar.plans.raw import ENTITY_COLUMNS, RawTables, as_raw, bad_columns
-from nimbostar.session import in_parallel, map_in_parallel
+from nimbostar.session import in_parallel
 from nimbostar.sources import feed
-from nimbostar.sources.files import move_files, read_note, write_note
+from nimbostar.sources.files import find_files, read_note, write_note
 from nimbostar.sources.scratch import new_scratch, save, save_measured, scratch_scope
 from nimbostar.sources.tables import Table
 from nimbostar.workspace import Workspace
 
 UNCLOSED_RECORDS = "unclosed_records"
 
+_UNCLOSED = "file_path string, line_no bigint, batch_id string, unclosed_text string"
+
 
 def land(
-    space: Workspace, run_date: date, again: bool = False, skip_finished: bool = True, log_sites: bool = False
+    space: Workspace,
+    run_date: date,
+    again: bool = False,
+    skip_finished: bool = True,
+    log_sites: bool = False,
+    waiting: DataFrame | None = None,
 ) -> Outcome | None:
     """Land the day's waiting files as one logged run, then archive them; None if nothing is left to land.
 
     A day for which no file ever came is an error. A site whose own run in the ledger has landed the day is
     skipped and its file stays, unless ``skip_finished`` is off. ``log_sites`` records such a run for each site.
-    ``again`` lands the whole day anew: all its archived files, and all that wait.
+    ``again`` lands the whole day anew: all its archived files, and all that wait. A caller that has listed the
+    inbox can give the day's ``waiting`` files.
     """
     spark, ledger = space.spark, space.ledger
     history = ledger.history(run_date)
     previous = history.last_success(Stage.LAND)
     untransformed = previous and not history.is_done(Stage.TRANSFORM, after=Stage.LAND)
     with scratch_scope(spark):
-        if previous:
-            _finish_archiving(space, previous)
-        files = feed.list_files(spark, space.folders.inbox, run_date)
+        if previous and _Landing(space, run_date, previous).finish():
+            waiting = None
+        files = feed.list_files(spark, space.folders.inbox, run_date) if waiting is None else waiting
         finished = ledger.finished_sites(Stage.LAND, run_date)
-        if skip_finished and not again:
+        if again:
+            files = files.unionByName(missing_rows(files, archived_files(space, run_date), ["path"]))
+        elif skip_finished:
             files = files.join(finished, _site() == finished["site"], "left_anti")
-        if again or untransformed:
-            archived = feed.list_files(spark, space.folders.archive, run_date)
-            carried = archived if again else archived.join(_files_of(space, previous).read(), "path", "left_semi")
-            if not again and raw_holds(space, run_date) and files.isEmpty():
+        if untransformed and not again:
+            if raw_holds(space, run_date) and files.isEmpty():
                 return None
+            carried = find_files(files_of_load(space, run_date, previous), space.folders.archive)
             files = files.unionByName(missing_rows(files, carried, ["path"]))
         files, found = save_measured(files, new_scratch(spark, "files"), size=F.count("*"))
         if not found["size"] and (previous or not finished.isEmpty()):
             return None
+        attempts: list[_Landing] = []
+
+        def work(execution_id: str) -> Outcome:
+            if not found["size"]:
+                raise FileNotFoundError(f"{space.folders.inbox} has no feed file for {run_date}")
+            attempts.append(landing := _Landing(space, run_date, execution_id))
+            return landing.write(files, log_sites)
 
-        landing = _Landing(space, run_date, files, found["size"], log_sites)
-        outcome = ledger.run_once(Stage.LAND, run_date, landing.write, again=True)
-        landing.finish()
+        outcome = ledger.run_once(Stage.LAND, run_date, work, again=True, history=history)
+        attempts[0].finish()
         return outcome
 
 
 class _Landing:
     """One attempt: what must be written before it is logged as a success, and what follows that."""
 
-    def __init__(self, space: Workspace, run_date: date, files: DataFrame, file_count: int, log_sites: bool) -> None:
-        self.space, self.run_date, self.files, self.file_count = space, run_date, files, file_count
-        self.log_sites = log_sites
-
-    def write(self, execution_id: str) -> Outcome:
-        if not self.file_count:
-            raise FileNotFoundError(f"{self.space.folders.inbox} has no feed file for {self.run_date}")
-        self.execution_id = execution_id
-        outcome, self.site_runs, _ = in_parallel(
-            self.space.spark,
-            self._replace_raw_tables,
-            self._open_site_runs,
-            partial(_files_of(self.space, execution_id).replace, self.files),
-        )
+    def __init__(self, space: Workspace, run_date: date, execution_id: str) -> None:
+        self.space, self.run_date, self.execution_id = space, run_date, execution_id
+        self.folder = f"{space.folders.ledger}/landings/{execution_id}"
+        self.site_runs = Table(space.spark, f"{self.folder}/site_runs", "site string, execution_id string")
+        self.site_rows = Table(space.spark, f"{self.folder}/site_rows", "site string, count bigint")
+
+    def write(self, files: DataFrame, log_sites: bool) -> Outcome:
+        try:
+            outcome, *_ = in_parallel(
+                self.space.spark,
+                lambda: self._replace_raw_tables(files, log_sites),
+                lambda: index_files(self.space, files, self.execution_id),
+                lambda: log_sites and self._open_site_runs(files),
+            )
+        except Exception as error:
+            if self.site_runs.is_stored():
+                self.space.ledger.fail(self.site_runs.read(), error)
+            raise
         return outcome
 
-    def finish(self) -> None:
-        if self.log_sites:
-            self.space.ledger.close(_site_outcomes(self.site_runs, landed(self.space, self.run_date).location))
-        _finish_archiving(self.space, self.execution_id)
-
-    def _open_site_runs(self) -> DataFrame | None:
-        if not self.log_sites:
-            return None
-        ledger, per_site = self.space.ledger, self.files.groupBy(_site()).agg(F.min("path").alias("path"))
-        configs = landing_configs(per_site.select(F.concat(F.lit("inbox/"), "path").alias("file_path")))
-        return ledger.open_next(ledger.register(configs), self.run_date)
-
-    def _replace_raw_tables(self) -> Outcome:
-        space = self.space
+    def finish(self) -> bool:
+        """Close the sites' runs and archive the files; False if that was done before."""
+        space, marker = self.space, f"{self.folder}/_finished"
+        if read_note(space.spark, marker):
+            return False
+        files = files_of_load(space, self.run_date, self.execution_id)
+        in_parallel(space.spark, self._close_site_runs, partial(archive, space, files))
+        write_note(space.spark, marker, "yes")
+        return True
+
+    def _open_site_runs(self, files: DataFrame) -> None:
+        ledger, per_site = self.space.ledger, files.groupBy(_site()).agg(F.min("path").alias("path"))
+        configs = landing_configs(per_site.select(feed.as_captured("path").alias("file_path")))
+        ledger.open_next(ledger.register(configs), self.run_date, keep_at=self.site_runs.path)
+
+    def _close_site_runs(self) -> None:
+        if self.site_runs.is_stored():
+            outcomes = self.site_runs.read().join(self.site_rows.read(), "site", "left").select(
+                "execution_id",
+                F.lit(SUCCESS).alias("status"),
+                F.coalesce("count", F.lit(0)).alias("records_inserted"),
+                F.lit(0).alias("records_failed"),
+                F.lit(None).cast("string").alias("error_message"),
+            )
+            self.space.ledger.close(outcomes)
+
+    def _replace_raw_tables(self, files: DataFrame, log_sites: bool) -> Outcome:
+        space, records = self.space, feed.read_records(files)
         lineage = {
             "site": feed.file_site("file_path"),
             "arrival": F.col("line_no"),
-            "raw_payload": row_payload("names", "values", F.lit(self.execution_id)),
+            "raw_payload": row_payload(records.field_names(), "values", F.lit(self.execution_id)),
             "bad_columns": bad_columns(),
         }
-        rows = feed.align_by_name(feed.read_records(self.files)).withColumns(lineage).drop("names", "values")
+        rows = feed.align_by_name(records).withColumns(lineage).drop("header", "values")
         rows, counts = store_records(space, as_raw(rows), self.execution_id)
         write_note(space.spark, _day_marker(space), "")
-        tables = RawTables.split(rows).by_name()
-        map_in_parallel(space.spark, lambda name: save(tables[name], f"{space.folders.raw}/{name}"), tables)
+        in_parallel(
+            space.spark,
+            lambda: RawTables.split(rows).write(space.folders.raw),
+            lambda: log_sites and self.site_rows.replace(rows.groupBy("site").count()),
+        )
         write_note(space.spark, _day_marker(space), self.run_date.isoformat())
         return Outcome([RowCounts(table, counts["whole"]) for table in ENTITY_COLUMNS], rejected=counts["unclosed"])
 
 
+def unclosed_records(space: Workspace, load_id: str) -> Table:
+    """The lines of one load whose quote never closes, each with the batch that it seems to belong to."""
+    return Table(space.spark, space.quarantine(UNCLOSED_RECORDS, load_id), _UNCLOSED)
+
+
 def store_records(space: Workspace, records: DataFrame, load_id: str) -> tuple[DataFrame, dict[str, int]]:
-    """Read records once and quarantine those whose quote never closes. Returns the others, and both counts."""
+    """Parse records once and quarantine those whose quote never closes. Returns the others, and both counts."""
     whole, path = F.isnull("unclosed_text"), new_scratch(space.spark, "records")
     records, counts = save_measured(records, path, whole=F.count_if(whole), unclosed=F.count_if(~whole))
     if counts["unclosed"]:
-        unclosed = records.where(~whole).select("file_path", "line_no", "unclosed_text")
-        save(unclosed, space.quarantine(UNCLOSED_RECORDS, load_id))
+        table, unclosed = unclosed_records(space, load_id), records.where(~whole)
+        save(unclosed.withColumn("batch_id", F.btrim("batch_id", F.lit('"'))).select(*table.schema.names), table.path)
     return records.where(whole), counts
 
 
@@ -138,35 +183,9 @@ def landed(space: Workspace, run_date: date) -> RawTables:
     return RawTables.read(space.spark, space.folders.raw)
 
 
-def archive(space: Workspace, files: DataFrame) -> int:
-    """Move files from the inbox to the archive, replacing namesakes. One that has been replaced itself stays."""
-    return move_files(files, space.folders.inbox, space.folders.archive)
-
-
-def _files_of(space: Workspace, execution_id: str) -> Table:
-    return Table(space.spark, f"{space.folders.ledger}/landed_files/{execution_id}", feed.FILES)
-
-
-def _finish_archiving(space: Workspace, execution_id: str) -> None:
-    files = _files_of(space, execution_id)
-    if not read_note(space.spark, marker := f"{files.path}/_archived"):
-        archive(space, files.read())
-        write_note(space.spark, marker, "yes")
-
-
 def _site() -> Column:
     return F.substring_index("path", "/", 1)
 
 
 def _day_marker(space: Workspace) -> str:
     return f"{space.folders.raw}/_landed_day"
-
-
-def _site_outcomes(runs: DataFrame, rows: DataFrame) -> DataFrame:
-    return runs.join(rows.groupBy("site").count(), "site", "left").select(
-        "execution_id",
-        F.lit(SUCCESS).alias("status"),
-        F.coalesce("count", F.lit(0)).alias("records_inserted"),
-        F.lit(0).alias("records_failed"),
-        F.lit(None).cast("string").alias("error_message"),
-    )

@@ -29,7 +29,9 @@ from nimbostar.functions.changes import names_where
 from nimbostar.functions.times import SHORTEST_TIME_TEXT, parse_time
 from nimbostar.operators.rejects import Split, split_rejects
 from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, MEASURES, POLLUTANTS, SOURCE_SYSTEM, ddl
+from nimbostar.session import map_in_parallel
 from nimbostar.sources.scratch import materialize
+from nimbostar.workspace import DIMENSIONS, FACTS
 
 # The feed cells that each raw table is about.
 ENTITY_COLUMNS = {
@@ -149,6 +151,15 @@ class RawTables(NamedTuple):
     def by_name(self) -> dict[str, DataFrame]:
         return dict(zip(ENTITY_COLUMNS, self))
 
+    def of_part(self, part: str) -> DataFrame:
+        """The raw table that feeds a part of the star."""
+        return self[(*DIMENSIONS, *FACTS).index(part)]
+
+    def write(self, folder: str) -> None:
+        """Replace the four tables in a folder."""
+        writers = {name: rows.write.mode("overwrite") for name, rows in self.by_name().items()}
+        map_in_parallel(self.location.sparkSession, lambda name: writers[name].parquet(f"{folder}/{name}"), writers)
+
     def unsound(self) -> DataFrame:
         """One row per unsound feed row, with its faults and, in the payload, all its values."""
         return self.observation.where(F.isnotnull("bad_columns")).select("arrival", "location_name", *_LINEAGE_COLUMNS)

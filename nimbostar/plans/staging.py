@@ -5,7 +5,7 @@ the feed's own spelling of the values.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from nimbostar.functions import evaluated_once
 from nimbostar.functions.cells import EPOCH, flag_to_boolean, guarded_decimal, guarded_integer, strict_cast
 from nimbostar.functions.changes import change_hash, hash_id
 from nimbostar.functions.naming import recency
+from nimbostar.functions.payload import LOAD_ID_FIELD, payload_field
 from nimbostar.functions.times import SENTINEL_TIME, epoch_to_timestamp, time_or_sentinel
 from nimbostar.operators.latest import latest_per_key
-from nimbostar.schema import MEASURES, POLLUTANTS
+from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, MEASURES, POLLUTANTS
 
 # The cells behind each table's hash_key, in hash order.
 LOCATION_HASH = ("location_name", "region", "country", "lat", "lon", "local_time")
@@ -24,6 +25,12 @@ CONDITION_HASH = ("condition_code", "condition_text", "condition_icon")
 OBSERVATION_HASH = ("temp_c", "humidity", "precip_mm", "uv", "wind_kph", "pressure_mb", "vis_km", "is_day")
 AIR_QUALITY_HASH = ("co", "no2", "pm2_5", "pm10", "aqi_us")
 
+# The columns that raw and staged observations have anyway, so that no promoted reading may be named like one.
+RESERVED_NAMES = (
+    *FEED_COLUMNS, *FEED_HEADER, LOAD_ID_FIELD, "site", "arrival", "raw_payload", "bad_columns", "recency",
+    "observation_id", "location_id", "condition_id", "hash_key", "record_status", "merge_action", "day",
+)
+
 
 def _newest(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     sound = raw.where(F.isnull("bad_columns")).withColumn("recency", recency("batch_id", F.struct("site", "arrival")))
@@ -78,8 +85,12 @@ def _weather_readings() -> list[Column]:
     ]
 
 
-def conform_observations(raw: DataFrame) -> DataFrame:
-    """One row per location and time text. ``recency`` later decides between two spellings of one time."""
+def conform_observations(raw: DataFrame, promoted: Sequence[str] = ()) -> DataFrame:
+    """One row per location and time text. ``recency`` later decides between two spellings of one time.
+
+    The ``promoted`` readings have no column in the raw table, and are taken from its payload.
+    """
+    raw = raw.withColumns({name: payload_field("raw_payload", name) for name in promoted})
     newest = _newest(raw, ["location_name", "last_updated"])
     return newest.withColumn("observation_time", evaluated_once(time_or_sentinel("last_updated"))).select(
         hash_id("location_name", "last_updated").alias("observation_id"),
@@ -89,6 +100,7 @@ def conform_observations(raw: DataFrame) -> DataFrame:
         F.to_date("observation_time").alias("observation_date"),
         "observation_time",
         *_weather_readings(),
+        *(guarded_decimal(name).alias(name) for name in promoted),
         *_lineage(OBSERVATION_HASH),
         "recency",
     )
@@ -103,13 +115,29 @@ def _air_readings() -> list[Column]:
     ]
 
 
+def air_time(zone: str) -> Column:
+    """The time of a raw air reading: the epoch of the same feed row, on the clock in ``zone``."""
+    return epoch_to_timestamp(_epoch(), zone, default=SENTINEL_TIME)
+
+
 def conform_air_quality(raw: DataFrame, zone: str) -> DataFrame:
-    """One row per location and batch, timed by the epoch of the same feed row on the clock in ``zone``."""
+    """One row per location and batch."""
     return _newest(raw.where(F.isnotnull("batch_id")), ["location_name", "batch_id"]).select(
         hash_id("location_name", "batch_id").alias("aq_id"),
         F.col("location_name").alias("location_id"),
-        epoch_to_timestamp(_epoch(), zone, default=SENTINEL_TIME).alias("observation_time"),
+        air_time(zone).alias("observation_time"),
         *_air_readings(),
         *_lineage(AIR_QUALITY_HASH),
         "recency",
     )
+
+
+def conform(part: str, raw: DataFrame, zone: str, promoted: Sequence[str] = ()) -> DataFrame:
+    """The staging table for a part of the star, from its raw table."""
+    steps = {
+        "locations": partial(conform_locations, zone=zone),
+        "conditions": conform_conditions,
+        "weather": partial(conform_observations, promoted=promoted),
+        "air": partial(conform_air_quality, zone=zone),
+    }
+    return steps[part](raw)

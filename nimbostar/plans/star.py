@@ -1,6 +1,7 @@
 """Merging staged rows into the star's dimensions and facts."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from nimbostar.operators.calendar import Calendar
 from nimbostar.operators.latest import latest_per_key
 from nimbostar.operators.lookup import lookup_optional, lookup_required
 from nimbostar.operators.merge import MergeRule
-from nimbostar.operators.numbering import assign_surrogate_keys
+from nimbostar.operators.numbering import key_table
 from nimbostar.plans.raw import sound_cells
 from nimbostar.schema import AIR_READINGS, FACT_KEY, SURROGATE_KEYS, WEATHER_READINGS
 
@@ -47,21 +48,27 @@ class StarRules:
         update=(*(name for name in AIR_READINGS if name != "pm10"), "batch_id", "loaded_at"),
     )
 
+    def promoting(self, readings: Sequence[str]) -> "StarRules":
+        """These rules for a star with further weather readings, which a change overwrites like the others."""
+        return replace(self, weather=replace(self.weather, update=(*self.weather.update, *readings)))
+
 
 def member_keys(members: DataFrame, dimension: DataFrame, key: str, retired: DataFrame | None = None) -> DataFrame:
     """The natural and surrogate key of all stored and all new members, and which each ``is_new``.
 
-    Stored keys never change. New members get the next ones in the order of their names, after any ``retired`` ones.
+    Stored keys never change; a name that is stored several times shows its lowest. New members get the next keys in the
+    order of their names, after any ``retired`` ones.
     """
     surrogate = SURROGATE_KEYS[key]
-    used = dimension if retired is None else dimension.unionByName(retired.select(surrogate), allowMissingColumns=True)
-    new = assign_surrogate_keys(members.select(key), used, key, surrogate).withColumn("is_new", F.lit(True))
-    return dimension.select(key, surrogate, F.lit(False).alias("is_new")).unionByName(new)
+    known = dimension.select(key, surrogate).union(members.selectExpr(key, "bigint(null)"))
+    if retired is not None:
+        known = known.union(retired.selectExpr("string(null)", f"coalesce(max({surrogate}), 0)"))
+    return key_table(known, key, surrogate)
 
 
 def keyed_members(staged: DataFrame, keys: DataFrame, now: datetime) -> DataFrame:
     """Staged members as dimension rows, given their ``member_keys``."""
-    key, surrogate, _ = keys.columns
+    key, surrogate, *_ = keys.columns
     return lookup_optional(staged, keys, key, surrogate).withColumn("updated_at", clock_time(now))
 
 

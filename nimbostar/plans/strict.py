@@ -18,17 +18,18 @@ from nimbostar.ledger.runs import succeeded
 from nimbostar.ledger.store import Outcome
 from nimbostar.operators.lookup import join_summary
 from nimbostar.operators.merge import ACTION, INSERT, KEEP, UPDATE
-from nimbostar.plans.land import landed
+from nimbostar.plans.land import landed, unclosed_records
 from nimbostar.plans.raw import RawTables
 from nimbostar.plans.transform import BeforeFacts, StarLoad
 from nimbostar.session import in_parallel
-from nimbostar.sources.feed import cells_of_payloads
+from nimbostar.sources.feed import cells_of_payloads, file_site
 from nimbostar.sources.scratch import materialize, save_measured, scratch_scope
 from nimbostar.sources.tables import Days, Merge, Table
 from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
 
 FAILED_BATCHES = "failed_batches"
 SUPERSEDED = "superseded"
+UNCLOSED_QUOTE = "quoting"
 
 _BATCH_LOG = (
     "execution_id string, batch_id string, attempt bigint, is_retry boolean, status string, feed_rows bigint, "
@@ -101,12 +102,13 @@ def transform_strictly(
 ) -> Outcome | None:
     """Load the batches that are sound throughout, as one logged run: the day's landed ones, or those of ``feed``.
 
-    All batches are judged before the star is touched. Failed ones are kept whole; see ``held_rows``.
+    All batches are judged before the star is touched. A line that landing set aside for its unclosed quote fails its
+    batch too. Failed batches are kept whole; see ``held_rows``.
     """
 
     def work(execution_id: str) -> Outcome:
         with scratch_scope(space.spark):
-            raw = landed(space, run_date) if feed is None else RawTables.of_feed(feed, all_payloads=True)
+            raw = _all_lines(space, run_date) if feed is None else RawTables.of_feed(feed, all_payloads=True)
             return _StrictLoad(space, run_date, execution_id, is_retry=False, before_facts=before_facts).run(raw)
 
     return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again, after=Stage.LAND if feed is None else None)
@@ -128,6 +130,19 @@ def retry_batches(space: Workspace, run_date: date, repairs: DataFrame) -> Outco
     return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again=True)
 
 
+def _all_lines(space: Workspace, run_date: date) -> RawTables:
+    """The raw tables, with an unsound observation for each line that could not be landed."""
+    raw, landing = landed(space, run_date), space.ledger.history(run_date).last_success(Stage.LAND)
+    damaged = unclosed_records(space, landing).read().select(
+        "batch_id",
+        file_site("file_path").alias("site"),
+        F.col("line_no").alias("arrival"),
+        F.lit(UNCLOSED_QUOTE).alias("bad_columns"),
+        F.to_json(F.struct(F.col("batch_id").alias("execution_id"), "unclosed_text")).alias("raw_payload"),
+    )
+    return raw._replace(observation=raw.observation.unionByName(damaged, allowMissingColumns=True))
+
+
 def _only(raw: RawTables, batches: DataFrame, how: str) -> RawTables:
     return RawTables(*(join_summary(rows, batches, ["batch_id"], how) for rows in raw))
 
@@ -194,7 +209,7 @@ class _StrictLoad:
         def with_action(part: str) -> DataFrame:
             offered, merged = self._offered[part], F.lit(None).cast("string")
             if part in FACTS:
-                changes = _with_offer_key(part, merges[part].changed_rows).select(*_OFFER_KEY, ACTION)
+                changes = _with_offer_key(part, merges[part].changes).select(*_OFFER_KEY, ACTION)
                 offered, merged = offered.join(changes, _OFFER_KEY, "left"), F.coalesce(ACTION, F.lit(KEEP))
             action = F.when(F.col(SUPERSEDED), SUPERSEDED).otherwise(merged)
             return offered.select(F.lit(part).alias("part"), *_OFFER_KEY, "batch_id", action.alias("action"))

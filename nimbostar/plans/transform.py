@@ -1,8 +1,8 @@
 """Transform: from the raw tables through staging into the star.
 
-All merges are computed before the first is applied, and dimensions are written before the facts that point
-at them. Every step gives the same tables when it is repeated, so a stopped load is completed by starting it
-again.
+All merges write their files beside the star before the first is moved in, so readers see a load half done only for
+the time that those moves take. Dimensions go in before the facts that point at them. Every step gives the same tables
+when it is repeated, so a stopped load is completed by starting it again.
 """
 
 import dataclasses
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from nimbostar.ledger import Stage
 from nimbostar.ledger.store import Outcome, RowCounts
-from nimbostar.plans import staging
-from nimbostar.plans.aliases import merged_locations
+from nimbostar.plans.aliases import merged_locations, resolve_names
+from nimbostar.plans.journal import LoadJournal, forget_last_load
 from nimbostar.plans.land import landed
 from nimbostar.plans.raw import RawTables
+from nimbostar.plans.staging import conform
 from nimbostar.plans.star import StarRules, keyed_facts, keyed_members, member_keys
 from nimbostar.session import in_parallel, map_in_parallel
 from nimbostar.sources.scratch import save, save_measured, scratch_scope
@@ -70,6 +71,7 @@ class StarLoad:
     load_id: str
     rules: StarRules = StarRules()
     screen: Screen | None = None
+    journal: LoadJournal | None = None
 
     def run(self, parts: Sequence[str] = DIMENSIONS + FACTS, before_facts: BeforeFacts | None = None) -> LoadOutcome:
         """Quarantine the unsound rows and merge the sound ones."""
@@ -79,14 +81,16 @@ class StarLoad:
     def merge(self, parts: Sequence[str], before_facts: BeforeFacts | None = None) -> LoadOutcome:
         """Replace the parts' staging tables and merge them. A fact's dimensions must be among the parts."""
         spark, star = self.space.spark, self.space.star
+        rules, merged_away = self.rules.promoting(star.promoted), merged_locations(self.space)
         star.recover()
+        forget_last_load(self.space)
         keys: dict[str, DataFrame] = {}
 
         def stage_and_number(part: str) -> Staged:
             result = self.stage(part)
             if part in DIMENSIONS:
-                retired = merged_locations(self.space).read() if part == "locations" else None
-                (key,) = getattr(self.rules, part).keys
+                retired = merged_away.read() if part == "locations" and merged_away.is_stored() else None
+                (key,) = getattr(rules, part).keys
                 keys[part] = member_keys(result.rows, getattr(star, part).read(), key, retired)
             elif result.outside_calendar:
                 dropped = result.rows.where(~self.space.calendar.holds("observation_time")).drop("recency")
@@ -101,19 +105,20 @@ class StarLoad:
                 source = keyed_facts(rows, self.space.calendar, self.space.now(), **keys)
             if self.screen:
                 source = self.screen(part, source, days)
-            return getattr(star, part).prepare_merge(source, getattr(self.rules, part), days)
+            return getattr(star, part).prepare_merge(source, getattr(rules, part), days)
 
         staged = map_in_parallel(spark, stage_and_number, parts)
         merges = map_in_parallel(spark, prepare, parts)
         facts = {part: merge for part, merge in merges.items() if part in FACTS}
+        if self.journal:
+            self.journal.remember(merges)
         in_parallel(spark, *(merge.apply for part, merge in merges.items() if part in DIMENSIONS))
         if before_facts:
             before_facts(facts)
         in_parallel(spark, *(merge.apply for merge in facts.values()))
 
         counts = [RowCounts(STAGING_TABLES[part], staged[part].size) for part in parts]
-        counts += [RowCounts(merge.table.name, merge.inserted, merge.updated) for merge in merges.values()]
-        return LoadOutcome(counts, rejected=0, merges=merges)
+        return LoadOutcome([*counts, *map(RowCounts.of, merges.values())], rejected=0, merges=merges)
 
     def quarantine(self) -> int:
         """Set the unsound rows aside with their reasons, and count them."""
@@ -122,20 +127,14 @@ class StarLoad:
 
     def stage(self, part: str) -> Staged:
         """Replace a part's staging table, and return it as read back."""
-        raw, zone = self.raw, self.space.zone
-        conform = {
-            "locations": partial(staging.conform_locations, raw.location, zone),
-            "conditions": partial(staging.conform_conditions, raw.condition),
-            "weather": partial(staging.conform_observations, raw.observation),
-            "air": partial(staging.conform_air_quality, raw.air, zone),
-        }
+        star, raw = self.space.star, resolve_names(self.space, self.raw.of_part(part))
         loadable = self.space.calendar.holds("observation_time") if part in FACTS else F.lit(True)
         rows, found = save_measured(
-            conform[part](),
+            conform(part, raw, self.space.zone, star.promoted),
             f"{self.space.folders.staging}/{STAGING_TABLES[part]}",
             size=F.count("*"),
             outside=F.count_if(~loadable),
-            days=getattr(self.space.star, part).days_among(loadable),
+            days=getattr(star, part).days_among(loadable),
         )
         return Staged(rows, found["size"], found["outside"], parse_days(found["days"]))
 
@@ -147,15 +146,22 @@ def transform(
     rules: StarRules = StarRules(),
     before_facts: BeforeFacts | None = None,
     again: bool = False,
+    reversible: bool = False,
 ) -> LoadOutcome | None:
     """Load the day's landed rows into the star as one logged run; None if its last landing is loaded already.
 
-    ``feed`` takes the place of the raw tables for rows that come as a table with a ``row_id``.
+    ``feed`` takes the place of the raw tables for rows that come as a table with a ``row_id``. A ``reversible`` load
+    keeps a journal, from which rows can be withdrawn until the star is next changed.
     """
 
     def work(execution_id: str) -> LoadOutcome:
         with scratch_scope(space.spark):
-            raw = landed(space, run_date) if feed is None else RawTables.of_feed(feed)
-            return StarLoad(space, raw, execution_id, rules).run(before_facts=before_facts)
+            raw = landed(space, run_date) if feed is None else RawTables.of_feed(feed, all_payloads=reversible)
+            attempts = space.ledger.history(run_date).since_last_success(Stage.TRANSFORM) if reversible else None
+            journal = attempts and LoadJournal(space, attempts[-1])
+            outcome = StarLoad(space, raw, execution_id, rules, journal=journal).run(before_facts=before_facts)
+            if journal:
+                journal.finish(raw)
+            return outcome
 
     return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again, after=Stage.LAND if feed is None else None)

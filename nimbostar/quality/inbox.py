@@ -10,22 +10,20 @@ from nimbostar.sources.feed import data_lines, feed_rows, file_day, file_headers
 def header_drift(lines: DataFrame) -> DataFrame:
     """One row per header version: what it lacks or adds, when it was seen, and its ragged lines."""
     day, surplus = file_day("file_path"), F.col("surplus")
-    files = (
-        file_headers(lines)
-        .groupBy("names")
-        .agg(F.count("*").alias("files"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    records = data_lines(lines, headers := file_headers(lines))
+    files = headers.files.groupBy("header").agg(
+        F.count("*").alias("files"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
     )
     ragged = (
-        data_lines(lines)
-        .select("names", (F.size("values") - F.size("names")).alias("surplus"))
-        .groupBy("names")
+        records.rows.select("header", (F.size("values") - F.size(records.names())).alias("surplus"))
+        .groupBy("header")
         .agg(
             F.count("*").alias("data_lines"),
             F.count_if(surplus < 0).alias("short_lines"),
             F.count_if(surplus > 0).alias("long_lines"),
         )
     )
-    versions = files.join(ragged, "names", "left").fillna(0)
+    versions = files.join(ragged, "header", "left").fillna(0).withColumn("names", records.names()).drop("header")
     expected = F.lit(list(FEED_HEADER))
     return versions.select(
         F.array_join("names", ",").alias("header"),

@@ -7,4 +7,4 @@ what they wrote, so they can be rehearsed on real data without touching the depl
 Beside each module, ``<module>_sql.py`` states the same results in DuckDB SQL, for the tests.
 """
 
-TOPICS = ("extraction", "landing", "transformation", "publishing", "daily", "ledger", "audits", "streams", "reports")
+TOPICS = "extraction landing transformation publishing daily upkeep ledger audits streams reports".split()

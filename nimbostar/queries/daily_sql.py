@@ -12,11 +12,11 @@ from nimbostar.queries.sql_parts import (
 )
 from nimbostar.schema import AIR_READINGS
 
-_LINE_ORDER = "row_number() OVER (ORDER BY file_path, line_no)"
+LINE_ORDER = "row_number() OVER (ORDER BY file_path, line_no)"
 
 # The waiting files as one load per file day. A load's number is its day as yyyyMMdd.
 LOADS_BY_FILE_DAY = f"""{FILE_ROWS},
-{feed_cells("file_rows", _LINE_ORDER, load="CAST(strftime(file_day, '%Y%m%d') AS int)")}, {STAGED}"""
+{feed_cells("file_rows", LINE_ORDER, load="CAST(strftime(file_day, '%Y%m%d') AS int)")}, {STAGED}"""
 
 DAILY_RUN_END_TO_END = f"""
 WITH {extracted("2025-04-01")}, {feed_cells("extracted", "row_number() OVER (ORDER BY site, entry_id)")},
@@ -42,7 +42,7 @@ FROM weather JOIN arrivals USING (location_id, observation_time) LEFT JOIN alrea
 """
 
 RESUME_STOPPED_RUN = f"""
-WITH {FILE_ROWS}, {feed_cells("file_rows WHERE file_day = DATE '2025-03-27'", _LINE_ORDER)}, {STAGED}, {MERGED_AIR}
+WITH {FILE_ROWS}, {feed_cells("file_rows WHERE file_day = DATE '2025-03-27'", LINE_ORDER)}, {STAGED}, {MERGED_AIR}
 SELECT location_id, observation_time, {each(AIR_READINGS)}, batch_id, CAST(1 AS bigint) AS land_runs,
        CAST(2 AS bigint) AS transform_runs, CAST(1 AS bigint) AS publish_runs
 FROM air WHERE CAST(observation_time AS date) = DATE '2025-03-27'
@@ -70,7 +70,7 @@ WHERE coalesce(observation_date, CAST(observation_time AS date)) = DATE '2025-03
 """
 
 STRICT_DAILY_LOAD = f"""
-WITH {FILE_ROWS}, {feed_cells("file_rows WHERE file_day = DATE '2025-03-29'", _LINE_ORDER, passes=IN_SOUND_BATCH)},
+WITH {FILE_ROWS}, {feed_cells("file_rows WHERE file_day = DATE '2025-03-29'", LINE_ORDER, passes=IN_SOUND_BATCH)},
 {STAGED}, {MERGED_WEATHER}, {MERGED_AIR}
 SELECT 'weather' AS row_kind, batch_id, location_id, observation_time, temp_c AS reading
 FROM weather WHERE observation_date = DATE '2025-03-29'

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbostar.operators.merge import MergeRule, with_actions
 from nimbostar.plans import publish
 from nimbostar.plans.export import export_weather, read_export
 from nimbostar.queries.snapshot import STAR, WAREHOUSE, Snapshot
@@ -34,7 +35,7 @@ _REORDERED_AIR = (
 )
 
 
-def _listed(read: Callable[[str], DataFrame]) -> DataFrame:
+def listed_rows(read: Callable[[str], DataFrame]) -> DataFrame:
     """The key and one check value of every row of a warehouse, whose tables ``read`` gives by name."""
     member = ("hash_key", "updated_at as stamped_at")
     fact = ("location_sk as sk", "observation_time", "batch_id", "loaded_at as stamped_at")
@@ -54,7 +55,7 @@ def publish_warehouse(spark: SparkSession, folder: str, run_date: date = date(20
     """Publish one day, and return the key and one check value of every warehouse row."""
     space = Snapshot(spark, folder).workspace(*STAR, *WAREHOUSE)
     publish.publish(space, run_date)
-    return _listed({table.name: table.read() for table in space.warehouse}.get)
+    return listed_rows({table.name: table.read() for table in space.warehouse}.get)
 
 
 def publish_to_database(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 5)) -> DataFrame:
@@ -68,14 +69,14 @@ def publish_to_database(spark: SparkSession, folder: str, run_date: date = date(
         publish.publish(space, run_date - timedelta(days=1), database=database)
         publish.publish(space, run_date, database=database)
         publish.publish(space, run_date, again=True, database=database)
-        return materialize(_listed(lambda name: database.read(name, stored[name].columns[0])), "database-tables")
+        return materialize(listed_rows(lambda name: database.read(name, stored[name].columns[0])), "database-tables")
 
 
 def publish_row_counts(spark: SparkSession, folder: str, run_date: date = date(2025, 3, 5)) -> DataFrame:
     """Publish one day, refreshing changed members too, and return the ledger's count of rows per table."""
     space = Snapshot(spark, folder).workspace(*STAR, *WAREHOUSE)
     publish.publish(space, run_date, refresh=True)
-    return space.ledger.row_counts()
+    return space.ledger.row_counts().drop("removed")
 
 
 def replace_fact_days(
@@ -103,7 +104,9 @@ def refresh_warehouse_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse's locations after taking over the star's changed attributes."""
     snapshot = Snapshot(spark, folder)
     target, source = snapshot.workspace("dw_dim_location").warehouse.locations, snapshot.table("dim_location")
-    return publish.refresh_members(target, source, "location_id", publish.LOCATION_ATTRIBUTES).whole_table()
+    publish.refresh_members(target, source, "location_id", publish.LOCATION_ATTRIBUTES)
+    rule = MergeRule(("location_sk", "location_id"), publish.LOCATION_ATTRIBUTES, update=())
+    return with_actions(snapshot.table("dw_dim_location"), target.read(), rule)
 
 
 def copy_by_column_name(spark: SparkSession, folder: str, layout: str = _REORDERED_AIR) -> DataFrame:

@@ -1,5 +1,6 @@
 """The transform stage and its steps, on a snapshot's raw feed and star."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
@@ -12,6 +13,7 @@ from nimbostar.ledger import Stage
 from nimbostar.ledger.store import RowCounts
 from nimbostar.operators.calendar import Calendar
 from nimbostar.operators.lookup import lookup_optional
+from nimbostar.operators.merge import ACTION, with_actions
 from nimbostar.plans.aliases import merge_aliases
 from nimbostar.plans.raw import RawTables, split_unsound
 from nimbostar.plans.star import location_keys, resolve_keys
@@ -22,7 +24,7 @@ from nimbostar.queries.snapshot import STAR, Snapshot
 from nimbostar.schema import CALENDAR_END, CALENDAR_START, FACT_KEY
 from nimbostar.session import in_parallel
 from nimbostar.sources.scratch import save
-from nimbostar.workspace import CALENDAR
+from nimbostar.workspace import CALENDAR, DIMENSIONS, FACTS, ROW_KEYS
 
 LOAD_TIME = datetime(2025, 3, 26, 1)
 
@@ -38,9 +40,21 @@ _CHECK_COLUMNS = {
 def _load(spark: SparkSession, folder: str, *stored: str, load_time: datetime = LOAD_TIME) -> StarLoad:
     """A load of the whole raw feed into the named tables of a star. If they are several, the feed is stored first."""
     snapshot = Snapshot(spark, folder)
-    space = snapshot.workspace(*stored, load_time=load_time)
     as_raw = RawTables.of_feed if len(stored) > 1 else RawTables.view_of_feed
-    return StarLoad(space, as_raw(snapshot.table("raw_feed")), "snapshot")
+    space, raw = in_parallel(
+        spark, lambda: snapshot.workspace(*stored, load_time=load_time), lambda: as_raw(snapshot.table("raw_feed"))
+    )
+    return StarLoad(space, raw, "snapshot")
+
+
+def _merged(spark: SparkSession, folder: str, load_time: datetime, *parts: str) -> DataFrame:
+    """Merge the feed into some parts of the star, and read the last back with what has happened to each row."""
+    names = dict(zip(DIMENSIONS + FACTS, STAR))
+    load, part = _load(spark, folder, *map(names.get, parts), load_time=load_time), parts[-1]
+    before, after = Snapshot(spark, folder).table(names[part]), load.merge(parts).merges[part].table.read()
+    rule = replace(getattr(load.rules, part), keys=ROW_KEYS[part])
+    rows = with_actions(before, after, rule).select(*after.columns, ACTION)
+    return load.space.star.with_natural_keys(rows) if part in FACTS else rows
 
 
 def transform_to_star(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -98,10 +112,11 @@ def merge_alias_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the members that the feed shows to be one place, and return all facts with where each came from."""
     snapshot = Snapshot(spark, folder)
     space = snapshot.workspace("dim_location", "fact_weather_daily", "fact_air_quality_daily")
-    origins = merge_aliases(space, alias_groups(snapshot.table("raw_feed")))
+    moves = merge_aliases(space, alias_groups(snapshot.table("raw_feed")))
 
     def listed(part: str, reading: str) -> DataFrame:
-        facts = getattr(space.star, part).read().join(origins[part], list(FACT_KEY), "left")
+        origins = moves[part].meetings.withColumnRenamed("survivor_sk", "location_sk")
+        facts = getattr(space.star, part).read().join(origins, list(FACT_KEY), "left")
         return lookup_optional(facts, space.star.locations.read(), "location_sk", "location_id").select(
             F.lit(part).alias("fact_kind"),
             *FACT_KEY,
@@ -175,25 +190,19 @@ def lookup_star_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_location(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The location dimension after merging the feed into it, with what happened to each member."""
-    load = _load(spark, folder, "dim_location", load_time=load_time)
-    return load.merge(["locations"]).merges["locations"].whole_table()
+    return _merged(spark, folder, load_time, "locations")
 
 
 def upsert_dim_condition(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The condition dimension after merging the feed into it, with what happened to each member."""
-    load = _load(spark, folder, "dim_weather_condition", load_time=load_time)
-    return load.merge(["conditions"]).merges["conditions"].whole_table()
+    return _merged(spark, folder, load_time, "conditions")
 
 
 def upsert_fact_weather(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """All weather facts after merging the feed into them, under their natural keys."""
-    load = _load(spark, folder, "dim_location", "dim_weather_condition", "fact_weather_daily", load_time=load_time)
-    merge = load.merge(["locations", "conditions", "weather"]).merges["weather"]
-    return load.space.star.with_natural_keys(merge.whole_table())
+    return _merged(spark, folder, load_time, "locations", "conditions", "weather")
 
 
 def upsert_fact_air_quality(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """All air facts after merging the feed into them, under their natural keys."""
-    load = _load(spark, folder, "dim_location", "fact_air_quality_daily", load_time=load_time)
-    merge = load.merge(["locations", "air"]).merges["air"]
-    return load.space.star.with_natural_keys(merge.whole_table())
+    return _merged(spark, folder, load_time, "locations", "air")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from nimbostar.functions import ROWS_PER_PARTITION, evaluated_once
 from nimbostar.functions.cells import trimmed
-from nimbostar.sources.files import decode_path, exists, write_files
+from nimbostar.sources.assembly import write_files
+from nimbostar.sources.files import decode_path, exists
 
 # The child elements of an entry, and the columns that they become.
 FIELDS = {"name": "location_name", "apiName": "api_name", "code": "location_code", "region": "region"}

@@ -1,38 +1,34 @@
 """Daily CSV feeds: ``<inbox>/<site>/feed_<yyyyMMdd>.csv``, perhaps in a folder below the site's.
 
-Headers drift between feed versions, and Spark's CSV reader binds all files of a scan by position, which
-would put values under the wrong names. So a task streams the records of whole files, each with its own file's
-header, and cells are picked by name. No text is shuffled, for any number of files and versions.
+Headers drift between feed versions, so every file is read by its own, and cells are picked by name.
 
 A table of *lines* holds files that were captured: ``file_path`` (starting with ``inbox/``), a ``line_no`` that
 orders a file's lines, and ``line_text``.
 """
 
+from collections import defaultdict
 from datetime import date
-from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from nimbostar.functions import ColumnOrName, evaluated_once
 from nimbostar.functions.cells import column_fallback, has_content
 from nimbostar.functions.formatting import CSV_OPTIONS, csv_line, split_csv_line
 from nimbostar.functions.naming import dated_file
-from nimbostar.operators.lookup import join_summary
+from nimbostar.operators.merge import missing_rows
 from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, ddl
-from nimbostar.sources import records
-from nimbostar.sources.files import arrow_uri, batched_listing, exists, scanned_path, write_files
-from nimbostar.sources.tables import no_rows
-
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+from nimbostar.sources.assembly import write_files
+from nimbostar.sources.files import FILES, batched_listing, exists, literal_path, scanned_path
+from nimbostar.sources.records import Headers, Records, discover_headers, read_csv_files
+from nimbostar.sources.tables import Table, no_rows
 
 # What some feed versions call condition_icon.
 _ICON_ALIAS = "icon"
-_KNOWN_NAMES = (*FEED_HEADER, _ICON_ALIAS)
-
-# A file's folder, as the tasks address it, its path there, and what tells it from a namesake.
-FILES = "folder string, path string, version struct<bytes: bigint, changed_millis: bigint>"
+_CAPTURED_INBOX = "inbox/"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# By default, Spark's file source passes over a file that is a week older than the newest.
+_ANY_AGE = "36500d"
 
 
 def feed_file(site: ColumnOrName, day: date) -> Column:
@@ -40,6 +36,11 @@ def feed_file(site: ColumnOrName, day: date) -> Column:
     return dated_file(F.concat(site, F.lit("/")), day)
 
 
+def as_captured(path: ColumnOrName) -> Column:
+    """The ``file_path`` for a path within the inbox."""
+    return F.concat(F.lit(_CAPTURED_INBOX), path)
+
+
 def within_inbox(file_path: ColumnOrName) -> Column:
     return F.regexp_replace(file_path, r"\A[^/]*/", "")
 
@@ -48,13 +49,18 @@ def file_site(file_path: ColumnOrName) -> Column:
     return F.substring_index(within_inbox(file_path), "/", 1)
 
 
-def file_day(file_path: ColumnOrName) -> Column:
-    return F.to_date(F.regexp_extract(file_path, r"([0-9]{8})\.csv\z", 1), "yyyyMMdd")
+def day_of(column: str) -> str:
+    """In SQL, the day in a feed file's name; null if its digits are no date."""
+    return f"try_to_date(left(right({column}, 12), 8), 'yyyyMMdd')"
+
+
+def file_day(column: str) -> Column:
+    return F.expr(day_of(column))
 
 
-def file_days(lines: DataFrame) -> list[date]:
+def file_days(rows: DataFrame, column: str = "file_path") -> list[date]:
     """The days for which there are files, oldest first."""
-    return sorted(row.day for row in lines.select(file_day("file_path").alias("day")).distinct().collect())
+    return sorted(day for (day,) in rows.select(file_day(column)).distinct().collect() if day)
 
 
 def _scan_options(day: date | None) -> dict[str, str]:
@@ -64,44 +70,59 @@ def _scan_options(day: date | None) -> dict[str, str]:
 
 
 def _described(scan: DataFrame, folder: str) -> DataFrame:
-    spark = scan.sparkSession
     return scan.select(
-        F.lit(arrow_uri(spark, folder)).alias("folder"),
-        scanned_path(spark, folder).alias("path"),
+        F.lit(folder).alias("folder"),
+        scanned_path(scan.sparkSession, folder).alias("path"),
         F.expr("struct(length as bytes, unix_millis(modificationTime) as changed_millis)").alias("version"),
     )
 
 
+def _hidden_folders(spark: SparkSession, inbox: str) -> Table:
+    return Table(spark, f"{inbox}/_listing/hidden_folders", "folder string")
+
+
+def record_folders(files: DataFrame, inbox: str) -> None:
+    """Make sure that listings will find a file at each ``path``.
+
+    Spark does not look into folders whose names start with a dot or an underscore. Paths through one are recorded in
+    the inbox, and listed by name.
+    """
+    table = _hidden_folders(files.sparkSession, inbox)
+    hidden = files.where(F.col("path").rlike("(?:^|/)[._]")).select(F.regexp_replace("path", "/[^/]*$", ""))
+    if not (new := missing_rows(table.read(), hidden.toDF("folder").distinct(), ["folder"])).isEmpty():
+        table.append(new)
+
+
+def _roots(spark: SparkSession, inbox: str) -> list[str]:
+    table = _hidden_folders(spark, inbox)
+    hidden = [literal_path(f"{inbox}/{folder}") for (folder,) in table.read().collect()] if table.is_stored() else []
+    return [root for root in (inbox, *hidden) if exists(spark, root)]
+
+
 def list_files(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The ``FILES`` of one day, or of all days, in an inbox or archive. No file is opened."""
-    if not exists(spark, folder):
+    if not (roots := _roots(spark, folder)):
         return no_rows(spark, FILES)
     with batched_listing(spark):
-        return _described(spark.read.load(folder, "binaryFile", **_scan_options(day)), folder)
+        return _described(spark.read.load(roots, "binaryFile", **_scan_options(day)), folder)
+
+
+def stream_files(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+    """The ``FILES`` that appear under a new path in an inbox, outside its hidden folders. No file is opened."""
+    reader = spark.readStream.schema(_BINARY_FILE).options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    return _described(reader.load(inbox, "binaryFile", **_scan_options(None)), inbox)
 
 
 def has_files(spark: SparkSession, inbox: str, day: date | None = None) -> bool:
     return not list_files(spark, inbox, day).isEmpty()
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The records of ``FILES``, shaped like ``data_lines``. Quoted cells may hold line breaks.
-
-    A record whose quote never closes has no ``values``, and its text in ``unclosed_text``.
-    """
-    # A list of files is so small that Spark would give all of it, and so all the reading, to one task.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files = files.repartition(tasks, "path")
-    read = files.mapInArrow(partial(records.read_files, _KNOWN_NAMES), from_arrow_schema(records.LAYOUT))
-    unclosed, text = F.col("unclosed"), F.col("line_text")
-    return read.select(
-        F.concat(F.lit("inbox/"), "path").alias("file_path"),
-        "line_no",
-        "names",
-        "_places",
-        F.when(unclosed, text).alias("unclosed_text"),
-        evaluated_once(F.when(~unclosed, split_csv_line(text))).alias("values"),
-    )
+def read_records(files: DataFrame) -> Records:
+    """The records of ``FILES``. Their names pass through the submitting process, as those of any file scan do."""
+    paths = defaultdict(list)
+    for folder, path in files.select("folder", "path").collect():
+        paths[folder].append(path)
+    return read_csv_files(files.sparkSession, paths, _CAPTURED_INBOX)
 
 
 def write_lines(lines: DataFrame, inbox: str) -> int:
@@ -110,37 +131,25 @@ def write_lines(lines: DataFrame, inbox: str) -> int:
     return write_files(named, inbox)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_path``, the ``header_no`` of its first line and that line's ``names``."""
-    first = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    names = split_csv_line(F.regexp_replace("first.line_text", rf"\A{_BYTE_ORDER_MARK}", ""))
-    return first.select("file_path", F.col("first.line_no").alias("header_no"), evaluated_once(names).alias("names"))
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank line below a header, split into ``values``, with its file's ``names``."""
-    wanted = F.split(F.lit(",".join(_KNOWN_NAMES)), ",")
-    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    headers = file_headers(lines).withColumn("_places", places)
-    return (
-        join_summary(lines.where(has_content("line_text")), headers, ["file_path"])
-        .where(F.col("line_no") != F.col("header_no"))
-        .withColumn("values", evaluated_once(split_csv_line("line_text")))
-        .drop("header_no", "line_text")
-    )
+def file_headers(lines: DataFrame) -> Headers:
+    """The headers in a table of lines. Each file's row also has the ``header_no`` of its first line."""
+    first = F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("first_line")
+    return discover_headers(lines.groupBy("file_path").agg(*first))
 
 
-@cache
-def _picked_cells() -> dict[str, Column]:
-    return {name: F.get("_cells", index) for index, name in enumerate((*FEED_COLUMNS, _ICON_ALIAS))}
+def data_lines(lines: DataFrame, known: Headers | None = None) -> Records:
+    """The records in a table of lines, whose ``file_headers`` may be ``known`` already."""
+    files, headers = known or file_headers(lines)
+    rows = lines.where(has_content("line_text")).join(files, "file_path").where(F.col("line_no") != F.col("header_no"))
+    values = evaluated_once(split_csv_line("line_text")).alias("values")
+    return Records(rows.select("file_path", "line_no", "header", values), headers)
 
 
-def align_by_name(split_lines: DataFrame) -> DataFrame:
-    """Add the feed columns to ``data_lines``. What a header lacks or a line does not reach is null."""
-    cells = F.transform("_places", lambda place: F.nullif(F.get("values", place), F.lit("")))
-    picked = split_lines.withColumn("_cells", cells).withColumns(_picked_cells())
-    icon = column_fallback(picked, "condition_icon", _ICON_ALIAS)
-    return picked.withColumn("condition_icon", icon).drop(_ICON_ALIAS, "_places", "_cells")
+def align_by_name(records: Records) -> DataFrame:
+    """The records' rows with the feed columns. Each distinct header has its own projection, all in one scan."""
+    headed = dict(zip((*FEED_COLUMNS, _ICON_ALIAS), (*FEED_HEADER, _ICON_ALIAS)))
+    picked = records.rows.withColumns({name: records.cell(header) for name, header in headed.items()})
+    return picked.withColumn("condition_icon", column_fallback(picked, "condition_icon", _ICON_ALIAS)).drop(_ICON_ALIAS)
 
 
 def feed_rows(lines: DataFrame) -> DataFrame:
@@ -166,10 +175,10 @@ def write_daily_feeds(rows: DataFrame, inbox: str, day: date, order: str) -> int
 
 def read_daily_feeds(spark: SparkSession, inbox: str, day: date) -> DataFrame:
     """The exact, untrimmed values of the files that ``write_daily_feeds`` wrote, with their ``site``."""
-    if not exists(spark, inbox):
+    if not (roots := _roots(spark, inbox)):
         return no_rows(spark, ddl(("site", *FEED_COLUMNS), "string"))
     reader = spark.read.schema(ddl(FEED_HEADER, "string")).options(**CSV_OPTIONS, **_scan_options(day))
     with batched_listing(spark):
-        files = reader.csv(inbox, header=True, enforceSchema=False, multiLine=True, lineSep="\n")
+        files = reader.csv(roots, header=True, enforceSchema=False, multiLine=True, lineSep="\n")
     site = F.substring_index(scanned_path(spark, inbox), "/", 1)
     return files.select(site, *FEED_HEADER).toDF("site", *FEED_COLUMNS)

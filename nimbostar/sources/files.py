@@ -1,26 +1,31 @@
 """File work that Spark's readers and writers do not cover.
 
-Single paths go through the session's Hadoop file system. Work that grows with the number of files
-(writing files under given names, moving them) runs on the executors, through Arrow's file systems.
+Single paths and a table's own files go through the session's Hadoop file system, as in Spark's commits. Feed files,
+which can be far more, are found and moved on the executors, through Arrow's file systems.
 """
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nimbostar.functions import ColumnOrName
 from nimbostar.session import default_setting
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LINES_PER_BLOCK = 1024
+_MOVES_AT_ONCE = 8
+
+# A file's folder, its path there, and what tells it from a namesake.
+FILES = "folder string, path string, version struct<bytes: bigint, changed_millis: bigint>"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -36,10 +41,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The matches of a glob pattern, in order."""
+    file_system, located = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of each match of a glob pattern. Meant for few matches, such as days."""
-    file_system, located = hadoop_path(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(located) or []]
+    return list(map(posixpath.basename, paths_matching(spark, pattern)))
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a part of a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -77,6 +92,34 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def move_over(spark: SparkSession, moves: Mapping[str, str]) -> None:
+    """Give files new paths on the same file system, each in place of any file that is there."""
+    if not moves:
+        return
+    hadoop, (file_system, _) = spark._jvm.org.apache.hadoop.fs, hadoop_path(spark, next(iter(moves)))
+    as_path, uri, settings = hadoop.Path, file_system.getUri(), file_system.getConf()
+    if uri.getScheme() == "file":
+        # Hive's libraries bring a local file system that refuses to rename onto a file.
+        (file_system := hadoop.LocalFileSystem()).initialize(uri, settings)
+
+    def move(path: str) -> None:
+        source, target = as_path(path), as_path(moves[path])
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(source, target):
+            overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(uri, settings).rename(source, target, overwrite)
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, moves))
+
+
+def replace_note(spark: SparkSession, path: str, content: str) -> None:
+    """Like ``write_note``, but the old content stays until the new one is complete."""
+    write_note(spark, draft := f"{path}.{uuid.uuid4().hex}", content)
+    move_over(spark, {draft: path})
+
+
 def decode_path(path: ColumnOrName) -> Column:
     """Undo the percent-encoding of the paths in a file scan's ``_metadata``."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
@@ -89,41 +132,21 @@ def scanned_path(spark: SparkSession, folder: str) -> Column:
     return decode_path(F.regexp_replace("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", ""))
 
 
-def write_files(lines: DataFrame, folder: str, opening: str = "", closing: str = "") -> int:
-    """Write rows of ``path``, ``position`` and ``text`` as UTF-8 files below ``folder``; count the files.
-
-    Positions are whole numbers, unique within a file. All tasks share in sorting and joining the lines into
-    blocks, however long a file is; the task that owns the file only copies those blocks to it. A file appears
-    under its name when it is complete and replaces a namesake, so a retried task does no harm.
-    """
-    uri = arrow_uri(lines.sparkSession, folder)
+def find_files(paths: DataFrame, folder: str) -> DataFrame:
+    """The ``FILES`` for those rows whose ``path`` names a file in the folder, without listing anything."""
+    uri, layout = arrow_uri(paths.sparkSession, folder), to_arrow_schema(StructType.fromDDL(FILES))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"]))
-        written = 0
-        for path, file_blocks in groupby(rows, key=itemgetter(0)):
-            target = _below(root, path)
-            hidden = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.part")
-            file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(hidden, compression=None, buffer_size=1 << 16) as stream:
-                stream.write(opening.encode())
-                for _, text in file_blocks:
-                    stream.write(text.as_buffer())
-                    stream.write(b"\n")
-                stream.write(closing.encode())
-            file_system.move(hidden, target)
-            written += 1
-        yield pa.record_batch({"files": [written]})
-
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
-    blocks = (
-        lines.groupBy("path", F.floor(F.col("position") / _LINES_PER_BLOCK).alias("block"))
-        .agg(F.array_join(in_order, "\n").alias("text"))
-        .repartition("path")
-        .sortWithinPartitions("path", "block")
-    )
-    return _total_files(blocks.mapInArrow(write, "files bigint"))
+        for named in (batch["path"].to_pylist() for batch in batches):
+            found = [
+                {"folder": folder, "path": path, "version": (file.size, file.mtime_ns // 10**6)}
+                for path, file in zip(named, file_system.get_file_info([path_below(root, path) for path in named]))
+                if file.is_file
+            ]
+            yield pa.RecordBatch.from_pylist(found, layout)
+
+    return paths.select("path").mapInArrow(find, FILES)
 
 
 def move_files(paths: DataFrame, source: str, target: str) -> int:
@@ -139,14 +162,14 @@ def move_files(paths: DataFrame, source: str, target: str) -> int:
         _, target_root = arrow_fs.FileSystem.from_uri(target_uri)
         moved = 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            old, new = _below(source_root, file["path"]), _below(target_root, file["path"])
+            old, new = path_below(source_root, file["path"]), path_below(target_root, file["path"])
             if (found := file_system.get_file_info(old)).is_file and _is_version(found, file.get("version")):
                 file_system.create_dir(posixpath.dirname(new))
                 file_system.move(old, new)
                 moved += 1
         yield pa.record_batch({"files": [moved]})
 
-    return _total_files(paths.select(*{"path", "version"} & {*paths.columns}).mapInArrow(move, "files bigint"))
+    return total_files(paths.select(*{"path", "version"} & {*paths.columns}).mapInArrow(move, "files bigint"))
 
 
 def _is_version(file: arrow_fs.FileInfo, version: dict | None) -> bool:
@@ -154,8 +177,9 @@ def _is_version(file: arrow_fs.FileInfo, version: dict | None) -> bool:
     return not version or (file.size == version["bytes"] and file.mtime_ns // 10**6 <= version["changed_millis"])
 
 
-def _total_files(counts: DataFrame) -> int:
-    return counts.agg(F.sum("files")).first()[0] or 0
+def total_files(counts: DataFrame) -> int:
+    """The sum of the one count that each task gives."""
+    return sum(files for (files,) in counts.collect())
 
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -165,7 +189,7 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
-def _below(root: str, path: str) -> str:
+def path_below(root: str, path: str) -> str:
     """Paths are built from data, so make sure that none leads out of its folder."""
     if any(part in ("", ".", "..") for part in path.split("/")):
         raise ValueError(f"{path!r} is not a plain relative path")

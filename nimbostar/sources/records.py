@@ -1,79 +1,145 @@
-"""Streaming the records of CSV files, each with its own file's header. This runs inside the tasks."""
-
-import csv
-import io
-import posixpath
-import re
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, count
-
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-
-from nimbostar.functions.cells import PADDING
-
-LAYOUT = pa.schema(
-    {
-        "path": pa.string(),
-        "line_no": pa.int64(),
-        "line_text": pa.string(),
-        "unclosed": pa.bool_(),
-        "names": pa.list_(pa.string()),
-        "_places": pa.list_(pa.int32()),
-    }
-)
-
-_IN_QUOTES = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_IN_QUOTES}"|(?!")[^,]*+)'
-_ENDS_IN_QUOTES = re.compile(rf"(?:{_CELL},)*+{_IN_QUOTES}")
-_COMPLETE = re.compile(rf"(?:{_CELL},)*+{_CELL}[\r\n]*")
-
-# A quote that is still open after this many characters is taken to have no end.
-_LONGEST_RECORD = 1 << 24
-_RECORDS_PER_BATCH = 5000
-
-
-def whole_records(lines: Iterable[str]) -> Iterator[tuple[int, str, bool]]:
-    """Each record's first line number, its text, and whether it has a quote that never closes.
-
-    A quoted cell may span lines. A line whose quote does not close as a cell's should is a record by itself,
-    so that it cannot swallow the rows after it.
+"""The records of CSV files of any size and with any headers, read by Spark's splittable text scan.
+
+Spark's CSV reader binds all files of a scan to one header, and cannot split a file whose quoted cells may hold line
+breaks. So files are scanned as lines, and what a split cannot know by itself comes from small tables with a row per
+split: its file's header, the number of its first line, and (see ``quoting``) whether it starts inside quotes.
+
+The lines are stored as they are scanned. A second scan might meet a file that was replaced in between, or a cluster
+of another size, which would cut other splits.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from nimbostar.functions import evaluated_once
+from nimbostar.functions.cells import has_content
+from nimbostar.functions.formatting import split_csv_line
+from nimbostar.sources.files import batched_listing, literal_path, scanned_path
+from nimbostar.sources.quoting import ends_in_quotes, join_quoted_lines
+from nimbostar.sources.scratch import new_scratch, save_measured
+from nimbostar.sources.tables import no_rows
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# Up to this size, what is known about the files is sent to their lines. Beyond it, the lines are shuffled.
+_BROADCAST_BYTES = 64 << 20
+_BYTES_BESIDE_PATH = 64
+
+
+class Headers(NamedTuple):
+    """The ``distinct`` headers of some ``files``, whose rows have the place of their own as ``header``."""
+
+    files: DataFrame
+    distinct: list[list[str]]
+
+
+@dataclass(frozen=True)
+class Records:
+    """The non-blank records below the headers of some files.
+
+    ``rows`` have ``file_path``, ``line_no``, their trimmed ``values``, and the place of their ``header`` among the
+    distinct ``headers``. The names themselves are constants of the plan, which no row carries.
+    """
+
+    rows: DataFrame
+    headers: list[list[str]]
+
+    def names(self) -> Column:
+        """The names in a row's header."""
+        return _constant(self.headers)[F.col("header")]
+
+    def field_names(self) -> Column:
+        """The same, with null for a name that has come before."""
+        firsts = [[None if name in names[:n] else name for n, name in enumerate(names)] for names in self.headers]
+        return _constant(firsts)[F.col("header")]
+
+    def cell(self, name: str) -> Column:
+        """A row's value under a name; null if it is empty, the header lacks the name or the line does not reach it."""
+        places = ", ".join(str(names.index(name) if name in names else -1) for names in self.headers or [[]])
+        return F.expr(f"nullif(get(values, get(array({places}), header)), '')")
+
+
+def _constant(headers: list[list[str | None]]) -> Column:
+    return F.from_json(F.lit(json.dumps(headers)), "array<array<string>>")
+
+
+def discover_headers(files: DataFrame) -> Headers:
+    """Store rows with a ``file_path`` and that file's ``first_line``, and make them ready to be joined to the lines."""
+    names = split_csv_line(F.regexp_replace("first_line", rf"\A{_BYTE_ORDER_MARK}|[\r\n]+\z", ""))
+    files, found = save_measured(
+        files.withColumn("names", names).drop("first_line"),
+        new_scratch(files.sparkSession, "headers"),
+        headers=F.to_json(F.collect_set("names")),
+        size=F.sum(F.octet_length("file_path") + _BYTES_BESIDE_PATH),
+    )
+    distinct = sorted(json.loads(found["headers"]))
+    place = F.array_position(_constant(distinct), F.col("names")).cast("int") - 1
+    files = files.withColumn("header", place).drop("names")
+    return Headers(F.broadcast(files) if (found["size"] or 0) <= _BROADCAST_BYTES else files, distinct)
+
+
+def scan_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]], prefix: str = "") -> DataFrame:
+    """The lines of some files, given by folder. A line's ``file_path`` is its path in the folder, after the prefix.
+
+    Its ``text`` keeps its ending, which is LF, CR LF or CR. Within a file's ``split``, an ``id`` counts the lines.
     """
-    numbered, read_ahead = zip(count(1), lines), deque()
-
-    def next_line() -> tuple[int, str] | None:
-        return read_ahead.popleft() if read_ahead else next(numbered, None)
-
-    for number, text in iter(next_line, None):
-        unclosed = is_open = '"' in text and bool(_ENDS_IN_QUOTES.fullmatch(text))
-        following, size = [], 0
-        while is_open and size < _LONGEST_RECORD and (line := next_line()):
-            following.append(line)
-            size, continued = size + len(line[1]), f'"{line[1]}'
-            is_open, unclosed = _ENDS_IN_QUOTES.fullmatch(continued), not _COMPLETE.fullmatch(continued)
-        if unclosed:
-            read_ahead.extendleft(reversed(following))
-        else:
-            text += "".join(more for _, more in following)
-        yield number, text.rstrip("\r\n"), unclosed
-
-
-def _file_rows(uri: str, path: str, wanted: Sequence[str]) -> Iterator[tuple]:
-    file_system, folder = arrow_fs.FileSystem.from_uri(uri)
-    with file_system.open_input_stream(posixpath.join(folder, path), buffer_size=1 << 20) as stream:
-        records = whole_records(io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline=""))
-        _, header, broken_header = next(records, (1, "", False))
-        names = [name.strip(PADDING) for name in next(csv.reader([header]))]
-        places = [names.index(name) if name in names else -1 for name in wanted]
-        for number, text, unclosed in records:
-            if text.strip(PADDING):
-                yield path, number, text, unclosed or broken_header, names, places
-
-
-def read_files(wanted: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-blank records below the header of each file (``folder``, ``path``), and where the wanted cells are."""
-    files = (file for batch in batches for file in batch.to_pylist())
-    rows = (row for file in files for row in _file_rows(file["folder"], file["path"], wanted))
-    for some in batched(rows, _RECORDS_PER_BATCH):
-        yield pa.record_batch(list(zip(*some)), LAYOUT)
+
+    def scan(folder: str) -> DataFrame:
+        with batched_listing(spark):
+            lines = spark.read.text([literal_path(f"{folder}/{path}") for path in paths[folder]], lineSep="\n")
+        return lines.select(
+            F.concat(F.lit(prefix), scanned_path(spark, folder)),
+            "_metadata.file_block_start",
+            F.explode(F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")),
+        )
+
+    lines = reduce(DataFrame.union, map(scan, paths), no_rows(spark, "file_path string, split bigint, text string"))
+    return lines.withColumn("id", F.monotonically_increasing_id())
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: the ``shift`` from ids to line numbers, and what it must know about its whole file."""
+    top = F.min_by(F.when(F.col("split") == 0, F.struct("text", "opens")), "id").alias("top")
+    splits = lines.groupBy("file_path", "split").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("lines"), F.max("opens").alias("opens"), top
+    )
+    whole_file = Window.partitionBy("file_path")
+    lines_before = F.sum("lines").over(whole_file.orderBy("split")) - F.col("lines")
+    return splits.select(
+        "file_path",
+        "split",
+        (lines_before + 1 - F.col("first_id")).alias("shift"),
+        F.max("opens").over(whole_file).alias("may_span"),
+        F.max("top.text").over(whole_file).alias("first_line"),
+        F.max("top.opens").over(whole_file).alias("broken_header"),
+    )
+
+
+def read_csv_files(spark: SparkSession, paths: Mapping[str, Sequence[str]], prefix: str = "") -> Records:
+    """The records of the files, each under its own file's first line. Only files with an open quote shuffle text.
+
+    A line whose quote never closes is a record by itself and has its text in ``unclosed_text``; its values are only a
+    guess. So have all records of a file whose first line ends inside quotes.
+    """
+    lines = scan_lines(spark, paths, prefix).withColumn("opens", ends_in_quotes("text"))
+    lines, found = save_measured(lines, new_scratch(spark, "lines"), opening=F.count_if("opens"))
+    splits, headers = discover_headers(_splits(lines))
+
+    records = lines.join(splits, ["file_path", "split"]).withColumn("line_no", F.expr("id + shift")).drop("id", "shift")
+    if found["opening"]:
+        records = records.where("not may_span").unionByName(join_quoted_lines(records.where("may_span")))
+    text = F.rtrim("text", F.lit("\r\n"))
+    rows = records.where((F.col("line_no") > 1) & has_content("text")).select(
+        "file_path",
+        "line_no",
+        "header",
+        F.when(F.col("opens") | F.col("broken_header"), text).alias("unclosed_text"),
+        evaluated_once(split_csv_line(text)).alias("values"),
+    )
+    return Records(rows, headers)

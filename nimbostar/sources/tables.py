@@ -1,25 +1,27 @@
 """Plain Parquet tables that can be replaced, merged into and, for facts, changed a day at a time.
 
-Parquet has no transactions. A change that is computed from the table itself is therefore written to
-a redo copy first, and a marker names that copy while the table is being overwritten from it. If the
-job stops halfway, ``recover`` repeats the overwrite. Each table must have one writer at a time.
+Parquet has no transactions, so a change that is computed from the table itself is first written beside it, and a marker
+names that folder while the table is being changed from it. If the job stops halfway, ``recover`` finishes the change.
+Each table must have one writer at a time.
+
+A merge is copy-on-write by file: new rows go to new files, and only the files that hold a changed row are rewritten.
+Every row is written once, and committing just moves the files.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import io
 import json
 import posixpath
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,16 +29,17 @@ from pyspark.sql.types import StructType
 from nimbostar.operators.merge import (
     ACTION,
     INSERT,
-    KEEP,
+    REMOVE,
     UPDATE,
     MergeRule,
-    conditional_upsert,
     copy_by_name,
     missing_rows,
+    updated_rows,
     upsert_changes,
 )
-from nimbostar.sources.files import batched_listing, exists, names_matching, read_note, rename, write_note
-from nimbostar.sources.scratch import new_scratch, save, save_measured
+from nimbostar.sources.files import batched_listing, exists, literal_path, names_matching, read_note, rename, write_note
+from nimbostar.sources.scratch import new_scratch, save
+from nimbostar.sources.staged_files import FILE, StagedFiles, parquet_bytes
 
 Days = Collection[date | None]
 
@@ -46,40 +49,55 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 def no_rows(spark: SparkSession, layout: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and removes from any plan."""
-    return spark.sql(f"select inline(cast(null as array<struct<{layout}>>)) where false")
+    return spark.sql(f"select nothing.* from (select cast(null as struct<{layout}>) as nothing) where false")
+
+
+@cache
+def _schema_of(layout: str) -> StructType:
+    return StructType.fromDDL(layout)
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared layout. It reads as empty until it is first written.
 
-    With ``day``, a SQL expression that gives a row's date, the table has one subfolder per day.
+    With ``day``, a SQL expression that gives a row's date, the table has one subfolder per day. The ``added`` columns
+    joined the layout later, so older files may lack them; there they read as null.
     """
 
     spark: SparkSession
     path: str
     layout: str
     day: str | None = None
+    added: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
         return posixpath.basename(self.path)
 
-    @cached_property
+    @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.layout)
+        return _schema_of(self.layout)
 
     def empty(self) -> DataFrame:
         return no_rows(self.spark, self.layout)
 
-    def read(self) -> DataFrame:
-        return self._scan([self.path] if exists(self.spark, self.path) else [])
+    def is_stored(self) -> bool:
+        return exists(self.spark, self.path)
+
+    def read(self, with_file: bool = False) -> DataFrame:
+        """All rows and, if asked for, the ``FILE`` that holds each."""
+        return self._scan([self.path] if self.is_stored() else [], with_file)
 
-    def read_days(self, days: Days) -> DataFrame:
+    def read_days(self, days: Days, with_file: bool = False) -> DataFrame:
         """The rows of some days and those without a day. No other folder is listed or opened."""
         wanted = ",".join(map(_folder_value, {*days, None}))
         stored = names_matching(self.spark, f"{self.path}/{_DAY}={{{wanted}}}")
-        return self._scan([f"{self.path}/{name}" for name in stored])
+        return self._scan([f"{self.path}/{name}" for name in stored], with_file)
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, with their ``FILE``."""
+        return self._scan([f"{self.path}/{literal_path(unquote(file))}" for file in files], with_file=True)
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
@@ -100,16 +118,16 @@ class Table:
 
     def days_among(self, chosen: Column) -> Column:
         """An aggregate that lists, for ``parse_days``, the days of this table that the chosen rows belong to."""
-        day = F.coalesce(F.expr(self.day or "null").cast("string"), F.lit(_NO_DAY))
-        return F.concat_ws(" ", F.collect_set(F.when(chosen, day)))
+        return _listed(F.when(chosen, self._day_text()))
 
     def as_stored(self) -> Table:
-        """This table with the layout of its newest files; as declared if it has none."""
+        """This table with the layout of its newest files, and the added columns; as declared if it has no files."""
         newest = self.days()[-1:] if self.day else []
         folder = self._folder(*newest) if newest else self.path
         if not exists(self.spark, f"{folder}/*.parquet"):
             return self
-        return dataclasses.replace(self, layout=self.spark.read.parquet(folder).schema.toDDL())
+        found = [field for field in self.spark.read.parquet(folder).schema if field.name not in self.added]
+        return dataclasses.replace(self, layout=StructType(found + [self.schema[name] for name in self.added]).toDDL())
 
     def create(self) -> None:
         """Store the table's layout without adding rows, so that others can discover it."""
@@ -120,10 +138,9 @@ class Table:
 
     def append_row(self, values: dict) -> None:
         """Append one row to a table without days. It takes no Spark job, so it works when no executor is left."""
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist([values], to_arrow_schema(self.schema)), content)
+        content = parquet_bytes(pa.Table.from_pylist([values], to_arrow_schema(self.schema)))
         name = f"part-{uuid.uuid4().hex}.parquet"
-        write_note(self.spark, f"{self.path}/_{name}", content.getvalue())
+        write_note(self.spark, f"{self.path}/_{name}", content)
         rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
 
     def replace(self, rows: DataFrame) -> None:
@@ -140,57 +157,98 @@ class Table:
         return sum(counts.values())
 
     def rewrite(self, rows: DataFrame, days: Days = ()) -> None:
-        """Overwrite the table with rows that may be computed from it.
+        """Overwrite the table with rows that may be computed from it, by way of a redo copy.
 
         In a table with days, only the days of ``rows`` change, and those of ``days`` that it lacks are emptied.
         """
-        saved = save(rows, copy := self.new_redo_copy())
+        saved = save(rows, copy := self._new_folder())
         filled = list(self.count_by_day(saved)) if self.day else []
-        self.overwrite_from(copy, filled, emptied=[day for day in days if day not in filled])
+        emptied = [day for day in days if day not in filled]
+        self._change({"copy": copy, "filled": _list_days(filled), "emptied": _list_days(emptied)})
 
-    def prepare_merge(self, source: DataFrame, rule: MergeRule, days: Days | None = None) -> Merge:
-        """Work out a conditional upsert without changing the table yet.
+    def compact(self, days: Days = ()) -> None:
+        """Join the small files that merges have added to the table or, if it has days, to the given ones."""
+        self.recover()
+        self.rewrite(self.read_days(days) if self.day else self.read().hint("rebalance"))
 
-        Only the days of the source are read; a caller that knows them saves a pass by giving ``days``.
-        """
+    def stage(self) -> StagedFiles:
+        """An empty place for the files of one change, which takes effect with ``commit``."""
         self.recover()
-        if self.day:
-            rows = upsert_changes(self.read_days(self.count_by_day(source) if days is None else days), source, rule)
-        else:
-            rows = conditional_upsert(self.read(), source, rule)
-        rows, found = save_measured(
-            rows,
-            copy := self.new_redo_copy(),
-            inserted=F.count_if(F.col(ACTION) == INSERT),
-            updated=F.count_if(F.col(ACTION) == UPDATE),
-            days=self.days_among(F.lit(bool(self.day))),
-        )
-        return Merge(self, rule.keys, copy, rows, found["inserted"], found["updated"], parse_days(found["days"]))
+        return StagedFiles(self.spark, self._new_folder())
 
-    def merge(self, source: DataFrame, rule: MergeRule) -> Merge:
-        """Apply a conditional upsert. Days in which nothing changes are not rewritten."""
-        merge = self.prepare_merge(source, rule)
-        merge.apply()
-        return merge
+    def commit(self, staged: StagedFiles) -> None:
+        self._change({"staged": staged.folder})
 
-    def new_redo_copy(self) -> str:
-        return new_scratch(self.spark, self.name, parent=self._redo_folder)
+    def prepare_merge(
+        self, source: DataFrame, rule: MergeRule, days: Days | None = None, removals: DataFrame | None = None
+    ) -> Merge:
+        """Stage a conditional upsert without changing the table yet. The keys in ``removals`` are deleted with it.
 
-    def overwrite_from(self, copy: str, filled: Days = (), emptied: Days = ()) -> None:
-        """Overwrite the table, or the given days, from a complete redo copy."""
-        write_note(self.spark, self._marker, json.dumps([copy, list(filled), list(emptied)], default=str))
-        rows = self.spark.read.schema(self.schema).parquet(copy)
+        One pass reads the keys and compared columns of the source's days, writes the new rows, and notes the files
+        that hold a changed one. Only those are then read whole. An update must not change a row's day. A caller that
+        knows the ``days`` saves a pass by giving them, and must if there are removals.
+        """
+        staged, source = self.stage(), source.to(self.schema)
         if self.day:
-            self._overwrite_days(rows, filled, emptied)
+            stored = self.read_days(self.count_by_day(source) if days is None else days, with_file=True)
         else:
-            self.replace(rows)
-        write_note(self.spark, self._marker, "")
+            stored = self.read(with_file=True)
+        changes = upsert_changes(stored, source, rule, removals, carried=[FILE])
+        found = self._stage_inserts(changes, staged)
+        if files := found["files"].split():
+            rows = self.read_files(files)
+            if found[UPDATE]:
+                updating = source.where(self.falls_on(parse_days(found["updating_days"]))) if self.day else source
+                rows = updated_rows(rows, updating, rule)
+            staged.rewrite(files, missing_rows(removals, rows, rule.keys) if found[REMOVE] else rows)
+        touched = " ".join(posixpath.dirname(file).removeprefix(f"{_DAY}=") for file in files)
+        changed_days = parse_days(f"{found['new_days']} {touched}" if self.day else "")
+        counts = found[INSERT], found[UPDATE], found[REMOVE]
+        return Merge(self, staged, *counts, changed_days, rule.keys, changes, files)
+
+    def merge(
+        self, source: DataFrame, rule: MergeRule, days: Days | None = None, removals: DataFrame | None = None
+    ) -> Merge:
+        """Prepare a merge and apply it."""
+        merge = self.prepare_merge(source, rule, days, removals)
+        merge.apply()
+        return merge
 
     def recover(self) -> None:
-        """Finish the overwrite that an earlier job was stopped in, if there is one."""
+        """Finish the change that an earlier job was stopped in, if there is one."""
         if note := read_note(self.spark, self._marker):
-            copy, *day_lists = json.loads(note)
-            self.overwrite_from(copy, *([day and date.fromisoformat(day) for day in days] for days in day_lists))
+            self._finish(json.loads(note))
+
+    def _stage_inserts(self, changes: DataFrame, staged: StagedFiles) -> dict:
+        """Write the inserted rows, and sum up all changes on the way.
+
+        The sums are taken after the last shuffle, where Spark counts each task once even if it runs it again.
+        """
+        action, observation = F.col(ACTION), Observation()
+        folder = F.concat(F.lit(f"{_DAY}="), self._day_text(), F.lit("/")) if self.day else F.lit("./")
+        placed = changes.withColumn("_folder", folder)
+        observed = (placed.hint("rebalance", "_folder") if self.day else placed.hint("rebalance")).observe(
+            observation,
+            *(F.count_if(action == name).alias(name) for name in (INSERT, UPDATE, REMOVE)),
+            _listed(F.col(FILE)).alias("files"),
+            self.days_among(action == INSERT).alias("new_days"),
+            self.days_among(action == UPDATE).alias("updating_days"),
+        )
+        staged.add(observed.where(action == INSERT).drop(ACTION, FILE).withColumnRenamed("_folder", FILE))
+        return observation.get
+
+    def _change(self, plan: dict[str, str]) -> None:
+        write_note(self.spark, self._marker, json.dumps(plan))
+        self._finish(plan)
+
+    def _finish(self, plan: dict[str, str]) -> None:
+        if "staged" in plan:
+            StagedFiles(self.spark, plan["staged"]).move_into(self.path)
+        elif self.day:
+            self._overwrite_days(self._scan([plan["copy"]]), parse_days(plan["filled"]), parse_days(plan["emptied"]))
+        else:
+            self.replace(self._scan([plan["copy"]]))
+        write_note(self.spark, self._marker, "")
 
     @property
     def _redo_folder(self) -> str:
@@ -200,15 +258,22 @@ class Table:
     def _marker(self) -> str:
         return f"{self._redo_folder}/{self.name}.pending"
 
+    def _new_folder(self) -> str:
+        return new_scratch(self.spark, self.name, parent=self._redo_folder)
+
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{_DAY}={_folder_value(day)}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.empty()
+    def _day_text(self) -> Column:
+        return F.expr(f"coalesce(string({self.day or 'null'}), '{_NO_DAY}')")
+
+    def _scan(self, paths: list[str], with_file: bool = False) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, f"{self.layout}, {FILE} string") if with_file else self.empty()
         with batched_listing(self.spark):
-            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.drop(*(set(rows.columns) - set(self.schema.names)))
+            rows = self.spark.read.schema(self.layout).parquet(*paths, recursiveFileLookup=True)
+        file = f"substring_index(_metadata.file_path, '/', {-2 if self.day else -1}) as {FILE}"
+        return rows.selectExpr("*", file) if with_file else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = copy_by_name(rows, self.schema)
@@ -230,40 +295,39 @@ class Table:
 
 @dataclass(frozen=True)
 class Merge:
-    """A computed upsert. ``rows`` have a ``merge_action``: all of a table without days, else the changed ones."""
+    """An upsert whose files are written, and wait to be moved into the table."""
 
     table: Table
-    keys: tuple[str, ...]
-    copy: str
-    rows: DataFrame
+    staged: StagedFiles
     inserted: int
     updated: int
+    removed: int
     changed_days: frozenset[date | None]
+    keys: tuple[str, ...]
+    changes: DataFrame
+    """The offered rows and removals that take effect, with their ``merge_action``. Read them before ``apply``."""
+    rewritten_files: list[str]
 
-    @property
-    def changed_rows(self) -> DataFrame:
-        return self.rows.where(F.col(ACTION) != KEEP)
+    def replaced_rows(self) -> DataFrame:
+        """The stored rows that are updated or removed. Read them before ``apply``."""
+        return self.table.read_files(self.rewritten_files).drop(FILE).join(self.changes, list(self.keys), "left_semi")
 
     def apply(self) -> None:
-        """Write the changes. Only the days that hold one are copied."""
-        if not (self.inserted or self.updated):
-            return
-        table, copy = self.table, self.copy
-        if table.day and (stored := table.read_days(self.changed_days)).inputFiles():
-            save(self._beside(stored.where(table.falls_on(self.changed_days))), copy := table.new_redo_copy())
-        table.overwrite_from(copy, self.changed_days)
-
-    def whole_table(self) -> DataFrame:
-        """Every row of the table after the merge, with its ``merge_action``."""
-        return self._beside(self.table.read()) if self.table.day else self.rows
-
-    def _beside(self, stored: DataFrame) -> DataFrame:
-        return self.rows.unionByName(missing_rows(self.rows, stored, self.keys).withColumn(ACTION, F.lit(KEEP)))
+        if self.inserted or self.rewritten_files:
+            self.table.commit(self.staged)
 
 
 def parse_days(listed: str) -> frozenset[date | None]:
     return frozenset(None if day == _NO_DAY else date.fromisoformat(day) for day in listed.split())
 
 
+def _list_days(days: Days) -> str:
+    return " ".join(map(_folder_value, days))
+
+
+def _listed(texts: Column) -> Column:
+    return F.concat_ws(" ", F.collect_set(texts))
+
+
 def _folder_value(day: date | None) -> str:
     return day.isoformat() if day else _NO_DAY

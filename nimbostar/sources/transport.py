@@ -18,7 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nimbostar.functions.times import epoch_to_timestamp
 from nimbostar.operators.lookup import join_summary, lookup_optional
 from nimbostar.schema import DEFAULT_ZONE
-from nimbostar.sources.scratch import materialize
+from nimbostar.sources.scratch import new_scratch
+from nimbostar.sources.tables import Table
+from nimbostar.sources.work_queue import work_off
 
 ANSWER_COLUMNS = ("fetched_at", "http_status", "body", "error_message")
 
@@ -37,11 +39,13 @@ _ANSWER = pa.schema(
 
 
 class Transport(Protocol):
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, progress: str | None = None) -> DataFrame:
         """Add ``ANSWER_COLUMNS`` to every request, whatever happens to it.
 
         A request has ``site``, ``execution_id``, ``api_name`` and ``request_url``. ``http_status`` is
         null if no HTTP answer came, and ``fetched_at`` is null as well if nothing was sent.
+
+        A transport may keep its answers in the folder ``progress``, and go on from those when it is given it again.
         """
 
 
@@ -55,7 +59,7 @@ class RecordedTransport:
         """The recorded runs: ``site``, ``execution_id`` and an ``attempt`` number that orders them."""
         return self.responses.groupBy("site", "execution_id").agg(F.min("response_id").alias("attempt"))
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, progress: str | None = None) -> DataFrame:
         """A request that was sent twice gets its later response. Ids are matched first, so bodies move once."""
         key = ["site", "execution_id", "api_name"]
         last = self.responses.groupBy(*key).agg(F.max("response_id").alias("response_id"))
@@ -83,6 +87,9 @@ class HttpTransport:
     ``connections`` tasks, and each task leaves ``pause * connections`` between its own, so the limit holds
     however many executors there are. Keep ``spark.speculation`` off, or a task may run twice at once.
 
+    Answers are committed in chunks of about ``chunk_requests`` per connection. A lost task asks for that many again,
+    and a stopped job, given the same ``progress`` folder, only for the chunks that it had not finished.
+
     Executors read the access key from the environment variable ``key_variable``. It is in no plan, task
     or table, and is blanked out of whatever the service echoes.
     """
@@ -93,12 +100,17 @@ class HttpTransport:
     connections: int = 8
     zone: str = DEFAULT_ZONE
     send: Send = http_get
+    chunk_requests: int = 100
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        urls = requests.select("request_url").dropna().distinct().repartition(self.connections, "request_url")
+    def fetch(self, requests: DataFrame, progress: str | None = None) -> DataFrame:
+        spark, layout = requests.sparkSession, from_arrow_schema(_ANSWER).toDDL()
         caller = _PacedCaller(self.send, self.key_variable, self.timeout, self.pause, self.connections)
-        # Stored at once, so that a lost executor does not make later stages fetch again.
-        answers = materialize(urls.mapInArrow(caller.ask_all, from_arrow_schema(_ANSWER)), "answers")
+        answers = work_off(
+            requests.select("request_url").dropna(),
+            lambda urls: urls.repartition(self.connections).mapInArrow(caller.ask_all, layout),
+            Table(spark, progress or new_scratch(spark, "answers"), layout),
+            self.connections * self.chunk_requests,
+        )
         timed = answers.withColumn("fetched_at", epoch_to_timestamp("sent_at", self.zone))
         return lookup_optional(requests, timed, "request_url", *ANSWER_COLUMNS)
 
@@ -124,6 +136,8 @@ class _PacedCaller(NamedTuple):
                 next_turn = time.monotonic() + self.pause * self.connections
                 answers.append({"request_url": url, "sent_at": int(time.time()), **self.ask(url, key)})
             yield pa.RecordBatch.from_pylist(answers, _ANSWER)
+        # The next chunk's task takes this connection's next turn.
+        time.sleep(max(next_turn - time.monotonic(), 0))
 
     def ask(self, url: str, key: str) -> dict:
         escaped = urllib.parse.quote(key, safe="")

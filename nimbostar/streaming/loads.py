@@ -1,6 +1,5 @@
 """The load stages as streams. Their state is the stored tables themselves, so no reading is too late."""
 
-import json
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,19 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nimbostar.ledger import Stage
-from nimbostar.ledger.store import Outcome
-from nimbostar.operators.merge import missing_rows
-from nimbostar.plans.land import archive, land, store_records
-from nimbostar.plans.publish import publish_days
+from nimbostar.plans.archive import archive, index_files
+from nimbostar.plans.land import land, store_records
+from nimbostar.plans.publish import UnpublishedDays
 from nimbostar.plans.raw import RawTables
 from nimbostar.plans.transform import StarLoad, transform
 from nimbostar.schema import FEED_COLUMNS, ddl
 from nimbostar.sources import feed
-from nimbostar.sources.files import names_matching, read_note, write_note
+from nimbostar.sources.files import exists, read_note, write_note
 from nimbostar.sources.scratch import materialize, save
-from nimbostar.sources.tables import Merge, Table
+from nimbostar.sources.tables import Table
 from nimbostar.streaming import drain, for_each_batch
-from nimbostar.streaming.inbox import stream_waiting_files
 from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
 
 
@@ -29,30 +26,29 @@ def ingested_rows(space: Workspace) -> Table:
     return Table(space.spark, f"{space.folders.streams}/feed_rows", ddl(("file_path", *FEED_COLUMNS), "string"))
 
 
-def ingest_files(space: Workspace) -> int:
+def ingest_files(space: Workspace, files_per_batch: int = 100_000) -> int:
     """Append the rows of the inbox's new files to ``ingested_rows``; return the number of files archived.
 
-    Each load owns one folder of the table, and is done over until that is marked as stored, so every line is stored
-    exactly once. Only then are its files archived; after a stop in between, the next start does that. The paths that
-    were read are kept in a table, not in the checkpoint. A file that comes again under one of them stays in the inbox.
+    Spark's file source gives every path once, so a file that comes again under an old one stays in the inbox. Each
+    batch owns one folder of the table, and is done over until that is marked as stored, so every line is stored exactly
+    once. Only then are its files archived; after a stop in between, the replay of the batch does that.
     """
-    spark, rows_path = space.spark, ingested_rows(space).path
-    taken = Table(spark, f"{space.folders.streams}/feed_files", f"{feed.FILES}, load bigint")
-    archived: list[int] = []
-
-    def append(batch: DataFrame, _: int) -> None:
-        load = len(names_matching(spark, f"{rows_path}/load=*/_stored"))
-        waiting = materialize(feed.list_files(spark, space.folders.inbox).join(batch, "path", "left_semi"), "waiting")
-        new = missing_rows(taken.read().where(F.col("load") < load), waiting, ["path"])
-        if not new.isEmpty():
-            rows = feed.align_by_name(feed.read_records(save(new, f"{taken.path}/load={load}")))
-            rows, _ = store_records(space, rows.drop("names", "values"), f"STREAM_FILES_{load}")
-            save(rows.select("file_path", *FEED_COLUMNS), f"{rows_path}/load={load}")
-            write_note(spark, f"{rows_path}/load={load}/_stored", "yes")
-        archived.append(archive(space, taken.read().join(waiting, "path", "left_semi")))
-
-    stream = stream_waiting_files(spark, space.folders.inbox)
-    drain(spark, for_each_batch(stream, space.checkpoint("ingest_files"), append))
+    spark, archived = space.spark, []
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        files, load_id = materialize(batch, "files"), f"STREAM_FILES_{batch_id}"
+        folder = f"{ingested_rows(space).path}/load={batch_id}"
+        if not read_note(spark, f"{folder}/_stored"):
+            rows = feed.align_by_name(feed.read_records(files)).drop("header", "values")
+            rows, _ = store_records(space, rows.withColumn("batch_id", F.col("execution_id")), load_id)
+            save(rows.select("file_path", *FEED_COLUMNS), folder)
+            index_files(space, files, load_id)
+            write_note(spark, f"{folder}/_stored", "yes")
+        archived.append(archive(space, files))
+
+    if exists(spark, space.folders.inbox):
+        stream = feed.stream_files(spark, space.folders.inbox, files_per_batch)
+        drain(spark, for_each_batch(stream, space.checkpoint("ingest_files"), append))
     return sum(archived)
 
 
@@ -65,52 +61,30 @@ def upsert_star(space: Workspace, feed_stream: DataFrame, facts: tuple[str, ...]
     return for_each_batch(feed_stream, space.checkpoint("upsert_star"), merge)
 
 
-class UnpublishedDays:
-    """The days that have changed in the star and not yet in the warehouse.
-
-    They are noted before the facts are written. A replayed batch finds those facts unchanged, and would
-    otherwise have nothing to publish.
-    """
-
-    def __init__(self, space: Workspace) -> None:
-        self.space = space
-        self.path = f"{space.folders.streams}/unpublished_days.json"
-
-    def read(self) -> dict[str, set[date]]:
-        noted = json.loads(read_note(self.space.spark, self.path) or "{}")
-        return {part: set(map(date.fromisoformat, noted.get(part, []))) for part in FACTS}
-
-    def add(self, merges: dict[str, Merge]) -> None:
-        days = self.read()
-        for part, merge in merges.items():
-            changed = merge.changed_days
-            # The star files misdated facts under no day; the warehouse goes by their stated date.
-            if None in changed:
-                changed = getattr(self.space.warehouse, part).count_by_day(merge.changed_rows)
-            days[part].update(changed)
-        write_note(self.space.spark, self.path, json.dumps({part: sorted(days[part]) for part in FACTS}, default=str))
-
-    def publish(self, _: str) -> Outcome:
-        days = self.read()
-        outcome = publish_days(self.space, days["weather"], days["air"])
-        write_note(self.space.spark, self.path, "")
-        return outcome
-
-
 def feed_to_warehouse(space: Workspace) -> DataStreamWriter:
     """Land, transform and publish the inbox's files as they arrive, a file day at a time, oldest first.
 
-    The stages are the daily ones: they log their runs, archive the files and resume from stored state. No site is
-    skipped, so a corrected file under an old name is loaded too. Every day that a batch changes is published,
-    however old, so late readings reach the warehouse.
-    """
-    unpublished = UnpublishedDays(space)
+    The stages are the daily ones: they log their runs, archive the files and resume from stored state. Every day that
+    a batch changes is published, however old, so late readings reach the warehouse.
 
-    def load(files: DataFrame, _: int) -> None:
-        for (day,) in sorted(files.select("file_day").distinct().collect()):
-            land(space, day, skip_finished=False)
+    A corrected file comes under its old name, which Spark's file source would not give again. So the inbox itself is
+    the queue: the stream only sets the pace, and each batch takes what one distributed listing finds waiting.
+    """
+    spark, unpublished = space.spark, UnpublishedDays(space)
+    progress = f"{space.folders.streams}/day_in_progress"
+
+    def load(*_) -> None:
+        waiting = materialize(feed.list_files(spark, space.folders.inbox), "waiting")
+        days = set(feed.file_days(waiting, "path"))
+        # A day that was stopped after its landing has no files left to show that it is due.
+        stopped = (note := read_note(spark, progress)) and date.fromisoformat(note)
+        resumed = [stopped] if stopped and space.ledger.history(stopped).last_success(Stage.LAND) else []
+        for day in [*resumed, *sorted(days - {*resumed})]:
+            write_note(spark, progress, day.isoformat())
+            land(space, day, skip_finished=False, waiting=waiting.where(feed.file_day("path") == day))
             transform(space, day, before_facts=unpublished.add)
-            space.ledger.run_once(Stage.PUBLISH, day, unpublished.publish, after=Stage.TRANSFORM)
+            space.ledger.run_once(Stage.PUBLISH, day, lambda _: unpublished.publish(), after=Stage.TRANSFORM)
+            write_note(spark, progress, "")
 
-    stream = stream_waiting_files(space.spark, space.folders.inbox)
-    return for_each_batch(stream, space.checkpoint("feed_to_warehouse"), load)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, space.checkpoint("feed_to_warehouse"), load)

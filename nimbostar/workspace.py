@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import posixpath
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import date, datetime, tzinfo
 from typing import NamedTuple
@@ -16,6 +19,8 @@ from nimbostar.ledger import Stage
 from nimbostar.ledger.store import Ledger
 from nimbostar.operators.calendar import Calendar
 from nimbostar.operators.lookup import lookup_optional
+from nimbostar.session import in_parallel
+from nimbostar.sources.files import exists, read_note, replace_note
 from nimbostar.sources.tables import Days, Table
 
 CALENDAR = Calendar(schema.CALENDAR_START, schema.CALENDAR_END)
@@ -23,6 +28,11 @@ CALENDAR = Calendar(schema.CALENDAR_START, schema.CALENDAR_END)
 DIMENSIONS = ("locations", "conditions")
 FACTS = ("weather", "air")
 
+# What tells the rows of each part apart, and the column by which a fact belongs to a published day.
+ROW_KEYS = {"locations": ("location_sk",), "conditions": ("condition_sk",), **dict.fromkeys(FACTS, schema.FACT_KEY)}
+DAY_COLUMNS = {"weather": "observation_date", "air": "observation_time"}
+
+_ADDED_COLUMNS = "_added_columns"
 _DAY_OF_TIME = "to_date(observation_time)"
 
 # The star finds a weather fact by its time, the warehouse by its date. An adopted fact whose two disagree
@@ -40,13 +50,35 @@ class Star(NamedTuple):
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, weather_day: str) -> Star:
+        is_widened = exists(spark, notes := f"{folder}/{_ADDED_COLUMNS}")
+
+        def table(name: str, layout: str, day: str | None = None) -> Table:
+            added = json.loads(is_widened and read_note(spark, f"{notes}/{name}") or "{}")
+            columns = (schema.ddl([column], data_type) for column, data_type in added.items())
+            return Table(spark, f"{folder}/{name}", ", ".join([layout, *columns]), day, tuple(added))
+
         return cls(
-            Table(spark, f"{folder}/dim_location", schema.DIM_LOCATION),
-            Table(spark, f"{folder}/dim_weather_condition", schema.DIM_CONDITION),
-            Table(spark, f"{folder}/fact_weather_daily", schema.FACT_WEATHER, weather_day),
-            Table(spark, f"{folder}/fact_air_quality_daily", schema.FACT_AIR, _DAY_OF_TIME),
+            table("dim_location", schema.DIM_LOCATION),
+            table("dim_weather_condition", schema.DIM_CONDITION),
+            table("fact_weather_daily", schema.FACT_WEATHER, weather_day),
+            table("fact_air_quality_daily", schema.FACT_AIR, _DAY_OF_TIME),
         )
 
+    @property
+    def promoted(self) -> tuple[str, ...]:
+        """The decimal columns that the weather facts have gained. Loads fill each from the feed cell of its name."""
+        return tuple(name for name in self.weather.added if self.weather.schema[name].dataType.typeName() == "double")
+
+    def add_columns(self, part: str, types: Mapping[str, str]) -> None:
+        """Give a table those of some columns that it lacks, without a rewrite. Then ask the workspace for it anew."""
+        table = getattr(self, part)
+        if new := {name: data_type for name, data_type in types.items() if name not in table.schema.names}:
+            note = f"{posixpath.dirname(table.path)}/{_ADDED_COLUMNS}/{table.name}"
+            replace_note(table.spark, note, json.dumps(json.loads(read_note(table.spark, note) or "{}") | new))
+
+    def as_stored(self) -> Star:
+        return Star(*in_parallel(self.locations.spark, *(table.as_stored for table in self)))
+
     def with_natural_keys(self, facts: DataFrame) -> DataFrame:
         """Facts with the ids of their location and condition in place of the surrogate keys."""
         named = lookup_optional(facts, self.locations.read(), "location_sk", "location_id")
@@ -64,7 +96,7 @@ class Star(NamedTuple):
         return self.with_natural_keys(weather.unionByName(air, allowMissingColumns=True))
 
     def recover(self) -> None:
-        """Finish any table that a stopped job left half overwritten."""
+        """Finish any table that a stopped job left half changed."""
         for table in self:
             table.recover()
 

@@ -18,6 +18,7 @@ from nimbostar.plans.land import land, landed
 from nimbostar.quality.responses import response_schema_drift
 from nimbostar.queries.snapshot import LAYOUTS
 from nimbostar.sources.feed import read_daily_feeds
+from nimbostar.sources.tables import Table
 from nimbostar.sources.transport import HttpTransport, RecordedTransport, http_get
 from tests.conftest import ACCESS_KEY
 from tests.samples import DAY, body, deliver, feed_row, list_places
@@ -166,6 +167,39 @@ def test_one_failure_withholds_its_site_until_a_retry_passes(space):
     assert files_in(root) == before
 
 
+def test_an_extract_stopped_near_its_end_asks_again_only_for_the_unfinished_chunks(space, tmp_path, monkeypatch):
+    list_places(space, "S1", places := [f"p{number}" for number in range(100)])
+    complete, requests, append = body(), tmp_path / "requests", Table.append
+
+    def send(url: str, _: float) -> tuple[int, str]:
+        with requests.open("a") as log:
+            log.write(url.partition("q=")[2].partition("&")[0] + "\n")
+        return 200, complete
+
+    def stop_after_nine_tenths(self: Table, rows) -> None:
+        if "body" in rows.columns and requests.exists() and len(requests.read_text().split()) >= 85:
+            raise InterruptedError
+        append(self, rows)
+
+    transport = HttpTransport(pause=0, connections=2, send=send, chunk_requests=5)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop_after_nine_tenths)
+        extract(space, DAY, transport, SERVICE)
+    assert extract(space, DAY, transport, SERVICE) == (1, 0)
+    assert sorted(requests.read_text().split()) == sorted(places)
+    assert [row.location_name for row in read_daily_feeds(space.spark, space.folders.inbox, DAY).collect()] == places
+
+
+@pytest.mark.parametrize("target", ["_out/", ".feeds/[new]/"])
+def test_a_feed_in_a_folder_that_spark_hides_is_still_found_and_landed(space, target):
+    list_places(space, "S1", ["Alder"])
+    extract(space, DAY, service_failing_for(), SERVICE, default_target=target)
+    assert tuples_of(read_daily_feeds(space.spark, space.folders.inbox, DAY), "site") == [("S1",)]
+    for again in (False, True):
+        assert land(space, DAY, again=again).written == 4
+    assert [*files_in(space.folders.archive)] == [f"{space.folders.archive}/S1/{target}feed_20250309.csv"]
+
+
 def test_a_broken_extract_closes_its_runs_as_failed(space):
     list_places(space, "S1", ["Alder"])
     with pytest.raises(PySparkException, match="no access key"):

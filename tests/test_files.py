@@ -13,8 +13,8 @@ from nimbostar.plans.export import export_weather, read_export
 from nimbostar.queries.publishing import session_database
 from nimbostar.queries.snapshot import LAYOUTS
 from nimbostar.sources import catalog, feed
-from nimbostar.sources.files import batched_listing, move_files, write_files
-from nimbostar.sources.records import whole_records
+from nimbostar.sources.assembly import in_parts, write_files
+from nimbostar.sources.files import batched_listing, move_files
 from tests.samples import DAY, feed_row, write_text
 from tests.support import final_plan, rows_of, table, tuples_of
 
@@ -40,30 +40,7 @@ def test_each_file_is_read_by_its_own_header(space):
         ("inbox/S2/feed_20250310.csv", "null", None, None, "old.png"),
         ("inbox/S2/feed_20250310.csv", 'say "null"', None, None, "new.png"),
     ]
-    assert feed.file_days(feed.read_records(feed.list_files(space.spark, inbox, DAY))) == [DAY]
-
-
-def test_a_long_file_keeps_its_header_and_order_and_no_text_is_shuffled(space, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    names = [f"place {number}" for number in range(12_000)] + ["location_name"]
-    write_text(f"{space.folders.inbox}/S1/feed_20250309.csv", "\n".join(["location_name", *names]))
-    rows = feed.align_by_name(feed.read_records(feed.list_files(space.spark, space.folders.inbox)))
-    assert tuples_of(rows, "line_no", "location_name") == [*enumerate(names, 2)]
-    after_reading, _ = final_plan(rows.select("location_name")).split("MapInArrow")
-    assert "Exchange" not in after_reading and "Sort" not in after_reading
-
-
-@pytest.mark.parametrize(
-    ("text", "expected"),
-    [
-        ('a,"b\r\n\n""c""",d\r\ne', [(1, 'a,"b\r\n\n""c""",d', False), (4, "e", False)]),
-        ('"a\n","b\n"\n', [(1, '"a\n","b\n"', False)]),
-        ('a,"open\nb\nc,"whole"\n', [(1, 'a,"open', True), (2, "b", False), (3, 'c,"whole"', False)]),
-        ('5" of rain\n"cut off\nb', [(1, '5" of rain', False), (2, '"cut off', True), (3, "b", False)]),
-    ],
-)
-def test_quoted_cells_span_lines_but_an_unclosed_quote_swallows_nothing(text, expected):
-    assert list(whole_records(text.splitlines(keepends=True))) == expected
+    assert feed.file_days(feed.read_records(feed.list_files(space.spark, inbox, DAY)).rows) == [DAY]
 
 
 def test_written_feeds_come_back_exactly(space):
@@ -78,10 +55,16 @@ def test_written_feeds_come_back_exactly(space):
     assert back == [{"site": "S1"} | feed_row(location_name=text, region=None) for text in AWKWARD_TEXTS]
 
 
-def test_a_long_file_is_assembled_in_order(spark, tmp_path):
-    lines = spark.range(-3000, 3000).selectExpr("'long.txt' as path", "id as position", "string(id) as text")
-    assert write_files(lines.repartition(7), str(tmp_path), opening="first\n", closing="last") == 1
-    assert (tmp_path / "long.txt").read_text().split("\n") == ["first", *map(str, range(-3000, 3000)), "last"]
+def test_a_long_file_is_written_by_all_tasks_and_assembled_in_order(spark, tmp_path):
+    path = "if(id % 1000 = 7, concat('short/', id), 'long.txt') as path"
+    lines = spark.range(-30_000, 30_000).selectExpr(path, "id as position", "concat('é', id) as text").repartition(7)
+    shares = in_parts(lines).where("path = 'long.txt'").groupBy(F.spark_partition_id()).count()
+    assert max(tuples_of(shares, "count")) < (10_000,)
+
+    assert write_files(lines, str(tmp_path), opening="first\n", closing="last") == 31
+    long = [f"é{number}" for number in range(-30_000, 30_000) if number % 1000 != 7 or number < 0]
+    assert (tmp_path / "long.txt").read_text().split("\n") == ["first", *long, "last"]
+    assert (tmp_path / "short" / "2007").read_text() == "first\né2007\nlast"
 
 
 def test_listing_leaves_the_session_settings_as_they_were(spark):

@@ -10,9 +10,11 @@ from nimbostar.cli import main
 from nimbostar.ledger import Stage
 from nimbostar.plans import land as landing
 from nimbostar.plans.aliases import merge_aliases, merged_locations
+from nimbostar.plans.archive import archived_files, index_archive
 from nimbostar.plans.daily import load_day, run_day
 from nimbostar.plans.land import UNCLOSED_RECORDS, land, landed
 from nimbostar.plans.publish import publish
+from nimbostar.plans.raw import RawTables
 from nimbostar.plans.strict import batch_verdicts, held_rows, retry_batches, transform_strictly
 from nimbostar.plans.transform import StarLoad, transform
 from nimbostar.queries.publishing import session_database
@@ -21,7 +23,7 @@ from nimbostar.sources.transport import HttpTransport
 from tests.samples import DAY, body, deliver, feed_row, feed_table, list_places, write_text
 from tests.support import files_in, table, tuples_of
 from tests.test_extract import SERVICE, service_failing_for
-from tests.test_stages import facts, quarantined, stop
+from tests.test_stages import NEXT_DAY, facts, quarantined, stop
 from tests.test_streaming import stopping_after
 
 
@@ -67,6 +69,43 @@ def test_stopped_archiving_is_finished_but_a_file_replaced_meanwhile_is_landed(s
     assert not files_in(space.folders.inbox) and len(files_in(space.folders.archive)) == 2
 
 
+def test_site_runs_are_closed_wherever_their_landing_is_stopped(space, monkeypatch):
+    deliver(space, "S1", [feed_row(), feed_row()])
+    for stopped in ((RawTables, "write"), (landing._Landing, "finish")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(*stopped, stop)
+            land(space, DAY, log_sites=True)
+    assert land(space, DAY) is None and not files_in(space.folders.inbox)
+    site_runs = space.ledger.runs().where("execution_id like '%S1%'")
+    assert tuples_of(site_runs, "status", "records_inserted") == [("failed", 0), ("success", 2)]
+
+
+def test_a_day_is_reloaded_through_the_index_without_listing_the_archive(space, monkeypatch):
+    for day in (DAY, NEXT_DAY):
+        deliver(space, "S1", [feed_row()], day)
+        land(space, day)
+    write_text(f"{space.folders.archive}/S2/feed_20250309.csv", "location_name\nAdded by hand")
+    assert [index_archive(space) for _ in range(2)] == [1, 0]
+    assert {path.split("/")[-2] for path in archived_files(space, DAY).inputFiles()} == {f"day={DAY}"}
+
+    def list_inbox_only(spark, folder, day, list_files=landing.feed.list_files):
+        assert folder == space.folders.inbox
+        return list_files(spark, folder, day)
+
+    monkeypatch.setattr(landing.feed, "list_files", list_inbox_only)
+    land(space, DAY, again=True)
+    assert tuples_of(landed(space, DAY).location, "site", "location_name") == [("S1", "Alder"), ("S2", "Added by hand")]
+
+
+def test_in_strict_mode_an_unclosed_quote_holds_back_its_batch(space):
+    lines = ["execution_id,location_name,last_updated", 'damaged,"Alder,{0}', "damaged,Birch,{0}", "whole,Cedar,{0}"]
+    write_text(f"{space.folders.inbox}/S1/feed_20250309.csv", "\n".join(lines).format("2025-03-09 02:30"))
+    load_day(space, DAY, strict=True)
+    assert facts(space.warehouse, "weather") == [("Cedar",)]
+    held = tuples_of(held_rows(space), "execution_id", "row_id", "bad_columns")
+    assert held == [("damaged", 2, "quoting"), ("damaged", 3, None)]
+
+
 def test_a_line_break_survives_to_the_warehouse_and_an_unclosed_quote_is_set_aside(space):
     answer = body(condition_text='"Light\\nrain"')
     list_places(space, "S1", ["Alder"])
@@ -126,7 +165,7 @@ def test_aliases_are_folded_although_the_job_is_stopped(space, monkeypatch):
     space.star.air.replace(table(space.spark, layout, stored))
     groups = table(space.spark, "location_name string, group_name string", [(names[key], "ALDER") for key in (1, 2, 3)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "rewrite", stopping_after(Table.rewrite))
+        patch.setattr(Table, "commit", stopping_after(Table.commit))
         merge_aliases(space, groups)
     merge_aliases(space, groups)
     expected = [("Birch", noon, 4.0), ("Zeta", noon, None), ("Zeta", early, 5.0)]
@@ -140,15 +179,6 @@ def test_aliases_are_folded_although_the_job_is_stopped(space, monkeypatch):
     assert tuples_of(space.star.locations.read(), "location_sk") == [(0,), (1,), (4,)]
 
 
-@pytest.fixture
-def machine_in_new_york(spark):
-    zones = spark._jvm.java.util.TimeZone
-    before = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("America/New_York"))
-    yield
-    zones.setDefault(before)
-
-
 def test_publishing_to_a_database_is_whole_repeatable_and_keeps_skipped_clock_times(space, machine_in_new_york):
     transform(space, DAY, feed_table(space.spark, [feed_row()]))
     padded = table(space.spark, schema.DIM_LOCATION, [{"location_sk": 9, "location_id": "Alder "}])

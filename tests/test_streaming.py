@@ -1,10 +1,10 @@
 """Streams that are stopped, replayed and fed out of order end like undisturbed ones."""
 
+import os
 import random
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,8 +38,7 @@ def test_files_are_ingested_once_although_a_batch_is_replayed(space, monkeypatch
     deliver(space, "S1", [feed_row(), feed_row()])
     deliver(space, "S2", [])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        saves = iter([loads.save, stopping_after(loads.save)])
-        patch.setattr(loads, "save", lambda rows, path: next(saves)(rows, path))
+        patch.setattr(loads, "save", stopping_after(loads.save))
         loads.ingest_files(space)
     assert loads.ingested_rows(space).read().count() == 2
 
@@ -50,18 +49,17 @@ def test_files_are_ingested_once_although_a_batch_is_replayed(space, monkeypatch
     assert not files_in(space.folders.inbox)
 
 
-def test_a_stopped_archiving_is_finished_and_the_checkpoint_remembers_no_path(space, monkeypatch):
+def test_a_stopped_archiving_is_finished_an_old_file_is_taken_and_no_path_is_read_twice(space, monkeypatch):
     deliver(space, "S1", [feed_row()])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(loads, "archive", stopping_after(lambda *_: None))
         loads.ingest_files(space)
-    deliver(space, "S2", [feed_row(location_name="Birch")], day=DAY + timedelta(days=1))
+    os.utime(deliver(space, "S2", [feed_row(location_name="Birch")], day=DAY + timedelta(days=1)), (10**9, 10**9))
     assert loads.ingest_files(space) == 2
 
     deliver(space, "S1", [feed_row(location_name="Sent again")])
     assert loads.ingest_files(space) == 0
     assert tuples_of(loads.ingested_rows(space).read(), "location_name") == [("Alder",), ("Birch",)]
-    assert not any(b".csv" in Path(path).read_bytes() for path in files_in(space.checkpoint("ingest_files")))
 
 
 def test_a_replayed_upsert_batch_changes_nothing(space, monkeypatch):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from nimbostar.operators.merge import MergeRule
-from nimbostar.sources import scratch
+from nimbostar.sources import scratch, staged_files
 from nimbostar.sources.tables import Table
 from tests.support import files_in, table, tuples_of
 
@@ -48,15 +48,45 @@ def test_an_empty_source_clears_the_day(spark, facts):
     assert facts.as_stored().schema == facts.schema
 
 
-def test_a_merge_rewrites_only_days_that_change(spark, facts):
-    monday = files_in(f"{facts.path}/day={MONDAY}")
-    merge = facts.merge(table(spark, LAYOUT, [(1, MONDAY, "a"), (2, TUESDAY, "new"), (5, FRIDAY, "e")]), RULE)
+def test_a_merge_writes_each_row_once_and_only_into_new_files_and_those_that_change(spark, facts):
+    untouched = files_in(facts.path)
+    facts.merge(table(spark, LAYOUT, [(6, TUESDAY, "f"), (7, TUESDAY, "g")]), RULE)
+    merge = facts.prepare_merge(table(spark, LAYOUT, [(1, MONDAY, "a"), (6, TUESDAY, "new"), (5, FRIDAY, "e")]), RULE)
     assert (merge.inserted, merge.updated, merge.changed_days) == (1, 1, {TUESDAY, FRIDAY})
-    assert tuples_of(facts.read(), "v") == [("a",), ("c",), ("e",), ("new",), ("undated",)]
-    assert tuples_of(merge.whole_table().drop("merge_action")) == tuples_of(facts.read())
-    copies = spark.read.schema(LAYOUT).parquet(*map(str, Path(merge.copy).parent.glob("facts-*")))
-    assert (MONDAY,) not in tuples_of(copies, "on_day")
-    assert files_in(f"{facts.path}/day={MONDAY}") == monday
+    assert tuples_of(merge.changes, "k", "merge_action") == [(5, "insert"), (6, "update")]
+    assert tuples_of(merge.replaced_rows()) == [(6, TUESDAY, "f")]
+
+    written = [*Path(facts.path).with_name("_redo").rglob("part-*.parquet")]
+    assert tuples_of(spark.read.schema(LAYOUT).parquet(*map(str, written)), "v") == [("e",), ("g",), ("new",)]
+    inodes = {file.stat().st_ino for file in written}
+    merge.apply()
+    assert {Path(file).stat().st_ino for file in files_in(facts.path).keys() - untouched} >= inodes
+    assert files_in(facts.path).items() >= untouched.items()
+    assert tuples_of(facts.read()) == [*STORED, (5, FRIDAY, "e"), (6, TUESDAY, "new"), (7, TUESDAY, "g")]
+
+
+def test_removals_can_empty_a_file_and_compaction_joins_the_small_ones(spark, facts):
+    removals = table(spark, "k int", [(2,), (3,), (4,), (99,)])
+    merge = facts.merge(table(spark, LAYOUT, [(6, TUESDAY, "f")]), RULE, [TUESDAY], removals)
+    assert (merge.inserted, merge.removed, merge.changed_days) == (1, 3, {TUESDAY, None})
+    for files in (2, 1):
+        assert tuples_of(facts.read()) == [STORED[0], (6, TUESDAY, "f")]
+        assert len([*Path(facts.path, f"day={TUESDAY}").glob("*.parquet")]) == files
+        facts.compact([TUESDAY])
+
+
+def test_a_stop_between_the_moves_of_a_merge_doubles_no_row_and_is_finished_by_the_next(spark, facts, monkeypatch):
+    def stop_after_one(spark, moves, move_over=staged_files.move_over):
+        move_over(spark, dict([max(moves.items(), key=lambda move: str(TUESDAY) in move[1])]))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError), scratch.scratch_scope(spark):
+        patch.setattr(staged_files, "move_over", stop_after_one)
+        facts.merge(table(spark, LAYOUT, [(1, MONDAY, "new"), (2, TUESDAY, "new"), (5, FRIDAY, "e")]), RULE)
+    assert [value for _, _, value in tuples_of(facts.read())] == ["a", "new", "c", "undated"]
+
+    facts.merge(table(spark, LAYOUT, [(6, FRIDAY, "f")]), RULE)
+    assert [value for _, _, value in tuples_of(facts.read())] == ["new", "new", "c", "undated", "e", "f"]
 
 
 @pytest.mark.parametrize("day", ["on_day", None])
@@ -70,7 +100,7 @@ def test_a_stop_in_the_middle_of_an_overwrite_loses_nothing(spark, tmp_path, mon
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError), scratch.scratch_scope(spark):
         patch.setattr(Table, "_write", stop_after_clearing)
-        stored.merge(table(spark, LAYOUT, [(2, TUESDAY, "new")]), RULE)
+        stored.rewrite(stored.read().replace("b", "new"))
     assert ("c",) not in tuples_of(stored.read(), "v")
 
     stored.merge(table(spark, LAYOUT, [(5, FRIDAY, "e")]), RULE)
