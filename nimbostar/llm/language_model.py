@@ -8,7 +8,8 @@ tokens. It has its own probability for the tokens that follow it ``min_count`` t
 parent, the context without its oldest token, does. It is retained only if its distribution diverges enough from the
 parent's. A token is scored in the longest retained context that ends before it.
 
-The tree grows with the corpus, so it is counted, tested and stored as tables, and texts are scored by a join.
+The tree grows with the corpus, so it is counted, tested and stored as tables, and texts are scored by a join on the
+hashes. Counts, lookups and their answers travel in packed blocks, whose number follows the tokens alone.
 Two shortcuts of bounded size travel with the tasks, and neither changes a result: the most frequent sequences, which
 would be the join's hot keys, and a Bloom filter, which spares the shuffle sequences that cannot match.
 """
@@ -24,27 +25,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from nimbostar.llm.batches import (
-    Words,
-    lists_of,
-    map_texts,
-    run_numbers,
-    run_positions,
-    scramble,
-    struct_of,
-    text_slices,
-)
+
+from nimbostar.llm.batches import Words, run_numbers, run_positions, scramble, text_slices
+from nimbostar.llm.packed_shuffle import BLOCKS, PackedShuffle, small_batches
 from nimbostar.operators.lookup import join_summary
+from nimbostar.schema import ddl
 from nimbostar.sources.scratch import materialize, new_scratch, save_measured, scratch_scope
 
 _END, _NO_GRAM = 1, 0
 _COUNTING_BYTES = 8 << 20
-_TOKENS_PER_BUCKET = 1 << 19
-_SEQUENCES_PER_SHARD = 1 << 19
+_TOKENS_PER_SHARD = 1 << 21
+_SEQUENCES_PER_SHARD = _TEXTS_PER_SHARD = 1 << 19
 _FILTER_BLOCKS = 1 << 21
 
+# The kinds of records that meet in a shard while scoring, in the order in which it reads them.
+_MODEL, _LOOKUPS, _SUMS = range(3)
+# What an occurrence of a sequence adds to a text, and all that is summed for one. They travel as the bits of doubles.
+_TERMS = ["known", "logs", "lift"]
+_TOTALS = ["copies", "tokens", *_TERMS]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -146,46 +145,54 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, places
 
 
-def _count_slices(
-    depth: int, frequent: _BloomFilter, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Count each slice's sequences of one length, and pack them into one row per bucket of hashes.
+def _add_up(records: np.ndarray, summed: slice, number_type: type) -> np.ndarray:
+    """One record per hash. Some fields are summed; the others must follow from the hash."""
+    codes, places = _distinct(records[0])
+    totals = records.take(places, axis=1)
+    for total, values in zip(totals[summed].view(number_type), records[summed].view(number_type)):
+        total[:] = np.bincount(codes, values)
+    return totals
+
+
+def _running_totals(parts: Iterator[tuple[int, np.ndarray]], summed: slice, number_type: type) -> np.ndarray | None:
+    """Add up a shard's records as they arrive, so that a frequent hash takes no more room than a rare one."""
+    totals = None
+    for _, records in parts:
+        totals = _add_up(records if totals is None else np.hstack([totals, records]), summed, number_type)
+    return totals
+
+
+def _count_slice(depth: int, frequent: _BloomFilter, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Records of sequence, context and count for a slice's sequences of one length.
 
     A sequence occurs no more often than its parts, so both of those that are one token shorter must be ``frequent``.
     """
-    for tokens, lengths in _token_slices(batches):
-        *_, (contexts, grams, shorter) = _grams(tokens, lengths, depth)
-        possible = frequent.passes(shorter)
-        possible = np.flatnonzero(possible & np.roll(possible, 1) & (grams != _NO_GRAM))
-        codes, places = _distinct(grams[possible])
-        places = possible[places]
-        bucket = grams[places] % buckets
-        # Equal contexts lie side by side, where they compress well.
-        order = np.argsort((bucket << 32) | (contexts[places] & 0xFFFFFFFF))
-        used, sizes = np.unique(bucket, return_counts=True)
-        places, counts = places[order], np.bincount(codes)[order].astype(np.int32)
-        packed = {"context": contexts[places], "shorter": shorter[places], "count": counts}
-        yield pa.record_batch({"bucket": used, **{name: lists_of(values, sizes) for name, values in packed.items()}})
+    *_, (contexts, grams, shorter) = _grams(tokens, lengths, depth)
+    possible = frequent.passes(shorter)
+    possible = np.flatnonzero(possible & np.roll(possible, 1) & (grams != _NO_GRAM))
+    codes, places = _distinct(grams[possible])
+    return np.stack([grams[possible[places]], contexts[possible[places]], np.bincount(codes)])
 
 
 def _frequent_sequences(texts: DataFrame, depth: int, parts: _BloomFilter, tokens: int, min_count: int) -> DataFrame:
     """The exact count of every context of one length with a next token, where it reaches ``min_count``."""
+    shuffle = _shuffle_for(texts, tokens // _TOKENS_PER_SHARD)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return shuffle.pack(_count_slice(depth, parts, *sliced) for sliced in _token_slices(batches))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (totals := _running_totals(shuffle.unpack(batches), slice(2, 3), np.int64)) is not None:
+            grams, contexts, counts = totals.compress(totals[2] >= min_count, axis=1)
+            shorter = grams - scramble(contexts)
+            yield pa.record_batch({"gram": grams, "context": contexts, "shorter": shorter, "count": counts})
+
+    counted = shuffle.deliver(texts.mapInArrow(count, BLOCKS))
+    return counted.mapInArrow(add_up, "gram bigint, context bigint, shorter bigint, count bigint")
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        contexts, shorter, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in bucket.column_names[1:])
-        grams = _gram_of(contexts, shorter)
-        codes, places = _distinct(grams)
-        totals = np.bincount(codes, counts).astype(np.int64)
-        places, totals = places[totals >= min_count], totals[totals >= min_count]
-        found = {"gram": grams[places], "context": contexts[places], "shorter": shorter[places], "count": totals}
-        return pa.table(found)
-
-    buckets = max(tokens // _TOKENS_PER_BUCKET, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = texts.mapInArrow(
-        partial(_count_slices, depth, parts, buckets),
-        "bucket bigint, context array<bigint>, shorter array<bigint>, count array<int>",
-    )
-    return packed.groupBy("bucket").applyInArrow(add_up, "gram bigint, context bigint, shorter bigint, count bigint")
+
+def _shuffle_for(rows: DataFrame, full_shards: int) -> PackedShuffle:
+    return PackedShuffle(max(full_shards + 1, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def _stored(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -271,48 +278,74 @@ def fit_suffix_tree(
     return SuffixTreeModel(sequences, train_tokens, distinct_tokens, retained, hot, stored, rows)
 
 
-def _terms(sequences: pa.Table) -> pd.DataFrame:
-    """By hash, what one occurrence of a sequence adds to a text's sums."""
-    gram, count, is_word, lift = (sequences[name].to_numpy() for name in ("gram", "count", "is_word", "lift"))
+def _terms(sequences: pa.Table | pa.RecordBatch) -> pd.DataFrame:
+    """The ``_TERMS`` of sequences, by their hash."""
+    gram, count, is_word, lift = (np.asarray(sequences[name]) for name in ("gram", "count", "is_word", "lift"))
     return pd.DataFrame({"known": is_word, "logs": is_word * np.log10(count + 1), "lift": lift}, gram, dtype=float)
 
 
-def _add_terms(terms: pd.DataFrame, grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[dict, np.ndarray]:
+def _add_terms(terms: pd.DataFrame, grams: np.ndarray, text: np.ndarray, texts: int) -> tuple[list, np.ndarray]:
     """Per text, the sums over those of its sequences that ``terms`` has; and which ones those are."""
     places = terms.index.get_indexer(grams)
     found = places >= 0
     text, places = text[found], places[found]
-    return {name: np.bincount(text, terms[name].to_numpy()[places], texts).astype(float) for name in terms}, found
-
-
-def _walk(hot: pd.DataFrame, stored: _BloomFilter, depth: int, shards: int, texts: pa.Array) -> pa.StructArray:
-    """Per text: the sums over its hot sequences, and the others by the shard of the model that may have them."""
-    tokens, lengths = _tokens(texts)
-    grams = np.column_stack([tokens, *(grams for _, grams, _ in _grams(tokens, lengths, depth))]).ravel()
-    possible = np.flatnonzero(stored.passes(grams))
-    grams, text = grams[possible], run_numbers(lengths * (depth + 1))[possible]
-    sums, is_hot = _add_terms(hot, grams, text, len(lengths))
-    grams = grams[~is_hot]
-    part = text[~is_hot].astype(np.int64) * shards + grams % shards
-    parts, sizes = np.unique(part, return_counts=True)
-    rare = struct_of(shard=parts % shards, grams=lists_of(grams[np.argsort(part)], sizes))
-    rare = lists_of(rare, np.bincount(parts // shards, minlength=len(lengths)))
-    return struct_of(sums=struct_of(tokens=lengths, **sums), rare=rare)
-
-
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold one shard of the model, whose rows come first, and add up the lists of sequences that follow."""
-    shard, terms = [], None
-    for batch in batches:
-        asked = batch.filter(batch["gram"].is_null())
-        if terms is None:
-            shard.append(batch.select(["gram", "count", "is_word", "lift"]).drop_null())
-            if not len(asked):
-                continue
-            terms = _terms(pa.Table.from_batches(shard))
-        text = run_numbers(asked["grams"].value_lengths().fill_null(0).to_numpy())
-        sums, _ = _add_terms(terms, asked["grams"].flatten().to_numpy(), text, len(asked))
-        yield pa.record_batch({name: asked[name] for name in ("id", "text_hash", "sums")} | sums)
+    return [np.bincount(text, terms[name].to_numpy()[places], texts) for name in _TERMS], found
+
+
+def _as_records(hashes: np.ndarray, doubles: list[np.ndarray] | np.ndarray) -> np.ndarray:
+    return np.vstack([hashes, np.array(doubles, float).view(np.int64)])
+
+
+@dataclass(frozen=True)
+class _Scoring:
+    """The steps of the join between texts and model, as they run in the tasks. A text is known by a hashed ``key``."""
+
+    shuffle: PackedShuffle
+
+    def send_model(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (_as_records(terms.index, terms.to_numpy().T) for terms in map(_terms, batches))
+        return self.shuffle.pack(records, _MODEL)
+
+    def walk(
+        self, hot: pd.DataFrame, stored: _BloomFilter, depth: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Sum each text's hot sequences, and send its others to the shard of the model that may have them."""
+
+        def lookups(batch: pa.RecordBatch, sums: list[np.ndarray]) -> Iterator[np.ndarray]:
+            waiting = batch["key"].to_numpy()
+            for tokens, lengths in map(_tokens, text_slices(batch["text"])):
+                keys, waiting = np.split(waiting, [len(lengths)])
+                grams = np.column_stack([tokens, *(grams for _, grams, _ in _grams(tokens, lengths, depth))]).ravel()
+                possible = np.flatnonzero(stored.passes(grams))
+                grams, text = grams[possible], run_numbers(lengths * (depth + 1))[possible]
+                terms, is_hot = _add_terms(hot, grams, text, len(keys))
+                sums.append(_as_records(keys, [np.ones(len(keys)), lengths, *terms]))
+                yield np.stack([grams[~is_hot], keys[text[~is_hot]]])
+
+        for batch in batches:
+            yield from self.shuffle.pack(lookups(batch, hot_sums := []), _LOOKUPS)
+            yield from self.shuffle.pack(hot_sums, _SUMS)
+
+    def look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold one shard of the model, and send each text the sums over its sequences in that shard."""
+
+        def answers() -> Iterator[np.ndarray]:
+            terms = pd.DataFrame(index=np.empty(0, np.int64), columns=_TERMS, dtype=float)
+            for kind, records in self.shuffle.unpack(batches):
+                if kind == _MODEL:
+                    terms = pd.concat([terms, pd.DataFrame(records[1:].view(float).T, records[0], _TERMS)])
+                elif kind == _LOOKUPS:
+                    text, keys = pd.factorize(records[1])
+                    sums, _ = _add_terms(terms, records[0], text, len(keys))
+                    yield _as_records(keys, [*np.zeros((2, len(keys))), *sums])
+                else:
+                    yield records
+
+        return self.shuffle.pack(answers(), _SUMS)
+
+    def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (totals := _running_totals(self.shuffle.unpack(batches), slice(1, None), float)) is not None:
+            yield pa.record_batch([totals[0], *totals[1:].view(float)], ["key", *_TOTALS])
 
 
 def score_texts(
@@ -322,39 +355,23 @@ def score_texts(
 
     The scores are the text's log10 probability at the root alone and in the whole tree; all unseen words are one
     symbol. A model that was fitted on no rows gives 0. Frequent sequences are scored in the scanning task, so
-    the join with the model has no hot key. The others travel as one list per text and shard of the model.
+    the join with the model has no hot key.
     """
-    text, row, terms = documents[text_column], ["id", "text_hash"], "known double, logs double, lift double"
-    shards = max(model.size // _SEQUENCES_PER_SHARD + 1, documents.sparkSession.sparkContext.defaultParallelism)
-    fields = f"sums struct<tokens bigint, {terms}>, rare array<struct<shard bigint, grams array<bigint>>>"
-    walk = map_texts(partial(_walk, model.hot, model.stored, len(model.retained), shards), text, fields)
-    walked = documents.select(documents[id_column].alias("id"), F.xxhash64(text).alias("text_hash"), walk.alias("walk"))
-    # A row's sums ride on its first list. Without one, they go to any shard by themselves.
-    lists = walked.select(*row, "walk.sums", F.posexplode_outer("walk.rare").alias("place", "rare")).select(
-        *row,
-        F.when(F.coalesce("place", F.lit(0)) == 0, F.col("sums")).alias("sums"),
-        F.coalesce("rare.shard", F.pmod(F.xxhash64(*row), F.lit(shards))).alias("shard"),
-        "rare.grams",
-    )
-    # The model's lists are empty rather than null, because Spark is slow to turn a run of null lists into Arrow.
-    sequences = model.sequences.withColumns({"shard": F.pmod("gram", F.lit(shards)), "grams": F.array()})
-    totals = (
-        lists.unionByName(sequences, allowMissingColumns=True)
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .sortWithinPartitions(F.isnull("gram"))
-        .mapInArrow(_look_up, StructType([*lists.select(*row, "sums").schema, *StructType.fromDDL(terms)]))
-        .groupBy(*row)
-        .agg(
-            F.count("sums").alias("copies"),
-            F.max("sums.tokens").alias("tokens"),
-            *((F.max(f"sums.{name}") + F.sum(name) / F.count("sums")).alias(name) for name in model.hot),
-        )
-    )
-    base_score = F.col("logs") - F.col("tokens") * math.log10(model.train_tokens + model.distinct_tokens + 1)
-    return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    rows = documents.select(id_column, text_column).toDF("id", "text").withColumn("key", F.xxhash64("id", "text"))
+    shuffle = _shuffle_for(rows, max(model.size // _SEQUENCES_PER_SHARD, rows.count() // _TEXTS_PER_SHARD))
+    steps = _Scoring(shuffle)
+    asked = rows.drop("id").mapInArrow(partial(steps.walk, model.hot, model.stored, len(model.retained)), BLOCKS)
+    met = shuffle.deliver(asked.union(model.sequences.mapInArrow(steps.send_model, BLOCKS)))
+    answers = shuffle.deliver(met.sortWithinPartitions("kind").mapInArrow(steps.look_up, BLOCKS))
+    with small_batches(documents.sparkSession):
+        totals = materialize(answers.mapInArrow(steps.add_up, f"key bigint, {ddl(_TOTALS, 'double')}"), "text-totals")
+
+    tokens, known, logs, lift = (F.col(name) / F.col("copies") for name in _TOTALS[1:])
+    base_score = logs - tokens * math.log10(model.train_tokens + model.distinct_tokens + 1)
+    return rows.join(totals, "key").select(
         F.col("id").alias(id_column),
-        F.col("tokens").alias("n_tokens"),
-        F.col("known").cast("bigint").alias("n_known"),
+        tokens.cast("bigint").alias("n_tokens"),
+        known.cast("bigint").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + lift).alias("score"),
     )

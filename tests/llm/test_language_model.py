@@ -5,7 +5,9 @@ from dataclasses import replace
 
 import pytest
 
+from nimbostar.llm import language_model
 from nimbostar.llm.language_model import TreeSettings, fit_suffix_tree, score_texts
+from nimbostar.llm.packed_shuffle import PackedShuffle
 from tests.llm.corpus import ODD_TEXTS, documents, random_words, words_of
 from tests.support import rows_of, tuples_of
 
@@ -89,6 +91,14 @@ def test_scores_do_not_depend_on_which_sequences_travel_with_the_tasks(spark):
     assert others == [pytest.approx(expected)] * 2
 
 
+def test_scores_do_not_depend_on_how_many_shards_and_hops_there_are(spark, monkeypatch):
+    texts, settings = documents(spark, [*enumerate(made_up_texts(1, 100) + ODD_TEXTS)]), replace(SETTINGS, max_depth=1)
+    expected = dict(tuples_of(score_texts(texts, fit_suffix_tree(texts, settings)), "doc_id", "score"))
+    monkeypatch.setattr(language_model, "_shuffle_for", lambda *_: PackedShuffle(13, routes=4, block_records=16))
+    found = dict(tuples_of(score_texts(texts, fit_suffix_tree(texts, settings)), "doc_id", "score"))
+    assert found == pytest.approx(expected)
+
+
 def test_repeated_rows_shared_ids_and_null_ids_are_each_scored_alone(spark):
     model = fit_suffix_tree(documents(spark, [(1, "a b")]))
     scores = score_texts(documents(spark, [(1, "a x"), (1, "a x"), (1, "b"), (None, "a x")]), model)
