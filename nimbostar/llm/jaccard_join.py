@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nimbostar.llm.batches import lists_of, map_texts, struct_of
 from nimbostar.llm.parity_sketch import Similarity, band_entries, bit_sketch, in_lowest_band, set_digest, shingle_sets
 from nimbostar.llm.rows import broadcast_if_few, one_row_per_key, row_identity
-from nimbostar.llm.sketch_join import neighborhoods
+from nimbostar.llm.sketch_join import neighborhoods, split_crowd
 from nimbostar.operators.components import connected_components
 from nimbostar.operators.lookup import join_summary
 from nimbostar.sources.scratch import materialize, new_scratch, save, scratch_scope
@@ -143,14 +143,7 @@ class _Search:
         The blocks of a neighborhood's largest group are never compared with each other, so a large group of
         near copies costs only as much as there are outsiders next to it.
         """
-        groups = grouped.groupBy("neighborhood", "root").count()
-        mixed = groups.groupBy("neighborhood").agg(
-            F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("groups")
-        )
-        members = join_summary(grouped, mixed.where("groups > 1"), ["neighborhood"])
-        members = members.select("neighborhood", "node", "root", F.expr("root <> largest").alias("outside"))
-        members = materialize(self._with_sketches(members), "mixed-neighborhoods")
-
+        members = self.mixed_neighborhoods(grouped)
         outside, outer, block = F.col("outside"), F.col("outer"), F.col("block")
         sizes = members.groupBy("neighborhood").agg(
             _blocks_for(outside).alias("outer"), _blocks_for(~outside).alias("inner")
@@ -165,6 +158,28 @@ class _Search:
         )
         return self._verified(self._pairs_in(tiles, every_pair=True))
 
+    def mixed_neighborhoods(self, grouped: DataFrame) -> DataFrame:
+        """The members of neighborhoods with several groups, after those with many outsiders have been split."""
+        members = self._mixed(grouped)
+        crowded = members.where("outside").groupBy("neighborhood").count().where(F.col("count") > 2 * _BLOCK_MEMBERS)
+        crowded = materialize(crowded, "crowded-neighborhoods")
+        if crowded.isEmpty():
+            return members
+        crowd = members.join(crowded, "neighborhood", "left_semi").select("node", "root")
+        crowd = materialize(crowd.distinct(), "crowd")
+        split = split_crowd(self.candidates.join(crowd, "node", "left_semi"), self.ratio).join(crowd, "node")
+        return members.join(crowded, "neighborhood", "left_anti").unionByName(self._mixed(split))
+
+    def _mixed(self, grouped: DataFrame) -> DataFrame:
+        """Say of each member whether it is ``outside`` its neighborhood's largest group, and add its sketch."""
+        groups = grouped.groupBy("neighborhood", "root").count()
+        mixed = groups.groupBy("neighborhood").agg(
+            F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("groups")
+        )
+        members = join_summary(grouped, mixed.where("groups > 1"), ["neighborhood"])
+        members = members.select("neighborhood", "node", "root", F.expr("root <> largest").alias("outside"))
+        return materialize(self._with_sketches(members), "mixed-neighborhoods")
+
     def _with_sketches(self, members: DataFrame) -> DataFrame:
         return members.join(self.candidates.select("node", "size", "sketch"), "node")
 

@@ -136,3 +136,34 @@ def neighborhoods(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
         .select("neighborhood", "node")
         .distinct()
     )
+
+
+def split_crowd(sets: DataFrame, ratio: tuple[int, int]) -> DataFrame:
+    """New rows of ``neighborhood`` and ``node`` for sets (``node``, ``size``, ``shingles``) that crowd each other.
+
+    Texts from one template agree in most parts of their sketches without being similar. What tells them apart are the
+    shingles that they do not all share. Sort every set's shingles, the rarest in the crowd first. All that precede the
+    first one that two sets share belong to their difference. So in the bucket of a shingle, a set has a *reach*: the
+    size of the largest partner for which its remaining shingles suffice. Only sets within reach of each other stay.
+    """
+    shared, union = ratio
+    size, reach = F.col("size"), F.col("reach")
+    uses = sets.select("node", size, F.explode("shingles").alias("shingle"))
+    repeated = uses.groupBy("shingle").count().where("count > 1")
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("bigint")
+    early = (
+        join_summary(uses, repeated, ["shingle"])
+        .withColumn("remaining", remaining)
+        .where(F.col("remaining") * union >= size * shared)
+        .select("node", size, "shingle", F.expr(f"remaining * {union + shared} div {shared} - size").alias("reach"))
+    )
+    early = materialize(early, "early-shingles")
+    # The smaller set of a similar pair reaches at least its own size.
+    buckets = early.where(reach >= size).groupBy("shingle")
+    buckets = buckets.agg(F.min(F.struct(size, "node")).alias("smallest"), F.max(reach).alias("farthest"))
+    return (
+        join_summary(early, buckets, ["shingle"])
+        .where((reach >= F.col("smallest.size")) & (size <= F.col("farthest")))
+        .select(F.xxhash64("smallest.node").alias("neighborhood"), "node")
+        .distinct()
+    )

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nimbostar.llm import jaccard_join, sketch_join
 from nimbostar.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -75,9 +76,11 @@ def test_groups_are_the_components_of_all_links(spark, monkeypatch, block_member
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(0.5, shingle_words=2)])
-def test_every_link_between_different_sets_is_listed(spark, monkeypatch, similarity):
+def test_every_link_between_different_sets_is_listed_with_nothing_broadcast(spark, monkeypatch, configure, similarity):
     monkeypatch.setattr(jaccard_join, "_BLOCK_MEMBERS", 30)
     monkeypatch.setattr(sketch_join, "_SHINGLES_PER_SHARD", 1500)
+    monkeypatch.setattr("nimbostar.llm.rows.BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = families(3)
     sets = [shingles_of(text, similarity.shingle_words) for text in texts]
     links, membership = similar_pairs(documents(spark, [*enumerate(texts)]).repartition(3), similarity)
@@ -91,6 +94,19 @@ def test_every_link_between_different_sets_is_listed(spark, monkeypatch, similar
     assert tuples_of(links) == sorted(expected)
 
 
+@pytest.mark.parametrize("pages", [1000, 4000])
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, pages):
+    rng = random.Random(5)
+    template = random_words(rng, 170, 10**6)
+    texts = [template + random_words(rng, 32, 10**6) for _ in range(pages)]
+    texts += [text[:-3] for text in texts[::100]]
+    corpus = documents(spark, [*enumerate(map(" ".join, texts))])
+    search = jaccard_join._Search.over(corpus, Similarity(), "doc_id", "text")
+    compared = search.mixed_neighborhoods(search.members.withColumn("root", F.col("node")))
+    pairs = sum(size * (size - 1) // 2 for (size,) in tuples_of(compared.groupBy("neighborhood").count(), "count"))
+    assert pages // 100 <= pairs <= 3 * pages // 100
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     words = random_words(random.Random(4), 150_000, 10**6)
     long, end_changed = " ".join(words), " ".join(words[:90_000] + words[:89_999:-1])
