@@ -9,16 +9,19 @@ from nimbostar.llm.byte_bpe import BytePairCodec
 from nimbostar.llm.decontamination import Benchmark, MatchSettings, drop_contaminated
 from nimbostar.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from nimbostar.llm.html_text import extract_main_text
+from nimbostar.llm.infilling import InfillSettings, fill_in_middle
 from nimbostar.llm.jaccard_join import drop_near_duplicates
 from nimbostar.llm.language_model import fit_suffix_tree, score_texts
 from nimbostar.llm.licenses import scan_licenses
 from nimbostar.llm.parity_sketch import Similarity
 from nimbostar.llm.queries import CONTEXT_TOKENS, TOXIC_FROM
+from nimbostar.llm.ranked_search import LexicalIndex, RankingSettings
 from nimbostar.llm.token_counts import TokenCounter, count_tokens
 from nimbostar.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
+from nimbostar.llm.vector_search import MultiIndex, SearchSettings
 from nimbostar.session import build_session
 from nimbostar.sources.files import exists
-from nimbostar.sources.scratch import scratch_scope
+from nimbostar.sources.scratch import new_scratch, scratch_scope
 
 
 def _extract(pages: DataFrame, _: Namespace) -> DataFrame:
@@ -35,7 +38,10 @@ def _drop_toxic(documents: DataFrame, options: Namespace) -> DataFrame:
 
 def _drop_copies(documents: DataFrame, options: Namespace) -> DataFrame:
     """Drop the copies within a delivery, and the texts that earlier deliveries brought."""
-    return drop_exact_duplicates(documents, DigestIndex(documents.sparkSession, options.index, options.buckets))
+    new = drop_exact_duplicates(documents, index := DigestIndex(documents.sparkSession, options.index, options.buckets))
+    if options.compact:
+        index.compact()
+    return new
 
 
 def _drop_near_copies(documents: DataFrame, options: Namespace) -> DataFrame:
@@ -70,6 +76,27 @@ def _encode(documents: DataFrame, options: Namespace) -> DataFrame:
     return BytePairCodec.from_file(options.vocabulary).tokenize(documents).drop("decoded")
 
 
+def _infill(documents: DataFrame, options: Namespace) -> DataFrame:
+    """Turn a share of the documents into fill-in-the-middle examples."""
+    return fill_in_middle(documents, InfillSettings(options.seed, options.percent, unit=options.unit))
+
+
+def _search(documents: DataFrame, options: Namespace) -> DataFrame:
+    """Rank the documents for each of some search texts."""
+    spark = documents.sparkSession
+    index = LexicalIndex.build(documents, new_scratch(spark, "lexical-index"))
+    return index.search(spark.read.parquet(options.items), RankingSettings(options.hits))
+
+
+def _neighbors(embeddings: DataFrame, options: Namespace) -> DataFrame:
+    """Find the embeddings (vec_id, embedding) with the largest inner product for each of some others."""
+    spark, settings = embeddings.sparkSession, SearchSettings(options.hits, options.recall)
+    index, queries = MultiIndex.build(embeddings, new_scratch(spark, "vectors")), spark.read.parquet(options.queries)
+    budget, recall = index.calibrate(queries, settings)
+    print(f"visiting {budget} of {index.cell_sizes.sum()} entries finds {recall:.1%} of a sample's true neighbors")
+    return index.search(queries, settings, budget)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m nimbostar.llm", description="Prepare a text corpus for training.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
@@ -88,6 +115,7 @@ def _parser() -> ArgumentParser:
     job = add("drop-copies", _drop_copies)
     job.add_argument("--index", required=True, help="the absolute path of the digest index, made on first use")
     job.add_argument("--buckets", type=int, help="the number of buckets of a new index")
+    job.add_argument("--compact", action="store_true", help="afterwards, make each bucket of the index one file")
     job = add("drop-near-copies", _drop_near_copies)
     job.add_argument("--threshold", type=float, default=Similarity.threshold, help="the least Jaccard index of a link")
     job.add_argument("--shingle-words", type=int, default=Similarity.shingle_words)
@@ -100,6 +128,17 @@ def _parser() -> ArgumentParser:
     job.add_argument("--vocabulary", required=True, help="a byte-level tokenizer.json")
     job.add_argument("--limit", type=int, default=CONTEXT_TOKENS, help="documents with more tokens are marked")
     add("encode", _encode).add_argument("--vocabulary", required=True, help="a .tiktoken file of ranks")
+    job = add("infill", _infill)
+    job.add_argument("--seed", type=int, default=InfillSettings.seed)
+    job.add_argument("--percent", type=int, default=InfillSettings.percent, help="the share that is rearranged")
+    job.add_argument("--unit", choices=("token", "character"), default=InfillSettings.unit, help="what is never cut")
+    job = add("search", _search)
+    job.add_argument("--items", required=True, help="a table of item_id and text")
+    job.add_argument("--hits", type=int, default=RankingSettings.hits)
+    job = add("neighbors", _neighbors)
+    job.add_argument("--queries", required=True, help="a table of vec_id and embedding")
+    job.add_argument("--hits", type=int, default=SearchSettings.neighbors)
+    job.add_argument("--recall", type=float, default=SearchSettings.recall, help="the share of true neighbors to find")
     return parser
 
 

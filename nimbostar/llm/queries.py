@@ -54,10 +54,26 @@ def tokens_with_digests(documents: DataFrame) -> DataFrame:
     return tokens.select("doc_id", "n_tokens", *digests, "packed_ids")
 
 
+def _with_hex_digest(marks: DataFrame) -> DataFrame:
+    return marks.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays of its equal texts."""
-    marks = mark_duplicates(read_table(spark, sf_dir, "documents"), new_digest_index(spark))
-    return marks.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    return _with_hex_digest(mark_duplicates(read_table(spark, sf_dir, "documents"), new_digest_index(spark)))
+
+
+def incremental_exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents as two deliveries, by a hash of their ids, each with the verdict that it got on arrival.
+
+    The first fills a digest index, which is compacted and opened anew. A text of the second stays only if the index
+    lacks it; otherwise its ``keep_id`` names the document of the first that brought it.
+    """
+    documents, comes_later = read_table(spark, sf_dir, "documents"), in_fold("doc_id", folds=2, fold=1)
+    first = mark_duplicates(documents.where(~comes_later), index := new_digest_index(spark))
+    index.compact()
+    second = mark_duplicates(documents.where(comes_later), DigestIndex(spark, index.folder))
+    return _with_hex_digest(first.withColumn("delivery", F.lit(1)).union(second.withColumn("delivery", F.lit(2))))
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,17 +32,26 @@ def test_jobs_chain_from_pages_to_token_ids(spark, stored, tokenizer_folder):
     assert tuples_of(spark.read.parquet(tokens), "doc_id", "n_tokens") == [(0, 2)]
 
 
-@pytest.mark.parametrize("job", ["scan-licenses", "score", "count-tokens"])
+@pytest.mark.parametrize("job", ["scan-licenses", "score", "count-tokens", "infill"])
 def test_a_report_has_a_row_for_each_document(spark, stored, tokenizer_folder, job):
     source = stored("documents", "doc_id bigint, text string", [(1, "All rights reserved"), (2, None)])
     options = ["--vocabulary", f"{tokenizer_folder}/byte_bpe_50k.json"] if job == "count-tokens" else []
     assert tuples_of(spark.read.parquet(run(spark, job, source, *options)), "doc_id") == [(1,), (2,)]
 
 
+def test_texts_and_vectors_are_searched(spark, stored):
+    texts = stored("documents", "doc_id bigint, text string", [(1, "a meadow"), (2, "a river")])
+    hits = run(spark, "search", texts, "--items", stored("items", "item_id bigint, text string", [(9, QUESTION)]))
+    assert tuples_of(spark.read.parquet(hits), "item_id", "doc_id") == [(9, 2)]
+    vectors = stored("vectors", "vec_id bigint, embedding array<float>", [(1, [1, 0]), (2, [2, 1]), (3, [0, 3])])
+    hits = run(spark, "neighbors", vectors, "--queries", vectors, "--hits", "1")
+    assert tuples_of(spark.read.parquet(hits), "query_id", "vec_id") == [(1, 2), (2, 3), (3, 2)]
+
+
 def test_the_digest_index_outlasts_a_job_and_no_target_is_overwritten(spark, stored, tmp_path):
     layout, index = "doc_id bigint, text string", ("--index", str(tmp_path / "index"), "--buckets", "2")
     first, second = stored("first", layout, [(1, "old")]), stored("second", layout, [(2, "OLD"), (3, "new")])
-    run(spark, "drop-copies", first, *index)
+    run(spark, "drop-copies", first, *index, "--compact")
     assert tuples_of(spark.read.parquet(run(spark, "drop-copies", second, *index))) == [(3, "new")]
     with pytest.raises(SystemExit, match="exists already"):
         run(spark, "drop-copies", second, *index)

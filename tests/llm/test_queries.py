@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 
 import duckdb
 import numpy as np
@@ -26,13 +27,23 @@ def test_a_query_equals_its_sql(spark, snapshot_folder, name):
     assert_same_rows(rows_of(getattr(queries, name)(spark, snapshot_folder)), expected)
 
 
+def test_a_text_of_the_second_delivery_stays_only_if_the_first_lacked_it(spark, snapshot_folder):
+    rows = tuples_of(queries.read_table(spark, snapshot_folder, "documents"), "doc_id", "text")
+    rows = [(doc_id, zlib.crc32(b"%d" % doc_id) % 2 + 1, text.encode().lower()) for doc_id, text in rows]
+    keepers = {text: doc_id for doc_id, _, text in sorted(rows, key=lambda row: (-row[1], row[0]))}
+    found = tuples_of(queries.incremental_exact_dedup(spark, snapshot_folder), "doc_id", "delivery", "keep_id", "kept")
+    assert found == [(doc_id, delivery, keepers[text], doc_id == keepers[text]) for doc_id, delivery, text in rows]
+    assert any(keep_id < doc_id for doc_id, _, keep_id, _ in found)
+
+
 def test_contexts_predict_held_out_texts_better_than_word_counts(spark, snapshot_folder):
     held_out = rows_of(queries.language_model_scores(spark, snapshot_folder).where("held_out"))
     assert sum(row["base_score"] < row["score"] < 0 for row in held_out) > 0.85 * len(held_out)
 
 
 def test_nearest_vectors_reach_the_recall_with_exact_scores(spark, snapshot_folder):
-    ids, vectors = map(np.array, zip(*tuples_of(queries.read_table(spark, snapshot_folder, "embeddings").drop("label"))))
+    embeddings = queries.read_table(spark, snapshot_folder, "embeddings")
+    ids, vectors = map(np.array, zip(*tuples_of(embeddings, "vec_id", "embedding")))
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     nearest = ((row, column) for row in np.flatnonzero(ids % 20 == 0) for column in np.argsort(-scores[row])[:20])
@@ -92,3 +103,13 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path, token
         assert_columns_survive(docs)
     digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     assert tuples_of(corpus_pipeline.run(spark, folder), "doc_id", "decoded_sha256") == tuples_of(digests)
+
+
+@pytest.mark.parametrize("empty", [True, False])
+def test_the_pipeline_takes_an_empty_table_repeated_rows_and_a_very_long_text(spark, tmp_path, tokenizer_folder, empty):
+    rows = [] if empty else [(None, "no id"), (1, "twice"), (2, " ".join(f"w{number}" for number in range(200_000)))]
+    documents(spark, rows * 2).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, "item_id bigint, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
+    digests = documents(spark, rows).select("doc_id", F.sha2("text", 256))
+    assert tuples_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "decoded_sha256") == tuples_of(digests)
