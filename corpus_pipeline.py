@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop what is toxic, copied or leaked, and encode the rest.
 
 A stage takes a session, the documents that the stage before kept, and the folder that holds the ``labels`` and
-``benchmark`` tables. All but the last return the documents that stay, with all their columns.
+``benchmark`` tables. All but the last return the documents that stay, with all their columns, whatever those
+are named. Every stage works on whole texts of any length, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,40 @@ from nimbostar.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the lexicon on the labelled documents, and drop all that it rejects."""
+    """Fit the lexicon on the labelled documents, and drop all that it rejects.
+
+    Null and empty texts stay. Each row is judged by its text alone, whatever its id and however often it comes.
+    """
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")), TOXIC_FROM)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest id."""
+    """Of equal texts, keep the document with the largest id.
+
+    A null text equals an empty one, a null id stays only if its text has no other, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs, new_digest_index(spark))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep the document with the smallest id."""
+    """Of each group of similar texts, keep the document with the smallest id.
+
+    A text without words is similar to nothing, a null id stays only in a group without another, and a repeated row
+    stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a test item."""
+    """Drop the documents that contain a test item. Null and empty texts stay, and so do all copies of a clean row."""
     return drop_contaminated(docs, Benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into packed token ids, with digests that show it to decode unchanged."""
+    """Turn each document into packed token ids, with digests that show it to decode unchanged.
+
+    Every row gives one; a null text has no tokens, like an empty one.
+    """
     return tokens_with_digests(docs)
 
 
