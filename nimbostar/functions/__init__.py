@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and accept a column or its name."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names for SQL. As text, a wide projection reaches the JVM in one call instead of several per column."""
+    return ["`{}`".format(name.replace("`", "``")) for name in names]
+
+
+def struct_sql(names: Iterable[str]) -> str:
+    return f"struct({', '.join(quoted(names))})"
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly value so that later filters see it as a plain column.
 

@@ -24,8 +24,13 @@ def trimmed(value: ColumnOrName) -> Column:
 
 
 def blank_to_null(value: ColumnOrName) -> Column:
-    """The value as a cell: trimmed, and null if that leaves nothing."""
-    return F.nullif(trimmed(value), F.lit(""))
+    """The value as a cell: trimmed, and null if that leaves nothing.
+
+    Nearly all values are cells already, which their first and last byte show far faster than trimming does.
+    """
+    value, lowest = as_column(value), chr(len(PADDING))
+    is_cell = (value >= lowest) & (F.substring(value.cast("binary"), -1, 1) >= lowest.encode())
+    return F.when(is_cell, value).otherwise(F.nullif(trimmed(value), F.lit("")))
 
 
 def has_content(value: ColumnOrName) -> Column:

@@ -3,11 +3,11 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbostar.functions import ColumnOrName
 from nimbostar.functions.times import date_key
 
 
@@ -31,11 +31,13 @@ class Calendar:
     def __contains__(self, day: date | None) -> bool:
         return day is not None and self.first_day <= day <= self.last_day
 
-    def holds(self, time: ColumnOrName) -> Column:
+    @cache
+    def holds(self, time: str) -> Column:
         """Whether a date or time lies in the calendar; false for null."""
         return F.coalesce(F.to_date(time).between(self.first_day, self.last_day), F.lit(False))
 
-    def key(self, time: ColumnOrName) -> Column:
+    @cache
+    def key(self, time: str) -> Column:
         """The ``date_sk`` of a date or time; null outside the calendar."""
         return F.when(self.holds(time), date_key(F.to_date(time)))
 

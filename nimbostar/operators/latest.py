@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nimbostar.functions import quoted, struct_sql
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` columns for each key. Null keys form one group.
@@ -13,5 +15,5 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     on partitioning. Each task reduces a key to one row before the shuffle, however hot the key is.
     """
     others = [name for name in rows.columns if name not in {*keys, *order}]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    latest = rows.groupBy(*keys).agg(F.expr(f"max({struct_sql([*order, *others])}) as _latest"))
+    return latest.selectExpr(*(name if name in quoted(keys) else f"_latest.{name}" for name in quoted(rows.columns)))

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nimbostar.functions import quoted, struct_sql
 from nimbostar.functions.changes import any_changed
 
 ACTION = "merge_action"
@@ -56,10 +58,14 @@ def with_actions(target: DataFrame, source: DataFrame, rule: MergeRule, carried:
 
     Of the target, only those, the keys and the compared columns are read.
     """
-    stored = target.select(*rule.keys, F.struct(F.lit(True), *rule.compare).alias("_old"), *carried)
-    old = F.col("_old")
-    action = F.when(old.isNull(), INSERT).when(any_changed(old, F.struct(*rule.compare), rule.compare), UPDATE)
-    return source.join(stored, list(rule.keys), "left").withColumn(ACTION, action.otherwise(KEEP)).drop("_old")
+    stored = target.selectExpr(*quoted([*rule.keys, *carried]), f"{struct_sql(rule.compare or rule.keys)} as _old")
+    return source.join(stored, list(rule.keys), "left").withColumn(ACTION, _action(rule.compare)).drop("_old")
+
+
+@cache
+def _action(compared: tuple[str, ...]) -> Column:
+    old, new = F.col("_old"), F.struct(*compared)
+    return F.when(old.isNull(), INSERT).when(any_changed(old, new, compared), UPDATE).otherwise(KEEP)
 
 
 def upsert_changes(
@@ -85,30 +91,27 @@ def upsert_changes(
 
 def updated_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The target's own rows after the upsert. The source's keys must be unique."""
-    watched = ", ".join(f"`{name}`" for name in rule.compare)
-    offered = source.select(*rule.keys, F.expr(f"struct({watched}) as _watched"), F.struct(*rule.update).alias("_new"))
-    differs = F.expr(f"_new is not null and not _watched <=> struct({watched})")
+    watched, updated = struct_sql(rule.compare), quoted(rule.update)
+    offered = source.selectExpr(*quoted(rule.keys), f"{watched} as _watched", f"{struct_sql(rule.update)} as _new")
+    differs = F.expr(f"_new is not null and not _watched <=> {watched}")
     met = target.join(offered, list(rule.keys), "left").withColumn("_differs", differs)
-    picked = {name: f"if(_differs, _new.`{name}`, `{name}`) as `{name}`" for name in rule.update}
-    return met.selectExpr(*(picked.get(name, f"`{name}`") for name in target.columns))
+    picked = {name: f"if(_differs, _new.{name}, {name}) as {name}" for name in updated}
+    return met.selectExpr(*(picked.get(name, name) for name in quoted(target.columns)))
 
 
 def _require_unique_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Check the keys inside the plan; the check shares its shuffle and sort with the merge's join."""
-    key = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
-    null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    verdict = (
-        F.when(F.col("_copy") > 1, F.raise_error(F.concat(F.lit("repeated merge key "), key)))
-        .when(null_key, F.raise_error(F.concat(F.lit("null merge key "), key)))
-        .otherwise(True)
-    )
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    return rows.withColumn("_copy", copy).where(verdict).drop("_copy")
+    listed, key = ", ".join(quoted(keys)), f"to_json({struct_sql(keys)}, map('ignoreNullFields', 'false'))"
+    null_key = " or ".join(f"{name} is null" for name in quoted(keys))
+    verdict = f"""case when _copy > 1 then raise_error('repeated merge key ' || {key})
+        when {null_key} then raise_error('null merge key ' || {key}) else true end"""
+    numbered = rows.selectExpr("*", f"row_number() over (partition by {listed} order by {listed}) as _copy")
+    return numbered.where(verdict).drop("_copy")
 
 
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks: what an insert-only merge appends."""
-    return source.join(target.select(*keys), list(keys), "left_anti").select(*source.columns)
+    return source.join(target.select(*keys), list(keys), "left_anti").selectExpr(*quoted(source.columns))
 
 
 def require_columns(names: Sequence[str], target: StructType) -> None:

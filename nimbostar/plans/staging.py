@@ -1,7 +1,8 @@
 """The staging layer: the newest sound raw row per key, typed and hashed.
 
 Rows are deduplicated while they are still text, so only the survivors are parsed. Hashes are taken from
-the feed's own spelling of the values.
+the feed's own spelling of the values. The wide projections take longer to build than a small load takes to run,
+so each is built once.
 """
 
 from collections.abc import Sequence
@@ -32,8 +33,13 @@ RESERVED_NAMES = (
 )
 
 
+@cache
+def _recency() -> Column:
+    return recency("batch_id", F.struct("site", "arrival"))
+
+
 def _newest(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sound = raw.where(F.isnull("bad_columns")).withColumn("recency", recency("batch_id", F.struct("site", "arrival")))
+    sound = raw.where("bad_columns is null").withColumn("recency", _recency())
     return latest_per_key(sound.drop("site", "arrival", "raw_payload", "bad_columns"), keys, ["recency"])
 
 
@@ -46,9 +52,9 @@ def _epoch() -> Column:
     return guarded_integer("localtime_epoch", "bigint", EPOCH)
 
 
-def conform_locations(raw: DataFrame, zone: str) -> DataFrame:
-    """One row per location name. Its ``local_time`` is its epoch on the clock in ``zone``."""
-    return _newest(raw, ["location_name"]).select(
+@cache
+def _location_columns(zone: str) -> list[Column | str]:
+    return [
         F.col("location_name").alias("location_id"),
         F.col("location_name").alias("city"),
         "region",
@@ -59,29 +65,48 @@ def conform_locations(raw: DataFrame, zone: str) -> DataFrame:
         epoch_to_timestamp(_epoch(), zone).alias("local_time"),
         _epoch().alias("localtime_epoch"),
         *_lineage(LOCATION_HASH),
-    )
+    ]
 
 
-def conform_conditions(raw: DataFrame) -> DataFrame:
-    """One row per condition code as text, so ``213`` and ``0213`` stay apart."""
-    return _newest(raw.where(F.isnotnull("condition_code")), ["condition_code"]).select(
+def conform_locations(raw: DataFrame, zone: str) -> DataFrame:
+    """One row per location name. Its ``local_time`` is its epoch on the clock in ``zone``."""
+    return _newest(raw, ["location_name"]).select(_location_columns(zone))
+
+
+@cache
+def _condition_columns() -> list[Column | str]:
+    return [
         F.col("condition_code").alias("condition_id"),
         strict_cast("condition_code", "int").alias("condition_code"),
         "condition_text",
         "condition_icon",
         *_lineage(CONDITION_HASH),
-    )
+    ]
+
+
+def conform_conditions(raw: DataFrame) -> DataFrame:
+    """One row per condition code as text, so ``213`` and ``0213`` stay apart."""
+    return _newest(raw.where("condition_code is not null"), ["condition_code"]).select(_condition_columns())
 
 
 @cache
-def _weather_readings() -> list[Column]:
+def _observation_columns(*promoted: str) -> list[Column | str]:
     return [
+        hash_id("location_name", "last_updated").alias("observation_id"),
+        F.col("location_name").alias("location_id"),
+        "last_updated",
+        F.col("condition_code").alias("condition_id"),
+        F.to_date("observation_time").alias("observation_date"),
+        "observation_time",
         flag_to_boolean("is_day").alias("is_day"),
         *(guarded_decimal(cell).alias(name) for cell, name in MEASURES.items()),
         strict_cast("humidity", "smallint").alias("humidity_pct"),
         strict_cast("cloud", "smallint").alias("cloud_pct"),
         guarded_integer("wind_degree").alias("wind_deg"),
-        F.col("wind_dir"),
+        "wind_dir",
+        *(guarded_decimal(name).alias(name) for name in promoted),
+        *_lineage(OBSERVATION_HASH),
+        "recency",
     ]
 
 
@@ -92,27 +117,8 @@ def conform_observations(raw: DataFrame, promoted: Sequence[str] = ()) -> DataFr
     """
     raw = raw.withColumns({name: payload_field("raw_payload", name) for name in promoted})
     newest = _newest(raw, ["location_name", "last_updated"])
-    return newest.withColumn("observation_time", evaluated_once(time_or_sentinel("last_updated"))).select(
-        hash_id("location_name", "last_updated").alias("observation_id"),
-        F.col("location_name").alias("location_id"),
-        "last_updated",
-        F.col("condition_code").alias("condition_id"),
-        F.to_date("observation_time").alias("observation_date"),
-        "observation_time",
-        *_weather_readings(),
-        *(guarded_decimal(name).alias(name) for name in promoted),
-        *_lineage(OBSERVATION_HASH),
-        "recency",
-    )
-
-
-@cache
-def _air_readings() -> list[Column]:
-    return [
-        *(strict_cast(name, "double").alias(name) for name in POLLUTANTS),
-        strict_cast("aqi_us", "int").alias("us_epa_index"),
-        strict_cast("aqi_gb", "int").alias("gb_defra_index"),
-    ]
+    timed = newest.withColumn("observation_time", evaluated_once(time_or_sentinel("last_updated")))
+    return timed.select(_observation_columns(*promoted))
 
 
 def air_time(zone: str) -> Column:
@@ -120,16 +126,23 @@ def air_time(zone: str) -> Column:
     return epoch_to_timestamp(_epoch(), zone, default=SENTINEL_TIME)
 
 
-def conform_air_quality(raw: DataFrame, zone: str) -> DataFrame:
-    """One row per location and batch."""
-    return _newest(raw.where(F.isnotnull("batch_id")), ["location_name", "batch_id"]).select(
+@cache
+def _air_columns(zone: str) -> list[Column | str]:
+    return [
         hash_id("location_name", "batch_id").alias("aq_id"),
         F.col("location_name").alias("location_id"),
         air_time(zone).alias("observation_time"),
-        *_air_readings(),
+        *(strict_cast(name, "double").alias(name) for name in POLLUTANTS),
+        strict_cast("aqi_us", "int").alias("us_epa_index"),
+        strict_cast("aqi_gb", "int").alias("gb_defra_index"),
         *_lineage(AIR_QUALITY_HASH),
         "recency",
-    )
+    ]
+
+
+def conform_air_quality(raw: DataFrame, zone: str) -> DataFrame:
+    """One row per location and batch."""
+    return _newest(raw.where("batch_id is not null"), ["location_name", "batch_id"]).select(_air_columns(zone))
 
 
 def conform(part: str, raw: DataFrame, zone: str, promoted: Sequence[str] = ()) -> DataFrame:

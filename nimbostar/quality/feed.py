@@ -124,7 +124,7 @@ def calendar_losses(feed: DataFrame, calendar: Calendar, zone: str = DEFAULT_ZON
         .when(time == clock_time(SENTINEL_TIME), "unreadable_time")
         .otherwise("far_off_time")
     )
-    lost = weather.unionByName(air).where(~calendar.holds(time))
+    lost = weather.unionByName(air).where(~calendar.holds("observation_time"))
     return lost.groupBy("fact_kind", "batch_id", cause.alias("cause")).agg(F.count("*").alias("readings"))
 
 

@@ -118,7 +118,7 @@ class Table:
 
     def days_among(self, chosen: Column) -> Column:
         """An aggregate that lists, for ``parse_days``, the days of this table that the chosen rows belong to."""
-        return _listed(F.when(chosen, self._day_text()))
+        return F.concat_ws(" ", F.collect_set(F.when(chosen, F.expr(self._day_text()))))
 
     def as_stored(self) -> Table:
         """This table with the layout of its newest files, and the added columns; as declared if it has no files."""
@@ -224,17 +224,17 @@ class Table:
 
         The sums are taken after the last shuffle, where Spark counts each task once even if it runs it again.
         """
-        action, observation = F.col(ACTION), Observation()
-        folder = F.concat(F.lit(f"{_DAY}="), self._day_text(), F.lit("/")) if self.day else F.lit("./")
-        placed = changes.withColumn("_folder", folder)
-        observed = (placed.hint("rebalance", "_folder") if self.day else placed.hint("rebalance")).observe(
-            observation,
-            *(F.count_if(action == name).alias(name) for name in (INSERT, UPDATE, REMOVE)),
-            _listed(F.col(FILE)).alias("files"),
-            self.days_among(action == INSERT).alias("new_days"),
-            self.days_among(action == UPDATE).alias("updating_days"),
-        )
-        staged.add(observed.where(action == INSERT).drop(ACTION, FILE).withColumnRenamed("_folder", FILE))
+        day, observation = self._day_text(), Observation()
+        placed = changes.selectExpr("*", f"'{_DAY}=' || {day} || '/' as _folder" if self.day else "'./' as _folder")
+        figures = [
+            *(f"count_if({ACTION} = '{action}') as `{action}`" for action in (INSERT, UPDATE, REMOVE)),
+            f"concat_ws(' ', collect_set({FILE})) as files",
+            f"concat_ws(' ', collect_set(if({ACTION} = '{INSERT}', {day}, null))) as new_days",
+            f"concat_ws(' ', collect_set(if({ACTION} = '{UPDATE}', {day}, null))) as updating_days",
+        ]
+        balanced = placed.hint("rebalance", "_folder") if self.day else placed.hint("rebalance")
+        inserted = balanced.observe(observation, *map(F.expr, figures)).where(f"{ACTION} = '{INSERT}'")
+        staged.add(inserted.drop(ACTION, FILE).withColumnRenamed("_folder", FILE))
         return observation.get
 
     def _change(self, plan: dict[str, str]) -> None:
@@ -264,8 +264,8 @@ class Table:
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{_DAY}={_folder_value(day)}"
 
-    def _day_text(self) -> Column:
-        return F.expr(f"coalesce(string({self.day or 'null'}), '{_NO_DAY}')")
+    def _day_text(self) -> str:
+        return f"coalesce(string({self.day or 'null'}), '{_NO_DAY}')"
 
     def _scan(self, paths: list[str], with_file: bool = False) -> DataFrame:
         if not paths:
@@ -325,9 +325,5 @@ def _list_days(days: Days) -> str:
     return " ".join(map(_folder_value, days))
 
 
-def _listed(texts: Column) -> Column:
-    return F.concat_ws(" ", F.collect_set(texts))
-
-
 def _folder_value(day: date | None) -> str:
     return day.isoformat() if day else _NO_DAY

@@ -88,7 +88,7 @@ def test_a_killed_attempt_stays_running_and_is_retried(ledger):
         ("LOD_DW_ALL_20250309_001", "running", None),
         ("LOD_DW_ALL_20250309_002", "success", 3_000_000_003),
     ]
-    assert tuples_of(ledger.row_counts(), "table_name", "inserted", "updated") == outcome.tables
+    assert tuples_of(ledger.row_counts(), "table_name", "inserted", "updated", "removed") == outcome.tables
 
 
 def test_runs_without_a_config_or_a_duration_are_still_counted(captured):
