@@ -13,10 +13,11 @@ A large host is split at random into groups, each with a suffix array of its own
 hash of the run, and the host's totals go back to the groups, so a page is judged against its whole host.
 """
 
+import json
 import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress, pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nimbostar.llm.batches import Words, run_numbers, run_positions, starts_run, window_hashes
+from nimbostar.llm.batches import Words, map_texts, run_numbers, run_positions, starts_run, window_hashes
 from nimbostar.llm.html_blocks import ARTICLE, UNMARKED, Block, page_blocks
 from nimbostar.llm.rows import broadcast_if_few
 from nimbostar.operators.lookup import join_summary
@@ -137,9 +138,10 @@ class _Group:
     """
 
     def __init__(self, rows: pa.Table, settings: ExtractionSettings):
-        self._settings, self._markups = settings, rows["html"].to_pylist()
-        self._pages = {markup: page_blocks(markup) for markup in dict.fromkeys(self._markups)}
-        self._originals = set(compress(self._markups, rows["is_original"].to_pylist()))
+        self._settings, self._row_pages = settings, rows["page"].to_pylist()
+        parsed = dict(zip(self._row_pages, rows["blocks"].to_pylist()))
+        self._pages = {page: [*starmap(Block, json.loads(blocks))] for page, blocks in parsed.items()}
+        self._originals = set(compress(self._row_pages, rows["is_original"].to_pylist()))
         self._host_pages = rows["host_pages"][0].as_py() or len(self._pages)
         self._blocks = [block for page in self._pages.values() for block in page]
         self._words = words = Words.of(pa.array([block.text for block in self._blocks], pa.string()))
@@ -151,7 +153,7 @@ class _Group:
         self._whole = run_positions(per_page) + length <= np.repeat(per_page, per_page)
         unmarked = np.array([block.zone == UNMARKED or block.suspect for block in self._blocks], bool)
         self._touches_unmarked = greatest_covering(unmarked.repeat(words.per_text)[::-1], length)[::-1]
-        counted = self._whole & np.repeat([markup in self._originals for markup in self._pages], per_page)
+        counted = self._whole & np.repeat([page in self._originals for page in self._pages], per_page)
         self._counts = {
             "pages": pages_sharing(self._runs, per_page, counted),
             "unmarked": pages_sharing(self._runs, per_page, counted & self._touches_unmarked),
@@ -185,7 +187,7 @@ class _Group:
         sums = (np.add.reduceat(values, self._first_words[:-1]).tolist() for values in per_word)
         measured = list(map(_Measured, self._blocks, self._words.per_text.tolist(), *sums))
         texts = (_main_text(measured[start:stop]) for start, stop in pairwise(self._first_blocks))
-        return [*map(dict(zip(self._pages, texts)).get, self._markups)]
+        return [*map(dict(zip(self._pages, texts)).get, self._row_pages)]
 
     def _hashes(self, starts: np.ndarray) -> np.ndarray:
         return window_hashes(self._words.hashes(), self._settings.run_words)[starts]
@@ -203,8 +205,14 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy("host", "page", "row").agg(F.count("*").alias("copies"), size), "distinct-rows")
 
 
+def _parsed(markups: pa.Array) -> pa.Array:
+    """Each page's blocks as JSON, which the two passes over a split host read far faster than the markup."""
+    pages = ([[*vars(block).values()] for block in page_blocks(markup)] for markup in markups.to_pylist())
+    return pa.array([json.dumps(blocks, ensure_ascii=False) for blocks in pages], pa.string())
+
+
 def _in_groups(rows: DataFrame, distinct: DataFrame, settings: ExtractionSettings) -> DataFrame:
-    """Add ``group``, ``is_original`` and, where a host is split, its number of distinct ``host_pages``."""
+    """Add ``blocks``, ``group``, ``is_original`` and, where a host is split, its number of ``host_pages``."""
     pages = distinct.groupBy("host", "page").agg(
         F.min("row").alias("original"), F.sum("copies").alias("rows"), F.expr("sum(copies * bytes)").alias("bytes")
     )
@@ -218,7 +226,8 @@ def _in_groups(rows: DataFrame, distinct: DataFrame, settings: ExtractionSetting
         .join(broadcast_if_few(materialize(copied, "copied-pages")), "page", "left")
         .withColumn("group", F.pmod("row", F.coalesce("groups", F.lit(1))))
         .withColumn("is_original", F.col("row") == F.coalesce("original", "row"))
-        .select("host", "group", "row", "id", "url", "html", "is_original", "host_pages")
+        .withColumn("blocks", map_texts(_parsed, "html", "string"))
+        .select("host", "group", "row", "id", "url", "page", "blocks", "is_original", "host_pages")
     )
 
 
