@@ -57,8 +57,9 @@ def recover_payload_fields(
     """Store every line as the payload of its file's first landing, and read some fields back from there."""
     snapshot = Snapshot(spark, folder)
     config_name = dated_name(Stage.LAND.prefix, feed.file_site("file_path"), feed.file_day("file_path"))
-    payload = row_payload("names", "values", run_id(config_name, F.lit(1))).alias("raw_payload")
-    payloads = feed.data_lines(snapshot.table("feed_lines")).select("file_path", "line_no", payload)
+    records = feed.data_lines(snapshot.table("feed_lines"))
+    payload = row_payload(records.field_names(), "values", run_id(config_name, F.lit(1))).alias("raw_payload")
+    payloads = records.rows.select("file_path", "line_no", payload)
     stored = save(payloads, f"{snapshot.workspace().folders.raw}/payloads")
     recovered = {name: payload_field("raw_payload", name) for name in (LOAD_ID_FIELD, *fields)}
     return stored.withColumn("field_count", payload_size("raw_payload")).withColumns(recovered)
