@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A backfill runs the same plans for every day; keep their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a longer method, and one for a feed's 43 columns is longer. Spark then splits it up.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
