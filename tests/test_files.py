@@ -14,7 +14,7 @@ from nimbostar.queries.publishing import session_database
 from nimbostar.queries.snapshot import LAYOUTS
 from nimbostar.sources import catalog, feed
 from nimbostar.sources.assembly import in_parts, write_files
-from nimbostar.sources.files import batched_listing, move_files
+from nimbostar.sources.files import batched_listing, move_files, read_note, replace_note
 from tests.samples import DAY, feed_row, write_text
 from tests.support import final_plan, rows_of, table, tuples_of
 
@@ -88,6 +88,13 @@ def test_moving_replaces_namesakes_and_can_be_repeated(spark, tmp_path):
     assert target.read_text() == "new"
 
 
+def test_a_file_is_replaced_on_a_file_system_that_refuses_to_rename_onto_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.notes.link./mounted", tmp_path.as_uri())
+    for content in ("first", "second"):
+        replace_note(spark, "viewfs://notes/mounted/note", content)
+        assert read_note(spark, "viewfs://notes/mounted/note") == content
+
+
 def test_catalog_fields_are_decoded_trimmed_and_never_null(space):
     entries = {
         "<code>NA</code><name>\n A &amp; B&#233; </name><name>2nd</name>": ("A & Bé", "", "NA", ""),

@@ -16,7 +16,7 @@ from nimbostar.operators.latest import latest_per_key
 from nimbostar.operators.lookup import join_summary
 from nimbostar.operators.merge import MergeRule, conditional_upsert, copy_by_name
 from nimbostar.operators.neighbors import nearest_neighbors
-from nimbostar.operators.numbering import assign_surrogate_keys
+from nimbostar.operators.numbering import assign_surrogate_keys, key_table
 from nimbostar.operators.quantiles import exact_percentiles
 from nimbostar.operators.stretches import equal_stretches
 from nimbostar.operators.timeseries import asof_join, trailing_statistics
@@ -208,3 +208,11 @@ def test_nearest_neighbors(spark, positions):
         expected += [(key, other) for _, other in others[:5]]
     points = table(spark, "k int, lat double, lon double", [(key, *position) for key, position in enumerate(positions)])
     assert tuples_of(nearest_neighbors(points, "k", 5)) == sorted(expected)
+
+
+def test_a_key_table_shows_the_lowest_of_repeated_keys_and_numbers_new_ones_across_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    new = [f"n{number:03d}" for number in range(300)]
+    known = [("n100a", 9), ("n100a", 4), ("n100a", None), ("zeta", 2), (None, 20), *((name, None) for name in new * 2)]
+    expected = [("n100a", 4, False), ("zeta", 2, False), *((name, sk, True) for sk, name in enumerate(new, 21))]
+    assert tuples_of(key_table(table(spark, "id string, sk bigint", known), "id", "sk")) == sorted(expected)
