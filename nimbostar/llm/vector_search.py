@@ -287,7 +287,8 @@ class MultiIndex:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         shards = _Shards(self.cell_sizes, max(math.ceil(self.cell_sizes.sum() / tile_rows), cores))
 
-        probes = materialize(self._probes(queries, shards, budget), "probes")
+        # A walk costs far more than a query's few bytes suggest, so Spark would give too many to one task.
+        probes = materialize(self._probes(queries.repartition(cores), shards, budget), "probes")
         blocks = probes.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows))
         blocks = materialize(blocks.toDF("visited", "blocks"), "query-blocks")
 
