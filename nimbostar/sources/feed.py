@@ -77,7 +77,7 @@ def _described(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _hidden_folders(spark: SparkSession, inbox: str) -> Table:
+def _folder_record(spark: SparkSession, inbox: str) -> Table:
     return Table(spark, f"{inbox}/_listing/hidden_folders", "folder string")
 
 
@@ -87,15 +87,20 @@ def record_folders(files: DataFrame, inbox: str) -> None:
     Spark does not look into folders whose names start with a dot or an underscore. Paths through one are recorded in
     the inbox, and listed by name.
     """
-    table = _hidden_folders(files.sparkSession, inbox)
+    table = _folder_record(files.sparkSession, inbox)
     hidden = files.where(F.col("path").rlike("(?:^|/)[._]")).select(F.regexp_replace("path", "/[^/]*$", ""))
     if not (new := missing_rows(table.read(), hidden.toDF("folder").distinct(), ["folder"])).isEmpty():
         table.append(new)
 
 
+def hidden_folders(spark: SparkSession, inbox: str) -> list[str]:
+    """The folders within an inbox that ``record_folders`` has noted."""
+    table = _folder_record(spark, inbox)
+    return sorted(folder for (folder,) in table.read().collect()) if table.is_stored() else []
+
+
 def _roots(spark: SparkSession, inbox: str) -> list[str]:
-    table = _hidden_folders(spark, inbox)
-    hidden = [literal_path(f"{inbox}/{folder}") for (folder,) in table.read().collect()] if table.is_stored() else []
+    hidden = [literal_path(f"{inbox}/{folder}") for folder in hidden_folders(spark, inbox)]
     return [root for root in (inbox, *hidden) if exists(spark, root)]
 
 
@@ -107,10 +112,14 @@ def list_files(spark: SparkSession, folder: str, day: date | None = None) -> Dat
         return _described(spark.read.load(roots, "binaryFile", **_scan_options(day)), folder)
 
 
-def stream_files(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
-    """The ``FILES`` that appear under a new path in an inbox, outside its hidden folders. No file is opened."""
+def stream_files(spark: SparkSession, inbox: str, files_per_batch: int, hidden: str | None = None) -> DataFrame:
+    """The ``FILES`` that appear under a new path in an inbox. No file is opened.
+
+    They are those outside its hidden folders or, if one of these is given, those directly in it.
+    """
+    watched = literal_path(f"{inbox}/{hidden}") + "/*.csv" if hidden else inbox
     reader = spark.readStream.schema(_BINARY_FILE).options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
-    return _described(reader.load(inbox, "binaryFile", **_scan_options(None)), inbox)
+    return _described(reader.load(watched, "binaryFile", **_scan_options(None)), inbox)
 
 
 def has_files(spark: SparkSession, inbox: str, day: date | None = None) -> bool:

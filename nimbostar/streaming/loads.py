@@ -1,6 +1,8 @@
 """The load stages as streams. Their state is the stored tables themselves, so no reading is too late."""
 
 from datetime import date
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +34,14 @@ def ingest_files(space: Workspace, files_per_batch: int = 100_000) -> int:
     Spark's file source gives every path once, so a file that comes again under an old one stays in the inbox. Each
     batch owns one folder of the table, and is done over until that is marked as stored, so every line is stored exactly
     once. Only then are its files archived; after a stop in between, the replay of the batch does that.
+
+    The source does not look into hidden folders, so each one that an extract has recorded gets a stream of its own.
     """
     spark, archived = space.spark, []
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        files, load_id = materialize(batch, "files"), f"STREAM_FILES_{batch_id}"
-        folder = f"{ingested_rows(space).path}/load={batch_id}"
+    def append(suffix: str, batch: DataFrame, batch_id: int) -> None:
+        files, load_id = materialize(batch, "files"), f"STREAM_FILES_{batch_id}{suffix}"
+        folder = f"{ingested_rows(space).path}/load={batch_id}{suffix}"
         if not read_note(spark, f"{folder}/_stored"):
             rows = feed.align_by_name(feed.read_records(files)).drop("header", "values")
             rows, _ = store_records(space, rows.withColumn("batch_id", F.col("execution_id")), load_id)
@@ -47,8 +51,10 @@ def ingest_files(space: Workspace, files_per_batch: int = 100_000) -> int:
         archived.append(archive(space, files))
 
     if exists(spark, space.folders.inbox):
-        stream = feed.stream_files(spark, space.folders.inbox, files_per_batch)
-        drain(spark, for_each_batch(stream, space.checkpoint("ingest_files"), append))
+        for hidden in (None, *feed.hidden_folders(spark, space.folders.inbox)):
+            suffix = f"_{sha256(hidden.encode()).hexdigest()[:16]}" if hidden else ""
+            stream = feed.stream_files(spark, space.folders.inbox, files_per_batch, hidden)
+            drain(spark, for_each_batch(stream, space.checkpoint(f"ingest_files{suffix}"), partial(append, suffix)))
     return sum(archived)
 
 

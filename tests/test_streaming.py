@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from nimbostar.plans.transform import StarLoad
+from nimbostar.sources.feed import record_folders
 from nimbostar.sources.tables import Table
 from nimbostar.streaming import drain, loads, views
 from nimbostar.workspace import Workspace
@@ -197,3 +198,14 @@ def test_episodes_do_not_depend_on_the_order_of_arrival(space):
     feed_batches(space, view.writer, (table(space.spark, layout, readings[offset::3]) for offset in range(3)))
     assert tuples_of(view.table.read()) == expected
     assert not [path for path in files_in(view.checkpoint) if "/state/" in path]
+
+
+def test_files_in_recorded_hidden_folders_are_ingested_once(space):
+    folders = ["S1", "S2/_out", "S2/_out/[new]"]
+    paths = [(f"{folder}/feed_{DAY:%Y%m%d}.csv",) for folder in [*folders, "S3/.never_written"]]
+    record_folders(table(space.spark, "path string", paths), space.folders.inbox)
+    delivered = [deliver(space, folder, [feed_row(location_name=folder)]) for folder in folders]
+
+    assert [loads.ingest_files(space) for _ in range(2)] == [3, 0]
+    assert tuples_of(loads.ingested_rows(space).read(), "location_name") == [(folder,) for folder in folders]
+    assert not any(file.exists() for file in delivered)
