@@ -107,3 +107,15 @@ SELECT site, config_created, output_file, if(found_at IS NULL, 'failed', 'succes
        coalesce(file_rows, 0) AS file_rows
 FROM sites LEFT JOIN feeds USING (site)
 """
+
+# Every request is sent once. A site without a recorded run has one that nothing answers.
+RESUME_STOPPED_EXTRACT = f"""
+WITH {extracted("2025-03-31")}
+SELECT site, places * coalesce(attempts, 1) AS requests_sent, coalesce(file_rows, 0) AS feed_rows
+FROM (SELECT site, count(DISTINCT api_name) AS places FROM catalog GROUP BY site)
+LEFT JOIN (
+    SELECT site, count(DISTINCT execution_id) AS attempts FROM api_responses
+    WHERE run_date = DATE '2025-03-31' GROUP BY site
+) USING (site)
+LEFT JOIN (SELECT site, count(*) AS file_rows FROM extracted GROUP BY site) USING (site)
+"""

@@ -17,11 +17,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from nimbostar.functions.times import epoch_to_timestamp
 from nimbostar.operators.lookup import join_summary, lookup_optional
-from nimbostar.schema import DEFAULT_ZONE
+from nimbostar.schema import DEFAULT_ZONE, ddl
 from nimbostar.sources.scratch import new_scratch
 from nimbostar.sources.tables import Table
 from nimbostar.sources.work_queue import work_off
 
+REQUEST_COLUMNS = ("site", "execution_id", "api_name", "request_url")
 ANSWER_COLUMNS = ("fetched_at", "http_status", "body", "error_message")
 
 # Takes a URL and a timeout in seconds, and returns the status and the body.
@@ -36,6 +37,7 @@ _ANSWER = pa.schema(
         "error_message": pa.string(),
     }
 )
+_KEPT_ANSWER = "_request string, fetched_at timestamp_ntz, http_status int, body string, error_message string"
 
 
 class Transport(Protocol):
@@ -67,6 +69,29 @@ class RecordedTransport:
         return lookup_optional(matched, self.responses, "response_id", *ANSWER_COLUMNS).drop("response_id")
 
 
+@dataclass(frozen=True)
+class ResumableTransport:
+    """Puts the work queue in front of a transport that keeps no progress of its own.
+
+    That one gets each distinct request once, in chunks of about ``chunk_requests``, and each chunk's answers are
+    committed before the next is begun. Requests are equal if all ``REQUEST_COLUMNS`` are, null ones included. So a
+    restart saves work only if it keeps its execution ids, as a replay of recorded runs does.
+    """
+
+    inner: Transport
+    chunk_requests: int = 1_000_000
+
+    def fetch(self, requests: DataFrame, progress: str | None = None) -> DataFrame:
+        spark, keyed = requests.sparkSession, requests.withColumn("_request", F.to_json(F.struct(*REQUEST_COLUMNS)))
+        kept = Table(spark, progress or new_scratch(spark, "answers"), _KEPT_ANSWER)
+        answers = work_off(keyed.select("_request"), self._ask, kept, self.chunk_requests)
+        return lookup_optional(keyed, answers, "_request", *ANSWER_COLUMNS).drop("_request")
+
+    def _ask(self, keys: DataFrame) -> DataFrame:
+        requests = keys.withColumn("_fields", F.from_json("_request", ddl(REQUEST_COLUMNS, "string")))
+        return self.inner.fetch(requests.select("_request", "_fields.*")).select("_request", *ANSWER_COLUMNS)
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The status and body of one GET request."""
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
