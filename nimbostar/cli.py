@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbostar.ledger.store import Outcome
-from nimbostar.operators.calendar import Calendar
 from nimbostar.plans.aliases import merge_aliases, merged_locations, publish_merges
 from nimbostar.plans.archive import index_archive
+from nimbostar.plans.bundle import bundle_feeds
+from nimbostar.plans.compact import compact_star
 from nimbostar.plans.daily import backfill, load_day, run_day
 from nimbostar.plans.export import export_weather
 from nimbostar.plans.extract import Extracted, extract
@@ -163,10 +164,14 @@ def _import(space: Workspace, options: Options) -> str:
 
 def _compact(space: Workspace, options: Options) -> str:
     """Join the small files of the star's dimensions, and of its facts from --since to --date."""
-    with scratch_scope(space.spark):
-        for table in space.star:
-            table.compact([*Calendar(options.since, options.date)])
-    return "the star is compacted"
+    rewritten = (table for table in compact_star(space.star, options.since, options.date) if table.folders)
+    lines = ("{}: {} folders went from {} files to {}".format(*table) for table in rewritten)
+    return "\n".join([*lines, "the star is compacted"])
+
+
+def _bundle(space: Workspace, options: Options) -> str:
+    """Write all sites' archived feeds of the day as one CSV file."""
+    return f"{bundle_feeds(space, options.to, options.date)} bundles written"
 
 
 def _index_archive(space: Workspace, _: Options) -> str:
@@ -266,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     takeover.add_argument("--pull", action="store_true", help="only add missing members and the facts of --date")
     takeover.set_defaults(database=True)
     job(_compact).add_argument("--since", type=date.fromisoformat, required=True)
+    job(_bundle).add_argument("--to", required=True, help="the folder for the CSV file")
     job(_index_archive)
     job(_watch).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     job(_republish)

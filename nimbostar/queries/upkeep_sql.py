@@ -3,7 +3,7 @@
 from nimbostar.queries.audits_sql import LOCATION_ALIAS_GROUPS, MISRESOLVED_LOCATIONS
 from nimbostar.queries.daily_sql import LINE_ORDER, LOADS_BY_FILE_DAY
 from nimbostar.queries.sql_parts import FILE_ROWS, MERGED_AIR, MERGED_WEATHER, STAGED, decimal, each, feed_cells
-from nimbostar.schema import AIR_READINGS, WEATHER_READINGS
+from nimbostar.schema import AIR_READINGS, FEED_COLUMNS, WEATHER_READINGS
 
 
 def _imported_facts(table: str, reading: str, day: str) -> str:
@@ -107,3 +107,22 @@ FROM ({_loaded_facts("true")}) earlier
 FULL JOIN ({_loaded_facts("row_id NOT IN (SELECT row_id FROM withdrawn)")}) later
 USING (fact_kind, location_id, observation_time)
 """
+
+COMPACT_STAR_FILES = f"""
+WITH {feed_cells()}, {STAGED}, {MERGED_WEATHER}, {MERGED_AIR}
+SELECT fact_kind, CAST(observation_time AS date) AS day, count(*) AS facts, count(DISTINCT location_id) AS locations,
+       sum(reading) AS reading_sum
+FROM (
+    SELECT 'weather' AS fact_kind, location_id, observation_time, temp_c AS reading FROM weather
+    UNION ALL SELECT 'air', location_id, observation_time, pm2_5 FROM air
+)
+GROUP BY ALL
+"""
+
+BUNDLE_ARCHIVED_FEEDS = f"""
+WITH {FILE_ROWS}
+SELECT parse_filename(file_path) AS bundle,
+       1 + row_number() OVER (PARTITION BY bundle ORDER BY file_path, file_rows.line_no) AS line_no,
+       regexp_replace(file_path, '^inbox/', '') AS source_file, {each(FEED_COLUMNS)}
+FROM file_rows
+"""

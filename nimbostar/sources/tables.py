@@ -104,6 +104,16 @@ class Table:
         names = names_matching(self.spark, f"{self.path}/{_DAY}=[0-9]*")
         return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
 
+    def file_sizes(self, days: Days = ()) -> DataFrame:
+        """The ``day`` and ``bytes`` of each file of the table or, if it has days, of the given ones. None is opened."""
+        folders = map(self._folder, days) if self.day else [self.path]
+        if not (stored := [folder for folder in folders if exists(self.spark, folder)]):
+            return no_rows(self.spark, "day date, bytes bigint")
+        with batched_listing(self.spark):
+            files = self.spark.read.load(stored, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        day = F.regexp_extract("path", f"/{_DAY}=([^/]*)/[^/]*$", 1) if self.day else F.lit(None)
+        return files.select(day.try_cast("date"), "length").toDF("day", "bytes")
+
     def falls_on(self, days: Days) -> Column:
         """Whether a row belongs to one of the given days of this table."""
         listed = ", ".join(f"date'{day}'" for day in days if day)
@@ -169,7 +179,10 @@ class Table:
     def compact(self, days: Days = ()) -> None:
         """Join the small files that merges have added to the table or, if it has days, to the given ones."""
         self.recover()
-        self.rewrite(self.read_days(days) if self.day else self.read().hint("rebalance"))
+        if self.day:
+            self.rewrite(self.read_days(days).where(self.falls_on(days)), days)
+        else:
+            self.rewrite(self.read().hint("rebalance"))
 
     def stage(self) -> StagedFiles:
         """An empty place for the files of one change, which takes effect with ``commit``."""
