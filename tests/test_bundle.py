@@ -47,7 +47,8 @@ def test_a_bundle_has_every_record_and_column_of_its_day(space, tmp_path, capsys
 
 
 def test_a_large_bundle_keeps_its_order_through_many_parts_and_splits(space, tmp_path, configure):
-    names = {site: [f"{site} place {n}" for n in range(count)] for site, count in {"S1": 3, "S2": 9000, "S3": 5}.items()}
+    sizes = {"S1": 3, "S2": 9000, "S3": 5}
+    names = {site: [f"{site} place {n}" for n in range(size)] for site, size in sizes.items()}
     for site in names:
         write_text(f"{space.folders.archive}/{site}/{NAME}", "\n".join(["location_name", *names[site]]))
     index_archive(space)
