@@ -40,7 +40,7 @@ def csv_line(*values: ColumnOrName) -> Column:
     return F.to_csv(F.struct(*values), CSV_OPTIONS)
 
 
-def split_csv_line(line: ColumnOrName) -> Column:
-    """All values of a CSV line, however many: unquoted, trimmed, and empty if blank."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 2)
-    return F.transform(quoted, lambda value: trimmed(F.replace(value, F.lit('""'), F.lit('"'))))
+def split_csv_line(line: ColumnOrName, trim: bool = True) -> Column:
+    """All values of a CSV line, however many: unquoted and, with ``trim``, trimmed and empty if blank."""
+    quoted, clean = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 2), trimmed if trim else as_column
+    return F.transform(quoted, lambda value: clean(F.replace(value, F.lit('""'), F.lit('"'))))

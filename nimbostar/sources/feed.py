@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from nimbostar.functions import ColumnOrName, evaluated_once
 from nimbostar.functions.cells import column_fallback, has_content
-from nimbostar.functions.formatting import CSV_OPTIONS, csv_line, split_csv_line
+from nimbostar.functions.formatting import csv_line, split_csv_line
 from nimbostar.functions.naming import dated_file
 from nimbostar.operators.merge import missing_rows
-from nimbostar.schema import FEED_COLUMNS, FEED_HEADER, ddl
+from nimbostar.schema import FEED_COLUMNS, FEED_HEADER
 from nimbostar.sources.assembly import write_files
 from nimbostar.sources.files import FILES, batched_listing, exists, literal_path, scanned_path
 from nimbostar.sources.records import Headers, Records, discover_headers, read_csv_files
@@ -126,12 +126,12 @@ def has_files(spark: SparkSession, inbox: str, day: date | None = None) -> bool:
     return not list_files(spark, inbox, day).isEmpty()
 
 
-def read_records(files: DataFrame) -> Records:
+def read_records(files: DataFrame, trim: bool = True) -> Records:
     """The records of ``FILES``. Their names pass through the submitting process, as those of any file scan do."""
     paths = defaultdict(list)
     for folder, path in files.select("folder", "path").collect():
         paths[folder].append(path)
-    return read_csv_files(files.sparkSession, paths, _CAPTURED_INBOX)
+    return read_csv_files(files.sparkSession, paths, _CAPTURED_INBOX, trim)
 
 
 def write_lines(lines: DataFrame, inbox: str) -> int:
@@ -183,11 +183,6 @@ def write_daily_feeds(rows: DataFrame, inbox: str, day: date, order: str) -> int
 
 
 def read_daily_feeds(spark: SparkSession, inbox: str, day: date) -> DataFrame:
-    """The exact, untrimmed values of the files that ``write_daily_feeds`` wrote, with their ``site``."""
-    if not (roots := _roots(spark, inbox)):
-        return no_rows(spark, ddl(("site", *FEED_COLUMNS), "string"))
-    reader = spark.read.schema(ddl(FEED_HEADER, "string")).options(**CSV_OPTIONS, **_scan_options(day))
-    with batched_listing(spark):
-        files = reader.csv(roots, header=True, enforceSchema=False, multiLine=True, lineSep="\n")
-    site = F.substring_index(scanned_path(spark, inbox), "/", 1)
-    return files.select(site, *FEED_HEADER).toDF("site", *FEED_COLUMNS)
+    """The exact, untrimmed values of the files that ``write_daily_feeds`` wrote, in order and with their ``site``."""
+    rows = align_by_name(read_records(list_files(spark, inbox, day), trim=False))
+    return rows.orderBy("file_path", "line_no").select(file_site("file_path").alias("site"), *FEED_COLUMNS)

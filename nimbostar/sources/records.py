@@ -43,7 +43,7 @@ class Headers(NamedTuple):
 class Records:
     """The non-blank records below the headers of some files.
 
-    ``rows`` have ``file_path``, ``line_no``, their trimmed ``values``, and the place of their ``header`` among the
+    ``rows`` have ``file_path``, ``line_no``, their ``values``, and the place of their ``header`` among the
     distinct ``headers``. The names themselves are constants of the plan, which no row carries.
     """
 
@@ -121,11 +121,13 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_files(spark: SparkSession, paths: Mapping[str, Sequence[str]], prefix: str = "") -> Records:
+def read_csv_files(
+    spark: SparkSession, paths: Mapping[str, Sequence[str]], prefix: str = "", trim: bool = True
+) -> Records:
     """The records of the files, each under its own file's first line. Only files with an open quote shuffle text.
 
     A line whose quote never closes is a record by itself and has its text in ``unclosed_text``; its values are only a
-    guess. So have all records of a file whose first line ends inside quotes.
+    guess. So have all records of a file whose first line ends inside quotes. Without ``trim``, padding is kept.
     """
     lines = scan_lines(spark, paths, prefix).withColumn("opens", ends_in_quotes("text"))
     lines, found = save_measured(lines, new_scratch(spark, "lines"), opening=F.count_if("opens"))
@@ -140,6 +142,6 @@ def read_csv_files(spark: SparkSession, paths: Mapping[str, Sequence[str]], pref
         "line_no",
         "header",
         F.when(F.col("opens") | F.col("broken_header"), text).alias("unclosed_text"),
-        evaluated_once(split_csv_line(text)).alias("values"),
+        evaluated_once(split_csv_line(text, trim)).alias("values"),
     )
     return Records(rows, headers)
