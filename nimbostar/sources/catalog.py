@@ -1,6 +1,6 @@
 """The location catalog: one XML file per site, ``<site>.xml``, with a ``<location>`` per entry.
 
-One task reads each file, so a very long list should be continued in ``<site>@1.xml``, ``<site>@2.xml`` and so on.
+A list may be continued in ``<site>@1.xml``, ``<site>@2.xml`` and so on. A large file is read by many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from nimbostar.functions import ROWS_PER_PARTITION, evaluated_once
 from nimbostar.functions.cells import trimmed
 from nimbostar.sources.assembly import write_files
 from nimbostar.sources.files import decode_path, exists
+from nimbostar.sources.xml_entries import WHOLE_FILE_BYTES, read_entries
 
 # The child elements of an entry, and the columns that they become.
 FIELDS = {"name": "location_name", "apiName": "api_name", "code": "location_code", "region": "region"}
@@ -18,20 +19,9 @@ FIELDS = {"name": "location_name", "apiName": "api_name", "code": "location_code
 _SEPARATOR = "\x01"
 _ALL_FIELDS = f"""concat({f", '{_SEPARATOR}', ".join(f"/location/{element}" for element in FIELDS)})"""
 
-_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>"
-_OPENING = r"""<location(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^>"']++)*+>"""
-
 _ENTRY_IDS_PER_FILE = 100_000
 
 
-def _element(opaque: str) -> str:
-    return rf"{_OPENING}(?:(?<=/>)|(?:[^<]++|{opaque}|<(?!/location\s*>))*+</location\s*>)"
-
-
-# An entry in a file's text, as group 1. It may have a child of its own name.
-_ENTRY = f"(?s){_OPAQUE}|({_element(f'{_OPAQUE}|{_element(_OPAQUE)}')})"
-
-
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Turn a table of ``site``, ``entry_id`` and ``entry_xml`` into catalog rows with the declared ``FIELDS``.
 
@@ -43,21 +33,17 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("fields", fields).select("site", "entry_id", *named)
 
 
-def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def read_catalog(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """All sites' entries: ``site``, an ``entry_id`` that rises in list order, and four trimmed fields.
 
     A missing field is empty, never null. A broken file or a catalog without entries is an error, since
     an extract over a shortened list would pass for complete.
     """
     if exists(spark, folder):
-        files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.xml")
-        name = F.split(F.regexp_replace(decode_path("_metadata.file_name"), r"\.xml\z", ""), "@")
+        name = F.split(F.regexp_replace(decode_path("file"), r"\.xml\z", ""), "@")
         part = F.coalesce(F.get(name, 1), F.lit("0")).cast("decimal(19,0)")
-        well_formed = F.xpath_boolean(F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")), F.lit("true()"))
-        found = F.posexplode(F.when(well_formed, F.regexp_extract_all("value", F.lit(_ENTRY), 1)))
-        entries = files.select(F.url_decode(name[0]), part, found).toDF("site", "part", "place", "entry_xml")
-        entry_id = F.col("part") * ROWS_PER_PARTITION + F.col("place")
-        catalog = parse_entries(entries.where("entry_xml <> ''").withColumn("entry_id", entry_id))
+        keys = {"site": F.url_decode(name[0]), "entry_id": part * ROWS_PER_PARTITION + F.col("place")}
+        catalog = parse_entries(read_entries(spark, folder, whole_file_bytes).withColumns(keys))
         if not catalog.isEmpty():
             return catalog
     raise ValueError(f"the catalog in {folder} lists no locations")
