@@ -84,14 +84,15 @@ def _infill(documents: DataFrame, options: Namespace) -> DataFrame:
 def _search(documents: DataFrame, options: Namespace) -> DataFrame:
     """Rank the documents for each of some search texts."""
     spark = documents.sparkSession
-    index = LexicalIndex.build(documents, new_scratch(spark, "lexical-index"))
+    index = LexicalIndex.extend(documents, options.index or new_scratch(spark, "lexical-index"))
     return index.search(spark.read.parquet(options.items), RankingSettings(options.hits))
 
 
 def _neighbors(embeddings: DataFrame, options: Namespace) -> DataFrame:
     """Find the embeddings (vec_id, embedding) with the largest inner product for each of some others."""
     spark, settings = embeddings.sparkSession, SearchSettings(options.hits, options.recall)
-    index, queries = MultiIndex.build(embeddings, new_scratch(spark, "vectors")), spark.read.parquet(options.queries)
+    index = MultiIndex.extend(embeddings, options.index or new_scratch(spark, "vectors"))
+    queries = spark.read.parquet(options.queries)
     budget, recall = index.calibrate(queries, settings)
     print(f"visiting {budget} of {index.cell_sizes.sum()} entries finds {recall:.1%} of a sample's true neighbors")
     return index.search(queries, settings, budget)
@@ -133,9 +134,11 @@ def _parser() -> ArgumentParser:
     job.add_argument("--percent", type=int, default=InfillSettings.percent, help="the share that is rearranged")
     job.add_argument("--unit", choices=("token", "character"), default=InfillSettings.unit, help="what is never cut")
     job = add("search", _search)
+    job.add_argument("--index", help="the folder of an index to keep; earlier sources in it are searched too")
     job.add_argument("--items", required=True, help="a table of item_id and text")
     job.add_argument("--hits", type=int, default=RankingSettings.hits)
     job = add("neighbors", _neighbors)
+    job.add_argument("--index", help="the folder of an index to keep; earlier sources in it are searched too")
     job.add_argument("--queries", required=True, help="a table of vec_id and embedding")
     job.add_argument("--hits", type=int, default=SearchSettings.neighbors)
     job.add_argument("--recall", type=float, default=SearchSettings.recall, help="the share of true neighbors to find")

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbostar.llm.batches import Words, even_slices, lists_of, packed_bytes, run_numbers, starts_run
-from nimbostar.llm.rows import best_hits
+from nimbostar.llm.rows import best_hits, with_new_ids
+from nimbostar.sources.files import exists
 from nimbostar.sources.scratch import new_scratch, save
 
 _SEGMENT_BYTES, _SEGMENT_DOCUMENTS = 8 << 20, 4096
@@ -100,6 +101,14 @@ def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _postings(number, documents)
 
 
+def _indexed(texts: DataFrame) -> DataFrame:
+    layout = (
+        "segment bigint, term string, holders bigint, occurrences bigint, places binary, counts binary, "
+        f"ids array<{texts.schema['id'].dataType.simpleString()}>"
+    )
+    return texts.mapInArrow(_index_partition, layout)
+
+
 class Segment:
     """The postings of some terms in one segment. Terms are known by a ``code``, which is 0 for ``_ANY_TERM``."""
 
@@ -192,13 +201,28 @@ class LexicalIndex:
         cls, documents: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text"
     ) -> "LexicalIndex":
         """Index all texts, whole, into a new folder, in one pass without a shuffle."""
-        texts = documents.select(id_column, text_column).toDF("id", "text")
-        layout = (
-            "segment bigint, term string, holders bigint, occurrences bigint, places binary, counts binary, "
-            f"ids array<{texts.schema['id'].dataType.simpleString()}>"
-        )
-        texts.mapInArrow(_index_partition, layout).write.parquet(folder)
-        return cls(documents.sparkSession.read.schema(layout).parquet(folder))
+        postings = _indexed(documents.select(id_column, text_column).toDF("id", "text"))
+        postings.write.parquet(folder)
+        return cls(documents.sparkSession.read.schema(postings.schema).parquet(folder))
+
+    @classmethod
+    def extend(
+        cls, documents: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text"
+    ) -> "LexicalIndex":
+        """Add a delivery to the index in a folder, or start one there. No stored segment is rewritten.
+
+        Weights and lengths are summed when a search runs, so the hits are those of one index of all deliveries.
+        Rows whose id the index has, null included, are passed over; so a stopped job can be started again.
+        """
+        spark, texts, first = documents.sparkSession, documents.select(id_column, text_column).toDF("id", "text"), 0
+        if exists(spark, f"{folder}/*.parquet"):
+            segments = cls.open(spark, folder).postings.where(F.col("term") == _ANY_TERM)
+            texts = with_new_ids(texts, segments.select(F.explode("ids")))
+            first = (segments.agg(F.max("segment")).first()[0] or 0) + 1
+        postings = _indexed(texts).withColumn("segment", F.col("segment") + first)
+        # A segment stays in one file, so that a stopped commit leaves no part of one.
+        postings.write.option("maxRecordsPerFile", 0).parquet(folder, mode="append")
+        return cls.open(spark, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "LexicalIndex":

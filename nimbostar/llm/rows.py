@@ -56,6 +56,14 @@ def one_row_per_key(documents: DataFrame, key: Column, wanted: DataFrame) -> Dat
     return chosen.drop(name)
 
 
+def with_new_ids(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is not in the only column of ``known``. Null is an id like any other."""
+    offered, stored = rows.schema["id"].dataType.simpleString(), known.dtypes[0][1]
+    if offered != stored:
+        raise ValueError(f"the index has ids of type {stored}, not {offered}")
+    return rows.join(known.toDF("known_id").distinct(), F.col("id").eqNullSafe(F.col("known_id")), "left_anti")
+
+
 def best_hits(hits: DataFrame, query: Sequence[str], count: int) -> DataFrame:
     """Each query's ``count`` rows with the highest ``score``, and their ``rank`` from 1.
 

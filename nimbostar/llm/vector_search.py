@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from nimbostar.llm.batches import run_positions, starts_run
 from nimbostar.llm.product_grid import ProductGrid
-from nimbostar.llm.rows import best_hits
+from nimbostar.llm.rows import best_hits, with_new_ids
+from nimbostar.sources.files import exists
 from nimbostar.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 1 << 18
@@ -71,6 +72,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(finite & F.exists("vector", lambda value: value != 0))
 
 
+def _commonest_length(vectors: DataFrame, default: int) -> tuple[int, int]:
+    """How many vectors have the most common length, and that length."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+    return lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, default)
+
+
 def _sample(vectors: DataFrame, total: int, size: int) -> pa.Table:
     """At most ``size`` distinct rows, the same ones however the table is partitioned."""
     draw = F.xxhash64("id", "vector")
@@ -190,6 +197,10 @@ def _assign_cells(grid: ProductGrid, batches: Iterator[pa.RecordBatch]) -> Itera
         yield batch.append_column("cell", pa.array(grid.cells_of(_matrix(batch, grid.dimension))))
 
 
+def _with_cells(vectors: DataFrame, grid: ProductGrid) -> DataFrame:
+    return vectors.mapInArrow(partial(_assign_cells, grid), vectors.withColumn("cell", F.lit(0)).schema)
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """Stored ``entries`` of ``id``, ``vector`` and ``cell``. Every usable row is an entry, even if it is repeated."""
@@ -209,14 +220,13 @@ class MultiIndex:
     ) -> "MultiIndex":
         """Fit the codebooks and index all rows into a new folder."""
         spark, vectors = rows.sparkSession, _usable(rows, id_column, vector_column)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        total, dimension = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 1)
+        total, dimension = _commonest_length(vectors, default=1)
         vectors = vectors.where(F.size("vector") == dimension)
         sample = _matrix(_sample(vectors, total, settings.sample_rows), dimension)
         centroids = min(math.isqrt(total // settings.cell_rows) + 1, settings.max_centroids)
         grid = ProductGrid.fit(sample if len(sample) else np.zeros((1, dimension)), centroids, settings.iterations)
 
-        entries = vectors.mapInArrow(partial(_assign_cells, grid), vectors.withColumn("cell", F.lit(0)).schema)
+        entries = _with_cells(vectors, grid)
         entries.write.parquet(f"{folder}/entries")
         codebooks = [
             {"half": half, "number": number, "centroid": centroid}
@@ -227,6 +237,29 @@ class MultiIndex:
         codebooks.coalesce(1).write.parquet(f"{folder}/codebooks")
         return cls._counted(spark.read.schema(entries.schema).parquet(f"{folder}/entries"), grid)
 
+    @classmethod
+    def extend(
+        cls, rows: DataFrame, folder: str, id_column: str = "vec_id", vector_column: str = "embedding"
+    ) -> "MultiIndex":
+        """Add a delivery to the index in a folder, or build one there. No stored entry is rewritten.
+
+        Rows whose id the index has, null included, are passed over; so a stopped addition can be started again.
+        A delivery of another dimension or precision is an error. The codebooks stay those of the first one: if later
+        ones lie elsewhere, calibration keeps the recall with a larger budget, until the index is built anew.
+        """
+        spark, vectors = rows.sparkSession, _usable(rows, id_column, vector_column)
+        if not exists(spark, f"{folder}/codebooks"):
+            return cls.build(rows, folder, id_column=id_column, vector_column=vector_column)
+        index = cls.open(spark, folder)
+        _, dimension = _commonest_length(vectors, default=index.grid.dimension)
+        stored = f"{index.entries.schema['vector'].dataType.simpleString()} of length {index.grid.dimension}"
+        offered = f"{vectors.schema['vector'].dataType.simpleString()} of length {dimension}"
+        if offered != stored:
+            raise ValueError(f"the index holds {stored}, not {offered}")
+        new = with_new_ids(vectors.where(F.size("vector") == dimension), index.entries.select("id"))
+        _with_cells(new, index.grid).write.parquet(f"{folder}/entries", mode="append")
+        return cls._counted(spark.read.parquet(f"{folder}/entries"), index.grid)
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "MultiIndex":
         rows = sorted(spark.read.schema(_CODEBOOKS).parquet(f"{folder}/codebooks").collect())

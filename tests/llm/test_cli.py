@@ -55,3 +55,11 @@ def test_the_digest_index_outlasts_a_job_and_no_target_is_overwritten(spark, sto
     assert tuples_of(spark.read.parquet(run(spark, "drop-copies", second, *index))) == [(3, "new")]
     with pytest.raises(SystemExit, match="exists already"):
         run(spark, "drop-copies", second, *index)
+
+
+def test_a_kept_index_is_searched_with_its_earlier_deliveries(spark, stored, tmp_path):
+    layout, items = "doc_id bigint, text string", stored("items", "item_id bigint, text string", [(9, QUESTION)])
+    options = ("--items", items, "--index", str(tmp_path / "index"))
+    run(spark, "search", stored("first", layout, [(1, "a river")]), *options)
+    hits = run(spark, "search", stored("second", layout, [(2, "a town"), (3, "a meadow")]), *options)
+    assert tuples_of(spark.read.parquet(hits), "doc_id") == [(1,), (2,)]

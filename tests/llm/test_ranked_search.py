@@ -8,7 +8,7 @@ import pytest
 
 from nimbostar.llm.ranked_search import LexicalIndex, RankingSettings, Segment
 from tests.llm.corpus import ODD_TEXTS, documents, random_words
-from tests.support import table, tuples_of
+from tests.support import files_in, table, tuples_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -81,3 +81,19 @@ def test_masks_that_cannot_reach_the_best_hits_are_never_scored(spark, tmp_path)
 def test_without_terms_on_either_side_there_are_no_hits(spark, tmp_path, rows, items):
     index = LexicalIndex.build(documents(spark, rows), str(tmp_path / "index"))
     assert index.search(table(spark, ITEMS, items)).isEmpty()
+
+
+def test_an_index_that_grows_by_deliveries_ranks_like_one_of_them_all(spark, tmp_path):
+    rng, folder = random.Random(2), str(tmp_path / "index")
+    rows = [(None, "only here"), *((number, skewed_text(rng, rng.choice([0, 5, 80]))) for number in range(300))]
+    items = [*enumerate(["only", *(skewed_text(rng, words) for words in (1, 9, 40))])]
+    LexicalIndex.extend(documents(spark, rows[:120]).coalesce(2), folder)
+    first_files = {path: time for path, time in files_in(folder).items() if path.endswith(".parquet")}
+    for delivery in ([rows[0], *rows[100:]], [(5, "another text under a known id")], []):
+        index = LexicalIndex.extend(documents(spark, delivery).coalesce(2), folder)
+
+    hits = index.search(table(spark, ITEMS, items))
+    assert Counter(tuples_of(hits)) == ranked_by_scoring_everything(rows, items, RankingSettings())
+    assert files_in(folder).items() >= first_files.items()
+    with pytest.raises(ValueError, match="ids of type bigint"):
+        LexicalIndex.extend(table(spark, "doc_id string, text string", [("a", "b")]), folder)

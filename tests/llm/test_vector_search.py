@@ -77,3 +77,16 @@ def test_unusable_vectors_take_no_part_and_fewer_candidates_are_all_returned(spa
 @pytest.mark.parametrize(("rows", "queries"), [([], [(1, [1.0])]), ([(1, [1.0])], []), ([(1, [1.0])], [(1, [1.0])])])
 def test_without_queries_or_candidates_there_are_no_hits(spark, tmp_path, rows, queries):
     assert MultiIndex.build(embeddings(spark, rows), str(tmp_path)).search(embeddings(spark, queries)).isEmpty()
+
+
+def test_a_later_delivery_is_indexed_once_and_found_though_it_lies_elsewhere(spark, tmp_path):
+    rng, folder = np.random.default_rng(3), str(tmp_path)
+    rows = [*enumerate(np.vstack([rng.normal(size=(300, 6)), rng.normal(3, size=(300, 6))]).tolist())]
+    for delivery in (rows[:300], [*rows[250:], (900, None), (901, [1.0])], rows[590:]):
+        index = MultiIndex.extend(embeddings(spark, delivery), folder)
+    assert index.entries.count() == index.cell_sizes.sum() == len(rows)
+
+    hits = index.search(embeddings(spark, rows[::20]), SearchSettings(neighbors=5, recall=1))
+    assert tuples_of(hits) == nearest_by_brute_force(rows[::20], rows, 5)
+    with pytest.raises(ValueError, match="of length 6, not array<double> of length 2"):
+        MultiIndex.extend(embeddings(spark, [(902, [1.0, 2.0])]), folder)
