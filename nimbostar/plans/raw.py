@@ -112,14 +112,15 @@ def as_raw(rows: DataFrame) -> DataFrame:
     ).drop("execution_id", "location_code", "extract_time")
 
 
-def _feed_as_raw(feed: DataFrame, all_payloads: bool) -> DataFrame:
+def _judged(feed: DataFrame, all_payloads: bool) -> DataFrame:
+    """The feed's values as they came, with what all raw tables share: lineage, verdict and payload."""
     fields = ", ".join(f"'{header}', {name}" for name, header in zip(FEED_COLUMNS, FEED_HEADER))
     lineage = {
         "site": F.lit(None).cast("string"),
         "arrival": F.col("row_id"),
         "raw_payload": F.when(F.isnotnull("bad_columns") | all_payloads, F.expr(f"to_json(named_struct({fields}))")),
     }
-    return as_raw(as_cells(with_verdict(feed.select("row_id", *FEED_COLUMNS)).withColumns(lineage))).drop("row_id")
+    return with_verdict(feed.selectExpr("row_id", *FEED_COLUMNS)).withColumns(lineage).drop("row_id")
 
 
 class RawTables(NamedTuple):
@@ -136,12 +137,15 @@ class RawTables(NamedTuple):
     @classmethod
     def view_of_feed(cls, feed: DataFrame) -> RawTables:
         """A table of uncleaned feed rows with a ``row_id``, unstored. For a job that reads one raw table once."""
-        return cls.split(_feed_as_raw(feed, all_payloads=True))
+        return cls.split(as_raw(as_cells(_judged(feed, all_payloads=True))))
 
     @classmethod
     def of_feed(cls, feed: DataFrame, all_payloads: bool = False) -> RawTables:
-        """The same, read, judged and trimmed once into a scratch table. By default only unsound rows get a payload."""
-        return cls.split(materialize(_feed_as_raw(feed, all_payloads), "raw"))
+        """The same, read and judged once into a scratch table. By default only unsound rows get a payload.
+
+        Each raw table trims its own columns as it is read, so those that a load does not use are never trimmed.
+        """
+        return cls.split(as_raw(as_cells(materialize(_judged(feed, all_payloads), "raw"))))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> RawTables:
