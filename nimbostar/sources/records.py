@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from nimbostar.functions import evaluated_once
 from nimbostar.functions.cells import has_content
 from nimbostar.functions.formatting import split_csv_line
+from nimbostar.session import default_setting
 from nimbostar.sources.files import batched_listing, literal_path, scanned_path
 from nimbostar.sources.quoting import ends_in_quotes, join_quoted_lines
 from nimbostar.sources.scratch import new_scratch, save_measured
@@ -31,6 +32,9 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _BROADCAST_BYTES = 64 << 20
 _BYTES_BESIDE_PATH = 64
 
+# By default Spark adds 4 MB to each file's size, so every 32 small feeds would take a task and a stored file.
+_OPEN_COST = ("spark.sql.files.openCostInBytes", 256 << 10)
+
 
 class Headers(NamedTuple):
     """The ``distinct`` headers of some ``files``, whose rows have the place of their own as ``header``."""
@@ -130,7 +134,8 @@ def read_csv_files(
     guess. So have all records of a file whose first line ends inside quotes. Without ``trim``, padding is kept.
     """
     lines = scan_lines(spark, paths, prefix).withColumn("opens", ends_in_quotes("text"))
-    lines, found = save_measured(lines, new_scratch(spark, "lines"), opening=F.count_if("opens"))
+    with default_setting(spark, *_OPEN_COST):
+        lines, found = save_measured(lines, new_scratch(spark, "lines"), opening=F.count_if("opens"))
     splits, headers = discover_headers(_splits(lines))
 
     records = lines.join(splits, ["file_path", "split"]).withColumn("line_no", F.expr("id + shift")).drop("id", "shift")
