@@ -2,20 +2,27 @@
 
 Every merge puts its new rows into new files, so a day that keeps getting late readings crumbles. Which days have done
 so follows from a listing alone. Only they are read, and a stop while they are replaced is mended by the next job.
+
+A load scatters a location's readings over all files of their day, so correcting one location rewrites them all.
+Compaction therefore sorts the facts by key. After it, a correction touches only the files of its own locations.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
+from nimbostar.schema import FACT_KEY
 from nimbostar.session import in_parallel
 from nimbostar.sources.scratch import scratch_scope
-from nimbostar.sources.tables import Days, Table
+from nimbostar.sources.tables import Clustering, Days, Table
 from nimbostar.workspace import Star
 
 SMALL_FILE_BYTES = 4 << 20
+FULL_FILE_BYTES = 64 << 20
 
 
 class Compacted(NamedTuple):
@@ -38,15 +45,26 @@ def fragmented_days(table: Table, days: Days, small_bytes: int = SMALL_FILE_BYTE
 
 
 def compact_table(
-    table: Table, since: date = date.min, until: date = date.max, small_bytes: int = SMALL_FILE_BYTES
+    table: Table,
+    since: date = date.min,
+    until: date = date.max,
+    small_bytes: int = SMALL_FILE_BYTES,
+    keys: Sequence[str] = (),
+    full_bytes: int = FULL_FILE_BYTES,
 ) -> Compacted:
-    """Rewrite the fragmented days in a range. Rows without a day belong to every range."""
+    """Rewrite the fragmented days in a range. Rows without a day belong to every range.
+
+    With ``keys``, the days are sorted by them into files of about ``full_bytes``. A hot first key takes several files.
+    """
     table.recover()
     days = [None, *(day for day in table.days() if since <= day <= until)]
     if not (due := fragmented_days(table, days, small_bytes)):
         return Compacted(table.name)
+    clustering = None
+    if table.day and keys:
+        clustering = Clustering(keys, math.ceil(table.file_sizes(due).agg(F.sum("bytes")).first()[0] / full_bytes))
     with scratch_scope(table.spark):
-        table.compact(due)
+        table.compact(due, clustering)
     return Compacted(table.name, len(due), sum(due.values()), table.file_sizes(due).count())
 
 
@@ -54,5 +72,5 @@ def compact_star(
     star: Star, since: date = date.min, until: date = date.max, small_bytes: int = SMALL_FILE_BYTES
 ) -> list[Compacted]:
     """Compact both dimensions, and both facts within a range of days. No row changes."""
-    steps = (partial(compact_table, table, since, until, small_bytes) for table in star)
+    steps = (partial(compact_table, table, since, until, small_bytes, FACT_KEY) for table in star)
     return in_parallel(star.locations.spark, *steps)

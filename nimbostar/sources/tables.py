@@ -14,10 +14,11 @@ import dataclasses
 import json
 import posixpath
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -47,6 +48,13 @@ _DAY = "day"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Clustering(NamedTuple):
+    """Rows are sorted by day and ``keys`` and cut into ``ranges`` of equal size, so that a file holds a run of keys."""
+
+    keys: Sequence[str]
+    ranges: int
+
+
 def no_rows(spark: SparkSession, layout: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and removes from any plan."""
     return spark.sql(f"select nothing.* from (select cast(null as struct<{layout}>) as nothing) where false")
@@ -166,7 +174,7 @@ class Table:
         self._overwrite_days(source, filled=list(counts), emptied=[day for day in days if day not in counts])
         return sum(counts.values())
 
-    def rewrite(self, rows: DataFrame, days: Days = ()) -> None:
+    def rewrite(self, rows: DataFrame, days: Days = (), clustering: Clustering | None = None) -> None:
         """Overwrite the table with rows that may be computed from it, by way of a redo copy.
 
         In a table with days, only the days of ``rows`` change, and those of ``days`` that it lacks are emptied.
@@ -174,13 +182,17 @@ class Table:
         saved = save(rows, copy := self._new_folder())
         filled = list(self.count_by_day(saved)) if self.day else []
         emptied = [day for day in days if day not in filled]
-        self._change({"copy": copy, "filled": _list_days(filled), "emptied": _list_days(emptied)})
+        plan = {"copy": copy, "filled": _list_days(filled), "emptied": _list_days(emptied)}
+        self._change(plan | {"clustering": clustering})
+
+    def compact(self, days: Days = (), clustering: Clustering | None = None) -> None:
+        """Join the small files that merges have added to the table or, if it has days, to the given ones.
 
-    def compact(self, days: Days = ()) -> None:
-        """Join the small files that merges have added to the table or, if it has days, to the given ones."""
+        Only a table with days can be clustered.
+        """
         self.recover()
         if self.day:
-            self.rewrite(self.read_days(days).where(self.falls_on(days)), days)
+            self.rewrite(self.read_days(days).where(self.falls_on(days)), days, clustering)
         else:
             self.rewrite(self.read().hint("rebalance"))
 
@@ -250,15 +262,17 @@ class Table:
         staged.add(inserted.drop(ACTION, FILE).withColumnRenamed("_folder", FILE))
         return observation.get
 
-    def _change(self, plan: dict[str, str]) -> None:
+    def _change(self, plan: dict) -> None:
         write_note(self.spark, self._marker, json.dumps(plan))
         self._finish(plan)
 
-    def _finish(self, plan: dict[str, str]) -> None:
+    def _finish(self, plan: dict) -> None:
         if "staged" in plan:
             StagedFiles(self.spark, plan["staged"]).move_into(self.path)
         elif self.day:
-            self._overwrite_days(self._scan([plan["copy"]]), parse_days(plan["filled"]), parse_days(plan["emptied"]))
+            filled, emptied = parse_days(plan["filled"]), parse_days(plan["emptied"])
+            clustering = Clustering(*plan["clustering"]) if plan.get("clustering") else None
+            self._overwrite_days(self._scan([plan["copy"]]), filled, emptied, clustering)
         else:
             self.replace(self._scan([plan["copy"]]))
         write_note(self.spark, self._marker, "")
@@ -288,18 +302,24 @@ class Table:
         file = f"substring_index(_metadata.file_path, '/', {-2 if self.day else -1}) as {FILE}"
         return rows.selectExpr("*", file) if with_file else rows
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, clustering: Clustering | None = None, **options: str) -> None:
         rows = copy_by_name(rows, self.schema)
-        if self.day:
-            # Rebalancing gives a small day one file and spreads a huge day over many tasks.
-            writer = rows.withColumn(_DAY, F.expr(self.day)).hint("rebalance", _DAY).write.partitionBy(_DAY)
-        else:
-            writer = rows.write
+        writer = self._by_day(rows, clustering).write.partitionBy(_DAY) if self.day else rows.write
         writer.mode(mode).options(**options).parquet(self.path)
 
-    def _overwrite_days(self, rows: DataFrame, filled: Days, emptied: Days) -> None:
+    def _by_day(self, rows: DataFrame, clustering: Clustering | None) -> DataFrame:
+        dated = rows.withColumn(_DAY, F.expr(self.day))
+        if clustering:
+            order = [_DAY, *clustering.keys]
+            return dated.repartitionByRange(clustering.ranges, *order).sortWithinPartitions(*order)
+        # Rebalancing gives a small day one file and spreads a huge day over many tasks.
+        return dated.hint("rebalance", _DAY)
+
+    def _overwrite_days(
+        self, rows: DataFrame, filled: Days, emptied: Days, clustering: Clustering | None = None
+    ) -> None:
         if filled:
-            self._write(rows.where(self.falls_on(filled)), "overwrite", partitionOverwriteMode="dynamic")
+            self._write(rows.where(self.falls_on(filled)), "overwrite", clustering, partitionOverwriteMode="dynamic")
         # A dynamic overwrite leaves a day without rows as it is.
         for day in emptied:
             if exists(self.spark, self._folder(day)):

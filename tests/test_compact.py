@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from nimbostar.operators.merge import MergeRule
 from nimbostar.plans.compact import Compacted, compact_table, fragmented_days
 from nimbostar.sources.tables import Table
 from tests.support import files_in, table, tuples_of
@@ -63,3 +64,27 @@ def test_a_stopped_compaction_is_finished_by_the_next(facts, monkeypatch):
 
     assert compact_table(facts) == Compacted("facts")
     assert tuples_of(facts.read()) == ROWS
+
+
+def test_after_compaction_by_key_a_correction_rewrites_only_the_files_of_its_location(space, monkeypatch):
+    layout = "location bigint, at bigint, v bigint, on_day date"
+    facts = Table(space.spark, f"{space.folders.star}/facts", layout, day="on_day")
+    rule = MergeRule(keys=("location", "at"), compare=("v",), update=("v",))
+    columns = ["if(id % 3 = 0, 0, id % 101) as location", "id as at", "xxhash64(id) as v", f"date'{MONDAY}' as on_day"]
+    readings = space.spark.range(12_000).selectExpr(*columns)
+    readings.repartition(12, "at").write.parquet(f"{facts.path}/day={MONDAY}")
+    corrections = readings.where("location = 50").selectExpr("location", "at", "0L as v", "on_day")
+    assert len(facts.prepare_merge(corrections, rule).rewritten_files) == 12
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_write", stop)
+        compact_table(facts, keys=rule.keys, full_bytes=15_000)
+    facts.recover()
+
+    assert tuples_of(facts.read()) == tuples_of(readings)
+    assert len(facts.read().inputFiles()) >= 10
+    assert len(facts.prepare_merge(corrections, rule).rewritten_files) <= 2
+    assert len(set(tuples_of(facts.read(with_file=True).where("location = 0"), "_file"))) >= 3
