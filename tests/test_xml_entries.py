@@ -36,7 +36,7 @@ def random_list(rng: random.Random, size: int) -> tuple[str, list[str]]:
 
 
 @pytest.mark.parametrize(("whole_file_bytes", "cuts"), [(0, 1), (2000, 7), (WHOLE_FILE_BYTES, 7)])
-def test_any_splits_and_blocks_give_the_entries_in_order(spark, tmp_path, configure, monkeypatch, whole_file_bytes, cuts):
+def test_any_splits_and_blocks_give_the_same_entries(spark, tmp_path, configure, monkeypatch, whole_file_bytes, cuts):
     configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
     monkeypatch.setattr(xml_entries, "_CUTS_PER_BLOCK", cuts)
     rng, expected = random.Random(cuts), []
