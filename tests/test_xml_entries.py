@@ -25,8 +25,9 @@ CHILDREN = [*DECOYS, "<location><code>inner</code></location>", "<location/>", "
 
 def random_list(rng: random.Random, size: int) -> tuple[str, list[str]]:
     """A file's text, and its entries."""
+    openings = ["<location>", "<location >", '<location a=">">']
     entries = [
-        f"<location{rng.choice(['', ' ', ' a=">"'])}><name>{number}</name>{''.join(rng.sample(CHILDREN, 2))}</location >"
+        f"{rng.choice(openings)}<name>{number}</name>{''.join(rng.sample(CHILDREN, 2))}</location >"
         if number % 7
         else "<location/>"
         for number in range(size)
@@ -82,3 +83,13 @@ def test_a_broken_file_is_an_error_in_splits_too(spark, tmp_path, text):
     write_text(f"{tmp_path}/S1.xml", text)
     with pytest.raises(Exception, match="Invalid XML|Error loading expression"):
         read_catalog(spark, str(tmp_path), whole_file_bytes=0).collect()
+
+
+def test_a_large_file_is_never_opened_as_one_text(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    write_text(f"{tmp_path}/large.xml", f"<locations>{'<location/>' * 20}</locations>")
+    write_text(f"{tmp_path}/small.xml", "<locations><location/></locations>")
+    entries = read_entries(spark, str(tmp_path), whole_file_bytes=100)
+    assert len(entries.collect()) == 21
+    scan = entries._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "text" in scan.nodeName() and scan.metrics().apply("numFiles").value() == 1
