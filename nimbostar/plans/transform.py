@@ -24,6 +24,7 @@ from nimbostar.plans.raw import RawTables
 from nimbostar.plans.staging import conform
 from nimbostar.plans.star import StarRules, keyed_facts, keyed_members, member_keys
 from nimbostar.session import in_parallel, map_in_parallel
+from nimbostar.sources.files import small_splits
 from nimbostar.sources.scratch import save, save_measured, scratch_scope
 from nimbostar.sources.tables import Days, Merge, parse_days
 from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
@@ -107,8 +108,9 @@ class StarLoad:
                 source = self.screen(part, source, days)
             return getattr(star, part).prepare_merge(source, getattr(rules, part), days)
 
-        staged = map_in_parallel(spark, stage_and_number, parts)
-        merges = map_in_parallel(spark, prepare, parts)
+        with small_splits(spark):
+            staged = map_in_parallel(spark, stage_and_number, parts)
+            merges = map_in_parallel(spark, prepare, parts)
         facts = {part: merge for part, merge in merges.items() if part in FACTS}
         if self.journal:
             self.journal.remember(merges)
@@ -156,12 +158,15 @@ def transform(
 
     def work(execution_id: str) -> LoadOutcome:
         with scratch_scope(space.spark):
-            raw = landed(space, run_date) if feed is None else RawTables.of_feed(feed, all_payloads=reversible)
             attempts = space.ledger.history(run_date).since_last_success(Stage.TRANSFORM) if reversible else None
             journal = attempts and LoadJournal(space, attempts[-1])
+            if feed is None:
+                raw = landed(space, run_date)
+            else:
+                raw = journal.keep_feed(feed) if journal else RawTables.of_feed(feed)
             outcome = StarLoad(space, raw, execution_id, rules, journal=journal).run(before_facts=before_facts)
             if journal:
-                journal.finish(raw)
+                journal.finish(raw if feed is None else None)
             return outcome
 
     return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again, after=Stage.LAND if feed is None else None)

@@ -8,21 +8,24 @@ members and facts that a withdrawn row could have decided, and the star is corre
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbostar.functions.times import clock_time, parse_time
 from nimbostar.ledger import Upkeep
 from nimbostar.ledger.store import Outcome, RowCounts
+from nimbostar.operators.key_set import KeySet
 from nimbostar.operators.lookup import join_summary, lookup_required
 from nimbostar.operators.merge import ACTION, MergeRule, conditional_upsert, missing_rows
 from nimbostar.plans.aliases import resolve_names
 from nimbostar.plans.journal import LoadJournal
 from nimbostar.plans.publish import UnpublishedDays
+from nimbostar.plans.raw import RawTables
 from nimbostar.plans.staging import air_time, conform
 from nimbostar.plans.star import StarRules, keyed_facts, keyed_members
 from nimbostar.schema import FACT_KEY
 from nimbostar.session import map_in_parallel
+from nimbostar.sources.files import small_splits
 from nimbostar.sources.scratch import materialize, scratch_scope
 from nimbostar.sources.tables import Merge, Table
 from nimbostar.workspace import DIMENSIONS, FACTS, ROW_KEYS, Workspace
@@ -51,21 +54,23 @@ def withdraw(space: Workspace, run_date: date, rows: DataFrame, reason: str, rul
 
     def work(_: str) -> Outcome:
         journal, unpublished = LoadJournal.of_last_load(space), UnpublishedDays(space)
-        with scratch_scope(space.spark):
+        with scratch_scope(space.spark), small_splits(space.spark):
             space.star.recover()
-            replay = _Replay(journal, _record(journal, rows, reason), rules.promoting(space.star.promoted))
+            raw = journal.raw()
+            withdrawn = _record(journal, raw, rows, reason)
+            replay = _Replay(journal, raw, KeySet.of(withdrawn), rules.promoting(space.star.promoted))
             merges = map_in_parallel(space.spark, replay.correction, DIMENSIONS + FACTS)
             journal.remember(merges)
             unpublished.add({part: merges[part] for part in FACTS})
             for merge in merges.values():
                 merge.apply()
             unpublished.publish()
-        return Outcome([*map(RowCounts.of, merges.values())], rejected=replay.withdrawn.count())
+        return Outcome([*map(RowCounts.of, merges.values())], rejected=withdrawn.count())
 
     return space.ledger.run_once(Upkeep.WITHDRAW, run_date, work, again=True)
 
 
-def _record(journal: LoadJournal, rows: DataFrame, reason: str) -> DataFrame:
+def _record(journal: LoadJournal, raw: RawTables, rows: DataFrame, reason: str) -> DataFrame:
     """Keep the rows that are new among the withdrawn, and return ``site`` and ``arrival`` of all from this load."""
     table, now = withdrawn_rows(journal.space), clock_time(journal.space.now())
 
@@ -73,8 +78,8 @@ def _record(journal: LoadJournal, rows: DataFrame, reason: str) -> DataFrame:
         return table.read().where(F.col("load_id") == journal.load_id).select("site", "row_id").toDF(*_ROW)
 
     asked = rows.selectExpr("site" if "site" in rows.columns else "string(null)", "bigint(row_id)").toDF(*_ROW)
-    found = join_summary(journal.raw().observation, asked, _ROW, "left_semi")
-    new = join_summary(found, of_load(), _ROW, "left_anti").withColumnRenamed("arrival", "row_id")
+    found = KeySet.of(join_summary(asked, of_load(), _ROW, "left_anti")).within(raw.observation)
+    new = found.withColumnRenamed("arrival", "row_id")
     if not new.isEmpty():
         noted = new.withColumns({"load_id": F.lit(journal.load_id), "reason": F.lit(reason), "withdrawn_at": now})
         table.append(noted.select(*table.schema.names))
@@ -86,46 +91,53 @@ class _Replay:
     """The load once more, without the ``withdrawn`` rows."""
 
     journal: LoadJournal
-    withdrawn: DataFrame
+    raw: RawTables
+    withdrawn: KeySet
     rules: StarRules
 
     def correction(self, part: str) -> Merge:
         """The merge that makes a part of the star what the replay would have left."""
         space, member = self.journal.space, "condition_code" if part == "conditions" else "location_name"
         table, rule = getattr(space.star, part), getattr(self.rules, part)
-        raw = resolve_names(space, self.journal.raw().of_part(part).where(F.isnull("bad_columns")))
-        gone, left = (join_summary(raw, self.withdrawn, _ROW, how) for how in ("left_semi", "left_anti"))
-        members = materialize(gone.select(member).distinct(), "members")
-        staged = conform(part, left.join(members, member, "left_semi"), space.zone, space.star.promoted)
+        raw = resolve_names(space, self.raw.of_part(part).where(F.isnull("bad_columns")))
+        gone = self.withdrawn.within(raw)
+
+        def staged(rivals: DataFrame) -> DataFrame:
+            return conform(part, self.withdrawn.outside(rivals), space.zone, space.star.promoted)
+
         if part in DIMENSIONS:
-            affected, days, stored = members.toDF(*rule.keys), None, table.read()
-            offered = keyed_members(staged, self._keys(part), space.now())
+            members = KeySet.of(gone.select(member).dropna())
+            affected, days, stored = members.named(*rule.keys), None, table.read()
+            offered = keyed_members(staged(members.within(raw)), self._keys(part), space.now())
         else:
-            affected = materialize(self._facts_decided_by(part, gone, raw).distinct(), "affected")
-            days = [day for (day,) in affected.select(F.to_date("observation_time")).distinct().collect()]
+            affected, rivals = self._facts_decided_by(part, gone, raw)
+            days = [day for (day,) in affected.keys.select(F.to_date("observation_time")).distinct().collect()]
             stored = table.read_days(days)
-            offered = keyed_facts(staged, space.calendar, space.now(), *map(self._keys, DIMENSIONS))
-        stored, offered = (rows.join(affected, list(rule.keys), "left_semi") for rows in (stored, offered))
+            offered = keyed_facts(staged(rivals), space.calendar, space.now(), *map(self._keys, DIMENSIONS))
+        stored, offered = affected.within(stored), affected.within(offered)
         wanted = conditional_upsert(self.journal.as_before(part, stored), offered.to(table.schema), rule)
         wanted = materialize(wanted.drop(ACTION), "replayed")
 
         values = tuple(name for name in table.schema.names if name not in ROW_KEYS[part])
         any_difference = MergeRule(ROW_KEYS[part], tuple(name for name in values if name not in _STAMPS), values)
-        removals = missing_rows(wanted, affected, FACT_KEY) if part in FACTS else None
-        return table.prepare_merge(wanted, any_difference, days, removals)
-
-    def _facts_decided_by(self, part: str, gone: DataFrame, raw: DataFrame) -> DataFrame:
-        if part == "weather":
-            return self._fact_keys(gone, parse_time("last_updated"))
-        # A batch gives a location one air reading, so a row also decides whether its rivals' times become facts.
-        contest = ["location_name", "batch_id"]
-        rivals = raw.join(gone.select(*contest).distinct(), contest, "left_semi")
-        return self._fact_keys(rivals, air_time(self.journal.space.zone))
-
-    def _fact_keys(self, rows: DataFrame, time: Column) -> DataFrame:
-        named = rows.select("location_name", time).toDF("location_id", "observation_time")
-        named = named.where(self.journal.space.calendar.holds("observation_time"))
-        return lookup_required(named, self._keys("locations"), "location_id", "location_sk").select(*FACT_KEY)
+        if part in DIMENSIONS:
+            return table.prepare_merge(wanted, any_difference)
+        removals = missing_rows(wanted, affected.keys, FACT_KEY)
+        return table.prepare_merge(wanted, any_difference, days, removals, among=affected)
+
+    def _facts_decided_by(self, part: str, gone: DataFrame, raw: DataFrame) -> tuple[KeySet, DataFrame]:
+        """The facts that the ``gone`` rows could have decided, and all raw rows that have a say in one of those."""
+        space, locations = self.journal.space, self._keys("locations").withColumnRenamed("location_id", "location_name")
+        time = (parse_time("last_updated") if part == "weather" else air_time(space.zone)).alias("observation_time")
+
+        def with_rivals(rows: DataFrame) -> DataFrame:
+            """A batch gives a location one air reading, so a row also decides if its rivals' times become facts."""
+            return KeySet.of(rows.select("location_name", "batch_id").dropna()).within(raw) if part == "air" else rows
+
+        named = with_rivals(gone).select("location_name", time).where(space.calendar.holds("observation_time"))
+        facts = KeySet.of(lookup_required(named, locations, "location_name", "location_sk").select(*FACT_KEY))
+        by_name = KeySet.of(lookup_required(facts.keys, locations, "location_sk", "location_name").drop("location_sk"))
+        return facts, with_rivals(by_name.within(raw.select("*", time)).drop("observation_time"))
 
     def _keys(self, part: str) -> DataFrame:
         (surrogate,), members = ROW_KEYS[part], getattr(self.journal.space.star, part).read()

@@ -1,8 +1,10 @@
 """Running DuckDB over a snapshot, and comparing tables of rows."""
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,13 @@ from nimbostar.queries.snapshot import LAYOUTS
 Row = dict[str, object]
 
 
+class Moved(NamedTuple):
+    shuffled: int
+    written: int
+    returned: int
+    tasks: int
+
+
 def sql_rows(folder: str, statement: str) -> list[Row]:
     """The result of a DuckDB statement over the snapshot's tables."""
     with duckdb.connect() as connection:
@@ -76,3 +85,19 @@ def assert_same_rows(actual: Sequence[Row], expected: Sequence[Row]) -> None:
         differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
         assert not differing, f"{differing} in {got}; {len(actual)} rows against {len(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def bytes_moved(spark: SparkSession, job: Callable[[], object]) -> Moved:
+    """Run a job, and sum up the figures of its stages."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "measured")
+    try:
+        job()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    figures = ("shuffleWriteBytes", "outputBytes", "resultSize", "numCompleteTasks")
+    return Moved(*(sum(getattr(stage, figure)() for stage in stages) for figure in figures))
