@@ -17,7 +17,7 @@ from nimbostar.ledger import FAILED, SUCCESS, Stage
 from nimbostar.ledger.runs import succeeded
 from nimbostar.ledger.store import Outcome
 from nimbostar.operators.lookup import join_summary
-from nimbostar.operators.merge import ACTION, INSERT, KEEP, UPDATE
+from nimbostar.operators.merge import ACTION, INSERT, UPDATE
 from nimbostar.plans.land import landed, unclosed_records
 from nimbostar.plans.raw import RawTables
 from nimbostar.plans.transform import BeforeFacts, StarLoad
@@ -148,7 +148,8 @@ def _only(raw: RawTables, batches: DataFrame, how: str) -> RawTables:
 
 
 def _batch_order() -> Column:
-    return F.struct(run_day("batch_id").alias("day"), run_number("batch_id").alias("number"))
+    """Run day and run number, which has at most nine digits, as one number; -1 for a batch without them."""
+    return F.coalesce(run_day("batch_id").cast("bigint") * 10**9 + run_number("batch_id"), F.lit(-1))
 
 
 def _with_offer_key(part: str, rows: DataFrame) -> DataFrame:
@@ -163,12 +164,14 @@ class _StrictLoad:
     execution_id: str
     is_retry: bool
     before_facts: BeforeFacts | None = None
-    _offered: dict[str, DataFrame] = field(default_factory=dict)
+    _screened: dict[str, DataFrame] = field(default_factory=dict)
+    """The offers that no merge of facts lists: all members, and the superseded facts."""
 
     def run(self, raw: RawTables) -> Outcome:
         batches = materialize(judge_batches(raw), "batches")
         failed = batches.where(F.col("status") == FAILED).select("batch_id")
-        load = StarLoad(self.space, _only(raw, failed, "left_anti"), self.execution_id, screen=self._screen)
+        passed = _only(raw, failed, "left_anti")
+        load = StarLoad(self.space, passed, self.execution_id, screen=self._screen, with_kept=True)
         outcome, held = in_parallel(
             self.space.spark,
             partial(load.merge, DIMENSIONS + FACTS, self._record_offers),
@@ -191,30 +194,29 @@ class _StrictLoad:
 
     def _screen(self, part: str, rows: DataFrame, days: Days) -> DataFrame:
         """Remember a part's offered rows and, in a retry, keep back those that a newer batch supersedes."""
+        if part in FACTS and not self.is_retry:
+            return rows
         offered, superseded = _with_offer_key(part, rows), F.lit(False)
         if self.is_retry:
-            rivals = offers(self.space).read_days(days).where(F.col("part") == part).select(*_OFFER_KEY, "batch_id")
+            key = _OFFER_KEY if part in FACTS else ["sk"]
+            rivals = offers(self.space).read_days(days).where(F.col("part") == part).select(*key, "batch_id")
             if part in FACTS:
                 stored = _with_offer_key(part, getattr(self.space.star, part).read_days(days))
                 rivals = rivals.unionByName(stored.select(*rivals.columns))
-            newest = rivals.groupBy(*_OFFER_KEY).agg(F.max(_batch_order()).alias("newest"))
-            offered = join_summary(offered, newest, _OFFER_KEY, "left")
-            superseded = (F.col("newest") > _batch_order()).eqNullSafe(True)
-        self._offered[part] = materialize(offered.withColumn(SUPERSEDED, superseded), "offered")
-        return self._offered[part].where(~F.col(SUPERSEDED)).select(*rows.columns)
+            offered = offered.join(rivals.groupBy(*key).agg(F.max(_batch_order()).alias("newest")), key, "left")
+            superseded = F.col("newest") > _batch_order()
+        offered = materialize(offered.withColumn(ACTION, F.when(superseded, SUPERSEDED)), "offered")
+        self._screened[part] = offered.where(F.isnotnull(ACTION)) if part in FACTS else offered
+        return offered.where(F.isnull(ACTION)).select(*rows.columns)
 
     def _record_offers(self, merges: dict[str, Merge]) -> None:
         """This precedes the facts' writes. After those, a restart could no longer tell what the load has changed."""
-
-        def with_action(part: str) -> DataFrame:
-            offered, merged = self._offered[part], F.lit(None).cast("string")
-            if part in FACTS:
-                changes = _with_offer_key(part, merges[part].changes).select(*_OFFER_KEY, ACTION)
-                offered, merged = offered.join(changes, _OFFER_KEY, "left"), F.coalesce(ACTION, F.lit(KEEP))
-            action = F.when(F.col(SUPERSEDED), SUPERSEDED).otherwise(merged)
-            return offered.select(F.lit(part).alias("part"), *_OFFER_KEY, "batch_id", action.alias("action"))
-
-        rows = reduce(DataFrame.unionByName, map(with_action, self._offered))
+        merged = ((part, _with_offer_key(part, merge.judged)) for part, merge in merges.items())
+        listed = (
+            offered.select(F.lit(part).alias("part"), *_OFFER_KEY, "batch_id", F.col(ACTION).alias("action"))
+            for part, offered in (*self._screened.items(), *merged)
+        )
+        rows = reduce(DataFrame.unionByName, listed)
         offers(self.space).append(rows.withColumn("execution_id", F.lit(self.execution_id)))
         if self.before_facts:
             self.before_facts(merges)

@@ -73,6 +73,8 @@ class StarLoad:
     rules: StarRules = StarRules()
     screen: Screen | None = None
     journal: LoadJournal | None = None
+    with_kept: bool = False
+    """Whether the merges also list the offered rows that change nothing."""
 
     def run(self, parts: Sequence[str] = DIMENSIONS + FACTS, before_facts: BeforeFacts | None = None) -> LoadOutcome:
         """Quarantine the unsound rows and merge the sound ones."""
@@ -106,7 +108,7 @@ class StarLoad:
                 source = keyed_facts(rows, self.space.calendar, self.space.now(), **keys)
             if self.screen:
                 source = self.screen(part, source, days)
-            return getattr(star, part).prepare_merge(source, getattr(rules, part), days)
+            return getattr(star, part).prepare_merge(source, getattr(rules, part), days, with_kept=self.with_kept)
 
         with small_splits(spark):
             staged = map_in_parallel(spark, stage_and_number, parts)

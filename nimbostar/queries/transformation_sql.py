@@ -155,7 +155,11 @@ SELECT '{kind}' AS fact_kind, location_id, observation_time, {reading} AS readin
 FROM {kind}_changes JOIN (
     SELECT location_id, observation_time, max({_BATCH_RANK}) FILTER (load_no < 2) AS rival,
            max({_BATCH_RANK}) FILTER (load_no = 2) AS repair
-    FROM {kind}_versions GROUP BY ALL
+    FROM (SELECT location_id, observation_time, batch_id, load_no FROM {kind}_versions WHERE load_no > 0
+          UNION ALL
+          SELECT location_id, observation_time, batch_id, load_no FROM {kind}_changes WHERE load_no < 2
+          QUALIFY load_no = max(load_no) OVER (PARTITION BY location_id, observation_time))
+    GROUP BY ALL
 ) USING (location_id, observation_time)
 WHERE load_no < 2 OR coalesce(rival <= repair, true)
 QUALIFY load_no = max(load_no) OVER (PARTITION BY location_id, observation_time)"""

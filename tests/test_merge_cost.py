@@ -11,7 +11,7 @@ from nimbostar.plans.transform import transform
 from nimbostar.sources.scratch import materialize
 from nimbostar.sources.tables import Table
 from tests.samples import DAY, feed_row, feed_table
-from tests.support import bytes_moved, table, tuples_of
+from tests.support import bytes_moved, final_plan, table, tuples_of
 from tests.test_tables import LAYOUT, MONDAY, RULE
 
 
@@ -68,3 +68,12 @@ def test_the_journal_keeps_a_feed_once_and_builds_payloads_when_they_are_read(sp
     assert not [file for file in files if b"raw_payload" in file.read_bytes()]
     ((payload,),) = tuples_of(LoadJournal.of_last_load(space).raw().observation, "raw_payload")
     assert '"region":" padded "' in payload
+
+
+def test_a_merge_can_list_its_unchanged_offers_once_each_without_another_join(spark, tmp_path):
+    facts = Table(spark, str(tmp_path / "facts"), LAYOUT)
+    facts.replace(table(spark, LAYOUT, [(k, MONDAY, v) for k, v in [(1, "a"), (1, "a"), (2, "a"), (2, "b")]]))
+    merge = facts.prepare_merge(table(spark, LAYOUT, [(k, MONDAY, "a") for k in (1, 2, 3)]), RULE, with_kept=True)
+    assert tuples_of(merge.judged, "k", "merge_action") == [(1, "keep"), (2, "update"), (3, "insert")]
+    assert tuples_of(merge.changes, "k") == [(2,), (3,)]
+    assert "Join" not in final_plan(merge.judged)
