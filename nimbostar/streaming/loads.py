@@ -12,12 +12,12 @@ from nimbostar.ledger import Stage
 from nimbostar.plans.archive import archive, index_files
 from nimbostar.plans.land import land, store_records
 from nimbostar.plans.publish import UnpublishedDays
-from nimbostar.plans.raw import RawTables
+from nimbostar.plans.raw import RawTables, store_feed
 from nimbostar.plans.transform import StarLoad, transform
 from nimbostar.schema import FEED_COLUMNS, ddl
 from nimbostar.sources import feed
 from nimbostar.sources.files import exists, read_note, write_note
-from nimbostar.sources.scratch import materialize, save
+from nimbostar.sources.scratch import materialize, new_scratch, save
 from nimbostar.sources.tables import Table
 from nimbostar.streaming import drain, for_each_batch
 from nimbostar.workspace import DIMENSIONS, FACTS, Workspace
@@ -62,7 +62,9 @@ def upsert_star(space: Workspace, feed_stream: DataFrame, facts: tuple[str, ...]
     """Merge each batch of uncleaned feed rows into the star's dimensions and then into the given facts."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        StarLoad(space, RawTables.of_feed(batch), f"STREAM_ROWS_{batch_id}").run(DIMENSIONS + facts)
+        # A stream has a session of its own, with the settings of its first start. The load runs in the workspace's.
+        store_feed(batch, path := new_scratch(space.spark, "raw"))
+        StarLoad(space, RawTables.of_stored_feed(space.spark, path), f"STREAM_ROWS_{batch_id}").run(DIMENSIONS + facts)
 
     return for_each_batch(feed_stream, space.checkpoint("upsert_star"), merge)
 

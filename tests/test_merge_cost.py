@@ -1,15 +1,19 @@
 """How much merges, copies and reversible loads shuffle and store. All places and readings are made up."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from nimbostar.operators import key_set
 from nimbostar.operators.key_set import KeySet
 from nimbostar.plans.journal import LoadJournal
-from nimbostar.plans.transform import transform
+from nimbostar.plans.transform import StarLoad, transform
+from nimbostar.queries.snapshot import replay_as_stream
 from nimbostar.sources.scratch import materialize
 from nimbostar.sources.tables import Table
+from nimbostar.streaming.loads import upsert_star
 from tests.samples import DAY, feed_row, feed_table
 from tests.support import bytes_moved, final_plan, table, tuples_of
 from tests.test_tables import LAYOUT, MONDAY, RULE
@@ -77,3 +81,14 @@ def test_a_merge_can_list_its_unchanged_offers_once_each_without_another_join(sp
     assert tuples_of(merge.judged, "k", "merge_action") == [(1, "keep"), (2, "update"), (3, "insert")]
     assert tuples_of(merge.changes, "k") == [(2,), (3,)]
     assert "Join" not in final_plan(merge.judged)
+
+
+def test_a_stream_merges_every_batch_in_the_session_of_its_workspace(space, monkeypatch):
+    merged = []
+
+    def note(load: StarLoad, _) -> None:
+        merged.append((load.raw.air.sparkSession is space.spark, tuples_of(load.raw.air, "arrival")))
+
+    monkeypatch.setattr(StarLoad, "run", note)
+    replay_as_stream(space, feed_table(space.spark, [feed_row()] * 2), F.col("row_id"), partial(upsert_star, space))
+    assert merged == [(True, [(1,)]), (True, [(2,)])]
