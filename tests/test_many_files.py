@@ -1,8 +1,8 @@
 """Inboxes and catalogs of many small files. The files, damaged ones included, are made up for the tests."""
 
 from nimbostar.sources import feed, records
-from tests.samples import write_text
-from tests.support import tuples_of
+from tests.samples import DAY, write_text
+from tests.support import bytes_moved, table, tuples_of
 
 NAME = "feed_20250309.csv"
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
@@ -28,3 +28,14 @@ def test_many_small_files_read_as_in_a_scan_but_only_large_ones_are_named(spark,
     named = feed.read_records(files)
     assert scanned[0] == [f"large/{NAME}"] and len(scanned[1]) == 41
     assert (dealt.headers, tuples_of(dealt.rows)) == (named.headers, tuples_of(named.rows))
+
+
+def test_a_listing_finds_each_feed_once_and_skips_hidden_folders_unless_recorded(spark, tmp_path):
+    found = [f"{folder}/{NAME}" for folder in ("S 1%", "S2/deep/er", "S3/.kept", "S3/.kept/below", "_a=b")]
+    for path in (*found, f"_S4/{NAME}", f"S2/.old/{NAME}", "S2/feed_20250310.csv", "S2/notes.csv"):
+        write_text(f"{tmp_path}/{path}", "k\n")
+    write_text(f"{tmp_path}/empty/{NAME}", "")
+    feed.record_folders(table(spark, "path string", [*zip(found)]), str(tmp_path))
+    listed = feed.list_files(spark, str(tmp_path), DAY)
+    write_text(f"{tmp_path}/later/{NAME}", "k\n")
+    assert tuples_of(listed, "path", "version.bytes") == [(path, 2) for path in sorted(found)]
