@@ -16,7 +16,7 @@ from nimbostar.plans.raw import RawTables, store_feed
 from nimbostar.plans.transform import StarLoad, transform
 from nimbostar.schema import FEED_COLUMNS, ddl
 from nimbostar.sources import feed
-from nimbostar.sources.files import exists, read_note, write_note
+from nimbostar.sources.files import exists, names_only, read_note, write_note
 from nimbostar.sources.scratch import materialize, new_scratch, save
 from nimbostar.sources.tables import Table
 from nimbostar.streaming import drain, for_each_batch
@@ -54,7 +54,8 @@ def ingest_files(space: Workspace, files_per_batch: int = 100_000) -> int:
         for hidden in (None, *feed.hidden_folders(spark, space.folders.inbox)):
             suffix = f"_{sha256(hidden.encode()).hexdigest()[:16]}" if hidden else ""
             stream = feed.stream_files(spark, space.folders.inbox, files_per_batch, hidden)
-            drain(spark, for_each_batch(stream, space.checkpoint(f"ingest_files{suffix}"), partial(append, suffix)))
+            with names_only(spark):
+                drain(spark, for_each_batch(stream, space.checkpoint(f"ingest_files{suffix}"), partial(append, suffix)))
     return sum(archived)
 
 

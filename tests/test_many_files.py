@@ -39,3 +39,10 @@ def test_a_listing_finds_each_feed_once_and_skips_hidden_folders_unless_recorded
     listed = feed.list_files(spark, str(tmp_path), DAY)
     write_text(f"{tmp_path}/later/{NAME}", "k\n")
     assert tuples_of(listed, "path", "version.bytes") == [(path, 2) for path in sorted(found)]
+
+
+def test_opening_a_stream_takes_no_task_per_site(spark, tmp_path):
+    for site in range(4 * spark.sparkContext.defaultParallelism + 50):
+        write_text(f"{tmp_path}/{site}/{NAME}", "k\n")
+    opening = bytes_moved(spark, lambda: feed.stream_files(spark, str(tmp_path), 10))
+    assert opening.tasks <= spark.sparkContext.defaultParallelism
