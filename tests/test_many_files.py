@@ -1,7 +1,8 @@
 """Inboxes and catalogs of many small files. The files, damaged ones included, are made up for the tests."""
 
+from nimbostar.plans import extract
 from nimbostar.sources import feed, records
-from tests.samples import DAY, write_text
+from tests.samples import DAY, list_places, write_text
 from tests.support import bytes_moved, table, tuples_of
 
 NAME = "feed_20250309.csv"
@@ -46,3 +47,12 @@ def test_opening_a_stream_takes_no_task_per_site(spark, tmp_path):
         write_text(f"{tmp_path}/{site}/{NAME}", "k\n")
     opening = bytes_moved(spark, lambda: feed.stream_files(spark, str(tmp_path), 10))
     assert opening.tasks <= spark.sparkContext.defaultParallelism
+
+
+def test_an_extract_reads_many_small_lists_with_a_task_per_core(space, monkeypatch):
+    cores, stored = space.spark.sparkContext.defaultParallelism, []
+    for site in range(sites := 64 * (cores + 1)):
+        list_places(space, f"S{site}", ["Alder"])
+    monkeypatch.setattr(extract, "_open_runs", lambda *given: stored.extend([given[2].count(), given[2].inputFiles()]))
+    extract.extract(space, DAY, transport=None)
+    assert stored[0] == sites and len(stored[1]) <= cores + 1
