@@ -55,16 +55,21 @@ def compact_table(
     """Rewrite the fragmented days in a range. Rows without a day belong to every range.
 
     With ``keys``, the days are sorted by them into files of about ``full_bytes``. A hot first key takes several files.
+    A day that fits into one file has a task to itself, so even a small table is compacted by all cores.
     """
     table.recover()
     days = [None, *(day for day in table.days() if since <= day <= until)]
     if not (due := fragmented_days(table, days, small_bytes)):
         return Compacted(table.name)
-    clustering = None
-    if table.day and keys:
-        clustering = Clustering(keys, math.ceil(table.file_sizes(due).agg(F.sum("bytes")).first()[0] / full_bytes))
     with scratch_scope(table.spark):
-        table.compact(due, clustering)
+        if table.day and keys:
+            sizes = dict(table.file_sizes(due).groupBy("day").sum("bytes").collect())
+            if small := [day for day in due if sizes[day] <= full_bytes]:
+                table.compact(small, Clustering(keys, len(small), whole_days=True))
+            if large := [day for day in due if sizes[day] > full_bytes]:
+                table.compact(large, Clustering(keys, math.ceil(sum(map(sizes.get, large)) / full_bytes)))
+        else:
+            table.compact(due)
     return Compacted(table.name, len(due), sum(due.values()), table.file_sizes(due).count())
 
 

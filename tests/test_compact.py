@@ -88,3 +88,10 @@ def test_after_compaction_by_key_a_correction_rewrites_only_the_files_of_its_loc
     assert len(facts.read().inputFiles()) >= 10
     assert len(facts.prepare_merge(corrections, rule).rewritten_files) <= 2
     assert len(set(tuples_of(facts.read(with_file=True).where("location = 0"), "_file"))) >= 3
+
+
+def test_small_days_are_sorted_by_different_tasks_into_one_file_each(facts):
+    assert compact_table(facts, keys=["k"]) == Compacted("facts", folders=2, files_before=5, files_after=2)
+    files = [file for file in facts.read().inputFiles() if str(TUESDAY) in file or str(FRIDAY) in file]
+    assert len({file.rpartition("/part-")[2][:5] for file in files}) == 2
+    assert tuples_of(facts.read()) == ROWS
