@@ -16,6 +16,7 @@ from nimbostar.functions.naming import run_day, run_number
 from nimbostar.ledger import FAILED, SUCCESS, Stage
 from nimbostar.ledger.runs import succeeded
 from nimbostar.ledger.store import Outcome
+from nimbostar.operators.key_set import KeySet
 from nimbostar.operators.lookup import join_summary
 from nimbostar.operators.merge import ACTION, INSERT, UPDATE
 from nimbostar.plans.land import landed, unclosed_records
@@ -123,8 +124,8 @@ def retry_batches(space: Workspace, run_date: date, repairs: DataFrame) -> Outco
 
     def work(execution_id: str) -> Outcome:
         with scratch_scope(space.spark):
-            held = materialize(held_batches(space).select("batch_id"), "held")
-            raw = _only(RawTables.of_feed(repairs, all_payloads=True), held, "left_semi")
+            held = KeySet.of(held_batches(space).select("batch_id"))
+            raw = RawTables(*map(held.within, RawTables.of_feed(repairs, all_payloads=True)))
             return _StrictLoad(space, run_date, execution_id, is_retry=True).run(raw)
 
     return space.ledger.run_once(Stage.TRANSFORM, run_date, work, again=True)
@@ -143,10 +144,6 @@ def _all_lines(space: Workspace, run_date: date) -> RawTables:
     return raw._replace(observation=raw.observation.unionByName(damaged, allowMissingColumns=True))
 
 
-def _only(raw: RawTables, batches: DataFrame, how: str) -> RawTables:
-    return RawTables(*(join_summary(rows, batches, ["batch_id"], how) for rows in raw))
-
-
 def _batch_order() -> Column:
     """Run day and run number, which has at most nine digits, as one number; -1 for a batch without them."""
     return F.coalesce(run_day("batch_id").cast("bigint") * 10**9 + run_number("batch_id"), F.lit(-1))
@@ -169,19 +166,19 @@ class _StrictLoad:
 
     def run(self, raw: RawTables) -> Outcome:
         batches = materialize(judge_batches(raw), "batches")
-        failed = batches.where(F.col("status") == FAILED).select("batch_id")
-        passed = _only(raw, failed, "left_anti")
+        failed = KeySet.of(batches.where(F.col("status") == FAILED).select("batch_id"))
+        passed = RawTables(*map(failed.outside, raw))
         load = StarLoad(self.space, passed, self.execution_id, screen=self._screen, with_kept=True)
         outcome, held = in_parallel(
             self.space.spark,
             partial(load.merge, DIMENSIONS + FACTS, self._record_offers),
-            partial(self._hold, _only(raw, failed, "left_semi")),
+            partial(self._hold, failed.within(raw.observation)),
         )
         self._record_verdicts(batches)
         return Outcome(outcome.tables, rejected=held)
 
-    def _hold(self, failed: RawTables) -> int:
-        rows = failed.observation.select(
+    def _hold(self, failed: DataFrame) -> int:
+        rows = failed.select(
             F.lit(self.execution_id).alias("held_by"),
             "batch_id",
             "site",

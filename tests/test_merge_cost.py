@@ -1,5 +1,6 @@
 """How much merges, copies and reversible loads shuffle and store. All places and readings are made up."""
 
+import random
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from nimbostar.operators import key_set
 from nimbostar.operators.key_set import KeySet
 from nimbostar.plans.journal import LoadJournal
+from nimbostar.plans.strict import held_rows, transform_strictly
 from nimbostar.plans.transform import StarLoad, transform
 from nimbostar.queries.snapshot import replay_as_stream
 from nimbostar.sources.scratch import materialize
@@ -92,3 +94,12 @@ def test_a_stream_merges_every_batch_in_the_session_of_its_workspace(space, monk
     monkeypatch.setattr(StarLoad, "run", note)
     replay_as_stream(space, feed_table(space.spark, [feed_row()] * 2), F.col("row_id"), partial(upsert_star, space))
     assert merged == [(True, [(1,)]), (True, [(2,)])]
+
+
+def test_a_strict_load_neither_shuffles_nor_stores_the_payloads_of_sound_batches(space, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    noise = random.Random(0).randbytes(1 << 20)
+    rows = [feed_row(extract_time=noise.hex()), feed_row(execution_id="bad", humidity="x")]
+    moved = bytes_moved(space.spark, lambda: transform_strictly(space, DAY, feed_table(space.spark, rows)))
+    assert moved.shuffled < len(noise) / 2 and moved.written < 2 * len(noise)
+    assert tuples_of(held_rows(space), "execution_id", "humidity") == [("bad", "x")]
