@@ -119,7 +119,7 @@ def _judged(feed: DataFrame) -> DataFrame:
 
 def store_feed(feed: DataFrame, path: str) -> None:
     """Read and judge a table of uncleaned feed rows with a ``row_id`` once, for ``RawTables.of_stored_feed``."""
-    save(_judged(feed), path)
+    save(_judged(feed), path, dense=True)
 
 
 def _with_lineage(judged: DataFrame, all_payloads: bool) -> DataFrame:

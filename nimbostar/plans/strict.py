@@ -187,7 +187,7 @@ class _StrictLoad:
             "raw_payload",
         )
         path = self.space.quarantine(FAILED_BATCHES, self.execution_id)
-        return save_measured(rows, path, size=F.count("*"))[1]["size"]
+        return save_measured(rows, path, dense=True, size=F.count("*"))[1]["size"]
 
     def _screen(self, part: str, rows: DataFrame, days: Days) -> DataFrame:
         """Remember a part's offered rows and, in a retry, keep back those that a newer batch supersedes."""
@@ -202,7 +202,7 @@ class _StrictLoad:
                 rivals = rivals.unionByName(stored.select(*rivals.columns))
             offered = offered.join(rivals.groupBy(*key).agg(F.max(_batch_order()).alias("newest")), key, "left")
             superseded = F.col("newest") > _batch_order()
-        offered = materialize(offered.withColumn(ACTION, F.when(superseded, SUPERSEDED)), "offered")
+        offered = materialize(offered.withColumn(ACTION, F.when(superseded, SUPERSEDED)), "offered", dense=True)
         self._screened[part] = offered.where(F.isnotnull(ACTION)) if part in FACTS else offered
         return offered.where(F.isnull(ACTION)).select(*rows.columns)
 

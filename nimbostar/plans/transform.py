@@ -97,7 +97,7 @@ class StarLoad:
                 keys[part] = member_keys(result.rows, getattr(star, part).read(), key, retired)
             elif result.outside_calendar:
                 dropped = result.rows.where(~self.space.calendar.holds("observation_time")).drop("recency")
-                save(dropped, self.space.quarantine(f"{part}_outside_calendar", self.load_id))
+                save(dropped, self.space.quarantine(f"{part}_outside_calendar", self.load_id), dense=True)
             return result
 
         def prepare(part: str) -> Merge:
@@ -127,7 +127,7 @@ class StarLoad:
     def quarantine(self) -> int:
         """Set the unsound rows aside with their reasons, and count them."""
         path = self.space.quarantine(UNSOUND_ROWS, self.load_id)
-        return save_measured(self.raw.unsound(), path, size=F.count("*"))[1]["size"]
+        return save_measured(self.raw.unsound(), path, dense=True, size=F.count("*"))[1]["size"]
 
     def stage(self, part: str) -> Staged:
         """Replace a part's staging table, and return it as read back."""
@@ -136,6 +136,7 @@ class StarLoad:
         rows, found = save_measured(
             conform(part, raw, self.space.zone, star.promoted),
             f"{self.space.folders.staging}/{STAGING_TABLES[part]}",
+            dense=True,
             size=F.count("*"),
             outside=F.count_if(~loadable),
             days=getattr(star, part).days_among(loadable),
