@@ -1,9 +1,10 @@
 """Inboxes and catalogs of many small files. The files, damaged ones included, are made up for the tests."""
 
+from nimbostar.functions.formatting import split_csv_line
 from nimbostar.plans import extract
 from nimbostar.sources import feed, records
 from tests.samples import DAY, list_places, write_text
-from tests.support import bytes_moved, table, tuples_of
+from tests.support import bytes_moved, evaluate, table, tuples_of
 
 NAME = "feed_20250309.csv"
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
@@ -56,3 +57,18 @@ def test_an_extract_reads_many_small_lists_with_a_task_per_core(space, monkeypat
     monkeypatch.setattr(extract, "_open_runs", lambda *given: stored.extend([given[2].count(), given[2].inputFiles()]))
     extract.extract(space, DAY, transport=None)
     assert stored[0] == sites and len(stored[1]) <= cores + 1
+
+
+def test_what_tasks_send_back_does_not_grow_with_the_number_of_feeds(spark, tmp_path):
+    def returned(sites: int) -> int:
+        for site in range(sites):
+            write_text(f"{tmp_path}/{site}/{NAME}", "k\n1\n")
+        return bytes_moved(spark, lambda: feed.read_records(feed.list_files(spark, str(tmp_path), DAY))).returned
+
+    few = returned(200)
+    assert returned(2000) < 1.5 * few
+
+
+def test_padding_is_trimmed_at_any_single_edge_of_a_cell(spark):
+    lines = [" a b,c", "a b\t,c", "a b,\x01c", "a b,c ", '" a b",c', 'a b,"c\n"', "a b,c"]
+    assert evaluate(spark, split_csv_line("x"), lines) == dict.fromkeys(lines, ["a b", "c"])
