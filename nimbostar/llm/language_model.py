@@ -12,12 +12,17 @@ The tree grows with the corpus, so it is counted, tested and stored as tables, a
 hashes. Counts, lookups and their answers travel in packed blocks, whose number follows the tokens alone.
 Two shortcuts of bounded size travel with the tasks, and neither changes a result: the most frequent sequences, which
 would be the join's hot keys, and a Bloom filter, which spares the shuffle sequences that cannot match.
+
+Splitting and hashing take many times a text's size, outside the JVM's heap. So a task does both for about a megabyte
+of whole texts at a time, and gathers only the hashes that it will count or look up.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,17 +31,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbostar.llm.batches import Words, run_numbers, run_positions, scramble, text_slices
-from nimbostar.llm.packed_shuffle import BLOCKS, PackedShuffle, small_batches
-from nimbostar.operators.lookup import join_summary
+from nimbostar.llm.batches import Words, run_numbers, run_positions, scramble, starts_run, text_slices
+from nimbostar.llm.packed_shuffle import BLOCKS, PackedShuffle, gathered, remainders, small_batches
 from nimbostar.schema import ddl
 from nimbostar.sources.scratch import materialize, new_scratch, save_measured, scratch_scope
 
 _END, _NO_GRAM = 1, 0
-_COUNTING_BYTES = 8 << 20
+_BYTES_SPLIT_AT_ONCE = 1 << 20
+_WORDS_COUNTED_AT_ONCE = 1 << 20
+_SEQUENCES_COUNTED_AT_ONCE = 1 << 17
 _TOKENS_PER_SHARD = 1 << 21
 _SEQUENCES_PER_SHARD = _TEXTS_PER_SHARD = 1 << 19
 _FILTER_BLOCKS = 1 << 21
+_PILE_BITS = 4
+_RECORDS_PER_PILE = _TOKENS_PER_SHARD >> _PILE_BITS
 
 # The kinds of records that meet in a shard while scoring, in the order in which it reads them.
 _MODEL, _LOOKUPS, _SUMS = range(3)
@@ -78,7 +86,7 @@ class _BloomFilter:
 
     def passes(self, grams: np.ndarray) -> np.ndarray:
         bits = (1 << (grams & 63)) | (1 << ((grams >> 6) & 63))
-        return (self.blocks[(grams >> 12) % len(self.blocks)] & bits == bits) & (grams != _NO_GRAM)
+        return (self.blocks.take(remainders(grams >> 12, len(self.blocks))) & bits == bits) & (grams != _NO_GRAM)
 
 
 @dataclass(frozen=True)
@@ -126,52 +134,79 @@ def _grams(tokens: np.ndarray, lengths: np.ndarray, max_depth: int) -> Iterator[
         shorter = grams
 
 
-def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _token_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        yield from map(_tokens, text_slices(batch["text"], _COUNTING_BYTES))
+        yield from map(_tokens, text_slices(batch["text"], _BYTES_SPLIT_AT_ONCE))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens, _ in _token_slices(batches):
+    for tokens in gathered((tokens for tokens, _ in _token_slices(batches)), _WORDS_COUNTED_AT_ONCE):
         words, counts = np.unique(tokens, return_counts=True)
         yield pa.record_batch({"gram": words, "count": counts})
 
 
-def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each hash that equal hashes share, and by that number one place where the hash stands."""
-    codes, distinct = pd.factorize(grams)
-    places = np.empty(len(distinct), np.int64)
-    places[codes] = np.arange(len(grams))
-    return codes, places
+def _equal_runs(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the hashes, and where in that order each run of equal ones starts.
+
+    Sorting values is much faster than sorting places, so the places ride in the hashes' lowest bits. Hashes that
+    differ only in those bits are put right afterwards.
+    """
+    place_bits = (1 << len(grams).bit_length()) - 1
+    order = grams & ~place_bits
+    order |= np.arange(len(grams), dtype=np.uint32)
+    order.sort()
+    order &= place_bits
+    ordered = grams[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = grams[order]
+    return order, np.flatnonzero(starts_run(ordered))
 
 
 def _add_up(records: np.ndarray, summed: slice, number_type: type) -> np.ndarray:
     """One record per hash. Some fields are summed; the others must follow from the hash."""
-    codes, places = _distinct(records[0])
-    totals = records.take(places, axis=1)
+    order, firsts = _equal_runs(records[0])
+    totals = records.take(order[firsts], axis=1)
     for total, values in zip(totals[summed].view(number_type), records[summed].view(number_type)):
-        total[:] = np.bincount(codes, values)
+        np.add.reduceat(values[order], firsts, out=total)
     return totals
 
 
-def _running_totals(parts: Iterator[tuple[int, np.ndarray]], summed: slice, number_type: type) -> np.ndarray | None:
-    """Add up a shard's records as they arrive, so that a frequent hash takes no more room than a rare one."""
-    totals = None
+def _running_totals(parts: Iterator[tuple[int, np.ndarray]], summed: slice, number_type: type) -> Iterator[np.ndarray]:
+    """Add up a shard's records as they arrive, so that a frequent hash takes no more room than a rare one.
+
+    They wait in piles by the first bits of their hash, and only one pile at a time is copied and sorted.
+    """
+    piles = [[] for _ in range(1 << _PILE_BITS)]
+    room = [_RECORDS_PER_PILE] * len(piles)
     for _, records in parts:
-        totals = _add_up(records if totals is None else np.hstack([totals, records]), summed, number_type)
-    return totals
+        numbers = (records[0].view(np.uint64) >> (64 - _PILE_BITS)).astype(np.uint8)
+        ends = np.cumsum(np.bincount(numbers))
+        for number, places in enumerate(np.split(np.argsort(numbers, kind="stable"), ends[:-1])):
+            if len(places):
+                piles[number].append(records.take(places, axis=1))
+                room[number] -= len(places)
+            if room[number] < 0:
+                totals = _add_up(np.hstack(piles[number]), summed, number_type)
+                piles[number], room[number] = [totals], max(_RECORDS_PER_PILE, totals.shape[1])
+    return (_add_up(np.hstack(pile), summed, number_type) for pile in piles if pile)
 
 
-def _count_slice(depth: int, frequent: _BloomFilter, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Records of sequence, context and count for a slice's sequences of one length.
+def _candidates(depth: int, frequent: _BloomFilter, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A record of sequence and context wherever a slice has a sequence of one length that may be frequent.
 
     A sequence occurs no more often than its parts, so both of those that are one token shorter must be ``frequent``.
     """
     *_, (contexts, grams, shorter) = _grams(tokens, lengths, depth)
     possible = frequent.passes(shorter)
     possible = np.flatnonzero(possible & np.roll(possible, 1) & (grams != _NO_GRAM))
-    codes, places = _distinct(grams[possible])
-    return np.stack([grams[possible[places]], contexts[possible[places]], np.bincount(codes)])
+    return np.stack([grams[possible], contexts[possible]])
+
+
+def _with_counts(records: np.ndarray) -> np.ndarray:
+    """One record per hash, with how often it occurred as a further field."""
+    order, firsts = _equal_runs(records[0])
+    return np.vstack([records.take(order[firsts], axis=1), np.diff(firsts, append=len(order))])
 
 
 def _frequent_sequences(texts: DataFrame, depth: int, parts: _BloomFilter, tokens: int, min_count: int) -> DataFrame:
@@ -179,10 +214,11 @@ def _frequent_sequences(texts: DataFrame, depth: int, parts: _BloomFilter, token
     shuffle = _shuffle_for(texts, tokens // _TOKENS_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return shuffle.pack(_count_slice(depth, parts, *sliced) for sliced in _token_slices(batches))
+        candidates = (_candidates(depth, parts, *sliced) for sliced in _token_slices(batches))
+        return shuffle.pack(map(_with_counts, gathered(candidates, _SEQUENCES_COUNTED_AT_ONCE)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (totals := _running_totals(shuffle.unpack(batches), slice(2, 3), np.int64)) is not None:
+        for totals in _running_totals(shuffle.unpack(batches), slice(2, 3), np.int64):
             grams, contexts, counts = totals.compress(totals[2] >= min_count, axis=1)
             shorter = grams - scramble(contexts)
             yield pa.record_batch({"gram": grams, "context": contexts, "shorter": shorter, "count": counts})
@@ -195,6 +231,14 @@ def _shuffle_for(rows: DataFrame, full_shards: int) -> PackedShuffle:
     return PackedShuffle(max(full_shards + 1, rows.sparkSession.sparkContext.defaultParallelism))
 
 
+def _in_few_files(rows: DataFrame, sequences: int) -> DataFrame:
+    """Share the rows among as many writing tasks as the ``sequences`` behind them need, and one per core at least.
+
+    Every file takes a writer's buffers, and on a local disk Hadoop starts processes from the executor for each one.
+    """
+    return rows.coalesce(_shuffle_for(rows, sequences // _SEQUENCES_PER_SHARD).shards)
+
+
 def _stored(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
     saved, found = save_measured(rows, path, rows_saved=F.count("*"))
     return saved, found["rows_saved"]
@@ -205,12 +249,13 @@ def _release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def _grow_level(grams: DataFrame, above: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
+def _grow_level(grams: DataFrame, above: DataFrame, size: int, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
     """Smooth and test the contexts of one length.
 
     ``above`` has the count and probability of the frequent sequences that are one token shorter. Returns the retained
     contexts, each with the lift of a token that it has no own probability for, and ``grams`` with their probability
     and the rest of their lift. Where a context fails the test, they keep the parent's probability.
+    Both tables together have ``size`` rows at most.
     """
     count, seen, entries, own, inherited = map(F.col, ("count", "seen", "entries", "own", "inherited"))
     parents = above.select(F.col("gram").alias("shorter"), F.col("probability").alias("inherited"))
@@ -218,8 +263,11 @@ def _grow_level(grams: DataFrame, above: DataFrame, settings: TreeSettings) -> t
     contexts = contexts.join(above.select(F.col("gram").alias("context"), count.alias("seen")), "context")
     borrowed = settings.smoothing + settings.discount * entries
     smoothed = (count - settings.discount + borrowed * inherited) / (seen + settings.smoothing)
-    grams = join_summary(grams.join(parents, "shorter"), contexts, ["context"])
-    grams = materialize(grams.select("gram", "context", count, seen, inherited, smoothed.alias("own")), "smoothed")
+    # A key of its own gives each side a shuffle, so Spark can split a hot context; an integer sorts fastest.
+    key = F.bitwise_not("context").alias("key")
+    grams = grams.join(parents, "shorter").select("*", key).join(contexts.select(key, entries, seen), "key")
+    grams = grams.select("gram", "context", count, seen, inherited, smoothed.alias("own"))
+    grams = materialize(_in_few_files(grams, size), "smoothed")
 
     back_off = (1 - F.sum(own)) / (1 - F.sum(inherited))
     divergence = F.sum(own * F.log(own / inherited)) + (1 - F.sum(own)) * F.log(back_off)
@@ -228,7 +276,7 @@ def _grow_level(grams: DataFrame, above: DataFrame, settings: TreeSettings) -> t
         F.log10(back_off).alias("lift"),
         (F.max(seen) * divergence >= settings.min_divergence * F.count("*")).alias("retained"),
     )
-    nodes = materialize(nodes.where("retained"), "contexts")
+    nodes = materialize(_in_few_files(nodes.where("retained"), size), "contexts")
 
     level = grams.join(nodes.drop("count"), "context", "left").select(
         "gram",
@@ -236,7 +284,7 @@ def _grow_level(grams: DataFrame, above: DataFrame, settings: TreeSettings) -> t
         F.when(F.col("retained"), own).otherwise(inherited).alias("probability"),
         (F.log10(own / inherited) - F.col("lift")).alias("lift"),
     )
-    return nodes.withColumnRenamed("context", "gram"), materialize(level, "level")
+    return nodes.withColumnRenamed("context", "gram"), materialize(_in_few_files(level, size), "level")
 
 
 def fit_suffix_tree(
@@ -248,7 +296,7 @@ def fit_suffix_tree(
     """
     spark, texts = documents.sparkSession, documents.select(documents[text_column].alias("text"))
     count, model_path = F.col("count"), new_scratch(spark, "suffix-tree")
-    with scratch_scope(spark):
+    with scratch_scope(spark), small_batches(spark):
         words = texts.mapInArrow(_count_words, "gram bigint, count bigint")
         words, found = save_measured(
             words.groupBy("gram").agg(F.sum(count).alias("count")),
@@ -258,20 +306,23 @@ def fit_suffix_tree(
         )
         train_tokens, distinct_tokens = found["tokens"], found["distinct"]
         above = words.withColumn("probability", (count + 1) / (train_tokens + distinct_tokens + 1))
-        above, rows = above.where(count >= settings.min_count), distinct_tokens
+        above, sizes = above.where(count >= settings.min_count), [distinct_tokens]
         parts, retained = [words.select("gram", count, F.lit(True).alias("is_word"), F.lit(0.0).alias("lift"))], []
         for depth in range(1, settings.max_depth + 1):
-            grams = _frequent_sequences(texts, depth, _BloomFilter.of(above, rows), train_tokens, settings.min_count)
+            frequent = _BloomFilter.of(above, sizes[-1])
+            grams = _frequent_sequences(texts, depth, frequent, train_tokens, settings.min_count)
             grams, rows = _stored(grams, new_scratch(spark, "sequence-counts"))
             _release_shuffles(spark)
             if not rows:
                 break
-            nodes, above = _grow_level(grams, above, settings)
+            sizes.append(rows)
+            nodes, above = _grow_level(grams, above, sum(sizes[-2:]), settings)
             parts += [part.select("gram", count, F.lit(False), "lift").dropna() for part in (nodes, above)]
             retained.append(nodes.count())
             _release_shuffles(spark)
         totals = F.max(count).alias("count"), F.max("is_word").alias("is_word"), F.sum("lift").alias("lift")
-        sequences, rows = _stored(reduce(DataFrame.union, parts).groupBy("gram").agg(*totals), model_path)
+        sequences = reduce(DataFrame.union, parts).groupBy("gram").agg(*totals)
+        sequences, rows = _stored(_in_few_files(sequences, sum(sizes)), model_path)
     hot = _terms(sequences.where(count >= settings.hot_share * train_tokens).toArrow())
     stored = _BloomFilter.of(sequences, rows)
     _release_shuffles(spark)
@@ -313,14 +364,17 @@ class _Scoring:
 
         def lookups(batch: pa.RecordBatch, sums: list[np.ndarray]) -> Iterator[np.ndarray]:
             waiting = batch["key"].to_numpy()
-            for tokens, lengths in map(_tokens, text_slices(batch["text"])):
+            for tokens, lengths in _token_slices([batch]):
                 keys, waiting = np.split(waiting, [len(lengths)])
-                grams = np.column_stack([tokens, *(grams for _, grams, _ in _grams(tokens, lengths, depth))]).ravel()
-                possible = np.flatnonzero(stored.passes(grams))
-                grams, text = grams[possible], run_numbers(lengths * (depth + 1))[possible]
-                terms, is_hot = _add_terms(hot, grams, text, len(keys))
-                sums.append(_as_records(keys, [np.ones(len(keys)), lengths, *terms]))
-                yield np.stack([grams[~is_hot], keys[text[~is_hot]]])
+                text_of_token, totals = run_numbers(lengths), np.zeros((len(_TERMS), len(keys)))
+                for grams in chain([tokens], map(itemgetter(1), _grams(tokens, lengths, depth))):
+                    possible = np.flatnonzero(stored.passes(grams))
+                    wanted, text = grams[possible], text_of_token[possible]
+                    terms, is_hot = _add_terms(hot, wanted, text, len(keys))
+                    totals += terms
+                    others = np.flatnonzero(~is_hot)
+                    yield np.stack([wanted[others], keys[text[others]]])
+                sums.append(_as_records(keys, [np.ones(len(keys)), lengths, *totals]))
 
         for batch in batches:
             yield from self.shuffle.pack(lookups(batch, hot_sums := []), _LOOKUPS)
@@ -331,20 +385,22 @@ class _Scoring:
 
         def answers() -> Iterator[np.ndarray]:
             terms = pd.DataFrame(index=np.empty(0, np.int64), columns=_TERMS, dtype=float)
-            for kind, records in self.shuffle.unpack(batches):
+            for kind, parts in groupby(self.shuffle.unpack(batches), itemgetter(0)):
                 if kind == _MODEL:
-                    terms = pd.concat([terms, pd.DataFrame(records[1:].view(float).T, records[0], _TERMS)])
+                    shard = np.hstack([records for _, records in parts])
+                    terms = pd.DataFrame(shard[1:].view(float).T, shard[0], _TERMS)
                 elif kind == _LOOKUPS:
-                    text, keys = pd.factorize(records[1])
-                    sums, _ = _add_terms(terms, records[0], text, len(keys))
-                    yield _as_records(keys, [*np.zeros((2, len(keys))), *sums])
+                    for _, records in parts:
+                        text, keys = pd.factorize(records[1])
+                        sums, _ = _add_terms(terms, records[0], text, len(keys))
+                        yield _as_records(keys, [*np.zeros((2, len(keys))), *sums])
                 else:
-                    yield records
+                    yield from map(itemgetter(1), parts)
 
         return self.shuffle.pack(answers(), _SUMS)
 
     def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (totals := _running_totals(self.shuffle.unpack(batches), slice(1, None), float)) is not None:
+        for totals in _running_totals(self.shuffle.unpack(batches), slice(1, None), float):
             yield pa.record_batch([totals[0], *totals[1:].view(float)], ["key", *_TOTALS])
 
 

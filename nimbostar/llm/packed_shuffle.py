@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby
+from itertools import batched, chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +22,7 @@ from nimbostar.llm.batches import starts_run
 from nimbostar.session import default_setting
 
 BLOCKS = "route int, kind int, fields int, records binary"
+_BLOCKS_PER_BATCH = 16
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
@@ -29,6 +30,30 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. NumPy divides by one number much faster than it takes the remainder."""
+    return values - values // divisor * divisor
+
+
+def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The parts joined along their last axis, into arrays that end as soon as they are ``size`` long."""
+    waiting, length = [], 0
+    for part in parts:
+        waiting.append(part)
+        if (length := length + part.shape[-1]) >= size:
+            yield _drained(waiting)
+            length = 0
+    if length:
+        yield _drained(waiting)
+
+
+def _drained(waiting: list[np.ndarray]) -> np.ndarray:
+    """Join the arrays and empty their list, so that they are not held twice while the result is in use."""
+    joined = np.ascontiguousarray(np.hstack(waiting) if len(waiting) > 1 else waiting[0])
+    waiting.clear()
+    return joined
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
     for batch in batches:
         numbers = (batch[name].to_pylist() for name in ("route", "kind", "fields"))
@@ -50,16 +75,7 @@ class PackedShuffle:
 
     def pack(self, parts: Iterable[np.ndarray], kind: int = 0, hop: int = 1) -> Iterator[pa.RecordBatch]:
         """The blocks of some arrays of records. Records of one ``kind`` have the same fields."""
-        for records in self._gathered(parts):
-            routes = records[0] % self.shards // self.routes ** (self.hops - hop)
-            order = np.argsort((routes - routes.min()).astype(np.uint16), kind="stable")
-            records, routes = records.take(order, axis=1), routes[order]
-            firsts = np.flatnonzero(starts_run(routes)).tolist()
-            spans = zip(firsts, [*firsts[1:], len(routes)])
-            starts = [start for span in spans for start in range(*span, self.block_records)]
-            numbers = np.broadcast_arrays(routes[starts], kind, len(records))
-            packed = pa.array([block.tobytes() for block in np.hsplit(records, starts[1:])])
-            yield pa.record_batch([*np.array(numbers, np.int32), packed], ["route", "kind", "fields", "records"])
+        return chain.from_iterable(map(partial(self._deal, kind, hop), self._gathered(parts)))
 
     def deliver(self, blocks: DataFrame) -> DataFrame:
         """One partition per shard, so that all records with one hash meet."""
@@ -73,17 +89,23 @@ class PackedShuffle:
         for kind, blocks in groupby(_blocks(batches), itemgetter(1)):
             yield from ((kind, records) for records in self._gathered(map(itemgetter(2), blocks)))
 
+    def _deal(self, kind: int, hop: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Copy out a few blocks at a time: on its way to Spark, a batch is held by Python, Arrow and the JVM."""
+        routes = remainders(records[0], self.shards) // self.routes ** (self.hops - hop)
+        order = np.argsort((routes - routes.min()).astype(np.uint16), kind="stable")
+        routes = routes[order]
+        firsts = np.flatnonzero(starts_run(routes)).tolist()
+        spans = zip(firsts, [*firsts[1:], len(routes)])
+        starts = [start for span in spans for start in range(*span, self.block_records)]
+        for blocks in batched(zip(routes[starts], np.split(order, starts[1:])), _BLOCKS_PER_BATCH):
+            numbers = np.broadcast_arrays([route for route, _ in blocks], kind, len(records))
+            packed = pa.array([records.take(places, axis=1).tobytes() for _, places in blocks])
+            yield pa.record_batch([*np.array(numbers, np.int32), packed], ["route", "kind", "fields", "records"])
+
     def _forward(self, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, kind), blocks in groupby(_blocks(batches), itemgetter(0, 1)):
             yield from self.pack(map(itemgetter(2), blocks), kind, hop)
 
     def _gathered(self, parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """The records again, in arrays that can fill a block for every route."""
-        waiting, size = [], 0
-        for records in parts:
-            waiting.append(records)
-            if (size := size + records.shape[1]) >= self.routes * self.block_records:
-                yield np.hstack(waiting)
-                waiting, size = [], 0
-        if size:
-            yield np.hstack(waiting)
+        return gathered(parts, min(self.routes, self.shards) * self.block_records)

@@ -1,11 +1,16 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from nimbostar.llm import language_model
+from nimbostar.llm.batches import scramble
 from nimbostar.llm.language_model import TreeSettings, fit_suffix_tree, score_texts
 from nimbostar.llm.packed_shuffle import PackedShuffle
 from tests.llm.corpus import ODD_TEXTS, documents, random_words, words_of
@@ -99,6 +104,48 @@ def test_scores_do_not_depend_on_how_many_shards_and_hops_there_are(spark, monke
     assert found == pytest.approx(expected)
 
 
+def test_counting_a_large_batch_takes_little_memory_and_misses_no_word():
+    batch = pa.record_batch({"text": ["a b a c " * 250] * 8000})
+    counts = Counter()
+    tracemalloc.start()
+    try:
+        for counted in language_model._count_words(iter([batch])):
+            counts.update(dict(zip(counted["gram"].to_pylist(), counted["count"].to_pylist())))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(counts.values()) == [8000, 2_000_000, 2_000_000, 4_000_000]
+    assert peak < 48 << 20
+
+
+def test_totals_are_exact_for_frequent_hashes_and_for_those_that_differ_in_one_bit():
+    mixed = scramble(np.arange(50_000))
+    hashes = np.concatenate([mixed, mixed ^ 1, mixed, np.full(100_000, 7)])
+    parts = [(0, np.stack([hashes, np.ones_like(hashes)]))] * 5
+    totals = np.hstack([*language_model._running_totals(iter(parts), slice(1, None), np.int64)])
+    distinct, counts = np.unique(hashes, return_counts=True)
+    assert np.array_equal(totals[:, np.argsort(totals[0])], [distinct, 5 * counts])
+
+
+def test_sequences_are_counted_and_scored_exactly_across_the_slices_of_one_task(spark):
+    text = "a b a c " * 250
+    texts = documents(spark, [(number, text) for number in range(1500)]).coalesce(1)
+    model = fit_suffix_tree(texts, TreeSettings(max_depth=1))
+    pairs = Counter(pairwise([END, *words_of(text), END]))
+    assert tuples_of(model.sequences.where("not is_word"), "count") == sorted((1500 * n,) for n in pairs.values())
+    scores = rows_of(score_texts(texts, model))
+    assert sorted((row["doc_id"], row["n_known"]) for row in scores) == [(number, 1001) for number in range(1500)]
+    assert [row["score"] for row in scores] == pytest.approx([scores[0]["score"]] * 1500)
+
+
+def test_a_small_model_is_not_spread_over_a_file_per_shuffle_partition(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": str(3 * cores)})
+    model = fit_suffix_tree(documents(spark, [*enumerate(made_up_texts(1, 100))]), TreeSettings(max_depth=1))
+    assert len(model.sequences.inputFiles()) <= cores
+
+
 def test_repeated_rows_shared_ids_and_null_ids_are_each_scored_alone(spark):
     model = fit_suffix_tree(documents(spark, [(1, "a b")]))
     scores = score_texts(documents(spark, [(1, "a x"), (1, "a x"), (1, "b"), (None, "a x")]), model)

@@ -36,3 +36,13 @@ def test_rows_stay_in_proportion_to_the_records_although_the_shards_grow_with_th
     shuffle = PackedShuffle(shards=slices * 50, routes=16, block_records=64)
     records = scramble(np.arange(slices * 1024)).reshape(slices, 1, -1)
     assert records.size / 64 <= sum(map(len, shuffle.pack(records))) <= 2 * records.size / 64
+
+
+def test_many_wide_records_leave_a_task_in_small_batches_of_full_blocks():
+    shuffle, numbers = PackedShuffle(shards=7), np.arange(1 << 20)
+    records = np.stack([scramble(numbers), *[numbers] * 5])
+    batches = list(shuffle.pack([records]))
+    assert max(batch.nbytes for batch in batches) < 4 << 20
+    assert sum(map(len, batches)) <= len(numbers) / shuffle.block_records + shuffle.shards
+    arrived = np.hstack([part for _, part in shuffle.unpack(iter(batches))])
+    assert np.array_equal(arrived[:, np.argsort(arrived[1])], records)
